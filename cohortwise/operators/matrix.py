@@ -1,0 +1,181 @@
+"""The feature matrices of one or more cohorts, and the passes that clustering makes over them.
+
+A pass applies a kernel to every block of rows, with arguments that are given per cohort. What
+comes back is bounded by the size of the model or of a sample, never by the size of the data.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortwise.functions.encoding import Encoder
+from cohortwise.functions.vectors import Vectors
+
+# Partial sums of up to this many tasks are added locally; more are combined by a shuffle first.
+DIRECT_PARTIALS = 32
+
+Arguments = Mapping[int, tuple]
+Kernel = Callable[..., np.ndarray]
+View = Callable[[int, Vectors], Iterable[tuple[int, Vectors]]]
+
+
+def cohort_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Split Arrow batches by their ``cohort`` column."""
+    for batch in batches:
+        cohorts = batch["cohort"].to_numpy()
+        present = np.unique(cohorts).tolist()
+        for cohort in present:
+            yield cohort, batch if len(present) == 1 else batch.filter(cohorts == cohort)
+
+
+def _as_stored(cohort: int, vectors: Vectors) -> Iterable[tuple[int, Vectors]]:
+    return [(cohort, vectors)]
+
+
+@dataclass(frozen=True)
+class BlockMatrix:
+    """Vectors spread over the cluster as a DataFrame of packed blocks, with each cohort's size.
+
+    Blocks follow the partitioning of the input, so even a cohort with most of the rows is worked
+    on by all tasks. ``view`` derives the cohorts that a pass sees from the stored ones.
+    """
+
+    blocks: DataFrame
+    partitions: int
+    sizes: Mapping[int, int]
+    view: View = _as_stored
+    # Tasks among which the starts for one number of clusters are shared.
+    tasks_per_fit = 4
+
+    @classmethod
+    def encode(
+        cls, records: DataFrame, encoders: Mapping[int, Encoder], sizes: Mapping[int, int]
+    ) -> BlockMatrix:
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cohort, batch in cohort_batches(batches):
+                yield _block_row(cohort, encoders[cohort].encode(batch).to_bytes())
+
+        records = records.select("cohort", "key", "numbers", "texts")
+        if len(encoders) > 1:
+            records = records.sortWithinPartitions("cohort")
+        blocks = records.mapInArrow(pack, _BLOCK_SCHEMA)
+        return cls(blocks, DIRECT_PARTIALS + 1, sizes)
+
+    @contextmanager
+    def cached(self) -> Iterator[BlockMatrix]:
+        """Keep the blocks on the executors. Lineage stays, so a lost block is encoded again."""
+        blocks = self.blocks.persist()
+        try:
+            yield replace(self, partitions=blocks.rdd.getNumPartitions())
+        finally:
+            blocks.unpersist()
+
+    def total(self, kernel: Kernel, arguments: Arguments) -> dict[int, np.ndarray]:
+        """Per cohort, the flattened sum of ``kernel(block, *arguments[cohort])`` over its blocks."""
+        view = self.view
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = defaultdict(float)
+            for cohort, vectors in _unpack(batches, view, arguments):
+                sums[cohort] += kernel(vectors, *arguments[cohort]).ravel()
+            for cohort, values in sums.items():
+                # Zeros are left out, but for the last entry, which gives the length.
+                at = np.append(np.flatnonzero(values[:-1]), len(values) - 1)
+                yield pa.record_batch({"id": np.full(len(at), cohort), "at": at, "sum": values[at]})
+
+        partials = self.blocks.mapInArrow(add_up, "id bigint, at bigint, sum double")
+        if self.partitions > DIRECT_PARTIALS:
+            partials = partials.groupBy("id", "at").sum("sum")
+        cohorts, at, values = (column.to_numpy() for column in partials.toArrow().columns)
+        return {each: np.bincount(at[cohorts == each], values[cohorts == each]) for each in arguments}
+
+    def pick(self, chooser: Kernel, arguments: Arguments) -> dict[int, Vectors]:
+        """Per cohort, the rows that ``chooser`` marks. It must mark a bounded number of them."""
+        parts = defaultdict(list)
+        for row in self._picked(chooser, arguments).collect():
+            parts[row.id].append(Vectors.from_bytes(row.block))
+        return {cohort: Vectors.merge(blocks) for cohort, blocks in parts.items()}
+
+    def map_picked(
+        self, chooser: Kernel, arguments: Arguments, function: Callable, tasks: Sequence[tuple]
+    ) -> list[Any]:
+        """``function(picked rows of the cohort, *rest)`` for each ``(cohort, *rest)`` task."""
+
+        def run(rows: pa.Table) -> pa.Table:
+            task = rows["task"][0].as_py()
+            picked = Vectors.merge([Vectors.from_bytes(block.as_py()) for block in rows["block"]])
+            result = pickle.dumps(function(picked, *tasks[task][1:]))
+            return pa.Table.from_batches([_block_row(task, result)])
+
+        owners = f"array({', '.join(str(task[0]) for task in tasks)})"
+        own_tasks = f"filter(sequence(0, {len(tasks) - 1}), task -> {owners}[task] = id)"
+        copies = self._picked(chooser, arguments).selectExpr(f"explode({own_tasks}) AS task", "block")
+        # An explicit partitioning stops Spark from merging these small but slow tasks into one.
+        slots = min(len(tasks), 4 * self.blocks.sparkSession.sparkContext.defaultParallelism)
+        results = copies.repartitionById(slots, F.col("task")).groupBy("task")
+        results = dict(results.applyInArrow(run, _BLOCK_SCHEMA).collect())
+        return [pickle.loads(results[task]) for task in range(len(tasks))]
+
+    def _picked(self, chooser: Kernel, arguments: Arguments) -> DataFrame:
+        view = self.view
+
+        def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cohort, vectors in _unpack(batches, view, arguments):
+                if len(chosen := vectors[chooser(vectors, *arguments[cohort])]):
+                    yield _block_row(cohort, chosen.to_bytes())
+
+        return self.blocks.mapInArrow(choose, _BLOCK_SCHEMA)
+
+
+_BLOCK_SCHEMA = "id bigint, block binary"
+
+
+def _block_row(owner: int, packed: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"id": [owner], "block": [packed]})
+
+
+def _unpack(
+    batches: Iterable[pa.RecordBatch], view: View, wanted: Arguments
+) -> Iterator[tuple[int, Vectors]]:
+    for batch in batches:
+        for stored, block in zip(batch["id"].to_pylist(), batch["block"]):
+            for cohort, vectors in view(stored, Vectors.from_bytes(block.as_buffer())):
+                if cohort in wanted and len(vectors):
+                    yield cohort, vectors
+
+
+@dataclass(frozen=True)
+class TaskMatrix:
+    """The same passes over cohort 0 when it is small enough to lie within the current task."""
+
+    vectors: Vectors
+    tasks_per_fit = 1
+
+    @property
+    def sizes(self) -> Mapping[int, int]:
+        return {0: len(self.vectors)}
+
+    def total(self, kernel: Kernel, arguments: Arguments) -> dict[int, np.ndarray]:
+        return {0: kernel(self.vectors, *arguments[0]).ravel()}
+
+    def pick(self, chooser: Kernel, arguments: Arguments) -> dict[int, Vectors]:
+        return {0: self.vectors[chooser(self.vectors, *arguments[0])]}
+
+    def map_picked(
+        self, chooser: Kernel, arguments: Arguments, function: Callable, tasks: Sequence[tuple]
+    ) -> list[Any]:
+        picked = self.pick(chooser, arguments)[0]
+        return [function(picked, *task[1:]) for task in tasks]
+
+
+Matrix = BlockMatrix | TaskMatrix
