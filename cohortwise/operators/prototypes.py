@@ -55,7 +55,7 @@ class Prototypes:
         squares = total(f"{gap} * {gap} * {weight}" for gap, weight in zip(gaps, weights))
         centre_slots = centre[len(numeric) :]
         held = [count_true(f"{slot} != {UNSEEN}" for slot in side) for side in (slots, centre_slots)]
-        shared = count_true(f"{own} = {other}" for own, other in zip(slots, centre_slots))
+        shared = count_true(f"{a} = {b} AND {b} != {UNSEEN}" for a, b in zip(slots, centre_slots))
         return f"double({squares} + ({total(held)} - 2 * {shared}))"
 
     def nearest(self, first: int | None = None) -> dict[str, str]:
