@@ -3,18 +3,22 @@
 from collections.abc import Sequence
 
 
-class MissingInputError(FileNotFoundError):
+class InputError(ValueError):
+    """The base of all errors that are the fault of the input rather than of the run."""
+
+
+class MissingInputError(InputError):
     """The input location does not exist."""
 
 
-class EmptyCohortError(ValueError):
+class EmptyCohortError(InputError):
     """The cohort has no students."""
 
     def __init__(self, message: str = "The cohort has no students."):
         super().__init__(message)
 
 
-class MissingColumnsError(ValueError):
+class MissingColumnsError(InputError):
     """The cohort lacks columns that advice is computed from."""
 
     def __init__(self, columns: Sequence[str]):
@@ -22,15 +26,15 @@ class MissingColumnsError(ValueError):
         self.columns = tuple(columns)
 
 
-class EmptyFeatureError(ValueError):
+class EmptyFeatureError(InputError):
     """A feature has no value for any student, so nothing can fill its gaps."""
 
 
-class TooFewStudentsError(ValueError):
+class TooFewStudentsError(InputError):
     """The cohort is too small to compare clusterings."""
 
 
-class RuleBaseError(ValueError):
+class RuleBaseError(InputError):
     """A rule base cannot be evaluated; ``status`` names the kind of defect."""
 
     def __init__(self, status: str, message: str):
@@ -38,5 +42,5 @@ class RuleBaseError(ValueError):
         self.status = status
 
 
-class LimitExceededError(ValueError):
+class LimitExceededError(InputError):
     """Something that must fit in one process, such as a model, is above its size limit."""

@@ -64,10 +64,14 @@ def member_totals(vectors: Vectors, centre_sets: Sequence[np.ndarray]) -> np.nda
 def start_inertias(
     vectors: Vectors, positions: np.ndarray, starts: Sequence[np.ndarray]
 ) -> np.ndarray:
-    """The rows' inertia under every start, given as (start, centre, position) arrays."""
+    """The rows' inertia under every start, given as (start, centre, position) arrays.
+
+    Single precision halves the work, and is ample for telling which start is best.
+    """
+    starts = [centres.astype(np.float32) for centres in starts]
     inertias = np.zeros(sum(map(len, starts)))
     for rows, _ in vectors.pieces():
-        matrix = rows.matrix(positions)
+        matrix = rows.matrix(positions).astype(np.float32)
         best = [_scores(centres, matrix).min(axis=1).sum(axis=1) for centres in starts]
         inertias += np.concatenate(best) + rows.squared_norms().sum()
     return inertias

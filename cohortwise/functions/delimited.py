@@ -13,6 +13,7 @@ MISSING_WORDS = ("", "NA", "N/A", "NaN", "NULL", "null")
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^";]*+'
 _SIMPLE_FIELD = r'"[^";]*+"|[^";]*+'
+_FIELD_CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^";]*+)"?;'
 _LINE_WRAPPING = r"\A\ufeff|\r\z"
 _QUOTE = text('"')
 
@@ -29,17 +30,15 @@ def is_blank(line: str) -> str:
 
 
 def split_fields(line: str) -> str:
-    """The line's fields without their outer quotes, or null if its quoting is torn.
-
-    Inner quotes stay doubled until ``unescape`` or ``field_value`` reads the field.
-    """
-    content = r'\G"?+((?<=")(?:[^"]++|"")*+|[^";]*+)"?;'
+    """The line's unquoted fields, or null if its quoting is torn. Simple lines take short cuts."""
     separator = text(SEPARATOR)
+    contents = f"regexp_extract_all({line} || {separator}, {text(_FIELD_CONTENT)})"
+    unescaped = f"transform({contents}, field -> replace(field, {_QUOTE} || {_QUOTE}, {_QUOTE}))"
     return first_match(
         [
             (f"NOT contains({line}, {_QUOTE})", f"split({line}, {separator})"),
             (_made_of(line, _SIMPLE_FIELD), f"split(replace({line}, {_QUOTE}), {separator})"),
-            (_made_of(line, _FIELD), f"regexp_extract_all({line} || {separator}, {text(content)})"),
+            (_made_of(line, _FIELD), unescaped),
         ]
     )
 
@@ -49,10 +48,6 @@ def _made_of(line: str, field: str) -> str:
     return f"{line} RLIKE {text(pattern)}"
 
 
-def unescape(field: str) -> str:
-    return f"replace({field}, {_QUOTE} || {_QUOTE}, {_QUOTE})"
-
-
 def is_missing(field: str) -> str:
     return f"{field} IN ({', '.join(map(text, MISSING_WORDS))})"
 
@@ -60,4 +55,4 @@ def is_missing(field: str) -> str:
 def field_value(fields: str, column_no: str) -> str:
     """The field at a position counted from 1; null if it is absent or says so."""
     field = f"get({fields}, {column_no} - 1)"
-    return f"if({is_missing(field)}, NULL, {unescape(field)})"
+    return f"if({is_missing(field)}, NULL, {field})"

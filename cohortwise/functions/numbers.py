@@ -43,3 +43,8 @@ def round_even(value: str, places: int) -> str:
 def comparable(value: str) -> str:
     """``value`` rounded for ordering and for tests of equality."""
     return round_even(value, COMPARISON_PLACES)
+
+
+def fixed_point(value: str, places: int) -> str:
+    """``value`` as text with exactly ``places`` decimals."""
+    return f"string(try_cast({round_even(value, places)} AS DECIMAL(38, {places})))"

@@ -32,7 +32,7 @@ def text(value: str) -> str:
 
 
 def text_array(values: Iterable[str]) -> str:
-    return f"array({', '.join(map(text, values))})"
+    return f"CAST(array({', '.join(map(text, values))}) AS ARRAY<STRING>)"
 
 
 def first_match(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
@@ -75,6 +75,9 @@ def fan_out(
     if not rows:
         element = StructType.fromDDL(schema_if_empty).simpleString()
         return frame.selectExpr(*keep, f"inline(CAST(NULL AS ARRAY<{element}>))")
-    names = list(rows[0])
-    cells = ", ".join(row[name] for row in rows for name in names)
-    return frame.selectExpr(*keep, f"stack({len(rows)}, {cells}) AS ({', '.join(names)})")
+    # UNPIVOT becomes plain projections. Generators such as ``stack`` box every value instead.
+    cells = [{f"_{name}{number}": row[name] for name in rows[0]} for number, row in enumerate(rows)]
+    wide = frame.selectExpr(*keep, *(f"{sql} AS {name}" for row in cells for name, sql in row.items()))
+    groups = ", ".join(f"({', '.join(row)})" for row in cells)
+    unpivot = f"UNPIVOT INCLUDE NULLS (({', '.join(rows[0])}) FOR _row IN ({groups}))"
+    return frame.sparkSession.sql(f"SELECT * EXCEPT (_row) FROM {{wide}} {unpivot}", wide=wide)

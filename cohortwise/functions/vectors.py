@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 # Up to this width a piece is expanded over all positions; above it, only over those it uses.
 DENSE_WIDTH = 512
@@ -40,11 +41,17 @@ class Vectors:
         return merged[np.argsort(merged.keys)]
 
     def to_bytes(self) -> bytes:
-        return pickle.dumps((self.keys, self.numbers, self.slots, self.width), protocol=5)
+        """Packed with the numbers as indices into their distinct values: about a byte per cell."""
+        coded = pa.array(self.numbers.ravel()).dictionary_encode()
+        values = coded.dictionary.to_numpy()
+        codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(values)))
+        slots = self.slots.astype(np.min_scalar_type(-self.width))
+        return pickle.dumps((self.keys, values, codes.reshape(self.numbers.shape), slots, self.width))
 
     @staticmethod
     def from_bytes(packed: bytes) -> Vectors:
-        return Vectors(*pickle.loads(packed))
+        keys, values, codes, slots, width = pickle.loads(packed)
+        return Vectors(keys, values.take(codes), slots, width)
 
     def draws(self, seed: int) -> np.ndarray:
         """A uniform number in [0, 1) per row, from the SplitMix64 finalizer."""

@@ -4,14 +4,14 @@ Everything here is a projection. ``advise`` adds every intermediate value as a c
 computes only those that a job goes on to read.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from cohortwise import standard
 from cohortwise.functions.fuzzy import fuzzy_or, probabilistic_union
-from cohortwise.functions.numbers import comparable, round_even
-from cohortwise.functions.sql import double, extend, fan_out, first_match, named, text
+from cohortwise.functions.numbers import comparable, fixed_point, round_even
+from cohortwise.functions.sql import double, extend, fan_out, first_match, named, text, text_array
 from cohortwise.operators.features import (
     FEATURES,
     INPUTS,
@@ -20,7 +20,7 @@ from cohortwise.operators.features import (
     with_features,
 )
 from cohortwise.operators.groups import salted_join
-from cohortwise.operators.inference import Rule, forward_chain
+from cohortwise.operators.inference import Inference, Rule, forward_chain
 
 VERDICT = ("urgent_cv", "normal_cv", "decision", "has_evidence")
 ADVICE = (*FEATURES, *VERDICT)
@@ -35,6 +35,7 @@ OUTCOMES = ("urgent", "normal", "no_evidence")
 OUTCOME = "if(urgent_cv < normal_cv, 'normal', if(urgent_cv > 0, 'urgent', 'no_evidence'))"
 OUTCOME_COUNTS = {f"{name}_count": f"count_if(outcome = '{name}')" for name in OUTCOMES}
 TRACE_PLACES = 4
+REPORT_PLACES = 3
 
 
 def fv_column(rule: Rule) -> str:
@@ -57,13 +58,13 @@ def apply_standard_rules(inputs: DataFrame, factors: Mapping[str, str] | None =
     three-way ``outcome`` tell such students from those whom a rule marks as urgent.
     """
     degrees = {each.name: each.degree(INPUTS[each.input_name]) for each in standard.FUZZY_SETS}
-    facts = {name: name for name in degrees}
-    chain = forward_chain(extend(inputs, **degrees), standard.RULE_BASE, facts, factors)
+    chain = Inference(standard.RULE_BASE, {name: name for name in degrees}, factors)
+    scored = forward_chain(extend(inputs, **degrees), chain)
     concluded = extend(
-        chain.frame,
-        **{fv_column(rule): chain.fv[rule.rule_id] for rule in standard.RULE_BASE.rules},
-        **{cv_column(rule): chain.cv[rule.rule_id] for rule in standard.RULE_BASE.rules},
-        **{column: chain.facts[name] for name, column in CONCLUSION_COLUMNS.items()},
+        scored,
+        **{fv_column(rule): chain.fv[rule.rule_id] for rule in chain.base.rules},
+        **{cv_column(rule): chain.cv(rule) for rule in chain.base.rules},
+        **{column: chain.value(name) for name, column in CONCLUSION_COLUMNS.items()},
     ).drop(*chain.fv.values())
     strongest = fuzzy_or("urgent_cv", "normal_cv")
     urgent, normal = text(standard.URGENT_DECISION), text(standard.NORMAL_DECISION)
@@ -116,6 +117,12 @@ def name_value_rows(
     return fan_out(advice, keep, rows)
 
 
+def membership_rows(advice: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per standard fuzzy set, with its ``membership`` name and ``degree``."""
+    columns = {name: name for name in standard.MEMBERSHIPS}
+    return name_value_rows(advice, keep, columns, "membership", "degree")
+
+
 def trace_rows(advice: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per standard rule. Values are rounded for display; ``fired`` is decided before."""
     rows = (
@@ -143,17 +150,43 @@ def fired_rules() -> str:
     return f"concat_ws(',', {', '.join(fired)})"
 
 
+def report_text() -> str:
+    """The SQL expression that sets out one student's whole reasoning, a step per line."""
+
+    def figure(label: str, column: str) -> str:
+        return f"{text(label + ' ')} || {fixed_point(column, REPORT_PLACES)}"
+
+    def listing(title: str, entries: Iterable[str]) -> str:
+        return f"'{title}: ' || concat_ws(', ', {', '.join(entries)})"
+
+    def fired(rule: Rule) -> str:
+        values = [figure("fv", fv_column(rule)), text(f"cf {rule.cf}"), figure("cv", cv_column(rule))]
+        return f"if({cv_column(rule)} > 0, {listing(f'{rule.rule_id} {rule.description}', values)}, NULL)"
+
+    lines = [
+        "'Student ' || student_id",
+        listing("Features", (figure(name, name) for name in FEATURES)),
+        listing("Inputs", (figure(name, column) for name, column in INPUTS.items())),
+        listing("Degrees", (f"if({name} > 0, {figure(name, name)}, NULL)" for name in standard.MEMBERSHIPS)),
+        *map(fired, standard.RULE_BASE.rules),
+        listing("Certainties", (figure(name, name) for name in standard.EXPORTED_METRICS.values())),
+        "'Decision: ' || decision || if(has_evidence, '', ' (by default, as no rule fired)')",
+    ]
+    return f"concat_ws(chr(10), {', '.join(lines)})"
+
+
 def strongest_term(feature: str) -> str:
     """The SQL expression for the term (low, medium or high) that fits a feature best."""
     return first_greatest({term: f"{feature}_{term}" for term in standard.TERMS})
 
 
 def first_greatest(values: Mapping[str, str]) -> str:
-    """The SQL expression for the first label whose value is the greatest; nulls take no part."""
-    greatest = comparable(fuzzy_or(*values.values()))
-    return first_match(
-        (f"{comparable(value)} = {greatest}", text(label)) for label, value in values.items()
+    """The SQL expression for the first label whose value is the greatest; null is the least."""
+    entries = (
+        f"named_struct('value', {comparable(value)}, 'earlier', {-place})"
+        for place, value in enumerate(values.values())
     )
+    return f"get({text_array(values)}, -({fuzzy_or(*entries)}).earlier)"
 
 
 def with_explanation(advice: DataFrame) -> DataFrame:

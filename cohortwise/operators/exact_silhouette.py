@@ -83,7 +83,7 @@ def _tile_sums(merged: DataFrame, sized: DataFrame) -> DataFrame:
         "point_id",
         f"explode(sequence({first_tile}, {first_tile} + {target_blocks - 1})) AS query_tile",
     )
-    tasks = min(query_blocks * target_blocks, 16 * cores)
+    tasks = query_blocks * target_blocks
     queries = queries.repartitionById(tasks, F.col("query_tile")).groupBy("query_tile")
     targets = targets.repartitionById(tasks, F.col("target_tile")).groupBy("target_tile")
     schema = "point_id bigint, group_id bigint, is_own boolean, part double"

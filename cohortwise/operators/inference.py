@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from graphlib import CycleError, TopologicalSorter
+from itertools import count, zip_longest
 
 from pyspark.sql import DataFrame
 
@@ -44,7 +45,7 @@ class RuleBase:
         if unsound := [rule.rule_id for rule in listed if not math.isfinite(rule.cf)]:
             raise RuleBaseError("bad_rule", f"Certainty factors are not finite: {unsound}.")
         uses = Counter(rule.rule_id for rule in listed)
-        if repeated := [rule_id for rule_id, count in uses.items() if count > 1]:
+        if repeated := [rule_id for rule_id, times in uses.items() if times > 1]:
             raise RuleBaseError("duplicate_id", f"Rule ids are used twice: {repeated}.")
         self.levels = _dependency_levels(listed)
         self.rules = [rule for level in self.levels for rule in level]
@@ -86,48 +87,42 @@ def _dependency_levels(rules: list[Rule]) -> list[list[Rule]]:
     return levels
 
 
-@dataclass(frozen=True)
 class Inference:
-    """A scored table, with SQL expressions over it for every fact and rule.
+    """One evaluation of a rule base, and SQL expressions for its results in the scored table.
 
-    Fact names are case-sensitive free text and column names are not, hence the indirection.
+    ``facts`` maps the names of the starting facts to SQL expressions; other names start at 0. A
+    conclusion is the greatest of 0, its starting fact and the certainties of its rules.
+    ``factors`` replaces the certainty factors of some rules with SQL expressions. Fact names are
+    case-sensitive free text, which column names are not, so results are reached through ``fv``,
+    ``cv`` and ``value`` once ``forward_chain`` has run.
     """
 
-    frame: DataFrame
-    facts: dict[str, str]
-    fv: dict[str, str]
-    cv: dict[str, str]
-
+    def __init__(
+        self, base: RuleBase, facts: Mapping[str, str], factors: Mapping[str, str] | None = None
+    ):
+        self.base, self._facts, self._factors = base, facts, factors or {}
+        self.fv: dict[str, str] = {}
 
-def forward_chain(
-    frame: DataFrame,
-    base: RuleBase,
-    facts: Mapping[str, str],
-    factors: Mapping[str, str] | None = None,
-) -> Inference:
-    """Evaluate ``base`` for every row, without a shuffle.
+    def cv(self, rule: Rule) -> str:
+        return f"({self.fv[rule.rule_id]} * {self._factors.get(rule.rule_id, double(rule.cf))})"
 
-    ``facts`` maps the names of the starting facts to SQL expressions; other names start at 0. A
-    conclusion is the greatest of 0, its starting fact and the certainties of its rules.
-    ``factors`` replaces the certainty factors of some rules with SQL expressions.
-    """
-    evidence = defaultdict(list, {name: [value] for name, value in facts.items()})
-    concluded = set(base.conclusions)
-    fv, cv = {}, {}
-    first_column = len(frame.columns)
+    def value(self, name: str) -> str:
+        starting = [self._facts[name]] if name in self._facts else []
+        certainties = [self.cv(rule) for rule in self.base.concluding(name)]
+        return starting[0] if starting and not certainties else fuzzy_or("0D", *starting, *certainties)
 
-    def value_of(name: str) -> str:
-        floor = ["0D"] if name in concluded or not evidence[name] else []
-        return fuzzy_or(*floor, *evidence[name])
 
-    for depth, level in enumerate(base.levels, start=1):
+def forward_chain(frame: DataFrame, *inferences: Inference) -> DataFrame:
+    """Evaluate any number of rule bases side by side for every row, without a shuffle."""
+    columns = (f"_fv{number}" for number in count(len(frame.columns)))
+    levels = zip_longest(*(inference.base.levels for inference in inferences), fillvalue=())
+    for depth, level in enumerate(levels, start=1):
         degrees = {}
-        for rule in level:
-            column = fv[rule.rule_id] = f"_fv{first_column + len(fv)}"
-            degrees[column] = rule.premise.degree([value_of(name) for name in rule.premise.names])
-            cv[rule.rule_id] = f"({column} * {(factors or {}).get(rule.rule_id, double(rule.cf))})"
-            evidence[rule.conclusion].append(cv[rule.rule_id])
+        for inference, rules in zip(inferences, level):
+            for rule in rules:
+                column = inference.fv[rule.rule_id] = next(columns)
+                degrees[column] = rule.premise.degree(list(map(inference.value, rule.premise.names)))
         frame = frame.withColumns(degrees)
         if depth % LEVELS_PER_PLAN == 0 and not frame.isStreaming:
             frame = materialize(frame)
-    return Inference(frame, {name: value_of(name) for name in list(evidence)}, fv, cv)
+    return frame

@@ -102,23 +102,21 @@ class LocalKnowledge:
         return [(name, conclusion) for name, base in bases for conclusion in base.final_conclusions]
 
     def score(
-        self, inputs: DataFrame, noted: Mapping[str, str] | None = None
-    ) -> tuple[DataFrame, dict[str, Inference]]:
-        """Evaluate all bases side by side in one pass over normalized ``inputs``.
+        self, inputs: DataFrame, *noted: Mapping[str, str]
+    ) -> tuple[DataFrame, list[dict[str, Inference]]]:
+        """Evaluate all bases in one pass over normalized ``inputs``, and again for each ``noted``.
 
-        ``noted`` maps further starting facts to columns that may be null. Values under one name
-        merge by maximum. Returns the scored table and each base's expressions over it.
+        Each of those maps further starting facts to SQL expressions that may be null. Values under
+        one name merge by maximum. Returns the scored table and every evaluation's bases by name.
         """
-        starting = defaultdict(list, {name: [column] for name, column in INPUTS.items()})
+        degrees = defaultdict(list, {name: [column] for name, column in INPUTS.items()})
         for each in self.sets:
-            starting[each.name].append(each.degree(INPUTS[each.input_name]))
-        for name, column in (noted or {}).items():
-            starting[name] += ["0D", column]
-        used = [name for name in self.names if name in starting]
-        facts = {name: f"_fact{index}" for index, name in enumerate(used, len(inputs.columns))}
-        frame = extend(inputs, **{facts[name]: fuzzy_or(*starting[name]) for name in used})
-        chains = {}
-        for name, base in self.bases.items():
-            chains[name] = forward_chain(frame, base, facts)
-            frame = chains[name].frame
-        return frame, chains
+            degrees[each.name].append(each.degree(INPUTS[each.input_name]))
+        own = {name: f"_fact{index}" for index, name in enumerate(self.names) if name in degrees}
+        frame = extend(inputs, **{column: fuzzy_or(*degrees[name]) for name, column in own.items()})
+        evaluations = []
+        for extra in ({}, *noted):
+            facts = own | {name: fuzzy_or(own.get(name, "0D"), sql) for name, sql in extra.items()}
+            evaluations.append({name: Inference(base, facts) for name, base in self.bases.items()})
+        chains = (chain for evaluation in evaluations for chain in evaluation.values())
+        return forward_chain(frame, *chains), evaluations

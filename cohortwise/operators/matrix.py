@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortwise.functions.encoding import Encoder
 from cohortwise.functions.vectors import Vectors
@@ -29,6 +30,15 @@ Kernel = Callable[..., np.ndarray]
 View = Callable[[int, Vectors], Iterable[tuple[int, Vectors]]]
 
 
+def map_partitions(frame: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for results that are smaller than their input, sent once it is all read.
+
+    A worker that writes while its input is still arriving can fill both directions of its socket,
+    and on some kernels the connection never recovers.
+    """
+    return frame.mapInArrow(lambda batches: iter(list(function(batches))), schema)
+
+
 def cohort_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Split Arrow batches by their ``cohort`` column."""
     for batch in batches:
@@ -51,9 +61,9 @@ class BlockMatrix:
     """
 
     blocks: DataFrame
-    partitions: int
     sizes: Mapping[int, int]
     view: View = _as_stored
+    has_few_partitions: bool = False
     # Tasks among which the starts for one number of clusters are shared.
     tasks_per_fit = 4
 
@@ -68,15 +78,15 @@ class BlockMatrix:
         records = records.select("cohort", "key", "numbers", "texts")
         if len(encoders) > 1:
             records = records.sortWithinPartitions("cohort")
-        blocks = records.mapInArrow(pack, _BLOCK_SCHEMA)
-        return cls(blocks, DIRECT_PARTIALS + 1, sizes)
+        blocks = map_partitions(records, pack, _BLOCK_SCHEMA)
+        return cls(blocks, sizes)
 
     @contextmanager
     def cached(self) -> Iterator[BlockMatrix]:
         """Keep the blocks on the executors. Lineage stays, so a lost block is encoded again."""
         blocks = self.blocks.persist()
         try:
-            yield replace(self, partitions=blocks.rdd.getNumPartitions())
+            yield replace(self, has_few_partitions=blocks.rdd.getNumPartitions() <= DIRECT_PARTIALS)
         finally:
             blocks.unpersist()
 
@@ -93,8 +103,8 @@ class BlockMatrix:
                 at = np.append(np.flatnonzero(values[:-1]), len(values) - 1)
                 yield pa.record_batch({"id": np.full(len(at), cohort), "at": at, "sum": values[at]})
 
-        partials = self.blocks.mapInArrow(add_up, "id bigint, at bigint, sum double")
-        if self.partitions > DIRECT_PARTIALS:
+        partials = map_partitions(self.blocks, add_up, "id bigint, at bigint, sum double")
+        if not self.has_few_partitions:
             partials = partials.groupBy("id", "at").sum("sum")
         cohorts, at, values = (column.to_numpy() for column in partials.toArrow().columns)
         return {each: np.bincount(at[cohorts == each], values[cohorts == each]) for each in arguments}
@@ -134,7 +144,7 @@ class BlockMatrix:
                 if len(chosen := vectors[chooser(vectors, *arguments[cohort])]):
                     yield _block_row(cohort, chosen.to_bytes())
 
-        return self.blocks.mapInArrow(choose, _BLOCK_SCHEMA)
+        return map_partitions(self.blocks, choose, _BLOCK_SCHEMA)
 
 
 _BLOCK_SCHEMA = "id bigint, block binary"

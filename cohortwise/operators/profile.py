@@ -68,7 +68,7 @@ class Layout:
     def column_name(self) -> str:
         """The SQL expression that names the column of a row of ``value_counts``."""
         names = text_array((*self.numeric, *self.text))
-        return f"string(get({names}, source + if(is_text, {len(self.numeric)}, 0)))"
+        return f"get({names}, source + if(is_text, {len(self.numeric)}, 0))"
 
 
 def value_counts(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

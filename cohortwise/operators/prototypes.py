@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from cohortwise.errors import InputError
 from cohortwise.functions.sql import count_true, double, extend, identifier, total
 from cohortwise.functions.vectors import UNSEEN
 from cohortwise.limits import collect_model
@@ -28,20 +29,27 @@ class Prototypes:
         columns = ["prototype_id", *map(identifier, preparation.numeric), *preparation.slots.values()]
         encoded = preparation.encode(prototypes, "prototype_id").selectExpr(*columns)
         if not (centres := sorted(collect_model(encoded, "prototypes"))):
-            raise ValueError("There are no prototypes to assign students to.")
+            raise InputError("There are no prototypes to assign students to.")
         return cls(preparation, centres)
 
     def with_distances(self, students: DataFrame) -> DataFrame:
-        """Encode ``students`` and add the array of squared ``distances`` to the centres."""
-        split = 1 + len(self.preparation.numeric)
-        centres = [[*map(double, row[1:split]), *map(str, row[split:])] for row in self.centres]
+        """Encode ``students``, and add ``unseen_count`` and the array of squared ``distances``."""
+        centres = list(map(self._as_sql, self.centres))
         if len(centres) <= UNROLLED_PROTOTYPES:
             distances = f"array({', '.join(map(self._distance, centres))})"
         else:
             table = ", ".join(f"struct({', '.join(values)})" for values in centres)
             fields = [f"centre.col{index + 1}" for index in range(len(centres[0]))]
             distances = f"transform(array({table}), centre -> {self._distance(fields)})"
-        return extend(self.preparation.encode(students, "student_id"), distances=distances)
+        unseen = count_true(f"{slot} = {UNSEEN}" for slot in self.preparation.slots.values())
+        encoded = extend(self.preparation.encode(students, "student_id"), unseen_count=unseen)
+        return extend(encoded, distances=distances)
+
+    def _as_sql(self, centre: Row) -> list[str]:
+        """A centre's numbers, its slots and how many it holds; unseen ones match no student's."""
+        split = 1 + len(self.preparation.numeric)
+        slots = [UNSEEN - 1 if slot == UNSEEN else slot for slot in centre[split:]]
+        return [*map(double, centre[1:split]), *map(str, slots), str(sum(slot >= 0 for slot in slots))]
 
     def _distance(self, centre: Sequence[str]) -> str:
         """The squared distance in the feature matrix, without building one-hot vectors.
@@ -49,14 +57,13 @@ class Prototypes:
         Numbers are subtracted before they are scaled, so equal gaps give exactly equal distances.
         Two sets of slots differ in as many positions as they hold, less twice those they share.
         """
-        numeric, slots = self.preparation.numeric, list(self.preparation.slots.values())
+        numeric, slots = self.preparation.numeric, self.preparation.slots.values()
         gaps = [f"({identifier(name)} - {value})" for name, value in zip(numeric, centre)]
         weights = [double((row.deviation or 1.0) ** -2) for row in numeric.values()]
         squares = total(f"{gap} * {gap} * {weight}" for gap, weight in zip(gaps, weights))
-        centre_slots = centre[len(numeric) :]
-        held = [count_true(f"{slot} != {UNSEEN}" for slot in side) for side in (slots, centre_slots)]
-        shared = count_true(f"{a} = {b} AND {b} != {UNSEEN}" for a, b in zip(slots, centre_slots))
-        return f"double({squares} + ({total(held)} - 2 * {shared}))"
+        held = f"{len(slots)} - unseen_count + {centre[-1]}"
+        shared = count_true(f"{own} = {other}" for own, other in zip(slots, centre[len(numeric) :]))
+        return f"double({squares} + ({held} - 2 * {shared}))"
 
     def nearest(self, first: int | None = None) -> dict[str, str]:
         """Expressions for the nearest of all centres, or of the ``first`` few by id."""
@@ -71,5 +78,4 @@ class Prototypes:
 
         The feature columns come back imputed. This also runs on streams.
         """
-        unseen = count_true(f"{slot} = {UNSEEN}" for slot in self.preparation.slots.values())
-        return extend(self.with_distances(students), **self.nearest(), unseen_count=unseen)
+        return extend(self.with_distances(students), **self.nearest())

@@ -6,13 +6,7 @@ lines are numbered slice by slice, so one huge file is worked on by as many task
 
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.delimited import (
-    field_value,
-    is_blank,
-    split_fields,
-    unescape,
-    unwrap_line,
-)
+from cohortwise.functions.delimited import field_value, is_blank, split_fields, unwrap_line
 from cohortwise.functions.numbers import parse_number
 from cohortwise.functions.sql import extend, first_match, named, text, text_array
 from cohortwise.operators.advice import ADVICE, advise
@@ -35,10 +29,6 @@ QUARANTINE_COLUMNS = ("file_id", "byte_offset", "line_no", "reason", "line_text"
 _TYPED_HEADERS = dict(zip(TYPED_COLUMNS, ("school", *REQUIRED_HEADERS)))
 _LINE = unwrap_line("line_text")
 
-# The fields that have no typed column, by header name.
-OTHER_FIELDS = f"""map_from_entries(transform(other_nos,
-    no -> struct(element_at(names, no), {field_value("fields", "no")})))"""
-
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: ``status``, ``missing_columns``, ``data_lines``, ``column_count`` and the header.
@@ -54,11 +44,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
             data_lines=f"greatest(count(*) {unskipped} - 1, 0)",
         )
     )
-    files = extend(files, names=f"transform({split_fields('header')}, name -> {unescape('name')})")
-
-    def positions(names: str) -> str:
-        return f"transform({names}, name -> int(array_position(names, name)))"
-
+    files = extend(files, names=split_fields("header"))
     lacking = f"array_except({text_array(REQUIRED_HEADERS)}, names)"
     defects = [
         ("data_lines = 0", "'empty'"),
@@ -70,8 +56,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         status=first_match(defects, "'ok'"),
         missing_columns=f"if(data_lines > 0, nullif(array_join({lacking}, ','), ''), NULL)",
         column_count="array_size(names)",
-        column_nos=positions("array_distinct(names)"),
-        other_nos=positions(f"array_except(names, {text_array(_TYPED_HEADERS.values())})"),
+        column_nos="transform(array_distinct(names), name -> int(array_position(names, name)))",
         **{
             f"{column}_no": f"int(array_position(names, {text(name)}))"
             for column, name in _TYPED_HEADERS.items()

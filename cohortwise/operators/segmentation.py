@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortwise.errors import EmptyCohortError, TooFewStudentsError
+from cohortwise.errors import EmptyCohortError, InputError, TooFewStudentsError
 from cohortwise.functions.centres import nearest
 from cohortwise.functions.encoding import Encoder
 from cohortwise.functions.sql import extend
@@ -23,13 +23,20 @@ from cohortwise.limits import TASK_COHORT_ROWS, collect_model
 from cohortwise.operators import kmeans, silhouette
 from cohortwise.operators.groups import join_null_safe
 from cohortwise.operators.kmeans import Search
-from cohortwise.operators.matrix import BlockMatrix, Matrix, TaskMatrix, cohort_batches
+from cohortwise.operators.matrix import (
+    BlockMatrix,
+    Matrix,
+    TaskMatrix,
+    cohort_batches,
+    map_partitions,
+)
 from cohortwise.operators.preparation import feature_layout, fit_encoders
 from cohortwise.operators.profile import Layout
 from cohortwise.workspace import local_table, materialize, run_together, spread
 
 # Large cohorts whose models are fitted in the same passes, and so are in memory together.
 COHORTS_PER_PASS = 128
+_ROWS_PER_CLUSTERING_TASK = 20_000
 
 SCORES_SCHEMA = "k int, occupied int, inertia double, silhouette_score double, chosen boolean"
 _RECORD_COLUMNS = ("cohort", "key", "numbers", "texts")
@@ -84,7 +91,7 @@ class FeatureSpace:
         records = self.records(prototypes, "prototype_id", ["prototype_id"])
         rows = sorted(collect_model(records, "prototypes"), key=lambda row: row.prototype_id)
         if not rows:
-            raise ValueError("There are no prototypes to use as centres.")
+            raise InputError("There are no prototypes to use as centres.")
         schema = to_arrow_schema(records.schema)
         batch = pa.RecordBatch.from_pylist([row.asDict() for row in rows], schema)
         centres = self.encoder.encode(batch).matrix(np.arange(self.encoder.width))
@@ -112,7 +119,7 @@ class PreparedCohort:
             students.sparkSession,
             lambda: fit_encoders(_single_cohort(layout, students, "student_id")),
             students.count,
-            lambda: spread(students),
+            lambda: spread(students, "student_id"),
         )
         if comparing and not kmeans.candidate_ks(size):
             raise TooFewStudentsError(
@@ -156,12 +163,15 @@ def segment_groups(
     spark = records.sparkSession
     records = extend(records, key=f"xxhash64({row_id})")
     sizes = records.groupBy(group).count().where(f"count > {max(2, TASK_COHORT_ROWS.get(spark))}")
-    large = list(enumerate(collect_model(sizes, "large cohorts")))
+    row_count, large = run_together(
+        spark, records.count, lambda: list(enumerate(collect_model(sizes, "large cohorts")))
+    )
     schema = f"{group} {records.schema[group].dataType.simpleString()}, cohort int"
     numbers = local_table(spark, [(row[group], cohort) for cohort, row in large], schema)
     records = join_null_safe(records, F.broadcast(numbers), [group], "left")
 
-    parts = [_segment_in_tasks(records.where("cohort IS NULL"), group, k, search)]
+    small_rows = row_count - sum(row["count"] for _, row in large)
+    parts = [_segment_in_tasks(records.where("cohort IS NULL"), small_rows, group, k, search)]
     for some in batched(large, COHORTS_PER_PASS):
         rows = records.where(f"cohort BETWEEN {some[0][0]} AND {some[-1][0]}")
         part = _segment_in_passes(rows, {cohort: row["count"] for cohort, row in some}, k, search)
@@ -177,24 +187,23 @@ def _segment_in_passes(
         return _label(records, encoders, _segment(matrix, k, search), swept=k is None)
 
 
-def _segment_in_tasks(records: DataFrame, group: str, k: int | None, search: Search) -> DataFrame:
+def _segment_in_tasks(
+    records: DataFrame, rows: int, group: str, k: int | None, search: Search
+) -> DataFrame:
     schema = _labelled_schema(records, swept=k is None)
     arrow_schema = to_arrow_schema(schema)
 
-    def segment_one(rows: pa.Table) -> pa.Table:
-        if k is None and not kmeans.candidate_ks(rows.num_rows):
+    def segment_one(cohort: pa.Table) -> pa.Table:
+        if k is None and not kmeans.candidate_ks(cohort.num_rows):
             return arrow_schema.empty_table()
-        batch = rows.sort_by("key").combine_chunks().to_batches()[0]
+        batch = cohort.sort_by("key").combine_chunks().to_batches()[0]
         vectors = Encoder.fit(batch).encode(batch)
         segmentation = _segment(TaskMatrix(vectors), k, search)[0]
         return pa.Table.from_batches([_labelled(batch, vectors, segmentation, arrow_schema)])
 
     # The number is explicit because Spark sizes partitions by bytes, and these are slow per byte.
     spark = records.sparkSession
-    tasks = max(
-        4 * spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
+    tasks = max(3 * spark.sparkContext.defaultParallelism, rows // _ROWS_PER_CLUSTERING_TASK)
     return records.repartition(tasks, group).groupBy(group).applyInArrow(segment_one, schema)
 
 
@@ -212,7 +221,7 @@ def _label(
             vectors = encoders[cohort].encode(batch)
             yield _labelled(batch, vectors, segmentations[cohort], arrow_schema)
 
-    return records.mapInArrow(label, schema)
+    return map_partitions(records, label, schema)
 
 
 def _labelled_schema(records: DataFrame, swept: bool) -> StructType:

@@ -19,7 +19,8 @@ from cohortwise.functions.vectors import Vectors, squared_norms
 from cohortwise.operators.kmeans import Clustering, Clusterings
 from cohortwise.operators.matrix import Matrix
 
-ANCHORS_PER_CLUSTER = 128
+# The first draw: this many anchors in all, and at least this many of them from each cluster.
+ANCHORS, ANCHORS_PER_CLUSTER = 512, 64
 ANCHOR_SEED = 7
 # A fifth of the errors that the estimates promise: 0.01 overall and 0.02 per cluster.
 OVERALL_STANDARD_ERROR = 0.002
@@ -44,9 +45,9 @@ def estimate(matrix: Matrix, clusterings: Clusterings) -> dict[int, Silhouettes]
     """Score every clustering in shared passes. Anchors are drawn per cluster of the last one."""
     fits = {cohort: [fit.occupied() for fit in by_k.values()] for cohort, by_k in clusterings.items()}
     rough_sums = matrix.total(_rough_sums, {cohort: (each,) for cohort, each in fits.items()})
-    results, quota = {}, ANCHORS_PER_CLUSTER
+    results, effort = {}, 1
     while pending := {cohort: each for cohort, each in fits.items() if cohort not in results}:
-        anchors = matrix.pick(_is_anchor, {c: (each[-1], quota) for c, each in pending.items()})
+        anchors = matrix.pick(_is_anchor, {c: (each[-1], effort) for c, each in pending.items()})
         sums = matrix.total(_distance_sums, {c: (anchors[c], each) for c, each in pending.items()})
         for cohort, each in pending.items():
             sizes = each[-1].sizes
@@ -54,7 +55,7 @@ def estimate(matrix: Matrix, clusterings: Clusterings) -> dict[int, Silhouettes]
             if _precise_enough(variances, sizes):
                 means = rough_sums[cohort].reshape(len(each), -1) / sizes + corrections
                 results[cohort] = _report(dict(zip(clusterings[cohort], each)), means.clip(-1, 1))
-        quota *= 4
+        effort *= 4
     return results
 
 
@@ -90,7 +91,8 @@ def _rough_sums(vectors: Vectors, fits: Sequence[Clustering]) -> np.ndarray:
     return sum(_rough_scores(each, fits) @ (each.labels[-1][:, None] == strata) for each in pieces)
 
 
-def _is_anchor(vectors: Vectors, strata: Clustering, quota: int) -> np.ndarray:
+def _is_anchor(vectors: Vectors, strata: Clustering, effort: int) -> np.ndarray:
+    quota = effort * max(ANCHORS_PER_CLUSTER, ANCHORS / len(strata.sizes))
     return vectors.draws(ANCHOR_SEED) < quota / strata.sizes[nearest(vectors, strata.centres)[0]]
 
 

@@ -17,17 +17,12 @@ from cohortwise.operators.features import (
     fit_statistics,
     with_group_statistics,
 )
+from cohortwise.plans.inputs import advised_cohort
 from cohortwise.sources.models import load_statistics, save_statistics
 from cohortwise.sources.tables import read_table
 from cohortwise.workspace import output_folder
 
 
-def advised_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``students`` table with every column that ``advise`` adds."""
-    students = read_table(spark, data_dir, "students")
-    return advise(students, fit_statistics(students))
-
-
 def advise_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every student between urgent intervention and normal monitoring."""
     certainties = standard.EXPORTED_METRICS.values()
@@ -51,6 +46,11 @@ def fuzzify(spark: SparkSession, data_dir: str) -> DataFrame:
     return advised_cohort(spark, data_dir).selectExpr("student_id", *standard.MEMBERSHIPS)
 
 
+def membership_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the nine standard degrees as one row per student and fuzzy set, zeros included."""
+    return advice.membership_rows(advised_cohort(spark, data_dir), ["student_id"])
+
+
 def forward_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the certainty of every intermediate and final conclusion of the standard rules."""
     return advised_cohort(spark, data_dir).selectExpr(
@@ -75,6 +75,11 @@ def decision_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.select_where(explained, "has_evidence", *columns)
 
 
+def student_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write out each student's features, degrees, fired rules and decision as text for staff."""
+    return advised_cohort(spark, data_dir).selectExpr("student_id", f"{advice.report_text()} AS report")
+
+
 def conclusion_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each student's fired conclusions in the standard concept tree."""
     rows = []

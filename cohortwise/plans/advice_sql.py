@@ -127,6 +127,9 @@ FUZZIFY = f"""
            attendance_high, workload_low, workload_medium, workload_high
     FROM {ADVISED}"""
 
+MEMBERSHIP_ROWS = f"""
+    FROM (UNPIVOT ({FUZZIFY}) ON COLUMNS(* EXCLUDE (student_id)) INTO NAME membership VALUE degree)"""
+
 FORWARD_CHAIN = f"""
     SELECT student_id, risk_high, risk_moderate, risk_low, urgent_cv AS urgent_intervention,
            normal_cv AS normal_intervention

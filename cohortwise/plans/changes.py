@@ -7,7 +7,7 @@ from cohortwise.operators import changes
 from cohortwise.operators.advice import ADVICE, advise
 from cohortwise.operators.changes import RESTATED_COLUMNS
 from cohortwise.operators.features import SCORING_COLUMNS, fit_statistics, with_scoring_numbers
-from cohortwise.plans.advice import advised_cohort
+from cohortwise.plans.inputs import advised_cohort
 from cohortwise.sources.exports import replace_table
 from cohortwise.sources.stored import KeyedTable
 from cohortwise.sources.tables import read_table

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise import standard
 from cohortwise.functions.sql import named
-from cohortwise.operators.advice import advise, name_value_rows, trace_rows
+from cohortwise.operators.advice import advise, membership_rows, name_value_rows, trace_rows
 from cohortwise.operators.features import FEATURES, INPUTS, fit_statistics
 from cohortwise.plans.profiles import cohort_description
 from cohortwise.plans.segmentation import segment_students
@@ -21,11 +21,10 @@ logger = logging.getLogger(__name__)
 
 def advice_tables(advised: DataFrame) -> dict[str, DataFrame]:
     """Every student's inputs, memberships, rule trace and final metrics."""
-    key = ["student_id"]
-    degrees, metrics = {name: name for name in standard.MEMBERSHIPS}, standard.EXPORTED_METRICS
+    key, metrics = ["student_id"], standard.EXPORTED_METRICS
     return {
         "selected_student": advised.select(*key, *INPUTS.values()),
-        "fuzzy_memberships": name_value_rows(advised, key, degrees, "membership", "degree"),
+        "fuzzy_memberships": membership_rows(advised, key),
         "expert_system_rule_trace": trace_rows(advised, key),
         "final_aggregation": name_value_rows(advised, key, metrics, "metric", "metric_value"),
     }
@@ -45,7 +44,7 @@ def knowledge_tables(advised: DataFrame) -> dict[str, DataFrame]:
 
 def _advised_for_export(spark: SparkSession, data_dir: str) -> DataFrame:
     students = read_table(spark, data_dir, "students")
-    return advise(spread(students), fit_statistics(students))
+    return advise(spread(students, "student_id"), fit_statistics(students))
 
 
 def advice_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,7 +102,7 @@ def run_cohort(spark: SparkSession, source: str, output_dir: str) -> CohortRun:
         lambda: segment_students(students, statistics=statistics),
         lambda: cohort_description(students),
     )
-    advised = advise(spread(students), statistics)
+    advised = advise(spread(students, "student_id"), statistics)
     tables = {
         **advice_tables(advised),
         **knowledge_tables(advised),

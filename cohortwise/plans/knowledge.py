@@ -7,7 +7,7 @@ from cohortwise.functions.sql import extend, named
 from cohortwise.operators.advice import select_where
 from cohortwise.operators.groups import lookup
 from cohortwise.operators.knowledge import USABLE_FACT, inherited_facts, usable_facts
-from cohortwise.plans.advice import advised_cohort
+from cohortwise.plans.inputs import advised_cohort
 from cohortwise.sources.tables import read_table
 
 

@@ -6,9 +6,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.functions.numbers import comparable
 from cohortwise.functions.premises import computed
-from cohortwise.functions.sql import extend, fan_out, named, text
+from cohortwise.functions.sql import extend, fan_out, named, text, text_array
 from cohortwise.operators import advice
 from cohortwise.operators.features import INPUTS, fit_statistics, with_features
 from cohortwise.operators.inference import Inference, Rule, RuleBase, forward_chain
@@ -67,7 +66,7 @@ def _inputs_and_knowledge(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def _certainties(knowledge: LocalKnowledge, chains: Mapping[str, Inference]) -> list[dict[str, str]]:
     return [
-        {"rule_base": text(base), "conclusion": text(name), "certainty": chains[base].facts[name]}
+        {"rule_base": text(base), "conclusion": text(name), "certainty": chains[base].value(name)}
         for base, name in knowledge.final_conclusions
     ]
 
@@ -93,7 +92,7 @@ def custom_rules(spark: SparkSession, data_dir: str, output_dir: str | None = No
     rejected = local_table(spark, reasons, "rule_base string, status string, reason string")
     export_csv(rejected.coalesce(1), f"{output_folder(spark, output_dir)}/rejected_rule_bases")
 
-    scored, chains = knowledge.score(inputs)
+    scored, (chains,) = knowledge.score(inputs)
     schema = "rule_base string, conclusion string, certainty double"
     return fan_out(scored, ["student_id"], _certainties(knowledge, chains), schema)
 
@@ -103,13 +102,13 @@ def fact_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, knowledge = _inputs_and_knowledge(spark, data_dir)
     # Only concepts that some rule names get an entry, so a student's map is bounded by the rules.
     facts = read_table(spark, data_dir, "student_facts").where(USABLE_FACT)
-    facts = facts.withColumn("concept", F.when(F.col("concept").isin(knowledge.names), F.col("concept")))
-    merged = facts.groupBy("student_id", "concept").agg(*named(degree="max(degree)"))
-    entries = "collect_list(struct(concept, degree)) FILTER (WHERE concept IS NOT NULL)"
-    noted = merged.groupBy("student_id").agg(*named(noted=f"map_from_entries({entries})"))
+    facts = extend(facts, name_no=f"int(array_position({text_array(knowledge.names)}, concept))")
+    merged = facts.groupBy("student_id", "name_no").agg(*named(degree="max(degree)"))
+    entries = "map_from_entries(collect_list(struct(name_no, degree)))"
+    students = inputs.join(merged.groupBy("student_id").agg(*named(noted=entries)), "student_id")
 
-    scored, plain = knowledge.score(inputs.join(noted, "student_id"))
-    scored, informed = knowledge.score(scored, {name: f"noted[{text(name)}]" for name in knowledge.names})
+    noted = {name: f"noted[{name_no}]" for name_no, name in enumerate(knowledge.names, start=1)}
+    scored, (plain, informed) = knowledge.score(students, noted)
     rows = (
         {**with_facts, "certainty_without_facts": without["certainty"]}
         for with_facts, without in zip(_certainties(knowledge, informed), _certainties(knowledge, plain))
@@ -121,7 +120,7 @@ def fact_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each local rule's place in the evaluation order, and how often and strongly it fires."""
     inputs, knowledge = _inputs_and_knowledge(spark, data_dir)
-    scored, chains = knowledge.score(advice.distinct_inputs(inputs))
+    scored, (chains,) = knowledge.score(advice.distinct_inputs(inputs))
     rows = []
     for name, base in knowledge.bases.items():
         placed = [(level, rule) for level, rules in enumerate(base.levels, 1) for rule in rules]
@@ -132,7 +131,7 @@ def custom_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                 "rule_level": str(level),
                 "step": str(step),
                 "fv": chains[name].fv[rule.rule_id],
-                "cv": chains[name].cv[rule.rule_id],
+                "cv": chains[name].cv(rule),
             }
             for step, (level, rule) in enumerate(placed, 1)
         ]
@@ -153,12 +152,11 @@ def rule_base_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, knowledge = _inputs_and_knowledge(spark, data_dir)
     advised = advice.apply_standard_rules(advice.distinct_inputs(inputs))
     advised = advised.selectExpr(*INPUTS.values(), "students", "outcome AS standard_outcome")
-    scored, chains = knowledge.score(advised)
+    scored, (chains,) = knowledge.score(advised)
     rows = []
     for name, base in knowledge.bases.items():
-        if finals := {each: chains[name].facts[each] for each in base.final_conclusions}:
-            positive = {each: f"nullif({comparable(value)}, 0D)" for each, value in finals.items()}
-            strongest = f"coalesce({advice.first_greatest(positive)}, {text(NO_RECOMMENDATION)})"
+        if finals := {each: chains[name].value(each) for each in base.final_conclusions}:
+            strongest = advice.first_greatest({NO_RECOMMENDATION: "0D", **finals})
             rows.append({"rule_base": text(name), "recommendation": strongest})
     schema = "rule_base string, recommendation string"
     cells = fan_out(scored, ["standard_outcome", "students"], rows, schema)
@@ -173,5 +171,6 @@ def function_premise_rules(
     """Score the cohort with the caller's rules, whose premises read raw, unfilled numbers."""
     students, base = read_table(spark, data_dir, "students"), RuleBase(rules)
     layout = Layout.of(students, without=["student_id"])
-    chain = forward_chain(students, base, dict(zip(layout.numeric, layout.number_values(students))))
-    return chain.frame.select("student_id", *named(**{n: chain.facts[n] for n in base.conclusions}))
+    chain = Inference(base, dict(zip(layout.numeric, layout.number_values(students))))
+    scored = forward_chain(students, chain)
+    return scored.select("student_id", *named(**{name: chain.value(name) for name in base.conclusions}))

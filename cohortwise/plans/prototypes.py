@@ -2,51 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.sql import count_true, extend, fan_out, named, text
+from cohortwise.functions.sql import count_true, double, extend, fan_out, named, text
 from cohortwise.operators import segments
-from cohortwise.operators.advice import OUTCOME_COUNTS, OUTCOMES, advise
-from cohortwise.operators.features import fit_statistics
+from cohortwise.operators.advice import OUTCOME_COUNTS, OUTCOMES
 from cohortwise.operators.kmeans import MAX_K
-from cohortwise.operators.preparation import Preparation
-from cohortwise.operators.prototypes import Prototypes
-from cohortwise.sources.tables import read_table
-from cohortwise.workspace import run_together
+from cohortwise.plans.inputs import advised_and_assigned, cohort_and_prototypes
 
 TRAITS_PER_CLUSTER = 10
 OUTLIERS_ONE_IN = 100
-
-
-def _fit_prototypes(students: DataFrame, data_dir: str) -> Prototypes:
-    spark = students.sparkSession
-    prototypes, preparation = run_together(
-        spark, lambda: read_table(spark, data_dir, "prototypes"), lambda: Preparation.fit(students)
-    )
-    return Prototypes.encode(prototypes, preparation)
-
-
-def _cohort_and_prototypes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Prototypes]:
-    students = read_table(spark, data_dir, "students")
-    return students, _fit_prototypes(students, data_dir)
-
-
-def advised_and_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every student's advice and nearest prototype from one scan, with no join between the two."""
-    students = read_table(spark, data_dir, "students")
-    statistics, prototypes = run_together(
-        spark, lambda: fit_statistics(students), lambda: _fit_prototypes(students, data_dir)
-    )
-    return prototypes.assign(advise(students, statistics))
+# The side of a scatter grid's cells, in standard deviations.
+GRID_STEP = 0.25
 
 
 def cluster_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every student with the nearest prototype."""
-    students, prototypes = _cohort_and_prototypes(spark, data_dir)
+    students, prototypes = cohort_and_prototypes(spark, data_dir)
     return prototypes.assign(students).select("student_id", "cluster", "squared_distance")
 
 
 def cluster_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the elbow curve: how much each further prototype lowers the inertia."""
-    students, prototypes = _cohort_and_prototypes(spark, data_dir)
+    students, prototypes = cohort_and_prototypes(spark, data_dir)
     ks = range(2, min(MAX_K, len(prototypes.centres)) + 1)
     candidates = fan_out(
         prototypes.with_distances(students),
@@ -68,7 +44,7 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each student's first two vector positions and label, for a scatter plot."""
-    students, prototypes = _cohort_and_prototypes(spark, data_dir)
+    students, prototypes = cohort_and_prototypes(spark, data_dir)
     preparation = prototypes.preparation
 
     def value_at(position: int) -> str:
@@ -80,9 +56,16 @@ def cluster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return prototypes.assign(students).select("student_id", *axes, "cluster")
 
 
+def cluster_scatter_grid(spark: SparkSession, data_dir: str, step: float = GRID_STEP) -> DataFrame:
+    """Count each cluster's students per cell of the scatter plot, so that any cohort can be drawn."""
+    corners = {axis: f"floor({axis} / {double(step)}) * {double(step)}" for axis in ("x", "y")}
+    cells = extend(cluster_projection(spark, data_dir), **corners).groupBy("x", "y", "cluster")
+    return cells.agg(*named(student_count="count(*)"))
+
+
 def cluster_traits(spark: SparkSession, data_dir: str, count: int = TRAITS_PER_CLUSTER) -> DataFrame:
     """Find the prepared features that set each segment furthest apart from the cohort."""
-    students, prototypes = _cohort_and_prototypes(spark, data_dir)
+    students, prototypes = cohort_and_prototypes(spark, data_dir)
     traits = segments.distinguishing_traits(prototypes.assign(students), prototypes.preparation, count)
     position = ["feature_no", "column_name", "category"]
     return traits.select("cluster", "trait_rank", *position, "cluster_mean", "cohort_mean")

@@ -53,6 +53,10 @@ CLUSTER_PROJECTION = f"""{with_assignment()}
     SELECT student_id, vector[1] AS x, coalesce(vector[2], 0) AS y, cluster
     FROM assigned JOIN vectors USING (student_id)"""
 
+CLUSTER_SCATTER_GRID = f"""
+    SELECT floor(p.x * 4) / 4 AS x, floor(p.y * 4) / 4 AS y, cluster, count(*) AS student_count
+    FROM ({CLUSTER_PROJECTION}) p GROUP BY ALL"""
+
 CLUSTER_TRAITS = f"""{with_assignment()},
     means AS (
         SELECT cluster, feature_no, column_name, category, avg(vector[feature_no + 1]) AS cluster_mean,

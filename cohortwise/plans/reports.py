@@ -6,11 +6,11 @@ from cohortwise import standard
 from cohortwise.functions.numbers import comparable
 from cohortwise.functions.sql import double, extend, fan_out, named, text
 from cohortwise.operators import advice
-from cohortwise.operators.advice import OUTCOME_COUNTS, advise, cv_column
-from cohortwise.operators.features import FEATURES, INPUTS, SCORING_COLUMNS, fit_statistics
+from cohortwise.operators.advice import CONCLUSION_COLUMNS, OUTCOME_COUNTS, advise, cv_column
+from cohortwise.operators.features import FEATURES, INPUTS, SCORING_COLUMNS, fit_statistics, with_features
 from cohortwise.operators.groups import OrderedGroups
 from cohortwise.operators.segments import interpret_groups
-from cohortwise.plans.advice import advised_cohort
+from cohortwise.plans.inputs import advised_cohort
 from cohortwise.sources.exports import export_csv
 from cohortwise.sources.tables import read_table
 from cohortwise.workspace import materialize, output_folder
@@ -29,6 +29,13 @@ WHAT_IF_SCENARIOS = {
 _IS_URGENT = "outcome = 'urgent'"
 
 
+def _advised_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advice for each combination of inputs that occurs, with its number of ``students``."""
+    students = read_table(spark, data_dir, "students")
+    features = with_features(students, fit_statistics(students))
+    return advice.apply_standard_rules(advice.distinct_inputs(features))
+
+
 def school_decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count outcomes per school and in total, keeping urgent-by-default cases apart."""
     measures = named(
@@ -123,10 +130,26 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inference_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the edges from facts to rules to conclusions, weighted by what flows along them.
+
+    An edge carries a fact's degree or a rule's certainty. ``student_count`` counts the students for
+    whom that is above 0, and ``mean_value`` is its mean among them.
+    """
+    edges = []
+    for rule in standard.RULE_BASE.rules:
+        edges += [(name, rule.rule_id, CONCLUSION_COLUMNS.get(name, name)) for name in rule.premise.names]
+        edges.append((rule.rule_id, rule.conclusion, cv_column(rule)))
+    rows = ({"source": text(start), "target": text(end), "value": value} for start, end, value in edges)
+    flows = fan_out(_advised_kinds(spark, data_dir), ["students"], rows).groupBy("source", "target")
+    reached = "sum(if(value > 0, students, 0))"
+    return flows.agg(*named(student_count=reached, mean_value=f"try_divide(sum(value * students), {reached})"))
+
+
 def rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the decisions that hang on each standard rule, by removing it or halving its factor."""
     rules = standard.RULE_BASE.rules
-    before = advice.apply_standard_rules(advice.distinct_inputs(advised_cohort(spark, data_dir)))
+    before = _advised_kinds(spark, data_dir)
     before = extend(before, was_normal="outcome = 'normal'", had_evidence="has_evidence")
     scenarios = (
         {"rule_id": text(rule.rule_id), "scenario": text(name), "factor": double(rule.cf * share)}
@@ -150,7 +173,7 @@ def rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evidence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the kinds of student for whom no rule fires and who are urgent only by default."""
-    advised = advice.apply_standard_rules(advice.distinct_inputs(advised_cohort(spark, data_dir)))
+    advised = _advised_kinds(spark, data_dir)
     terms = {f"{feature}_term": advice.strongest_term(feature) for feature in FEATURES}
     kinds = extend(advised, **terms).groupBy(*terms)
     counts = kinds.agg(

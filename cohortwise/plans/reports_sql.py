@@ -1,6 +1,6 @@
 """The reports on the standard advice in DuckDB SQL."""
 
-from cohortwise.plans.advice_sql import ADVISED, RULE_VALUES, advised
+from cohortwise.plans.advice_sql import ADVISED, MEMBERSHIP_ROWS, RULE_VALUES, advised
 
 
 def interpreted(source: str, key: str) -> str:
@@ -99,3 +99,19 @@ _CHANGED_STUDENTS = """(
 WHAT_IF_DECISIONS = f"""
     SELECT scenario, o.outcome AS old_outcome, n.outcome AS new_outcome, count(*) AS student_count
     FROM {advised(_CHANGED_STUDENTS)} n JOIN {ADVISED} o USING (student_id) GROUP BY ALL"""
+
+INFERENCE_NETWORK = f"""
+    WITH degrees AS ({MEMBERSHIP_ROWS}), facts AS (
+        SELECT membership AS source, degree AS value FROM degrees
+        UNION ALL SELECT conclusion, max(cv) FROM {RULE_VALUES} GROUP BY student_id, conclusion
+    ), premises AS (
+        SELECT target, unnest(names) AS source FROM (VALUES
+            ('R1', ['gpa_low', 'attendance_low']), ('R2', ['gpa_low', 'attendance_low', 'workload_high']),
+            ('R3', ['gpa_medium', 'attendance_low']), ('R4', ['gpa_high', 'attendance_high']),
+            ('R5', ['AcademicRiskHigh']), ('R6', ['AcademicRiskModerate', 'workload_high']),
+            ('R7', ['AcademicRiskModerate']), ('R8', ['AcademicRiskLow'])) AS rules(target, names))
+    SELECT source, target, count(*) FILTER (value > 0) AS student_count,
+           avg(value) FILTER (value > 0) AS mean_value
+    FROM (SELECT source, target, value FROM facts JOIN premises USING (source)
+          UNION ALL SELECT rule_id, conclusion, cv FROM {RULE_VALUES})
+    GROUP BY ALL"""

@@ -39,12 +39,11 @@ def roster_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the class files into one typed table, and quarantine the lines that do not load.
 
-    The written table keeps each line's remaining fields in the map ``other_fields``.
+    The written table keeps all of a line's ``fields`` as text too, beside the header's ``names``.
     """
     folder = output_folder(spark, output_dir)
-    lines = read_table(spark, data_dir, "roster_lines")
-    parsed = rosters.parse_lines(lines, other_fields=f"if(is_loaded, {rosters.OTHER_FIELDS}, NULL)")
-    columns = [*_STUDENT, "byte_offset", *TYPED_COLUMNS, "other_fields"]
+    parsed = rosters.parse_lines(read_table(spark, data_dir, "roster_lines"))
+    columns = [*_STUDENT, "byte_offset", *TYPED_COLUMNS, "names", "fields"]
     refused = ["line_no", "reason", "if(is_loaded, NULL, line_text) AS line_text"]
     parsed = materialize(parsed.selectExpr(*columns, "is_loaded", *refused))
     loaded, _ = run_together(
@@ -52,7 +51,7 @@ def roster_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         lambda: replace_table(parsed.where("is_loaded").select(*columns), f"{folder}/roster"),
         lambda: _quarantine(parsed, folder),
     )
-    return loaded.drop("other_fields")
+    return loaded.drop("names", "fields")
 
 
 def roster_quarantine(

@@ -11,7 +11,7 @@ from cohortwise.operators.exact_silhouette import (
 from cohortwise.operators.features import INPUTS
 from cohortwise.operators.groups import lookup
 from cohortwise.operators.segmentation import PreparedCohort
-from cohortwise.plans.prototypes import advised_and_assigned
+from cohortwise.plans.inputs import advised_and_assigned
 from cohortwise.sources.tables import read_table
 from cohortwise.workspace import local_table, materialize
 

@@ -4,8 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The JVM only interprets methods above 8000 bytes, which rule chains and distances easily reach.
+# With this limit Spark splits such code into small methods instead; results are the same.
+CODEGEN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 RECOMMENDED_SETTINGS = {
+    **CODEGEN_SETTINGS,
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,6 +29,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("cohortwise").config(map=merged).getOrCreate()
 
 
+def adopt(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the ``CODEGEN_SETTINGS``, unless it has its own."""
+    for name, value in CODEGEN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     """Settings for running on ``cores`` cores of one machine."""
     return {

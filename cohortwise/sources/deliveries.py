@@ -26,8 +26,8 @@ class DeliveryStore:
         A delivery whose lines have not come is left for a later run.
         """
         if self.ledger.batches():
-            files = files.join(self.ledger.read(), "file_id", "left_anti")
-        lines = lines.join(files, "file_id", "left_semi")
+            files = materialize(files.join(self.ledger.read(), "file_id", "left_anti"))
+        lines = lookup(lines, files.select("file_id"), ["file_id"], "byte_offset", "left_semi")
         headers = materialize(rosters.file_headers(lines).join(files, "file_id"))
         loaded = rosters.parse_lines(lines, headers).where("is_loaded")
         run = self._rows.next_batch()

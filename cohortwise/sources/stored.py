@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortwise.functions.sql import extend
-from cohortwise.operators.groups import join_null_safe
+from cohortwise.operators.groups import join_null_safe, lookup
 from cohortwise.sources.files import NumberedDocuments
 
 
@@ -39,6 +39,13 @@ class BatchLog:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches))
 
+    def groups_touched_by(self, batch: int, key: str, row_id: str) -> DataFrame:
+        """All rows, of any batch, whose ``key`` occurs in the given one."""
+        if self.batches() == [batch]:
+            return self.read()
+        touched = self.read([batch]).select(key).distinct()
+        return materialize(lookup(self.read(), touched, [key], row_id, "left_semi"))
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.limits import FILES_PER_BATCH
+from cohortwise.session import adopt
 
 STUDENT_RECORD = """school string, sex string, age int, address string, famsize string,
     pstatus string, medu int, fedu int, mjob string, fjob string, reason string, guardian string,
@@ -38,7 +39,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    reader = adopt(spark).read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
 
 
@@ -46,6 +49,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files, oldest first."""
     # A stream takes a plain path for a folder; a pattern matches a single file as well.
     escaped = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(data_dir))
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    reader = adopt(spark).readStream.schema(STREAM_SCHEMAS[name])
     reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH.get(spark))
     return reader.parquet(table_path(escaped, f"{{{name}}}"))

@@ -110,8 +110,8 @@ def stream_escalations(
 
     def revise_alerts(arrived: DataFrame, version: int) -> None:
         history.append(version, arrived)
+        known = history.groups_touched_by(version, "student_id", "update_id")
         touched = history.read([version]).select("student_id").distinct()
-        known = history.read().join(touched, "student_id", "left_semi")
         first = advise(students.join(touched, "student_id", "left_semi"), statistics)
         revised = changes.revised_alerts(
             extend(known, is_new=f"batch = {version}"),

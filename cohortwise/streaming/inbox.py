@@ -30,8 +30,7 @@ class Inbox:
 
     def receive(self, arrived: DataFrame, version: int) -> None:
         self._lines.append(version, arrived)
-        touched = self._lines.read([version]).select("file_id").distinct()
-        lines = materialize(self._lines.read().join(touched, "file_id", "left_semi"))
+        lines = self._lines.groups_touched_by(version, "file_id", "byte_offset")
         headers = materialize(rosters.file_headers(lines))
         columns = ["file_id", "student_number", "is_loaded", "reason", *SCORING_COLUMNS]
         parsed = materialize(rosters.parse_lines(lines, headers).select(*columns))

@@ -52,13 +52,13 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a table that is stored in too few pieces to occupy them.
 
     Large tables come back untouched, so this never shuffles more than a few file splits.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
