@@ -51,10 +51,10 @@ FILE_ADVICE = f"""(
     FROM {advised("loaded", f"JOIN {statistics('loaded', 'file_id')} ON cohort = file_id")}
     WHERE median_gpa + median_attendance + median_workload IS NOT NULL)"""
 
-_WITH_TYPES = f"""{WITH_FILES},
+WITH_TYPES = f"""{WITH_FILES},
     entries AS MATERIALIZED (
-        SELECT file_id, names[place] AS column_name, place::INT AS column_no, cells[place] AS entry,
-               {number("cells[place]")} AS parsed
+        SELECT file_id, byte_offset, names[place] AS column_name, place::INT AS column_no,
+               cells[place] AS entry, {number("cells[place]")} AS parsed
         FROM (SELECT *, generate_subscripts(names, 1) AS place FROM data_lines WHERE reason IS NULL)
         WHERE list_position(names, names[place]) = place
     ), types AS (
@@ -79,12 +79,12 @@ ROSTER_ROW_NUMBERS = f"""{WITH_FILES}
            row_number() OVER (ORDER BY received_at NULLS LAST, file_id, byte_offset) AS cohort_number
     FROM loaded LEFT JOIN roster_files USING (file_id)"""
 
-ROSTER_INFER_TYPES = f"""{_WITH_TYPES}
+ROSTER_INFER_TYPES = f"""{WITH_TYPES}
     SELECT *, CASE WHEN column_name = 'G3' OR data_type = 'empty' THEN 'dropped'
                    WHEN data_type = 'string' THEN 'categorical' ELSE 'numeric' END AS feature_role
     FROM types"""
 
-ROSTER_DESCRIBE = f"""{_WITH_TYPES},
+ROSTER_DESCRIBE = f"""{WITH_TYPES},
     typed AS (
         SELECT file_id, column_name, data_type = 'string' AS is_text,
                if(is_text, NULL, parsed) AS number, if(is_text, entry, NULL) AS word

@@ -1,10 +1,54 @@
-"""Helpers for comparing a job's rows with those of its SQL."""
+"""Helpers for building input tables, and for comparing a job's rows with those of its SQL."""
 
+import importlib
+import importlib.util
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+
+from cohortwise.catalog import Job
+
+_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<float>": pa.list_(pa.float32()),
+}
+
+
+def table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """An Arrow table from a Spark schema string and rows given by position or by name."""
+    fields = pa.schema((name, _TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
+
+
+def write_tables(folder: Path, **tables: pa.Table) -> str:
+    """Add each table's rows to ``<name>.parquet`` in ``folder``, as one more file."""
+    for name, rows in tables.items():
+        parts = folder / f"{name}.parquet"
+        parts.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows, parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    return str(folder)
+
+
+def read_rows(data_dir: str, name: str) -> pa.Table:
+    return pq.read_table(f"{data_dir}/{name}.parquet")
+
+
+def sql_of(job: Job) -> str | None:
+    """The SQL that stands beside a job, if it has any."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -13,7 +57,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
