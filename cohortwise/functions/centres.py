@@ -64,73 +64,67 @@ def member_totals(vectors: Vectors, centre_sets: Sequence[np.ndarray]) -> np.nda
 def start_inertias(
     vectors: Vectors, positions: np.ndarray, starts: Sequence[np.ndarray]
 ) -> np.ndarray:
-    """The rows' inertia under every start, given as (start, centre, position) arrays.
-
-    Single precision halves the work, and is ample for telling which start is best.
-    """
-    starts = [centres.astype(np.float32) for centres in starts]
+    """The rows' inertia under every start, given as (start, centre, position) arrays."""
     inertias = np.zeros(sum(map(len, starts)))
     for rows, _ in vectors.pieces():
-        matrix = rows.matrix(positions).astype(np.float32)
+        matrix = rows.matrix(positions).astype(starts[0].dtype)
         best = [_scores(centres, matrix).min(axis=1).sum(axis=1) for centres in starts]
         inertias += np.concatenate(best) + rows.squared_norms().sum()
     return inertias
 
 
-def run_starts(
-    points: np.ndarray,
-    weights: np.ndarray,
-    shape: tuple[int, int],
-    random: np.random.Generator,
-    max_iterations: int,
-    tolerance: float,
+def seed_rows(points: np.ndarray, weights: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) for several starts at once.
+
+    ``draws`` holds uniform numbers by (start, centre, candidate). The result holds row numbers by
+    (start, centre), and its first k columns are a seeding for k clusters.
+    """
+    norms, each_start = squared_norms(points), np.arange(len(draws))
+
+    def draw_rows(chances: np.ndarray, uniform: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        reach = np.cumsum(chances, axis=-1)
+        rows = (reach[..., :-1] <= uniform[..., None] * reach[..., -1:]).sum(axis=-1)
+        return rows, np.maximum(_scores(points[rows], points) + norms, 0)
+
+    first, closest = draw_rows(weights, draws[:, 0, :1])
+    chosen = [first[:, 0]]
+    for centre in range(1, draws.shape[1]):
+        candidates, distances = draw_rows(closest * weights, draws[:, centre])
+        outcomes = np.minimum(distances, closest)
+        best = (outcomes @ weights).argmin(axis=1)
+        chosen.append(candidates[each_start, best])
+        closest = outcomes[each_start, best, None]
+    return np.column_stack(chosen)
+
+
+def iterate_starts(
+    points: np.ndarray, weights: np.ndarray, seeds: np.ndarray, max_iterations: int, at_rest: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted k-means from several starts at once; ``shape`` is (starts, k).
+    """Weighted Lloyd iterations from several starts at once, each given by its ``seeds`` rows.
 
-    Returns the (start, centre, position) array and each start's inertia. A start stops once its
-    centres move by no more than ``tolerance`` times the mean variance of the positions.
+    Returns the (start, centre, position) array and each start's inertia. A start stops once the
+    summed squared movement of its centres is no more than ``at_rest``.
     """
-    centres = points[_seed_rows(points, weights, shape, random)]
+    centres = points[seeds]
     weighted = np.column_stack([points * weights[:, None], weights])
-    settled = tolerance * points.var(axis=0).mean()
-    inertias = np.full(shape[0], squared_norms(points) @ weights)
-    gains, moving = np.zeros(shape[0]), np.arange(shape[0])
+    norms, inertias, moving = squared_norms(points), np.zeros(len(seeds)), np.arange(len(seeds))
     for _ in range(max_iterations):
         before = centres[moving]
         scores = _scores(before, points)
         best = scores.min(axis=1, keepdims=True)
         totals = ((scores == best).reshape(-1, len(points)) @ weighted).reshape(*before.shape[:2], -1)
         mass = totals[..., -1:]
-        after = np.divide(totals[..., :-1], mass, out=before.copy(), where=mass > 0)
-        centres[moving], gains[moving] = after, best[:, 0] @ weights
-        moving = moving[squared_norms(after - before).sum(axis=1) > settled]
+        after = np.where(mass > 0, totals[..., :-1] / np.maximum(mass, weights.min()), before)
+        centres[moving], inertias[moving] = after, (best[:, 0] + norms) @ weights
+        moving = moving[squared_norms(after - before).sum(axis=1) > at_rest]
         if not len(moving):
             break
-    return centres, inertias + gains
+    return centres, inertias
 
 
 def _scores(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """(start, centre, row) squared distances less the rows' own norms, nudged to break ties."""
+    """The (start, centre, row) squared distances, less the rows' own squared norms."""
     starts, k, width = centres.shape
     scores = ((-2 * centres).reshape(-1, width) @ points.T).reshape(starts, k, -1)
-    scores += (squared_norms(centres) + ROUNDING_NOISE * np.arange(k))[..., None]
+    scores += squared_norms(centres)[..., None]
     return scores
-
-
-def _seed_rows(
-    points: np.ndarray, weights: np.ndarray, shape: tuple[int, int], random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) for all starts at once."""
-    starts, k = shape
-    norms, each_start = squared_norms(points), np.arange(starts)
-    chosen = np.empty(shape, dtype=np.intp)
-    chosen[:, 0] = random.choice(len(points), size=starts, p=weights / weights.sum())
-    closest = np.maximum(_scores(points[chosen[:, :1]], points) + norms, 0.0)
-    for centre in range(1, k):
-        reach = np.cumsum(closest * weights, axis=2)
-        targets = random.random((starts, 2 + int(np.log(k)), 1)) * reach[..., -1:]
-        candidates = (reach[..., :-1] <= targets).sum(axis=2)
-        outcomes = np.minimum(np.maximum(_scores(points[candidates], points) + norms, 0.0), closest)
-        best = (outcomes @ weights).argmin(axis=1)
-        chosen[:, centre], closest = candidates[each_start, best], outcomes[each_start, best, None]
-    return chosen

@@ -19,7 +19,7 @@ class Limit:
 
 
 # Groups with more rows than this are cut into slices for windows and joins.
-SLICE_ROWS = Limit("spark.cohortwise.sliceRows", 100_000)
+GROUP_ROWS = Limit("spark.cohortwise.groupRows", 100_000)
 # Summaries up to this many rows are finished locally; larger ones stay distributed.
 SUMMARY_ROWS = Limit("spark.cohortwise.summaryRows", 50_000)
 # Lookup tables measured at up to this size are broadcast; larger ones are shuffled.

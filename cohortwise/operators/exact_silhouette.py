@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.sql import extend, first_match, named
 from cohortwise.functions.vectors import squared_norms
-from cohortwise.limits import SLICE_ROWS
+from cohortwise.limits import GROUP_ROWS
 from cohortwise.operators.groups import OrderedGroups
 from cohortwise.workspace import materialize
 
@@ -59,7 +59,7 @@ def point_silhouettes(points: DataFrame) -> DataFrame:
 def _tile_sums(merged: DataFrame, sized: DataFrame) -> DataFrame:
     spark = merged.sparkSession
     count, length = merged.selectExpr("greatest(count(*), 1)", "max(size(point))").first()
-    side = max(1, min(SLICE_ROWS.get(spark), TILE_SIDE_VALUES // (length or 1)))
+    side = max(1, min(GROUP_ROWS.get(spark), TILE_SIDE_VALUES // (length or 1)))
     target_blocks = math.ceil(count / side)
     cores = spark.sparkContext.defaultParallelism
     query_blocks = max(target_blocks, math.ceil(cores / target_blocks))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cohortwise.functions.sql import extend, identifier, named, total
-from cohortwise.limits import BROADCAST_BYTES, SLICE_ROWS
+from cohortwise.limits import BROADCAST_BYTES, GROUP_ROWS
 
 # The sample has about MAX_CUTS * SAMPLE_PER_SLICE rows however large the table is. That bounds
 # the cuts and the per-slice summaries, which are the only things broadcast here.
 MAX_CUTS = 16_384
 SAMPLE_PER_SLICE = 32
+# A group that is worth cutting at all is cut into at least about this many slices.
+FEWEST_SLICES = 8
 
 _WHOLE_TABLE, _SLICE, _IS_CUT = "_whole_table", "_slice", "_is_cut"
 
@@ -147,15 +150,16 @@ class OrderedGroups:
 
     def _cut_like(self, like: DataFrame) -> OrderedGroups:
         spark = like.sparkSession
-        row_count, slice_rows = like.count(), SLICE_ROWS.get(spark)
-        if row_count <= slice_rows:
+        row_count, group_rows = like.count(), GROUP_ROWS.get(spark)
+        if row_count <= group_rows:
             return self
+        slice_rows = math.ceil(max(group_rows / FEWEST_SLICES, row_count / MAX_CUTS))
         step = min(SAMPLE_PER_SLICE, slice_rows)
-        sample = like.selectExpr(*self.keys, f"{self._position} AS _cut")
-        sample = sample.sample(step / max(slice_rows, row_count / MAX_CUTS), seed=0)
+        sample = like.selectExpr(*self.keys, f"{self._position} AS _cut").sample(step / slice_rows, seed=0)
         place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _cut)"
         chosen = extend(sample, _place=place).where(f"_place % {step} = 0")
         chosen = chosen.groupBy(*self.keys).agg(*named(_cuts="sort_array(collect_set(_cut))"))
+        chosen = chosen.where(f"size(_cuts) >= {group_rows // slice_rows}")
         # Fetched once, so that a retried task sees the same cuts as every other.
         frozen = chosen.toArrow()
         if frozen.num_rows == 0:

@@ -9,13 +9,15 @@ Running every start to its end on all rows would take thousands of scans. Instea
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 
-from cohortwise.functions.centres import member_totals, nearest, run_starts, start_inertias
+from cohortwise.functions.centres import iterate_starts, member_totals, nearest, seed_rows, start_inertias
 from cohortwise.functions.vectors import DENSE_WIDTH, Vectors, squared_norms
 from cohortwise.operators.matrix import Matrix
 
@@ -23,6 +25,8 @@ MAX_K = 8
 MAX_ITERATIONS = 300
 # Centres are at rest when their summed squared movement is at most this times the mean variance.
 MOVEMENT_TOLERANCE = 1e-4
+# Rows tried as each further seed; the one that lowers the inertia most is taken.
+SEED_CANDIDATES = 4
 # Rows drawn, in expectation, as candidates for a centre that has lost all its members.
 RESEED_CANDIDATES = 32
 
@@ -158,6 +162,14 @@ class _Starts:
     positions: np.ndarray
     width: int
 
+    @staticmethod
+    def merge(parts: Sequence[_Starts]) -> _Starts:
+        """The starts of several tasks; those that reached the same optimum are kept only once."""
+        centres = np.concatenate([part.centres for part in parts])
+        inertias = np.concatenate([part.sample_inertias for part in parts])
+        distinct = np.unique(np.log1p(inertias.clip(0)).round(5), return_index=True)[1]
+        return replace(parts[0], centres=centres[distinct], sample_inertias=inertias[distinct])
+
     def full_centres(self, start: int) -> np.ndarray:
         centres = np.zeros((self.centres.shape[1], self.width))
         centres[:, self.positions] = self.centres[start]
@@ -167,19 +179,15 @@ class _Starts:
 def _run_starts(
     matrix: Matrix, ks: Mapping[int, Sequence[int]], search: Search
 ) -> dict[int, dict[int, _Starts]]:
-    shares = np.array_split(np.arange(search.starts), min(matrix.tasks_per_fit, search.starts))
-    fits = [(cohort, k) for cohort in ks for k in ks[cohort]]
-    tasks = [(cohort, matrix.sizes[cohort], search, k, share) for cohort, k in fits for share in shares]
+    tasks_per_cohort = min(search.starts, math.ceil(matrix.cores / len(ks)))
+    shares = np.array_split(np.arange(search.starts), tasks_per_cohort)
     sampling = {cohort: (matrix.sizes[cohort], search) for cohort in ks}
-    results = iter(matrix.map_picked(_in_sample, sampling, _starts_on_sample, tasks))
-    ended = defaultdict(dict)
-    for cohort, k in fits:
-        centres, inertias, positions, widths = zip(*(next(results) for _ in shares))
-        centres, inertias = np.concatenate(centres), np.concatenate(inertias)
-        # Starts that reached the same optimum need to be measured only once.
-        distinct = np.unique(inertias.astype(np.float32), return_index=True)[1]
-        ended[cohort][k] = _Starts(centres[distinct], inertias[distinct], positions[0], widths[0])
-    return ended
+    tasks = [(cohort, *sampling[cohort], ks[cohort], share) for cohort in ks for share in shares]
+    results = batched(matrix.map_picked(_in_sample, sampling, _starts_on_sample, tasks), len(shares))
+    return {
+        cohort: {k: _Starts.merge([part[k] for part in parts]) for k in ks[cohort]}
+        for cohort, parts in zip(ks, results)
+    }
 
 
 def _sampling_chances(vectors: Vectors, rows: int, search: Search) -> np.ndarray:
@@ -196,19 +204,20 @@ def _in_sample(vectors: Vectors, rows: int, search: Search) -> np.ndarray:
     return vectors.draws(search.seed) < _sampling_chances(vectors, rows, search)
 
 
-def _starts_on_sample(sample: Vectors, rows: int, search: Search, k: int, share: np.ndarray) -> tuple:
+def _starts_on_sample(
+    sample: Vectors, rows: int, search: Search, ks: Sequence[int], share: np.ndarray
+) -> dict[int, _Starts]:
+    """Run the starts numbered in ``share``. Single precision is ample, as full passes follow."""
     positions = sample.used_positions(most=DENSE_WIDTH)
-    weights = 1 / _sampling_chances(sample, rows, search)
-    random = np.random.default_rng([search.seed, k, share[0], int(sample.keys[0]) % 2**32])
-    ended = run_starts(
-        np.ascontiguousarray(sample.matrix(positions)),
-        weights,
-        (len(share), k),
-        random,
-        search.max_iterations,
-        MOVEMENT_TOLERANCE,
-    )
-    return (*ended, positions, sample.width)
+    points = sample.matrix(positions).astype(np.float32)
+    weights = (1 / _sampling_chances(sample, rows, search)).astype(np.float32)
+    random = np.random.default_rng([search.seed, int(sample.keys[0]) % 2**32])
+    seeds = seed_rows(points, weights, random.random((search.starts, max(ks), SEED_CANDIDATES))[share])
+    stopping = (search.max_iterations, MOVEMENT_TOLERANCE * points.var(axis=0).mean())
+    return {
+        k: _Starts(*iterate_starts(points, weights, seeds[:, :k], *stopping), positions, sample.width)
+        for k in ks
+    }
 
 
 def _lowest_inertia(matrix: Matrix, ended: Mapping[int, Mapping[int, _Starts]]) -> CentreSets:

@@ -6,7 +6,6 @@ comes back is bounded by the size of the model or of a sample, never by the size
 
 from __future__ import annotations
 
-import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -15,6 +14,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,8 +64,6 @@ class BlockMatrix:
     sizes: Mapping[int, int]
     view: View = _as_stored
     has_few_partitions: bool = False
-    # Tasks among which the starts for one number of clusters are shared.
-    tasks_per_fit = 4
 
     @classmethod
     def encode(
@@ -81,6 +79,10 @@ class BlockMatrix:
         blocks = map_partitions(records, pack, _BLOCK_SCHEMA)
         return cls(blocks, sizes)
 
+    @property
+    def cores(self) -> int:
+        return self.blocks.sparkSession.sparkContext.defaultParallelism
+
     @contextmanager
     def cached(self) -> Iterator[BlockMatrix]:
         """Keep the blocks on the executors. Lineage stays, so a lost block is encoded again."""
@@ -124,17 +126,16 @@ class BlockMatrix:
         def run(rows: pa.Table) -> pa.Table:
             task = rows["task"][0].as_py()
             picked = Vectors.merge([Vectors.from_bytes(block.as_py()) for block in rows["block"]])
-            result = pickle.dumps(function(picked, *tasks[task][1:]))
+            result = cloudpickle.dumps(function(picked, *tasks[task][1:]))
             return pa.Table.from_batches([_block_row(task, result)])
 
         owners = f"array({', '.join(str(task[0]) for task in tasks)})"
         own_tasks = f"filter(sequence(0, {len(tasks) - 1}), task -> {owners}[task] = id)"
         copies = self._picked(chooser, arguments).selectExpr(f"explode({own_tasks}) AS task", "block")
         # An explicit partitioning stops Spark from merging these small but slow tasks into one.
-        slots = min(len(tasks), 4 * self.blocks.sparkSession.sparkContext.defaultParallelism)
-        results = copies.repartitionById(slots, F.col("task")).groupBy("task")
+        results = copies.repartitionById(len(tasks), F.col("task")).groupBy("task")
         results = dict(results.applyInArrow(run, _BLOCK_SCHEMA).collect())
-        return [pickle.loads(results[task]) for task in range(len(tasks))]
+        return [cloudpickle.loads(results[task]) for task in range(len(tasks))]
 
     def _picked(self, chooser: Kernel, arguments: Arguments) -> DataFrame:
         view = self.view
@@ -169,7 +170,7 @@ class TaskMatrix:
     """The same passes over cohort 0 when it is small enough to lie within the current task."""
 
     vectors: Vectors
-    tasks_per_fit = 1
+    cores = 1
 
     @property
     def sizes(self) -> Mapping[int, int]:

@@ -167,7 +167,7 @@ def clustering_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     roles = roles.agg(*named(number_nos=positions("numeric"), text_nos=positions("categorical")))
     rows = parse_lines(
         lines,
-        headers.join(roles, "file_id"),
+        materialize(headers.join(roles, "file_id")),
         numbers=f"transform({values('number_nos')}, typed -> try_cast(typed AS DOUBLE))",
         texts=values("text_nos"),
     )

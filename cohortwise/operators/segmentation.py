@@ -19,7 +19,7 @@ from cohortwise.functions.centres import nearest
 from cohortwise.functions.encoding import Encoder
 from cohortwise.functions.sql import extend
 from cohortwise.functions.vectors import Vectors
-from cohortwise.limits import TASK_COHORT_ROWS, collect_model
+from cohortwise.limits import GROUP_ROWS, TASK_COHORT_ROWS, collect_model
 from cohortwise.operators import kmeans, silhouette
 from cohortwise.operators.groups import join_null_safe
 from cohortwise.operators.kmeans import Search
@@ -157,8 +157,8 @@ def segment_groups(
     ``cluster`` and ``squared_distance``. Without ``k``, each group gets its best number of
     clusters, groups under three rows are left out, and ``feature_count`` and ``scores`` are added.
 
-    Groups are counted first. A small one is shuffled to a single task. The large ones stay where
-    they are and are fitted together, in passes that all tasks share.
+    Groups are counted first. A small one is shuffled to a single task. The large ones stay spread
+    out and are fitted together, in passes that all tasks share.
     """
     spark = records.sparkSession
     records = extend(records, key=f"xxhash64({row_id})")
@@ -182,6 +182,10 @@ def segment_groups(
 def _segment_in_passes(
     records: DataFrame, sizes: Mapping[int, int], k: int | None, search: Search
 ) -> DataFrame:
+    # Rows this few may all lie in one or two partitions; more are bound to fill every core.
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if sum(sizes.values()) <= cores * GROUP_ROWS.get(records.sparkSession):
+        records = records.repartition(cores, "key")
     encoders = {cohort: Encoder([]) for cohort in sizes} | fit_encoders(records)
     with BlockMatrix.encode(records, encoders, sizes).cached() as matrix:
         return _label(records, encoders, _segment(matrix, k, search), swept=k is None)

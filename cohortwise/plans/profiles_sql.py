@@ -57,7 +57,8 @@ INTAKE_PROFILE_SHIFT = f"""
                max(number) AS high, list(DISTINCT word) AS words
         FROM cohort GROUP BY column_name
     ), shares AS (
-        SELECT column_name, word, side * count(*) / sum(count(*)) OVER (PARTITION BY column_name, side) AS share
+        SELECT column_name, word,
+               side * count(*) / sum(count(*)) OVER (PARTITION BY column_name, side) AS share
         FROM (SELECT *, -1 AS side FROM cohort UNION ALL SELECT *, 1 FROM intake)
         WHERE word IS NOT NULL GROUP BY column_name, word, side
     ), variation AS (

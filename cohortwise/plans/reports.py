@@ -143,7 +143,8 @@ def inference_network(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = ({"source": text(start), "target": text(end), "value": value} for start, end, value in edges)
     flows = fan_out(_advised_kinds(spark, data_dir), ["students"], rows).groupBy("source", "target")
     reached = "sum(if(value > 0, students, 0))"
-    return flows.agg(*named(student_count=reached, mean_value=f"try_divide(sum(value * students), {reached})"))
+    mean = f"try_divide(sum(value * students), {reached})"
+    return flows.agg(*named(student_count=reached, mean_value=mean))
 
 
 def rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

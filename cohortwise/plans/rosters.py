@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.functions.sql import extend, first_match
 from cohortwise.operators import rosters
 from cohortwise.operators.changes import arrival_batches
+from cohortwise.operators.features import SCORING_COLUMNS
 from cohortwise.operators.groups import OrderedGroups
 from cohortwise.operators.profile import STATISTICS
 from cohortwise.operators.rosters import QUARANTINE_COLUMNS, TYPED_COLUMNS
@@ -39,19 +40,20 @@ def roster_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the class files into one typed table, and quarantine the lines that do not load.
 
-    The written table keeps all of a line's ``fields`` as text too, beside the header's ``names``.
+    The table keeps all of a line's ``fields`` as text too; their names are in ``roster_headers``.
     """
     folder = output_folder(spark, output_dir)
-    parsed = rosters.parse_lines(read_table(spark, data_dir, "roster_lines"))
-    columns = [*_STUDENT, "byte_offset", *TYPED_COLUMNS, "names", "fields"]
+    lines, headers = _lines_and_headers(spark, data_dir)
+    columns = [*_STUDENT, "byte_offset", *TYPED_COLUMNS, "fields"]
     refused = ["line_no", "reason", "if(is_loaded, NULL, line_text) AS line_text"]
-    parsed = materialize(parsed.selectExpr(*columns, "is_loaded", *refused))
-    loaded, _ = run_together(
+    parsed = materialize(rosters.parse_lines(lines, headers).selectExpr(*columns, "is_loaded", *refused))
+    loaded, *_ = run_together(
         spark,
         lambda: replace_table(parsed.where("is_loaded").select(*columns), f"{folder}/roster"),
+        lambda: replace_table(headers.select("file_id", "status", "names"), f"{folder}/roster_headers"),
         lambda: _quarantine(parsed, folder),
     )
-    return loaded.drop("names", "fields")
+    return loaded.drop("fields")
 
 
 def roster_quarantine(
@@ -102,7 +104,7 @@ def roster_advise(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = output_folder(spark, output_dir)
     lines, headers = _lines_and_headers(spark, data_dir)
     rows = rosters.parse_lines(lines, headers).where("is_loaded")
-    advice, statistics = rosters.advise_files(materialize(rows.select(*_STUDENT, *TYPED_COLUMNS[1:])))
+    advice, statistics = rosters.advise_files(materialize(rows.select(*_STUDENT, *SCORING_COLUMNS)))
     reason = first_match(
         [
             ("status != 'ok'", "status"),

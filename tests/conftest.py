@@ -51,7 +51,7 @@ def set_limit(spark) -> Iterator[Callable[[limits.Limit, int], None]]:
 @pytest.fixture
 def as_if_large(set_limit) -> None:
     """Limits so low that small tables take the paths that huge ones would."""
-    set_limit(limits.SLICE_ROWS, 25)
+    set_limit(limits.GROUP_ROWS, 25)
     set_limit(limits.SUMMARY_ROWS, 5)
     set_limit(limits.BROADCAST_BYTES, 0)
     set_limit(limits.TASK_COHORT_ROWS, 50)

@@ -133,13 +133,14 @@ def build() -> dict[str, pa.Table]:
     concepts = ["leaf", "b", "self", "y", "into", "orphan", "unlisted", "Leaf", "", None]
     degrees = [0.0, 1.0, -0.1, 1.5, math.nan, math.inf, None, 1e-30, *(n / 40 for n in range(1, 20))]
     names = {1: "a", 2: "b", 3: "b", 4: "b", 6: "c", 9: "B", 10: "d", 11: "d", 12: "d", 99: "a"}
+
+    def fact(fact_id: int) -> tuple:
+        return fact_id, _student_id(rng), rng.choice(concepts), rng.choice(degrees), _moment(rng)
+
     rows = {
         "new_students": [{"student_id": n + 235} | record for n, record in enumerate(intake)],
         "student_updates": _updates(rng),
-        "student_facts": _with_repeats(
-            rng,
-            [(n, _student_id(rng), rng.choice(concepts), rng.choice(degrees), _moment(rng)) for n in range(300)],
-        ),
+        "student_facts": _with_repeats(rng, [fact(fact_id) for fact_id in range(300)]),
         "advice_requests": _with_repeats(
             rng, [(n, _student_id(rng), _moment(rng, nullable=False)) for n in range(150)]
         ),

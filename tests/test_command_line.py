@@ -38,7 +38,12 @@ def test_text_files_become_a_typed_and_numbered_cohort(spark, class_folder):
 
 @pytest.mark.parametrize(
     ("content", "error"),
-    [(None, MissingInputError), ("", EmptyCohortError), ("G1", EmptyCohortError), ("G1\n1", MissingColumnsError)],
+    [
+        (None, MissingInputError),
+        ("", EmptyCohortError),
+        ("G1", EmptyCohortError),
+        ("G1\n1", MissingColumnsError),
+    ],
 )
 def test_unfit_inputs_fail_distinctly(spark, tmp_path, content, error):
     if content is not None:
@@ -94,11 +99,12 @@ def test_imported_files_feed_the_roster_jobs(spark, class_folder, tmp_path):
     main(["import-files", "--input", str(class_folder), "--data", f"{tmp_path}/data"])
     log = read_rows(f"{tmp_path}/data", "roster_files").to_pylist()
     contents = {row["file_id"]: (class_folder / row["file_name"].split("/")[-1]).read_bytes() for row in log}
-    lines = roster_lines({file_id: content.decode().split("\n")[:-1] for file_id, content in contents.items()})
+    lines = roster_lines({file_id: raw.decode().split("\n")[:-1] for file_id, raw in contents.items()})
     assert_same_rows(read_rows(f"{tmp_path}/data", "roster_lines"), lines)
 
     main(["job", "roster_validate", "--data", f"{tmp_path}/data", "--output", f"{tmp_path}/out"])
-    assert sorted(read_rows(f"{tmp_path}/out", "roster_validate")["status"].to_pylist()) == ["empty", "ok", "ok"]
+    statuses = read_rows(f"{tmp_path}/out", "roster_validate")["status"]
+    assert sorted(statuses.to_pylist()) == ["empty", "ok", "ok"]
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

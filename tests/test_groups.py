@@ -10,7 +10,7 @@ from tests.support import assert_same_rows
 @pytest.fixture
 def skewed(spark, set_limit):
     """600 rows: a third under key 0, a third under null, and long stretches without a mark."""
-    set_limit(limits.SLICE_ROWS, 40)
+    set_limit(limits.GROUP_ROWS, 40)
     return spark.range(600).selectExpr(
         "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id DIV 20 END AS key",
         "nullif(hash(id) % 4, 0) AS moment",

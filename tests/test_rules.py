@@ -24,7 +24,8 @@ premises = st.recursive(
     st.sampled_from(["a", " b_1 ", "AND", "9"]),
     lambda inner: st.one_of(
         inner.map("NOT({})".format),
-        st.builds("{} ({})".format, st.sampled_from(["AND", "OR"]), st.lists(inner, min_size=1).map(",".join)),
+        st.lists(inner, min_size=1).map(",".join).map("AND ({})".format),
+        st.lists(inner, min_size=1).map(" , ".join).map("OR({})".format),
     ),
 )
 
@@ -37,10 +38,11 @@ def test_any_nesting_is_a_premise_until_a_bracket_is_lost(premise):
         written(f"OR({premise}")
 
 
-@pytest.mark.parametrize(
-    "premise",
-    ["", "a b", "a,b", "(a)", "AND()", "AND(a,)", "NOT(a,b)", "and(a)", "XOR(a)", "A ND(a)", "OR(a))", "#0", "\u00e9"],
-)
+BAD_NAMES = ["", "a b", "a,b", "(a)", "#0", "\u00e9"]
+BAD_CALLS = ["AND()", "AND(a,)", "NOT(a,b)", "and(a)", "XOR(a)", "A ND(a)", "OR(a))"]
+
+
+@pytest.mark.parametrize("premise", BAD_NAMES + BAD_CALLS)
 def test_malformed_premises(premise):
     with pytest.raises(RuleBaseError):
         written(premise)
@@ -48,7 +50,7 @@ def test_malformed_premises(premise):
 
 def test_validation_gives_the_first_defect_of_each_base(spark, tmp_path):
     bases = {
-        "deep": [("1", "AND(B, A)", "C", 1.0), ("2", "x", "B", 2.0), ("3", "A", "B", -1.0), ("4", "x", "A", 0.0)],
+        "deep": [("1", "AND(B, A)", "C", 1), ("2", "x", "B", 2), ("3", "A", "B", -1), ("4", "x", "A", 0)],
         "Deep": [("1", "A", "A", 1.0)],
         "hidden cycle": [("1", "B", "A", 1.0), ("2", "A", "B", 1.0), ("3", "x", "B", 1.0)],
         "twice": [("1", "A", "A", 1.0), ("1", "x", "B", 1.0)],

@@ -187,7 +187,8 @@ def test_each_file_is_its_own_cohort(spark, odd_dir, tmp_path, set_limit, large)
         (file,) = own[["feature_count", "k", "inertia", "silhouette_score"]].drop_duplicates().itertuples()
         assert file.feature_count == points.shape[1]
         assert_settled(points, labels, file.k, file.inertia)
-        assert file.silhouette_score == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=1e-6)
+        exact = brute_force.silhouettes(points, labels).mean()
+        assert file.silhouette_score == pytest.approx(exact, abs=1e-6)
     skipped = dict(spark.read.parquet(f"{tmp_path}/files_not_segmented").collect())
     assert skipped.keys() == {4, 5, 6, 7, 8, 10, 11, 13}
     assert (skipped[10], skipped[11]) == ("too_few_distinct_rows", "too_few_rows")
@@ -210,7 +211,8 @@ def test_estimated_silhouettes_are_close_to_exact(spark, request, folder):
 
     candidates = silhouettes.best_k(spark, data_dir).collect()
     assert [row.k for row in candidates] == list(range(2, len(ids) + 1))
-    assert [row for row in candidates if row.chosen] == [max(candidates, key=lambda row: row.silhouette_score)]
+    highest = max(candidates, key=lambda row: row.silhouette_score)
+    assert [row for row in candidates if row.chosen] == [highest]
     for row in candidates:
         exact = brute_force.silhouettes(points, distances[:, : row.k].argmin(axis=1))
         assert row.silhouette_score == pytest.approx(exact.mean(), abs=0.002)
