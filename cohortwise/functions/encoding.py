@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from cohortwise.functions.vectors import UNSEEN, Vectors
+from cohortwise.functions.vectors import RARE, UNSEEN, Vectors
 
 
 class ValueCount(NamedTuple):
@@ -89,18 +89,25 @@ def _mean_and_deviation(counts: Sequence[tuple[float, int]]) -> tuple[float, flo
 
 
 class Encoder:
-    """Turns Arrow records, with the arrays ``numbers`` and ``texts`` and a ``key``, into vectors."""
+    """Turns Arrow records, with the arrays ``numbers`` and ``texts`` and a ``key``, into vectors.
 
-    def __init__(self, positions: Iterable[Position]):
-        self.positions = sorted(positions)
+    A column of free text can have as many categories as rows. ``rare`` counts, per text column, the
+    categories that were left out of ``positions`` for that reason. Centres are 0 in their positions,
+    so each adds exactly 1 to a row's squared distance from every centre, and needs no slot.
+    """
+
+    def __init__(self, positions: Iterable[Position], rare: Iterable[tuple[int, int]] = ()):
+        self.positions, self.rare = sorted(positions), dict(rare)
+        self.feature_count = len(self.positions) + sum(self.rare.values())
         # Rows without any value are all the same point, which one position of zeros stands for.
         self.width = max(1, len(self.positions))
         self._numeric = [position for position in self.positions if not position.is_text]
         self._slots: dict[int, dict[str | None, int]] = defaultdict(dict)
-        for position in self.positions[len(self._numeric) :]:
-            self._slots[position.source][position.category] = position.feature_no
+        for slot, position in enumerate(self.positions):
+            if position.is_text:
+                self._slots[position.source][position.category] = slot
             if position.is_fill:
-                self._slots[position.source][None] = position.feature_no
+                self._slots[position.source][None] = slot
 
     @classmethod
     def fit(cls, records: pa.RecordBatch) -> Encoder:
@@ -112,12 +119,14 @@ class Encoder:
         raw = _numbers(records)[:, [position.source for position in numeric]]
         filled = np.where(np.isnan(raw), [position.fill_number for position in numeric], raw)
         scales = np.array([position.deviation or 1.0 for position in numeric])
+        # Halving first keeps the difference of two huge values finite.
         scaled = (filled / 2 - [position.mean / 2 for position in numeric]) / scales * 2
 
         words, codes = _coded_texts(records)
         slots = np.empty((records.num_rows, len(self._slots)), dtype=np.int32)
         for column, (source, slot_of) in enumerate(self._slots.items()):
-            slots[:, column] = np.take([slot_of.get(w, UNSEEN) for w in words], codes[:, source])
+            other = RARE if source in self.rare else UNSEEN
+            slots[:, column] = np.take([slot_of.get(word, other) for word in words], codes[:, source])
         return Vectors(records["key"].to_numpy(), np.ascontiguousarray(scaled), slots, self.width)
 
 

@@ -11,7 +11,8 @@ import pyarrow as pa
 
 # Up to this width a piece is expanded over all positions; above it, only over those it uses.
 DENSE_WIDTH = 512
-UNSEEN = -1
+# Slots for text that has no position, and for text whose position no centre has weight in.
+UNSEEN, RARE = -1, -2
 
 
 @dataclass(frozen=True)
@@ -65,14 +66,14 @@ class Vectors:
 
     def used_positions(self, most: int | None = None) -> np.ndarray:
         """The numeric positions and the slots in use, or only the ``most`` commonest of those."""
-        slots, uses = np.unique(self.slots[self.slots != UNSEEN], return_counts=True)
+        slots, uses = np.unique(self.slots[self.slots >= 0], return_counts=True)
         commonest = slots[np.argsort(-uses, kind="stable")[:most]]
         return np.union1d(np.arange(max(1, self.numbers.shape[1])), commonest)
 
     def matrix(self, positions: np.ndarray) -> np.ndarray:
         """The rows as a dense matrix over ``positions``, which start with all numeric ones."""
-        # Slots outside the positions, UNSEEN included, land in a spare last column.
-        column_of = np.full(self.width + 1, len(positions), dtype=np.int32)
+        # Slots outside the positions, UNSEEN and RARE included, land in a spare last column.
+        column_of = np.full(self.width + 2, len(positions), dtype=np.int32)
         column_of[positions] = np.arange(len(positions))
         dense = np.zeros((len(self), len(positions) + 1))
         dense[:, : self.numbers.shape[1]] = self.numbers

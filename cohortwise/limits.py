@@ -26,7 +26,9 @@ SUMMARY_ROWS = Limit("spark.cohortwise.summaryRows", 50_000)
 BROADCAST_BYTES = Limit("spark.cohortwise.broadcastBytes", 32 * 2**20)
 # One of many cohorts is clustered by a single task up to this size, and by all tasks above it.
 TASK_COHORT_ROWS = Limit("spark.cohortwise.taskCohortRows", 25_000)
-# Rows of a model or of configuration: vector positions, prototypes, rules, fuzzy sets.
+# Vector positions, the commonest of a cohort, in which its k-means centres may differ from 0.
+CENTRE_POSITIONS = Limit("spark.cohortwise.centrePositions", 50_000)
+# Rows of configuration that every task needs in full: prototypes, rules, fuzzy sets.
 MODEL_ROWS = Limit("spark.cohortwise.modelRows", 1_000_000)
 # Files that a stream takes into one micro-batch.
 FILES_PER_BATCH = Limit("spark.cohortwise.filesPerBatch", 1_000)

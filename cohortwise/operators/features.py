@@ -57,9 +57,13 @@ def require_scoring_columns(frame: DataFrame) -> None:
 
 def with_scoring_numbers(frame: DataFrame) -> DataFrame:
     """Replace the five scoring columns, whatever their types, with finite doubles or null."""
+    return extend(frame, **_scoring_numbers(frame))
+
+
+def _scoring_numbers(frame: DataFrame) -> dict[str, str]:
     require_scoring_columns(frame)
     types = {field.name.lower(): field.dataType for field in frame.schema}
-    return extend(frame, **{name: as_number(name, types[name]) for name in SCORING_COLUMNS})
+    return {name: as_number(name, types[name]) for name in SCORING_COLUMNS}
 
 
 def fit_statistics(students: DataFrame) -> CohortStatistics:
@@ -126,9 +130,8 @@ def with_features(students: DataFrame, statistics: CohortStatistics | None = Non
     Without ``statistics``, each row must carry its own in ``STATISTIC_COLUMNS``. This is a pure
     projection, so it also runs on streams.
     """
-    frame = with_scoring_numbers(students)
-    if statistics is not None:
-        frame = extend(frame, **statistics.as_sql())
+    constants = statistics.as_sql() if statistics else {}
+    frame = extend(students, **_scoring_numbers(students), **constants)
     frame = extend(frame, gpa=_GPA, attendance=_attendance("absences"), workload="studytime")
     frame = extend(
         frame,

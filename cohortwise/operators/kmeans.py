@@ -1,6 +1,7 @@
 """Euclidean k-means with restarts, for many values of k and many cohorts in shared passes.
 
-Running every start to its end on all rows would take thousands of scans. Instead:
+MLlib fits one start of one k at a time, so twenty starts of seven would take thousands of scans.
+Instead:
 
 1. Each start is seeded and iterated on a weighted sample, the starts running as parallel tasks.
 2. One pass measures the inertia of every start on all rows, and the lowest is kept.
@@ -13,6 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -60,7 +62,11 @@ class Clustering:
     def inertia(self) -> float:
         return float(self.costs.sum())
 
-    @property
+    @cached_property
+    def mean_norms(self) -> np.ndarray:
+        return squared_norms(self.means)
+
+    @cached_property
     def gains(self) -> np.ndarray:
         """Per cluster, how much less its cost would be if measured to its mean."""
         return self.sizes * squared_norms(self.means - self.centres)

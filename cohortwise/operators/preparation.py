@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.encoding import POSITION_SCHEMA, Encoder, Position, fit_positions
 from cohortwise.functions.sql import count_true, double, extend, fan_out, identifier, named, text
 from cohortwise.functions.vectors import UNSEEN
-from cohortwise.limits import collect_if_small, collect_model
+from cohortwise.limits import CENTRE_POSITIONS, MODEL_ROWS, collect_if_small
 from cohortwise.operators.groups import OrderedGroups
 from cohortwise.operators.profile import Layout, summarize, value_counts
 from cohortwise.workspace import local_table, materialize
@@ -56,17 +56,25 @@ def position_table(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return extend(numbered.rows(), feature_no="int(no - 1)").select(*keys, *Position._fields)
 
 
-def fit_encoders(records: DataFrame) -> dict[int, Encoder]:
-    """An encoder for each ``cohort`` of ``records``, from one scan. The cohorts must be few."""
+def fit_encoders(records: DataFrame, cohorts: Collection[int]) -> dict[int, Encoder]:
+    """An encoder for each of the few ``cohorts`` in the ``cohort`` column of ``records``."""
     counts = value_counts(records, ["cohort"])
-    per_cohort = defaultdict(list)
+    per_cohort, rare = defaultdict(list), defaultdict(list)
     if (rows := collect_if_small(counts)) is not None:
         for row in rows:
             per_cohort[row.cohort].append(row)
-        return {cohort: Encoder(fit_positions(rows)) for cohort, rows in per_cohort.items()}
-    for cohort, *position in collect_model(position_table(counts, ["cohort"]), "vector positions"):
+        return {cohort: Encoder(fit_positions(per_cohort[cohort])) for cohort in cohorts}
+
+    spark = records.sparkSession
+    most = min(CENTRE_POSITIONS.get(spark), MODEL_ROWS.get(spark) // len(cohorts))
+    positions = materialize(position_table(counts, ["cohort"]))
+    ranked = OrderedGroups.of(positions, ["cohort"], ["-category_count", "feature_no"]).running(place="1")
+    ranked = extend(ranked.rows(), is_rare=f"place > {most} AND is_text AND NOT is_fill")
+    for cohort, *position in ranked.where("NOT is_rare").select(*positions.columns).collect():
         per_cohort[cohort].append(Position(*position))
-    return {cohort: Encoder(positions) for cohort, positions in per_cohort.items()}
+    for cohort, source, categories in ranked.where("is_rare").groupBy("cohort", "source").count().collect():
+        rare[cohort].append((source, categories))
+    return {cohort: Encoder(per_cohort[cohort], rare[cohort]) for cohort in cohorts}
 
 
 @dataclass(frozen=True)

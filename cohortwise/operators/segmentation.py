@@ -18,18 +18,11 @@ from cohortwise.errors import EmptyCohortError, InputError, TooFewStudentsError
 from cohortwise.functions.centres import nearest
 from cohortwise.functions.encoding import Encoder
 from cohortwise.functions.sql import extend
-from cohortwise.functions.vectors import Vectors
 from cohortwise.limits import GROUP_ROWS, TASK_COHORT_ROWS, collect_model
 from cohortwise.operators import kmeans, silhouette
 from cohortwise.operators.groups import join_null_safe
 from cohortwise.operators.kmeans import Search
-from cohortwise.operators.matrix import (
-    BlockMatrix,
-    Matrix,
-    TaskMatrix,
-    cohort_batches,
-    map_partitions,
-)
+from cohortwise.operators.matrix import BlockMatrix, Matrix, TaskMatrix, cohort_batches, map_partitions
 from cohortwise.operators.preparation import feature_layout, fit_encoders
 from cohortwise.operators.profile import Layout
 from cohortwise.workspace import local_table, materialize, run_together, spread
@@ -117,7 +110,7 @@ class PreparedCohort:
         layout = feature_layout(students)
         encoders, size, shared = run_together(
             students.sparkSession,
-            lambda: fit_encoders(_single_cohort(layout, students, "student_id")),
+            lambda: fit_encoders(_single_cohort(layout, students, "student_id"), [0]),
             students.count,
             lambda: spread(students, "student_id"),
         )
@@ -172,10 +165,13 @@ def segment_groups(
 
     small_rows = row_count - sum(row["count"] for _, row in large)
     parts = [_segment_in_tasks(records.where("cohort IS NULL"), small_rows, group, k, search)]
+    # With several sets of passes, each reads only the large cohorts and leaves its model behind.
+    stored = materialize if len(large) > COHORTS_PER_PASS else lambda frame: frame
+    large_rows = stored(records.where("cohort IS NOT NULL"))
     for some in batched(large, COHORTS_PER_PASS):
-        rows = records.where(f"cohort BETWEEN {some[0][0]} AND {some[-1][0]}")
-        part = _segment_in_passes(rows, {cohort: row["count"] for cohort, row in some}, k, search)
-        parts.append(part if len(large) <= COHORTS_PER_PASS else materialize(part))
+        rows = large_rows.where(f"cohort BETWEEN {some[0][0]} AND {some[-1][0]}")
+        counts = {cohort: row["count"] for cohort, row in some}
+        parts.append(stored(_segment_in_passes(rows, counts, k, search)))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -186,7 +182,7 @@ def _segment_in_passes(
     cores = records.sparkSession.sparkContext.defaultParallelism
     if sum(sizes.values()) <= cores * GROUP_ROWS.get(records.sparkSession):
         records = records.repartition(cores, "key")
-    encoders = {cohort: Encoder([]) for cohort in sizes} | fit_encoders(records)
+    encoders = fit_encoders(records, sizes)
     with BlockMatrix.encode(records, encoders, sizes).cached() as matrix:
         return _label(records, encoders, _segment(matrix, k, search), swept=k is None)
 
@@ -201,9 +197,9 @@ def _segment_in_tasks(
         if k is None and not kmeans.candidate_ks(cohort.num_rows):
             return arrow_schema.empty_table()
         batch = cohort.sort_by("key").combine_chunks().to_batches()[0]
-        vectors = Encoder.fit(batch).encode(batch)
-        segmentation = _segment(TaskMatrix(vectors), k, search)[0]
-        return pa.Table.from_batches([_labelled(batch, vectors, segmentation, arrow_schema)])
+        encoder = Encoder.fit(batch)
+        segmentation = _segment(TaskMatrix(encoder.encode(batch)), k, search)[0]
+        return pa.Table.from_batches([_labelled(batch, encoder, segmentation, arrow_schema)])
 
     # The number is explicit because Spark sizes partitions by bytes, and these are slow per byte.
     spark = records.sparkSession
@@ -222,8 +218,7 @@ def _label(
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cohort, batch in cohort_batches(batches):
-            vectors = encoders[cohort].encode(batch)
-            yield _labelled(batch, vectors, segmentations[cohort], arrow_schema)
+            yield _labelled(batch, encoders[cohort], segmentations[cohort], arrow_schema)
 
     return map_partitions(records, label, schema)
 
@@ -235,11 +230,11 @@ def _labelled_schema(records: DataFrame, swept: bool) -> StructType:
 
 
 def _labelled(
-    batch: pa.RecordBatch, vectors: Vectors, segmentation: Segmentation, schema: pa.Schema
+    batch: pa.RecordBatch, encoder: Encoder, segmentation: Segmentation, schema: pa.Schema
 ) -> pa.RecordBatch:
     columns = batch.drop_columns(list(_RECORD_COLUMNS)).columns
-    columns += nearest(vectors, segmentation.centres)
+    columns += nearest(encoder.encode(batch), segmentation.centres)
     if segmentation.scores:
-        for name, value in (("feature_count", vectors.width), ("scores", segmentation.scores)):
-            columns.append(pa.repeat(pa.scalar(value, schema.field(name).type), len(vectors)))
+        for name, value in (("feature_count", encoder.feature_count), ("scores", segmentation.scores)):
+            columns.append(pa.repeat(pa.scalar(value, schema.field(name).type), batch.num_rows))
     return pa.record_batch(columns, schema=schema)

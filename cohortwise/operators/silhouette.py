@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from cohortwise.functions.centres import AssignedPiece, assign, nearest
-from cohortwise.functions.vectors import Vectors, squared_norms
+from cohortwise.functions.vectors import Vectors
 from cohortwise.operators.kmeans import Clustering, Clusterings
 from cohortwise.operators.matrix import Matrix
 
@@ -77,7 +77,7 @@ def _partners(labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _rough_scores(piece: AssignedPiece, fits: Sequence[Clustering]) -> np.ndarray:
     norms, scores = piece.rows.squared_norms(), []
     for fit, labels in zip(fits, piece.labels):
-        to_means = squared_norms(fit.means)[:, None] + norms
+        to_means = fit.mean_norms[:, None] + norms
         to_means -= 2 * fit.means[:, piece.positions] @ piece.matrix.T
         squares = to_means * fit.sizes[:, None] + (fit.costs - fit.gains)[:, None]
         distances = np.sqrt(np.maximum(squares, 0.0) / _partners(labels, fit.sizes))

@@ -8,6 +8,7 @@ from cohortwise.functions.numbers import parse_number
 from cohortwise.functions.sql import extend, identifier
 from cohortwise.operators.features import require_scoring_columns
 from cohortwise.operators.groups import OrderedGroups
+from cohortwise.session import adopt
 from cohortwise.sources.files import Folder
 from cohortwise.workspace import materialize
 
@@ -26,7 +27,8 @@ def read_cohort(spark: SparkSession, source: str) -> DataFrame:
     """
     if not Folder(spark, source).exists():
         raise MissingInputError(f"There is no cohort at {source}.")
-    is_parquet = any(name.endswith(".parquet") for name in spark.read.text(source).inputFiles())
+    names = [source.rstrip("/"), *adopt(spark).read.text(source).inputFiles()]
+    is_parquet = any(name.endswith(".parquet") for name in names)
     if is_parquet:
         cohort = spark.read.parquet(source)
     else:

@@ -68,6 +68,7 @@ class SegmentModel:
         document = {
             "layout": astuple(self.space.layout),
             "positions": self.space.encoder.positions,
+            "rare": list(self.space.encoder.rare.items()),
             "centres": self.centres.tolist(),
             "interpretations": self.interpretations,
             "sizes": self.sizes,
@@ -77,6 +78,6 @@ class SegmentModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SegmentModel:
         saved = _load_latest(spark, path)
-        encoder = Encoder(Position(*position) for position in saved["positions"])
+        encoder = Encoder((Position(*position) for position in saved["positions"]), saved["rare"])
         space = FeatureSpace(Layout(*map(tuple, saved["layout"])), encoder)
         return cls(space, np.array(saved["centres"]), saved["interpretations"], saved["sizes"])

@@ -128,8 +128,8 @@ def _drift(spark: SparkSession, model: SegmentModel, state: dict) -> DataFrame:
     shifts = np.sqrt(squared_norms(state["centres"] - model.centres))
     segments = zip(model.interpretations, model.sizes, map(int, state["joined"]), shifts)
     for cluster, segment in enumerate(segments):
-        for at in model.space.encoder.positions:
+        for slot, at in enumerate(model.space.encoder.positions):
             name = (layout.text if at.is_text else layout.numeric)[at.source]
-            values = (centres[cluster][at.feature_no] for centres in (model.centres, state["centres"]))
+            values = (centres[cluster][slot] for centres in (model.centres, state["centres"]))
             rows.append((cluster, *segment, at.feature_no, name, at.category, *values))
     return local_table(spark, rows, _DRIFT_SCHEMA)

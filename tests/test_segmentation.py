@@ -109,6 +109,19 @@ def test_planted_segments_are_found_named_and_stable(spark, planted_dir, tmp_pat
     assert [row[1:] for row in steadiness.collect()] == [(200, 3, 2, 1.0, 1.0, 1.0, 1.0)] * 3
 
 
+def test_free_text_beyond_the_centres_still_counts_in_distances(spark, planted_dir, set_limit):
+    set_limit(limits.SUMMARY_ROWS, 50)
+    set_limit(limits.CENTRE_POSITIONS, 50)
+    cohort = PreparedCohort.fit(read_table(spark, planted_dir, "students"))
+    points, centres = points_of(planted_dir), cohort.segment(3).centres
+    assert (centres.shape[1], cohort.space.encoder.feature_count) == (50, points.shape[1])
+
+    distances = brute_force.squared_distances(points, np.pad(centres, [(0, 0), (0, points.shape[1] - 50)]))
+    labelled = by_id(cohort.space.label(cohort.students, centres, ["student_id"]))
+    assert list(labelled["cluster"]) == list(labelled["cluster"][:3]) * 200
+    assert list(labelled["squared_distance"]) == pytest.approx(distances.min(axis=1))
+
+
 def test_segments_of_noise_are_not_stable(spark, odd_dir):
     steadiness = segmentation.segment_stability(spark, odd_dir, refits=3).toPandas()
     assert steadiness["student_count"].sum() == read_rows(odd_dir, "students").num_rows
@@ -159,7 +172,8 @@ def test_saved_model_places_the_intake(spark, odd_dir):
 
 
 @pytest.mark.parametrize("task_rows", [1000, 35], ids=["in tasks", "large in passes"])
-def test_each_school_is_its_own_cohort(spark, odd_dir, set_limit, task_rows):
+def test_each_school_is_its_own_cohort(spark, odd_dir, set_limit, monkeypatch, task_rows):
+    monkeypatch.setattr("cohortwise.operators.segmentation.COHORTS_PER_PASS", 1)
     set_limit(limits.TASK_COHORT_ROWS, task_rows)
     labelled, lowest = by_id(segmentation.segment_per_school(spark, odd_dir)), 0.0
     for _, school in by_id(read_rows(odd_dir, "students")).groupby("school", dropna=False):
