@@ -117,7 +117,7 @@ def _finish_in_spark(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     ranked = with_ranks(features, "value").rows()
     medians = {
-        f"median_{name}": quantile(0.5, "value", among=f"feature = {index}")
+        f"median_{name}": f"{quantile(0.5, 'value')} FILTER (WHERE feature = {index})"
         for index, name in enumerate(FEATURES)
     }
     most = f"max(max_absences) FILTER (WHERE feature = {_ATTENDANCE})"

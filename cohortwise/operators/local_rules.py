@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 from typing import Any
 
 import pyarrow as pa
@@ -24,14 +25,10 @@ _RULE_COLUMNS = ("rule_base", "rule_no", "rule_id", "premise", "conclusion", "cf
 def usable_sets(fuzzy_sets: DataFrame) -> list[FuzzySet]:
     """The well-defined sets over a known input, by name."""
     columns = fuzzy_sets.select("set_name", "input_name", "shape", "a", "b", "c")
-    sets = sorted((FuzzySet(*row) for row in collect_model(columns, "fuzzy sets")), key=_name_of)
+    sets = sorted((FuzzySet(*row) for row in collect_model(columns, "fuzzy sets")), key=attrgetter("name"))
     return [each for each in sets if each.input_name in INPUTS and each.is_well_defined()]
 
 
-def _name_of(fuzzy_set: FuzzySet) -> str:
-    return fuzzy_set.name
-
-
 def _rule_base(rows: Iterable[Mapping[str, Any]]) -> RuleBase:
     return RuleBase(
         Rule(

@@ -22,6 +22,8 @@ TEXT_STATISTICS = ("distinct_values", "top", "freq")
 NUMBER_STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
 STATISTICS = ("non_null", *TEXT_STATISTICS, *NUMBER_STATISTICS)
 
+_IS_GAP = "number IS NULL AND text IS NULL"
+
 # Aggregates over value counts. The commonest text is the lowest by code point on a tie.
 TEXT_AGGREGATES = {
     "distinct_values": "count(text)",
@@ -86,36 +88,37 @@ def value_counts(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return numbers.unionByName(texts, allowMissingColumns=True)
 
 
-def with_ranks(counts: OrderedGroups, value: str = "number") -> OrderedGroups:
-    """Add what ``quantile`` reads to value counts that are ordered by ``value``."""
+def with_ranks(counts: OrderedGroups, value: str = "number", **totals: str) -> OrderedGroups:
+    """Add what ``quantile`` reads, and any further ``totals``, to counts ordered by ``value``."""
     weight = f"if({value} IS NULL, 0, n)"
-    return counts.totals(number_count=f"sum({weight})").running(rank_after=weight)
+    return counts.totals(number_count=f"sum({weight})", **totals).running(rank_after=weight)
 
 
-def quantile(q: float, value: str = "number", among: str = "true") -> str:
-    """The exact, linearly interpolated quantile, as an aggregate over rows of ``with_ranks``."""
-    rank = f"{q}D * (number_count - 1)"
-    low, high = (
-        f"min_by({value}, rank_after) FILTER (WHERE {among} AND rank_after > {whole}({rank}))"
-        for whole in ("floor", "ceil")
-    )
-    share = f"max({rank} - floor({rank})) FILTER (WHERE {among})"
-    return f"if({low} = {high}, {low}, {low} * (1 - {share}) + {high} * {share})"
+def quantile(q: float, value: str = "number") -> str:
+    """The exact, linearly interpolated quantile, as an aggregate over rows of ``with_ranks``.
+
+    Each value covers a stretch of ranks, and counts by its overlap with the one rank's length that
+    starts at the quantile's position. At most two values overlap it.
+    """
+    start = f"{q}D * (number_count - 1)"
+    overlap = f"least(rank_after, {start} + 1) - greatest(rank_after - n, {start})"
+    return f"sum({value} * greatest({overlap}, 0D))"
+
+
+def _mean_within_range(total: str, count: str) -> str:
+    """Held between ``lowest`` and ``highest``, a constant column's mean is exactly that constant."""
+    return f"least(greatest(try_divide({total}, {count}), lowest), highest)"
 
 
 def summarize(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``STATISTICS``, ``null_count`` and ``number_count`` per group of stored value counts."""
-    ranked = with_ranks(OrderedGroups.of(counts, keys, ["number", "text"]))
-    ranked = ranked.totals(number_sum="sum(number * n)", lowest="min(number)", highest="max(number)")
-    # Held within the range, the mean of a constant column is that constant to the last bit.
-    ranked = ranked.extend(
-        centre="least(greatest(try_divide(number_sum, number_count), lowest), highest)"
-    )
-    is_null = "number IS NULL AND text IS NULL"
+    groups = OrderedGroups.of(counts, keys, ["number", "text"])
+    ranked = with_ranks(groups, number_sum="sum(number * n)", lowest="min(number)", highest="max(number)")
+    ranked = ranked.extend(centre=_mean_within_range("number_sum", "number_count"))
     squares = "sum(n * (number - centre) * (number - centre))"
     statistics = named(
-        null_count=f"sum(if({is_null}, n, 0))",
-        non_null=f"sum(if({is_null}, 0, n))",
+        null_count=f"sum(if({_IS_GAP}, n, 0))",
+        non_null=f"sum(if({_IS_GAP}, 0, n))",
         **TEXT_AGGREGATES,
         mean="max(centre)",
         std=f"sqrt(try_divide({squares}, max(number_count) - 1))",
@@ -163,10 +166,9 @@ def profile_shift(cohort: DataFrame, intake: DataFrame, layout: Layout) -> DataF
     records = records.union(layout.records(intake, ["true AS is_new"]))
     counts = value_counts(records, ["is_new"]).groupBy(*column, "number", "text")
     counts = counts.agg(*named(old_rows="sum(if(is_new, 0, n))", new_rows="sum(if(is_new, n, 0))"))
-    is_null = "number IS NULL AND text IS NULL"
     compared = (
         OrderedGroups.of(materialize(counts), column, ["number", "text"])
-        .extend(old=f"if({is_null}, 0, old_rows)", new=f"if({is_null}, 0, new_rows)")
+        .extend(old=f"if({_IS_GAP}, 0, old_rows)", new=f"if({_IS_GAP}, 0, new_rows)")
         .totals(
             old_count="sum(old)",
             new_count="sum(new)",
@@ -177,7 +179,7 @@ def profile_shift(cohort: DataFrame, intake: DataFrame, layout: Layout) -> DataF
         .extend(
             old_share="try_divide(old, old_count)",
             new_share="try_divide(new, new_count)",
-            gap="number - least(greatest(try_divide(old_sum, old_count), lowest), highest)",
+            gap=f"number - {_mean_within_range('old_sum', 'old_count')}",
             unseen="if(is_text, old = 0, number NOT BETWEEN lowest AND highest)",
         )
     )
