@@ -36,3 +36,9 @@ def purpose(job: Job) -> str:
 
 def writes_tables(job: Job) -> bool:
     return "output_dir" in inspect.signature(job).parameters
+
+
+def default_options(job: Job) -> dict[str, int | float]:
+    """The numbers that a job can be given, such as ``k``, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if isinstance(each.default, int | float)}

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from cohortwise import catalog
 from cohortwise.errors import InputError
+from cohortwise.limits import TRIGGER_SECONDS
 from cohortwise.operators.advice import advise, report_text
 from cohortwise.operators.features import fit_statistics
 from cohortwise.plans.exports import run_cohort
@@ -39,11 +40,25 @@ def _import_files(spark: SparkSession, options: argparse.Namespace) -> None:
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = catalog.all_jobs()[options.name]
     locations = [options.data, options.output] if catalog.writes_tables(job) else [options.data]
+    if options.follow:
+        spark.conf.set(TRIGGER_SECONDS.setting, options.follow)
     path = table_path(options.output, options.name)
-    replace_table(job(spark, *locations), path)
+    replace_table(job(spark, *locations, **_job_options(job, options.option)), path)
     print(f"Wrote {path}")
 
 
+def _job_options(job: catalog.Job, assignments: Sequence[str]) -> dict[str, int | float]:
+    defaults, chosen = catalog.default_options(job), {}
+    for assignment in assignments:
+        name, _, value = assignment.partition("=")
+        try:
+            chosen[name] = type(defaults[name])(value)
+        except (KeyError, ValueError):
+            known = ", ".join(f"{option}={default}" for option, default in defaults.items()) or "none"
+            raise InputError(f"Cannot set {assignment}. This job's options and defaults: {known}.") from None
+    return chosen
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortwise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -68,6 +83,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=catalog.all_jobs(), metavar="name")
     job.add_argument("--data", required=True, help="the folder of input tables")
     job.add_argument("--output", required=True, help="the folder for the result and the job's tables")
+    job.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="such as k=6")
+    job.add_argument("--follow", type=int, metavar="SECONDS", help="keep a stream running, at this interval")
     job.set_defaults(action=_job)
     return parser
 

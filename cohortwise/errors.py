@@ -11,6 +11,10 @@ class MissingInputError(InputError):
     """The input location does not exist."""
 
 
+class MalformedInputError(InputError):
+    """A line of the input cannot be read without losing some of it."""
+
+
 class EmptyCohortError(InputError):
     """The cohort has no students."""
 

@@ -32,6 +32,8 @@ CENTRE_POSITIONS = Limit("spark.cohortwise.centrePositions", 50_000)
 MODEL_ROWS = Limit("spark.cohortwise.modelRows", 1_000_000)
 # Files that a stream takes into one micro-batch.
 FILES_PER_BATCH = Limit("spark.cohortwise.filesPerBatch", 1_000)
+# Seconds between micro-batches of a stream that keeps running; 0 ends it once it has caught up.
+TRIGGER_SECONDS = Limit("spark.cohortwise.triggerSeconds", 0)
 
 
 def collect_if_small(frame: DataFrame, limit: Limit = SUMMARY_ROWS) -> list[Row] | None:

@@ -19,7 +19,7 @@ from cohortwise.operators.features import (
     CohortStatistics,
     with_features,
 )
-from cohortwise.operators.groups import salted_join
+from cohortwise.operators.groups import key_filter, salted_join
 from cohortwise.operators.inference import Inference, Rule, forward_chain
 
 VERDICT = ("urgent_cv", "normal_cv", "decision", "has_evidence")
@@ -86,6 +86,7 @@ def answer_requests(
     Scoring follows the join, so only the students who were asked about are scored.
     """
     cohort = students.selectExpr("student_id", "true AS found", *SCORING_COLUMNS)
+    cohort = cohort.transform(key_filter(requests, "student_id"))
     asked = salted_join(requests.distinct(), cohort, ["student_id"], "request_id", like=requests)
     return extend(advise(asked, statistics), found="found IS TRUE")
 

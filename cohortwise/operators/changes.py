@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from cohortwise.functions.sql import count_true, double, extend, named
 from cohortwise.operators.advice import advise
 from cohortwise.operators.features import SCORING_COLUMNS, CohortStatistics, with_scoring_numbers
-from cohortwise.operators.groups import OrderedGroups
+from cohortwise.operators.groups import OrderedGroups, key_filter
 
 RESTATED_COLUMNS = ("school", *SCORING_COLUMNS)
 
@@ -59,7 +59,7 @@ def upserted_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
     A withdrawn student keeps a row, marked ``withdrawn``, so an older update cannot revive them.
     """
     last = with_scoring_numbers(last_updates(updates, ["student_id"], RESTATED_COLUMNS))
-    current = stored.drop("withdrawn", *RESTATED_COLUMNS)
+    current = stored.drop("withdrawn", *RESTATED_COLUMNS).transform(key_filter(updates, "student_id"))
     newer = """last_update_id IS NULL OR named_struct('at', changed_at, 'id', update_id)
         > named_struct('at', last_changed_at, 'id', last_update_id)"""
     changed = last.join(current, "student_id", "left").where(newer)
@@ -75,6 +75,7 @@ def outcome_periods(updates: DataFrame, statistics: CohortStatistics) -> DataFra
     moments = scored.selectExpr("student_id", "changed_at", outcome)
     runs = (
         OrderedGroups.of(moments, ["student_id"], ["changed_at"], like=updates)
+        .computed_once()
         .following(next_at="changed_at", next_outcome="outcome")
         .extend(ends_at="if(next_outcome != outcome, next_at, NULL)")
         .following(later_end="ends_at")
@@ -90,8 +91,8 @@ def records_as_of(requests: DataFrame, updates: DataFrame, students: DataFrame)
     Requests and updates go on one timeline per student, along which the last update is carried
     forward. No request is ever paired with more than one update.
     """
-    numbers = ", ".join(SCORING_COLUMNS)
-    restated = with_scoring_numbers(attributable(updates).where("changed_at IS NOT NULL"))
+    numbers, asked_about = ", ".join(SCORING_COLUMNS), key_filter(requests, "student_id")
+    restated = with_scoring_numbers(attributable(asked_about(updates)).where("changed_at IS NOT NULL"))
     events = restated.selectExpr(
         "student_id",
         "changed_at AS moment",
@@ -104,7 +105,8 @@ def records_as_of(requests: DataFrame, updates: DataFrame, students: DataFrame)
         ),
         allowMissingColumns=True,
     )
-    cohort = with_scoring_numbers(students).selectExpr("student_id", f"struct({numbers}) AS listed")
+    cohort = with_scoring_numbers(asked_about(students))
+    cohort = cohort.selectExpr("student_id", f"struct({numbers}) AS listed")
     order = ["moment", "is_request", "event_id"]
     answered = (
         OrderedGroups.of(events.distinct(), ["student_id"], order, like=events)

@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 
 from cohortwise.functions.sql import extend, identifier, named, total
 from cohortwise.limits import BROADCAST_BYTES, GROUP_ROWS
+from cohortwise.workspace import materialize
 
 # The sample has about MAX_CUTS * SAMPLE_PER_SLICE rows however large the table is. That bounds
 # the cuts and the per-slice summaries, which are the only things broadcast here.
@@ -67,6 +68,10 @@ class OrderedGroups:
     def where(self, condition: str) -> OrderedGroups:
         return replace(self, frame=self.frame.where(condition))
 
+    def computed_once(self) -> OrderedGroups:
+        """Store costly rows if a group is cut, because each window then reads them twice."""
+        return self if self.cuts is None else replace(self, frame=materialize(self.frame))
+
     def join(self, table: DataFrame, how: str = "left", null_safe: bool = False) -> OrderedGroups:
         """Join ``table`` on the keys, copying its rows for a large group to every slice."""
         on = list(self.keys)
@@ -208,6 +213,18 @@ def lookup(
     return OrderedGroups.of(frame, keys, [row_id]).join(table, how, null_safe=True).rows()
 
 
+def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for large tables that are about to be joined with ``batch`` on ``key``.
+
+    If the batch's keys prove small they are broadcast, and rows that cannot match are dropped in
+    the scan. The shuffle then follows the size of the batch. Otherwise every row is let through.
+    """
+    keys = batch.select(key)
+    if _measure_bytes(keys) > BROADCAST_BYTES.get(batch.sparkSession):
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(keys), key, "left_semi")
+
+
 def _measure_bytes(table: DataFrame) -> int:
     lengths = [
         f"coalesce(octet_length(string({identifier(field.name)})), 0)"

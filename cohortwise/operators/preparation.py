@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.encoding import POSITION_SCHEMA, Encoder, Position, fit_positions
 from cohortwise.functions.sql import count_true, double, extend, fan_out, identifier, named, text
 from cohortwise.functions.vectors import UNSEEN
-from cohortwise.limits import CENTRE_POSITIONS, MODEL_ROWS, collect_if_small
+from cohortwise.limits import CENTRE_POSITIONS, MODEL_ROWS, collect_if_small, collect_model
 from cohortwise.operators.groups import OrderedGroups
 from cohortwise.operators.profile import Layout, summarize, value_counts
 from cohortwise.workspace import local_table, materialize
@@ -56,8 +56,13 @@ def position_table(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return extend(numbered.rows(), feature_no="int(no - 1)").select(*keys, *Position._fields)
 
 
-def fit_encoders(records: DataFrame, cohorts: Collection[int]) -> dict[int, Encoder]:
-    """An encoder for each of the few ``cohorts`` in the ``cohort`` column of ``records``."""
+def fit_encoders(
+    records: DataFrame, cohorts: Collection[int], centres: DataFrame | None = None
+) -> dict[int, Encoder]:
+    """An encoder for each of the few ``cohorts`` in the ``cohort`` column of ``records``.
+
+    ``centres`` are records that will serve as centres, so their texts keep a position however rare.
+    """
     counts = value_counts(records, ["cohort"])
     per_cohort, rare = defaultdict(list), defaultdict(list)
     if (rows := collect_if_small(counts)) is not None:
@@ -66,11 +71,16 @@ def fit_encoders(records: DataFrame, cohorts: Collection[int]) -> dict[int, Enco
         return {cohort: Encoder(fit_positions(per_cohort[cohort])) for cohort in cohorts}
 
     spark = records.sparkSession
-    most = min(CENTRE_POSITIONS.get(spark), MODEL_ROWS.get(spark) // len(cohorts))
+    most = min(CENTRE_POSITIONS.get(spark), MODEL_ROWS.get(spark) // (2 * len(cohorts)))
     positions = materialize(position_table(counts, ["cohort"]))
     ranked = OrderedGroups.of(positions, ["cohort"], ["-category_count", "feature_no"]).running(place="1")
     ranked = extend(ranked.rows(), is_rare=f"place > {most} AND is_text AND NOT is_fill")
-    for cohort, *position in ranked.where("NOT is_rare").select(*positions.columns).collect():
+    if centres is not None:
+        held = centres.selectExpr("posexplode(texts) AS (source, category)", "true AS is_held").distinct()
+        ranked = ranked.join(held, ["source", "category"], "left")
+        ranked = extend(ranked, is_rare="is_rare AND is_held IS NULL")
+    kept = ranked.where("NOT is_rare").select(*positions.columns)
+    for cohort, *position in collect_model(kept, "vector positions"):
         per_cohort[cohort].append(Position(*position))
     for cohort, source, categories in ranked.where("is_rare").groupBy("cohort", "source").count().collect():
         rare[cohort].append((source, categories))

@@ -105,12 +105,18 @@ class PreparedCohort:
     space: FeatureSpace
 
     @classmethod
-    def fit(cls, students: DataFrame, comparing: bool = False) -> PreparedCohort:
-        """Prepare ``students``; for ``comparing`` numbers of clusters there must be three."""
+    def fit(
+        cls, students: DataFrame, comparing: bool = False, prototypes: DataFrame | None = None
+    ) -> PreparedCohort:
+        """Prepare ``students``; for ``comparing`` numbers of clusters there must be three.
+
+        Pass any ``prototypes`` that will be centres, so that the space can hold them exactly.
+        """
         layout = feature_layout(students)
+        centres = None if prototypes is None else layout.records(prototypes)
         encoders, size, shared = run_together(
             students.sparkSession,
-            lambda: fit_encoders(_single_cohort(layout, students, "student_id"), [0]),
+            lambda: fit_encoders(_single_cohort(layout, students, "student_id"), [0], centres),
             students.count,
             lambda: spread(students, "student_id"),
         )

@@ -109,7 +109,7 @@ def run_cohort(spark: SparkSession, source: str, output_dir: str) -> CohortRun:
         **segmented.tables(),
         "dataset_description": description.repartition(1).sortWithinPartitions("column_no"),
     }
-    k, width = segmented.model.centres.shape
+    k, width = len(segmented.model.centres), segmented.model.space.encoder.feature_count
     written = export_csv_tables(tables, output_dir)
     run = CohortRun(sum(segmented.model.sizes), len(students.columns) - 1, width, k, written)
     logger.info("Wrote the results to %s: %s", output_dir, run)

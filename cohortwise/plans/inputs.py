@@ -1,11 +1,13 @@
 """The fitted views of the ``students`` table that many jobs start from."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators.advice import advise
 from cohortwise.operators.features import fit_statistics
 from cohortwise.operators.preparation import Preparation
 from cohortwise.operators.prototypes import Prototypes
+from cohortwise.operators.segmentation import PreparedCohort
 from cohortwise.sources.tables import read_table
 from cohortwise.workspace import run_together
 
@@ -22,6 +24,13 @@ def cohort_and_prototypes(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return students, _encoded_prototypes(students, data_dir)
 
 
+def cohort_and_centres(spark: SparkSession, data_dir: str) -> tuple[PreparedCohort, list[int], np.ndarray]:
+    """The cohort prepared for clustering, and the prototypes' ascending ids and vectors."""
+    prototypes = read_table(spark, data_dir, "prototypes")
+    cohort = PreparedCohort.fit(read_table(spark, data_dir, "students"), prototypes=prototypes)
+    return cohort, *cohort.space.centres_from(prototypes)
+
+
 def advised_and_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's advice and nearest prototype from one scan, with no join between the two."""
     students = read_table(spark, data_dir, "students")

@@ -152,16 +152,19 @@ def rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = standard.RULE_BASE.rules
     before = _advised_kinds(spark, data_dir)
     before = extend(before, was_normal="outcome = 'normal'", had_evidence="has_evidence")
+    factors = {rule.rule_id: f"{rule.rule_id}_cf" for rule in rules}
+    unchanged = {factors[rule.rule_id]: double(rule.cf) for rule in rules}
     scenarios = (
-        {"rule_id": text(rule.rule_id), "scenario": text(name), "factor": double(rule.cf * share)}
+        {
+            "rule_id": text(rule.rule_id),
+            "scenario": text(name),
+            **unchanged,
+            factors[rule.rule_id]: double(rule.cf * share),
+        }
         for rule in rules
         for name, share in FACTOR_SCENARIOS.items()
     )
     cases = fan_out(before, [*INPUTS.values(), "students", "was_normal", "had_evidence"], scenarios)
-    factors = {
-        rule.rule_id: f"if(rule_id = {text(rule.rule_id)}, factor, {double(rule.cf)})"
-        for rule in rules
-    }
     effects = named(
         to_urgent="sum(if(was_normal AND outcome != 'normal', students, 0))",
         to_normal="sum(if(NOT was_normal AND outcome = 'normal', students, 0))",

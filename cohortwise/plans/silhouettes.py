@@ -10,16 +10,14 @@ from cohortwise.operators.exact_silhouette import (
 )
 from cohortwise.operators.features import INPUTS
 from cohortwise.operators.groups import lookup
-from cohortwise.operators.segmentation import PreparedCohort
-from cohortwise.plans.inputs import advised_and_assigned
+from cohortwise.plans.inputs import advised_and_assigned, cohort_and_centres
 from cohortwise.sources.tables import read_table
 from cohortwise.workspace import local_table, materialize
 
 
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the silhouette of the prototypes' segments, per cluster and overall."""
-    cohort = PreparedCohort.fit(read_table(spark, data_dir, "students"))
-    ids, centres = cohort.space.centres_from(read_table(spark, data_dir, "prototypes"))
+    cohort, ids, centres = cohort_and_centres(spark, data_dir)
     k = len(ids)
     with cohort.matrix().cached() as matrix:
         clusterings = kmeans.measure(matrix, {0: {k: centres}})
@@ -32,8 +30,7 @@ def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose by silhouette how many of the prototypes to use, lowest ids first."""
-    cohort = PreparedCohort.fit(read_table(spark, data_dir, "students"))
-    _, centres = cohort.space.centres_from(read_table(spark, data_dir, "prototypes"))
+    cohort, _, centres = cohort_and_centres(spark, data_dir)
     rows = []
     if candidates := {k: centres[:k] for k in range(2, min(kmeans.MAX_K, len(centres)) + 1)}:
         with cohort.matrix().cached() as matrix:

@@ -2,50 +2,69 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.errors import EmptyCohortError, MissingInputError
-from cohortwise.functions.delimited import SEPARATOR, is_missing
+from cohortwise.errors import EmptyCohortError, MalformedInputError, MissingInputError
+from cohortwise.functions.delimited import SEPARATOR, is_missing, split_fields
 from cohortwise.functions.numbers import parse_number
-from cohortwise.functions.sql import extend, identifier
+from cohortwise.functions.sql import extend, identifier, named
 from cohortwise.operators.features import require_scoring_columns
-from cohortwise.operators.groups import OrderedGroups
+from cohortwise.operators.groups import OrderedGroups, lookup
 from cohortwise.session import adopt
+from cohortwise.sources.exports import replace_table
 from cohortwise.sources.files import Folder
-from cohortwise.workspace import materialize
+from cohortwise.workspace import materialize, output_folder
 
-_PLACE_IN_FILES = {
-    "_file": "_metadata.file_path",
-    "_block": "_metadata.file_block_start",
-    "_row": "monotonically_increasing_id()",
-}
+_FILE_SPLIT = {"_file": "_metadata.file_path", "_block": "_metadata.file_block_start"}
 
 
 def read_cohort(spark: SparkSession, source: str) -> DataFrame:
     """The validated cohort in a file or folder: Parquet if the files are named so, else text.
 
-    Without a ``student_id`` column, students are numbered from 1 by file name and position.
-    Raises ``MissingInputError``, ``EmptyCohortError`` or ``MissingColumnsError``, in that order.
+    Without a ``student_id`` column, students are numbered from 1 by file name and position. What
+    had to be parsed or numbered is kept as Parquet in the shared folder, so that each later scan
+    reads only the columns it needs.
+
+    Raises ``MissingInputError``, ``MalformedInputError``, ``EmptyCohortError`` or
+    ``MissingColumnsError``, in that order.
     """
     if not Folder(spark, source).exists():
         raise MissingInputError(f"There is no cohort at {source}.")
     names = [source.rstrip("/"), *adopt(spark).read.text(source).inputFiles()]
     is_parquet = any(name.endswith(".parquet") for name in names)
-    if is_parquet:
-        cohort = spark.read.parquet(source)
-    else:
-        # Without enforceSchema, a file whose header differs from the first one's is an error.
-        cohort = spark.read.csv(source, sep=SEPARATOR, header=True, escape='"', enforceSchema=False)
-    if not cohort.columns or cohort.isEmpty():
+    scan = spark.read.parquet(source) if is_parquet else _read_text(spark, source)
+    if not scan.columns or scan.isEmpty():
         raise EmptyCohortError(f"The cohort at {source} has no students.")
-    require_scoring_columns(cohort)
-    if "student_id" not in map(str.lower, cohort.columns):
-        cohort = _numbered(cohort)
-    return cohort if is_parquet else _typed(cohort)
+    require_scoring_columns(scan)
+
+    cohort = scan if "student_id" in map(str.lower, scan.columns) else _numbered(scan)
+    if not is_parquet:
+        cohort = _typed(cohort)
+    return scan if cohort is scan else replace_table(cohort, output_folder(spark, None))
+
+
+def _read_text(spark: SparkSession, source: str) -> DataFrame:
+    """All fields as text. Files are read in splits, unless a quoted field may span lines."""
+    widths = spark.read.text(source).selectExpr(f"array_size({split_fields('value')}) AS width")
+    has_open_quote, widest = widths.selectExpr("count(width) < count(*)", "coalesce(max(width), 0)").first()
+    # Without enforceSchema, a file whose header differs from the first one's is an error.
+    texts = spark.read.csv(
+        source, sep=SEPARATOR, header=True, escape='"', enforceSchema=False, multiLine=has_open_quote
+    )
+    if texts.columns and not has_open_quote and widest > len(texts.columns):
+        raise MalformedInputError(
+            f"A line at {source} has {widest} fields, but the header names {len(texts.columns)}."
+        )
+    return texts
 
 
 def _numbered(scan: DataFrame) -> DataFrame:
-    placed = materialize(extend(scan, **_PLACE_IN_FILES))
-    numbered = OrderedGroups.of(placed, [], list(_PLACE_IN_FILES)).running(student_id="1")
-    return materialize(numbered.rows().selectExpr("student_id", *map(identifier, scan.columns)))
+    """Only the file splits are put in order. A split's rows have consecutive places already."""
+    split = list(_FILE_SPLIT)
+    placed = materialize(extend(scan, **_FILE_SPLIT, _place="monotonically_increasing_id()"))
+    splits = materialize(placed.groupBy(*split).agg(*named(size="count(*)", last_place="max(_place)")))
+    splits = OrderedGroups.of(splits, [], split).running(last_number="size").rows()
+    shifts = splits.selectExpr(*split, "last_number - last_place AS _shift")
+    numbered = lookup(placed, shifts, split, "_place")
+    return numbered.selectExpr("_place + _shift AS student_id", *map(identifier, scan.columns))
 
 
 def _typed(texts: DataFrame) -> DataFrame:

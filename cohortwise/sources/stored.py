@@ -5,15 +5,19 @@ is harmless. Nothing is ever deleted, and each table expects one writer at a tim
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortwise.functions.sql import extend
-from cohortwise.operators.groups import join_null_safe, lookup
+from cohortwise.operators.groups import join_null_safe, key_filter, lookup
 from cohortwise.sources.files import NumberedDocuments
 from cohortwise.workspace import materialize
 
+# A keyed table is written again whole once its changes come to this share of its rows.
+REWRITE_SHARE = 0.25
+
 
 class BatchLog:
     """A table that is appended to in numbered batches, each at most once."""
@@ -22,8 +26,8 @@ class BatchLog:
         self.spark, self.path = spark, path
         self._markers = NumberedDocuments(spark, f"{path}/_commits")
 
-    def batches(self) -> list[int]:
-        return self._markers.numbers()
+    def batches(self, after: int = -1) -> list[int]:
+        return [number for number in self._markers.numbers() if number > after]
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -41,11 +45,19 @@ class BatchLog:
         return reader.parquet(*map(self._folder, batches))
 
     def groups_touched_by(self, batch: int, key: str, row_id: str) -> DataFrame:
-        """All rows, of any batch, whose ``key`` occurs in the given one."""
-        if self.batches() == [batch]:
-            return self.read()
-        touched = self.read([batch]).select(key).distinct()
-        return materialize(lookup(self.read(), touched, [key], row_id, "left_semi"))
+        """All rows, of any batch, whose ``key`` occurs in the given one.
+
+        Of the other batches only the key column is scanned, unless they hold one of those keys.
+        """
+        own, others = self.read([batch]), [number for number in self.batches() if number != batch]
+        if not others:
+            return own
+        touched = materialize(own.select(key).distinct())
+        holders = self.read(others).select(key, "batch").transform(key_filter(touched, key)).distinct()
+        holders = holders.join(touched, key, "left_semi").select("batch").distinct()
+        if not (numbers := [row.batch for row in holders.take(len(others))]):
+            return own
+        return materialize(own.unionByName(lookup(self.read(numbers), touched, [key], row_id, "left_semi")))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -54,15 +66,15 @@ class BatchLog:
 class KeyedTable:
     """One row per key: a snapshot, overlaid by the rows that were upserted since.
 
-    An upsert writes only its own rows. After ``snapshot_every`` of them a new snapshot is taken,
-    which bounds the work of reading.
+    An upsert writes only its own rows. Every ``merge_every`` upserts are merged with the earlier
+    ones, which bounds the work of reading. The whole table is written again only once they have
+    grown to a good share of it, so a large table with few changes is left alone.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16
-    ):
-        self.keys, self.snapshot_every = keys, snapshot_every
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge_every: int = 16):
+        self.spark, self.keys, self.merge_every = spark, keys, merge_every
         self._snapshots = BatchLog(spark, f"{path}/snapshots")
+        self._merged = BatchLog(spark, f"{path}/merged")
         self._upserts = BatchLog(spark, f"{path}/upserts")
 
     def version(self) -> int | None:
@@ -76,26 +88,38 @@ class KeyedTable:
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Add or replace ``rows``, at most one per key, as a ``version`` from 1 upwards."""
         self._upserts.append(version, rows)
-        if len(self._recent_upserts()) >= self.snapshot_every:
-            self._snapshots.append(self.version(), self.read())
+        snapshot, merged, upserts = self._current_batches()
+        if len(upserts) < self.merge_every:
+            return
+        changes = self._changes(merged, upserts)
+        if snapshot and changes.count() < REWRITE_SHARE * self._snapshots.read(snapshot).count():
+            self._merged.append(upserts[-1], self._latest(changes))
+        else:
+            self._snapshots.append(upserts[-1], self.read())
 
     def read(self, schema_if_new: StructType | str | None = None) -> DataFrame:
         """The current rows. A table that has never been written to needs to be told its schema."""
-        snapshots, recent = self._snapshots.batches(), self._recent_upserts()
-        if not snapshots and not recent:
-            return self._snapshots.spark.createDataFrame([], schema_if_new)
-        if not recent:
-            return self._snapshots.read(snapshots[-1:]).drop("batch")
-        changed = self._upserts.read(recent)
-        if len(recent) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY batch DESC)"
-            changed = extend(changed, _age=age).where("_age = 1").drop("_age")
-        if snapshots:
-            snapshot, keys = self._snapshots.read(snapshots[-1:]), self._upserts.read(recent)
-            untouched = join_null_safe(snapshot, keys.select(*self.keys), self.keys, "left_anti")
-            changed = untouched.unionByName(changed)
-        return changed.drop("batch")
-
-    def _recent_upserts(self) -> list[int]:
-        covered = max(self._snapshots.batches(), default=-1)
-        return [version for version in self._upserts.batches() if version > covered]
+        snapshot, merged, upserts = self._current_batches()
+        stored = self._snapshots.read(snapshot).drop("batch") if snapshot else None
+        if not merged and not upserts:
+            return self.spark.createDataFrame([], schema_if_new) if stored is None else stored
+        changes = self._changes(merged, upserts)
+        changed = self._latest(changes) if len(merged + upserts) > 1 else changes.drop("batch")
+        if stored is None:
+            return changed
+        untouched = join_null_safe(stored, changes.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(changed)
+
+    def _current_batches(self) -> tuple[list[int], list[int], list[int]]:
+        """The last snapshot, the last merge after it, and the upserts after both; any may be absent."""
+        snapshot = self._snapshots.batches()[-1:]
+        merged = self._merged.batches(after=max(snapshot, default=-1))[-1:]
+        return snapshot, merged, self._upserts.batches(after=max(snapshot + merged, default=-1))
+
+    def _changes(self, merged: Sequence[int], upserts: Sequence[int]) -> DataFrame:
+        parts = ((self._merged, merged), (self._upserts, upserts))
+        return reduce(DataFrame.unionByName, (log.read(batches) for log, batches in parts if batches))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY batch DESC)"
+        return extend(changes, _age=age).where("_age = 1").drop("_age", "batch")

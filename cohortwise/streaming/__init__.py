@@ -1,7 +1,10 @@
 """Structured Streaming jobs.
 
 A job reads what has arrived in its feed since it last ran with the same ``output_dir``, brings
-its tables up to date and returns the main one. Rows count however late they arrive, so no job
-sets a watermark; use the RocksDB state store, as ``cohortwise.session`` does, to keep the state
-off the heap. The ``*_sql`` modules state the final results in plain DuckDB SQL, for the tests.
+its tables up to date and returns the main one. With ``spark.cohortwise.triggerSeconds`` set, it
+goes on watching the feed, and returns when its query is stopped.
+
+Rows count however late they arrive, so no job sets a watermark; use the RocksDB state store, as
+``cohortwise.session`` does, to keep the state off the heap. The ``*_sql`` modules state the final
+results in plain DuckDB SQL, for the tests.
 """

@@ -13,6 +13,7 @@ from cohortwise.operators.advice import (
     fired_rules,
 )
 from cohortwise.operators.features import SCORING_COLUMNS, CohortStatistics, fit_statistics
+from cohortwise.operators.groups import key_filter
 from cohortwise.sources.models import load_statistics, save_statistics
 from cohortwise.sources.stored import BatchLog, KeyedTable
 from cohortwise.sources.tables import read_table, stream_table
@@ -111,8 +112,7 @@ def stream_escalations(
     def revise_alerts(arrived: DataFrame, version: int) -> None:
         history.append(version, arrived)
         known = history.groups_touched_by(version, "student_id", "update_id")
-        touched = history.read([version]).select("student_id").distinct()
-        first = advise(students.join(touched, "student_id", "left_semi"), statistics)
+        first = advise(students.transform(key_filter(arrived, "student_id")), statistics)
         revised = changes.revised_alerts(
             extend(known, is_new=f"batch = {version}"),
             first.selectExpr("student_id", "outcome AS first_outcome"),

@@ -2,17 +2,19 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohortwise.limits import TRIGGER_SECONDS
 from cohortwise.sources.stored import KeyedTable
 from cohortwise.workspace import materialize
 
 
 def append_to(stream: DataFrame, path: str) -> DataFrame:
     """Append the stream to the Parquet table at ``path``, and return the whole table."""
-    _run(stream.writeStream.format("parquet").option("path", path), f"{path}_checkpoint")
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+    spark = stream.sparkSession
+    _run(spark, stream.writeStream.format("parquet").option("path", path), f"{path}_checkpoint")
+    return spark.read.schema(stream.schema).parquet(path)
 
 
 def for_each_batch(
@@ -27,7 +29,7 @@ def for_each_batch(
         # Reading the batch once, in full, commits its state even if ``handle`` has nothing to do.
         handle(materialize(rows), batch_id + 1)
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(handle_batch), checkpoint)
+    _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle_batch), checkpoint)
 
 
 def upsert_into(stream: DataFrame, table: KeyedTable, checkpoint: str) -> DataFrame:
@@ -36,8 +38,10 @@ def upsert_into(stream: DataFrame, table: KeyedTable, checkpoint: str) -> DataFr
     return table.read(stream.schema)
 
 
-def _run(writer: DataStreamWriter, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    seconds = TRIGGER_SECONDS.get(spark)
+    trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

@@ -14,6 +14,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = local_settings(cores=4, memory="4g") | {
         "spark.sql.shuffle.partitions": "2",
+        # Generated code that does not compile fails a test, where it would only slow a job down.
+        "spark.sql.codegen.fallback": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session(settings)

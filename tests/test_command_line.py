@@ -7,7 +7,7 @@ import pytest
 
 from cohortwise import catalog
 from cohortwise.cli import main
-from cohortwise.errors import EmptyCohortError, MissingColumnsError, MissingInputError
+from cohortwise.errors import EmptyCohortError, MalformedInputError, MissingColumnsError, MissingInputError
 from cohortwise.plans.advice_sql import ADVISED, RULE_VALUES
 from cohortwise.plans.exports import cohort_full_run
 from cohortwise.sources.cohort import read_cohort
@@ -36,6 +36,23 @@ def test_text_files_become_a_typed_and_numbered_cohort(spark, class_folder):
     assert cohort.where("studytime IS NULL").select("school", "note").collect() == [("N;1", 'a "b"')]
 
 
+def test_students_are_numbered_across_file_splits(spark, class_folder):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        numbered = read_cohort(spark, str(class_folder)).select("student_id", "absences").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(numbered) == [(n, n) for n in range(1, 41)]
+
+
+def test_a_quoted_field_may_span_lines_and_a_short_line_has_gaps(spark, tmp_path):
+    (tmp_path / "class.csv").write_text(f'\ufeff{HEADER}\nN;1;2;3;4;5;"two\nlines"\nS;2;0\n')
+    assert sorted(read_cohort(spark, f"{tmp_path}/class.csv").collect()) == [
+        (1, "N", 1, 2, 3, 4, 5, "two\nlines"),
+        (2, "S", 2, 0, None, None, None, None),
+    ]
+
+
 @pytest.mark.parametrize(
     ("content", "error"),
     [
@@ -43,6 +60,7 @@ def test_text_files_become_a_typed_and_numbered_cohort(spark, class_folder):
         ("", EmptyCohortError),
         ("G1", EmptyCohortError),
         ("G1\n1", MissingColumnsError),
+        (f"{HEADER}\nN;1;2;3;4;5;x;extra", MalformedInputError),
     ],
 )
 def test_unfit_inputs_fail_distinctly(spark, tmp_path, content, error):
@@ -107,6 +125,15 @@ def test_imported_files_feed_the_roster_jobs(spark, class_folder, tmp_path):
     assert sorted(statuses.to_pylist()) == ["empty", "ok", "ok"]
 
 
+def test_a_job_takes_its_options(spark, sample_dir, tmp_path, capsys):
+    command = ["job", "school_worklists", "--data", sample_dir, "--output", str(tmp_path), "--option"]
+    main([*command, "length=2"])
+    assert set(read_rows(tmp_path, "school_worklists")["list_rank"].to_pylist()) == {1, 2}
+    with pytest.raises(SystemExit, match="1"):
+        main([*command, "k=2"])
+    assert "length=25" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

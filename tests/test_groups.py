@@ -3,7 +3,7 @@
 import pytest
 
 from cohortwise import limits
-from cohortwise.operators.groups import OrderedGroups, lookup
+from cohortwise.operators.groups import OrderedGroups, key_filter, lookup
 from tests.support import assert_same_rows
 
 
@@ -46,3 +46,10 @@ def test_lookup_matches_null_keys_and_keeps_every_row(spark, skewed, set_limit,
     names = spark.range(-1, 10).selectExpr("nullif(id, -1) AS key", "string(id) AS name")
     expected = skewed.selectExpr("*", "if(key >= 10, NULL, string(coalesce(key, -1))) AS name")
     assert_same_rows(lookup(skewed, names, ["key"], "id").toArrow(), expected.toArrow())
+
+
+def test_a_key_filter_broadcasts_only_a_batch_that_proves_small(spark, skewed, set_limit):
+    batch = spark.range(6).selectExpr("id % 2 AS key")
+    assert_same_rows(key_filter(batch, "key")(skewed).toArrow(), skewed.where("key < 2").toArrow())
+    set_limit(limits.BROADCAST_BYTES, 50)
+    assert key_filter(batch, "key")(skewed) is skewed

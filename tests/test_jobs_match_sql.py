@@ -22,6 +22,7 @@ WITH_LARGE_TABLE_PATHS = [
     "roster_quarantine",
     "roster_row_numbers",
     "silhouette_exact",
+    "students_upsert",
     "urgency_rank",
 ]
 

@@ -12,6 +12,7 @@ from cohortwise.operators import kmeans, matrix, prototypes
 from cohortwise.operators.kmeans import Search
 from cohortwise.operators.segmentation import PreparedCohort
 from cohortwise.plans import rosters, segmentation, silhouettes
+from cohortwise.plans.inputs import cohort_and_centres
 from cohortwise.plans.prototypes import cluster_assign
 from cohortwise.plans.rosters_sql import WITH_TYPES
 from cohortwise.sources.tables import read_table
@@ -232,6 +233,18 @@ def test_estimated_silhouettes_are_close_to_exact(spark, request, folder):
         assert row.silhouette_score == pytest.approx(exact.mean(), abs=0.002)
 
 
+def test_prototypes_keep_categories_that_are_too_rare_for_fitted_centres(spark, odd_dir, set_limit):
+    set_limit(limits.SUMMARY_ROWS, 5)
+    set_limit(limits.CENTRE_POSITIONS, 20)
+    cohort, ids, centres = cohort_and_centres(spark, odd_dir)
+    assert cohort.space.encoder.rare
+
+    labelled = by_id(cohort.space.label(cohort.students, centres, ["student_id"]))
+    expected = by_id(run_sql(sql_of(cluster_assign), odd_dir))
+    assert [ids[cluster] for cluster in labelled["cluster"]] == list(expected["cluster"])
+    assert list(labelled["squared_distance"]) == pytest.approx(list(expected["squared_distance"]))
+
+
 def test_many_prototypes_are_measured_in_a_loop(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(prototypes, "UNROLLED_PROTOTYPES", 1)
     assert_same_rows(cluster_assign(spark, odd_dir).toArrow(), run_sql(sql_of(cluster_assign), odd_dir))

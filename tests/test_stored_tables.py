@@ -30,7 +30,7 @@ def stop_before_commit(monkeypatch):
 
 
 def test_upserts_across_snapshots(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+    stored = KeyedTable(spark, str(tmp_path), ["key"], merge_every=2)
     expected = {"kept": 0, None: 0}
     stored.create(local_table(spark, expected.items(), "key string, value int"))
     for version, key in enumerate([None, "new", None], start=1):
@@ -41,6 +41,26 @@ def test_upserts_across_snapshots(spark, tmp_path):
         assert dict(rows) == expected and len(rows) == len(expected)
 
 
+def test_a_large_table_is_rewritten_only_once_much_of_it_has_changed(spark, tmp_path):
+    stored, expected = KeyedTable(spark, str(tmp_path), ["id"], merge_every=2), dict.fromkeys(range(100), 0)
+    stored.create(spark.range(100).selectExpr("id", "0 AS value"))
+    changed_ids = [(0, 3), (2, 4), (3, 5), (99, 102), (1, 40), (0, 2), (1, 2)]
+    for version, ids in enumerate(changed_ids, start=1):
+        stored.upsert(version, spark.range(*ids).selectExpr("id", f"{version} AS value"))
+        expected |= dict.fromkeys(range(*ids), version)
+        assert sorted(stored.read().collect()) == sorted(expected.items())
+    assert BatchLog(spark, f"{tmp_path}/merged").batches() == [2, 4]
+    assert BatchLog(spark, f"{tmp_path}/snapshots").batches() == [0, 6]
+
+
+def test_a_batch_brings_back_the_whole_groups_that_it_touches(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path))
+    for batch, keys in enumerate(["ab", "c", "ad"]):
+        log.append(batch, local_table(spark, enumerate(keys), "id int, key string"))
+    assert log.groups_touched_by(1, "key", "id").collect() == [(0, "c", 1)]
+    assert sorted(log.groups_touched_by(2, "key", "id").collect()) == [(0, "a", 0), (0, "a", 2), (1, "d", 2)]
+
+
 def test_upsert_in_any_order_with_a_stop(spark, tmp_path, stop_before_commit):
     tables = odd_tables.build()
     updates = tables["student_updates"].sort_by([("changed_at", "descending")])

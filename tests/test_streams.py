@@ -1,11 +1,14 @@
 """Streams end with the same tables however their feeds are split, stopped and resumed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from cohortwise import limits
 from cohortwise.catalog import all_jobs
 from cohortwise.plans.rosters_sql import ROSTER_ADVISE
 from cohortwise.streaming.advice import stream_advise_updates, stream_answer_requests
@@ -56,6 +59,29 @@ def test_resumed_stream_matches_sql(spark, tmp_path, name):
         assert_same_rows(advice.toArrow(), run_sql(ROSTER_ADVISE, data_dir))
 
 
+def test_a_stream_that_keeps_running_takes_files_as_they_come(spark, tmp_path, set_limit):
+    set_limit(limits.TRIGGER_SECONDS, 1)
+    data_dir, rest = deliver_half(tmp_path / "in", "student_facts")
+    (late_file,) = Path(write_tables(tmp_path / "late", student_facts=rest)).glob("*/*.parquet")
+
+    def await_batch(number: int) -> None:
+        deadline = time.monotonic() + 60
+        while not any(tmp_path.glob(f"out/*_checkpoint/commits/{number}")):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as threads:
+        running = threads.submit(stream_evidence, spark, data_dir, f"{tmp_path}/out")
+        try:
+            await_batch(0)
+            late_file.rename(f"{data_dir}/student_facts.parquet/late.parquet")
+            await_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result().toArrow(), run_sql(sql_of(stream_evidence), data_dir))
+
+
 def test_statistics_stay_frozen_when_the_cohort_changes(spark, tmp_path, odd_dir):
     data_dir, rest = deliver_half(tmp_path / "in", "student_updates")
     stream_advise_updates(spark, data_dir, f"{tmp_path}/out")
