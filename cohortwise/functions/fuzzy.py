@@ -4,6 +4,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
+from cohortwise.functions.numbers import clip_unit
 from cohortwise.functions.sql import double, first_match
 
 
@@ -37,28 +38,39 @@ def _product(factor: str) -> str:
     return f"if(min({factor}) = 0, 0D, exp(sum(ln({factor}))))"
 
 
-def left_shoulder(x: str, a: str, b: str) -> str:
+def left_shoulder(x: str, a: float, b: float) -> str:
     """Fully true up to ``a``, falling to false at ``b``."""
-    return first_match([(f"{x} <= {a}", "1D"), (f"{x} >= {b}", "0D")], _falling(x, a, b))
+    if _is_slope(a, b):
+        return clip_unit(_falling(x, a, b))
+    return first_match([(f"{x} <= {double(a)}", "1D"), (f"{x} >= {double(b)}", "0D")], _falling(x, a, b))
 
 
-def right_shoulder(x: str, a: str, b: str) -> str:
+def right_shoulder(x: str, a: float, b: float) -> str:
     """False up to ``a``, rising to fully true at ``b``."""
-    return first_match([(f"{x} <= {a}", "0D"), (f"{x} >= {b}", "1D")], _rising(x, a, b))
+    if _is_slope(a, b):
+        return clip_unit(_rising(x, a, b))
+    return first_match([(f"{x} <= {double(a)}", "0D"), (f"{x} >= {double(b)}", "1D")], _rising(x, a, b))
 
 
-def triangle(x: str, a: str, b: str, c: str) -> str:
+def triangle(x: str, a: float, b: float, c: float) -> str:
     """False outside ``a``..``c`` and on both edges, fully true at the peak ``b``."""
-    cases = [(f"{x} <= {a} OR {x} >= {c}", "0D"), (f"{x} <= {b}", _rising(x, a, b))]
-    return first_match(cases, _falling(x, b, c))
+    if _is_slope(a, b) and _is_slope(b, c):
+        return fuzzy_or(fuzzy_and(_rising(x, a, b), _falling(x, b, c)), "0D")
+    outside = f"{x} <= {double(a)} OR {x} >= {double(c)}"
+    return first_match([(outside, "0D"), (f"{x} <= {double(b)}", _rising(x, a, b))], _falling(x, b, c))
 
 
-def _rising(x: str, start: str, end: str) -> str:
-    return f"({x} - {start}) / ({end} - {start})"
+def _is_slope(start: float, end: float) -> bool:
+    """Whether the line between two breakpoints, once clipped, also gives the degrees beyond them."""
+    return 0 < end - start < math.inf
 
 
-def _falling(x: str, start: str, end: str) -> str:
-    return f"({end} - {x}) / ({end} - {start})"
+def _rising(x: str, start: float, end: float) -> str:
+    return f"({x} - {double(start)}) / {double(end - start)}"
+
+
+def _falling(x: str, start: float, end: float) -> str:
+    return f"({double(end)} - {x}) / {double(end - start)}"
 
 
 # Shape name: its membership function and the number of breakpoints it takes.
@@ -87,5 +99,5 @@ class FuzzySet:
         )
 
     def degree(self, value: str) -> str:
-        """How far the SQL expression ``value`` belongs to the set."""
-        return SHAPES[self.shape][0](value, *map(double, self.breakpoints))
+        """How far the SQL expression ``value``, which must not be null, belongs to the set."""
+        return SHAPES[self.shape][0](value, *self.breakpoints)

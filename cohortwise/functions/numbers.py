@@ -12,7 +12,8 @@ COMPARISON_PLACES = 9
 
 def finite(value: str) -> str:
     """``value``, or null if it is infinite or NaN."""
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+    # The remainder by infinity is the value itself or NaN, so ``value`` is computed only once.
+    return f"nanvl(({value}) % double('inf'), NULL)"
 
 
 def parse_number(typed: str) -> str:

@@ -6,7 +6,7 @@ reaches the JVM in one call, where the ``Column`` API makes several calls per op
 
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,3 +81,15 @@ def fan_out(
     groups = ", ".join(f"({', '.join(row)})" for row in cells)
     unpivot = f"UNPIVOT INCLUDE NULLS (({', '.join(rows[0])}) FOR _row IN ({groups}))"
     return frame.sparkSession.sql(f"SELECT * EXCEPT (_row) FROM {{wide}} {unpivot}", wide=wide)
+
+
+def compute_before_filters(frame: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The same rows, with later filters on ``columns`` reading their values as computed here.
+
+    Spark pushes a filter below a projection by pasting in the expressions that it reads, once per
+    reading, so over a chain of projections the filter grows exponentially. It stops at a fan-out,
+    even one of a single row. Filters on other columns still reach the scan, and columns that are
+    not read are still pruned.
+    """
+    others = [identifier(name) for name in frame.columns if name not in columns]
+    return fan_out(frame, others, [{name: name for name in columns}]) if columns else frame

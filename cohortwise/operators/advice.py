@@ -91,16 +91,6 @@ def answer_requests(
     return extend(advise(asked, statistics), found="found IS TRUE")
 
 
-def select_where(advice: DataFrame, condition: str, *columns: str) -> DataFrame:
-    """``columns`` of the rows whose advice meets ``condition``.
-
-    Spark pushes a plain filter below the projections by pasting the whole rule chain into it,
-    once per use of every value. Emitting zero or one row evaluates the chain only once.
-    """
-    row = f"array(struct({', '.join(columns)}))"
-    return advice.selectExpr(f"inline(if({condition}, {row}, NULL))")
-
-
 def distinct_inputs(features: DataFrame) -> DataFrame:
     """Each combination of normalized inputs with its number of ``students``.
 
@@ -182,12 +172,10 @@ def strongest_term(feature: str) -> str:
 
 
 def first_greatest(values: Mapping[str, str]) -> str:
-    """The SQL expression for the first label whose value is the greatest; null is the least."""
-    entries = (
-        f"named_struct('value', {comparable(value)}, 'earlier', {-place})"
-        for place, value in enumerate(values.values())
-    )
-    return f"get({text_array(values)}, -({fuzzy_or(*entries)}).earlier)"
+    """The SQL expression for the first label whose value is the greatest; nulls are passed over."""
+    rounded = [comparable(value) for value in values.values()]
+    place = f"array_position(array({', '.join(rounded)}), {fuzzy_or(*rounded)})"
+    return f"element_at({text_array(values)}, int({place}))"
 
 
 def with_explanation(advice: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from cohortwise.errors import RuleBaseError
 from cohortwise.functions.fuzzy import fuzzy_or
 from cohortwise.functions.premises import Premise
-from cohortwise.functions.sql import double
+from cohortwise.functions.sql import compute_before_filters, double
 from cohortwise.workspace import materialize
 
 # Longer chains are checkpointed at this interval, which keeps every plan shallow.
@@ -125,4 +125,4 @@ def forward_chain(frame: DataFrame, *inferences: Inference) -> DataFrame:
         frame = frame.withColumns(degrees)
         if depth % LEVELS_PER_PLAN == 0 and not frame.isStreaming:
             frame = materialize(frame)
-    return frame
+    return compute_before_filters(frame, [name for each in inferences for name in each.fv.values()])

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortwise.functions.encoding import Encoder
 from cohortwise.functions.vectors import Vectors
+from cohortwise.workspace import map_partitions
 
 # Partial sums of up to this many tasks are added locally; more are combined by a shuffle first.
 DIRECT_PARTIALS = 32
@@ -31,15 +31,6 @@ Kernel = Callable[..., np.ndarray]
 View = Callable[[int, Vectors], Iterable[tuple[int, Vectors]]]
 
 
-def map_partitions(frame: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for results that are smaller than their input, sent once it is all read.
-
-    A worker that writes while its input is still arriving can fill both directions of its socket,
-    and on some kernels the connection never recovers.
-    """
-    return frame.mapInArrow(lambda batches: iter(list(function(batches))), schema)
-
-
 def cohort_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Split Arrow batches by their ``cohort`` column."""
     for batch in batches:

@@ -17,15 +17,15 @@ from pyspark.sql.types import StructType
 from cohortwise.errors import EmptyCohortError, InputError, TooFewStudentsError
 from cohortwise.functions.centres import nearest
 from cohortwise.functions.encoding import Encoder
-from cohortwise.functions.sql import extend
+from cohortwise.functions.sql import double, extend, text
 from cohortwise.limits import GROUP_ROWS, TASK_COHORT_ROWS, collect_model
 from cohortwise.operators import kmeans, silhouette
 from cohortwise.operators.groups import join_null_safe
 from cohortwise.operators.kmeans import Search
-from cohortwise.operators.matrix import BlockMatrix, Matrix, TaskMatrix, cohort_batches, map_partitions
+from cohortwise.operators.matrix import BlockMatrix, Matrix, TaskMatrix, cohort_batches
 from cohortwise.operators.preparation import feature_layout, fit_encoders
 from cohortwise.operators.profile import Layout
-from cohortwise.workspace import local_table, materialize, run_together, spread
+from cohortwise.workspace import local_table, map_partitions, materialize, run_together, spread
 
 # Large cohorts whose models are fitted in the same passes, and so are in memory together.
 COHORTS_PER_PASS = 128
@@ -90,6 +90,17 @@ class FeatureSpace:
         centres = self.encoder.encode(batch).matrix(np.arange(self.encoder.width))
         return [row.prototype_id for row in rows], centres
 
+    def value_at(self, students: DataFrame, feature_no: int) -> str:
+        """The SQL expression for one position of the students' vectors; 0 if there is no such."""
+        at = next((each for each in self.encoder.positions if each.feature_no == feature_no), None)
+        if at is None:
+            return "0D"
+        if at.is_text:
+            holds = f"{self.layout.text_values()[at.source]} = {text(at.category)}"
+            return f"double(coalesce({holds}, {at.is_fill}))"
+        filled = f"coalesce({self.layout.number_values(students)[at.source]}, {double(at.fill_number)})"
+        return f"({filled} - {double(at.mean)}) / {double(at.deviation or 1.0)}"
+
     def label(self, students: DataFrame, centres: np.ndarray, keep: Sequence[str]) -> DataFrame:
         """``keep`` with the index of the nearest centre, ``cluster``, and ``squared_distance``."""
         records = self.records(students, "student_id", keep)

@@ -14,6 +14,8 @@ from cohortwise.workspace import materialize
 
 PROFILE_PLACES = 2
 OUTLIER_PLACES = 6
+# The side of a scatter grid's cells, in standard deviations.
+GRID_STEP = 0.25
 _NAMING_FEATURES = ("gpa", "attendance")
 
 
@@ -61,6 +63,12 @@ def interpret_groups(students: DataFrame, key: str) -> DataFrame:
     return extend(means, interpretation=_interpretation(double(totals.groups), baseline))
 
 
+def scatter_grid(points: DataFrame, step: float) -> DataFrame:
+    """The ``student_count`` per ``cluster`` and cell, with the cell's lower corner in ``x`` and ``y``."""
+    corners = {axis: f"floor({axis} / {double(step)}) * {double(step)}" for axis in ("x", "y")}
+    return extend(points, **corners).groupBy("x", "y", "cluster").agg(*named(student_count="count(*)"))
+
+
 def distinguishing_traits(assigned: DataFrame, preparation: Preparation, count: int) -> DataFrame:
     """Per ``cluster``, the ``count`` vector positions whose mean is furthest from the cohort's."""
     cells = preparation.cells(assigned, ["cluster"]).groupBy("cluster", "feature_no")

@@ -70,9 +70,9 @@ def rule_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the two rules and the membership behind each decision that has evidence."""
-    explained = advice.with_explanation(advised_cohort(spark, data_dir))
+    explained = advice.with_explanation(advised_cohort(spark, data_dir).where("has_evidence"))
     columns = ["student_id", "decision", "final_rule", "risk_rule", "limiting_fact", "certainty"]
-    return advice.select_where(explained, "has_evidence", *columns)
+    return explained.select(*columns)
 
 
 def student_report(spark: SparkSession, data_dir: str) -> DataFrame:

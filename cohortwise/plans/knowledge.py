@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.fuzzy import fuzzy_not, union_aggregate
 from cohortwise.functions.sql import extend, named
-from cohortwise.operators.advice import select_where
 from cohortwise.operators.groups import lookup
 from cohortwise.operators.knowledge import USABLE_FACT, inherited_facts, usable_facts
 from cohortwise.plans.inputs import advised_cohort
@@ -59,8 +58,7 @@ def concept_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the facts, students and urgent students under every listed concept."""
     concepts = read_table(spark, data_dir, "concepts")
     inherited = inherited_facts(usable_facts(read_table(spark, data_dir, "student_facts")), concepts)
-    advised = advised_cohort(spark, data_dir)
-    urgent = select_where(advised, "outcome = 'urgent'", "student_id", "has_evidence")
+    urgent = advised_cohort(spark, data_dir).where("outcome = 'urgent'").select("student_id", "has_evidence")
     # By now a student has one row per concept, however many facts were noted about them.
     totals = inherited.join(urgent, "student_id", "left").groupBy("concept")
     totals = totals.agg(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.sql import count_true, double, extend, fan_out, named, text
+from cohortwise.functions.sql import count_true, extend, fan_out, named, text
 from cohortwise.operators import segments
 from cohortwise.operators.advice import OUTCOME_COUNTS, OUTCOMES
 from cohortwise.operators.kmeans import MAX_K
@@ -10,8 +10,6 @@ from cohortwise.plans.inputs import advised_and_assigned, cohort_and_prototypes
 
 TRAITS_PER_CLUSTER = 10
 OUTLIERS_ONE_IN = 100
-# The side of a scatter grid's cells, in standard deviations.
-GRID_STEP = 0.25
 
 
 def cluster_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +54,9 @@ def cluster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return prototypes.assign(students).select("student_id", *axes, "cluster")
 
 
-def cluster_scatter_grid(spark: SparkSession, data_dir: str, step: float = GRID_STEP) -> DataFrame:
+def cluster_scatter_grid(spark: SparkSession, data_dir: str, step: float = segments.GRID_STEP) -> DataFrame:
     """Count each cluster's students per cell of the scatter plot, so that any cohort can be drawn."""
-    corners = {axis: f"floor({axis} / {double(step)}) * {double(step)}" for axis in ("x", "y")}
-    cells = extend(cluster_projection(spark, data_dir), **corners).groupBy("x", "y", "cluster")
-    return cells.agg(*named(student_count="count(*)"))
+    return segments.scatter_grid(cluster_projection(spark, data_dir), step)
 
 
 def cluster_traits(spark: SparkSession, data_dir: str, count: int = TRAITS_PER_CLUSTER) -> DataFrame:

@@ -59,7 +59,7 @@ def school_worklists(
 ) -> DataFrame:
     """Write each school's most certain urgent cases as CSV, in one folder per school."""
     columns = ["student_id", "gpa", "attendance", "urgent_cv"]
-    urgent = advice.select_where(advised_cohort(spark, data_dir), _IS_URGENT, "school", *columns)
+    urgent = advised_cohort(spark, data_dir).where(_IS_URGENT).select("school", *columns)
     # Spark applies the limit before the shuffle too, so a large school sends no more than others.
     order = f"{comparable('urgent_cv')} DESC, {comparable('gpa')}, student_id"
     ranked = extend(urgent, list_rank=f"row_number() OVER (PARTITION BY school ORDER BY {order})")
@@ -79,7 +79,7 @@ def urgency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     Ranks come from counts per certainty, and only ties need sorting, each tie on its own.
     """
     advised = advised_cohort(spark, data_dir)
-    urgent = materialize(advice.select_where(advised, _IS_URGENT, "student_id", "urgent_cv"))
+    urgent = materialize(advised.where(_IS_URGENT).select("student_id", "urgent_cv"))
     urgent = extend(urgent, level=comparable("urgent_cv"))
     levels = materialize(urgent.groupBy("level").agg(*named(tied="count(*)")))
     levels = OrderedGroups.of(levels, [], ["-level"]).totals(cases="sum(tied)").running(reached="tied")

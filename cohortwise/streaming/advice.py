@@ -18,6 +18,7 @@ from cohortwise.sources.models import load_statistics, save_statistics
 from cohortwise.sources.stored import BatchLog, KeyedTable
 from cohortwise.sources.tables import read_table, stream_table
 from cohortwise.streaming import sinks
+from cohortwise.streaming.repeats import without_repeats
 from cohortwise.workspace import materialize, output_folder, run_together
 
 LATE_AFTER_HOURS = 168
@@ -45,7 +46,8 @@ def _scored_updates(
     """The stream of scorable updates, each once, with their advice and the columns in ``keep``."""
     updates = changes.restatements(stream_table(spark, data_dir, "student_updates"))
     updates = updates.select("update_id", "student_id", *SCORING_COLUMNS, *keep)
-    return advise(updates.dropDuplicates(["update_id"]), statistics)
+    backlog = read_table(spark, data_dir, "student_updates")
+    return advise(without_repeats(updates, "update_id", backlog), statistics)
 
 
 def stream_advise_updates(
@@ -148,7 +150,8 @@ def stream_answer_requests(
             lambda: rejects.append(version, answered.where("NOT found").select(*request)),
         )
 
-    requests = stream_table(spark, data_dir, "advice_requests").dropDuplicates(["request_id"])
+    backlog = read_table(spark, data_dir, "advice_requests")
+    requests = without_repeats(stream_table(spark, data_dir, "advice_requests"), "request_id", backlog)
     sinks.for_each_batch(requests, answer, f"{folder}/answers_checkpoint")
     if not answers.batches():
         return spark.createDataFrame([], _ANSWER_SCHEMA)

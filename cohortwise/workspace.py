@@ -61,6 +61,15 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def map_partitions(frame: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for results that are no larger than their input, sent once it is all read.
+
+    A worker that writes while its input is still arriving can fill both directions of its socket,
+    and on some kernels the connection never recovers.
+    """
+    return frame.mapInArrow(lambda batches: iter(list(function(batches))), schema)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as threads:

@@ -66,6 +66,15 @@ def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return scores
 
 
+def degree(x: float, shape: str, a: float, b: float, c: float) -> float:
+    """A membership by its stretches: the level before the first edge, after the last, or a slope."""
+    last_edge = c if shape == "triangle" else b
+    if not a < x < last_edge:
+        return float(shape == ("left" if x <= a else "right"))
+    zero_at, one_at = {"left": (b, a), "right": (a, b), "triangle": (a if x <= b else c, b)}[shape]
+    return (x - zero_at) / (one_at - zero_at)
+
+
 def premise_value(premise: str, value_of: Callable[[str], float]) -> float:
     """A well-formed premise, read as a Python expression and clipped to 0..1."""
 

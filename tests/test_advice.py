@@ -102,6 +102,12 @@ def test_scoring_needs_no_shuffle_and_no_python(spark, sample_dir, capsys, job):
     assert "EqualTo(student_id,25)" in plan
 
 
+def test_filters_on_the_advice_still_compile(spark, sample_dir):
+    advice = advise_cohort(spark, sample_dir)
+    urgent = advice.dropna().where("has_evidence AND decision LIKE 'Urgent%' AND union_method > 0")
+    assert urgent.count() == sum(0 < row.urgent_cv >= row.normal_cv for row in advice.collect())
+
+
 def test_advice_reads_only_the_scoring_columns(spark, sample_dir, capsys):
     advise_cohort(spark, sample_dir).explain("formatted")
     assert f"struct<{SCORED.replace(', ', ',').replace(' ', ':')}>" in capsys.readouterr().out

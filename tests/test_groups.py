@@ -3,7 +3,7 @@
 import pytest
 
 from cohortwise import limits
-from cohortwise.operators.groups import OrderedGroups, key_filter, lookup
+from cohortwise.operators.groups import OrderedGroups, has_large_group, key_filter, lookup
 from tests.support import assert_same_rows
 
 
@@ -40,6 +40,10 @@ def test_no_slice_holds_a_hot_group(skewed):
     assert slices.agg({"count": "max"}).first()[0] <= 60
 
 
+def test_large_groups_are_noticed(skewed):
+    assert has_large_group(skewed, "key") and not has_large_group(skewed, "id")
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000], ids=["salted", "broadcast"])
 def test_lookup_matches_null_keys_and_keeps_every_row(spark, skewed, set_limit, broadcast_bytes):
     set_limit(limits.BROADCAST_BYTES, broadcast_bytes)

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortwise.errors import RuleBaseError
+from cohortwise.functions.fuzzy import SHAPES, FuzzySet
 from cohortwise.functions.premises import computed, written
 from cohortwise.operators.inference import Inference, Rule, RuleBase, forward_chain
 from cohortwise.plans import local_rules
@@ -17,6 +19,7 @@ from cohortwise.plans.advice_sql import ADVISED
 from cohortwise.plans.knowledge_sql import USABLE_FACTS
 from cohortwise.plans.local_rules_sql import CUSTOM_FUZZIFY, FUNCTION_PREMISE_RULES
 from cohortwise.sources.tables import SCHEMAS
+from cohortwise.workspace import local_table
 from tests import brute_force, odd_tables
 from tests.support import assert_same_rows, read_rows, run_sql, table, write_tables
 
@@ -48,6 +51,16 @@ def test_malformed_premises(premise):
         written(premise)
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_degrees_equal_the_case_by_case_definition_to_the_last_bit(spark, shape):
+    points = [0.0, 0.35, 0.65, 0.85]
+    inputs = [math.nextafter(x, toward) for x in (*points, 0.5, 1.0) for toward in (0, x, 1)]
+    sets = [FuzzySet("", "x", shape, *abc) for abc in [*product(points, repeat=3), (-1e308, 1e308, 1.5e308)]]
+    degrees = f"array({', '.join(each.degree('x') for each in sets)})"
+    for x, found in local_table(spark, zip(inputs), "x double").selectExpr("x", degrees).collect():
+        assert found == [brute_force.degree(x, shape, each.a, each.b, each.c) for each in sets]
+
+
 def test_validation_gives_the_first_defect_of_each_base(spark, tmp_path):
     bases = {
         "deep": [("1", "AND(B, A)", "C", 1), ("2", "x", "B", 2), ("3", "A", "B", -1), ("4", "x", "A", 0)],
@@ -77,6 +90,13 @@ def test_a_chain_of_a_hundred_rules_listed_backwards(spark):
     assert dict(scored.collect()) == pytest.approx({0: 0, 1: 0.99**100})
 
 
+def test_the_end_of_a_long_chain_can_be_filtered_on(spark):
+    rules = [Rule(str(n), written(f"OR(f{n}, AND(f{n}, NOT(f{n})))"), f"f{n + 1}", 0.99) for n in range(30)]
+    chain = Inference(RuleBase(rules), {"f0": "double(id)"})
+    fired = forward_chain(spark.range(2), chain).where(f"{chain.value('f30')} > 0")
+    assert fired.select("id").collect() == [(1,)]
+
+
 def test_null_and_nan_premises_do_not_fire(spark):
     rule = Rule("root", computed(lambda x: F.sqrt(F.coalesce(x, F.lit(1.0))), "x"), "done", 0.5)
     chain = Inference(RuleBase([rule]), {"x": "array(NULL, -1, 0.25, 9)[id]"})

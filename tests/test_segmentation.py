@@ -1,6 +1,7 @@
 """Fitted segments and estimated silhouettes, against brute force on dense vectors."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -110,6 +111,18 @@ def test_planted_segments_are_found_named_and_stable(spark, planted_dir, tmp_pat
     assert [row[1:] for row in steadiness.collect()] == [(200, 3, 2, 1.0, 1.0, 1.0, 1.0)] * 3
 
 
+@pytest.mark.parametrize("columns", [["age", "g1", "sex"], ["age", "sex"], ["age"]], ids="+".join)
+def test_scatter_grid_of_learned_segments(spark, odd_dir, tmp_path, columns):
+    data_dir = write_tables(tmp_path, students=read_rows(odd_dir, "students").select(["student_id", *columns]))
+    points = points_of(data_dir)
+    centres = PreparedCohort.fit(read_table(spark, data_dir, "students")).segment().centres
+    corners = np.floor(np.pad(points, [(0, 0), (0, 1)])[:, :2] / 0.5) * 0.5
+    expected = Counter(zip(*corners.T, brute_force.squared_distances(points, centres).argmin(axis=1)))
+
+    grid = segmentation.segment_scatter_grid(spark, data_dir, step=0.5).collect()
+    assert {row[:3]: row.student_count for row in grid} == expected
+
+
 def test_free_text_beyond_the_centres_still_counts_in_distances(spark, planted_dir, set_limit):
     set_limit(limits.SUMMARY_ROWS, 50)
     set_limit(limits.CENTRE_POSITIONS, 50)

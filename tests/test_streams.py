@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from cohortwise import limits
@@ -82,6 +83,17 @@ def test_a_stream_that_keeps_running_takes_files_as_they_come(spark, tmp_path, s
     assert_same_rows(running.result().toArrow(), run_sql(sql_of(stream_evidence), data_dir))
 
 
+def test_a_flood_of_copies_after_a_restart_counts_once(spark, tmp_path, set_limit):
+    set_limit(limits.GROUP_ROWS, 200)
+    data_dir, rest = deliver_half(tmp_path / "in", "student_updates")
+    stream_advise_updates(spark, data_dir, f"{tmp_path}/out")
+    scorable = rest.filter(pc.field("student_id").is_valid() & ~pc.field("withdrawn"))
+    write_tables(tmp_path / "in", student_updates=pa.concat_tables([rest, scorable.take([0] * 2000)]))
+
+    scored = stream_advise_updates(spark, data_dir, f"{tmp_path}/out")
+    assert_same_rows(scored.toArrow(), run_sql(sql_of(stream_advise_updates), data_dir))
+
+
 def test_statistics_stay_frozen_when_the_cohort_changes(spark, tmp_path, odd_dir):
     data_dir, rest = deliver_half(tmp_path / "in", "student_updates")
     stream_advise_updates(spark, data_dir, f"{tmp_path}/out")
