@@ -11,6 +11,9 @@ from cohortwise.errors import RuleBaseError
 from cohortwise.functions.fuzzy import fuzzy_and, fuzzy_not, fuzzy_or
 from cohortwise.functions.numbers import clip_unit
 
+# Spark resolves an expression by recursion, so calls nested deeper than this are computed apart.
+MAX_NESTING = 40
+
 _CONNECTIVES = {"AND": fuzzy_and, "OR": fuzzy_or, "NOT": fuzzy_not}
 _FACT_NAME = re.compile(r"[A-Za-z0-9_]++(?! *\()")
 _INNERMOST_CALL = re.compile(r"(AND|OR|NOT(?=\(#[0-9]+\)))\((#[0-9]+(?:,#[0-9]+)*)\)")
@@ -18,23 +21,33 @@ _INNERMOST_CALL = re.compile(r"(AND|OR|NOT(?=\(#[0-9]+\)))\((#[0-9]+(?:,#[0-9]+)
 
 @dataclass(frozen=True)
 class Premise:
-    """The facts that a rule reads, and how their SQL expressions become a degree in 0..1."""
+    """The facts that a rule reads, and how their SQL expressions become a degree in 0..1.
+
+    A very deep premise has ``inner_parts``: SQL templates to be computed first, in order. Each
+    reads the facts and the parts before it by number, and ``degree`` is given them all.
+    """
 
     names: tuple[str, ...]
     degree: Callable[[Sequence[str]], Column]
+    inner_parts: tuple[str, ...] = ()
 
 
 def written(premise: str) -> Premise:
     """A premise of fact names nested in AND, OR and NOT. The facts must not be null."""
     names = tuple(dict.fromkeys(_FACT_NAME.findall(premise)))
-    parts: dict[str, str] = {}
-
-    def stand_in(sql: str) -> str:
-        parts[marker := f"#{len(parts)}"] = sql
+    parts: dict[str, tuple[str, int]] = {}
+    inner_parts: list[str] = []
+
+    def stand_in(sql: str, depth: int = 0) -> str:
+        if depth == MAX_NESTING:
+            inner_parts.append(sql)
+            sql, depth = f"{{{len(names) + len(inner_parts) - 1}}}", 0
+        parts[marker := f"#{len(parts)}"] = (sql, depth)
         return marker
 
     def connect(call: re.Match) -> str:
-        return stand_in(_CONNECTIVES[call[1]](*(parts[part] for part in call[2].split(","))))
+        operands, depths = zip(*(parts[part] for part in call[2].split(",")))
+        return stand_in(_CONNECTIVES[call[1]](*operands), max(depths) + 1)
 
     # Names, and then calls from the inside out, shrink to markers; a sound premise leaves one.
     rest = _FACT_NAME.sub(lambda name: stand_in(f"{{{names.index(name[0])}}}"), premise)
@@ -43,8 +56,8 @@ def written(premise: str) -> Premise:
         rest = _INNERMOST_CALL.sub(connect, rest)
     if rest not in parts:
         raise RuleBaseError("bad_rule", f"The premise {premise!r} is malformed.")
-    template = clip_unit(parts[rest])
-    return Premise(names, lambda facts: F.expr(template.format(*facts)))
+    template = clip_unit(parts[rest][0])
+    return Premise(names, lambda facts: F.expr(template.format(*facts)), tuple(inner_parts))
 
 
 def computed(function: Callable[..., Column], *names: str) -> Premise:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from cohortwise.errors import RuleBaseError
 from cohortwise.functions.fuzzy import fuzzy_or
 from cohortwise.functions.premises import Premise
-from cohortwise.functions.sql import compute_before_filters, double
+from cohortwise.functions.sql import compute_before_filters, double, extend
 from cohortwise.workspace import materialize
 
 # Longer chains are checkpointed at this interval, which keeps every plan shallow.
@@ -120,9 +120,17 @@ def forward_chain(frame: DataFrame, *inferences: Inference) -> DataFrame:
         degrees = {}
         for inference, rules in zip(inferences, level):
             for rule in rules:
+                operands = list(map(inference.value, rule.premise.names))
+                for part, column in zip(rule.premise.inner_parts, columns):
+                    frame = _start_new_plan(extend(frame, **{column: part.format(*operands)}))
+                    operands.append(column)
                 column = inference.fv[rule.rule_id] = next(columns)
-                degrees[column] = rule.premise.degree(list(map(inference.value, rule.premise.names)))
+                degrees[column] = rule.premise.degree(operands)
         frame = frame.withColumns(degrees)
-        if depth % LEVELS_PER_PLAN == 0 and not frame.isStreaming:
-            frame = materialize(frame)
+        if depth % LEVELS_PER_PLAN == 0:
+            frame = _start_new_plan(frame)
     return compute_before_filters(frame, [name for each in inferences for name in each.fv.values()])
+
+
+def _start_new_plan(frame: DataFrame) -> DataFrame:
+    return frame if frame.isStreaming else materialize(frame)

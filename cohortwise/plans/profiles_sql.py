@@ -5,6 +5,9 @@ from cohortwise.sources.tables import STUDENT_RECORD
 _TYPES = dict(column.split() for column in STUDENT_RECORD.split(","))
 NUMERIC_COLUMNS = [name for name, kind in _TYPES.items() if kind != "string"]
 TEXT_COLUMNS = [name for name, kind in _TYPES.items() if kind == "string"]
+ALL_COLUMNS = f"""(
+    SELECT column_name, list_contains({TEXT_COLUMNS}, column_name) AS is_text
+    FROM unnest({list(_TYPES)}) AS names(column_name))"""
 
 
 def cells(source: str, keep: str = "student_id") -> str:
@@ -66,11 +69,11 @@ INTAKE_PROFILE_SHIFT = f"""
         FROM (SELECT column_name, abs(sum(share)) AS gap FROM shares GROUP BY column_name, word)
         GROUP BY column_name)
     SELECT column_name, cohort_null_share,
-           avg((number IS NULL AND word IS NULL)::INT) AS intake_null_share,
-           CASE WHEN greatest(cohort_null_share, intake_null_share) < 1 THEN coalesce(
+           avg((number IS NULL AND word IS NULL)::INT) FILTER (student_id IS NOT NULL) AS intake_null_share,
+           CASE WHEN cohort_null_share < 1 AND intake_null_share < 1 THEN coalesce(
                distance, (avg(number) - mean) / if(deviation = 0, 1, deviation)) END AS shift,
            CASE WHEN cohort_null_share < 1 THEN avg(if(is_text,
                NOT list_contains(words, word), number NOT BETWEEN low AND high)::INT)
            END AS unseen_share
-    FROM intake JOIN before USING (column_name) LEFT JOIN variation USING (column_name)
+    FROM before LEFT JOIN intake USING (column_name) LEFT JOIN variation USING (column_name)
     GROUP BY column_name, cohort_null_share, mean, deviation, distance"""

@@ -1,7 +1,7 @@
 """What the intake streams hold once all new students are read, in DuckDB SQL."""
 
 from cohortwise.plans.preparation_sql import encoded
-from cohortwise.plans.profiles_sql import cells, profile
+from cohortwise.plans.profiles_sql import ALL_COLUMNS, cells, profile
 from cohortwise.plans.prototypes_sql import with_assignment
 
 STREAM_ASSIGN_CLUSTERS = f"""{with_assignment("new_students")}
@@ -10,4 +10,7 @@ STREAM_ASSIGN_CLUSTERS = f"""{with_assignment("new_students")}
           FROM {encoded("new_students")} GROUP BY student_id) USING (student_id)"""
 
 STREAM_PROFILE = f"""
-    SELECT * EXCLUDE (p25, p50, p75) FROM {profile(cells("new_students"), "column_name")}"""
+    SELECT column_name, coalesce(null_count, 0) AS null_count, coalesce(non_null, 0) AS non_null,
+           CASE WHEN is_text THEN coalesce(distinct_values, 0) END AS distinct_values,
+           top, freq, mean, std, min_value, max_value
+    FROM {ALL_COLUMNS} LEFT JOIN {profile(cells("new_students"), "column_name")} USING (column_name)"""

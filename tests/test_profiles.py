@@ -7,10 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortwise.plans.profiles import dataset_shape, describe_approx, describe_dataset
+from cohortwise.plans.profiles import dataset_shape, describe_approx, describe_dataset, intake_profile_shift
 from cohortwise.sources.tables import SCHEMAS
+from cohortwise.streaming.intake import stream_profile
 from tests.odd_tables import AWKWARD_TEXT, STUDENTS
-from tests.support import table, write_tables
+from tests.support import assert_same_rows, read_rows, run_sql, sql_of, table, write_tables
 
 
 def test_approximate_profile_keeps_its_bounds(spark, tmp_path):
@@ -40,6 +41,15 @@ def test_an_empty_cohort_still_has_its_columns(spark, tmp_path):
     assert profile["age"] == (3, 0, *[None] * 10)
 
 
+@pytest.mark.parametrize("job", [intake_profile_shift, stream_profile])
+def test_an_empty_intake_still_has_its_columns(spark, odd_dir, tmp_path, job):
+    nobody = read_rows(odd_dir, "new_students")[:0]
+    data_dir = write_tables(tmp_path, students=read_rows(odd_dir, "students"), new_students=nobody)
+    profile = job(spark, data_dir).toArrow()
+    assert profile.num_rows == 33
+    assert_same_rows(profile, run_sql(sql_of(job), data_dir))
+
+
 def test_any_column_name_and_text_reach_the_written_profile(spark, tmp_path):
     columns = {f"odd `name`.{number}": [value] for number, value in enumerate(AWKWARD_TEXT)}
     pd.DataFrame({"student_id": [1], **columns}).to_parquet(tmp_path / "students.parquet")

@@ -97,6 +97,13 @@ def test_the_end_of_a_long_chain_can_be_filtered_on(spark):
     assert fired.select("id").collect() == [(1,)]
 
 
+def test_a_premise_nested_six_hundred_deep(spark):
+    premise = written("NOT(OR(low, " * 301 + "x" + "))" * 301)
+    chain = Inference(RuleBase([Rule("deep", premise, "done", 1.0)]), {"low": "0.25D", "x": "id / 8"})
+    scored = forward_chain(spark.range(9), chain).selectExpr("id", chain.value("done"))
+    assert dict(scored.collect()) == {n: 1 - min(max(n / 8, 0.25), 0.75) for n in range(9)}
+
+
 def test_null_and_nan_premises_do_not_fire(spark):
     rule = Rule("root", computed(lambda x: F.sqrt(F.coalesce(x, F.lit(1.0))), "x"), "done", 0.5)
     chain = Inference(RuleBase([rule]), {"x": "array(NULL, -1, 0.25, 9)[id]"})

@@ -113,7 +113,8 @@ def test_planted_segments_are_found_named_and_stable(spark, planted_dir, tmp_pat
 
 @pytest.mark.parametrize("columns", [["age", "g1", "sex"], ["age", "sex"], ["age"]], ids="+".join)
 def test_scatter_grid_of_learned_segments(spark, odd_dir, tmp_path, columns):
-    data_dir = write_tables(tmp_path, students=read_rows(odd_dir, "students").select(["student_id", *columns]))
+    students = read_rows(odd_dir, "students").select(["student_id", *columns])
+    data_dir = write_tables(tmp_path, students=students)
     points = points_of(data_dir)
     centres = PreparedCohort.fit(read_table(spark, data_dir, "students")).segment().centres
     corners = np.floor(np.pad(points, [(0, 0), (0, 1)])[:, :2] / 0.5) * 0.5
