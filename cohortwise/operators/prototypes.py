@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from cohortwise.errors import InputError
-from cohortwise.functions.sql import count_true, double, extend, identifier, total
+from cohortwise.functions.sql import count_true, double, extend, identifier, text, total
 from cohortwise.functions.vectors import UNSEEN
 from cohortwise.limits import collect_model
 from cohortwise.operators.preparation import Preparation
@@ -19,21 +19,26 @@ UNROLLED_PROTOTYPES = 24
 
 @dataclass(frozen=True)
 class Prototypes:
-    """Prototypes as fixed centres: rows of ``prototype_id``, filled numbers, then slots."""
+    """Prototypes as fixed centres: rows of ``prototype_id``, filled numbers, then filled texts.
+
+    A text that no student of the cohort holds has no position, and is null here.
+    """
 
     preparation: Preparation
     centres: Sequence[Row]
 
     @classmethod
     def encode(cls, prototypes: DataFrame, preparation: Preparation) -> Prototypes:
-        columns = ["prototype_id", *map(identifier, preparation.numeric), *preparation.slots.values()]
+        slots = preparation.slots.items()
+        texts = (f"if({slot} = {UNSEEN}, NULL, {identifier(name)})" for name, slot in slots)
+        columns = ["prototype_id", *map(identifier, preparation.numeric), *texts]
         encoded = preparation.encode(prototypes, "prototype_id").selectExpr(*columns)
         if not (centres := sorted(collect_model(encoded, "prototypes"))):
             raise InputError("There are no prototypes to assign students to.")
         return cls(preparation, centres)
 
-    def with_distances(self, students: DataFrame) -> DataFrame:
-        """Encode ``students``, and add ``unseen_count`` and the array of squared ``distances``."""
+    def with_distances(self, prepared: DataFrame) -> DataFrame:
+        """Add ``unseen_count`` and the array of squared ``distances`` to students, as for ``assign``."""
         centres = list(map(self._as_sql, self.centres))
         if len(centres) <= UNROLLED_PROTOTYPES:
             distances = f"array({', '.join(map(self._distance, centres))})"
@@ -41,28 +46,29 @@ class Prototypes:
             table = ", ".join(f"struct({', '.join(values)})" for values in centres)
             fields = [f"centre.col{index + 1}" for index in range(len(centres[0]))]
             distances = f"transform(array({table}), centre -> {self._distance(fields)})"
-        unseen = count_true(f"{slot} = {UNSEEN}" for slot in self.preparation.slots.values())
-        encoded = extend(self.preparation.encode(students, "student_id"), unseen_count=unseen)
-        return extend(encoded, distances=distances)
+        slots = [slot for slot in self.preparation.slots.values() if slot in prepared.columns]
+        unseen = count_true(f"{slot} = {UNSEEN}" for slot in slots)
+        return extend(extend(prepared, unseen_count=unseen), distances=distances)
 
     def _as_sql(self, centre: Row) -> list[str]:
-        """A centre's numbers, its slots and how many it holds; unseen ones match no student's."""
+        """A centre's numbers, its texts and how many it holds; unseen ones match no student's."""
         split = 1 + len(self.preparation.numeric)
-        slots = [UNSEEN - 1 if slot == UNSEEN else slot for slot in centre[split:]]
-        return [*map(double, centre[1:split]), *map(str, slots), str(sum(slot >= 0 for slot in slots))]
+        texts = ["string(NULL)" if value is None else text(value) for value in centre[split:]]
+        held = sum(value is not None for value in centre[split:])
+        return [*map(double, centre[1:split]), *texts, str(held)]
 
     def _distance(self, centre: Sequence[str]) -> str:
         """The squared distance in the feature matrix, without building one-hot vectors.
 
         Numbers are subtracted before they are scaled, so equal gaps give exactly equal distances.
-        Two sets of slots differ in as many positions as they hold, less twice those they share.
+        Two sets of texts differ in as many positions as they hold, less twice those they share.
         """
-        numeric, slots = self.preparation.numeric, self.preparation.slots.values()
+        numeric, texts = self.preparation.numeric, list(map(identifier, self.preparation.categories))
         gaps = [f"({identifier(name)} - {value})" for name, value in zip(numeric, centre)]
         weights = [double((row.deviation or 1.0) ** -2) for row in numeric.values()]
         squares = total(f"{gap} * {gap} * {weight}" for gap, weight in zip(gaps, weights))
-        held = f"{len(slots)} - unseen_count + {centre[-1]}"
-        shared = count_true(f"{own} = {other}" for own, other in zip(slots, centre[len(numeric) :]))
+        held = f"{len(texts)} - unseen_count + {centre[-1]}"
+        shared = count_true(f"{own} <=> {other}" for own, other in zip(texts, centre[len(numeric) :]))
         return f"double({squares} + ({held} - 2 * {shared}))"
 
     def nearest(self, first: int | None = None) -> dict[str, str]:
@@ -73,9 +79,10 @@ class Prototypes:
         place = f"int(array_position({distances}, {least}))"
         return {"cluster": f"element_at(array({ids}), {place})", "squared_distance": least}
 
-    def assign(self, students: DataFrame) -> DataFrame:
+    def assign(self, prepared: DataFrame) -> DataFrame:
         """Add ``cluster``, ``squared_distance`` and ``unseen_count``; the lowest id wins a tie.
 
-        The feature columns come back imputed. This also runs on streams.
+        Students of the cohort need only be ``prepared`` by ``Preparation.impute``, which takes no
+        join. Others need ``Preparation.encode``, to find their unseen texts. This runs on streams too.
         """
-        return extend(self.with_distances(students), **self.nearest())
+        return extend(self.with_distances(prepared), **self.nearest())

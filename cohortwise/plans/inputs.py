@@ -39,7 +39,7 @@ def advised_and_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: advise(students, fit_statistics(students)),
         lambda: _encoded_prototypes(students, data_dir),
     )
-    return prototypes.assign(advised)
+    return prototypes.assign(prototypes.preparation.impute(advised))
 
 
 def _encoded_prototypes(students: DataFrame, data_dir: str) -> Prototypes:

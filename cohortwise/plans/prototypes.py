@@ -15,7 +15,8 @@ OUTLIERS_ONE_IN = 100
 def cluster_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every student with the nearest prototype."""
     students, prototypes = cohort_and_prototypes(spark, data_dir)
-    return prototypes.assign(students).select("student_id", "cluster", "squared_distance")
+    assigned = prototypes.assign(prototypes.preparation.impute(students))
+    return assigned.select("student_id", "cluster", "squared_distance")
 
 
 def cluster_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def cluster_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     students, prototypes = cohort_and_prototypes(spark, data_dir)
     ks = range(2, min(MAX_K, len(prototypes.centres)) + 1)
     candidates = fan_out(
-        prototypes.with_distances(students),
+        prototypes.with_distances(prototypes.preparation.impute(students)),
         [],
         ({"k": str(k), **prototypes.nearest(first=k)} for k in ks),
         "k int, cluster bigint, squared_distance double",
@@ -51,7 +52,9 @@ def cluster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"double({count_true(f'{slot} = {position}' for slot in preparation.slots.values())})"
 
     axes = named(x=value_at(0), y=value_at(1))
-    return prototypes.assign(students).select("student_id", *axes, "cluster")
+    has_text_axis = len(preparation.numeric) < len(axes)
+    prepared = preparation.encode(students, "student_id") if has_text_axis else preparation.impute(students)
+    return prototypes.assign(prepared).select("student_id", *axes, "cluster")
 
 
 def cluster_scatter_grid(spark: SparkSession, data_dir: str, step: float = segments.GRID_STEP) -> DataFrame:
@@ -62,7 +65,8 @@ def cluster_scatter_grid(spark: SparkSession, data_dir: str, step: float = segme
 def cluster_traits(spark: SparkSession, data_dir: str, count: int = TRAITS_PER_CLUSTER) -> DataFrame:
     """Find the prepared features that set each segment furthest apart from the cohort."""
     students, prototypes = cohort_and_prototypes(spark, data_dir)
-    traits = segments.distinguishing_traits(prototypes.assign(students), prototypes.preparation, count)
+    assigned = prototypes.assign(prototypes.preparation.encode(students, "student_id"))
+    traits = segments.distinguishing_traits(assigned, prototypes.preparation, count)
     position = ["feature_no", "column_name", "category"]
     return traits.select("cluster", "trait_rank", *position, "cluster_mean", "cohort_mean")
 

@@ -35,7 +35,8 @@ def stream_assign_clusters(
         preparation = Preparation.fit(read_table(spark, data_dir, "students"))
         frozen.append(0, preparation.positions.hint("rebalance"))
     prototypes = Prototypes.encode(read_table(spark, data_dir, "prototypes"), preparation)
-    assigned = prototypes.assign(stream_table(spark, data_dir, "new_students"))
+    intake = stream_table(spark, data_dir, "new_students")
+    assigned = prototypes.assign(preparation.encode(intake, "student_id"))
     labels = assigned.select("student_id", "cluster", "squared_distance", "unseen_count")
     return sinks.append_to(labels, f"{folder}/intake_clusters")
 

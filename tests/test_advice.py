@@ -102,6 +102,11 @@ def test_scoring_needs_no_shuffle_and_no_python(spark, sample_dir, capsys, job):
     assert "EqualTo(student_id,25)" in plan
 
 
+def test_assigning_the_cohort_takes_no_join_even_with_free_text(spark, odd_dir, capsys):
+    cluster_assign(spark, odd_dir).explain("formatted")
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_filters_on_the_advice_still_compile(spark, sample_dir):
     advice = advise_cohort(spark, sample_dir)
     urgent = advice.dropna().where("has_evidence AND decision LIKE 'Urgent%' AND union_method > 0")
