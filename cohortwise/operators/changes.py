@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from cohortwise.functions.sql import count_true, double, extend, named
 from cohortwise.operators.advice import advise
 from cohortwise.operators.features import SCORING_COLUMNS, CohortStatistics, with_scoring_numbers
-from cohortwise.operators.groups import OrderedGroups, key_filter
+from cohortwise.operators.groups import OrderedGroups, key_filter, lookup
+from cohortwise.workspace import materialize
 
 RESTATED_COLUMNS = ("school", *SCORING_COLUMNS)
 
@@ -124,11 +125,24 @@ def records_as_of(requests: DataFrame, updates: DataFrame, students: DataFrame)
     )
 
 
+def updates_around(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Those of the ``earlier`` updates that can be neighbours in time of the ``arrived`` ones.
+
+    Per student these are all from the first new moment on, and the last one before it. The updates
+    before that moment form one group, so a long history shrinks to a row ahead of the shuffle.
+    """
+    firsts = materialize(arrived.groupBy("student_id").agg(*named(first_new="min(changed_at)")))
+    rows = lookup(earlier, firsts, ["student_id"], "update_id", "inner")
+    rows = extend(rows, recent_id="if(changed_at >= first_new, update_id, NULL)")
+    last = f"max_by(struct({', '.join(earlier.columns)}), struct(changed_at, update_id))"
+    return materialize(rows.groupBy("student_id", "recent_id").agg(*named(last=last)).select("last.*"))
+
+
 def revised_alerts(history: DataFrame, first_outcomes: DataFrame) -> DataFrame:
     """The urgent updates whose standing the updates marked ``is_new`` may have changed.
 
-    ``history`` holds all scored updates of the students concerned, and ``first_outcomes`` their
-    ``first_outcome`` before any. ``is_alert`` is false where the student was urgent already.
+    ``history`` holds the new updates and the ``updates_around`` them, and ``first_outcomes`` each
+    student's ``first_outcome`` before any. ``is_alert`` is false where they were urgent already.
     """
     ordered = (
         OrderedGroups.of(history, ["student_id"], ["changed_at", "update_id"])

@@ -103,7 +103,7 @@ def stream_escalations(
     """Raise an alert when a change makes a student urgent, and correct it if an earlier one comes.
 
     A student's history can be of any length, so it is kept in a table and not in one state entry.
-    Each batch revisits only the students it touches, and writes only the alerts it may affect.
+    Each batch revisits only the stretches it touches, and writes only the alerts it may affect.
     """
     folder = output_folder(spark, output_dir)
     students = read_table(spark, data_dir, "students")
@@ -113,7 +113,9 @@ def stream_escalations(
 
     def revise_alerts(arrived: DataFrame, version: int) -> None:
         history.append(version, arrived)
-        known = history.groups_touched_by(version, "student_id", "update_id")
+        known = history.read([version])
+        if earlier := [batch for batch in history.batches() if batch < version]:
+            known = known.unionByName(changes.updates_around(known, history.read(earlier)))
         first = advise(students.transform(key_filter(arrived, "student_id")), statistics)
         revised = changes.revised_alerts(
             extend(known, is_new=f"batch = {version}"),

@@ -12,7 +12,7 @@ import pytest
 from cohortwise import limits
 from cohortwise.catalog import all_jobs
 from cohortwise.plans.rosters_sql import ROSTER_ADVISE
-from cohortwise.streaming.advice import stream_advise_updates, stream_answer_requests
+from cohortwise.streaming.advice import stream_advise_updates, stream_answer_requests, stream_escalations
 from cohortwise.streaming.evidence import stream_evidence
 from cohortwise.streaming.inbox import Inbox
 from cohortwise.streaming.intake import stream_kmeans_update
@@ -94,6 +94,18 @@ def test_a_flood_of_copies_after_a_restart_counts_once(spark, tmp_path, set_limi
     assert_same_rows(scored.toArrow(), run_sql(sql_of(stream_advise_updates), data_dir))
 
 
+def test_escalations_over_batches_that_come_mostly_in_order(spark, tmp_path, set_limit):
+    set_limit(limits.FILES_PER_BATCH, 1)
+    tables = odd_tables.build()
+    updates = tables.pop("student_updates").sort_by("changed_at")
+    data_dir = write_tables(tmp_path, **tables)
+    for stretch in (updates[:80], updates[160:240], updates[80:160], updates[240:]):
+        write_tables(tmp_path, student_updates=stretch)
+
+    alerts = stream_escalations(spark, data_dir)
+    assert_same_rows(alerts.toArrow(), run_sql(sql_of(stream_escalations), data_dir))
+
+
 def test_statistics_stay_frozen_when_the_cohort_changes(spark, tmp_path, odd_dir):
     data_dir, rest = deliver_half(tmp_path / "in", "student_updates")
     stream_advise_updates(spark, data_dir, f"{tmp_path}/out")
