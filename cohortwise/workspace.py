@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_BUFFER_BYTES = 64 * 2**20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,6 +46,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_afresh(frame: DataFrame) -> DataFrame:
+    """``materialize`` for loops, without the size that Spark estimated for ``frame``.
+
+    A checkpoint keeps that estimate and a join multiplies those of its sides, so over many iterations
+    the number would grow too long to compute with.
+    """
+    spark, stored = frame.sparkSession, materialize(frame)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Passed through Arrow, they are read without a Python worker."""
     struct = StructType.fromDDL(schema)
@@ -62,12 +73,22 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 
 def map_partitions(frame: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for results that are no larger than their input, sent once it is all read.
+    """``mapInArrow`` that holds its results back until the input is read, or until they fill a buffer.
 
     A worker that writes while its input is still arriving can fill both directions of its socket,
-    and on some kernels the connection never recovers.
+    which some kernels are slow to recover from.
     """
-    return frame.mapInArrow(lambda batches: iter(list(function(batches))), schema)
+
+    def buffered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for result in function(batches):
+            held.append(result)
+            if (size := size + result.nbytes) > _BUFFER_BYTES:
+                yield from held
+                held, size = [], 0
+        yield from held
+
+    return frame.mapInArrow(buffered, schema)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -6,7 +6,7 @@ import pytest
 
 from cohortwise import limits
 from cohortwise.errors import LimitExceededError
-from cohortwise.workspace import CHECKPOINT_SETTING, output_folder, shared_root
+from cohortwise.workspace import CHECKPOINT_SETTING, materialize_afresh, output_folder, shared_root
 
 
 def test_default_outputs_lie_in_the_shared_folder(spark):
@@ -25,3 +25,11 @@ def test_an_oversized_model_is_refused_rather_than_cut(spark, set_limit):
     assert len(limits.collect_model(spark.range(3), "rules")) == 3
     with pytest.raises(LimitExceededError, match="rules"):
         limits.collect_model(spark.range(4), "rules")
+
+
+def test_size_estimates_do_not_pile_up_in_a_loop(spark):
+    frame, estimates = spark.range(3), set()
+    for _ in range(3):
+        frame = materialize_afresh(frame.join(spark.range(3), "id"))
+        estimates.add(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    assert len(estimates) == 1 and frame.count() == 3
