@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.workspace import materialize
+from cohortwise.workspace import materialize, materialize_afresh
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def component_roots(links: DataFrame) -> DataFrame:
             F.least(near, far).alias("parent"),
             ((near != F.col("node")) | (far != F.col("parent"))).alias("moved"),
         )
-        links = materialize(moved)
+        links = materialize_afresh(moved)
         if links.where("moved").isEmpty():
             return least.toDF("node", "root")
 

@@ -3,9 +3,9 @@
 The documents are dealt into shards once; Spark reuses that shuffle for every pass. A pass makes far
 more records than there are documents, so those with the same destination travel as one compressed row.
 
-A shard combines its records by key before it sends them, and a group receives from at most ``FAN_IN``
-senders. With more shards than that, records are combined region by region first. No key, however
-common, therefore brings more than ``FAN_IN`` records into one task.
+A shard combines its records by key before it sends them. With more than ``FAN_IN`` shards, records are
+combined region by region before they all meet. No key, however common, therefore brings more than
+``FAN_IN`` records into one task.
 """
 
 from collections.abc import Callable
@@ -27,7 +27,7 @@ from cohortwise.llm.texts import Texts, run_starts, whole
 
 # Bytes of text in a shard, on average. A task needs about thirty times as much memory.
 SHARD_BYTES = Limit("spark.cohortwise.llm.shardBytes", 6 * 2**20)
-# Senders whose records may meet in one group.
+# Senders whose records of one key may meet in one group.
 FAN_IN = Limit("spark.cohortwise.llm.fanIn", 2048)
 
 PARCELS = "address long, parcel binary"

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm import suffix_dedup
 from cohortwise.llm.anchors import Anchoring
-from cohortwise.llm.shards import FAN_IN, SHARD_BYTES
+from cohortwise.llm.shards import FAN_IN, SHARD_BYTES, unpack
 from cohortwise.llm.substring_dedup import remove_repeated_passages
 from cohortwise.llm.suffix_dedup import ANCHOR_ROWS, remove_repeated_bytes
 from cohortwise.llm.suffix_sort import BASE, SuffixSorter
@@ -80,14 +81,20 @@ def test_a_repeat_at_the_end_of_a_very_long_text_is_found(spark, set_limit):
     assert_words_removed(spark, rows, 50)
 
 
-def test_no_group_hears_from_more_senders_than_the_fan_in(spark, set_limit, monkeypatch):
+def test_a_text_in_every_shard_reaches_no_group_more_often_than_the_fan_in(spark, set_limit, monkeypatch):
     set_limit(SHARD_BYTES, 1_000)
     set_limit(FAN_IN, 4)
     exchanges, per_group = [], suffix_dedup._per_group
     monkeypatch.setattr(suffix_dedup, "_per_group", lambda sent, step: exchanges.append(sent) or per_group(sent, step))
     assert_bytes_removed(spark, [(number, prose(random.Random(1), 20)) for number in range(100)], 50)
     assert len(exchanges) == 3
-    assert all(sent.groupBy("address").count().agg(F.max("count")).first()[0] <= 4 for sent in exchanges)
+    for sent in (exchange.toArrow() for exchange in exchanges):
+        copies = Counter(
+            (address, text)
+            for row, address in enumerate(sent["address"].to_pylist())
+            for text in unpack(sent[row : row + 1], suffix_dedup._PIECES)["text"].drop_null().to_pylist()
+        )
+        assert max(copies.values()) <= 4
 
 
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_passages])
