@@ -2,7 +2,7 @@
 
 The arithmetic is quadratic in the number of distinct points, but no pair is ever a row. Equal
 points are merged into one with a weight. The distance matrix is cut into tiles of bounded size,
-and the task for a tile reduces it at once to a few sums per point.
+and the task for a tile reduces it at once to a few sums for each point on either of its sides.
 """
 
 import math
@@ -60,64 +60,73 @@ def _tile_sums(merged: DataFrame, sized: DataFrame) -> DataFrame:
     spark = merged.sparkSession
     count, length = merged.selectExpr("greatest(count(*), 1)", "max(size(point))").first()
     side = max(1, min(GROUP_ROWS.get(spark), TILE_SIDE_VALUES // (length or 1)))
-    target_blocks = math.ceil(count / side)
-    cores = spark.sparkContext.defaultParallelism
-    query_blocks = max(target_blocks, math.ceil(cores / target_blocks))
+    blocks = max(math.ceil(count / side), math.isqrt(4 * spark.sparkContext.defaultParallelism))
 
     # A label goes to one block whole if it is small, and in even shares to several if not.
-    shares = f"ceil(spots / {max(1, side // 4)})"
-    block = f"pmod(hash(group_id) + pmod(hash(point_id), {shares}), {target_blocks})"
-    targets = sized.selectExpr(
-        "point",
-        "group_id",
-        "weight",
-        "members",
-        f"{shares} = 1 OR {target_blocks} = 1 AS is_whole",
-        f"explode(transform(sequence(0, {query_blocks - 1}), row -> "
-        f"int(row * {target_blocks} + {block}))) AS target_tile",
-    )
-    first_tile = f"pmod(hash(point_id), {query_blocks}) * {target_blocks}"
-    queries = sized.selectExpr(
-        "point AS query",
-        "group_id AS own_group",
-        "point_id",
-        f"explode(sequence({first_tile}, {first_tile} + {target_blocks - 1})) AS query_tile",
-    )
-    tasks = query_blocks * target_blocks
-    queries = queries.repartitionById(tasks, F.col("query_tile")).groupBy("query_tile")
-    targets = targets.repartitionById(tasks, F.col("target_tile")).groupBy("target_tile")
-    schema = "point_id bigint, group_id bigint, is_own boolean, part double"
-    return queries.cogroup(targets).applyInArrow(_reduce_tile, schema)
-
-
-def _reduce_tile(queries: pa.Table, targets: pa.Table) -> pa.Table:
-    """Each query point's share of its mean distance to the labels among the targets.
-
-    Of the labels that lie here whole, only the point's own and the nearest other can matter.
-    """
-    if not queries.num_rows or not targets.num_rows:
+    shares = f"ceil(spots / {max(1, count // blocks // 4)})"
+    block = f"pmod(hash(group_id) + pmod(hash(point_id), {shares}), {blocks})"
+    rows = sized.select("point_id", "point", "group_id", "weight", "members", *named(is_whole=f"{shares} = 1", block=block))
+    rows = extend(rows, partner=f"explode(sequence(0, {blocks - 1}))")
+    high, low = "greatest(block, partner)", "least(block, partner)"
+    rows = extend(rows, tile=f"int({high} * ({high} + 1) div 2 + {low})")
+    tiles = rows.repartitionById(blocks * (blocks + 1) // 2, F.col("tile")).groupBy("tile")
+    return tiles.applyInArrow(_reduce_tile, "point_id bigint, group_id bigint, is_own boolean, part double")
+
+
+def _reduce_tile(tile: pa.Table) -> pa.Table:
+    """Each point's share of its mean distance to the labels on the other side, from one set of distances."""
+    tile = tile.sort_by("group_id")
+    block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
+    near, far = tile.filter(block <= partner), tile.filter(block >= partner)
+    if not near.num_rows or not far.num_rows:
         return _SUMS.empty_table()
-    targets = targets.sort_by("group_id")
-    groups, starts = np.unique(targets["group_id"].to_numpy(), return_index=True)
-    members, is_whole = (targets[name].to_numpy()[starts] for name in ("members", "is_whole"))
-    weights = targets["weight"].to_numpy().astype(float)
-    ids, own_groups = queries["point_id"].to_numpy(), queries["own_group"].to_numpy()
-    sources, distances_to = _coordinates(queries["query"]), _Distances(_coordinates(targets["point"]))
-
-    batches, step = [], max(16, _DISTANCES_AT_ONCE // targets.num_rows)
-    for start in range(0, len(sources), step):
+    near, far, two_sided = _Side(near), _Side(far), block[0] != partner[0]
+    distances_to, carried = _Distances(far.coordinates), 0.0
+    step = max(16, _DISTANCES_AT_ONCE // len(far.ids))
+    for start in range(0, len(near.ids), step):
         some = slice(start, start + step)
-        distances = distances_to(sources[some])
-        distances *= weights
-        is_own = own_groups[some, None] == groups
-        partners = members - is_own
-        parts = np.add.reduceat(distances, starts, axis=1) / np.maximum(partners, 1)
-        wanted = is_own | ~is_whole
-        wanted[np.arange(len(parts)), np.where(wanted, np.inf, parts).argmin(axis=1)] = True
+        distances = distances_to(near.coordinates[some])
+        near.add(some, far, far.starts, np.add.reduceat(distances * far.weights, far.starts, axis=1))
+        if two_sided:
+            starts = np.unique(near.groups[some], return_index=True)[1]
+            sums = np.add.reduceat(distances * near.weights[some, None], starts)
+            sums[0] += carried
+            # The last label of this step may go on in the next.
+            done = len(starts) - (near.groups[some][-1] in near.groups[some.stop : some.stop + 1])
+            carried = sums[done:].sum(axis=0)
+            far.add(slice(None), near, start + starts[:done], sums[:done].T)
+    return pa.Table.from_batches([*near.results(far), *far.results(near)], _SUMS).combine_chunks()
+
+
+class _Side:
+    """The points of one block in the order of their labels, and what is found out about them."""
+
+    def __init__(self, rows: pa.Table):
+        names = ("point_id", "group_id", "weight", "members", "is_whole")
+        self.ids, self.groups, self.weights, self.members, self.is_whole = (rows[name].to_numpy() for name in names)
+        self.block, self.coordinates = rows["block"][0].as_py(), _coordinates(rows["point"])
+        self.starts = np.unique(self.groups, return_index=True)[1]
+        self._nearest, self._parts = np.full(len(rows), np.inf), []
+
+    def add(self, points: slice, other: "_Side", labels: np.ndarray, sums: np.ndarray) -> None:
+        """Take in the ``sums`` of distances from ``points`` to the labels of the ``other`` side's given rows.
+
+        Of the labels that lie there whole, only a point's own and the nearest other can matter.
+        """
+        is_own = self.groups[points, None] == other.groups[labels]
+        partners = other.members[labels] - is_own
+        parts, wanted = sums / np.maximum(partners, 1), is_own | ~other.is_whole[labels]
+        nearest = np.where(wanted, np.inf, parts).min(axis=1, initial=np.inf)
+        self._nearest[points] = np.minimum(self._nearest[points], nearest)
         at = np.nonzero(wanted & (partners > 0))
-        columns = [ids[some][at[0]], groups[at[1]], is_own[at], parts[at]]
-        batches.append(pa.record_batch(columns, schema=_SUMS))
-    return pa.Table.from_batches(batches).combine_chunks()
+        columns = [self.ids[points][at[0]], other.groups[labels][at[1]], is_own[at], parts[at]]
+        self._parts.append(pa.record_batch(columns, schema=_SUMS))
+
+    def results(self, other: "_Side") -> list[pa.RecordBatch]:
+        """The parts, with the nearest whole label under a negative group id that stands for the other block."""
+        found = np.flatnonzero(np.isfinite(self._nearest))
+        columns = [self.ids[found], np.full(len(found), -1 - other.block), np.zeros(len(found), bool), self._nearest[found]]
+        return [*self._parts, pa.record_batch(columns, schema=_SUMS)]
 
 
 def _coordinates(points: pa.ChunkedArray) -> np.ndarray:

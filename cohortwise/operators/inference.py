@@ -49,6 +49,9 @@ class RuleBase:
             raise RuleBaseError("duplicate_id", f"Rule ids are used twice: {repeated}.")
         self.levels = _dependency_levels(listed)
         self.rules = [rule for level in self.levels for rule in level]
+        self._producers = defaultdict(list)
+        for rule in self.rules:
+            self._producers[rule.conclusion].append(rule)
 
     @property
     def conclusions(self) -> list[str]:
@@ -65,7 +68,7 @@ class RuleBase:
         return {name for rule in self.rules for name in (*rule.premise.names, rule.conclusion)}
 
     def concluding(self, name: str) -> list[Rule]:
-        return [rule for rule in self.rules if rule.conclusion == name]
+        return self._producers.get(name, [])
 
 
 def _dependency_levels(rules: list[Rule]) -> list[list[Rule]]:
@@ -102,11 +105,14 @@ class Inference:
     ):
         self.base, self._facts, self._factors = base, facts, factors or {}
         self.fv: dict[str, str] = {}
+        self.concluded: dict[str, str] = {}
 
     def cv(self, rule: Rule) -> str:
         return f"({self.fv[rule.rule_id]} * {self._factors.get(rule.rule_id, double(rule.cf))})"
 
     def value(self, name: str) -> str:
+        if name in self.concluded:
+            return self.concluded[name]
         starting = [self._facts[name]] if name in self._facts else []
         certainties = [self.cv(rule) for rule in self.base.concluding(name)]
         return starting[0] if starting and not certainties else fuzzy_or("0D", *starting, *certainties)
@@ -127,9 +133,19 @@ def forward_chain(frame: DataFrame, *inferences: Inference) -> DataFrame:
                 column = inference.fv[rule.rule_id] = next(columns)
                 degrees[column] = rule.premise.degree(operands)
         frame = frame.withColumns(degrees)
+        # A conclusion of several rules gets a column once they are all done, so no reader repeats them.
+        merged = {}
+        for inference, rules in zip(inferences, level):
+            for rule in rules:
+                if len(producers := inference.base.concluding(rule.conclusion)) > 1 and rule is producers[-1]:
+                    column = next(columns)
+                    merged[column] = inference.value(rule.conclusion)
+                    inference.concluded[rule.conclusion] = column
+        frame = extend(frame, **merged) if merged else frame
         if depth % LEVELS_PER_PLAN == 0:
             frame = _start_new_plan(frame)
-    return compute_before_filters(frame, [name for each in inferences for name in each.fv.values()])
+    computed = [name for each in inferences for name in (*each.fv.values(), *each.concluded.values())]
+    return compute_before_filters(frame, computed)
 
 
 def _start_new_plan(frame: DataFrame) -> DataFrame:

@@ -37,14 +37,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     unskipped = f"FILTER (WHERE NOT {is_blank('line')})"
     files = extend(lines, line=_LINE).groupBy("file_id")
-    files = files.agg(
-        *named(
-            header_offset=f"min(byte_offset) {unskipped}",
-            header=f"min_by(line, byte_offset) {unskipped}",
-            data_lines=f"greatest(count(*) {unskipped} - 1, 0)",
-        )
-    )
-    files = extend(files, names=split_fields("header"))
+    counts = named(header_offset=f"min(byte_offset) {unskipped}", data_lines=f"greatest(count(*) {unskipped} - 1, 0)")
+    files = materialize(files.agg(*counts))
+    # Fetching the line afterwards leaves an aggregate of numbers only, which needs no sort of the lines.
+    places = files.selectExpr("file_id", "header_offset AS byte_offset")
+    found = lookup(lines, places, ["file_id", "byte_offset"], "byte_offset", "left_semi")
+    headers = found.groupBy("file_id").agg(*named(header=f"min({_LINE})"))
+    files = extend(files.join(headers, "file_id", "left"), names=split_fields("header"))
     lacking = f"array_except({text_array(REQUIRED_HEADERS)}, names)"
     defects = [
         ("data_lines = 0", "'empty'"),
