@@ -13,19 +13,27 @@ from cohortwise.operators.features import fit_statistics
 from cohortwise.plans.exports import run_cohort
 from cohortwise.session import build_session
 from cohortwise.sources.class_files import read_class_files
-from cohortwise.sources.cohort import read_cohort
+from cohortwise.sources.cohort import COHORT_MISSING_WORDS, read_cohort
 from cohortwise.sources.exports import replace_table
 from cohortwise.sources.tables import table_path
 
-_COHORT_HELP = "a Parquet table, or semicolon-separated files with a header"
+
+def _add_cohort_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--input", required=True, help="a Parquet table, or semicolon-separated files with a header")
+    usual = "may be repeated, and replaces the usual ones, such as NA, n/a and None"
+    command.add_argument("--missing", action="append", metavar="WORD", help=f"text for a missing value; {usual}")
+
+
+def _missing_words(options: argparse.Namespace) -> Sequence[str]:
+    return options.missing or COHORT_MISSING_WORDS
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(run_cohort(spark, options.input, options.output))
+    print(run_cohort(spark, options.input, options.output, _missing_words(options)))
 
 
 def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
-    cohort = read_cohort(spark, options.input)
+    cohort = read_cohort(spark, options.input, _missing_words(options))
     asked = advise(cohort.where(cohort["student_id"].isin(options.numbers)), fit_statistics(cohort))
     reports = dict(asked.selectExpr("student_id", report_text()).take(len(options.numbers)))
     for number in options.numbers:
@@ -65,12 +73,12 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
 
     run = commands.add_parser("run", help="advise, segment and profile a cohort into ten CSV tables")
-    run.add_argument("--input", required=True, help=_COHORT_HELP)
+    _add_cohort_options(run)
     run.add_argument("--output", required=True, help="the folder for the tables")
     run.set_defaults(action=_run)
 
     explain = commands.add_parser("explain", help="print the reasoning for some students")
-    explain.add_argument("--input", required=True, help=_COHORT_HELP)
+    _add_cohort_options(explain)
     explain.add_argument("numbers", type=int, nargs="+", metavar="student_number")
     explain.set_defaults(action=_explain)
 

@@ -1,130 +1,171 @@
-"""What one task computes for k-means: assignments, partial sums and starts on a sample."""
+"""Centres as scaled sums of rows, and what one task computes from them."""
+
+from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from cohortwise.functions.vectors import Vectors, squared_norms
+from cohortwise.functions.vectors import Block, Feature, Piece
 
-# Squared distances that differ by less than this, relative to a row's norm, count as equal.
-ROUNDING_NOISE = 1e-12
+CELL = pa.schema({"id": pa.int64(), "source": pa.int32(), "category": pa.string(), "value": pa.float64()})
 
 
-class AssignedPiece(NamedTuple):
-    """Rows and their matrix; per set of centres, the (centre, row) distances and nearest labels."""
+class Sums(NamedTuple):
+    """Sums of rows, by ascending id and by feature. Whatever is not listed is 0."""
 
-    rows: Vectors
-    positions: np.ndarray
-    matrix: np.ndarray
-    squared: list[np.ndarray]
-    labels: list[np.ndarray]
+    ids: np.ndarray = np.empty(0, np.int64)
+    features: Sequence[Feature] = ()
+    values: np.ndarray = np.empty((0, 0))
 
-    def membership(self) -> np.ndarray:
-        """A 0/1 matrix of (centre, row), with the centres of all sets one below the other."""
-        sets = zip(self.squared, self.labels)
-        return np.vstack([labels == np.arange(len(each))[:, None] for each, labels in sets]) * 1.0
+    @classmethod
+    def of(cls, cells: pa.Table) -> Sums:
+        ids, rows = np.unique(cells["id"].to_numpy(), return_inverse=True)
+        categories = cells["category"].combine_chunks().dictionary_encode(null_encoding="encode")
+        pairs = categories.indices.to_numpy().astype(np.int64) * 2**32 + cells["source"].to_numpy()
+        _, firsts, columns = np.unique(pairs, return_index=True, return_inverse=True)
+        values = np.zeros((len(ids), len(firsts)))
+        values[rows, columns] = cells["value"].to_numpy()
+        return cls(ids, list(zip(*cells.select(["source", "category"]).take(firsts).to_pydict().values())), values)
 
+    def cells(self) -> pa.Table:
+        """The values other than 0, as rows of ``CELL``."""
+        rows, columns = np.nonzero(self.values)
+        sources = pa.array([source for source, _ in self.features], pa.int32())
+        categories = pa.array([category for _, category in self.features], pa.string())
+        return pa.table([self.ids[rows], sources.take(columns), categories.take(columns), self.values[rows, columns]], schema=CELL)
 
-def assign(vectors: Vectors, centre_sets: Sequence[np.ndarray]) -> Iterator[AssignedPiece]:
-    """Assign the rows under several sets of centres at once; a tie goes to the first centre."""
-    stacked = np.vstack(centre_sets)
-    centre_norms = squared_norms(stacked)[:, None]
-    bounds = np.cumsum([len(centres) for centres in centre_sets])[:-1]
-    for rows, positions in vectors.pieces():
-        matrix, norms = rows.matrix(positions), rows.squared_norms()
-        noise = ROUNDING_NOISE * (1 + norms)
-        squared = (-2 * stacked[:, positions]) @ matrix.T
-        squared += centre_norms
-        squared += norms
-        squared[squared < noise] = 0.0
-        per_set = np.split(squared, bounds)
-        labels = [(each <= each.min(axis=0) + noise).argmax(axis=0) for each in per_set]
-        yield AssignedPiece(rows, positions, matrix, per_set, labels)
-
-
-def nearest(vectors: Vectors, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's nearest centre and its squared distance to it."""
-    found = [(each.labels[0], each.squared[0].min(axis=0)) for each in assign(vectors, [centres])]
-    labels, distances = map(np.concatenate, zip(*found))
-    return labels, distances
-
-
-def member_totals(vectors: Vectors, centre_sets: Sequence[np.ndarray]) -> np.ndarray:
-    """A row per centre: its members' vector sum, their number and their squared distances' sum."""
-    totals = np.zeros((sum(map(len, centre_sets)), vectors.width + 2))
-    for piece in assign(vectors, centre_sets):
-        members = piece.membership()
-        totals[:, piece.positions] += members @ piece.matrix
-        totals[:, -2] += members.sum(axis=1)
-        totals[:, -1] += np.einsum("ij,ij->i", members, np.vstack(piece.squared))
-    return totals
-
-
-def start_inertias(
-    vectors: Vectors, positions: np.ndarray, starts: Sequence[np.ndarray]
-) -> np.ndarray:
-    """The rows' inertia under every start, given as (start, centre, position) arrays."""
-    inertias = np.zeros(sum(map(len, starts)))
-    for rows, _ in vectors.pieces():
-        matrix = rows.matrix(positions).astype(starts[0].dtype)
-        best = [_scores(centres, matrix).min(axis=1).sum(axis=1) for centres in starts]
-        inertias += np.concatenate(best) + rows.squared_norms().sum()
-    return inertias
-
-
-def seed_rows(points: np.ndarray, weights: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) for several starts at once.
-
-    ``draws`` holds uniform numbers by (start, centre, candidate). The result holds row numbers by
-    (start, centre), and its first k columns are a seeding for k clusters.
+    def at(self, ids: np.ndarray, features: Sequence[Feature]) -> np.ndarray:
+        found = np.isin(ids, self.ids)
+        chosen = np.zeros((len(ids), len(self.features) + 1))
+        chosen[found, :-1] = self.values[np.searchsorted(self.ids, ids[found])]
+        if features == self.features:
+            return chosen[:, :-1]
+        column_of = {feature: column for column, feature in enumerate(self.features)}
+        return chosen.take(np.array([column_of.get(feature, -1) for feature in features], int), axis=1)
+
+    def plus(self, other: Sums, ids: np.ndarray) -> Sums:
+        """Both added up, for the given ids only."""
+        features = list(dict.fromkeys([*self.features, *other.features]))
+        return Sums(ids, features, self.at(ids, features) + other.at(ids, features))
+
+
+@dataclass(frozen=True)
+class Centres:
+    """Each centre is ``scales`` times the stored sum of that id; the id -1 - i stands for ``points[i]``.
+
+    However many features a cohort has, this stays small: only the sums grow with them.
     """
-    norms, each_start = squared_norms(points), np.arange(len(draws))
-
-    def draw_rows(chances: np.ndarray, uniform: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        reach = np.cumsum(chances, axis=-1)
-        rows = (reach[..., :-1] <= uniform[..., None] * reach[..., -1:]).sum(axis=-1)
-        return rows, np.maximum(_scores(points[rows], points) + norms, 0)
-
-    first, closest = draw_rows(weights, draws[:, 0, :1])
-    chosen = [first[:, 0]]
-    for centre in range(1, draws.shape[1]):
-        candidates, distances = draw_rows(closest * weights, draws[:, centre])
-        outcomes = np.minimum(distances, closest)
-        best = (outcomes @ weights).argmin(axis=1)
-        chosen.append(candidates[each_start, best])
-        closest = outcomes[each_start, best, None]
-    return np.column_stack(chosen)
-
-
-def iterate_starts(
-    points: np.ndarray, weights: np.ndarray, seeds: np.ndarray, max_iterations: int, at_rest: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted Lloyd iterations from several starts at once, each given by its ``seeds`` rows.
-
-    Returns the (start, centre, position) array and each start's inertia. A start stops once the
-    summed squared movement of its centres is no more than ``at_rest``.
+
+    ids: np.ndarray
+    scales: np.ndarray
+    norms: np.ndarray
+    points: np.ndarray | None = None
+
+    @classmethod
+    def at_points(cls, points: np.ndarray) -> Centres:
+        return cls(-1 - np.arange(len(points)), np.ones(len(points)), points["norm"], points)
+
+    def __len__(self) -> int:
+        return len(self.ids)
+
+    def __getitem__(self, chosen: np.ndarray) -> Centres:
+        return Centres(self.ids[chosen], self.scales[chosen], self.norms[chosen], self.points)
+
+    def divided(self, sizes: np.ndarray) -> Centres:
+        sizes = np.where(sizes > 0, sizes, 1)
+        return replace(self, scales=self.scales / sizes, norms=self.norms / sizes**2)
+
+    def replacing(self, places: np.ndarray, others: Centres) -> Centres:
+        """With ``others`` at ``places``. None of the remaining centres may be at a point."""
+        merged = Centres(self.ids.copy(), self.scales.copy(), self.norms.copy(), others.points)
+        merged.ids[places], merged.scales[places], merged.norms[places] = others.ids, others.scales, others.norms
+        return merged
+
+    def matrix(self, block: Block, sums: Sums) -> np.ndarray:
+        dense = sums.at(self.ids, block.features) * self.scales[:, None]
+        if (at_point := self.ids < 0).any():
+            dense[at_point] = block.spread(self.points[-1 - self.ids[at_point]])
+        return dense
+
+
+class Assigned(NamedTuple):
+    """A piece's (centre, row) squared distances and memberships, and its (set, row) least distances."""
+
+    piece: Piece
+    squared: np.ndarray
+    members: np.ndarray
+    nearest: np.ndarray
+
+
+def set_starts(ks: np.ndarray) -> np.ndarray:
+    """Where each set begins, if sets of ``ks`` centres follow each other."""
+    return np.cumsum(ks) - ks
+
+
+def assign(block: Block, sums: Sums, centres: Centres, ks: np.ndarray) -> Iterator[Assigned]:
+    """Assign the rows under several sets of centres at once; a tie goes to the first centre."""
+    matrix, starts = centres.matrix(block, sums), set_starts(ks)
+    padded = starts + np.minimum(np.arange(ks.max())[:, None], ks - 1)
+    for piece in block.pieces():
+        squared = piece.distances(matrix, centres.norms)
+        nearest = squared[starts]
+        for alternatives in padded[1:]:
+            np.minimum(nearest, squared[alternatives], out=nearest)
+        members = squared <= np.repeat(nearest + piece.noise, ks, axis=0)
+        if np.count_nonzero(members) > nearest.size:
+            before = members.cumsum(axis=0, dtype=np.int32) - members
+            members &= before == np.repeat(before[starts], ks, axis=0)
+        yield Assigned(piece, squared, members, nearest)
+
+
+class Contest:
+    """Finds, for each of several lots, the row of a block with the highest claim."""
+
+    def __init__(self, block: Block):
+        self._block, self._claims, self._rows = block, -np.inf, 0
+
+    def offer(self, piece: Piece, claims: np.ndarray) -> None:
+        best = claims.max(axis=-1)
+        self._rows = np.where(best > self._claims, piece.rows.start + claims.argmax(axis=-1), self._rows)
+        self._claims = np.maximum(best, self._claims)
+
+    def winners(self) -> np.ndarray:
+        """The rows as points, with the claim as their one note."""
+        return self._block.points(self._rows, self._claims[..., None])
+
+
+class Report(NamedTuple):
+    """What a pass learns from some blocks. Reports are merged in any order."""
+
+    totals: np.ndarray | float = 0.0
+    sums: Sums = Sums()
+    winners: np.ndarray | None = None
+    drawn: tuple[np.ndarray, ...] = ()
+
+    def merge(self, other: Report) -> Report:
+        winners = self.winners
+        if winners is not None:
+            winners, beaten = winners.copy(), other.winners["notes"][..., 0] > winners["notes"][..., 0]
+            winners[beaten] = other.winners[beaten]
+        sums = self.sums.plus(other.sums, self.sums.ids)
+        return Report(self.totals + other.totals, sums, winners, self.drawn + other.drawn)
+
+
+def tally(block: Block, sums: Sums, centres: Centres, ks: np.ndarray) -> Report:
+    """Per centre, the sum of its members and their total weight, squared distance and squared norm.
+
+    The winner for each set is the row that lies farthest from all its centres.
     """
-    centres = points[seeds]
-    weighted = np.column_stack([points * weights[:, None], weights])
-    norms, inertias, moving = squared_norms(points), np.zeros(len(seeds)), np.arange(len(seeds))
-    for _ in range(max_iterations):
-        before = centres[moving]
-        scores = _scores(before, points)
-        best = scores.min(axis=1, keepdims=True)
-        totals = ((scores == best).reshape(-1, len(points)) @ weighted).reshape(*before.shape[:2], -1)
-        mass = totals[..., -1:]
-        after = np.where(mass > 0, totals[..., :-1] / np.maximum(mass, weights.min()), before)
-        centres[moving], inertias[moving] = after, (best[:, 0] + norms) @ weights
-        moving = moving[squared_norms(after - before).sum(axis=1) > at_rest]
-        if not len(moving):
-            break
-    return centres, inertias
-
-
-def _scores(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The (start, centre, row) squared distances, less the rows' own squared norms."""
-    starts, k, width = centres.shape
-    scores = ((-2 * centres).reshape(-1, width) @ points.T).reshape(starts, k, -1)
-    scores += squared_norms(centres)[..., None]
-    return scores
+    totals, added = np.zeros((3, len(centres))), np.zeros((len(centres), len(block.features)))
+    farthest = Contest(block)
+    for piece, squared, members, nearest in assign(block, sums, centres, ks):
+        weights = members * block.weights[piece.rows]
+        added[:, piece.columns] += weights @ piece.matrix
+        totals += weights.sum(axis=1), np.einsum("ij,ij->i", weights, squared), weights @ piece.norms
+        # Among rows that are equally far, the key decides.
+        farthest.offer(piece, nearest * (1 + 1e-3 * block.draws(piece.rows, np.zeros(1))))
+    return Report(totals, Sums(np.arange(len(centres)), block.features, added), farthest.winners())

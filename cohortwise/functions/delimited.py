@@ -14,6 +14,7 @@ MISSING_WORDS = ("", "NA", "N/A", "NaN", "NULL", "null")
 _FIELD = r'"(?:[^"]++|"")*+"|[^";]*+'
 _SIMPLE_FIELD = r'"[^";]*+"|[^";]*+'
 _FIELD_CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^";]*+)"?;'
+_RAW_FIELD = r'\G("(?:[^"]++|"")*+"|[^;]*+);'
 _LINE_WRAPPING = r"\A\ufeff|\r\z"
 _QUOTE = text('"')
 
@@ -43,6 +44,14 @@ def split_fields(line: str) -> str:
     )
 
 
+def split_record(record: str) -> str:
+    """As ``split_fields`` for a record known to be sound, in which a quote within a bare field is text."""
+    unquoted = f"replace(substr(field, 2, length(field) - 2), {_QUOTE} || {_QUOTE}, {_QUOTE})"
+    fields = f"regexp_extract_all({record} || {text(SEPARATOR)}, {text(_RAW_FIELD)})"
+    leniently = f"transform({fields}, field -> if(startswith(field, {_QUOTE}), {unquoted}, field))"
+    return f"coalesce({split_fields(record)}, {leniently})"
+
+
 def _made_of(line: str, field: str) -> str:
     pattern = rf"\A(?:{field})(?:;(?:{field}))*+\z"
     return f"{line} RLIKE {text(pattern)}"

@@ -1,28 +1,13 @@
-"""The fitted meaning of each position of the feature matrix, and encoding of Arrow batches."""
-
-from __future__ import annotations
+"""The fitted meaning of each position of the feature matrix, from value counts that are few."""
 
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-
-from cohortwise.functions.vectors import RARE, UNSEEN, Vectors
-
-
-class ValueCount(NamedTuple):
-    """How often a value occurs in a column; both ``number`` and ``text`` are None for a gap."""
-
-    is_text: bool
-    source: int
-    number: float | None
-    text: str | None
-    n: int
+from pyspark.sql import Row
 
 
 class Position(NamedTuple):
@@ -54,7 +39,7 @@ def weighted_median(counts: Iterable[tuple[float, int]]) -> float | None:
     return low / 2 + high / 2
 
 
-def fit_positions(counts: Iterable[ValueCount]) -> list[Position]:
+def fit_positions(counts: Iterable[Row]) -> list[Position]:
     """Numeric columns in order, then each text column's categories in code point order."""
     values, gaps = defaultdict(list), defaultdict(int)
     for count in counts:
@@ -86,71 +71,3 @@ def _mean_and_deviation(counts: Sequence[tuple[float, int]]) -> tuple[float, flo
     mean = math.fsum(value / unit * n for value, n in counts) / rows
     variance = math.fsum((value / unit - mean) ** 2 * n for value, n in counts) / rows
     return mean * unit, math.sqrt(variance) * unit
-
-
-class Encoder:
-    """Turns Arrow records, with the arrays ``numbers`` and ``texts`` and a ``key``, into vectors.
-
-    A column of free text can have as many categories as rows. ``rare`` counts, per text column, the
-    categories that were left out of ``positions`` for that reason. Centres are 0 in their positions,
-    so each adds exactly 1 to a row's squared distance from every centre, and needs no slot.
-    """
-
-    def __init__(self, positions: Iterable[Position], rare: Iterable[tuple[int, int]] = ()):
-        self.positions, self.rare = sorted(positions), dict(rare)
-        self.feature_count = len(self.positions) + sum(self.rare.values())
-        # Rows without any value are all the same point, which one position of zeros stands for.
-        self.width = max(1, len(self.positions))
-        self._numeric = [position for position in self.positions if not position.is_text]
-        self._slots: dict[int, dict[str | None, int]] = defaultdict(dict)
-        for slot, position in enumerate(self.positions):
-            if position.is_text:
-                self._slots[position.source][position.category] = slot
-            if position.is_fill:
-                self._slots[position.source][None] = slot
-
-    @classmethod
-    def fit(cls, records: pa.RecordBatch) -> Encoder:
-        """Fit to a cohort that lies wholly within one batch."""
-        return cls(fit_positions(_count_values(records)))
-
-    def encode(self, records: pa.RecordBatch) -> Vectors:
-        numeric = self._numeric
-        raw = _numbers(records)[:, [position.source for position in numeric]]
-        filled = np.where(np.isnan(raw), [position.fill_number for position in numeric], raw)
-        scales = np.array([position.deviation or 1.0 for position in numeric])
-        # Halving first keeps the difference of two huge values finite.
-        scaled = (filled / 2 - [position.mean / 2 for position in numeric]) / scales * 2
-
-        words, codes = _coded_texts(records)
-        slots = np.empty((records.num_rows, len(self._slots)), dtype=np.int32)
-        for column, (source, slot_of) in enumerate(self._slots.items()):
-            other = RARE if source in self.rare else UNSEEN
-            slots[:, column] = np.take([slot_of.get(word, other) for word in words], codes[:, source])
-        return Vectors(records["key"].to_numpy(), np.ascontiguousarray(scaled), slots, self.width)
-
-
-def _numbers(records: pa.RecordBatch) -> np.ndarray:
-    """The numeric cells as a matrix, with NaN for a gap."""
-    cells = records["numbers"].flatten().to_numpy(zero_copy_only=False)
-    return cells.reshape(records.num_rows, len(cells) // records.num_rows)
-
-
-def _coded_texts(records: pa.RecordBatch) -> tuple[list[str | None], np.ndarray]:
-    """The distinct texts, None among them, and the text cells as a matrix of their indices."""
-    cells = records["texts"].flatten().dictionary_encode(null_encoding="encode")
-    codes = cells.indices.to_numpy().reshape(records.num_rows, len(cells) // records.num_rows)
-    return cells.dictionary.to_pylist(), codes
-
-
-def _count_values(records: pa.RecordBatch) -> Iterator[ValueCount]:
-    def tally(column: np.ndarray) -> Iterator[tuple]:
-        return zip(*(array.tolist() for array in np.unique(column, return_counts=True)))
-
-    for source, column in enumerate(_numbers(records).T):
-        for number, n in tally(column):
-            yield ValueCount(False, source, None if math.isnan(number) else number, None, n)
-    words, codes = _coded_texts(records)
-    for source, column in enumerate(codes.T):
-        for code, n in tally(column):
-            yield ValueCount(True, source, None, words[code], n)

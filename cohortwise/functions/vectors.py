@@ -1,93 +1,136 @@
-"""A task's share of the feature matrix, stored compactly and expanded a piece at a time."""
+"""A task's share of a cohort's vectors, stored compactly and expanded a piece at a time."""
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# Up to this width a piece is expanded over all positions; above it, only over those it uses.
+# Up to this many features a piece is expanded over all of them; above it, only over those it uses.
 DENSE_WIDTH = 512
-# Slots for text that has no position, and for text whose position no centre has weight in.
-UNSEEN, RARE = -1, -2
+# Squared distances that differ by less than this, relative to a row's norm, count as equal.
+ROUNDING_NOISE = 1e-12
+_PIECE_ROWS = 256
+
+# A column's index among the numbers and None, or its index among the texts and one category.
+Feature = tuple[int, str | None]
+
+
+class Piece(NamedTuple):
+    """Consecutive rows of a block as a dense matrix over some of its features."""
+
+    rows: slice
+    columns: slice | np.ndarray
+    matrix: np.ndarray
+    norms: np.ndarray
+
+    @property
+    def noise(self) -> np.ndarray:
+        return ROUNDING_NOISE * (1 + self.norms)
+
+    def distances(self, others: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """The (other, row) squared distances. ``norms`` include the features that the block lacks."""
+        squared = others[:, self.columns] @ (-2 * self.matrix.T)
+        squared += norms[:, None]
+        squared += self.norms
+        squared[squared < self.noise] = 0.0
+        return squared
 
 
 @dataclass(frozen=True)
-class Vectors:
-    """Rows of ``width`` positions: scaled ``numbers`` first, then a 1 at each of the ``slots``.
+class Block:
+    """Weighted rows over ``features``: scaled ``numbers`` first, then a 1 at each of the ``slots``.
 
     ``keys`` are hashes of the rows' ids. Random choices derive from them, and so do not depend on
-    how the rows are partitioned or on whether a task is retried.
+    how the rows are divided into blocks or on whether a task is retried.
     """
 
     keys: np.ndarray
+    weights: np.ndarray
     numbers: np.ndarray
     slots: np.ndarray
-    width: int
-
-    def __len__(self) -> int:
-        return len(self.keys)
-
-    def __getitem__(self, rows: slice | np.ndarray) -> Vectors:
-        return Vectors(self.keys[rows], self.numbers[rows], self.slots[rows], self.width)
-
-    @staticmethod
-    def merge(parts: Sequence[Vectors]) -> Vectors:
-        """All rows of ``parts``, in the order of their keys."""
-        arrays = zip(*((part.keys, part.numbers, part.slots) for part in parts))
-        merged = Vectors(*map(np.concatenate, arrays), parts[0].width)
-        return merged[np.argsort(merged.keys)]
+    features: list[Feature]
+
+    @classmethod
+    def of(cls, vectors: pa.Table) -> Block:
+        """From prepared rows of one cohort, in which a text column is null throughout or nowhere."""
+        rows = len(vectors)
+        numbers, texts = (vectors[name].combine_chunks().flatten() for name in ("numbers", "texts"))
+        numbers = numbers.to_numpy().reshape(rows, len(numbers) // rows)
+        features, slots = [(source, None) for source in range(numbers.shape[1])], []
+        for source, places in enumerate(np.arange(len(texts)).reshape(rows, len(texts) // rows).T):
+            if len((column := texts.take(places).dictionary_encode()).dictionary):
+                slots.append(len(features) + column.indices.to_numpy())
+                features += [(source, category) for category in column.dictionary.to_pylist()]
+        slots = np.array(slots, np.min_scalar_type(len(features))).reshape(len(slots), rows).T.copy()
+        return cls(vectors["key"].to_numpy(), vectors["weight"].to_numpy(), numbers, slots, features)
 
     def to_bytes(self) -> bytes:
         """Packed with the numbers as indices into their distinct values: about a byte per cell."""
-        coded = pa.array(self.numbers.ravel()).dictionary_encode()
-        values = coded.dictionary.to_numpy()
-        codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(values)))
-        slots = self.slots.astype(np.min_scalar_type(-self.width))
-        return pickle.dumps((self.keys, values, codes.reshape(self.numbers.shape), slots, self.width))
-
-    @staticmethod
-    def from_bytes(packed: bytes) -> Vectors:
-        keys, values, codes, slots, width = pickle.loads(packed)
-        return Vectors(keys, values.take(codes), slots, width)
-
-    def draws(self, seed: int) -> np.ndarray:
-        """A uniform number in [0, 1) per row, from the SplitMix64 finalizer."""
-        mixed = self.keys.view(np.uint64) + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)
+        cells = np.column_stack([self.weights, self.numbers])
+        coded = pa.array(cells.ravel()).dictionary_encode()
+        codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary))).reshape(cells.shape)
+        return pickle.dumps((self.keys, coded.dictionary.to_numpy(), codes, self.slots, self.features))
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> Block:
+        keys, values, codes, slots, features = pickle.loads(packed)
+        return cls(keys, values.take(codes[:, 0]), values.take(codes[:, 1:]), slots, features)
+
+    def pieces(self) -> Iterator[Piece]:
+        numeric = self.numbers.shape[1]
+        for start in range(0, len(self.keys), _PIECE_ROWS):
+            rows = slice(start, start + _PIECE_ROWS)
+            numbers, slots, columns, width = self.numbers[rows], self.slots[rows], slice(None), len(self.features)
+            if width > DENSE_WIDTH:
+                columns = np.union1d(np.arange(numeric), slots)
+                slots, width = np.searchsorted(columns, slots), len(columns)
+            matrix = np.zeros((len(numbers), width))
+            matrix[:, :numeric] = numbers
+            np.put_along_axis(matrix, slots, 1.0, axis=1)
+            yield Piece(rows, columns, matrix, squared_norms(numbers) + slots.shape[1])
+
+    def draws(self, rows: slice, lots: np.ndarray) -> np.ndarray:
+        """A uniform number in (0, 1) for each of the ``lots`` and each row, by the SplitMix64 finalizer."""
+        mixed = self.keys[rows].view(np.uint64) + lots[..., None].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
         mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-        return (mixed >> 11) / 2.0**53
-
-    def squared_norms(self) -> np.ndarray:
-        return squared_norms(self.numbers) + (self.slots != UNSEEN).sum(axis=1)
-
-    def used_positions(self, most: int | None = None) -> np.ndarray:
-        """The numeric positions and the slots in use, or only the ``most`` commonest of those."""
-        slots, uses = np.unique(self.slots[self.slots >= 0], return_counts=True)
-        commonest = slots[np.argsort(-uses, kind="stable")[:most]]
-        return np.union1d(np.arange(max(1, self.numbers.shape[1])), commonest)
-
-    def matrix(self, positions: np.ndarray) -> np.ndarray:
-        """The rows as a dense matrix over ``positions``, which start with all numeric ones."""
-        # Slots outside the positions, UNSEEN and RARE included, land in a spare last column.
-        column_of = np.full(self.width + 2, len(positions), dtype=np.int32)
-        column_of[positions] = np.arange(len(positions))
-        dense = np.zeros((len(self), len(positions) + 1))
-        dense[:, : self.numbers.shape[1]] = self.numbers
-        row_starts = np.arange(0, dense.size, dense.shape[1])[:, None]
-        dense.ravel()[row_starts + column_of.take(self.slots)] = 1.0
+        return ((mixed >> 12).view(np.int64) + 0.5) / 2.0**52
+
+    def points(self, rows: np.ndarray, notes: np.ndarray) -> np.ndarray:
+        """Records of some rows that any block of the cohort can read, each with a few ``notes``."""
+        fields = {
+            "notes": notes,
+            "numbers": self.numbers[rows],
+            "features": self._feature_array[self.slots[rows]],
+            "norm": squared_norms(self.numbers[rows]) + self.slots.shape[1],
+        }
+        points = np.empty(rows.shape, [(name, held.dtype, held.shape[rows.ndim :]) for name, held in fields.items()])
+        for name, held in fields.items():
+            points[name] = held
+        return points
+
+    def spread(self, points: np.ndarray) -> np.ndarray:
+        """``points`` as a dense matrix over this block's features."""
+        # Features that the block lacks land in a spare last column.
+        dense = np.zeros((len(points), len(self.features) + 1))
+        dense[:, : self.numbers.shape[1]] = points["numbers"]
+        slots = np.array([self._slot_of.get(feature, -1) for feature in points["features"].flat], int)
+        np.put_along_axis(dense, slots.reshape(points["features"].shape), 1.0, axis=1)
         return dense[:, :-1]
 
-    def pieces(self) -> Iterator[tuple[Vectors, np.ndarray]]:
-        """Consecutive runs of rows, each with positions over which its matrix is small."""
-        narrow = self.width <= DENSE_WIDTH
-        step = 1024 if narrow else 256
-        for start in range(0, len(self), step):
-            piece = self[start : start + step]
-            yield piece, np.arange(self.width) if narrow else piece.used_positions()
+    @cached_property
+    def _feature_array(self) -> np.ndarray:
+        return np.fromiter(self.features, object, len(self.features))
+
+    @cached_property
+    def _slot_of(self) -> dict[Feature, int]:
+        return {feature: slot for slot, feature in enumerate(self.features)}
 
 
 def squared_norms(rows: np.ndarray) -> np.ndarray:

@@ -24,10 +24,8 @@ GROUP_ROWS = Limit("spark.cohortwise.groupRows", 100_000)
 SUMMARY_ROWS = Limit("spark.cohortwise.summaryRows", 50_000)
 # Lookup tables measured at up to this size are broadcast; larger ones are shuffled.
 BROADCAST_BYTES = Limit("spark.cohortwise.broadcastBytes", 32 * 2**20)
-# One of many cohorts is clustered by a single task up to this size, and by all tasks above it.
-TASK_COHORT_ROWS = Limit("spark.cohortwise.taskCohortRows", 25_000)
-# Vector positions, the commonest of a cohort, in which its k-means centres may differ from 0.
-CENTRE_POSITIONS = Limit("spark.cohortwise.centrePositions", 50_000)
+# Rows, or features if those are more, in one of the blocks that a cohort is clustered in.
+BLOCK_ROWS = Limit("spark.cohortwise.blockRows", 25_000)
 # Rows of configuration that every task needs in full: prototypes, rules, fuzzy sets.
 MODEL_ROWS = Limit("spark.cohortwise.modelRows", 1_000_000)
 # Files that a stream takes into one micro-batch.

@@ -180,16 +180,6 @@ class OrderedGroups:
         return replace(self, frame=frame.drop("_cuts"), cuts=cuts)
 
 
-def has_large_group(frame: DataFrame, key: str) -> bool:
-    """Whether some ``key`` seems to have more rows than one task should take, going by a sample."""
-    most = GROUP_ROWS.get(frame.sparkSession)
-    if frame.count() <= most:
-        return False
-    share = min(1.0, SAMPLE_PER_SLICE / most)
-    sampled = frame.select(key).sample(share, seed=0).groupBy(key).count()
-    return not sampled.where(f"count > {share * most}").isEmpty()
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null as a value of its own, keeping the left side's key columns."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -211,7 +201,12 @@ def salted_join(
 
 
 def lookup(
-    frame: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
+    frame: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join a table that is usually small, null keys included.
 
@@ -220,7 +215,7 @@ def lookup(
     """
     if _measure_bytes(table) <= BROADCAST_BYTES.get(table.sparkSession):
         return join_null_safe(frame, F.broadcast(table), keys, how)
-    return OrderedGroups.of(frame, keys, [row_id]).join(table, how, null_safe=True).rows()
+    return OrderedGroups.of(frame, keys, [row_id], like).join(table, how, null_safe=True).rows()
 
 
 def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

@@ -1,27 +1,19 @@
-"""Euclidean k-means with restarts, for many values of k and many cohorts in shared passes.
+"""The passes of Euclidean k-means with restarts.
 
-MLlib fits one start of one k at a time, so twenty starts of seven would take thousands of scans.
-Instead:
-
-1. Each start is seeded and iterated on a weighted sample, the starts running as parallel tasks.
-2. One pass measures the inertia of every start on all rows, and the lowest is kept.
-3. That start is iterated on all rows until it settles. One pass serves every k and cohort.
+MLlib fits one start of one k at a time, so twenty starts of seven would take thousands of scans. Here
+every start is seeded and iterated on all rows, and all unsettled starts of all k share each pass.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import batched
 
 import numpy as np
 
-from cohortwise.functions.centres import iterate_starts, member_totals, nearest, seed_rows, start_inertias
-from cohortwise.functions.vectors import DENSE_WIDTH, Vectors, squared_norms
-from cohortwise.operators.matrix import Matrix
+from cohortwise.functions.centres import Centres, Contest, Report, Sums, set_starts, tally
+from cohortwise.functions.vectors import ROUNDING_NOISE, Block
+from cohortwise.operators.passes import Outcome, Step
+from cohortwise.operators.silhouette import Scoring
 
 MAX_K = 8
 MAX_ITERATIONS = 300
@@ -29,11 +21,6 @@ MAX_ITERATIONS = 300
 MOVEMENT_TOLERANCE = 1e-4
 # Rows tried as each further seed; the one that lowers the inertia most is taken.
 SEED_CANDIDATES = 4
-# Rows drawn, in expectation, as candidates for a centre that has lost all its members.
-RESEED_CANDIDATES = 32
-
-# Cohort, then k, to the centres.
-CentreSets = Mapping[int, Mapping[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -43,211 +30,161 @@ class Search:
     seed: int = 42
     starts: int = 20
     max_iterations: int = MAX_ITERATIONS
-    # Starts are iterated on about this many rows, which are all rows in a smaller cohort.
-    sample_rows: int = 4096
-    # Passes over all rows end when moving the centres would lower the inertia by a smaller share.
-    least_gain: float = 1e-5
-
+    # A start has settled when moving its centres lowers its inertia by less than this share.
+    least_gain: float = 1e-4
+    # The start that leads for its k goes on until the share is this small.
+    least_leading_gain: float = 1e-5
 
-@dataclass(frozen=True)
-class Clustering:
-    """Centres with the number, mean and summed squared distance of the rows nearest to each."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    costs: np.ndarray
+    def most_centres(self, k: int | None) -> int:
+        return self.starts * (k or sum(range(2, MAX_K + 1)))
 
-    @property
-    def inertia(self) -> float:
-        return float(self.costs.sum())
+    def begin(self, k: int | None, size: int, width: int) -> Step:
+        """Fit ``k`` centres, or without it every candidate number, of which the silhouette picks one.
 
-    @cached_property
-    def mean_norms(self) -> np.ndarray:
-        return squared_norms(self.means)
+        A cohort with fewer distinct vectors than k gets fewer centres.
+        """
+        return _Seeding(self, np.array([k] if k else candidate_ks(size)), comparing=k is None)
 
-    @cached_property
-    def gains(self) -> np.ndarray:
-        """Per cluster, how much less its cost would be if measured to its mean."""
-        return self.sizes * squared_norms(self.means - self.centres)
 
-    @property
-    def inertia_about_means(self) -> float:
-        return max(0.0, self.inertia - float(self.gains.sum()))
+def candidate_ks(rows: int) -> range:
+    """The numbers of clusters worth comparing; a silhouette needs fewer clusters than rows."""
+    return range(2, min(MAX_K, rows - 1) + 1)
 
-    @property
-    def mean_variance(self) -> float:
-        """The population variance of the rows, averaged over the vector positions."""
-        rows = self.sizes.sum()
-        between = self.sizes @ squared_norms(self.means - self.sizes @ self.means / rows)
-        return float((self.inertia_about_means + between) / rows / self.centres.shape[1])
 
-    def occupied(self) -> Clustering:
-        """Without the centres that have no members."""
-        kept = self.sizes > 0
-        return Clustering(self.centres[kept], self.sizes[kept], self.means[kept], self.costs[kept])
+def _first_least(inertias: np.ndarray) -> np.ndarray:
+    """Per row, the first of the least values, counting those as equal that differ only by rounding."""
+    return (inertias <= inertias.min(axis=1, keepdims=True) * (1 + 1e-9)).argmax(axis=1)
 
 
-Clusterings = dict[int, dict[int, Clustering]]
+def _gains(report: Report, means: Centres) -> np.ndarray:
+    """Per centre, how much less its members' squared distances would be if measured to their mean."""
+    sizes, costs, norms = report.totals
+    gains = costs - (norms - sizes * means.norms)
+    return np.where(gains > ROUNDING_NOISE * (sizes + norms), gains, 0.0)
 
 
-def candidate_ks(rows: int) -> range:
-    """The numbers of clusters worth comparing; a silhouette needs fewer clusters than rows."""
-    return range(2, min(MAX_K, rows - 1) + 1)
-
+@dataclass(frozen=True)
+class _Seeding:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), with one pass for each seed of all starts.
 
-def measure(matrix: Matrix, centre_sets: CentreSets) -> Clusterings:
-    """Assign all rows under every set of centres, in one pass."""
-    arguments = {cohort: (list(sets.values()),) for cohort, sets in centre_sets.items()}
-    measured = defaultdict(dict)
-    for cohort, flat in matrix.total(member_totals, arguments).items():
-        totals = flat.reshape(sum(map(len, centre_sets[cohort].values())), -1)
-        for k, centres in centre_sets[cohort].items():
-            own, totals = np.split(totals, [len(centres)])
-            sizes = own[:, -2:-1]
-            means = np.divide(own[:, :-2], sizes, out=centres.copy(), where=sizes > 0)
-            measured[cohort][k] = Clustering(centres, sizes[:, 0], means, own[:, -1])
-    return dict(measured)
-
-
-def fit(matrix: Matrix, ks: Mapping[int, Sequence[int]], search: Search = Search()) -> Clusterings:
-    """Fit each cohort's ``ks``. A cohort with fewer distinct vectors than k gets fewer centres."""
-    pending = _lowest_inertia(matrix, _run_starts(matrix, ks, search))
-    settled = {cohort: {} for cohort in pending}
-    for _ in range(search.max_iterations):
-        measured, pending = measure(matrix, pending), defaultdict(dict)
-        for cohort, clusterings in measured.items():
-            for k, clustering in clusterings.items():
-                settled[cohort][k] = clustering.occupied()
-                if clustering.inertia == 0:
-                    continue
-                if not clustering.sizes.all():
-                    pending[cohort][k] = _reseed(matrix, cohort, clustering, search.seed)
-                elif clustering.gains.sum() > search.least_gain * clustering.inertia:
-                    pending[cohort][k] = clustering.means
-        if not pending:
-            break
-    return settled
-
-
-def fit_on_sample(matrix: Matrix, k: int, search: Search) -> np.ndarray:
-    """The centres of the start that does best on cohort 0's sample, from a single pass."""
-    starts = _run_starts(matrix, {0: [k]}, search)[0][k]
-    return starts.full_centres(starts.sample_inertias.argmin())
-
-
-def lloyd_step(matrix: Matrix, centres: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Move cohort 0's centres to their members' means, and tell whether they are now at rest.
-
-    A centre without members stays where it is.
+    A pass measures the ``candidates`` and, for whichever of them will be taken, draws the next ones. To
+    draw a row in proportion to its squared distance, that is divided by an exponential variate and the
+    greatest quotient wins. A start's first k seeds are its seeding for k clusters.
     """
-    clustering = measure(matrix, {0: {len(centres): centres}})[0][len(centres)]
-    movement = squared_norms(clustering.means - centres).sum()
-    return clustering.means, bool(movement <= MOVEMENT_TOLERANCE * clustering.mean_variance)
 
+    search: Search
+    ks: np.ndarray
+    comparing: bool
+    seeds: np.ndarray | None = None
+    candidates: np.ndarray | None = None
+    needs = np.empty(0, np.int64)
+
+    def visit(self, block: Block, sums: Sums) -> Report:
+        starts, contest, inertias = self.search.starts, Contest(block), 0.0
+        turn, draws = (0, 1) if self.seeds is None else (self.seeds.shape[1] + 1, SEED_CANDIDATES)
+        lots = np.random.default_rng([self.search.seed, turn]).integers(2**62, size=(starts, 1, draws))
+        if turn:
+            points = np.hstack([self.seeds, self.candidates]).ravel()
+            matrix = block.spread(points)
+        for piece in block.pieces():
+            chances = block.weights[None, None, piece.rows]
+            if turn:
+                squared = piece.distances(matrix, points["norm"]).reshape(starts, -1, len(piece.norms))
+                to_seeds = squared[:, : turn - 1].min(axis=1, keepdims=True, initial=np.inf)
+                chances = chances * np.minimum(squared[:, turn - 1 :], to_seeds)
+                inertias = inertias + chances.sum(axis=2)
+            contest.offer(piece, chances[:, :, None] / -np.log(block.draws(piece.rows, lots)))
+        return Report(inertias, winners=contest.winners())
+
+    def advance(self, report: Report, fresh: Centres) -> Step:
+        if self.seeds is None:
+            return replace(self, seeds=report.winners[:, 0, :0], candidates=report.winners[:, 0])
+        starts, best = np.arange(self.search.starts), _first_least(report.totals)
+        seeds = np.hstack([self.seeds, self.candidates[starts, best, None]])
+        if seeds.shape[1] < self.ks.max():
+            return replace(self, seeds=seeds, candidates=report.winners[starts, best])
+        places = np.arange(seeds.size).reshape(seeds.shape)
+        centres = Centres.at_points(seeds.ravel())[np.concatenate([places[:, :k].ravel() for k in self.ks])]
+        ks = np.repeat(self.ks, len(starts))
+        moving, occupied = np.ones(len(ks), bool), np.ones(len(centres), bool)
+        return _Iterating(self.search, self.comparing, ks, centres, occupied, np.zeros(len(ks)), moving)
 
-def absorb(
-    matrix: Matrix, centres: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A mini-batch update (Sculley, 2010) of weighted centres by the rows of cohort 0.
 
-    Returns the new centres, their new weights and the number of rows that each took in.
-    """
-    batch = measure(matrix, {0: {len(centres): centres}})[0][len(centres)]
-    weights = weights + batch.sizes
-    pull = np.divide(batch.sizes, weights, out=np.zeros(len(centres)), where=weights > 0)
-    return centres + pull[:, None] * (batch.means - centres), weights, batch.sizes
+@dataclass(frozen=True)
+class _Iterating:
+    """Lloyd's iterations. The starts follow each other by k, and their centres in the same order."""
+
+    search: Search
+    comparing: bool
+    ks: np.ndarray
+    centres: Centres
+    occupied: np.ndarray
+    # Infinite for a start that has settled behind another.
+    inertias: np.ndarray
+    moving: np.ndarray
+    iterations: int = 0
+
+    @property
+    def needs(self) -> np.ndarray:
+        return self.centres.ids[np.repeat(np.isfinite(self.inertias), self.ks)]
+
+    def visit(self, block: Block, sums: Sums) -> Report:
+        return tally(block, sums, self.centres[np.repeat(self.moving, self.ks)], self.ks[self.moving])
+
+    def advance(self, report: Report, fresh: Centres) -> Step | Outcome:
+        search, (sizes, costs, _) = self.search, report.totals
+        moved, firsts = np.repeat(self.moving, self.ks), set_starts(self.ks[self.moving])
+        means = fresh.divided(sizes)
+        centres, occupied = self.centres.replacing(moved, means), self.occupied.copy()
+        inertias, gains = self.inertias.copy(), np.zeros(len(self.ks))
+        occupied[moved] = sizes > 0
+        inertias[self.moving], gains[self.moving] = np.add.reduceat([costs, _gains(report, means)], firsts, axis=1)
+
+        leads = (np.arange(search.starts) == _first_least(inertias.reshape(-1, search.starts))[:, None]).ravel()
+        has_vacancy = self.moving & (inertias > 0) & ~np.logical_and.reduceat(occupied, set_starts(self.ks))
+        moving = has_vacancy | (gains > np.where(leads, search.least_leading_gain, search.least_gain) * inertias)
+        if not moving.any() or self.iterations + 1 == search.max_iterations:
+            best = centres[np.repeat(leads, self.ks) & occupied]
+            counts = np.add.reduceat(occupied, set_starts(self.ks), dtype=int)[leads]
+            return Scoring(best, counts, self.ks[leads]) if self.comparing else Outcome(best)
+
+        # One centre without members moves onto the row that lies farthest from the others.
+        vacant = np.flatnonzero(~occupied)
+        first_vacant = vacant[np.searchsorted(vacant, set_starts(self.ks)[has_vacancy])]
+        centres = centres.replacing(first_vacant, Centres.at_points(report.winners[has_vacancy[self.moving]]))
+        inertias[~(moving | leads)] = np.inf
+        return _Iterating(search, self.comparing, self.ks, centres, occupied, inertias, moving, self.iterations + 1)
 
 
 @dataclass(frozen=True)
-class _Starts:
-    """Where the starts for one k ended, over the ``positions`` that are common in the sample."""
+class Refining:
+    """Lloyd's iterations from given centres, until they are at rest or ``allowed`` are done.
 
-    centres: np.ndarray
-    sample_inertias: np.ndarray
-    positions: np.ndarray
+    A centre without members stays where it is. The facts are ``iterations`` and ``at_rest``.
+    """
+
+    centres: Centres
+    allowed: int
+    size: int
     width: int
+    iterations: int = 0
 
-    @staticmethod
-    def merge(parts: Sequence[_Starts]) -> _Starts:
-        """The starts of several tasks; those that reached the same optimum are kept only once."""
-        centres = np.concatenate([part.centres for part in parts])
-        inertias = np.concatenate([part.sample_inertias for part in parts])
-        distinct = np.unique(np.log1p(inertias.clip(0)).round(5), return_index=True)[1]
-        return replace(parts[0], centres=centres[distinct], sample_inertias=inertias[distinct])
-
-    def full_centres(self, start: int) -> np.ndarray:
-        centres = np.zeros((self.centres.shape[1], self.width))
-        centres[:, self.positions] = self.centres[start]
-        return centres
-
-
-def _run_starts(
-    matrix: Matrix, ks: Mapping[int, Sequence[int]], search: Search
-) -> dict[int, dict[int, _Starts]]:
-    tasks_per_cohort = min(search.starts, math.ceil(matrix.cores / len(ks)))
-    shares = np.array_split(np.arange(search.starts), tasks_per_cohort)
-    sampling = {cohort: (matrix.sizes[cohort], search) for cohort in ks}
-    tasks = [(cohort, *sampling[cohort], ks[cohort], share) for cohort in ks for share in shares]
-    results = batched(matrix.map_picked(_in_sample, sampling, _starts_on_sample, tasks), len(shares))
-    return {
-        cohort: {k: _Starts.merge([part[k] for part in parts]) for k in ks[cohort]}
-        for cohort, parts in zip(ks, results)
-    }
-
-
-def _sampling_chances(vectors: Vectors, rows: int, search: Search) -> np.ndarray:
-    """A lightweight coreset (Bachem et al., 2018): far-out rows are likelier, and weigh less."""
-    if rows <= search.sample_rows:
-        return np.ones(len(vectors))
-    # Standardized columns make the mean of this at most 1, without a pass to measure it.
-    numeric = vectors.numbers.shape[1]
-    far_out = squared_norms(vectors.numbers) / numeric if numeric else np.ones(len(vectors))
-    return np.minimum(1.0, search.sample_rows / rows * (1 + far_out) / 2)
-
-
-def _in_sample(vectors: Vectors, rows: int, search: Search) -> np.ndarray:
-    return vectors.draws(search.seed) < _sampling_chances(vectors, rows, search)
-
-
-def _starts_on_sample(
-    sample: Vectors, rows: int, search: Search, ks: Sequence[int], share: np.ndarray
-) -> dict[int, _Starts]:
-    """Run the starts numbered in ``share``. Single precision is ample, as full passes follow."""
-    positions = sample.used_positions(most=DENSE_WIDTH)
-    points = sample.matrix(positions).astype(np.float32)
-    weights = (1 / _sampling_chances(sample, rows, search)).astype(np.float32)
-    random = np.random.default_rng([search.seed, int(sample.keys[0]) % 2**32])
-    seeds = seed_rows(points, weights, random.random((search.starts, max(ks), SEED_CANDIDATES))[share])
-    stopping = (search.max_iterations, MOVEMENT_TOLERANCE * points.var(axis=0).mean())
-    return {
-        k: _Starts(*iterate_starts(points, weights, seeds[:, :k], *stopping), positions, sample.width)
-        for k in ks
-    }
-
-
-def _lowest_inertia(matrix: Matrix, ended: Mapping[int, Mapping[int, _Starts]]) -> CentreSets:
-    arguments = {
-        cohort: (next(iter(fits.values())).positions, [starts.centres for starts in fits.values()])
-        for cohort, fits in ended.items()
-    }
-    best = defaultdict(dict)
-    for cohort, inertias in matrix.total(start_inertias, arguments).items():
-        for k, starts in ended[cohort].items():
-            own, inertias = np.split(inertias, [len(starts.centres)])
-            best[cohort][k] = starts.full_centres(own.argmin())
-    return best
-
-
-def _reseed(matrix: Matrix, cohort: int, clustering: Clustering, seed: int) -> np.ndarray:
-    """Move one centre without members onto a row that lies far from all centres."""
-    drawn = matrix.pick(_far_from_centres, {cohort: (clustering, seed)})[cohort]
-    farthest = drawn[np.argsort(-nearest(drawn, clustering.centres)[1])[:1]]
-    centres = clustering.centres.copy()
-    centres[clustering.sizes.argmin()] = farthest.matrix(np.arange(farthest.width))[0]
-    return centres
-
-
-def _far_from_centres(vectors: Vectors, clustering: Clustering, seed: int) -> np.ndarray:
-    shares = nearest(vectors, clustering.centres)[1] / clustering.inertia
-    return vectors.draws(seed + 1) < RESEED_CANDIDATES * shares
+    @property
+    def needs(self) -> np.ndarray:
+        return self.centres.ids
+
+    def visit(self, block: Block, sums: Sums) -> Report:
+        # A second set of one centre takes in every row, which gives the cohort's variance.
+        k = len(self.centres)
+        return tally(block, sums, self.centres[np.arange(k + 1) % k], np.array([k, 1]))
+
+    def advance(self, report: Report, fresh: Centres) -> Step | Outcome:
+        sizes, _, norms = report.totals
+        means, moved = fresh.divided(sizes), np.flatnonzero(sizes[:-1])
+        movement = (_gains(report, means)[moved] / sizes[moved]).sum()
+        variance = max(norms[-1] / self.size - means.norms[-1], 0.0) / max(self.width, 1)
+        after = replace(self, centres=self.centres.replacing(moved, means[moved]), iterations=self.iterations + 1)
+        at_rest = bool(movement <= MOVEMENT_TOLERANCE * variance)
+        if at_rest or after.iterations == self.allowed:
+            return Outcome(after.centres, {"iterations": after.iterations, "at_rest": at_rest})
+        return after

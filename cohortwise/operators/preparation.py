@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortwise.functions.encoding import POSITION_SCHEMA, Encoder, Position, fit_positions
-from cohortwise.functions.sql import count_true, double, extend, fan_out, identifier, named, text
-from cohortwise.functions.vectors import UNSEEN
-from cohortwise.limits import CENTRE_POSITIONS, MODEL_ROWS, collect_if_small, collect_model
-from cohortwise.operators.groups import OrderedGroups
+from cohortwise.functions.encoding import POSITION_SCHEMA, Position, fit_positions
+from cohortwise.functions.sql import count_true, double, extend, fan_out, identifier, named, text, text_array
+from cohortwise.limits import collect_if_small
+from cohortwise.operators.groups import OrderedGroups, lookup
 from cohortwise.operators.profile import Layout, summarize, value_counts
 from cohortwise.workspace import local_table, materialize
 
@@ -21,70 +20,76 @@ from cohortwise.workspace import local_table, materialize
 NOT_FEATURES = ("student_id", "g3")
 # A column's commonest categories, up to this many, are looked up in the plan itself.
 INLINE_CATEGORIES = 128
+# The slot of a text that has no position.
+UNSEEN = -1
 
 
 def feature_layout(students: DataFrame) -> Layout:
     return Layout.of(students, without=NOT_FEATURES)
 
 
-def position_table(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``fit_positions`` for each group, for value counts that are too many to collect."""
-    counts = materialize(counts)
+def _standardized(value: str, mean: str, deviation: str) -> str:
+    # Halving first keeps the difference of two huge values finite, and changes no other.
+    return f"({value} / 2 - {mean} / 2) / coalesce(nullif({deviation}, 0D), 1D) * 2"
+
+
+def _column_table(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each group's columns that have any value: how to fill them, and how to scale or count them."""
     column = [*keys, "is_text", "source"]
-    profile = materialize(summarize(counts, column).where("non_null > 0"))
+    # Dividing by a power of two loses nothing, and keeps the squares of huge values finite.
+    unit = "pow(2D, greatest(floor(log2(max(abs(number)))) - 1, -1000))"
+    units = materialize(counts.groupBy(*column).agg(*named(unit=unit)))
+    shrunk = extend(lookup(counts, units, column, "hash(number, text)"), number="number / unit")
+    profile = summarize(shrunk, [*column, "unit"]).where("non_null > 0")
 
     # Filling adds null_count copies of the median to values of known mean and deviation.
     filled_share = "null_count / (non_null + null_count)"
     within = "coalesce(std * std, 0) * (non_null - 1) / (non_null + null_count)"
     between = f"(p50 - mean) * (p50 - mean) * {filled_share} * (1 - {filled_share})"
-    numbers = profile.where("NOT is_text").select(
-        *column,
-        *named(
-            fill_number="p50",
-            mean=f"mean + (p50 - mean) * {filled_share}",
-            deviation=f"sqrt({within} + {between})",
-        ),
+    scales = named(
+        fill_number="p50 * unit",
+        mean=f"(mean + (p50 - mean) * {filled_share}) * unit",
+        deviation=f"sqrt({within} + {between}) * unit",
     )
+    return profile.select(*column, *scales, "top", "distinct_values")
+
+
+def position_table(counts: DataFrame) -> DataFrame:
+    """``fit_positions`` for value counts that are too many to collect."""
+    counts, column = materialize(counts), ["is_text", "source"]
+    columns = materialize(_column_table(counts, []))
     categories = (
         OrderedGroups.of(counts.where("text IS NOT NULL"), column, ["text"])
-        .join(profile.select(*column, "top"))
+        .join(columns.select(*column, "top"))
         .rows()
         .select(*column, *named(category="text", is_fill="text = top", category_count="n"))
     )
-    positions = numbers.unionByName(categories, allowMissingColumns=True)
-    numbered = OrderedGroups.of(positions, keys, ["is_text", "source", "category"]).running(no="1")
-    return extend(numbered.rows(), feature_no="int(no - 1)").select(*keys, *Position._fields)
+    positions = columns.where("NOT is_text").unionByName(categories, allowMissingColumns=True)
+    numbered = OrderedGroups.of(positions, [], [*column, "category"]).running(no="1")
+    return extend(numbered.rows(), feature_no="int(no - 1)").select(*Position._fields)
 
 
-def fit_encoders(
-    records: DataFrame, cohorts: Collection[int], centres: DataFrame | None = None
-) -> dict[int, Encoder]:
-    """An encoder for each of the few ``cohorts`` in the ``cohort`` column of ``records``.
+def prepare_groups(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fill and scale the ``numbers`` and ``texts`` of each ``cohort`` by its own statistics.
 
-    ``centres`` are records that will serve as centres, so their texts keep a position however rare.
+    Returns the records with their cohort's ``size`` and ``width``, and a table of just those.
     """
-    counts = value_counts(records, ["cohort"])
-    per_cohort, rare = defaultdict(list), defaultdict(list)
-    if (rows := collect_if_small(counts)) is not None:
-        for row in rows:
-            per_cohort[row.cohort].append(row)
-        return {cohort: Encoder(fit_positions(per_cohort[cohort])) for cohort in cohorts}
-
-    spark = records.sparkSession
-    most = min(CENTRE_POSITIONS.get(spark), MODEL_ROWS.get(spark) // (2 * len(cohorts)))
-    positions = materialize(position_table(counts, ["cohort"]))
-    ranked = OrderedGroups.of(positions, ["cohort"], ["-category_count", "feature_no"]).running(place="1")
-    ranked = extend(ranked.rows(), is_rare=f"place > {most} AND is_text AND NOT is_fill")
-    if centres is not None:
-        held = centres.selectExpr("posexplode(texts) AS (source, category)", "true AS is_held").distinct()
-        ranked = ranked.join(held, ["source", "category"], "left")
-        ranked = extend(ranked, is_rare="is_rare AND is_held IS NULL")
-    kept = ranked.where("NOT is_rare").select(*positions.columns)
-    for cohort, *position in collect_model(kept, "vector positions"):
-        per_cohort[cohort].append(Position(*position))
-    for cohort, source, categories in ranked.where("is_rare").groupBy("cohort", "source").count().collect():
-        rare[cohort].append((source, categories))
-    return {cohort: Encoder(per_cohort[cohort], rare[cohort]) for cohort in cohorts}
+    columns = _column_table(materialize(value_counts(records, ["cohort"])), ["cohort"]).groupBy("cohort")
+    scale = "struct(source, struct(fill_number, mean, deviation))"
+    fitted = named(
+        width="sum(if(is_text, distinct_values, 1))",
+        scales=f"map_from_entries(collect_list({scale}) FILTER (WHERE NOT is_text))",
+        fills="map_from_entries(collect_list(struct(source, top)) FILTER (WHERE is_text))",
+    )
+    cohorts = records.groupBy("cohort").agg(*named(size="count(*)")).join(columns.agg(*fitted), "cohort", "left")
+    cohorts = materialize(cohorts.fillna({"width": 0}))
+    scaled = _standardized("coalesce(number, scales[at].fill_number)", "scales[at].mean", "scales[at].deviation")
+    prepared = extend(
+        lookup(records, cohorts, ["cohort"], "key", "inner"),
+        numbers=f"transform(numbers, (number, at) -> coalesce({scaled}, 0D))",
+        texts="transform(texts, (text, at) -> coalesce(text, fills[at]))",
+    )
+    return prepared.drop("scales", "fills"), cohorts.select("cohort", "size", "width")
 
 
 @dataclass(frozen=True)
@@ -103,11 +108,20 @@ class Preparation:
     @classmethod
     def fit(cls, students: DataFrame, layout: Layout | None = None) -> Preparation:
         layout = layout or feature_layout(students)
-        counts = value_counts(layout.records(students))
+        return cls._from_counts(value_counts(layout.records(students)), layout)
+
+    @classmethod
+    def from_profile_counts(cls, counts: DataFrame, layout: Layout) -> Preparation:
+        """Fit from the ``value_counts`` of a ``layout`` that may hold columns which are no features."""
+        is_feature = f"NOT array_contains({text_array(NOT_FEATURES)}, lower({layout.column_name}))"
+        return cls._from_counts(counts.where(is_feature), layout)
+
+    @classmethod
+    def _from_counts(cls, counts: DataFrame, layout: Layout) -> Preparation:
         if (rows := collect_if_small(counts)) is None:
-            positions = materialize(position_table(counts, []))
+            positions = materialize(position_table(counts))
         else:
-            positions = local_table(students.sparkSession, fit_positions(rows), POSITION_SCHEMA)
+            positions = local_table(counts.sparkSession, fit_positions(rows), POSITION_SCHEMA)
         details = Position._fields[Position._fields.index("fill_number") :]
         name = f"{layout.column_name} AS column_name"
         return cls.from_positions(positions.selectExpr("feature_no", name, *details))
@@ -117,9 +131,8 @@ class Preparation:
         # One category more than is inlined tells that the column has rarer ones.
         most = INLINE_CATEGORIES + 1
         if (rows := collect_if_small(positions)) is None:
-            window = "PARTITION BY column_name ORDER BY category_count DESC, feature_no"
-            ranked = extend(positions, place=f"row_number() OVER ({window})")
-            rows = ranked.where(f"place <= {most}").collect()
+            ranked = OrderedGroups.of(positions, ["column_name"], ["-category_count", "feature_no"])
+            rows = ranked.running(place="1").rows().where(f"place <= {most}").collect()
         numeric, categories = {}, defaultdict(list)
         for row in sorted(rows, key=lambda row: row.feature_no):
             if row.category is None:
@@ -142,46 +155,73 @@ class Preparation:
         """The column that ``encode`` adds for each text column."""
         return {name: f"_slot{index}" for index, name in enumerate(self.categories)}
 
+    def is_wide(self, name: str) -> bool:
+        """Whether a text column has more categories than are held locally."""
+        return len(self.categories[name]) > INLINE_CATEGORIES
+
     def impute(self, frame: DataFrame) -> DataFrame:
         """Fill gaps with the median or the commonest text, and count them in ``filled_count``."""
+        values = [*self.layout.number_values(frame), *self.layout.text_values()]
+        gaps = count_true(f"isnull({value})" for value in values)
+        return extend(frame, **{"filled_count": gaps} | self._filled(frame))
+
+    def _filled(self, frame: DataFrame) -> dict[str, str]:
         layout = self.layout
         values = [*layout.number_values(frame), *layout.text_values()]
         fills = [double(row.fill_number) for row in self.numeric.values()]
         fills += [text(rows[0].category) for rows in self.categories.values()]
-        filled = {
-            name: f"coalesce({value}, {fill})"
-            for name, value, fill in zip(layout.columns, values, fills)
-        }
-        gaps = count_true(f"isnull({value})" for value in values)
-        return extend(frame, **filled, filled_count=gaps)
+        return {name: f"coalesce({value}, {fill})" for name, value, fill in zip(layout.columns, values, fills)}
 
-    def scaled(self, name: str) -> str:
-        """The SQL expression that standardizes an imputed numeric column."""
+    def scaled(self, name: str, value: str | None = None) -> str:
+        """The SQL expression that standardizes an imputed numeric column, or another ``value`` like it."""
         row = self.numeric[name]
-        return f"({identifier(name)} - {double(row.mean)}) / {double(row.deviation or 1.0)}"
+        return _standardized(value or identifier(name), double(row.mean), double(row.deviation))
 
     def encode(self, frame: DataFrame, row_id: str) -> DataFrame:
         """Impute, and add each text's vector position in ``slots``, or UNSEEN if it has none."""
-        frame = self.impute(frame)
-        inlined = {}
-        for name, slot in self.slots.items():
-            rows = self.categories[name][:INLINE_CATEGORIES]
-            entries = ", ".join(f"{text(row.category)}, {row.feature_no}" for row in rows)
-            inlined[slot] = f"coalesce(map({entries})[{identifier(name)}], {UNSEEN})"
-        frame = extend(frame, **inlined)
+        return self.impute(self._with_slots(frame, row_id))
+
+    def _with_slots(self, frame: DataFrame, row_id: str) -> DataFrame:
+        filled, inlined = self._filled(frame), {}
         for name, slot in self.slots.items():
-            if len(self.categories[name]) > INLINE_CATEGORIES:
-                frame = self._with_rare_slots(frame, name, slot, row_id)
-        return frame
-
-    def _with_rare_slots(self, frame: DataFrame, name: str, slot: str, row_id: str) -> DataFrame:
-        rare = self.positions.where(f"column_name = {text(name)}")
-        rare = rare.selectExpr("category AS _category", "feature_no AS _rare_slot")
-        # Rows with a common category join on their id instead, so no join key can be hot.
-        key = f"if({slot} = {UNSEEN}, {identifier(name)}, string({row_id}))"
-        joined = frame.join(rare, F.expr(f"{key} = _category"), "left")
-        found = f"if({slot} = {UNSEEN}, coalesce(_rare_slot, {UNSEEN}), {slot})"
-        return extend(joined, **{slot: found}).drop("_category", "_rare_slot")
+            if not self.is_wide(name):
+                entries = ", ".join(f"{text(row.category)}, {row.feature_no}" for row in self.categories[name])
+                inlined[slot] = f"coalesce(map({entries})[{filled[name]}], {UNSEEN})"
+        slotted = extend(frame, **inlined)
+        for name in filter(self.is_wide, self.categories):
+            known = self.positions.where(f"column_name = {text(name)}")
+            known = known.selectExpr("category AS _category", "feature_no AS _found")
+            # Any text may be common in this frame, however rare or unknown it was in the cohort.
+            rows, like = (extend(each, _category=filled[name]) for each in (slotted, frame))
+            found = lookup(rows, known, ["_category"], row_id, like=like)
+            slotted = extend(found, **{self.slots[name]: f"coalesce(_found, {UNSEEN})"}).drop("_category", "_found")
+        return slotted
+
+    def vectors(self, frame: DataFrame, row_id: str, keep: Sequence[str] = (), outsiders: bool = False) -> DataFrame:
+        """``row_id`` and ``keep`` as they are, the scaled ``numbers`` and the filled ``texts``.
+
+        ``outsiders`` are rows that the preparation was not fitted on. Their unseen texts become null.
+        """
+        filled = self._filled(frame)
+        numbers = [self.scaled(name, filled[name]) for name in self.numeric]
+        texts = [filled[name] for name in self.categories]
+        if outsiders:
+            frame = self._with_slots(frame, row_id)
+            texts = [f"if({slot} = {UNSEEN}, NULL, {filled[name]})" for name, slot in self.slots.items()]
+        return frame.selectExpr(
+            row_id,
+            *keep,
+            f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>) AS numbers",
+            f"CAST(array({', '.join(texts)}) AS ARRAY<STRING>) AS texts",
+        )
+
+    def value_at(self, feature_no: int) -> str:
+        """The SQL expression for one position of ``vectors``; 0 if there is no such position."""
+        if feature_no < len(self.numeric):
+            return f"numbers[{feature_no}]"
+        if (at := self.positions.where(f"feature_no = {feature_no}").first()) is None:
+            return "0D"
+        return f"double(texts[{list(self.categories).index(at.column_name)}] <=> {text(at.category)})"
 
     def cells(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The sparse matrix in long form: a row per record and column; unseen text has value 0."""

@@ -130,9 +130,14 @@ def summarize(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.rows().groupBy(*keys).agg(*statistics)
 
 
-def describe(frame: DataFrame, layout: Layout, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per group and column: its name, number, ``null_count`` and ``STATISTICS``."""
-    counts = value_counts(layout.records(frame, keys), keys)
+def describe(
+    frame: DataFrame, layout: Layout, keys: Sequence[str] = (), counts: DataFrame | None = None
+) -> DataFrame:
+    """One row per group and column: its name, number, ``null_count`` and ``STATISTICS``.
+
+    Pass the frame's ``value_counts`` if they are at hand, and it is not scanned again.
+    """
+    counts = value_counts(layout.records(frame, keys), keys) if counts is None else counts
     if not keys:
         counts = counts.unionByName(_no_values(frame, layout), allowMissingColumns=True)
     profile = extend(

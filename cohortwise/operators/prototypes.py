@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, Row
 
 from cohortwise.errors import InputError
 from cohortwise.functions.sql import count_true, double, extend, identifier, text, total
-from cohortwise.functions.vectors import UNSEEN
 from cohortwise.limits import collect_model
-from cohortwise.operators.preparation import Preparation
+from cohortwise.operators.preparation import UNSEEN, Preparation
 
 # Up to this many distances are written out for code generation; more are computed in a loop.
 UNROLLED_PROTOTYPES = 24
@@ -83,6 +82,6 @@ class Prototypes:
         """Add ``cluster``, ``squared_distance`` and ``unseen_count``; the lowest id wins a tie.
 
         Students of the cohort need only be ``prepared`` by ``Preparation.impute``, which takes no
-        join. Others need ``Preparation.encode``, to find their unseen texts. This runs on streams too.
+        join. Others need ``Preparation.encode``, to find their unseen texts.
         """
         return extend(self.with_distances(prepared), **self.nearest())

@@ -2,132 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from cohortwise.errors import EmptyCohortError, InputError, TooFewStudentsError
-from cohortwise.functions.centres import nearest
-from cohortwise.functions.encoding import Encoder
-from cohortwise.functions.sql import double, extend, text
-from cohortwise.limits import GROUP_ROWS, TASK_COHORT_ROWS, collect_model
-from cohortwise.operators import kmeans, silhouette
-from cohortwise.operators.groups import join_null_safe
+from cohortwise.functions.centres import Centres
+from cohortwise.functions.sql import double, extend, named, text, total
+from cohortwise.limits import collect_model
+from cohortwise.operators import kmeans
+from cohortwise.operators.groups import lookup
 from cohortwise.operators.kmeans import Search
-from cohortwise.operators.matrix import BlockMatrix, Matrix, TaskMatrix, cohort_batches
-from cohortwise.operators.preparation import feature_layout, fit_encoders
-from cohortwise.operators.profile import Layout
-from cohortwise.workspace import local_table, map_partitions, materialize, run_together, spread
-
-# Large cohorts whose models are fitted in the same passes, and so are in memory together.
-COHORTS_PER_PASS = 128
-_ROWS_PER_CLUSTERING_TASK = 20_000
-
-SCORES_SCHEMA = "k int, occupied int, inertia double, silhouette_score double, chosen boolean"
-_RECORD_COLUMNS = ("cohort", "key", "numbers", "texts")
-_LABEL_SCHEMA = "cluster int, squared_distance double"
-_SWEEP_SCHEMA = f"feature_count int, scores array<struct<{SCORES_SCHEMA}>>"
+from cohortwise.operators.labels import cluster_sums, nearest_centres
+from cohortwise.operators.passes import Cohorts
+from cohortwise.operators.preparation import Preparation, prepare_groups
+from cohortwise.operators.silhouette import SCORES_SCHEMA, Scoring
+from cohortwise.workspace import local_table, materialize, run_together, spread
 
 
 @dataclass(frozen=True)
 class Segmentation:
-    """The chosen centres of a cohort and, after a sweep, a ``SCORES_SCHEMA`` row per k tried."""
-
-    centres: np.ndarray
-    scores: Sequence[tuple] = ()
-
-
-def fit_given_k(matrix: Matrix, k: int, search: Search) -> dict[int, Segmentation]:
-    fits = kmeans.fit(matrix, {cohort: [k] for cohort in matrix.sizes}, search)
-    return {cohort: Segmentation(by_k[k].centres) for cohort, by_k in fits.items()}
-
-
-def sweep(matrix: Matrix, search: Search) -> dict[int, Segmentation]:
-    """Fit every candidate k, and keep for each cohort the one with the highest silhouette."""
-    ks = {cohort: kmeans.candidate_ks(rows) for cohort, rows in matrix.sizes.items()}
-    fits = kmeans.fit(matrix, ks, search)
-    chosen = {}
-    for cohort, scored in silhouette.estimate(matrix, fits).items():
-        best = scored.best_k() or ks[cohort][0]
-        scores = [
-            (k, len(fit.centres), fit.inertia_about_means, scored.overall[k], k == best)
-            for k, fit in fits[cohort].items()
-        ]
-        chosen[cohort] = Segmentation(fits[cohort][best].centres, scores)
-    return chosen
-
-
-@dataclass(frozen=True)
-class FeatureSpace:
-    """The vectors of one cohort: which columns they come from, and how those are encoded."""
+    """The ``k`` centres of one cohort as a table and, after a sweep, a ``SCORES_SCHEMA`` record per k tried."""
 
-    layout: Layout
-    encoder: Encoder
+    centres: DataFrame
+    k: int
+    scores: Sequence[dict] = ()
 
-    def records(self, frame: DataFrame, row_id: str, keep: Sequence[str] = ()) -> DataFrame:
-        return _single_cohort(self.layout, frame, row_id, keep)
+    def label(self, vectors: DataFrame) -> DataFrame:
+        return nearest_centres(vectors, self.centres, self.k)
 
-    def matrix(self, students: DataFrame, size: int) -> BlockMatrix:
-        records = self.records(students, "student_id")
-        return BlockMatrix.encode(records, {0: self.encoder}, {0: size})
+    def as_stored(self) -> Centres:
+        """What stands for these centres in the passes that start from them."""
+        norms = dict(self.centres.groupBy("cluster").agg(*named(norm="sum(value * value)")).collect())
+        return Centres(np.arange(self.k), np.ones(self.k), np.array([norms[each] for each in range(self.k)]))
 
-    def centres_from(self, prototypes: DataFrame) -> tuple[list[int], np.ndarray]:
-        """The prototypes' ids in ascending order, and their vectors."""
-        records = self.records(prototypes, "prototype_id", ["prototype_id"])
-        rows = sorted(collect_model(records, "prototypes"), key=lambda row: row.prototype_id)
-        if not rows:
-            raise InputError("There are no prototypes to use as centres.")
-        schema = to_arrow_schema(records.schema)
-        batch = pa.RecordBatch.from_pylist([row.asDict() for row in rows], schema)
-        centres = self.encoder.encode(batch).matrix(np.arange(self.encoder.width))
-        return [row.prototype_id for row in rows], centres
-
-    def value_at(self, students: DataFrame, feature_no: int) -> str:
-        """The SQL expression for one position of the students' vectors; 0 if there is no such."""
-        at = next((each for each in self.encoder.positions if each.feature_no == feature_no), None)
-        if at is None:
-            return "0D"
-        if at.is_text:
-            holds = f"{self.layout.text_values()[at.source]} = {text(at.category)}"
-            return f"double(coalesce({holds}, {at.is_fill}))"
-        filled = f"coalesce({self.layout.number_values(students)[at.source]}, {double(at.fill_number)})"
-        return f"({filled} - {double(at.mean)}) / {double(at.deviation or 1.0)}"
 
-    def label(self, students: DataFrame, centres: np.ndarray, keep: Sequence[str]) -> DataFrame:
-        """``keep`` with the index of the nearest centre, ``cluster``, and ``squared_distance``."""
-        records = self.records(students, "student_id", keep)
-        return _label(records, {0: self.encoder}, {0: Segmentation(centres)}, swept=False)
+def single_cohort(
+    preparation: Preparation, frame: DataFrame, row_id: str, keep: Sequence[str] = (), outsiders: bool = False
+) -> DataFrame:
+    """``row_id``, ``keep`` and the vectors of rows that all belong to the cohort named by empty text."""
+    vectors = preparation.vectors(frame, row_id, keep, outsiders)
+    # Empty, but not a literal, which Spark would fold into a join without a key.
+    return extend(vectors, cohort=f"repeat('-', hash({row_id}) & 0)", key=f"xxhash64({row_id})", weight="1D")
 
 
 @dataclass(frozen=True)
 class PreparedCohort:
-    """A cohort with the feature space fitted to it."""
+    """A cohort of ``size`` students, with the preparation that gives them vectors of ``width`` positions."""
 
     students: DataFrame
+    preparation: Preparation
     size: int
-    space: FeatureSpace
+    width: int
 
     @classmethod
     def fit(
-        cls, students: DataFrame, comparing: bool = False, prototypes: DataFrame | None = None
+        cls, students: DataFrame, comparing: bool = False, preparation: Preparation | None = None
     ) -> PreparedCohort:
-        """Prepare ``students``; for ``comparing`` numbers of clusters there must be three.
-
-        Pass any ``prototypes`` that will be centres, so that the space can hold them exactly.
-        """
-        layout = feature_layout(students)
-        centres = None if prototypes is None else layout.records(prototypes)
-        encoders, size, shared = run_together(
+        """Prepare ``students``; for ``comparing`` numbers of clusters there must be three."""
+        preparation, size, shared = run_together(
             students.sparkSession,
-            lambda: fit_encoders(_single_cohort(layout, students, "student_id"), [0], centres),
+            lambda: preparation or Preparation.fit(students),
             students.count,
             lambda: spread(students, "student_id"),
         )
@@ -137,121 +75,88 @@ class PreparedCohort:
             )
         if size == 0:
             raise EmptyCohortError()
-        return cls(shared, size, FeatureSpace(layout, encoders[0]))
+        return cls(shared, preparation, size, preparation.positions.count())
 
-    def matrix(self) -> BlockMatrix:
-        return self.space.matrix(self.students, self.size)
+    def vectors(self, keep: Sequence[str] = ()) -> DataFrame:
+        return single_cohort(self.preparation, self.students, "student_id", keep)
 
     def segment(self, k: int | None = None, search: Search = Search()) -> Segmentation:
         """Fit ``k`` clusters, or without it the number with the highest silhouette."""
-        with self.matrix().cached() as matrix:
-            return _segment(matrix, k, search)[0]
+        return _segment(self._cohorts(self.vectors(), self.size), k, search)
 
+    def segment_on_coreset(self, k: int, rows: int, search: Search = Search()) -> Segmentation:
+        """Fit on about ``rows`` rows, of which those far from the mean are likelier and weigh less.
 
-def _single_cohort(
-    layout: Layout, frame: DataFrame, row_id: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    return layout.records(frame, [*keep, "0 AS cohort", f"xxhash64({row_id}) AS key"])
+        This is the lightweight coreset of Bachem et al. (2018). A smaller cohort is taken whole.
+        """
+        if self.size <= rows:
+            return self.segment(k, search)
+        terms = ["aggregate(numbers, 0D, (sum, number) -> sum + number * number)"]
+        mean = sum(bool(row.deviation) for row in self.preparation.numeric.values())
+        for source, categories in enumerate(self.preparation.categories.values()):
+            shares = {row.category: row.category_count / self.size for row in categories}
+            rest = 1 - sum(shares.values())
+            shares[categories[0].category] += 0 if self.preparation.is_wide(categories[0].column_name) else rest
+            entries = ", ".join(f"{text(category)}, {double(share)}" for category, share in shares.items())
+            concentration = sum(share**2 for share in shares.values())
+            terms.append(f"({double(1 + concentration)} - 2 * coalesce(map({entries})[texts[{source}]], 0D))")
+            mean += 1 - concentration
+        chance = f"least(1D, {double(rows / self.size / 2)} * (1 + {total(terms)} / {double(max(mean, 1e-9))}))"
+        sample = extend(self.vectors(), weight=f"1 / {chance}").where(f"pmod(xxhash64(key), {2**52}) * weight < {2**52}")
+        sample = materialize(sample)
+        return _segment(self._cohorts(sample, sample.count()), k, search)
+
+    def around(self, prototypes: DataFrame) -> tuple[list[int], Segmentation]:
+        """The prototypes' ids in ascending order, and their vectors as centres in that order."""
+        ids = sorted(row.prototype_id for row in collect_model(prototypes.select("prototype_id"), "prototypes"))
+        if not ids:
+            raise InputError("There are no prototypes to use as centres.")
+        places = local_table(prototypes.sparkSession, enumerate(ids), "cluster int, prototype_id bigint")
+        vectors = single_cohort(self.preparation, prototypes, "prototype_id", outsiders=True)
+        return ids, Segmentation(materialize(cluster_sums(vectors.join(places, "prototype_id"))), len(ids))
+
+    def refine(self, start: Segmentation, allowed: int) -> tuple[Segmentation, int, bool]:
+        """Up to ``allowed`` iterations from ``start``: the centres, how many were done, and whether they rest."""
+        begin = partial(kmeans.Refining, start.as_stored(), allowed)
+        fitted = self._cohorts(self.vectors(), self.size).run(begin, start.k + 1, start.centres)
+        _, facts = fitted.only()
+        return Segmentation(fitted.centres, start.k), facts["iterations"], facts["at_rest"]
+
+    def score(self, given: Segmentation, ks: Sequence[int]) -> dict:
+        """The facts of ``Scoring`` for the first k of the ``given`` centres, for each of the ``ks``."""
+        ks = np.array(ks)
+        scoring = Scoring(given.as_stored()[np.concatenate([np.arange(k) for k in ks])], ks, ks)
+        cohorts = self._cohorts(self.vectors(), self.size)
+        return cohorts.run(lambda size, width: scoring, given.k + int(ks.sum()), given.centres).only()[1]
 
+    def _cohorts(self, vectors: DataFrame, size: int) -> Cohorts:
+        shapes = local_table(vectors.sparkSession, [(size, self.width)], "size bigint, width bigint")
+        return Cohorts(extend(vectors, size=f"{size}L", width=f"{self.width}L"), shapes)
 
-def _segment(matrix: Matrix, k: int | None, search: Search) -> dict[int, Segmentation]:
-    return sweep(matrix, search) if k is None else fit_given_k(matrix, k, search)
+
+def _segment(cohort: Cohorts, k: int | None, search: Search) -> Segmentation:
+    fitted = cohort.run(partial(search.begin, k), search.most_centres(k))
+    count, facts = fitted.only()
+    return Segmentation(fitted.centres, count, facts["scores"] if facts else ())
 
 
 def segment_groups(
     records: DataFrame, group: str, row_id: str, k: int | None = None, search: Search = Search()
 ) -> DataFrame:
-    """Prepare and cluster every ``group`` of ``records`` as a cohort of its own.
+    """Prepare and cluster every ``group`` of ``records`` as a cohort of its own, all in the same passes.
 
     ``records`` holds the arrays ``numbers`` and ``texts``; its other columns come back with
     ``cluster`` and ``squared_distance``. Without ``k``, each group gets its best number of
     clusters, groups under three rows are left out, and ``feature_count`` and ``scores`` are added.
-
-    Groups are counted first. A small one is shuffled to a single task. The large ones stay spread
-    out and are fitted together, in passes that all tasks share.
+    A group's labels depend on its own rows alone.
     """
-    spark = records.sparkSession
-    records = extend(records, key=f"xxhash64({row_id})")
-    sizes = records.groupBy(group).count().where(f"count > {max(2, TASK_COHORT_ROWS.get(spark))}")
-    row_count, large = run_together(
-        spark, records.count, lambda: list(enumerate(collect_model(sizes, "large cohorts")))
-    )
-    schema = f"{group} {records.schema[group].dataType.simpleString()}, cohort int"
-    numbers = local_table(spark, [(row[group], cohort) for cohort, row in large], schema)
-    records = join_null_safe(records, F.broadcast(numbers), [group], "left")
-
-    small_rows = row_count - sum(row["count"] for _, row in large)
-    parts = [_segment_in_tasks(records.where("cohort IS NULL"), small_rows, group, k, search)]
-    # With several sets of passes, each reads only the large cohorts and leaves its model behind.
-    stored = materialize if len(large) > COHORTS_PER_PASS else lambda frame: frame
-    large_rows = stored(records.where("cohort IS NOT NULL"))
-    for some in batched(large, COHORTS_PER_PASS):
-        rows = large_rows.where(f"cohort BETWEEN {some[0][0]} AND {some[-1][0]}")
-        counts = {cohort: row["count"] for cohort, row in some}
-        parts.append(stored(_segment_in_passes(rows, counts, k, search)))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _segment_in_passes(
-    records: DataFrame, sizes: Mapping[int, int], k: int | None, search: Search
-) -> DataFrame:
-    # Rows this few may all lie in one or two partitions; more are bound to fill every core.
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if sum(sizes.values()) <= cores * GROUP_ROWS.get(records.sparkSession):
-        records = records.repartition(cores, "key")
-    encoders = fit_encoders(records, sizes)
-    with BlockMatrix.encode(records, encoders, sizes).cached() as matrix:
-        return _label(records, encoders, _segment(matrix, k, search), swept=k is None)
-
-
-def _segment_in_tasks(
-    records: DataFrame, rows: int, group: str, k: int | None, search: Search
-) -> DataFrame:
-    schema = _labelled_schema(records, swept=k is None)
-    arrow_schema = to_arrow_schema(schema)
-
-    def segment_one(cohort: pa.Table) -> pa.Table:
-        if k is None and not kmeans.candidate_ks(cohort.num_rows):
-            return arrow_schema.empty_table()
-        batch = cohort.sort_by("key").combine_chunks().to_batches()[0]
-        encoder = Encoder.fit(batch)
-        segmentation = _segment(TaskMatrix(encoder.encode(batch)), k, search)[0]
-        return pa.Table.from_batches([_labelled(batch, encoder, segmentation, arrow_schema)])
-
-    # The number is explicit because Spark sizes partitions by bytes, and these are slow per byte.
-    spark = records.sparkSession
-    tasks = max(3 * spark.sparkContext.defaultParallelism, rows // _ROWS_PER_CLUSTERING_TASK)
-    return records.repartition(tasks, group).groupBy(group).applyInArrow(segment_one, schema)
-
-
-def _label(
-    records: DataFrame,
-    encoders: Mapping[int, Encoder],
-    segmentations: Mapping[int, Segmentation],
-    swept: bool,
-) -> DataFrame:
-    schema = _labelled_schema(records, swept)
-    arrow_schema = to_arrow_schema(schema)
-
-    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cohort, batch in cohort_batches(batches):
-            yield _labelled(batch, encoders[cohort], segmentations[cohort], arrow_schema)
-
-    return map_partitions(records, label, schema)
-
-
-def _labelled_schema(records: DataFrame, swept: bool) -> StructType:
-    added = f"{_LABEL_SCHEMA}, {_SWEEP_SCHEMA}" if swept else _LABEL_SCHEMA
-    kept = [field for field in records.schema if field.name not in _RECORD_COLUMNS]
-    return StructType([*kept, *StructType.fromDDL(added)]).toNullable()
-
-
-def _labelled(
-    batch: pa.RecordBatch, encoder: Encoder, segmentation: Segmentation, schema: pa.Schema
-) -> pa.RecordBatch:
-    columns = batch.drop_columns(list(_RECORD_COLUMNS)).columns
-    columns += nearest(encoder.encode(batch), segmentation.centres)
-    if segmentation.scores:
-        for name, value in (("feature_count", encoder.feature_count), ("scores", segmentation.scores)):
-            columns.append(pa.repeat(pa.scalar(value, schema.field(name).type), batch.num_rows))
-    return pa.record_batch(columns, schema=schema)
+    kept = [name for name in records.columns if name not in ("numbers", "texts")]
+    records = extend(records, cohort=f"coalesce('=' || string({group}), '')", key=f"xxhash64({row_id})", weight="1D")
+    vectors, shapes = (frame.where(f"size >= {1 if k else 3}") for frame in prepare_groups(records))
+    fitted = Cohorts(vectors, shapes).run(partial(search.begin, k), search.most_centres(k))
+    labelled = nearest_centres(vectors, fitted.centres, k or kmeans.MAX_K)
+    if k:
+        return labelled.select(*kept, "cluster", "squared_distance")
+    scores = f"from_json(facts, 'scores array<struct<{SCORES_SCHEMA}>>').scores AS scores"
+    scored = lookup(labelled, fitted.facts.selectExpr("cohort", scores), ["cohort"], "key", like=vectors)
+    return scored.selectExpr(*kept, "cluster", "squared_distance", "int(width) AS feature_count", "scores")

@@ -1,151 +1,180 @@
 """The mean Euclidean silhouette (Rousseeuw, 1987) of k-means clusterings, in linear time.
 
 MLlib's evaluator uses squared distances, which give other scores and can favour another k. Here
-a first pass gives every row a rough score from root mean squared distances, which follow from
-each cluster's mean and spread. A second pass scores some anchor rows exactly, against all rows,
-and their mean error corrects the rough mean. Anchors are added until the correction's standard
+one pass gives every row a rough score from root mean squared distances, which follow from each
+cluster's mean and scatter. The next scores some anchor rows exactly, against all rows, and their
+mean error corrects the rough mean. Batches of anchors are added until the correction's standard
 error is small. In a small cohort every row is an anchor, and the result is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 
-from cohortwise.functions.centres import AssignedPiece, assign, nearest
-from cohortwise.functions.vectors import Vectors
-from cohortwise.operators.kmeans import Clustering, Clusterings
-from cohortwise.operators.matrix import Matrix
+from cohortwise.functions.centres import Centres, Report, Sums, assign, set_starts, tally
+from cohortwise.functions.vectors import Block
+from cohortwise.operators.passes import Outcome, Step
 
-# The first draw: this many anchors in all, and at least this many of them from each cluster.
+# The first batch: this many anchors in all, and at least this many of them from each cluster.
 ANCHORS, ANCHORS_PER_CLUSTER = 512, 64
+# Later batches are at most this many times the first, which bounds what any pass has to carry.
+LARGEST_BATCH = 8
 ANCHOR_SEED = 7
 # A fifth of the errors that the estimates promise: 0.01 overall and 0.02 per cluster.
 OVERALL_STANDARD_ERROR = 0.002
 CLUSTER_STANDARD_ERROR = 0.004
 _ANCHOR_STEP = 256
 
+SCORES_SCHEMA = "k int, occupied int, inertia double, silhouette_score double, chosen boolean"
+
+
+@dataclass(frozen=True)
+class Scoring:
+    """Scores sets of ``counts`` centres, known by their ``ks``. The outcome has the best set's occupied centres.
+
+    Its facts are a ``SCORES_SCHEMA`` record per set under ``scores``, and under ``clusters`` the place,
+    size and silhouette of each occupied cluster of the last set. An undefined silhouette is null.
+    """
+
+    centres: Centres
+    counts: np.ndarray
+    ks: np.ndarray
+
+    @property
+    def needs(self) -> np.ndarray:
+        return self.centres.ids
+
+    def visit(self, block: Block, sums: Sums) -> Report:
+        return tally(block, sums, self.centres, self.counts)
+
+    def advance(self, report: Report, fresh: Centres) -> Step:
+        occupied = report.totals[0] > 0
+        sizes, _, norms = report.totals[:, occupied]
+        means = fresh[occupied].divided(sizes)
+        counts = np.add.reduceat(occupied, set_starts(self.counts), dtype=int)
+        scatters = np.maximum(norms - sizes * means.norms, 0.0)
+        places = np.flatnonzero(occupied[-self.counts[-1] :])
+        return _Drawing(_Clusters(self.ks, counts, self.centres[occupied], means, sizes, scatters, places))
+
+
+@dataclass(frozen=True)
+class _Clusters:
+    """The occupied clusters of all sets. Those of the last set are the strata that anchors are drawn from."""
+
+    ks: np.ndarray
+    counts: np.ndarray
+    centres: Centres
+    means: Centres
+    sizes: np.ndarray
+    scatters: np.ndarray
+    last_places: np.ndarray
+
+    @property
+    def strata(self) -> slice:
+        return slice(-self.counts[-1], None)
+
+    def partners(self, members: np.ndarray) -> np.ndarray:
+        """The (cluster, row) number of members other than the row itself, at least 1."""
+        return np.maximum(self.sizes[:, None] - members, 1)
+
+    def scores(self, mean_distances: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """The (set, row) silhouettes from (cluster, row) mean distances."""
+        firsts = set_starts(self.counts)
+        own = np.add.reduceat(mean_distances * members, firsts)
+        other = np.minimum.reduceat(np.where(members, np.inf, mean_distances), firsts)
+        larger = np.maximum(own, other)
+        defined = np.logical_or.reduceat(members & (self.sizes[:, None] > 1), firsts) & (larger > 0)
+        return np.divide(other - own, larger, out=np.zeros_like(own), where=defined & np.isfinite(larger))
+
+    def outcome(self, by_stratum: np.ndarray) -> Outcome:
+        sizes, firsts = self.sizes[self.strata], set_starts(self.counts)
+        defined = (self.counts >= 2) & (self.counts < sizes.sum())
+        # Rounding makes equal clusterings tie exactly, whatever order their sums were added in.
+        overall = (by_stratum @ sizes / sizes.sum()).round(9)
+        is_best = np.arange(len(self.ks)) == np.where(defined, overall, -np.inf).argmax()
+        scores = {
+            "k": self.ks,
+            "occupied": self.counts,
+            "inertia": np.add.reduceat(self.scatters, firsts),
+            "silhouette_score": np.where(defined, overall, None),
+            "chosen": is_best,
+        }
+        last = (self.last_places, sizes.astype(int), np.where(defined[-1], by_stratum[-1].round(9), None))
+        facts = {
+            "scores": [dict(zip(scores, row)) for row in zip(*(column.tolist() for column in scores.values()))],
+            "clusters": list(zip(*(column.tolist() for column in last))),
+        }
+        return Outcome(self.centres[np.repeat(is_best, self.counts)], facts)
+
+
+@dataclass(frozen=True)
+class _Drawing:
+    """Adds up the rough scores per stratum, and draws the anchors of one batch."""
+
+    clusters: _Clusters
+    # The batch takes the rows whose draws lie in this range, in units of the first batch.
+    batch: tuple[int, int] = (0, 1)
+    # Per set and stratum: the earlier anchors' number, sum of errors and sum of squared errors.
+    moments: np.ndarray | float = 0.0
+
+    @property
+    def needs(self) -> np.ndarray:
+        return np.append(self.clusters.centres.ids, self.clusters.means.ids)
+
+    def visit(self, block: Block, sums: Sums) -> Report:
+        clusters = self.clusters
+        means, rough_sums, rows, notes = clusters.means.matrix(block, sums), 0.0, [], []
+        quota = max(ANCHORS_PER_CLUSTER, ANCHORS / clusters.counts[-1])
+        for piece, _, members, _ in assign(block, sums, clusters.centres, clusters.counts):
+            squares = piece.distances(means, clusters.means.norms) * clusters.sizes[:, None] + clusters.scatters[:, None]
+            rough = clusters.scores(np.sqrt(squares / clusters.partners(members)), members)
+            rough_sums = rough_sums + rough @ members[clusters.strata].T
+            peers = clusters.sizes[clusters.strata] @ members[clusters.strata]
+            turn = block.draws(piece.rows, np.array(ANCHOR_SEED)) * peers / quota
+            drawn = np.flatnonzero((turn >= self.batch[0]) & (turn < self.batch[1]))
+            rows.append(piece.rows.start + drawn)
+            notes.append(np.vstack([rough[:, drawn], members[:, drawn]]).T)
+        anchors = block.points(np.concatenate(rows), np.concatenate(notes))
+        return Report(rough_sums, drawn=(anchors,) if len(anchors) else ())
+
+    def advance(self, report: Report, fresh: Centres) -> Step:
+        return _Correcting(self, report.totals, np.concatenate(report.drawn))
+
 
 @dataclass(frozen=True)
-class Silhouettes:
-    """A cohort's mean silhouette by k, and by cluster for its last k; None where undefined."""
-
-    overall: dict[int, float | None]
-    last_per_cluster: list[float | None]
-
-    def best_k(self) -> int | None:
-        """The k with the highest silhouette, the smallest on a tie."""
-        scored = [k for k in sorted(self.overall) if self.overall[k] is not None]
-        return max(scored, key=self.overall.get, default=None)
-
-
-def estimate(matrix: Matrix, clusterings: Clusterings) -> dict[int, Silhouettes]:
-    """Score every clustering in shared passes. Anchors are drawn per cluster of the last one."""
-    fits = {cohort: [fit.occupied() for fit in by_k.values()] for cohort, by_k in clusterings.items()}
-    rough_sums = matrix.total(_rough_sums, {cohort: (each,) for cohort, each in fits.items()})
-    results, effort = {}, 1
-    while pending := {cohort: each for cohort, each in fits.items() if cohort not in results}:
-        anchors = matrix.pick(_is_anchor, {c: (each[-1], effort) for c, each in pending.items()})
-        sums = matrix.total(_distance_sums, {c: (anchors[c], each) for c, each in pending.items()})
-        for cohort, each in pending.items():
-            sizes = each[-1].sizes
-            corrections, variances = _corrections(anchors[cohort], sums[cohort], each)
-            if _precise_enough(variances, sizes):
-                means = rough_sums[cohort].reshape(len(each), -1) / sizes + corrections
-                results[cohort] = _report(dict(zip(clusterings[cohort], each)), means.clip(-1, 1))
-        effort *= 4
-    return results
-
-
-def _scores(mean_distances: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Silhouettes from (cluster, row) mean distances, a row's own mean leaving itself out."""
-    is_own = labels == np.arange(len(sizes))[:, None]
-    own = mean_distances[labels, np.arange(len(labels))]
-    other = np.where(is_own, np.inf, mean_distances).min(axis=0)
-    larger = np.maximum(own, other)
-    defined = (sizes[labels] > 1) & (larger > 0) & np.isfinite(larger)
-    return np.divide(other - own, larger, out=np.zeros(len(labels)), where=defined)
-
-
-def _partners(labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The (cluster, row) number of members other than the row itself, at least 1."""
-    return np.maximum(sizes[:, None] - (labels == np.arange(len(sizes))[:, None]), 1)
-
-
-def _rough_scores(piece: AssignedPiece, fits: Sequence[Clustering]) -> np.ndarray:
-    norms, scores = piece.rows.squared_norms(), []
-    for fit, labels in zip(fits, piece.labels):
-        to_means = fit.mean_norms[:, None] + norms
-        to_means -= 2 * fit.means[:, piece.positions] @ piece.matrix.T
-        squares = to_means * fit.sizes[:, None] + (fit.costs - fit.gains)[:, None]
-        distances = np.sqrt(np.maximum(squares, 0.0) / _partners(labels, fit.sizes))
-        scores.append(_scores(distances, labels, fit.sizes))
-    return np.array(scores)
-
-
-def _rough_sums(vectors: Vectors, fits: Sequence[Clustering]) -> np.ndarray:
-    strata = np.arange(len(fits[-1].sizes))
-    pieces = assign(vectors, [fit.centres for fit in fits])
-    return sum(_rough_scores(each, fits) @ (each.labels[-1][:, None] == strata) for each in pieces)
-
-
-def _is_anchor(vectors: Vectors, strata: Clustering, effort: int) -> np.ndarray:
-    quota = effort * max(ANCHORS_PER_CLUSTER, ANCHORS / len(strata.sizes))
-    return vectors.draws(ANCHOR_SEED) < quota / strata.sizes[nearest(vectors, strata.centres)[0]]
-
-
-def _distance_sums(vectors: Vectors, anchors: Vectors, fits: Sequence[Clustering]) -> np.ndarray:
-    """The (cluster, anchor) sums of distances, with the clusters of all fits one below the other."""
-    sums = np.zeros((sum(len(fit.sizes) for fit in fits), len(anchors)))
-    anchor_norms = anchors.squared_norms()
-    for piece in assign(vectors, [fit.centres for fit in fits]):
-        members, norms = piece.membership(), piece.rows.squared_norms()[:, None]
-        doubled = -2 * piece.matrix
-        for start in range(0, len(anchors), _ANCHOR_STEP):
-            some = slice(start, start + _ANCHOR_STEP)
-            squared = doubled @ anchors[some].matrix(piece.positions).T
-            squared += norms
-            squared += anchor_norms[some]
-            sums[:, some] += members @ np.sqrt(np.abs(squared, out=squared), out=squared)
-    return sums
-
-
-def _corrections(
-    anchors: Vectors, flat_sums: np.ndarray, fits: Sequence[Clustering]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per (fit, stratum): the anchors' mean of exact less rough score, and that mean's variance."""
-    pieces = assign(anchors, [fit.centres for fit in fits])
-    found = [(np.array(piece.labels), _rough_scores(piece, fits)) for piece in pieces]
-    labels, rough = map(np.hstack, zip(*found))
-    bounds = np.cumsum([len(fit.sizes) for fit in fits])[:-1]
-    exact = [
-        _scores(sums / _partners(own, fit.sizes), own, fit.sizes)
-        for fit, own, sums in zip(fits, labels, np.split(flat_sums.reshape(-1, len(anchors)), bounds))
-    ]
-    errors, sizes = exact - rough, fits[-1].sizes
-    in_stratum = labels[-1][:, None] == np.arange(len(sizes))
-    drawn = in_stratum.sum(axis=0)
-    means = errors @ in_stratum / drawn
-    spreads = errors**2 @ in_stratum / drawn - means**2
-    return means, spreads / drawn * (1 - drawn / sizes)
-
-
-def _precise_enough(variances: np.ndarray, sizes: np.ndarray) -> bool:
-    overall = variances @ (sizes / sizes.sum()) ** 2
-    return bool(
-        overall.max() <= OVERALL_STANDARD_ERROR**2
-        and variances[-1].max() <= CLUSTER_STANDARD_ERROR**2
-    )
-
-
-def _report(fits: Mapping[int, Clustering], means: np.ndarray) -> Silhouettes:
-    defined = [2 <= len(fit.sizes) < fit.sizes.sum() for fit in fits.values()]
-    sizes = list(fits.values())[-1].sizes
-    # Rounding makes equal clusterings tie exactly, whatever order their sums were added in.
-    overall = (means @ sizes / sizes.sum()).round(9).tolist()
-    return Silhouettes(
-        {k: score if ok else None for k, score, ok in zip(fits, overall, defined)},
-        [score if defined[-1] else None for score in means[-1].round(9).tolist()],
-    )
+class _Correcting:
+    """Adds up the distances from a batch of anchors to the members of every cluster."""
+
+    drawing: _Drawing
+    rough_sums: np.ndarray
+    anchors: np.ndarray
+
+    @property
+    def needs(self) -> np.ndarray:
+        return self.drawing.needs
+
+    def visit(self, block: Block, sums: Sums) -> Report:
+        clusters = self.drawing.clusters
+        memberships = [assigned.members for assigned in assign(block, sums, clusters.centres, clusters.counts)]
+        totals = np.zeros((len(clusters.sizes), len(self.anchors)))
+        for some in map(list, batched(range(len(self.anchors)), _ANCHOR_STEP)):
+            matrix, norms = block.spread(self.anchors[some]), self.anchors["norm"][some]
+            totals[:, some] = sum(
+                members @ np.sqrt(piece.distances(matrix, norms)).T for piece, members in zip(block.pieces(), memberships)
+            )
+        return Report(totals)
+
+    def advance(self, report: Report, fresh: Centres) -> Step | Outcome:
+        clusters, (_, reached) = self.drawing.clusters, self.drawing.batch
+        rough, members = np.split(self.anchors["notes"].T, [len(clusters.ks)])
+        errors = clusters.scores(report.totals / clusters.partners(members), members > 0) - rough
+        moments = self.drawing.moments + errors ** np.arange(3)[:, None, None] @ members[clusters.strata].T
+        (drawn, total, squares), sizes = moments, clusters.sizes[clusters.strata]
+        variances = (squares / drawn - (total / drawn) ** 2) / drawn * (1 - drawn / sizes)
+        overall = variances @ (sizes / sizes.sum()) ** 2
+        if overall.max() > OVERALL_STANDARD_ERROR**2 or variances[-1].max() > CLUSTER_STANDARD_ERROR**2:
+            return replace(self.drawing, batch=(reached, reached + min(3 * reached, LARGEST_BATCH)), moments=moments)
+        return clusters.outcome((self.rough_sums / sizes + total / drawn).clip(-1, 1))

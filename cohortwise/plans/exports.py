@@ -1,6 +1,7 @@
 """The result tables as CSV, singly or as the full run over one cohort."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,13 @@ from cohortwise import standard
 from cohortwise.functions.sql import named
 from cohortwise.operators.advice import advise, membership_rows, name_value_rows, trace_rows
 from cohortwise.operators.features import FEATURES, INPUTS, fit_statistics
-from cohortwise.plans.profiles import cohort_description
+from cohortwise.operators.preparation import Preparation
+from cohortwise.operators.profile import Layout, describe, value_counts
 from cohortwise.plans.segmentation import segment_students
-from cohortwise.sources.cohort import read_cohort
+from cohortwise.sources.cohort import COHORT_MISSING_WORDS, read_cohort
 from cohortwise.sources.exports import export_csv_tables
 from cohortwise.sources.tables import read_table, table_path
-from cohortwise.workspace import local_table, output_folder, run_together, spread
+from cohortwise.workspace import local_table, materialize, output_folder, run_together, spread
 
 logger = logging.getLogger(__name__)
 
@@ -89,18 +91,24 @@ class CohortRun:
         return students.select("student_id", *FEATURES, *advice, "cluster", "interpretation")
 
 
-def run_cohort(spark: SparkSession, source: str, output_dir: str) -> CohortRun:
+def run_cohort(
+    spark: SparkSession, source: str, output_dir: str, missing_words: Sequence[str] = COHORT_MISSING_WORDS
+) -> CohortRun:
     """Validate, advise, segment and profile the cohort at ``source``, and write ten CSV tables.
 
     Nothing is written until every model is fitted, and every table is replaced whole. The run is
     deterministic, so after a stop it is simply started again.
     """
-    students = read_cohort(spark, source)
-    statistics = fit_statistics(students)
+    students = read_cohort(spark, source, missing_words)
+    # One count of all values serves both the profile and the preparation.
+    layout = Layout.of(students, without=["student_id"])
+    statistics, counts = run_together(
+        spark, lambda: fit_statistics(students), lambda: materialize(value_counts(layout.records(students)))
+    )
     segmented, description = run_together(
         spark,
-        lambda: segment_students(students, statistics=statistics),
-        lambda: cohort_description(students),
+        lambda: segment_students(students, None, statistics, Preparation.from_profile_counts(counts, layout)),
+        lambda: materialize(describe(students, layout, counts=counts).drop("null_count")),
     )
     advised = advise(spread(students, "student_id"), statistics)
     tables = {
@@ -109,9 +117,9 @@ def run_cohort(spark: SparkSession, source: str, output_dir: str) -> CohortRun:
         **segmented.tables(),
         "dataset_description": description.repartition(1).sortWithinPartitions("column_no"),
     }
-    k, width = len(segmented.model.centres), segmented.model.space.encoder.feature_count
+    k, width = segmented.model.segmentation.k, segmented.model.preparation.positions.count()
     written = export_csv_tables(tables, output_dir)
-    run = CohortRun(sum(segmented.model.sizes), len(students.columns) - 1, width, k, written)
+    run = CohortRun(sum(segmented.model.sizes.values()), len(students.columns) - 1, width, k, written)
     logger.info("Wrote the results to %s: %s", output_dir, run)
     return run
 

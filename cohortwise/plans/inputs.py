@@ -1,13 +1,12 @@
 """The fitted views of the ``students`` table that many jobs start from."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators.advice import advise
-from cohortwise.operators.features import fit_statistics
+from cohortwise.operators.features import SCORING_COLUMNS, fit_statistics
 from cohortwise.operators.preparation import Preparation
 from cohortwise.operators.prototypes import Prototypes
-from cohortwise.operators.segmentation import PreparedCohort
+from cohortwise.operators.segmentation import PreparedCohort, Segmentation
 from cohortwise.sources.tables import read_table
 from cohortwise.workspace import run_together
 
@@ -24,22 +23,22 @@ def cohort_and_prototypes(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return students, _encoded_prototypes(students, data_dir)
 
 
-def cohort_and_centres(spark: SparkSession, data_dir: str) -> tuple[PreparedCohort, list[int], np.ndarray]:
+def cohort_and_centres(spark: SparkSession, data_dir: str) -> tuple[PreparedCohort, list[int], Segmentation]:
     """The cohort prepared for clustering, and the prototypes' ascending ids and vectors."""
-    prototypes = read_table(spark, data_dir, "prototypes")
-    cohort = PreparedCohort.fit(read_table(spark, data_dir, "students"), prototypes=prototypes)
-    return cohort, *cohort.space.centres_from(prototypes)
+    cohort = PreparedCohort.fit(read_table(spark, data_dir, "students"))
+    return cohort, *cohort.around(read_table(spark, data_dir, "prototypes"))
 
 
 def advised_and_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's advice and nearest prototype from one scan, with no join between the two."""
     students = read_table(spark, data_dir, "students")
-    advised, prototypes = run_together(
-        spark,
-        lambda: advise(students, fit_statistics(students)),
-        lambda: _encoded_prototypes(students, data_dir),
+    statistics, prototypes = run_together(
+        spark, lambda: fit_statistics(students), lambda: _encoded_prototypes(students, data_dir)
     )
-    return prototypes.assign(prototypes.preparation.impute(advised))
+    # Advice comes last and from the unfilled fields, so its columns cannot replace features of the same name.
+    unfilled = students.selectExpr("*", f"struct({', '.join(SCORING_COLUMNS)}) AS _unfilled")
+    assigned = prototypes.assign(prototypes.preparation.impute(unfilled))
+    return advise(assigned.select("student_id", "cluster", "_unfilled.*"), statistics)
 
 
 def _encoded_prototypes(students: DataFrame, data_dir: str) -> Prototypes:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators import kmeans, silhouette
+from cohortwise.operators import kmeans
 from cohortwise.operators.exact_silhouette import (
     label_silhouettes,
     point_silhouettes,
@@ -18,12 +18,9 @@ from cohortwise.workspace import local_table, materialize
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the silhouette of the prototypes' segments, per cluster and overall."""
     cohort, ids, centres = cohort_and_centres(spark, data_dir)
-    k = len(ids)
-    with cohort.matrix().cached() as matrix:
-        clusterings = kmeans.measure(matrix, {0: {k: centres}})
-        scores = silhouette.estimate(matrix, clusterings)[0]
-    occupied = [(cluster, int(size)) for cluster, size in zip(ids, clusterings[0][k].sizes) if size]
-    rows = [(*each, own, scores.overall[k]) for each, own in zip(occupied, scores.last_per_cluster)]
+    facts = cohort.score(centres, [centres.k])
+    overall = facts["scores"][0]["silhouette_score"]
+    rows = [(ids[place], size, own, overall) for place, size, own in facts["clusters"]]
     schema = "cluster bigint, student_count bigint, cluster_silhouette double, overall_silhouette double"
     return local_table(spark, rows, schema)
 
@@ -31,11 +28,11 @@ def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose by silhouette how many of the prototypes to use, lowest ids first."""
     cohort, _, centres = cohort_and_centres(spark, data_dir)
-    rows = []
-    if candidates := {k: centres[:k] for k in range(2, min(kmeans.MAX_K, len(centres)) + 1)}:
-        with cohort.matrix().cached() as matrix:
-            scores = silhouette.estimate(matrix, kmeans.measure(matrix, {0: candidates}))[0]
-        rows = [(k, score, k == scores.best_k()) for k, score in scores.overall.items()]
+    ks = range(2, min(kmeans.MAX_K, centres.k) + 1)
+    rows = [
+        (score["k"], score["silhouette_score"], score["chosen"] and score["silhouette_score"] is not None)
+        for score in (cohort.score(centres, ks)["scores"] if ks else [])
+    ]
     return local_table(spark, rows, "k int, silhouette_score double, chosen boolean")
 
 

@@ -1,27 +1,35 @@
 """Reading one cohort from a Parquet table or from semicolon-separated files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.errors import EmptyCohortError, MalformedInputError, MissingInputError
-from cohortwise.functions.delimited import SEPARATOR, is_missing, split_fields
+from cohortwise.errors import EmptyCohortError, MissingInputError
 from cohortwise.functions.numbers import parse_number
-from cohortwise.functions.sql import extend, identifier, named
+from cohortwise.functions.sql import extend, first_match, identifier, named, text_array
 from cohortwise.operators.features import require_scoring_columns
 from cohortwise.operators.groups import OrderedGroups, lookup
 from cohortwise.session import adopt
 from cohortwise.sources.exports import replace_table
 from cohortwise.sources.files import Folder
+from cohortwise.sources.text_tables import ORIGIN, read_text_table
 from cohortwise.workspace import materialize, output_folder
 
-_FILE_SPLIT = {"_file": "_metadata.file_path", "_block": "_metadata.file_block_start"}
+# What spreadsheets and statistics programs write for a missing value.
+COHORT_MISSING_WORDS = (
+    "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+    "NULL", "null", "None",
+)
 
 
-def read_cohort(spark: SparkSession, source: str) -> DataFrame:
+def read_cohort(spark: SparkSession, source: str, missing_words: Sequence[str] = COHORT_MISSING_WORDS) -> DataFrame:
     """The validated cohort in a file or folder: Parquet if the files are named so, else text.
 
-    Without a ``student_id`` column, students are numbered from 1 by file name and position. What
-    had to be parsed or numbered is kept as Parquet in the shared folder, so that each later scan
-    reads only the columns it needs.
+    In text, empty fields and ``missing_words`` are null. A column of whole numbers becomes bigint, and
+    one of other numbers double. Without a ``student_id`` column, students are numbered from 1 by file
+    name and position. What had to be parsed or numbered is kept as Parquet in the shared folder, so that
+    each later scan reads only the columns it needs.
 
     Raises ``MissingInputError``, ``MalformedInputError``, ``EmptyCohortError`` or
     ``MissingColumnsError``, in that order.
@@ -30,48 +38,43 @@ def read_cohort(spark: SparkSession, source: str) -> DataFrame:
         raise MissingInputError(f"There is no cohort at {source}.")
     names = [source.rstrip("/"), *adopt(spark).read.text(source).inputFiles()]
     is_parquet = any(name.endswith(".parquet") for name in names)
-    scan = spark.read.parquet(source) if is_parquet else _read_text(spark, source)
-    if not scan.columns or scan.isEmpty():
+    scan = spark.read.parquet(source) if is_parquet else read_text_table(spark, source)
+    if scan.isEmpty():
         raise EmptyCohortError(f"The cohort at {source} has no students.")
     require_scoring_columns(scan)
 
-    cohort = scan if "student_id" in map(str.lower, scan.columns) else _numbered(scan)
+    cohort = scan
+    if "student_id" not in map(str.lower, scan.columns):
+        cohort = _numbered(extend(scan, **ORIGIN) if is_parquet else scan)
     if not is_parquet:
-        cohort = _typed(cohort)
+        cohort = _typed(cohort.drop(*ORIGIN), missing_words)
     return scan if cohort is scan else replace_table(cohort, output_folder(spark, None))
 
 
-def _read_text(spark: SparkSession, source: str) -> DataFrame:
-    """All fields as text. Files are read in splits, unless a quoted field may span lines."""
-    widths = spark.read.text(source).selectExpr(f"array_size({split_fields('value')}) AS width")
-    has_open_quote, widest = widths.selectExpr("count(width) < count(*)", "coalesce(max(width), 0)").first()
-    # Without enforceSchema, a file whose header differs from the first one's is an error.
-    texts = spark.read.csv(
-        source, sep=SEPARATOR, header=True, escape='"', enforceSchema=False, multiLine=has_open_quote
-    )
-    if texts.columns and not has_open_quote and widest > len(texts.columns):
-        raise MalformedInputError(
-            f"A line at {source} has {widest} fields, but the header names {len(texts.columns)}."
-        )
-    return texts
-
-
-def _numbered(scan: DataFrame) -> DataFrame:
-    """Only the file splits are put in order. A split's rows have consecutive places already."""
-    split = list(_FILE_SPLIT)
-    placed = materialize(extend(scan, **_FILE_SPLIT, _place="monotonically_increasing_id()"))
-    splits = materialize(placed.groupBy(*split).agg(*named(size="count(*)", last_place="max(_place)")))
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Rows are numbered within their file split, and only the splits are put in order."""
+    split = ["_file", "_block"]
+    within = f"row_number() OVER (PARTITION BY {', '.join(split)} ORDER BY _place)"
+    placed = materialize(extend(rows, _place=within))
+    splits = materialize(placed.groupBy(*split).agg(*named(size="count(*)")))
     splits = OrderedGroups.of(splits, [], split).running(last_number="size").rows()
-    shifts = splits.selectExpr(*split, "last_number - last_place AS _shift")
-    numbered = lookup(placed, shifts, split, "_place")
-    return numbered.selectExpr("_place + _shift AS student_id", *map(identifier, scan.columns))
+    numbered = lookup(placed, splits.selectExpr(*split, "last_number - size AS _shift"), split, "_place")
+    columns = (identifier(name) for name in rows.columns if name not in ORIGIN)
+    return numbered.selectExpr("_place + _shift AS student_id", *columns)
 
 
-def _typed(texts: DataFrame) -> DataFrame:
-    """Missing-value words become null, and columns that hold only numbers become doubles."""
+def _typed(texts: DataFrame, missing_words: Sequence[str]) -> DataFrame:
     columns = {name: identifier(name) for name in texts.columns if name.lower() != "student_id"}
-    values = {name: f"if({is_missing(column)}, NULL, {column})" for name, column in columns.items()}
+    missing = text_array(["", *missing_words])
+    values = {name: f"if(array_contains({missing}, {column}), NULL, {column})" for name, column in columns.items()}
     cohort = extend(texts, student_id="bigint(student_id)", **values)
-    checks = (f"count({parse_number(column)}) = count({column})" for column in columns.values())
-    numeric = [name for name, only in zip(columns, cohort.selectExpr(*checks).first()) if only]
-    return extend(cohort, **{name: f"double({columns[name]})" for name in numeric})
+
+    def narrowest_type(column: str) -> str:
+        cases = [
+            (f"count({parse_number(column)}) < count({column})", "'string'"),
+            (f"count(try_cast({column} AS BIGINT)) < greatest(count({column}), 1)", "'double'"),
+        ]
+        return first_match(cases, "'bigint'")
+
+    types = cohort.selectExpr(*map(narrowest_type, columns.values())).first()
+    return extend(cohort, **{name: f"{kind}({column})" for (name, column), kind in zip(columns.items(), types)})

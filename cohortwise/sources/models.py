@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.encoding import Encoder, Position
-from cohortwise.functions.sql import extend, text_array
+from cohortwise.functions.sql import extend, first_match, text
 from cohortwise.operators.features import CohortStatistics
 from cohortwise.operators.preparation import Preparation
-from cohortwise.operators.profile import Layout
-from cohortwise.operators.segmentation import FeatureSpace
+from cohortwise.operators.segmentation import Segmentation, single_cohort
 from cohortwise.sources.exports import replace_table
 from cohortwise.sources.files import NumberedDocuments
 
@@ -47,37 +46,48 @@ def load_preparation(spark: SparkSession, path: str) -> Preparation:
     return Preparation.from_positions(spark.read.parquet(path))
 
 
+def save_centres(segmentation: Segmentation, path: str, **notes: Any) -> None:
+    """Add a version at ``path``. It counts only once its table is written whole."""
+    table = f"_tables/{uuid.uuid4().hex}"
+    replace_table(segmentation.centres.hint("rebalance"), f"{path}/{table}")
+    _save_version(segmentation.centres.sparkSession, path, {"table": table, "k": segmentation.k, "notes": notes})
+
+
+def load_centres(spark: SparkSession, path: str) -> tuple[Segmentation, dict[str, Any]]:
+    """The latest centres at ``path``, and the notes that were saved with them."""
+    saved = _load_latest(spark, path)
+    return Segmentation(spark.read.parquet(f"{path}/{saved['table']}"), saved["k"]), saved["notes"]
+
+
 @dataclass(frozen=True)
 class SegmentModel:
-    """A preparation, its fitted centres, and each segment's name and size in the cohort."""
+    """A preparation, its fitted centres, and by cluster each segment's name and size in the cohort."""
 
-    space: FeatureSpace
-    centres: np.ndarray
-    interpretations: Sequence[str]
-    sizes: Sequence[int]
+    preparation: Preparation
+    segmentation: Segmentation
+    interpretations: Mapping[int, str]
+    sizes: Mapping[int, int]
 
     def name_clusters(self, labelled: DataFrame) -> DataFrame:
-        return extend(labelled, interpretation=f"{text_array(self.interpretations)}[cluster]")
+        names = ((f"cluster = {cluster}", text(name)) for cluster, name in self.interpretations.items())
+        return extend(labelled, interpretation=first_match(names))
 
     def place(self, students: DataFrame) -> DataFrame:
         """Each student's ``cluster``, ``squared_distance`` and ``interpretation``."""
-        return self.name_clusters(self.space.label(students, self.centres, ["student_id"]))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Add a version at ``path``. It is one document, so its parts always belong together."""
-        document = {
-            "layout": astuple(self.space.layout),
-            "positions": self.space.encoder.positions,
-            "rare": list(self.space.encoder.rare.items()),
-            "centres": self.centres.tolist(),
-            "interpretations": self.interpretations,
-            "sizes": self.sizes,
-        }
-        _save_version(spark, path, document)
+        vectors = single_cohort(self.preparation, students, "student_id", outsiders=True)
+        labelled = self.segmentation.label(vectors)
+        return self.name_clusters(labelled.select("student_id", "cluster", "squared_distance"))
+
+    def save(self, path: str) -> None:
+        """Add a version at ``path``. One document names all its parts, so they always belong together."""
+        positions = f"_tables/{uuid.uuid4().hex}"
+        save_preparation(self.preparation, f"{path}/{positions}")
+        segments = [(cluster, name, self.sizes[cluster]) for cluster, name in self.interpretations.items()]
+        save_centres(self.segmentation, path, positions=positions, segments=segments)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SegmentModel:
-        saved = _load_latest(spark, path)
-        encoder = Encoder((Position(*position) for position in saved["positions"]), saved["rare"])
-        space = FeatureSpace(Layout(*map(tuple, saved["layout"])), encoder)
-        return cls(space, np.array(saved["centres"]), saved["interpretations"], saved["sizes"])
+        segmentation, notes = load_centres(spark, path)
+        clusters, names, sizes = zip(*notes["segments"])
+        preparation = load_preparation(spark, f"{path}/{notes['positions']}")
+        return cls(preparation, segmentation, dict(zip(clusters, names)), dict(zip(clusters, sizes)))

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortwise.functions.sql import extend
-from cohortwise.operators.groups import join_null_safe, key_filter, lookup
+from cohortwise.operators.groups import join_null_safe
 from cohortwise.sources.files import NumberedDocuments
-from cohortwise.workspace import materialize
 
 # A keyed table is written again whole once its changes come to this share of its rows.
 REWRITE_SHARE = 0.25
 
+_BUCKET = "bucket"
+
 
 class BatchLog:
     """A table that is appended to in numbered batches, each at most once."""
@@ -32,9 +33,9 @@ class BatchLog:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
-    def append(self, batch: int, frame: DataFrame) -> None:
+    def append(self, batch: int, frame: DataFrame, folders_by: str | None = None) -> None:
         if batch not in self.batches():
-            frame.write.parquet(self._folder(batch), mode="overwrite")
+            frame.write.parquet(self._folder(batch), mode="overwrite", partitionBy=folders_by)
             self._markers.add(batch, frame.schema.jsonValue())
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -44,25 +45,55 @@ class BatchLog:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches))
 
-    def groups_touched_by(self, batch: int, key: str, row_id: str) -> DataFrame:
-        """All rows, of any batch, whose ``key`` occurs in the given one.
-
-        Of the other batches only the key column is scanned, unless they hold one of those keys.
-        """
-        own, others = self.read([batch]), [number for number in self.batches() if number != batch]
-        if not others:
-            return own
-        touched = materialize(own.select(key).distinct())
-        holders = self.read(others).select(key, "batch").transform(key_filter(touched, key)).distinct()
-        holders = holders.join(touched, key, "left_semi").select("batch").distinct()
-        if not (numbers := [row.batch for row in holders.take(len(others))]):
-            return own
-        return materialize(own.unionByName(lookup(self.read(numbers), touched, [key], row_id, "left_semi")))
-
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
 
+class BucketedLog:
+    """Batches numbered from 1, filed by a hash of ``key`` so that a few keys are found in a few files.
+
+    Every ``merge_every`` batches are compacted into one run, as many runs into a longer one, and so on.
+    The files that hold a bucket thus grow only as the logarithm of the number of batches. The table has
+    as many buckets as the session had shuffle partitions when it was first opened.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, merge_every: int = 8):
+        self.spark, self.path, self.key, self.merge_every = spark, path, key, merge_every
+        layout = NumberedDocuments(spark, f"{path}/_layout")
+        if not layout.numbers():
+            layout.add(0, {"buckets": int(spark.conf.get("spark.sql.shuffle.partitions"))})
+        self._bucket = f"int(pmod(xxhash64(string({key})), {layout.read(0)['buckets']}))"
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        self._write(1, batch, extend(rows, **{_BUCKET: self._bucket}))
+        length = 1
+        while batch % (length * self.merge_every) == 0:
+            shorter = self._runs(length).read(range(batch, batch - length * self.merge_every, -length))
+            length *= self.merge_every
+            self._write(length, batch, shorter.drop("batch"))
+
+    def around(self, keys: DataFrame, through: int) -> DataFrame:
+        """Of the batches up to ``through``, the rows in the buckets of ``keys``. No other file is read."""
+        buckets = [bucket for (bucket,) in keys.selectExpr(self._bucket).distinct().collect()]
+        parts, length = [], 1
+        while through:
+            before = through - through % (length * self.merge_every)
+            if before < through:
+                parts.append(self._runs(length).read(range(through, before, -length)))
+            through, length = before, length * self.merge_every
+        rows = reduce(DataFrame.unionByName, parts)
+        return rows.where(rows[_BUCKET].isin(buckets)).drop(_BUCKET, "batch")
+
+    def _runs(self, length: int) -> BatchLog:
+        """The runs of ``length`` batches, each numbered as its last."""
+        return BatchLog(self.spark, f"{self.path}/runs_of_{length}")
+
+    def _write(self, length: int, last: int, rows: DataFrame) -> None:
+        # Rebalancing splits the bucket of a hot key over several tasks.
+        ordered = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, self.key)
+        self._runs(length).append(last, ordered, folders_by=_BUCKET)
+
+
 class KeyedTable:
     """One row per key: a snapshot, overlaid by the rows that were upserted since.
 

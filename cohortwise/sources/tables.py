@@ -45,6 +45,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of the names, sizes and times of the table's files, none of which is opened."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    return files.selectExpr("coalesce(hex(bit_xor(xxhash64(path, length, modificationTime))), '0')").first()[0]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files, oldest first."""
     # A stream takes a plain path for a folder; a pattern matches a single file as well.

@@ -15,8 +15,8 @@ from cohortwise.operators.advice import (
 from cohortwise.operators.features import SCORING_COLUMNS, CohortStatistics, fit_statistics
 from cohortwise.operators.groups import key_filter
 from cohortwise.sources.models import load_statistics, save_statistics
-from cohortwise.sources.stored import BatchLog, KeyedTable
-from cohortwise.sources.tables import read_table, stream_table
+from cohortwise.sources.stored import BatchLog, BucketedLog, KeyedTable
+from cohortwise.sources.tables import read_table, stream_table, table_version
 from cohortwise.streaming import sinks
 from cohortwise.streaming.repeats import without_repeats
 from cohortwise.workspace import materialize, output_folder, run_together
@@ -40,14 +40,20 @@ def _frozen_statistics(students: DataFrame, folder: str) -> CohortStatistics:
     return statistics
 
 
+def _cohort_by_student(spark: SparkSession, data_dir: str, folder: str) -> BucketedLog:
+    """The cohort's scoring fields as batch 1, filed once for each version of the ``students`` table."""
+    filed = BucketedLog(spark, f"{folder}/cohort_by_student/{table_version(spark, data_dir, 'students')}", "student_id")
+    filed.append(1, read_table(spark, data_dir, "students").select("student_id", *SCORING_COLUMNS))
+    return filed
+
+
 def _scored_updates(
     spark: SparkSession, data_dir: str, statistics: CohortStatistics, *keep: str
 ) -> DataFrame:
     """The stream of scorable updates, each once, with their advice and the columns in ``keep``."""
     updates = changes.restatements(stream_table(spark, data_dir, "student_updates"))
     updates = updates.select("update_id", "student_id", *SCORING_COLUMNS, *keep)
-    backlog = read_table(spark, data_dir, "student_updates")
-    return advise(without_repeats(updates, "update_id", backlog), statistics)
+    return advise(without_repeats(updates, "update_id"), statistics)
 
 
 def stream_advise_updates(
@@ -103,24 +109,22 @@ def stream_escalations(
     """Raise an alert when a change makes a student urgent, and correct it if an earlier one comes.
 
     A student's history can be of any length, so it is kept in a table and not in one state entry.
-    Each batch revisits only the stretches it touches, and writes only the alerts it may affect.
+    Each batch reads only the buckets of its own students, and writes only the alerts it may affect.
     """
     folder = output_folder(spark, output_dir)
-    students = read_table(spark, data_dir, "students")
-    statistics = _frozen_statistics(students, folder)
-    history = BatchLog(spark, f"{folder}/escalation_history")
+    statistics = _frozen_statistics(read_table(spark, data_dir, "students"), folder)
+    cohort = _cohort_by_student(spark, data_dir, folder)
+    history = BucketedLog(spark, f"{folder}/escalation_history", "student_id")
     alerts = KeyedTable(spark, f"{folder}/escalations", ["update_id"])
 
     def revise_alerts(arrived: DataFrame, version: int) -> None:
         history.append(version, arrived)
-        known = history.read([version])
-        if earlier := [batch for batch in history.batches() if batch < version]:
-            known = known.unionByName(changes.updates_around(known, history.read(earlier)))
-        first = advise(students.transform(key_filter(arrived, "student_id")), statistics)
-        revised = changes.revised_alerts(
-            extend(known, is_new=f"batch = {version}"),
-            first.selectExpr("student_id", "outcome AS first_outcome"),
-        )
+        known = extend(arrived, is_new="true")
+        if version > 1:
+            earlier = extend(history.around(arrived, version - 1), is_new="false")
+            known = known.unionByName(changes.updates_around(known, earlier))
+        first = advise(cohort.around(arrived, 1).transform(key_filter(arrived, "student_id")), statistics)
+        revised = changes.revised_alerts(known, first.selectExpr("student_id", "outcome AS first_outcome"))
         columns = ["update_id", "student_id", "changed_at", "previous_outcome", "urgent_cv"]
         alerts.upsert(version, revised.select(*columns, "is_alert"))
 
@@ -136,15 +140,15 @@ def stream_answer_requests(
 ) -> DataFrame:
     """Answer incoming requests with the decision and its rules; unknown numbers go to rejects."""
     folder = output_folder(spark, output_dir)
-    students = read_table(spark, data_dir, "students")
-    statistics = _frozen_statistics(students, folder)
+    statistics = _frozen_statistics(read_table(spark, data_dir, "students"), folder)
+    cohort = _cohort_by_student(spark, data_dir, folder)
     answers = BatchLog(spark, f"{folder}/answers")
     rejects = BatchLog(spark, f"{folder}/rejected_requests")
     request = ["request_id", "requested_at", "student_id"]
 
     def answer(requests: DataFrame, version: int) -> None:
         advice = ["decision", "maximum_method", f"{fired_rules()} AS fired_rules"]
-        answered = answer_requests(requests, students, statistics)
+        answered = answer_requests(requests, cohort.around(requests, 1), statistics)
         answered = materialize(answered.selectExpr(*request, *advice, "found"))
         run_together(
             spark,
@@ -152,8 +156,7 @@ def stream_answer_requests(
             lambda: rejects.append(version, answered.where("NOT found").select(*request)),
         )
 
-    backlog = read_table(spark, data_dir, "advice_requests")
-    requests = without_repeats(stream_table(spark, data_dir, "advice_requests"), "request_id", backlog)
+    requests = without_repeats(stream_table(spark, data_dir, "advice_requests"), "request_id")
     sinks.for_each_batch(requests, answer, f"{folder}/answers_checkpoint")
     if not answers.batches():
         return spark.createDataFrame([], _ANSWER_SCHEMA)

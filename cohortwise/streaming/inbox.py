@@ -7,7 +7,7 @@ from cohortwise.operators import rosters
 from cohortwise.operators.advice import OUTCOME, OUTCOME_COUNTS
 from cohortwise.operators.features import SCORING_COLUMNS
 from cohortwise.operators.groups import lookup
-from cohortwise.sources.stored import BatchLog, KeyedTable
+from cohortwise.sources.stored import BatchLog, BucketedLog, KeyedTable
 from cohortwise.sources.tables import stream_table
 from cohortwise.streaming import sinks
 from cohortwise.workspace import materialize, output_folder
@@ -24,13 +24,17 @@ class Inbox:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._lines = BatchLog(spark, f"{path}/lines")
+        self._lines = BucketedLog(spark, f"{path}/lines", "file_id")
         self._advice = BatchLog(spark, f"{path}/advice")
         self._report = KeyedTable(spark, f"{path}/report", ["file_id"])
 
     def receive(self, arrived: DataFrame, version: int) -> None:
         self._lines.append(version, arrived)
-        lines = self._lines.groups_touched_by(version, "file_id", "byte_offset")
+        lines = arrived
+        if version > 1:
+            files = materialize(arrived.select("file_id").distinct())
+            earlier = lookup(self._lines.around(files, version - 1), files, ["file_id"], "byte_offset", "left_semi")
+            lines = materialize(arrived.unionByName(earlier))
         headers = materialize(rosters.file_headers(lines))
         columns = ["file_id", "student_number", "is_loaded", "reason", *SCORING_COLUMNS]
         parsed = materialize(rosters.parse_lines(lines, headers).select(*columns))

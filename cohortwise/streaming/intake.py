@@ -1,26 +1,25 @@
 """The stream of newly enrolling students: placing them, profiling them and following them."""
 
-import numpy as np
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.sql import extend, fan_out, named, text
-from cohortwise.functions.vectors import squared_norms
-from cohortwise.operators import kmeans
+from cohortwise.functions.sql import double, extend, fan_out, named, text
+from cohortwise.operators.groups import join_null_safe
+from cohortwise.operators.labels import CELL_KEY, cluster_sums
 from cohortwise.operators.preparation import Preparation
 from cohortwise.operators.profile import TEXT_AGGREGATES, Layout
 from cohortwise.operators.prototypes import Prototypes
+from cohortwise.operators.segmentation import Segmentation, single_cohort
 from cohortwise.plans.segmentation import DEFAULT_K, segment_students
-from cohortwise.sources.files import NumberedDocuments
-from cohortwise.sources.models import SegmentModel
+from cohortwise.sources.models import SegmentModel, load_centres, save_centres
 from cohortwise.sources.stored import BatchLog, KeyedTable
 from cohortwise.sources.tables import read_table, stream_table
 from cohortwise.streaming import sinks
-from cohortwise.workspace import local_table, output_folder
+from cohortwise.workspace import local_table, materialize, output_folder
 
 _MOMENTS = {"mean": "avg", "std": "stddev_samp", "min_value": "min", "max_value": "max"}
-_DRIFT_SCHEMA = """cluster int, interpretation string, cohort_count bigint, intake_count bigint,
-    centre_shift double, feature_no int, column_name string, category string, fitted_value double,
-    current_value double"""
+_LABEL_SCHEMA = "student_id bigint, cluster bigint, squared_distance double, unseen_count int"
 
 
 def stream_assign_clusters(
@@ -35,10 +34,16 @@ def stream_assign_clusters(
         preparation = Preparation.fit(read_table(spark, data_dir, "students"))
         frozen.append(0, preparation.positions.hint("rebalance"))
     prototypes = Prototypes.encode(read_table(spark, data_dir, "prototypes"), preparation)
+    labels = BatchLog(spark, f"{folder}/intake_clusters")
+
+    # Within a batch, the join for a column of many categories can find and spread its common texts.
+    def assign(students: DataFrame, version: int) -> None:
+        assigned = prototypes.assign(preparation.encode(students, "student_id"))
+        labels.append(version, assigned.select("student_id", "cluster", "squared_distance", "unseen_count"))
+
     intake = stream_table(spark, data_dir, "new_students")
-    assigned = prototypes.assign(preparation.encode(intake, "student_id"))
-    labels = assigned.select("student_id", "cluster", "squared_distance", "unseen_count")
-    return sinks.append_to(labels, f"{folder}/intake_clusters")
+    sinks.for_each_batch(intake, assign, f"{folder}/intake_clusters_checkpoint")
+    return labels.read().drop("batch") if labels.batches() else spark.createDataFrame([], _LABEL_SCHEMA)
 
 
 def stream_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,34 +108,59 @@ def stream_kmeans_update(
         model = SegmentModel.load(spark, f"{folder}/followed_model")
     except FileNotFoundError:
         model = segment_students(read_table(spark, data_dir, "students"), k).model
-        model.save(spark, f"{folder}/followed_model")
-    states = NumberedDocuments(spark, f"{folder}/followed_centres")
-    if not states.numbers():
-        start = {"centres": model.centres.tolist(), "weights": model.sizes}
-        states.add(0, {**start, "joined": [0] * len(model.sizes)})
+        model.save(f"{folder}/followed_model")
+    clusters = range(model.segmentation.k)
+
+    def current() -> tuple[Segmentation, dict]:
+        try:
+            return load_centres(spark, f"{folder}/followed_centres")
+        except FileNotFoundError:
+            weights = [model.sizes.get(cluster, 0) for cluster in clusters]
+            return model.segmentation, {"version": 0, "weights": weights, "joined": [0] * len(clusters)}
 
     def move_centres(students: DataFrame, version: int) -> None:
-        if version in states.numbers():
+        centres, state = current()
+        if state["version"] >= version or students.isEmpty():
             return
-        state = {name: np.array(values) for name, values in states.read(version - 1).items()}
-        if size := students.count():
-            matrix = model.space.matrix(students, size)
-            centres, weights, members = kmeans.absorb(matrix, state["centres"], state["weights"] * decay)
-            state = {"centres": centres, "weights": weights, "joined": state["joined"] + members}
-        states.add(version, {name: values.tolist() for name, values in state.items()})
+        labelled = materialize(centres.label(single_cohort(model.preparation, students, "student_id", outsiders=True)))
+        members = dict.fromkeys(clusters, 0) | dict(labelled.groupBy("cluster").count().collect())
+        weights = [state["weights"][cluster] * decay + members[cluster] for cluster in clusters]
+        pulls = [1 / weights[cluster] if members[cluster] else 0 for cluster in clusters]
+        kept = extend(centres.centres, share=_by_cluster(1 - pulls[each] * members[each] for each in clusters))
+        moved = kept.unionByName(extend(cluster_sums(labelled), share=_by_cluster(pulls)))
+        moved = Segmentation(moved.groupBy(*CELL_KEY).agg(*named(value="sum(value * share)")), centres.k)
+        joined = [state["joined"][cluster] + members[cluster] for cluster in clusters]
+        save_centres(moved, f"{folder}/followed_centres", version=version, weights=weights, joined=joined)
 
     intake = stream_table(spark, data_dir, "new_students")
     sinks.for_each_batch(intake, move_centres, f"{folder}/followed_centres_checkpoint")
-    return _drift(spark, model, states.read(states.numbers()[-1]))
-
-
-def _drift(spark: SparkSession, model: SegmentModel, state: dict) -> DataFrame:
-    layout, rows = model.space.layout, []
-    shifts = np.sqrt(squared_norms(state["centres"] - model.centres))
-    segments = zip(model.interpretations, model.sizes, map(int, state["joined"]), shifts)
-    for cluster, segment in enumerate(segments):
-        for slot, at in enumerate(model.space.encoder.positions):
-            name = (layout.text if at.is_text else layout.numeric)[at.source]
-            values = (centres[cluster][slot] for centres in (model.centres, state["centres"]))
-            rows.append((cluster, *segment, at.feature_no, name, at.category, *values))
-    return local_table(spark, rows, _DRIFT_SCHEMA)
+    centres, state = current()
+    return _drift(model, centres, state["joined"])
+
+
+def _by_cluster(values: Iterable[float]) -> str:
+    return f"array({', '.join(map(double, values))})[cluster]"
+
+
+def _drift(model: SegmentModel, followed: Segmentation, joined: list[int]) -> DataFrame:
+    clusters, preparation = range(followed.k), model.preparation
+    both = extend(model.segmentation.centres, is_now="false").unionByName(extend(followed.centres, is_now="true"))
+    values = named(fitted_value="sum(if(is_now, 0D, value))", current_value="sum(if(is_now, value, 0D))")
+    cells = materialize(extend(both.groupBy(*CELL_KEY).agg(*values), is_text="isnotnull(category)"))
+    shifts = dict(cells.groupBy("cluster").agg(*named(shift="sqrt(sum(pow(current_value - fitted_value, 2)))")).collect())
+    cells = extend(cells.where("source >= 0"), column_name=preparation.layout.column_name)
+
+    positions = preparation.positions.selectExpr("*", f"explode(sequence(0, {followed.k - 1})) AS cluster")
+    rows = join_null_safe(positions, cells, ["cluster", "column_name", "category"], "left")
+    return model.name_clusters(rows).selectExpr(
+        "cluster",
+        "interpretation",
+        f"bigint({_by_cluster(model.sizes.get(cluster, 0) for cluster in clusters)}) AS cohort_count",
+        f"bigint({_by_cluster(joined)}) AS intake_count",
+        f"{_by_cluster(map(shifts.get, clusters))} AS centre_shift",
+        "feature_no",
+        "column_name",
+        "category",
+        "coalesce(fitted_value, 0D) AS fitted_value",
+        "coalesce(current_value, 0D) AS current_value",
+    )

@@ -6,24 +6,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortwise.limits import TRIGGER_SECONDS
-from cohortwise.operators.groups import has_large_group
 from cohortwise.workspace import map_partitions
 
 
-def without_repeats(stream: DataFrame, row_id: str, backlog: DataFrame) -> DataFrame:
+def without_repeats(stream: DataFrame, row_id: str) -> DataFrame:
     """The stream with each ``row_id`` once, however late it comes again.
 
     Spark does not combine a stream's duplicates before the shuffle, so all copies of a row meet in
-    one task. If the ``backlog`` holds a flood of copies, or the stream keeps running and may yet
-    meet one, every task first drops the copies within each of its own Arrow batches. That step has
-    no state, so it may come and go between restarts.
+    one task. Every task therefore first drops the copies within each of its own Arrow batches.
     """
 
     def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
 
-    if TRIGGER_SECONDS.get(stream.sparkSession) or has_large_group(backlog, row_id):
-        stream = map_partitions(stream, first_copies, stream.schema)
-    return stream.dropDuplicates([row_id])
+    return map_partitions(stream, first_copies, stream.schema).dropDuplicates([row_id])

@@ -27,6 +27,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables, such as sf0.001.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -56,4 +58,4 @@ def as_if_large(set_limit) -> None:
     set_limit(limits.GROUP_ROWS, 25)
     set_limit(limits.SUMMARY_ROWS, 5)
     set_limit(limits.BROADCAST_BYTES, 0)
-    set_limit(limits.TASK_COHORT_ROWS, 50)
+    set_limit(limits.BLOCK_ROWS, 50)

@@ -10,7 +10,9 @@ from cohortwise.cli import main
 from cohortwise.errors import EmptyCohortError, MalformedInputError, MissingColumnsError, MissingInputError
 from cohortwise.plans.advice_sql import ADVISED, RULE_VALUES
 from cohortwise.plans.exports import cohort_full_run
+from cohortwise.plans.segmentation import segment_cohort
 from cohortwise.sources.cohort import read_cohort
+from tests import brute_force
 from tests.odd_tables import HEADER, roster_lines
 from tests.support import assert_same_rows, read_rows, run_sql
 
@@ -31,7 +33,7 @@ def class_folder(tmp_path):
 
 def test_text_files_become_a_typed_and_numbered_cohort(spark, class_folder):
     cohort = read_cohort(spark, str(class_folder))
-    assert [kind for _, kind in cohort.dtypes] == ["bigint", "string", *["double"] * 5, "string"]
+    assert [kind for _, kind in cohort.dtypes] == ["bigint", "string", *["bigint"] * 5, "string"]
     assert all(row.student_id == row.absences for row in cohort.collect())
     assert cohort.where("studytime IS NULL").select("school", "note").collect() == [("N;1", 'a "b"')]
 
@@ -70,13 +72,75 @@ def test_unfit_inputs_fail_distinctly(spark, tmp_path, content, error):
         read_cohort(spark, f"{tmp_path}/class.csv")
 
 
+TORN, LONG, STRAY, SPANNING = 'N;1;2;3;4;5;"torn', "N;1;2;3;4;5;x;extra", 'N;1;2;3;4;5;O"Neil', 'N;1;2;3;4;5;"a\nb"'
+
+
+@pytest.mark.parametrize(
+    ("lines", "message"),
+    [
+        ([TORN], "never closes"),
+        ([TORN, LONG], "never closes"),
+        ([LONG, TORN], "never closes"),
+        ([TORN, TORN], "left open"),
+        ([STRAY, LONG], "more than the 7 fields"),
+        ([SPANNING, LONG], "more than the 7 fields"),
+        ([f"{SPANNING};extra"], "more than the 7 fields"),
+    ],
+)
+def test_no_student_or_field_is_lost_silently(spark, tmp_path, lines, message):
+    # The damaged lines are made up for the test.
+    sound = "S;1;2;3;4;5;x\n" * 9
+    (tmp_path / "class.csv").write_text(f"{HEADER}\n{sound}" + "".join(f"{line}\n{sound}" for line in lines))
+    with pytest.raises(MalformedInputError, match=message):
+        read_cohort(spark, f"{tmp_path}/class.csv")
+
+
+def test_files_must_share_their_header(spark, class_folder):
+    (class_folder / "c.csv").write_text(f"{HEADER};more\nN;1;2;3;4;5;x;y\n")
+    with pytest.raises(MalformedInputError, match="different headers"):
+        read_cohort(spark, str(class_folder))
+
+
+@pytest.mark.parametrize("line_end", ["\r\n", "\r"])
+def test_fields_that_span_lines_load_across_splits_and_slices(spark, class_folder, as_if_large, line_end):
+    notes = ["a\n\nb", '\n"\n;', "x\r\ny", "\n", '";"\n";"', "plain"] * 5 if "\n" in line_end else ["a\rb", "c"]
+    quoted = ['"' + note.replace('"', '""') + '"' for note in notes]
+    lines = [f"{note};1;{number};3;4;5;{note}" for number, note in enumerate([*quoted, 'O"Neil'], start=41)]
+    (class_folder / "c.csv").write_bytes(line_end.join([HEADER, *lines, ""]).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        cohort = sorted(read_cohort(spark, str(class_folder if "\n" in line_end else class_folder / "c.csv")).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [row.absences - row.student_id for row in cohort] == [0 if "\n" in line_end else 40] * len(cohort)
+    assert [(row.school, row.note) for row in cohort if row.absences > 40] == [(n, n) for n in [*notes, 'O"Neil']]
+
+
+def test_whole_numbers_keep_their_digits_and_missing_words_can_be_chosen(spark, tmp_path, capsys):
+    (tmp_path / "class.csv").write_text(f"{HEADER}\nN;1;2;3.5;n/a;5;{2**53 + 1}\nN;1;?;4;7;{10**19};\n")
+    usual = sorted(read_cohort(spark, f"{tmp_path}/class.csv").select("G1", "absences", "G2", "G3", "note").collect())
+    assert usual == [(3.5, "2", None, 5.0, 2**53 + 1), (4.0, "?", 7, 1e19, None)]
+    chosen = read_cohort(spark, f"{tmp_path}/class.csv", ["?"]).orderBy("G1").select("absences", "G2")
+    assert chosen.collect() == [(2, "n/a"), (None, "7")]
+    with pytest.raises(SystemExit, match="1"):
+        main(["explain", "--input", f"{tmp_path}/class.csv", "--missing", "1", "2"])
+    assert "No student has a value for: workload" in capsys.readouterr().err
+
+
 def test_a_full_run_replaces_all_ten_tables(spark, odd_dir, class_folder, tmp_path, capsys):
-    overview = cohort_full_run(spark, odd_dir, f"{tmp_path}/out").drop("cluster", "interpretation")
+    overview = cohort_full_run(spark, odd_dir, f"{tmp_path}/out")
+    labels = overview.select("student_id", "cluster", "interpretation").toArrow().sort_by("student_id")
+    assert_same_rows(labels, segment_cohort(spark, odd_dir).select(labels.column_names).toArrow())
+    points = brute_force.feature_matrix(read_rows(odd_dir, "students").sort_by("student_id").to_pandas())
+    means = brute_force.cluster_means(points, labels["cluster"].to_numpy())
+    assert (brute_force.squared_distances(points, means).argmin(axis=1) == labels["cluster"].to_numpy()).mean() >= 0.99
+    (scores,) = map(pd.read_csv, tmp_path.glob("out/kmeans_model_selection/*.csv"))
+    assert len(means) == scores["k"][scores["silhouette_score"].idxmax()]
     sql = f"""
         SELECT student_id, gpa, attendance, workload, urgent_cv, normal_cv,
                count(*) FILTER (cv > 0)::INT AS rules_fired
         FROM {ADVISED} JOIN {RULE_VALUES} USING (student_id) GROUP BY ALL"""
-    assert_same_rows(overview.toArrow(), run_sql(sql, odd_dir))
+    assert_same_rows(overview.drop("cluster", "interpretation").toArrow(), run_sql(sql, odd_dir))
 
     main(["run", "--input", str(class_folder), "--output", f"{tmp_path}/out"])
     report, k = capsys.readouterr().out.split(", k = ")

@@ -9,14 +9,18 @@ import pytest
 
 from cohortwise import limits
 from cohortwise.errors import TooFewStudentsError
-from cohortwise.operators import kmeans, matrix, prototypes
+from cohortwise.operators import passes, prototypes
 from cohortwise.operators.kmeans import Search
-from cohortwise.operators.segmentation import PreparedCohort
+from cohortwise.operators.preparation import feature_layout
+from cohortwise.operators.segmentation import PreparedCohort, segment_groups
+from cohortwise.operators.segments import summarize_segments
+from cohortwise.operators.stability import usable_resamples
 from cohortwise.plans import rosters, segmentation, silhouettes
-from cohortwise.plans.inputs import cohort_and_centres
-from cohortwise.plans.prototypes import cluster_assign
+from cohortwise.plans.exports import cohort_full_run
+from cohortwise.plans.prototypes import cluster_assign, cluster_summary
 from cohortwise.plans.rosters_sql import WITH_TYPES
 from cohortwise.sources.tables import read_table
+from cohortwise.workspace import local_table
 from tests import brute_force
 from tests.odd_tables import STUDENTS, student
 from tests.support import assert_same_rows, read_rows, run_sql, sql_of, table, write_tables
@@ -68,19 +72,16 @@ def test_fit_is_settled_good_and_repeatable(spark, sample_dir):
     assert fitted.equals(by_id(segmentation.kmeans_fit(spark, sample_dir)))
 
 
-def test_starts_on_a_sample_settle_on_all_rows(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(matrix, "DIRECT_PARTIALS", 0)
-    cohort, points = PreparedCohort.fit(read_table(spark, sample_dir, "students")), points_of(sample_dir)
-    distances = brute_force.squared_distances(points, cohort.segment(4, Search(sample_rows=300)).centres)
-    assert_settled(points, distances.argmin(axis=1), 4, distances.min(axis=1).sum())
-    assert distances.min(axis=1).sum() <= 1.01 * brute_force.best_of_starts(points, 4)[0]
+def test_the_division_into_blocks_changes_no_label(spark, sample_dir, set_limit, monkeypatch):
+    whole = segmentation.kmeans_fit(spark, sample_dir).toArrow()
+    monkeypatch.setattr(passes, "DIRECT_PARTIALS", 2)
+    set_limit(limits.BLOCK_ROWS, 300)
+    assert_same_rows(segmentation.kmeans_fit(spark, sample_dir).toArrow(), whole)
 
 
-def test_rare_students_outside_the_sample_still_get_clusters(spark, tmp_path):
+def test_rare_students_get_clusters_of_their_own(spark, tmp_path):
     students = [student(n, school=str(n) if n < 3 else "usual") for n in range(900)]
-    cohort = PreparedCohort.fit(read_table(spark, cohort_of(tmp_path, students), "students"))
-    centres = cohort.segment(4, Search(sample_rows=30)).centres
-    labelled = cohort.space.label(cohort.students, centres, []).toPandas()
+    labelled = segmentation.kmeans_fit(spark, cohort_of(tmp_path, students)).toPandas()
     assert sorted(labelled["cluster"].value_counts()) == [1, 1, 1, 897]
 
 
@@ -89,14 +90,15 @@ def test_sweep_and_approximate_fit(spark, sample_dir):
     assert list(scores.index) == list(range(2, 9))
     assert list(scores.index[scores["chosen"]]) == [scores["silhouette_score"].idxmax()]
     for k in (2, 4, 8):
-        inertia, labels = brute_force.best_of_starts(points, k)
-        assert scores["inertia"][k] <= 1.01 * inertia
-        if scores["inertia"][k] == pytest.approx(inertia):
-            exact = brute_force.silhouettes(points, labels).mean()
-            assert scores["silhouette_score"][k] == pytest.approx(exact, abs=0.002)
-    approximate = segmentation.kmeans_approx(spark, sample_dir).toPandas()
-    assert set(approximate["cluster"]) == set(range(8)) and len(approximate) == len(points)
-    assert approximate["squared_distance"].sum() <= 1.02 * scores["inertia"][8]
+        assert scores["inertia"][k] <= 1.01 * brute_force.best_of_starts(points, k)[0]
+        labels = by_id(segmentation.kmeans_fit(spark, sample_dir, k))["cluster"].to_numpy()
+        assert_settled(points, labels, k, scores["inertia"][k])
+        exact = brute_force.silhouettes(points, labels).mean()
+        assert scores["silhouette_score"][k] == pytest.approx(exact, abs=0.002)
+    for rows in (segmentation.CORESET_ROWS, 1200):
+        approximate = segmentation.kmeans_approx(spark, sample_dir, rows=rows).toPandas()
+        assert set(approximate["cluster"]) == set(range(8)) and len(approximate) == len(points)
+        assert approximate["squared_distance"].sum() <= 1.02 * scores["inertia"][8]
 
 
 def test_planted_segments_are_found_named_and_stable(spark, planted_dir, tmp_path):
@@ -116,27 +118,53 @@ def test_scatter_grid_of_learned_segments(spark, odd_dir, tmp_path, columns):
     students = read_rows(odd_dir, "students").select(["student_id", *columns])
     data_dir = write_tables(tmp_path, students=students)
     points = points_of(data_dir)
-    centres = PreparedCohort.fit(read_table(spark, data_dir, "students")).segment().centres
+    cohort = PreparedCohort.fit(read_table(spark, data_dir, "students"))
+    labels = by_id(cohort.segment().label(cohort.vectors()))["cluster"]
     corners = np.floor(np.pad(points, [(0, 0), (0, 1)])[:, :2] / 0.5) * 0.5
-    expected = Counter(zip(*corners.T, brute_force.squared_distances(points, centres).argmin(axis=1)))
+    expected = Counter(zip(*corners.T, labels))
 
     grid = segmentation.segment_scatter_grid(spark, data_dir, step=0.5).collect()
     assert {row[:3]: row.student_count for row in grid} == expected
 
 
-def test_free_text_beyond_the_centres_still_counts_in_distances(spark, planted_dir, set_limit):
+def test_centres_are_the_means_in_every_category_of_free_text(spark, planted_dir, set_limit):
     set_limit(limits.SUMMARY_ROWS, 50)
-    set_limit(limits.CENTRE_POSITIONS, 50)
-    cohort = PreparedCohort.fit(read_table(spark, planted_dir, "students"))
-    points, centres = points_of(planted_dir), cohort.segment(3).centres
-    assert (centres.shape[1], cohort.space.encoder.feature_count) == (50, points.shape[1])
-
-    distances = brute_force.squared_distances(points, np.pad(centres, [(0, 0), (0, points.shape[1] - 50)]))
-    labelled = by_id(cohort.space.label(cohort.students, centres, ["student_id"]))
+    points, labelled = points_of(planted_dir), by_id(segmentation.kmeans_fit(spark, planted_dir, 3))
+    distances = brute_force.squared_distances(points, brute_force.cluster_means(points, labelled["cluster"]))
     assert list(labelled["cluster"]) == list(labelled["cluster"][:3]) * 200
     assert list(labelled["squared_distance"]) == pytest.approx(distances.min(axis=1))
 
 
+@pytest.mark.parametrize("job", [segmentation.segment_cohort, segmentation.segment_per_school, cohort_full_run, cluster_summary])
+def test_input_columns_may_have_the_names_of_derived_features(spark, odd_dir, tmp_path, job):
+    students, results = read_rows(odd_dir, "students"), []
+    for values in np.random.default_rng(1).integers(0, 2, (3, students.num_rows)):
+        students = students.append_column("extra", [values])
+    for names in (["extra", "further", "other"], ["GPA", "attendance", "workload"]):
+        renamed = students.rename_columns([*students.column_names[:-3], *names])
+        sketches = read_rows(odd_dir, "prototypes")
+        for name in names:
+            sketches = sketches.append_column(name, [np.arange(sketches.num_rows) % 2])
+        results.append(job(spark, write_tables(tmp_path / names[0], students=renamed, prototypes=sketches)).toArrow())
+    assert_same_rows(*results)
+
+
+def test_segments_are_named_by_their_rounded_means(spark):
+    rows = [(0, 2.0, 95.0, 2.0), (0, 2.762, 96.4, 2.48), (1, 1.2, 94.0, 1.0), (1, 2.0, 95.724, 2.2)]
+    summary = summarize_segments(local_table(spark, rows, "cluster int, gpa double, attendance double, workload double"))
+    assert sorted(summary.collect()) == [
+        (0, 2, 2.38, 95.7, 2.24, "Higher-performing / stable"),
+        (1, 2, 1.6, 94.86, 1.6, "At-risk / needs academic support"),
+    ]
+
+
+def test_even_the_smallest_cohort_is_resampled(spark, tmp_path):
+    data_dir = cohort_of(tmp_path, [student(n, age=15 + n**2) for n in range(4)])
+    sizes = usable_resamples(PreparedCohort.fit(read_table(spark, data_dir, "students")).vectors(), 12)
+    assert len(sizes) == 12 < max(sizes) and min(sizes.values()) >= 3
+    assert segmentation.segment_stability(spark, data_dir, refits=12).toPandas()["min_jaccard"].min() < 1
+
+
 def test_segments_of_noise_are_not_stable(spark, odd_dir):
     steadiness = segmentation.segment_stability(spark, odd_dir, refits=3).toPandas()
     assert steadiness["student_count"].sum() == read_rows(odd_dir, "students").num_rows
@@ -154,15 +182,16 @@ def test_smallest_cohorts(spark, tmp_path):
 
 
 def test_refinement_resumes_and_matches_plain_iteration(spark, odd_dir, tmp_path, monkeypatch):
-    steps, lloyd_step = [], kmeans.lloyd_step
+    steps, refine = [], PreparedCohort.refine
 
     def step_until_stopped(*arguments):
         steps.append(None)
         if len(steps) == 3:
             raise InterruptedError
-        return lloyd_step(*arguments)
+        return refine(*arguments)
 
-    monkeypatch.setattr(kmeans, "lloyd_step", step_until_stopped)
+    monkeypatch.setattr(segmentation, "SAVE_EVERY", 1)
+    monkeypatch.setattr(PreparedCohort, "refine", step_until_stopped)
     with pytest.raises(InterruptedError):
         segmentation.kmeans_refine(spark, odd_dir, str(tmp_path))
     refined = by_id(segmentation.kmeans_refine(spark, odd_dir, str(tmp_path)))
@@ -186,10 +215,33 @@ def test_saved_model_places_the_intake(spark, odd_dir):
     assert placed.groupby("cluster")["interpretation"].nunique().eq(1).all()
 
 
-@pytest.mark.parametrize("task_rows", [1000, 35], ids=["in tasks", "large in passes"])
-def test_each_school_is_its_own_cohort(spark, odd_dir, set_limit, monkeypatch, task_rows):
-    monkeypatch.setattr("cohortwise.operators.segmentation.COHORTS_PER_PASS", 1)
-    set_limit(limits.TASK_COHORT_ROWS, task_rows)
+@pytest.mark.parametrize("job", [segmentation.kmeans_refine, silhouettes.best_k])
+def test_given_centres_fare_alike_when_they_are_joined(spark, odd_dir, set_limit, job):
+    usual = job(spark, odd_dir).toArrow()
+    set_limit(limits.BLOCK_ROWS, 50)
+    set_limit(limits.BROADCAST_BYTES, 0)
+    assert_same_rows(job(spark, odd_dir).toArrow(), usual)
+
+
+def test_a_group_keeps_its_labels_beside_other_groups_and_under_any_size_setting(spark, odd_dir, set_limit):
+    students = read_table(spark, odd_dir, "students")
+    records = feature_layout(students).records(students, ["student_id", "school"])
+
+    def labels(rows):
+        return segment_groups(rows, "school", "student_id", 3, Search(starts=3, max_iterations=3)).toArrow()
+
+    usual = labels(records)
+    largest = Counter(usual["school"].drop_null().to_pylist()).most_common(1)[0][0]
+    alone = labels(records.where(records["school"] == largest))
+    assert_same_rows(alone, usual.filter(usual["school"].to_numpy() == largest))
+    for limit, value in ((limits.BLOCK_ROWS, 20), (limits.BROADCAST_BYTES, 0)):
+        set_limit(limit, value)
+        assert_same_rows(labels(records), usual)
+
+
+@pytest.mark.parametrize("block_rows", [1000, 35], ids=["whole", "in blocks"])
+def test_each_school_is_its_own_cohort(spark, odd_dir, set_limit, block_rows):
+    set_limit(limits.BLOCK_ROWS, block_rows)
     labelled, lowest = by_id(segmentation.segment_per_school(spark, odd_dir)), 0.0
     for _, school in by_id(read_rows(odd_dir, "students")).groupby("school", dropna=False):
         points, own = brute_force.feature_matrix(school), labelled.loc[school.index]
@@ -198,10 +250,10 @@ def test_each_school_is_its_own_cohort(spark, odd_dir, set_limit, monkeypatch, t
     assert labelled["squared_distance"].sum() <= 1.01 * lowest
 
 
-@pytest.mark.parametrize("large", [False, True], ids=["in tasks", "large in passes"])
+@pytest.mark.parametrize("large", [False, True], ids=["whole", "in blocks"])
 def test_each_file_is_its_own_cohort(spark, odd_dir, tmp_path, set_limit, large):
     if large:
-        set_limit(limits.TASK_COHORT_ROWS, 10)
+        set_limit(limits.BLOCK_ROWS, 10)
         set_limit(limits.SUMMARY_ROWS, 5)
     labelled = by_id(rosters.roster_segment(spark, odd_dir, str(tmp_path)), "student_number")
     sql = f"{WITH_TYPES} FROM entries JOIN types USING (file_id, column_name) WHERE column_name != 'G3'"
@@ -247,18 +299,6 @@ def test_estimated_silhouettes_are_close_to_exact(spark, request, folder):
         assert row.silhouette_score == pytest.approx(exact.mean(), abs=0.002)
 
 
-def test_prototypes_keep_categories_that_are_too_rare_for_fitted_centres(spark, odd_dir, set_limit):
-    set_limit(limits.SUMMARY_ROWS, 5)
-    set_limit(limits.CENTRE_POSITIONS, 20)
-    cohort, ids, centres = cohort_and_centres(spark, odd_dir)
-    assert cohort.space.encoder.rare
-
-    labelled = by_id(cohort.space.label(cohort.students, centres, ["student_id"]))
-    expected = by_id(run_sql(sql_of(cluster_assign), odd_dir))
-    assert [ids[cluster] for cluster in labelled["cluster"]] == list(expected["cluster"])
-    assert list(labelled["squared_distance"]) == pytest.approx(list(expected["squared_distance"]))
-
-
 def test_many_prototypes_are_measured_in_a_loop(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(prototypes, "UNROLLED_PROTOTYPES", 1)
     assert_same_rows(cluster_assign(spark, odd_dir).toArrow(), run_sql(sql_of(cluster_assign), odd_dir))

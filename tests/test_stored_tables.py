@@ -5,7 +5,7 @@ import pytest
 from cohortwise.plans.changes import advice_refresh, students_upsert
 from cohortwise.plans.rosters import roster_incremental_load
 from cohortwise.sources.files import NumberedDocuments
-from cohortwise.sources.stored import BatchLog, KeyedTable
+from cohortwise.sources.stored import BatchLog, BucketedLog, KeyedTable
 from cohortwise.workspace import local_table
 from tests import odd_tables
 from tests.support import assert_same_rows, run_sql, sql_of, write_tables
@@ -53,12 +53,20 @@ def test_a_large_table_is_rewritten_only_once_much_of_it_has_changed(spark, tmp_
     assert BatchLog(spark, f"{tmp_path}/snapshots").batches() == [0, 6]
 
 
-def test_a_batch_brings_back_the_whole_groups_that_it_touches(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path))
-    for batch, keys in enumerate(["ab", "c", "ad"]):
-        log.append(batch, local_table(spark, enumerate(keys), "id int, key string"))
-    assert log.groups_touched_by(1, "key", "id").collect() == [(0, "c", 1)]
-    assert sorted(log.groups_touched_by(2, "key", "id").collect()) == [(0, "a", 0), (0, "a", 2), (1, "d", 2)]
+def test_compacted_buckets_give_back_every_row_of_a_key_despite_a_stop(spark, tmp_path, stop_before_commit):
+    log = BucketedLog(spark, str(tmp_path), "id", merge_every=2)
+    batches = {batch: spark.range(0 if batch == 3 else 20).selectExpr("id", f"{batch} AS sent") for batch in range(1, 8)}
+    log.append(1, batches[1])
+    stop_before_commit(2)
+    with pytest.raises(InterruptedError):
+        log.append(2, batches[2])
+    for batch, rows in batches.items():
+        log.append(batch, rows)
+
+    for through, runs in ((3, 1), (4, 1), (7, 3)):
+        found = log.around(spark.range(5, 6), through).selectExpr("*", "input_file_name() AS file").collect()
+        assert sorted(row.sent for row in found if row.id == 5) == sorted({*range(1, through + 1)} - {3})
+        assert len({row.file for row in found}) == runs and len({row.id for row in found}) < 20
 
 
 def test_upsert_in_any_order_with_a_stop(spark, tmp_path, stop_before_commit):

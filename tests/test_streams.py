@@ -83,8 +83,7 @@ def test_a_stream_that_keeps_running_takes_files_as_they_come(spark, tmp_path, s
     assert_same_rows(running.result().toArrow(), run_sql(sql_of(stream_evidence), data_dir))
 
 
-def test_a_flood_of_copies_after_a_restart_counts_once(spark, tmp_path, set_limit):
-    set_limit(limits.GROUP_ROWS, 200)
+def test_a_flood_of_copies_after_a_restart_counts_once(spark, tmp_path):
     data_dir, rest = deliver_half(tmp_path / "in", "student_updates")
     stream_advise_updates(spark, data_dir, f"{tmp_path}/out")
     scorable = rest.filter(pc.field("student_id").is_valid() & ~pc.field("withdrawn"))
@@ -106,6 +105,39 @@ def test_escalations_over_batches_that_come_mostly_in_order(spark, tmp_path, set
     assert_same_rows(alerts.toArrow(), run_sql(sql_of(stream_escalations), data_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "key", "value"),
+    [
+        ("stream_escalations", "student_id", odd_tables.HOT_STUDENT),
+        ("stream_answer_requests", "student_id", odd_tables.HOT_STUDENT),
+        ("stream_roster_inbox", "file_id", 1),
+    ],
+)
+def test_a_batch_of_one_key_reads_only_its_bucket(spark, tmp_path, name, key, value):
+    job, feed, tables = all_jobs()[name], FEEDS[name], odd_tables.build()
+    held_back = np.flatnonzero(pc.equal(tables[feed][key], value).fill_null(False))[::2]
+    early = tables[feed].take(np.delete(np.arange(tables[feed].num_rows), held_back))
+    data_dir = write_tables(tmp_path / "in", **tables | {feed: early})
+    job(spark, data_dir, f"{tmp_path}/out")
+
+    # The files of all other buckets are spoilt on purpose, so that reading any of them would fail.
+    bucket = spark.sql(f"SELECT pmod(xxhash64('{value}'), {spark.conf.get('spark.sql.shuffle.partitions')})").first()[0]
+    others = [file for file in tmp_path.glob("out/**/bucket=*/*.parquet") if file.parent.name != f"bucket={bucket}"]
+    for file in others:
+        file.write_bytes(b"unreadable")
+    write_tables(tmp_path / "in", **{feed: tables[feed].take(held_back)})
+    assert others and len(held_back)
+    assert_same_rows(job(spark, data_dir, f"{tmp_path}/out").toArrow(), run_sql(sql_of(job), data_dir))
+
+
+def test_a_student_who_joins_the_cohort_is_found_after_a_restart(spark, tmp_path):
+    data_dir, rest = deliver_half(tmp_path / "in", "advice_requests")
+    stream_answer_requests(spark, data_dir, f"{tmp_path}/out")
+    request = pa.Table.from_pylist([rest.to_pylist()[0] | {"request_id": 10**9, "student_id": 5000}], rest.schema)
+    write_tables(tmp_path / "in", advice_requests=request, students=table(odd_tables.STUDENTS, [odd_tables.student(5000)]))
+    assert stream_answer_requests(spark, data_dir, f"{tmp_path}/out").where("student_id = 5000").count() == 1
+
+
 def test_statistics_stay_frozen_when_the_cohort_changes(spark, tmp_path, odd_dir):
     data_dir, rest = deliver_half(tmp_path / "in", "student_updates")
     stream_advise_updates(spark, data_dir, f"{tmp_path}/out")
