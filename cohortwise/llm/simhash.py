@@ -2,10 +2,10 @@
 
 Cut into d // 2 + 1 segments, two fingerprints within distance d have a segment that differs in at most
 one bit. They therefore agree on that segment once the right bit is made a wildcard. Each fingerprint is
-indexed under its 64 one-wildcard variants; those with an equal variant are compared in full.
+indexed under its 64 one-wildcard variants; an equality join finds the candidates to compare in full.
 
-Copies share a fingerprint and are indexed once. A crowded variant is cut into tiles, which meet in an
-equality join, so no task has an unbounded group. Close pairs become spanning stars before they are rows.
+Copies share a fingerprint and are indexed once. A crowded variant is joined tile by tile, so no task has
+an unbounded group, and its close pairs become spanning stars before they are rows.
 """
 
 from collections.abc import Iterator
@@ -23,13 +23,18 @@ from cohortwise.limits import Limit
 from cohortwise.llm.components import component_roots, spanning_stars
 from cohortwise.llm.tasks import Columns, per_text, spare_name, with_fields
 from cohortwise.llm.texts import Texts, offsets, portions, ranges
+from cohortwise.operators.groups import lookup
 from cohortwise.workspace import map_partitions, materialize
 
 # Fingerprints of one variant that are gathered into one row, on average.
 TILE_ROWS = Limit("spark.cohortwise.llm.tileRows", 256)
 
 SEED = 42
+# A variant that more fingerprints than this share is crowded.
+_FEW = 8
+_FINGERPRINTS_PER_TASK = 20_000
 _PAIRS_AT_ONCE = 2**20
+_BUCKET = ["wildcard", "variant"]
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
@@ -80,23 +85,34 @@ def _leaders(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
 def close_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect the same distinct fingerprints as all pairs within ``max_distance`` would."""
     variants = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in _variant_masks(max_distance)))
-    index = distinct.select("fingerprint", F.posexplode(variants).alias("wildcard", "variant"))
-    bucket = ["wildcard", "variant"]
-    shared = index.groupBy(bucket).count().where("count > 1")
-    shared = shared.select(*bucket, F.ceil(F.col("count") / TILE_ROWS.get(distinct.sparkSession)).alias("tiles"))
-    members = index.join(materialize(shared), bucket).withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
+    spark = distinct.sparkSession
+    # The index has 64 rows for each fingerprint, so its tasks must each take far fewer than their bytes suggest.
+    tasks = max(spark.sparkContext.defaultParallelism, distinct.count() // _FINGERPRINTS_PER_TASK)
+    index = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    index = index.select("fingerprint", F.posexplode(variants).alias(*_BUCKET))
+    crowded = index.groupBy(_BUCKET).count().where(F.col("count") > _FEW)
+    crowded = materialize(crowded.select(*_BUCKET, F.ceil(F.col("count") / TILE_ROWS.get(spark)).alias("tiles")))
+
+    sparse = lookup(index, crowded, _BUCKET, "fingerprint", "left_anti")
+    pairs = sparse.toDF("node", *_BUCKET).hint("merge").join(sparse.toDF("parent", *_BUCKET), _BUCKET)
+    close = pairs.where(f"node > parent AND bit_count(node ^ parent) <= {max_distance}").select("node", "parent")
+    return close.union(_crowded_links(lookup(index, crowded, _BUCKET, "fingerprint", "inner"), max_distance))
+
+
+def _crowded_links(index: DataFrame, max_distance: int) -> DataFrame:
+    members = index.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
     # Spark would otherwise keep a variant's tiles in the partition that the join put them in.
-    members = members.withColumn("spread", F.xxhash64(*bucket, "tile")).repartition("spread")
-    tiles = members.groupBy("spread", *bucket, "tiles", "tile").agg(F.collect_list("fingerprint").alias("members"))
+    members = members.withColumn("spread", F.xxhash64(*_BUCKET, "tile")).repartition("spread")
+    tiles = members.groupBy("spread", *_BUCKET, "tiles", "tile").agg(F.collect_list("fingerprint").alias("members"))
     tiles = materialize(tiles.drop("spread"))
 
     earlier = tiles.where("tile < tiles - 1").selectExpr(
-        *bucket, "tile AS low", "explode(sequence(tile + 1, tiles - 1)) AS high", "members"
+        *_BUCKET, "tile AS low", "explode(sequence(tile + 1, tiles - 1)) AS high", "members"
     )
     later = tiles.where("tile > 0").selectExpr(
-        *bucket, "explode(sequence(0L, tile - 1)) AS low", "tile AS high", "members AS others"
+        *_BUCKET, "explode(sequence(0L, tile - 1)) AS low", "tile AS high", "members AS others"
     )
-    across = earlier.join(later, [*bucket, "low", "high"]).select("members", "others")
+    across = earlier.join(later, [*_BUCKET, "low", "high"]).select("members", "others")
     candidates = across.unionByName(tiles.select("members"), allowMissingColumns=True)
     return map_partitions(candidates, lambda batches: _verify(batches, max_distance), "node long, parent long")
 

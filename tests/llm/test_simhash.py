@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 
 from cohortwise.llm.components import component_roots
-from cohortwise.llm.simhash import TILE_ROWS, close_links, drop_near_duplicates, near_duplicate_groups, with_fingerprints
+from cohortwise.llm.simhash import (
+    TILE_ROWS,
+    close_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    with_fingerprints,
+)
 from tests.llm import brute_force
 from tests.llm.corpus import bag, overlapping, prose, table
 
