@@ -32,7 +32,8 @@ def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = materialize(with_signals(read_documents(spark, data_dir)).drop("text"))
     judged = judge_quality(measured, fit_label_model(measured))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "quality", F.concat_ws(",", "objections").alias("objections"))
+    objections = F.concat_ws(",", "objections").alias("objections")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality", objections)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
@@ -86,7 +87,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """Count each document's words that repeat an earlier document, and digest those that remain."""
     cut = remove_repeated_passages(read_documents(spark, data_dir), window)
-    single_spaced = F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+", " ")
+    unusual_gap = r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+"
+    single_spaced = F.regexp_replace(F.coalesce("kept_text", F.lit("")), unusual_gap, " ")
     return cut.select("doc_id", "n_words", "n_removed", _sha256(F.trim(single_spaced)).alias("kept_sha256"))
 
 

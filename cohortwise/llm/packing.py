@@ -47,7 +47,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """
     spark = pieces.sparkSession
     ordered = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long")).sortWithinPartitions("length")
-    stored = materialize(ordered.withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    # Serial numbers are consecutive within a part, and once stored they are the same for every retry.
+    numbers = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    stored = materialize(ordered.withColumns(numbers))
     batches = materialize(stored.groupBy("length", "part").agg(F.count("*").alias("n"), F.min("serial").alias("first")))
     if not batches.where(~F.coalesce(F.col("length").between(1, capacity), F.lit(False))).isEmpty():
         raise InputError(f"Every piece must have a length from 1 to {capacity}.")

@@ -31,7 +31,7 @@ _SHARES = (
     ("1", "n_words"),
 )
 # Each share and its root. All lie in 0..1, so no text, however long, is far from those that were learned.
-FEATURES = tuple(form.format(f"{part} / greatest({whole}, 1)") for part, whole in _SHARES for form in ("{}", "sqrt({})"))
+FEATURES = tuple(f"{root}({part} / greatest({whole}, 1))" for part, whole in _SHARES for root in ("", "sqrt"))
 
 # Merits are counted in bins of this width, so the quantile is found from a table of bounded size.
 _BIN = 2**-6

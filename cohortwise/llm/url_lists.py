@@ -40,7 +40,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     order = ["valid_from", "precedence", "isnull(expires_at)", "expires_at"]
     ended = OrderedGroups.of(materialize(dated.distinct()), _HISTORY, order).following(replaced_at="valid_from")
-    intervals = ended.rows().select(*_HISTORY, "action", "valid_from", F.least("replaced_at", "expires_at").alias("valid_to"))
+    valid_to = F.least("replaced_at", "expires_at").alias("valid_to")
+    intervals = ended.rows().select(*_HISTORY, "action", "valid_from", valid_to)
     return intervals.where("action != 'remove' AND coalesce(valid_from < valid_to, true)")
 
 
@@ -65,7 +66,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     verdicts = _in_force(questions, intervals).groupBy("url", "fetched_at")
     verdicts = materialize(verdicts.agg(F.count("*").alias("active"), F.max_by(entry, rank).alias("entry")))
 
-    judged = captures.select(F.struct("*").alias("row"), "url", "fetched_at").join(verdicts, ["url", "fetched_at"], "left")
+    rows = captures.select(F.struct("*").alias("row"), "url", "fetched_at")
+    judged = rows.join(verdicts, ["url", "fetched_at"], "left")
     result = F.struct(
         F.col("entry.action").eqNullSafe("block").alias("blocked"),
         F.coalesce("active", F.lit(0)).alias("active_entries"),
@@ -89,7 +91,8 @@ def _with_covering_patterns(visits: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _in_force(questions: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join: each question meets the last interval of its history to begin, if that has not ended."""
-    opened = intervals.select(*_HISTORY, F.col("valid_from").alias("fetched_at"), F.struct("action", "valid_from", "valid_to").alias("interval"))
+    interval = F.struct("action", "valid_from", "valid_to").alias("interval")
+    opened = intervals.select(*_HISTORY, F.col("valid_from").alias("fetched_at"), interval)
     timeline = materialize(questions.unionByName(opened, allowMissingColumns=True))
     # An interval has no URL, and so sorts before the captures of the moment at which it begins.
     met = OrderedGroups.of(timeline, _HISTORY, ["fetched_at", "url"]).preceding(latest="`interval`").rows()

@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "Two WORDS",
-    "no break or　wide\x1cspace\x00nul",
-    "İstanbul ΟΔΥΣΣΕΥΣ straße 日本語のテキスト 🙂👍🏽 é 각",
+    "no\u00a0break\u2003or\u3000wide\x1cspace\x00nul",
+    "İstanbul ΟΔΥΣΣΕΥΣ straße 日本語のテキスト 🙂👍🏽 e\u0301 \u1100\u1161\u11a8",
     "it's 'll 'r 're!'s we'VE 1234 ½ ## <|endoftext|>x<|startoftext|>  <|ENDOFTEXT|>",
     "same line\nsame line\n \n \nsame line\r\n\nother # line | <b>",
     "a" * 300,

@@ -34,7 +34,8 @@ def write_corpus(spark, folder, documents, labels, benchmark) -> str:
 def odd_corpus(spark, tmp_path_factory) -> str:
     rows = overlapping()
     benchmark = [(10, rows[0][1][:200]), (9, rows[0][1][50:250]), (None, rows[1][1]), (3, "two words"), (4, None)]
-    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows, [(rows[0][0], 1, 0), (None, 0, None)], benchmark)
+    labels = [(rows[0][0], 1, 0), (None, 0, None)]
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows, labels, benchmark)
 
 
 @pytest.fixture(params=["sample_dir", "odd_corpus"])
@@ -73,14 +74,16 @@ def test_fingerprints_are_sixteen_hex_digits(spark, data_dir):
 
 
 def test_token_audits_agree_with_the_library(spark, sample_dir):
-    texts, words, pieces = dict(documents_of(sample_dir)), tokenizer("word_bpe_49k.json"), tokenizer("byte_bpe_50k.json")
+    texts = dict(documents_of(sample_dir))
+    words, pieces = tokenizer("word_bpe_49k.json"), tokenizer("byte_bpe_50k.json")
     counts = {doc_id: len(words.encode(text, add_special_tokens=False)) for doc_id, text in texts.items()}
     expected = [(doc_id, len(texts[doc_id].encode()), count, count > 2048) for doc_id, count in counts.items()]
     assert bag(jobs.token_counts(spark, sample_dir).collect()) == bag(expected)
     ids = {doc_id: [*pieces.encode(text, add_special_tokens=False).ids, 2] for doc_id, text in texts.items()}
     packed = jobs.packed_pieces(spark, sample_dir).collect()
     assert sum(row.length for row in packed) == sum(map(len, ids.values()))
-    assert all(row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id][row.start :][: row.length], "<u4")) for row in packed)
+    for row in packed:
+        assert row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id][row.start :][: row.length], "<u4"))
 
 
 @pytest.mark.parametrize(
@@ -104,7 +107,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = {number: (prose if number % 5 else junk)(rng, rng.randint(150, 400)) for number in range(150)}
     shared, question, original = prose(rng, 60), prose(rng, 20), prose(rng, 3_000)
     texts |= {200: original, 201: original, 202: f"{original} More."}
-    texts |= {203: f"{prose(rng, 200)} {shared}", 204: f"{shared} {prose(rng, 200)}", 205: f"{prose(rng, 200)} {question}"}
+    texts |= {203: f"{prose(rng, 200)} {shared}", 204: f"{shared} {prose(rng, 200)}"}
+    texts[205] = f"{prose(rng, 200)} {question}"
     labels = [(number, int(number % 5 > 0), 0) for number in range(100)]
     data_dir = write_corpus(spark, tmp_path, texts.items(), labels, [(1, question)])
 
@@ -142,4 +146,4 @@ def test_a_document_that_loses_every_word_goes(spark, odd_corpus):
     passage = prose(random.Random(1), 50)
     docs = table(spark, [(1, passage), (2, passage), (3, "Two words!"), (4, "")])
     assert {row.doc_id for row in corpus_pipeline.cut_repeated_passages(spark, docs, odd_corpus).collect()} == {1, 3, 4}
-    assert {row.doc_id for row in corpus_pipeline.cut_benchmark_passages(spark, docs.offset(2), odd_corpus).collect()} == {4}
+    assert corpus_pipeline.cut_benchmark_passages(spark, docs.offset(2), odd_corpus).collect() == [(4, "")]

@@ -27,7 +27,7 @@ def labels_of(docs: DataFrame) -> DataFrame:
 
 OPERATORS = {
     "rules": lambda docs: judge_quality(with_signals(docs), fit_label_model(with_signals(docs))),
-    "benchmark": lambda docs: decontaminate(docs, table(docs.sparkSession, [(1, "of the")], "item_id int, text string")),
+    "benchmark": lambda docs: decontaminate(docs, docs.sparkSession.sql("SELECT 1 AS item_id, 'of the' AS text")),
     "bytes": remove_repeated_bytes,
     "simhash": near_duplicate_groups,
     "ranker": lambda docs: rank_by_labels(with_signals(docs), labels_of(docs)),

@@ -66,7 +66,8 @@ def test_texts_of_two_letters_repeat_in_every_way(spark, sharding):
 def test_one_symbol_short_of_a_window_is_no_repeat(spark):
     words = [f"w{number}" for number in range(200)]
     rows = [(1, " ".join(words)), (2, " ".join(words[10:59])), (3, " ".join(words[100:150]))]
-    assert dict(remove_repeated_passages(table(spark, rows)).select("doc_id", "n_removed").collect()) == {1: 0, 2: 0, 3: 50}
+    removed = remove_repeated_passages(table(spark, rows)).select("doc_id", "n_removed")
+    assert dict(removed.collect()) == {1: 0, 2: 0, 3: 50}
     rows = [(1, rows[0][1]), (2, rows[0][1][:49]), (3, rows[0][1][100:150])]
     spans = dict(remove_repeated_bytes(table(spark, rows)).select("doc_id", "spans").collect())
     assert spans == {1: [], 2: [], 3: [(0, 50)]}
@@ -123,7 +124,8 @@ def test_suffixes_sort_rightly_even_if_hashes_collide(text, depth, base):
 def test_every_window_has_one_anchor_which_its_content_decides(texts, window):
     joined, bounds = "".join(texts), np.cumsum([0, *map(len, texts)])
     runs = Anchoring(window, 100).runs(np.frombuffer(joined.encode(), np.uint8), bounds)
-    anchors = [(start, anchor - start, key) for first, n, anchor, key in zip(*runs) for start in range(first, first + n)]
-    assert [start for start, _, _ in anchors] == [s for a, b in zip(bounds, bounds[1:]) for s in range(a, b - window + 1)]
+    anchors = [(at, anchor - at, key) for first, n, anchor, key in zip(*runs) for at in range(first, first + n)]
+    windows = [at for first, end in zip(bounds, bounds[1:]) for at in range(first, end - window + 1)]
+    assert [at for at, _, _ in anchors] == windows
     by_content = {(joined[start : start + window], *anchor) for start, *anchor in anchors}
     assert len(by_content) == len({content for content, _, _ in by_content})

@@ -33,7 +33,8 @@ def test_groups_match_brute_force(spark):
 
 def test_the_whole_of_a_very_long_text_counts(spark):
     text = "x " * 600_000 + "y " * 600_100
-    assert with_fingerprints(table(spark, [(1, text)])).first().fingerprint % 2**64 == brute_force.fingerprint("y y y y")
+    fingerprint = with_fingerprints(table(spark, [(1, text)])).first().fingerprint
+    assert fingerprint % 2**64 == brute_force.fingerprint("y y y y")
 
 
 def test_a_tied_bit_is_zero(spark):
