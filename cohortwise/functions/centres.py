@@ -36,7 +36,8 @@ class Sums(NamedTuple):
         rows, columns = np.nonzero(self.values)
         sources = pa.array([source for source, _ in self.features], pa.int32())
         categories = pa.array([category for _, category in self.features], pa.string())
-        return pa.table([self.ids[rows], sources.take(columns), categories.take(columns), self.values[rows, columns]], schema=CELL)
+        cells = [self.ids[rows], sources.take(columns), categories.take(columns), self.values[rows, columns]]
+        return pa.table(cells, schema=CELL)
 
     def at(self, ids: np.ndarray, features: Sequence[Feature]) -> np.ndarray:
         found = np.isin(ids, self.ids)

@@ -65,7 +65,7 @@ def _tile_sums(merged: DataFrame, sized: DataFrame) -> DataFrame:
     # A label goes to one block whole if it is small, and in even shares to several if not.
     shares = f"ceil(spots / {max(1, count // blocks // 4)})"
     block = f"pmod(hash(group_id) + pmod(hash(point_id), {shares}), {blocks})"
-    rows = sized.select("point_id", "point", "group_id", "weight", "members", *named(is_whole=f"{shares} = 1", block=block))
+    rows = extend(sized, is_whole=f"{shares} = 1", block=block).drop("label", "spots")
     rows = extend(rows, partner=f"explode(sequence(0, {blocks - 1}))")
     high, low = "greatest(block, partner)", "least(block, partner)"
     rows = extend(rows, tile=f"int({high} * ({high} + 1) div 2 + {low})")
@@ -125,7 +125,8 @@ class _Side:
     def results(self, other: "_Side") -> list[pa.RecordBatch]:
         """The parts, with the nearest whole label under a negative group id that stands for the other block."""
         found = np.flatnonzero(np.isfinite(self._nearest))
-        columns = [self.ids[found], np.full(len(found), -1 - other.block), np.zeros(len(found), bool), self._nearest[found]]
+        group, is_own = np.full(len(found), -1 - other.block), np.zeros(len(found), bool)
+        columns = [self.ids[found], group, is_own, self._nearest[found]]
         return [*self._parts, pa.record_batch(columns, schema=_SUMS)]
 
 

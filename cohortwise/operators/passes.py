@@ -36,6 +36,7 @@ from cohortwise.workspace import map_partitions, materialize, materialize_afresh
 # Reports that are merged in one place; more are merged in several stages.
 DIRECT_PARTIALS = 32
 
+_BLOCKS_PER_TASK = 32
 _IDS_PER_PASS = 2**32
 # What a centre takes besides its features, in the same unit of eight bytes.
 _CENTRE_OVERHEAD = 64
@@ -138,7 +139,8 @@ def _per_block(vectors: DataFrame, tasks: int, function: Callable[[dict, Block],
         (shape,) = rows.select(["cohort", "part", "size", "width"])[:1].to_pylist()
         return function(shape, Block.of(rows.sort_by("key")))
 
-    dealt = vectors.selectExpr("cohort", "pmod(key, parts) AS part", "size", "width", "key", "weight", "numbers", "texts")
+    columns = ["cohort", "size", "width", "key", "weight", "numbers", "texts"]
+    dealt = vectors.selectExpr(*columns, "pmod(key, parts) AS part")
     dealt = extend(dealt, task=f"int(pmod(hash(cohort) + part, {tasks}))")
     # The number is explicit because Spark sizes partitions by bytes, and these are slow per byte.
     return dealt.repartitionById(tasks, F.col("task")).groupBy("task", "cohort", "part").applyInArrow(apply, schema)
@@ -146,11 +148,13 @@ def _per_block(vectors: DataFrame, tasks: int, function: Callable[[dict, Block],
 
 def _blocks(vectors: DataFrame, blocks: int) -> DataFrame:
     """Packed blocks in the shared folder, from which every pass, and any retried task, reads them."""
-    tasks = min(blocks, max(vectors.sparkSession.sparkContext.defaultParallelism, blocks // 32))
+
+    def pack(shape: dict, block: Block) -> pa.Table:
+        return pa.Table.from_pylist([shape | {"block": block.to_bytes()}])
+
+    tasks = min(blocks, max(vectors.sparkSession.sparkContext.defaultParallelism, blocks // _BLOCKS_PER_TASK))
     schema = "cohort string, part bigint, size bigint, width bigint, block binary"
-    return materialize(
-        _per_block(vectors, tasks, lambda shape, block: pa.Table.from_pylist([shape | {"block": block.to_bytes()}]), schema)
-    )
+    return materialize(_per_block(vectors, tasks, pack, schema))
 
 
 def _advance(step: Step, sums: Sums, report: Report, number: int) -> tuple[Step | Outcome, Sums]:
@@ -234,8 +238,8 @@ def _run_broadcast(blocks: DataFrame, begin: Beginning, given: dict[str, Sums])
     for number in count(1):
         shared = spark.sparkContext.broadcast(cloudpickle.dumps(states))
         partials = map_partitions(blocks, visit, "cohort string, report binary")
-        received = {cohort: [] for cohort in states}
-        for row in _merge_reports(partials.withColumn("part", F.spark_partition_id()), tasks, DIRECT_PARTIALS).collect():
+        partials, received = partials.withColumn("part", F.spark_partition_id()), {cohort: [] for cohort in states}
+        for row in _merge_reports(partials, tasks, DIRECT_PARTIALS).collect():
             received[row.cohort].append(row.report)
         shared.destroy()
         for cohort, packed in received.items():
@@ -260,9 +264,11 @@ def _state_row(cohort: str, step: Step | Outcome) -> pa.RecordBatch:
 
 def _each_row(frame: DataFrame, function: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``function`` to the columns of rows that each stand for a whole block or cohort, and store the result."""
-    return materialize(
-        map_partitions(frame, lambda batches: (function(**row) for batch in batches for row in batch.to_pylist()), schema)
-    )
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (function(**row) for batch in batches for row in batch.to_pylist())
+
+    return materialize(map_partitions(frame, apply, schema))
 
 
 def _run_joined(blocks: DataFrame, parts: int, begin: Beginning, cells: DataFrame | None) -> Fitted:

@@ -102,8 +102,8 @@ class PreparedCohort:
             terms.append(f"({double(1 + concentration)} - 2 * coalesce(map({entries})[texts[{source}]], 0D))")
             mean += 1 - concentration
         chance = f"least(1D, {double(rows / self.size / 2)} * (1 + {total(terms)} / {double(max(mean, 1e-9))}))"
-        sample = extend(self.vectors(), weight=f"1 / {chance}").where(f"pmod(xxhash64(key), {2**52}) * weight < {2**52}")
-        sample = materialize(sample)
+        sample = extend(self.vectors(), weight=f"1 / {chance}")
+        sample = materialize(sample.where(f"pmod(xxhash64(key), {2**52}) * weight < {2**52}"))
         return _segment(self._cohorts(sample, sample.count()), k, search)
 
     def around(self, prototypes: DataFrame) -> tuple[list[int], Segmentation]:

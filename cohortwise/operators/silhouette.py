@@ -10,7 +10,6 @@ error is small. In a small cohort every row is an anchor, and the result is exac
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from itertools import batched
 
 import numpy as np
 
@@ -129,7 +128,8 @@ class _Drawing:
         means, rough_sums, rows, notes = clusters.means.matrix(block, sums), 0.0, [], []
         quota = max(ANCHORS_PER_CLUSTER, ANCHORS / clusters.counts[-1])
         for piece, _, members, _ in assign(block, sums, clusters.centres, clusters.counts):
-            squares = piece.distances(means, clusters.means.norms) * clusters.sizes[:, None] + clusters.scatters[:, None]
+            squares = piece.distances(means, clusters.means.norms) * clusters.sizes[:, None]
+            squares += clusters.scatters[:, None]
             rough = clusters.scores(np.sqrt(squares / clusters.partners(members)), members)
             rough_sums = rough_sums + rough @ members[clusters.strata].T
             peers = clusters.sizes[clusters.strata] @ members[clusters.strata]
@@ -160,11 +160,11 @@ class _Correcting:
         clusters = self.drawing.clusters
         memberships = [assigned.members for assigned in assign(block, sums, clusters.centres, clusters.counts)]
         totals = np.zeros((len(clusters.sizes), len(self.anchors)))
-        for some in map(list, batched(range(len(self.anchors)), _ANCHOR_STEP)):
+        for start in range(0, len(self.anchors), _ANCHOR_STEP):
+            some = slice(start, start + _ANCHOR_STEP)
             matrix, norms = block.spread(self.anchors[some]), self.anchors["norm"][some]
-            totals[:, some] = sum(
-                members @ np.sqrt(piece.distances(matrix, norms)).T for piece, members in zip(block.pieces(), memberships)
-            )
+            for piece, members in zip(block.pieces(), memberships):
+                totals[:, some] += members @ np.sqrt(piece.distances(matrix, norms)).T
         return Report(totals)
 
     def advance(self, report: Report, fresh: Centres) -> Step | Outcome:

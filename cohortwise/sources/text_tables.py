@@ -91,13 +91,14 @@ def _rejoined(lines: DataFrame, line_end: str) -> DataFrame:
         .running(record="int(NOT continues)")
     )
     marked = materialize(files.rows())
-    _refuse(marked.where("ends_open IS NULL"), "a quoted field that goes on after its closing quote, or an earlier one left open")
-    last = marked.groupBy("_file").agg(*named(record="max(record)", unclosed="count_if(ends_open) > count_if(continues)"))
-    unclosed = materialize(last.where("unclosed").drop("unclosed"))
+    _refuse(marked.where("ends_open IS NULL"), "text after a closing quote, or an earlier quote left open")
+    ends = named(record="max(record)", unclosed="count_if(ends_open) > count_if(continues)")
+    unclosed = materialize(marked.groupBy("_file").agg(*ends).where("unclosed"))
     _refuse(marked.where("NOT continues").join(unclosed, ["_file", "record"]), "a quote that never closes")
-    parts = marked.groupBy("_file", "record").agg(*named(parts="sort_array(collect_list(struct(_block, _place, value)))"))
-    whole = named(_block="parts[0]._block", _place="parts[0]._place", value=f"array_join(parts.value, {text(line_end)})")
-    return materialize(parts.select("_file", *whole))
+    parts = named(parts="sort_array(collect_list(struct(_block, _place, value)))")
+    whole = f"array_join(parts.value, {text(line_end)})"
+    columns = named(_block="parts[0]._block", _place="parts[0]._place", value=whole)
+    return materialize(marked.groupBy("_file", "record").agg(*parts).select("_file", *columns))
 
 
 def _refuse(faulty: DataFrame, fault: str) -> None:

@@ -147,7 +147,8 @@ def _drift(model: SegmentModel, followed: Segmentation, joined: list[int]) -> Da
     both = extend(model.segmentation.centres, is_now="false").unionByName(extend(followed.centres, is_now="true"))
     values = named(fitted_value="sum(if(is_now, 0D, value))", current_value="sum(if(is_now, value, 0D))")
     cells = materialize(extend(both.groupBy(*CELL_KEY).agg(*values), is_text="isnotnull(category)"))
-    shifts = dict(cells.groupBy("cluster").agg(*named(shift="sqrt(sum(pow(current_value - fitted_value, 2)))")).collect())
+    distance = named(shift="sqrt(sum(pow(current_value - fitted_value, 2)))")
+    shifts = dict(cells.groupBy("cluster").agg(*distance).collect())
     cells = extend(cells.where("source >= 0"), column_name=preparation.layout.column_name)
 
     positions = preparation.positions.selectExpr("*", f"explode(sequence(0, {followed.k - 1})) AS cluster")

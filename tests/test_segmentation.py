@@ -135,7 +135,9 @@ def test_centres_are_the_means_in_every_category_of_free_text(spark, planted_dir
     assert list(labelled["squared_distance"]) == pytest.approx(distances.min(axis=1))
 
 
-@pytest.mark.parametrize("job", [segmentation.segment_cohort, segmentation.segment_per_school, cohort_full_run, cluster_summary])
+@pytest.mark.parametrize(
+    "job", [segmentation.segment_cohort, segmentation.segment_per_school, cohort_full_run, cluster_summary]
+)
 def test_input_columns_may_have_the_names_of_derived_features(spark, odd_dir, tmp_path, job):
     students, results = read_rows(odd_dir, "students"), []
     for values in np.random.default_rng(1).integers(0, 2, (3, students.num_rows)):
@@ -151,8 +153,8 @@ def test_input_columns_may_have_the_names_of_derived_features(spark, odd_dir, tm
 
 def test_segments_are_named_by_their_rounded_means(spark):
     rows = [(0, 2.0, 95.0, 2.0), (0, 2.762, 96.4, 2.48), (1, 1.2, 94.0, 1.0), (1, 2.0, 95.724, 2.2)]
-    summary = summarize_segments(local_table(spark, rows, "cluster int, gpa double, attendance double, workload double"))
-    assert sorted(summary.collect()) == [
+    labelled = local_table(spark, rows, "cluster int, gpa double, attendance double, workload double")
+    assert sorted(summarize_segments(labelled).collect()) == [
         (0, 2, 2.38, 95.7, 2.24, "Higher-performing / stable"),
         (1, 2, 1.6, 94.86, 1.6, "At-risk / needs academic support"),
     ]

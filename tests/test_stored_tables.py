@@ -55,7 +55,7 @@ def test_a_large_table_is_rewritten_only_once_much_of_it_has_changed(spark, tmp_
 
 def test_compacted_buckets_give_back_every_row_of_a_key_despite_a_stop(spark, tmp_path, stop_before_commit):
     log = BucketedLog(spark, str(tmp_path), "id", merge_every=2)
-    batches = {batch: spark.range(0 if batch == 3 else 20).selectExpr("id", f"{batch} AS sent") for batch in range(1, 8)}
+    batches = {n: spark.range(0 if n == 3 else 20).selectExpr("id", f"{n} AS sent") for n in range(1, 8)}
     log.append(1, batches[1])
     stop_before_commit(2)
     with pytest.raises(InterruptedError):

@@ -134,7 +134,8 @@ def test_a_student_who_joins_the_cohort_is_found_after_a_restart(spark, tmp_path
     data_dir, rest = deliver_half(tmp_path / "in", "advice_requests")
     stream_answer_requests(spark, data_dir, f"{tmp_path}/out")
     request = pa.Table.from_pylist([rest.to_pylist()[0] | {"request_id": 10**9, "student_id": 5000}], rest.schema)
-    write_tables(tmp_path / "in", advice_requests=request, students=table(odd_tables.STUDENTS, [odd_tables.student(5000)]))
+    newcomer = table(odd_tables.STUDENTS, [odd_tables.student(5000)])
+    write_tables(tmp_path / "in", advice_requests=request, students=newcomer)
     assert stream_answer_requests(spark, data_dir, f"{tmp_path}/out").where("student_id = 5000").count() == 1
 
 
