@@ -11,6 +11,7 @@ A shard sends identical pieces once. An anchor that is too common for one group,
 ever different surroundings, has its windows sent one by one, each by its own hash.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -24,7 +25,7 @@ from cohortwise.llm.anchors import Anchoring, recurring_anchors, recurring_runs,
 from cohortwise.llm.shards import PARCELS, Routes, Shard, ShardedCorpus, pack, unpack
 from cohortwise.llm.suffix_sort import SuffixSorter
 from cohortwise.llm.tasks import Columns, as_table
-from cohortwise.llm.texts import SPANS, Spans, Texts, offsets, portions, ranges, run_starts, scramble, whole
+from cohortwise.llm.texts import SPANS, Spans, Texts, offsets, part_of, portions, ranges, run_starts, scramble, whole
 
 # Occurrences of one anchor that may be sorted together.
 ANCHOR_ROWS = Limit("spark.cohortwise.llm.anchorRows", 50_000)
@@ -78,7 +79,7 @@ def _send_pieces(anchoring: Anchoring, routes: Routes, crowd: int, shard: Shard,
             "windows": windows,
             "source": np.full(len(first), _REPEATED),
             "key": key,
-            "doc_id": shard.doc_ids[np.searchsorted(texts.bounds, first, side="right") - 1],
+            "doc_id": shard.doc_ids[part_of(texts.bounds, first)],
             "lead": anchor - first,
             "text": texts.excerpts(first, windows + anchoring.window - 1).to_arrow(),
         }
@@ -113,7 +114,7 @@ def _replace(records: pa.Table, **columns) -> pa.Table:
     return as_table(dict(zip(records.column_names, records.columns), **columns), records.schema)
 
 
-def _sortable(received: pa.Table):
+def _sortable(received: pa.Table) -> tuple[pa.Table, Iterator[pa.Table]]:
     """The decided pieces of a group, and the others in portions that keep each anchor together."""
     pieces = unpack(received, _PIECES)
     lengths = pc.binary_length(pieces["text"]).fill_null(0).to_numpy()
@@ -124,7 +125,9 @@ def _sortable(received: pa.Table):
     return pieces.filter(lengths == 0), (pieces.take(waiting[bounds[part.start] : bounds[part.stop]]) for part in parts)
 
 
-def _has_earlier(texts: Texts, starts: np.ndarray, depths: np.ndarray, groups: np.ndarray, doc_ids: np.ndarray):
+def _has_earlier(
+    texts: Texts, starts: np.ndarray, depths: np.ndarray, groups: np.ndarray, doc_ids: np.ndarray
+) -> np.ndarray:
     """Marks the suffixes that equal, to their depth, one of their group with a smaller document id."""
     order, differs = SuffixSorter(texts.data).classes(starts, depths, groups)
     earliest = np.minimum.reduceat(doc_ids[order], np.flatnonzero(differs))
@@ -179,13 +182,13 @@ def _repeated_windows(window: int, pieces: pa.Table) -> pa.Table:
 def _cut(window: int, shard: Shard, received: pa.Table) -> Columns:
     reports = unpack(received, _REPORTS)
     position, windows, source = (reports[name].to_numpy() for name in ("position", "windows", "source"))
-    repeated = np.zeros(len(shard.texts.data) + 1, bool)
+    repeated = np.zeros(len(shard.texts.data), bool)
     known, linked = np.flatnonzero(source == _REPEATED), np.flatnonzero(source != _REPEATED)
     for rows in (known[part] for part in portions(windows[known], _SORT_BYTES)):
         repeated[ranges(position[rows], windows[rows])] = True
     # A link may lead to a piece whose single windows are linked in turn, so all are followed twice.
     for rows in 2 * [linked[part] for part in portions(windows[linked], _SORT_BYTES)]:
         repeated[ranges(position[rows], windows[rows])] = repeated[ranges(source[rows], windows[rows])]
-    edges = np.flatnonzero(np.diff(repeated, prepend=False))
-    spans = Spans.union(edges[::2], edges[1::2] + window - 1, shard.texts.bounds)
+    runs = shard.texts.runs(repeated)
+    spans = Spans.union(runs.starts, runs.ends + window - 1, shard.texts.bounds)
     return {"spans": spans.to_arrow(), "kept_bytes": shard.texts.without(spans).to_arrow()}

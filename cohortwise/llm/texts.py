@@ -150,7 +150,10 @@ class Texts:
 
     def words(self, members: bytes = NON_SPACE) -> "Words":
         """The longest runs of bytes of a ``byte_class`` within each text."""
-        inside = self.where(members)
+        return self.runs(self.where(members))
+
+    def runs(self, inside: np.ndarray) -> "Words":
+        """The longest runs of marked bytes within each text."""
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
         joined[self.bounds] = False
