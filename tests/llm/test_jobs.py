@@ -15,8 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cohortwise.llm import jobs, jobs_sql
 from tests.llm import brute_force
-from tests.llm.corpus import bag, junk, overlapping, prose, table
-from tests.llm.test_odd_tables import RESULT_NAMES, WORKING_NAMES
+from tests.llm.corpus import RESULT_NAMES, WORKING_NAMES, bag, junk, overlapping, prose, table
 
 
 def write_corpus(spark, folder, documents, labels, benchmark) -> str:

@@ -15,10 +15,7 @@ from cohortwise.llm.substring_dedup import remove_repeated_passages
 from cohortwise.llm.suffix_dedup import remove_repeated_bytes
 from cohortwise.llm.token_counts import count_tokens
 from cohortwise.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpus import bag, overlapping, table
-
-WORKING_NAMES = ["fields", "findings", "address", "column_0", "identity", "row", "label", "bin", "count", "odd.`name"]
-RESULT_NAMES = ["n_words", "SPANS", "Score", "kept", "kept_text", "n_tokens", "fingerprint", "length", "offset"]
+from tests.llm.corpus import RESULT_NAMES, WORKING_NAMES, bag, overlapping, table
 
 
 def labels_of(docs: DataFrame) -> DataFrame:

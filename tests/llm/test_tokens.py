@@ -22,7 +22,8 @@ from cohortwise.llm.transducer import Transducer
 from tests.llm.corpus import bag, overlapping, prose, table
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-_FRAGMENTS = [*"'''  \n\t.,!-1aelrstvmdİΣé日\u0301\u0085\u00a0\u2028\u180e", "<|endoftext|>", "ing", "the", "aaaaaaa", "=" * 33]
+_CHARACTERS = "'''  \n\t.,!-1aelrstvmdİΣé日\u0301\u0085\u00a0\u2028\u180e"
+_FRAGMENTS = [*_CHARACTERS, "<|endoftext|>", "ing", "the", "aaaaaaa", "=" * 33]
 _PIECED_TOGETHER = st.lists(st.sampled_from(_FRAGMENTS), max_size=90).map("".join)
 AWKWARD_TEXTS = st.lists(st.text() | _PIECED_TOGETHER, min_size=1, max_size=6)
 
