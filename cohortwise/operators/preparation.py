@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from cohortwise.functions.encoding import POSITION_SCHEMA, Position, fit_positions
 from cohortwise.functions.sql import count_true, double, extend, fan_out, identifier, named, text, text_array

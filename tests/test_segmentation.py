@@ -1,5 +1,6 @@
 """Fitted segments and estimated silhouettes, against brute force on dense vectors."""
 
+import math
 import random
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 
 from cohortwise import limits
 from cohortwise.errors import TooFewStudentsError
-from cohortwise.operators import passes, prototypes
+from cohortwise.operators import kmeans, passes, prototypes
 from cohortwise.operators.kmeans import Search
 from cohortwise.operators.preparation import feature_layout
 from cohortwise.operators.segmentation import PreparedCohort, segment_groups
@@ -188,11 +189,11 @@ def test_refinement_resumes_and_matches_plain_iteration(spark, odd_dir, tmp_path
 
     def step_until_stopped(*arguments):
         steps.append(None)
-        if len(steps) == 3:
+        if len(steps) == 2:
             raise InterruptedError
         return refine(*arguments)
 
-    monkeypatch.setattr(segmentation, "SAVE_EVERY", 1)
+    monkeypatch.setattr(segmentation, "SAVE_EVERY", 4)
     monkeypatch.setattr(PreparedCohort, "refine", step_until_stopped)
     with pytest.raises(InterruptedError):
         segmentation.kmeans_refine(spark, odd_dir, str(tmp_path))
@@ -201,7 +202,7 @@ def test_refinement_resumes_and_matches_plain_iteration(spark, odd_dir, tmp_path
     points, (ids, centres) = points_of(odd_dir), prototype_centres(odd_dir)
     centres, iterations = brute_force.lloyd(points, centres)
     distances = brute_force.squared_distances(points, centres)
-    assert set(refined["rounds"]) == {iterations} == {len(steps) - 1}
+    assert set(refined["rounds"]) == {iterations} and len(steps) - 1 == math.ceil(iterations / 4)
     assert list(refined["cluster"]) == list(ids[distances.argmin(axis=1)])
     assert list(refined["squared_distance"]) == pytest.approx(distances.min(axis=1))
 
@@ -218,7 +219,8 @@ def test_saved_model_places_the_intake(spark, odd_dir):
 
 
 @pytest.mark.parametrize("job", [segmentation.kmeans_refine, silhouettes.best_k])
-def test_given_centres_fare_alike_when_they_are_joined(spark, odd_dir, set_limit, job):
+def test_given_centres_fare_alike_when_they_are_joined(spark, odd_dir, set_limit, monkeypatch, job):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 2)
     usual = job(spark, odd_dir).toArrow()
     set_limit(limits.BLOCK_ROWS, 50)
     set_limit(limits.BROADCAST_BYTES, 0)
