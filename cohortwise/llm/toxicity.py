@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.learning import class_sizes, sample_each_class, sigmoid
 from cohortwise.llm.tasks import Columns, PerWorker, per_text, with_fields
-from cohortwise.llm.texts import Texts, byte_class, run_starts, scramble, whole
+from cohortwise.llm.texts import Texts, byte_class, run_starts, scramble
 from cohortwise.workspace import map_partitions, materialize
 
 # Words hash to the lower half of the features and pairs to the upper, so the many pairs cannot blur a word.
@@ -76,12 +76,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     examples = materialize(texts.select(F.xxhash64("text", "label").alias("lot"), "label", features))
     chosen, scales = _choose_features(examples, training.most_features)
     shard = F.pmod("lot", F.lit(max(1, math.ceil(examples.count() / training.shard_rows))))
-    shards = examples.withColumn("shard", shard).groupBy("shard")
+    groups = examples.withColumn("shard", shard).groupBy("shard")
+    packed = "labels array<int>, coordinates array<array<int>>"
+    shards = materialize(groups.applyInArrow(lambda rows: _pack_shard(chosen, rows), packed))
 
     state = np.zeros((2, len(scales)))
     for epoch in range(1, training.epochs + 1):
-        run = partial(_run_epoch, training, epoch, docs.sparkSession.sparkContext.broadcast((chosen, scales, state)))
-        moves = shards.applyInArrow(lambda rows: run(rows), "coordinate long, z double, n double")
+        shared = docs.sparkSession.sparkContext.broadcast((scales, state))
+        run = partial(_run_epoch, training, epoch, shared)
+        moves = map_partitions(shards, run, "coordinate long, z double, n double")
         means = moves.groupBy("coordinate").avg("z", "n").toArrow()
         state[:, means[0].to_numpy()] += [means[1].to_numpy(), means[2].to_numpy()]
 
@@ -145,23 +148,33 @@ def _choose_features(examples: DataFrame, most: int) -> tuple[np.ndarray, np.nda
     return chosen, np.append(best["ratio"].to_numpy() * np.where(chosen < _FIRST_PAIR, 1, _PAIR_SCALE), _BIAS_SCALE)
 
 
-def _run_epoch(training: Training, epoch: int, shared: Broadcast, examples: pa.Table) -> pa.Table:
-    """One pass of FTRL-proximal over a shard. Returns how the state of each coordinate it met has moved."""
-    chosen, scales, start = shared.value
-    z, n = state = start.copy()
-    coordinates = np.full(2**FEATURE_BITS, -1, np.int32)
-    coordinates[chosen] = np.arange(len(chosen))
+def _pack_shard(chosen: np.ndarray, examples: pa.Table) -> pa.Table:
+    """One row with a shard's examples in training order, each as the coordinates of its chosen features and bias."""
+    coordinate_of = np.full(2**FEATURE_BITS, -1, np.int32)
+    coordinate_of[chosen] = np.arange(len(chosen))
     examples = examples.sort_by("lot")
-    for label, features in zip(examples["label"].to_pylist(), whole(examples["features"])):
-        active = coordinates[features.values.to_numpy()]
-        active = np.append(active[active >= 0], len(chosen))
-        values, squares = scales[active], n[active]
-        weights = training.weights(z[active], squares, epoch)
-        gradient = (sigmoid(weights @ values) - label) * values
-        n[active] = grown = squares + gradient**2
-        z[active] += gradient - (np.sqrt(grown) - np.sqrt(squares)) / training.alpha * weights
-    met = np.flatnonzero((state != start).any(axis=0))
-    return pa.table([met, *(state - start)[:, met]], names=["coordinate", "z", "n"])
+    found = (coordinate_of[features.values.to_numpy()] for features in examples["features"])
+    coordinates = [np.append(each[each >= 0], np.int32(len(chosen))) for each in found]
+    columns = {"labels": [examples["label"].to_numpy()], "coordinates": [coordinates]}
+    return pa.table(columns)
+
+
+def _run_epoch(
+    training: Training, epoch: int, shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One pass of FTRL-proximal over each shard. Gives how the state of each coordinate it met has moved."""
+    scales, start = shared.value
+    for labels, examples in (shard for batch in batches for shard in zip(*batch.columns)):
+        z, n = state = start.copy()
+        for label, example in zip(labels.as_py(), examples.values):
+            active = example.values.to_numpy()
+            values, squares = scales[active], n[active]
+            weights = training.weights(z[active], squares, epoch)
+            gradient = (sigmoid(weights @ values) - label) * values
+            n[active] = grown = squares + gradient**2
+            z[active] += gradient - (np.sqrt(grown) - np.sqrt(squares)) / training.alpha * weights
+        met = np.flatnonzero((state != start).any(axis=0))
+        yield pa.record_batch([met, *(state - start)[:, met]], names=["coordinate", "z", "n"])
 
 
 def _dense(sparse: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
