@@ -39,6 +39,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     distinct strings), ``spans`` (merged byte ranges of the hit words) and ``clean_text`` (the text
     without them; null stays null). An item with a null id is removed like any other, but not listed.
     Every row is judged by its own text, so null or repeated document ids make no difference.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns are carried along,
+    unless a result of the same name replaces them.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

@@ -29,6 +29,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_i
     A document is its token ids and then ``end_id``, so a null or empty text is that one id. One longer
     than ``capacity`` is cut into full pieces, of which only the first may be shorter. ``ids`` holds
     little-endian unsigned 32-bit numbers. Rows with a null or repeated id are documents like any other.
+
+    Texts of any length are read whole, an empty table stays empty, and other columns make no difference.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")

@@ -54,6 +54,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int =
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and ``component_id`` is the
     least id that links lead to. Texts without words are linked like any others. A row with a null id
     links others but names no component, so ``component_id`` is null only if all its ids are.
+
+    Repeated rows each get their row. Texts of any length are read whole, an empty table stays empty, and
+    other columns make no difference.
     """
     prints = materialize(with_fingerprints(docs, shingle).select("doc_id", "fingerprint"))
     leaders = _leaders(prints, F.col("doc_id"), max_distance)

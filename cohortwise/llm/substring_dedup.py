@@ -46,6 +46,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     otherwise untouched; null stays null). Windows are judged on the input. Repeats within one document
     stay, as do those between rows of the same id. A row with a null id is neither earlier nor later
     than any other: it stays whole and causes no removal.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns are carried along,
+    unless a result of the same name replaces them.
     """
     corpus = ShardedCorpus(docs)
     fields = f"n_words long, n_removed long, spans {SPANS}, kept_text binary"

@@ -33,6 +33,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     The file must define a lower-casing byte-level BPE with word ends; any other raises ``InputError``.
     No tokens are added, and a special string within a text is one token. A null or empty text has no
     bytes and no tokens. Bytes that are not UTF-8 count as replacement characters.
+
+    Ids play no part, and repeated rows each get their count. Texts of any length are read whole, and an
+    empty table stays empty. Other columns are carried along, unless a result of the same name replaces
+    them.
     """
     spark = docs.sparkSession
     definition = read_tokenizer(spark, tokenizer_file)

@@ -98,6 +98,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from 0.5 and otherwise 0.
 
     A null or empty text scores by the bias alone. Ids play no part, and equal texts get equal scores.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns are carried along,
+    unless a result of the same name replaces them.
     """
     weights = PerWorker(docs.sparkSession, _dense, (model.features, model.weights))
     return with_fields(docs, per_text(partial(_score, model.bias, weights), "score double, predicted int"))

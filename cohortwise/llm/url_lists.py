@@ -55,6 +55,9 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Adds ``blocked``, ``active_entries`` and the deciding entry's ``list_name``, ``pattern``, ``action``,
     ``valid_from`` and ``valid_to``. A capture that no entry covers is not blocked and has nulls there, as
     does one whose URL or time is null. Repeated captures each get their row.
+
+    URLs may have any length. Without entries nothing is blocked, and without captures there are no rows.
+    Other columns are carried along, unless a result of the same name replaces them.
     """
     intervals = materialize(validity_intervals(entries))
     visits = captures.select("url", "fetched_at").dropna().distinct()

@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder that
-holds ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+holds ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever their
+names. Every stage reads texts of any length whole and leaves an empty table empty. Repeated rows fare
+alike, except that the second stage keeps one of them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -141,6 +141,12 @@ def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, odd_corpu
         assert bag(found.collect()) == bag((*row, *extra) for row in plain.collect())
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES[:-1]))
+def test_a_very_long_clean_text_passes_a_stage_whole(spark, odd_corpus, name):
+    rows = [(1, prose(random.Random(9), 200_000))]
+    assert dict(corpus_pipeline.STAGES)[name](spark, table(spark, rows), odd_corpus).collect() == rows
+
+
 def test_a_document_that_loses_every_word_goes(spark, odd_corpus):
     passage = prose(random.Random(1), 50)
     docs = table(spark, [(1, passage), (2, passage), (3, "Two words!"), (4, "")])
