@@ -213,7 +213,7 @@ def lookup(
     ``table`` is measured first, so it should be stored or cheap. It is broadcast if it proves
     small, and otherwise shuffled, with ``frame``'s hot keys spread by ``row_id``.
     """
-    if _measure_bytes(table) <= BROADCAST_BYTES.get(table.sparkSession):
+    if fits_broadcast(table):
         return join_null_safe(frame, F.broadcast(table), keys, how)
     return OrderedGroups.of(frame, keys, [row_id], like).join(table, how, null_safe=True).rows()
 
@@ -225,16 +225,17 @@ def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     the scan. The shuffle then follows the size of the batch. Otherwise every row is let through.
     """
     keys = batch.select(key)
-    if _measure_bytes(keys) > BROADCAST_BYTES.get(batch.sparkSession):
+    if not fits_broadcast(keys):
         return lambda table: table
     return lambda table: table.join(F.broadcast(keys), key, "left_semi")
 
 
-def _measure_bytes(table: DataFrame) -> int:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table, as measured by a scan, is within ``BROADCAST_BYTES``."""
     lengths = [
         f"coalesce(octet_length(string({identifier(field.name)})), 0)"
         for field in table.schema
         if not isinstance(field.dataType, NumericType)
     ]
     row_bytes = total([f"{8 * (len(table.columns) + 1)}L", *lengths])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES.get(table.sparkSession)
