@@ -1,14 +1,15 @@
 """Judges each capture of a URL by the block and allow lists as they stood when it was fetched.
 
-Everything here is a Spark SQL expression. Histories and lookups run in ``OrderedGroups``, so a host with
-a large share of all captures, or of all entries, is cut into slices along time.
+Everything here is a Spark SQL expression. Lists that prove small are broadcast, and captures are then
+never grouped by host. With larger ones, a host that has a large share of all captures or entries is cut
+into slices along time by ``OrderedGroups``. The verdicts are the same either way.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm.tasks import spare_name, with_fields
-from cohortwise.operators.groups import OrderedGroups, lookup
+from cohortwise.operators.groups import OrderedGroups, fits_broadcast, lookup
 from cohortwise.workspace import materialize
 
 # Of entries made at the same moment, the one later in this order holds.
@@ -61,12 +62,13 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     intervals = materialize(validity_intervals(entries))
     visits = captures.select("url", "fetched_at").dropna().distinct()
-    listed = materialize(intervals.select(_HISTORY).distinct())
-    questions = lookup(_with_covering_patterns(visits, listed), listed, ["pattern"], "hash(url, fetched_at)", "inner")
+    as_of = _as_of_by_search if fits_broadcast(intervals) else _as_of_by_timeline
+    met = as_of(_with_covering_patterns(visits, intervals), intervals)
+    active = met.where("latest IS NOT NULL AND coalesce(fetched_at < latest.valid_to, true)")
     labels, segments = _parts(F.col("pattern"))
     entry = F.struct(*_HISTORY, "action", "valid_from", "valid_to")
     rank = F.struct(F.size(labels), F.size(segments), F.col("action") == "block", "list_name")
-    verdicts = _in_force(questions, intervals).groupBy("url", "fetched_at")
+    verdicts = active.select("url", "fetched_at", *_HISTORY, "latest.*").groupBy("url", "fetched_at")
     verdicts = materialize(verdicts.agg(F.count("*").alias("active"), F.max_by(entry, rank).alias("entry")))
 
     rows = captures.select(F.struct("*").alias("row"), "url", "fetched_at")
@@ -92,15 +94,27 @@ def _with_covering_patterns(visits: DataFrame, listed: DataFrame) -> DataFrame:
     return paths.select("url", "fetched_at", pattern.alias("pattern"))
 
 
-def _in_force(questions: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join: each question meets the last interval of its history to begin, if that has not ended."""
+def _as_of_by_search(candidates: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Add the ``latest`` interval to begin in each list that has the pattern, by bisecting its history."""
+    history = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "action"))).alias("history")
+    histories = F.broadcast(intervals.groupBy(_HISTORY).agg(history))
+    steps = ", ".join(str(2**bit) for bit in range(intervals.count().bit_length(), -1, -1))
+    advance = "(begun, step) -> begun + if(get(history, begun + step - 1).valid_from <= fetched_at, step, 0)"
+    latest = F.expr(f"get(history, aggregate(array({steps}), 0, {advance}) - 1)")
+    # A generator keeps Spark from repeating the search wherever its result is read.
+    return candidates.join(histories, "pattern").withColumn("latest", F.explode(F.array(latest)))
+
+
+def _as_of_by_timeline(candidates: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The same by sorting captures and intervals together, and carrying each interval forward."""
+    listed = materialize(intervals.select(_HISTORY).distinct())
+    questions = lookup(candidates, listed, ["pattern"], "hash(url, fetched_at)", "inner")
     interval = F.struct("action", "valid_from", "valid_to").alias("interval")
     opened = intervals.select(*_HISTORY, F.col("valid_from").alias("fetched_at"), interval)
     timeline = materialize(questions.unionByName(opened, allowMissingColumns=True))
     # An interval has no URL, and so sorts before the captures of the moment at which it begins.
     met = OrderedGroups.of(timeline, _HISTORY, ["fetched_at", "url"]).preceding(latest="`interval`").rows()
-    active = met.where("url IS NOT NULL AND latest IS NOT NULL AND coalesce(fetched_at < latest.valid_to, true)")
-    return active.select("url", "fetched_at", *_HISTORY, "latest.*")
+    return met.where("url IS NOT NULL")
 
 
 def _parts(url: Column) -> tuple[Column, Column]:
