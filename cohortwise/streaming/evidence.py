@@ -6,7 +6,7 @@ from cohortwise.functions.fuzzy import union_aggregate
 from cohortwise.functions.sql import named
 from cohortwise.operators.knowledge import USABLE_FACT
 from cohortwise.sources.stored import KeyedTable
-from cohortwise.sources.tables import read_table, stream_table
+from cohortwise.sources.tables import stream_table
 from cohortwise.streaming import sinks
 from cohortwise.streaming.repeats import without_repeats
 from cohortwise.workspace import output_folder
@@ -24,7 +24,7 @@ def stream_evidence(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     keys = ["student_id", "month_start"]
     methods = named(maximum_method="max(degree)", union_method=union_aggregate("degree"))
-    months = without_repeats(facts, "fact_id", read_table(spark, data_dir, "student_facts")).groupBy(*keys)
+    months = without_repeats(facts, "fact_id").groupBy(*keys)
     evidence = months.agg(*named(fact_count="count(*)"), *methods)
     table = KeyedTable(spark, f"{folder}/monthly_evidence", keys)
     return sinks.upsert_into(evidence, table, f"{folder}/monthly_evidence_checkpoint")
