@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from cohortwise.llm.texts import Texts, Words, offsets, portions, ranges
 
 # Bytes of words and their ids that a worker remembers from one block to the next.
-_MEMO_BYTES = 96 * 2**20
+_MEMO_BYTES = 64 * 2**20
 _IDS = pa.list_(pa.uint32())
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from cohortwise.functions.sql import identifier
 from cohortwise.limits import Limit
-from cohortwise.llm.tasks import ROW_BYTES, Columns, as_table, text_bytes
+from cohortwise.llm.tasks import ROW_BYTES, Columns, as_table, release_memory, text_bytes
 from cohortwise.llm.texts import Texts, run_starts, whole
 
 # Bytes of text in a shard, on average. A task needs about thirty times as much memory.
@@ -133,6 +133,7 @@ class Shard:
     """The rows of one shard, in an order that is the same in every pass and after every retry."""
 
     def __init__(self, rows: pa.Table):
+        release_memory()
         self.number = rows["address"][0].as_py()
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.doc_ids = self.rows["doc_id"].drop_null().to_numpy()

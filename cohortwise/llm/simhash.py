@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.limits import Limit
 from cohortwise.llm.components import component_roots, spanning_stars
-from cohortwise.llm.tasks import Columns, per_text, spare_name, with_fields
+from cohortwise.llm.tasks import Columns, per_text, release_memory, spare_name, with_fields
 from cohortwise.llm.texts import Texts, offsets, portions, ranges
 from cohortwise.operators.groups import lookup
 from cohortwise.workspace import map_partitions, materialize
@@ -33,7 +33,7 @@ SEED = 42
 # A variant that more fingerprints than this share is crowded.
 _FEW = 8
 _FINGERPRINTS_PER_TASK = 20_000
-_PAIRS_AT_ONCE = 2**20
+_PAIRS_AT_ONCE = 2**17
 _BUCKET = ["wildcard", "variant"]
 
 
@@ -144,6 +144,7 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
             left, right = np.repeat(members[part], partners[part]), pool[ranges(firsts[part], partners[part])]
             close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
             stars.append(spanning_stars(left[close], right[close]))
+        release_memory()
         yield pa.record_batch(list(spanning_stars(*np.hstack(stars))), names=["node", "parent"])
 
 

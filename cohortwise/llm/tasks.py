@@ -44,12 +44,19 @@ def per_text(kernel: Callable[..., Columns], fields: str, block_bytes: int = BLO
             as_table(kernel(Texts.of(texts[rows]), *(other[rows] for other in others)), schema)
             for rows in portions(sizes + ROW_BYTES, block_bytes)
         ]
+        release_memory()
         return pa.concat_tables(tables).to_struct_array().combine_chunks()
 
     # The mark keeps Spark from running the kernel a second time for a filter on its result.
     return F.arrow_udf(apply, struct).asNondeterministic()(text_bytes(), *more)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Workers are reused, and would each keep their greatest need for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_bytes() -> Column:
     return F.col("text").cast("string").cast("binary")
 
