@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,7 @@ from cohortwise.functions.sql import identifier
 from cohortwise.limits import Limit
 from cohortwise.llm.tasks import ROW_BYTES, Columns, as_table, release_memory, text_bytes
 from cohortwise.llm.texts import Texts, run_starts, whole
+from cohortwise.workspace import materialize
 
 # Bytes of text in a shard, on average. A task needs about thirty times as much memory.
 SHARD_BYTES = Limit("spark.cohortwise.llm.shardBytes", 6 * 2**20)
@@ -148,12 +149,26 @@ class Shard:
         return bounds[: len(self.doc_ids) + 1]
 
 
+def _weigh(docs: DataFrame, content: Column) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repeats of one ``content`` add to its first row."""
+    weight = F.nvl(F.length(text_bytes()), F.lit(0)) + ROW_BYTES
+    equal_rows = docs.groupBy(content).agg(F.sum(weight).alias("together"), F.max(weight).alias("one"))
+    size, repeats = equal_rows.selectExpr("sum(together)", "max(together - one)").first()
+    return size or 1, repeats or 0
+
+
 class ShardedCorpus:
-    """Documents dealt by a hash of id and text, which spreads copies of a text and uses of an id."""
+    """Documents dealt by a hash of id and text, which spreads copies of a text and uses of an id.
+
+    No hash can part rows that are equal in both. If the repeats of one row would overfill a shard, rows
+    are dealt by serial numbers instead, and stored, so that every pass and every retry sees the same deal.
+    """
 
     def __init__(self, docs: DataFrame):
         spark = docs.sparkSession
-        self.size = docs.agg(F.sum(F.nvl(F.length(text_bytes()), F.lit(0)) + ROW_BYTES)).first()[0] or 1
+        content = F.xxhash64("doc_id", "text")
+        self.size, repeats = _weigh(docs, content)
+        crowded = repeats > SHARD_BYTES.get(spark)
         for_cores = min(2 * spark.sparkContext.defaultParallelism, self.size // _SMALLEST_SHARD_BYTES)
         shards = max(-(-self.size // SHARD_BYTES.get(spark)), for_cores)
         fan_in = max(2, FAN_IN.get(spark))
@@ -161,12 +176,14 @@ class ShardedCorpus:
         self._names = {
             name: "text" if name.lower() == "text" else f"column_{place}" for place, name in enumerate(docs.columns)
         }
-        self._rows = docs.select(
-            F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("address"),
+        lot = F.xxhash64(F.monotonically_increasing_id()) if crowded else content
+        rows = docs.select(
+            F.pmod(lot, F.lit(shards)).alias("address"),
             F.col("doc_id").cast("long").alias("doc_id"),
             text_bytes().alias("text"),
             *(F.col(identifier(name)).alias(alias) for name, alias in self._names.items() if alias != "text"),
         )
+        self._rows = materialize(rows) if crowded else rows
 
     def scan(self, visit: Callable[[Shard], pa.Table]) -> DataFrame:
         """The parcels that ``visit`` makes of each shard."""

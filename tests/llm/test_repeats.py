@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm import suffix_dedup
 from cohortwise.llm.anchors import Anchoring
-from cohortwise.llm.shards import FAN_IN, SHARD_BYTES, unpack
+from cohortwise.llm.shards import FAN_IN, SHARD_BYTES, ShardedCorpus, unpack
 from cohortwise.llm.substring_dedup import remove_repeated_passages
 from cohortwise.llm.suffix_dedup import ANCHOR_ROWS, remove_repeated_bytes
 from cohortwise.llm.suffix_sort import BASE, SuffixSorter
@@ -98,6 +99,18 @@ def test_a_text_in_every_shard_reaches_no_group_more_often_than_the_fan_in(spark
         assert max(copies.values()) <= 4
 
 
+def test_rows_equal_in_id_and_text_are_spread_over_the_shards(spark, set_limit):
+    set_limit(SHARD_BYTES, 20_000)
+    text = prose(random.Random(2), 60)
+    rows = [(1, text), *[(7, f"{text} and more")] * 150, *[(None, None)] * 150, *overlapping()]
+    corpus = ShardedCorpus(table(spark, rows))
+    counted = corpus.scan(lambda shard: pa.table({"address": [len(shard.rows)], "parcel": [b""]}))
+    sizes = [row.address for row in counted.collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 75
+    assert_bytes_removed(spark, rows, 50)
+    assert_words_removed(spark, rows, 50)
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_passages])
 def test_all_passes_share_one_shuffle_of_the_documents(spark, tmp_path, operator):
     table(spark, overlapping()).write.parquet(str(tmp_path / "docs"))
