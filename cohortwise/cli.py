@@ -7,13 +7,14 @@ from pyspark.sql import SparkSession
 
 from cohortwise import catalog
 from cohortwise.errors import InputError
+from cohortwise.functions.delimited import COMMON_MISSING_WORDS
 from cohortwise.limits import TRIGGER_SECONDS
 from cohortwise.operators.advice import advise, report_text
 from cohortwise.operators.features import fit_statistics
 from cohortwise.plans.exports import run_cohort
 from cohortwise.session import build_session
 from cohortwise.sources.class_files import read_class_files
-from cohortwise.sources.cohort import COHORT_MISSING_WORDS, read_cohort
+from cohortwise.sources.cohort import read_cohort
 from cohortwise.sources.exports import replace_table
 from cohortwise.sources.tables import table_path
 
@@ -25,7 +26,7 @@ def _add_cohort_options(command: argparse.ArgumentParser) -> None:
 
 
 def _missing_words(options: argparse.Namespace) -> Sequence[str]:
-    return options.missing or COHORT_MISSING_WORDS
+    return options.missing or COMMON_MISSING_WORDS
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -4,11 +4,19 @@ Spark's CSV reader repairs torn quotes silently and wants one header for all fil
 each bring their own header, and their defects must be reported, so lines are split here.
 """
 
+from collections.abc import Sequence
+
 from cohortwise.functions.sql import first_match, text
 
 SEPARATOR = ";"
-# Field contents that stand for a missing value.
-MISSING_WORDS = ("", "NA", "N/A", "NaN", "NULL", "null")
+# What stands for a missing value in every class file.
+MISSING_WORDS = ("NA", "N/A", "NaN", "NULL", "null")
+# What spreadsheets and statistics programs write for a missing value.
+COMMON_MISSING_WORDS = (
+    "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+    "NULL", "null", "None",
+)
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^";]*+'
@@ -57,11 +65,11 @@ def _made_of(line: str, field: str) -> str:
     return f"{line} RLIKE {text(pattern)}"
 
 
-def is_missing(field: str) -> str:
-    return f"{field} IN ({', '.join(map(text, MISSING_WORDS))})"
+def unless_missing(field: str, missing_words: Sequence[str]) -> str:
+    """The field, or null if it is empty or exactly one of the ``missing_words``."""
+    return f"if({field} IN ({', '.join(map(text, ['', *missing_words]))}), NULL, {field})"
 
 
-def field_value(fields: str, column_no: str) -> str:
+def field_value(fields: str, column_no: str, missing_words: Sequence[str] = MISSING_WORDS) -> str:
     """The field at a position counted from 1; null if it is absent or says so."""
-    field = f"get({fields}, {column_no} - 1)"
-    return f"if({is_missing(field)}, NULL, {field})"
+    return unless_missing(f"get({fields}, {column_no} - 1)", missing_words)

@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
-from cohortwise.functions.sql import text
+from cohortwise.functions.sql import first_match, text
 
 # A typed-in number: outer spaces, a sign, ASCII digits with at most one point, an exponent.
 NUMBER_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -22,6 +22,16 @@ def parse_number(typed: str) -> str:
     return f"if({typed} RLIKE {text(NUMBER_PATTERN)}, {value}, NULL)"
 
 
+def lossless_type(typed: str) -> str:
+    """An aggregate: the narrowest of 'empty', 'integer' (of 64 bits), 'double' and 'string' that holds all texts."""
+    cases = [
+        (f"count({typed}) = 0", "'empty'"),
+        (f"count({parse_number(typed)}) < count({typed})", "'string'"),
+        (f"count(try_cast({typed} AS BIGINT)) < count({typed})", "'double'"),
+    ]
+    return first_match(cases, "'integer'")
+
+
 def as_number(column: str, data_type: DataType) -> str:
     """A column of any type as a finite double, else null."""
     if isinstance(data_type, IntegralType):

@@ -4,10 +4,20 @@ Files are never reassembled. Headers are found by aggregation and joined back to
 lines are numbered slice by slice, so one huge file is worked on by as many tasks as it needs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.delimited import field_value, is_blank, split_fields, unwrap_line
-from cohortwise.functions.numbers import parse_number
+from cohortwise.functions.delimited import (
+    COMMON_MISSING_WORDS,
+    MISSING_WORDS,
+    field_value,
+    is_blank,
+    split_fields,
+    unless_missing,
+    unwrap_line,
+)
+from cohortwise.functions.numbers import lossless_type, parse_number
 from cohortwise.functions.sql import extend, first_match, named, text, text_array
 from cohortwise.operators.advice import ADVICE, advise
 from cohortwise.operators.features import (
@@ -107,14 +117,14 @@ def advise_files(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return advice.select("file_id", "student_number", *ADVICE), statistics
 
 
-def field_counts(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def field_counts(lines: DataFrame, headers: DataFrame, missing_words: Sequence[str] = MISSING_WORDS) -> DataFrame:
     """How often each ``text`` occurs per file and column of the loaded lines, with its ``number``."""
     loaded = _classified(lines, headers).rows()
     cells = loaded.selectExpr("file_id", "fields", "explode(if(is_loaded, column_nos, NULL)) AS column_no")
     cells = cells.selectExpr("file_id", "column_no", "get(fields, column_no - 1) AS field")
     counts = cells.groupBy("file_id", "column_no", "field").agg(*named(n="count(*)"))
     # Fields are read after counting: once per distinct value, not once per cell.
-    counts = extend(counts, text=field_value("array(field)", "1"))
+    counts = extend(counts, text=unless_missing("field", missing_words))
     return extend(counts, number=parse_number("text")).drop("field")
 
 
@@ -142,6 +152,31 @@ def infer_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return extend(_with_column_names(columns, headers), feature_role=first_match(roles, "'numeric'"))
 
 
+def typed_fields(
+    lines: DataFrame, headers: DataFrame, missing_words: Sequence[str] = COMMON_MISSING_WORDS
+) -> DataFrame:
+    """A row per loaded line and ``column_name``, with the ``data_type`` that the column has in its file.
+
+    The field is in ``integer_value``, ``double_value`` or ``text_value``. All three are null if it is
+    absent, empty or one of the ``missing_words``. Lines become fields only after the last shuffle.
+    """
+    columns = field_counts(lines, headers, missing_words).groupBy("file_id", "column_no")
+    columns = _with_column_names(columns.agg(*named(data_type=lossless_type("text"))), headers)
+    layouts = columns.groupBy("file_id").agg(*named(layout="collect_list(struct(column_no, column_name, data_type))"))
+    rows = parse_lines(lines, headers).where("is_loaded").select("file_id", "byte_offset", "student_number", "fields")
+    rows = lookup(rows, materialize(layouts), ["file_id"], "byte_offset", "inner", like=lines)
+    cells = rows.selectExpr("file_id", "student_number", "fields", "inline(layout)")
+    return extend(cells, field=field_value("fields", "column_no", missing_words)).selectExpr(
+        "file_id",
+        "student_number",
+        "column_name",
+        "data_type",
+        "if(data_type = 'integer', try_cast(field AS BIGINT), NULL) AS integer_value",
+        "if(data_type = 'double', try_cast(field AS DOUBLE), NULL) AS double_value",
+        "if(data_type = 'string', field, NULL) AS text_value",
+    )
+
+
 def describe_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Each file's column profiles: numeric where every value is a number, else as text."""
     profile = summarize(materialize(field_counts(lines, headers)), ["file_id", "column_no"])

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise import standard
+from cohortwise.functions.delimited import COMMON_MISSING_WORDS
 from cohortwise.functions.sql import named
 from cohortwise.operators.advice import advise, membership_rows, name_value_rows, trace_rows
 from cohortwise.operators.features import FEATURES, INPUTS, fit_statistics
 from cohortwise.operators.preparation import Preparation
 from cohortwise.operators.profile import Layout, describe, value_counts
 from cohortwise.plans.segmentation import segment_students
-from cohortwise.sources.cohort import COHORT_MISSING_WORDS, read_cohort
+from cohortwise.sources.cohort import read_cohort
 from cohortwise.sources.exports import export_csv_tables
 from cohortwise.sources.tables import read_table, table_path
 from cohortwise.workspace import local_table, materialize, output_folder, run_together, spread
@@ -92,7 +93,7 @@ class CohortRun:
 
 
 def run_cohort(
-    spark: SparkSession, source: str, output_dir: str, missing_words: Sequence[str] = COHORT_MISSING_WORDS
+    spark: SparkSession, source: str, output_dir: str, missing_words: Sequence[str] = COMMON_MISSING_WORDS
 ) -> CohortRun:
     """Validate, advise, segment and profile the cohort at ``source``, and write ten CSV tables.
 

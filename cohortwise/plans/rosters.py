@@ -1,7 +1,10 @@
 """The class files that schools deliver: checking, loading, profiling, advising and segmenting."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.functions.delimited import COMMON_MISSING_WORDS
 from cohortwise.functions.sql import extend, first_match
 from cohortwise.operators import rosters
 from cohortwise.operators.changes import arrival_batches
@@ -15,6 +18,9 @@ from cohortwise.sources.exports import replace_table
 from cohortwise.sources.tables import read_table
 from cohortwise.workspace import materialize, output_folder, run_together
 
+# The common words for a missing value, and what school staff type where they have no number.
+SCHOOL_MISSING_WORDS = (*COMMON_MISSING_WORDS, "absent", "exempt", "?", "-")
+
 _STUDENT = ("file_id", "student_number")
 
 
@@ -93,6 +99,16 @@ def roster_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return types.select("file_id", *columns)
 
 
+def roster_typed_fields(
+    spark: SparkSession, data_dir: str, missing_words: Sequence[str] = SCHOOL_MISSING_WORDS
+) -> DataFrame:
+    """Read every field of every file in its column's inferred type, keeping whole numbers exact.
+
+    The ``missing_words`` are null, so they never turn a column of numbers into text.
+    """
+    return rosters.typed_fields(*_lines_and_headers(spark, data_dir), missing_words)
+
+
 def roster_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of every file by its inferred type."""
     profile = rosters.describe_files(*_lines_and_headers(spark, data_dir))

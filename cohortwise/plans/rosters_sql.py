@@ -3,6 +3,7 @@
 from cohortwise.plans.advice_sql import ADVICE_COLUMNS, advised, statistics
 from cohortwise.plans.changes_sql import number
 from cohortwise.plans.profiles_sql import profile
+from cohortwise.plans.rosters import SCHOOL_MISSING_WORDS
 
 _FIELD = '("([^"]|"")*"|[^";]*)'
 _REQUIRED = ["studytime", "absences", "G1", "G2", "G3"]
@@ -84,6 +85,28 @@ ROSTER_INFER_TYPES = f"""{WITH_TYPES}
                    WHEN data_type = 'string' THEN 'categorical' ELSE 'numeric' END AS feature_role
     FROM types"""
 
+ROSTER_TYPED_FIELDS = f"""{WITH_FILES},
+    numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY byte_offset) AS student_number
+        FROM data_lines WHERE reason IS NULL
+    ), entries AS MATERIALIZED (
+        SELECT file_id, student_number, names[place] AS column_name,
+               if(fields[place] IN {("", *SCHOOL_MISSING_WORDS)}, NULL, fields[place]) AS entry
+        FROM (SELECT *, generate_subscripts(names, 1) AS place FROM numbered)
+        WHERE list_position(names, names[place]) = place
+    ), types AS (
+        SELECT file_id, column_name,
+               CASE WHEN count(entry) = 0 THEN 'empty' WHEN count({number("entry")}) < count(entry) THEN 'string'
+                    WHEN bool_and(regexp_full_match(entry, '[-+ 0-9]*'))
+                         AND count(try_cast(entry AS BIGINT)) = count(entry) THEN 'integer'
+                    ELSE 'double' END AS data_type
+        FROM entries GROUP BY file_id, column_name)
+    SELECT file_id, student_number, column_name, data_type,
+           if(data_type = 'integer', try_cast(entry AS BIGINT), NULL) AS integer_value,
+           if(data_type = 'double', {number("entry")}, NULL) AS double_value,
+           if(data_type = 'string', entry, NULL) AS text_value
+    FROM entries JOIN types USING (file_id, column_name)"""
+
 ROSTER_DESCRIBE = f"""{WITH_TYPES},
     typed AS (
         SELECT file_id, column_name, data_type = 'string' AS is_text,

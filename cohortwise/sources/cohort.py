@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.errors import EmptyCohortError, MissingInputError
-from cohortwise.functions.numbers import parse_number
-from cohortwise.functions.sql import extend, first_match, identifier, named, text_array
+from cohortwise.functions.delimited import COMMON_MISSING_WORDS, unless_missing
+from cohortwise.functions.numbers import lossless_type
+from cohortwise.functions.sql import extend, identifier, named
 from cohortwise.operators.features import require_scoring_columns
 from cohortwise.operators.groups import OrderedGroups, lookup
 from cohortwise.session import adopt
@@ -15,15 +16,10 @@ from cohortwise.sources.files import Folder
 from cohortwise.sources.text_tables import ORIGIN, read_text_table
 from cohortwise.workspace import materialize, output_folder
 
-# What spreadsheets and statistics programs write for a missing value.
-COHORT_MISSING_WORDS = (
-    "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A",
-    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-    "NULL", "null", "None",
-)
+_STORED_AS = {"empty": "double", "integer": "bigint", "double": "double", "string": "string"}
 
 
-def read_cohort(spark: SparkSession, source: str, missing_words: Sequence[str] = COHORT_MISSING_WORDS) -> DataFrame:
+def read_cohort(spark: SparkSession, source: str, missing_words: Sequence[str] = COMMON_MISSING_WORDS) -> DataFrame:
     """The validated cohort in a file or folder: Parquet if the files are named so, else text.
 
     In text, empty fields and ``missing_words`` are null. A column of whole numbers becomes bigint, and
@@ -65,16 +61,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 def _typed(texts: DataFrame, missing_words: Sequence[str]) -> DataFrame:
     columns = {name: identifier(name) for name in texts.columns if name.lower() != "student_id"}
-    missing = text_array(["", *missing_words])
-    values = {name: f"if(array_contains({missing}, {column}), NULL, {column})" for name, column in columns.items()}
+    values = {name: unless_missing(column, missing_words) for name, column in columns.items()}
     cohort = extend(texts, student_id="bigint(student_id)", **values)
-
-    def narrowest_type(column: str) -> str:
-        cases = [
-            (f"count({parse_number(column)}) < count({column})", "'string'"),
-            (f"count(try_cast({column} AS BIGINT)) < greatest(count({column}), 1)", "'double'"),
-        ]
-        return first_match(cases, "'bigint'")
-
-    types = cohort.selectExpr(*map(narrowest_type, columns.values())).first()
+    types = (_STORED_AS[kind] for kind in cohort.selectExpr(*map(lossless_type, columns.values())).first())
     return extend(cohort, **{name: f"{kind}({column})" for (name, column), kind in zip(columns.items(), types)})

@@ -21,6 +21,7 @@ WITH_LARGE_TABLE_PATHS = [
     "roster_incremental_load",
     "roster_quarantine",
     "roster_row_numbers",
+    "roster_typed_fields",
     "silhouette_exact",
     "students_upsert",
     "urgency_rank",
