@@ -68,6 +68,15 @@ def upserted_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return changed.to(stored.schema)
 
 
+def merged_cohort(students: DataFrame, updates: DataFrame) -> DataFrame:
+    """The cohort after the whole feed. Columns that no update restates are null for inserted students."""
+    last = with_scoring_numbers(last_updates(updates, ["student_id"], RESTATED_COLUMNS))
+    last = last.selectExpr("student_id", f"struct(withdrawn, {', '.join(RESTATED_COLUMNS)}) AS _update")
+    remaining = with_scoring_numbers(students).join(last, "student_id", "full").where("_update.withdrawn IS NOT TRUE")
+    restated = {name: f"if(_update IS NULL, {name}, _update.{name})" for name in RESTATED_COLUMNS}
+    return extend(remaining, **restated).drop("_update")
+
+
 def outcome_periods(updates: DataFrame, statistics: CohortStatistics) -> DataFrame:
     """Each student's unbroken runs of equal outcomes, as ``valid_from`` to ``valid_to``."""
     timed = updates.where("changed_at IS NOT NULL")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -25,14 +25,21 @@ from cohortwise.workspace import local_table, materialize, run_together, spread
 
 @dataclass(frozen=True)
 class Segmentation:
-    """The ``k`` centres of one cohort as a table and, after a sweep, a ``SCORES_SCHEMA`` record per k tried."""
+    """The ``k`` centres of one cohort as a table and, after a sweep, a ``SCORES_SCHEMA`` record per k tried.
+
+    The table counts the centres from 0. Labels do too, unless ``ids`` gives each centre a number of its own.
+    """
 
     centres: DataFrame
     k: int
     scores: Sequence[dict] = ()
+    ids: Sequence[int] = ()
 
     def label(self, vectors: DataFrame) -> DataFrame:
-        return nearest_centres(vectors, self.centres, self.k)
+        labelled = nearest_centres(vectors, self.centres, self.k)
+        if not self.ids:
+            return labelled
+        return extend(labelled, cluster=f"array({', '.join(f'{each}L' for each in self.ids)})[cluster]")
 
     def as_stored(self) -> Centres:
         """What stands for these centres in the passes that start from them."""
@@ -106,21 +113,34 @@ class PreparedCohort:
         sample = materialize(sample.where(f"pmod(xxhash64(key), {2**52}) * weight < {2**52}"))
         return _segment(self._cohorts(sample, sample.count()), k, search)
 
-    def around(self, prototypes: DataFrame) -> tuple[list[int], Segmentation]:
-        """The prototypes' ids in ascending order, and their vectors as centres in that order."""
+    def around(self, prototypes: DataFrame) -> Segmentation:
+        """The prototypes' vectors as centres, under their ids and in ascending order of those."""
         ids = sorted(row.prototype_id for row in collect_model(prototypes.select("prototype_id"), "prototypes"))
         if not ids:
             raise InputError("There are no prototypes to use as centres.")
         places = local_table(prototypes.sparkSession, enumerate(ids), "cluster int, prototype_id bigint")
         vectors = single_cohort(self.preparation, prototypes, "prototype_id", outsiders=True)
-        return ids, Segmentation(materialize(cluster_sums(vectors.join(places, "prototype_id"))), len(ids))
+        return Segmentation(materialize(cluster_sums(vectors.join(places, "prototype_id"))), len(ids), ids=ids)
+
+    def around_members(self, labels: DataFrame) -> Segmentation:
+        """For each ``cluster`` of earlier ``labels`` that has members here, their mean under the same number."""
+        labels = labels.select("student_id", "cluster")
+        sizes = self.students.select("student_id").join(labels, "student_id").groupBy("cluster").count()
+        sizes = dict(sorted(collect_model(sizes, "segments")))
+        if not sizes:
+            raise InputError("No student of the earlier segments remains, so they cannot be carried on.")
+        places = [(cluster, size, place) for place, (cluster, size) in enumerate(sizes.items())]
+        places = local_table(labels.sparkSession, places, "cluster bigint, size bigint, place int")
+        sums = cluster_sums(self.vectors().join(labels, "student_id")).join(places, "cluster")
+        means = sums.selectExpr("cohort", "place AS cluster", "source", "category", "value / size AS value")
+        return Segmentation(materialize(means), len(sizes), ids=list(sizes))
 
     def refine(self, start: Segmentation, allowed: int) -> tuple[Segmentation, int, bool]:
         """Up to ``allowed`` iterations from ``start``: the centres, how many were done, and whether they rest."""
         begin = partial(kmeans.Refining, start.as_stored(), allowed)
         fitted = self._cohorts(self.vectors(), self.size).run(begin, start.k + 1, start.centres)
         _, facts = fitted.only()
-        return Segmentation(fitted.centres, start.k), facts["iterations"], facts["at_rest"]
+        return replace(start, centres=fitted.centres), facts["iterations"], facts["at_rest"]
 
     def score(self, given: Segmentation, ks: Sequence[int]) -> dict:
         """The facts of ``Scoring`` for the first k of the ``given`` centres, for each of the ``ks``."""

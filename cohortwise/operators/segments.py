@@ -63,6 +63,20 @@ def interpret_groups(students: DataFrame, key: str) -> DataFrame:
     return extend(means, interpretation=_interpretation(double(totals.groups), baseline))
 
 
+def segment_moves(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two named labellings side by side, with whether each student was added, removed, moved or stayed."""
+    old = old.selectExpr("student_id", "cluster AS old_cluster", "interpretation AS old_interpretation")
+    new = new.withColumnsRenamed({"cluster": "new_cluster", "interpretation": "new_interpretation"})
+    kinds = [
+        ("old_cluster IS NULL", "'added'"),
+        ("new_cluster IS NULL", "'removed'"),
+        ("old_cluster != new_cluster", "'moved'"),
+    ]
+    moves = extend(old.join(new, "student_id", "full"), change_kind=first_match(kinds, "'stayed'"))
+    names = ["old_interpretation", "new_interpretation"]
+    return moves.select("student_id", "change_kind", "old_cluster", "new_cluster", "squared_distance", *names)
+
+
 def scatter_grid(points: DataFrame, step: float) -> DataFrame:
     """The ``student_count`` per ``cluster`` and cell, with the cell's lower corner in ``x`` and ``y``."""
     corners = {axis: f"floor({axis} / {double(step)}) * {double(step)}" for axis in ("x", "y")}

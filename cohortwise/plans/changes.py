@@ -1,4 +1,4 @@
-"""Applying the change feed in batch: to the stored cohort, to advice and to past moments."""
+"""Applying the change feed in batch: to the stored cohort, to advice, to segments and to past moments."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,8 +7,12 @@ from cohortwise.operators import changes
 from cohortwise.operators.advice import ADVICE, advise
 from cohortwise.operators.changes import RESTATED_COLUMNS
 from cohortwise.operators.features import SCORING_COLUMNS, fit_statistics, with_scoring_numbers
-from cohortwise.plans.inputs import advised_cohort
+from cohortwise.operators.segmentation import PreparedCohort, Segmentation
+from cohortwise.operators.segments import segment_moves
+from cohortwise.plans.inputs import advised_cohort, cohort_and_centres
+from cohortwise.plans.segmentation import name_segments, settle
 from cohortwise.sources.exports import replace_table
+from cohortwise.sources.models import SegmentStore
 from cohortwise.sources.stored import KeyedTable
 from cohortwise.sources.tables import read_table
 from cohortwise.workspace import materialize, output_folder, run_together
@@ -99,6 +103,38 @@ def _advice_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return advised.selectExpr("student_id", "had_update", new)
 
 
+def segment_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain the stored segments on the merged cohort, keeping their numbers, and show who moved.
+
+    The first segments are those of ``kmeans_refine``. Each starts again at the mean of its remaining
+    members, and ends if it has none. Every refresh starts from those first segments, so its result does
+    not depend on how the feed was divided among runs. While the merged cohort stays the same, so do
+    the stored model and labels.
+    """
+    folder = output_folder(spark, output_dir)
+    store = SegmentStore(spark, f"{folder}/segments")
+
+    def train(cohort: PreparedCohort, start: Segmentation, digest: str | None = None) -> None:
+        statistics, (centres, _) = run_together(
+            spark, lambda: fit_statistics(cohort.students), lambda: settle(cohort, start, folder)
+        )
+        segmented = name_segments(cohort, centres, statistics)
+        store.add(segmented.model, segmented.labelled, digest)
+
+    def store_first_segments() -> None:
+        if not store.versions():
+            train(*cohort_and_centres(spark, data_dir))
+
+    students, updates = (read_table(spark, data_dir, name) for name in ("students", "student_updates"))
+    _, merged = run_together(spark, store_first_segments, lambda: materialize(changes.merged_cohort(students, updates)))
+    # Hashed as JSON, because a hash of the bare columns would not tell which of them are null.
+    digest = merged.selectExpr("coalesce(hex(bit_xor(xxhash64(to_json(struct(*))))), '0')").first()[0]
+    if store.trained_on() != digest:
+        cohort = PreparedCohort.fit(merged)
+        train(cohort, cohort.around_members(store.labels(0)), digest)
+    return segment_moves(store.labels(0), store.labels())
+
+
 def decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each student's history of outcomes as periods of validity."""
     statistics = fit_statistics(read_table(spark, data_dir, "students"))

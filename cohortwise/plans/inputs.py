@@ -23,10 +23,10 @@ def cohort_and_prototypes(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return students, _encoded_prototypes(students, data_dir)
 
 
-def cohort_and_centres(spark: SparkSession, data_dir: str) -> tuple[PreparedCohort, list[int], Segmentation]:
-    """The cohort prepared for clustering, and the prototypes' ascending ids and vectors."""
+def cohort_and_centres(spark: SparkSession, data_dir: str) -> tuple[PreparedCohort, Segmentation]:
+    """The cohort prepared for clustering, and the prototypes as centres."""
     cohort = PreparedCohort.fit(read_table(spark, data_dir, "students"))
-    return cohort, *cohort.around(read_table(spark, data_dir, "prototypes"))
+    return cohort, cohort.around(read_table(spark, data_dir, "prototypes"))
 
 
 def advised_and_assigned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,17 +17,17 @@ from cohortwise.workspace import local_table, materialize
 
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the silhouette of the prototypes' segments, per cluster and overall."""
-    cohort, ids, centres = cohort_and_centres(spark, data_dir)
+    cohort, centres = cohort_and_centres(spark, data_dir)
     facts = cohort.score(centres, [centres.k])
     overall = facts["scores"][0]["silhouette_score"]
-    rows = [(ids[place], size, own, overall) for place, size, own in facts["clusters"]]
+    rows = [(centres.ids[place], size, own, overall) for place, size, own in facts["clusters"]]
     schema = "cluster bigint, student_count bigint, cluster_silhouette double, overall_silhouette double"
     return local_table(spark, rows, schema)
 
 
 def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose by silhouette how many of the prototypes to use, lowest ids first."""
-    cohort, _, centres = cohort_and_centres(spark, data_dir)
+    cohort, centres = cohort_and_centres(spark, data_dir)
     ks = range(2, min(kmeans.MAX_K, centres.k) + 1)
     rows = [
         (score["k"], score["silhouette_score"], score["chosen"] and score["silhouette_score"] is not None)

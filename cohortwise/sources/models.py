@@ -50,13 +50,15 @@ def save_centres(segmentation: Segmentation, path: str, **notes: Any) -> None:
     """Add a version at ``path``. It counts only once its table is written whole."""
     table = f"_tables/{uuid.uuid4().hex}"
     replace_table(segmentation.centres.hint("rebalance"), f"{path}/{table}")
-    _save_version(segmentation.centres.sparkSession, path, {"table": table, "k": segmentation.k, "notes": notes})
+    document = {"table": table, "k": segmentation.k, "ids": segmentation.ids, "notes": notes}
+    _save_version(segmentation.centres.sparkSession, path, document)
 
 
 def load_centres(spark: SparkSession, path: str) -> tuple[Segmentation, dict[str, Any]]:
     """The latest centres at ``path``, and the notes that were saved with them."""
     saved = _load_latest(spark, path)
-    return Segmentation(spark.read.parquet(f"{path}/{saved['table']}"), saved["k"]), saved["notes"]
+    centres = spark.read.parquet(f"{path}/{saved['table']}")
+    return Segmentation(centres, saved["k"], ids=saved.get("ids", ())), saved["notes"]
 
 
 @dataclass(frozen=True)
@@ -91,3 +93,35 @@ class SegmentModel:
         clusters, names, sizes = zip(*notes["segments"])
         preparation = load_preparation(spark, f"{path}/{notes['positions']}")
         return cls(preparation, segmentation, dict(zip(clusters, names)), dict(zip(clusters, sizes)))
+
+
+class SegmentStore:
+    """Versions of a model, each with the labels that it gave. The latest replaces all before it.
+
+    A version counts only once both parts are whole, so no reader meets the labels of another model.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._markers = NumberedDocuments(spark, f"{path}/_commits")
+
+    def versions(self) -> list[int]:
+        return self._markers.numbers()
+
+    def add(self, model: SegmentModel, labelled: DataFrame, trained_on: str | None = None) -> None:
+        """Store the next version. ``trained_on`` is any text by which its cohort can be recognized."""
+        version = len(self.versions())
+        labels = model.name_clusters(labelled.select("student_id", "cluster", "squared_distance"))
+        model.save(f"{self.path}/model/{version}")
+        replace_table(labels, f"{self.path}/labels/{version}")
+        self._markers.add(version, {"trained_on": trained_on})
+
+    def trained_on(self) -> str | None:
+        return self._markers.read(self.versions()[-1])["trained_on"]
+
+    def model(self, version: int = -1) -> SegmentModel:
+        return SegmentModel.load(self.spark, f"{self.path}/model/{self.versions()[version]}")
+
+    def labels(self, version: int = -1) -> DataFrame:
+        """Each student's ``cluster``, ``squared_distance`` and ``interpretation``."""
+        return self.spark.read.parquet(f"{self.path}/labels/{self.versions()[version]}")
