@@ -17,7 +17,8 @@ from cohortwise.operators.groups import OrderedGroups, lookup
 from cohortwise.operators.profile import quantile, with_ranks
 from cohortwise.workspace import materialize
 
-SCORING_COLUMNS = ("studytime", "absences", "g1", "g2", "g3")
+GRADES = ("g1", "g2", "g3")
+SCORING_COLUMNS = ("studytime", "absences", *GRADES)
 FEATURES = ("gpa", "attendance", "workload")
 # The fixed range of each feature, which normalization maps onto 0..1.
 FEATURE_RANGES = {"gpa": (0, 4), "attendance": (0, 100), "workload": (1, 4)}
@@ -25,10 +26,13 @@ INPUTS = {feature: f"{feature}_norm" for feature in FEATURES}
 # Percentage points of attendance lost by the student with the most absences.
 ABSENCE_PENALTY = 60
 
-_GPA = finite("(g1 + g2 + g3) / 3 / 5")
 _ATTENDANCE = FEATURES.index("attendance")
 
 
+def _gpa(grades: Sequence[str]) -> str:
+    return finite(f"({' + '.join(grades)}) / {len(grades)} / 5")
+
+
 def _attendance(absences: str) -> str:
     return finite(f"100 - {absences} / max_absences * {ABSENCE_PENALTY}")
 
@@ -66,9 +70,9 @@ def _scoring_numbers(frame: DataFrame) -> dict[str, str]:
     return {name: as_number(name, types[name]) for name in SCORING_COLUMNS}
 
 
-def fit_statistics(students: DataFrame) -> CohortStatistics:
-    """Learn the greatest absence count and the exact medians in one scan."""
-    counts = _measure_counts(students, [])
+def fit_statistics(students: DataFrame, grades: Sequence[str] = GRADES) -> CohortStatistics:
+    """Learn the greatest absence count and the exact medians in one scan; ``gpa`` averages the ``grades``."""
+    counts = _measure_counts(students, [], grades)
     rows = collect_if_small(counts)
     if rows == []:
         raise EmptyCohortError()
@@ -90,9 +94,9 @@ def with_group_statistics(students: DataFrame, key: str, fallback: CohortStatist
     return extend(joined, **filled)
 
 
-def _measure_counts(students: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _measure_counts(students: DataFrame, keys: Sequence[str], grades: Sequence[str] = GRADES) -> DataFrame:
     """Value counts per feature. Absences stand in for attendance, whose scale is not yet known."""
-    measures = f"posexplode(array({_GPA}, absences, studytime)) AS (feature, number)"
+    measures = f"posexplode(array({_gpa(grades)}, absences, studytime)) AS (feature, number)"
     cells = with_scoring_numbers(students).selectExpr(*keys, measures)
     return cells.groupBy(*keys, "feature", "number").agg(*named(n="count(*)"))
 
@@ -124,7 +128,9 @@ def _finish_in_spark(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.groupBy(*keys).agg(*named(max_absences=most, **medians))
 
 
-def with_features(students: DataFrame, statistics: CohortStatistics | None = None) -> DataFrame:
+def with_features(
+    students: DataFrame, statistics: CohortStatistics | None = None, grades: Sequence[str] = GRADES
+) -> DataFrame:
     """Add the features, their ``*_filled`` flags and their normalized ``*_norm`` forms.
 
     Without ``statistics``, each row must carry its own in ``STATISTIC_COLUMNS``. This is a pure
@@ -132,7 +138,7 @@ def with_features(students: DataFrame, statistics: CohortStatistics | None = Non
     """
     constants = statistics.as_sql() if statistics else {}
     frame = extend(students, **_scoring_numbers(students), **constants)
-    frame = extend(frame, gpa=_GPA, attendance=_attendance("absences"), workload="studytime")
+    frame = extend(frame, gpa=_gpa(grades), attendance=_attendance("absences"), workload="studytime")
     frame = extend(
         frame,
         **{name: f"coalesce({name}, median_{name})" for name in FEATURES},
