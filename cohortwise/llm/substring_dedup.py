@@ -15,6 +15,7 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +24,11 @@ from cohortwise.llm.shards import Routes, Shard, ShardedCorpus, look_up, poll, u
 from cohortwise.llm.tasks import Columns, as_table
 from cohortwise.llm.texts import SPANS, Spans, Texts, part_of, ranges, run_starts, scramble
 
-# A fingerprint, its earliest occurrence (document, shard and word there) and its latest document.
+# A fingerprint, its earliest occurrence (document, shard and word there) and whether a later document has it.
 _SIGHTINGS = pa.schema(
     {
         "key": pa.uint64(),
-        "latest": pa.int64(),
+        "recurs": pa.bool_(),
         "earliest": pa.int64(),
         "home": pa.int32(),
         "position": pa.int32(),
@@ -83,20 +84,24 @@ def _send_sightings(anchoring: Anchoring, routes: Routes, shard: Shard, answers:
     runs, _ = recurring_runs(anchoring.runs(hashes, shard.identified(words.bounds)), answers)
     positions = ranges(runs.first, runs.windows)
     doc_ids, here = shard.doc_ids[part_of(words.bounds, positions)], np.full(len(positions), shard.number)
-    keys = scramble(gram_hashes(hashes, anchoring.window)[positions])
-    columns = {"key": keys, "latest": doc_ids, "earliest": doc_ids, "home": here, "position": positions, "sender": here}
+    keys, recurs = scramble(gram_hashes(hashes, anchoring.window)[positions]), np.zeros(len(positions), bool)
+    columns = {"key": keys, "recurs": recurs, "earliest": doc_ids, "home": here, "position": positions, "sender": here}
     return routes.send(shard.number, _combine_sightings(as_table(columns, _SIGHTINGS)))
 
 
 def _combine_sightings(sightings: pa.Table) -> pa.Table:
-    ordered = sightings.sort_by([(name, "ascending") for name in ("key", "earliest", "home", "position")])
-    firsts = np.flatnonzero(run_starts(ordered["key"].to_numpy()))
-    latest = np.maximum.reduceat(ordered["latest"].to_numpy(), firsts)
-    return ordered.take(firsts).set_column(1, "latest", pa.array(latest))
+    """The earliest sighting of each key. They stay in the order of the text, in which they compress best."""
+    order = pc.sort_indices(sightings, [(name, "ascending") for name in ("key", "earliest", "home", "position")])
+    keys, earliest, recurs = (sightings[name].take(order).to_numpy() for name in ("key", "earliest", "recurs"))
+    firsts = np.flatnonzero(run_starts(keys))
+    recurs = np.logical_or.reduceat(recurs, firsts) | (np.maximum.reduceat(earliest, firsts) > earliest[firsts])
+    chosen = order.to_numpy()[firsts]
+    as_read = np.argsort(chosen)
+    return sightings.take(chosen[as_read]).set_column(1, "recurs", pa.array(recurs[as_read]))
 
 
 def _came_earlier(own: pa.Table, totals: pa.Table) -> np.ndarray:
-    return totals["earliest"].to_numpy() < own["latest"].to_numpy()
+    return own["recurs"].to_numpy() | (totals["earliest"].to_numpy() < own["earliest"].to_numpy())
 
 
 def _request_passages(window: int, shard: Shard, answers: pa.Table) -> pa.Table:
