@@ -11,6 +11,7 @@ combined region by region before they all meet. No key, however common, therefor
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,13 @@ class Routes:
     fan_in: int
     reach: int
 
+    @classmethod
+    def among(cls, shards: int, most_fan_in: int) -> "Routes":
+        """The fewest exchanges that ``most_fan_in`` allows, all equally narrow, which makes parcels few and full."""
+        exchanges = next(number for number in count(1) if max(2, most_fan_in) ** number >= shards)
+        fan_in = next(senders for senders in count(2) if senders**exchanges >= shards)
+        return cls(shards, fan_in, reach=fan_in)
+
     @property
     def is_global(self) -> bool:
         return self.reach >= self.shards
@@ -171,8 +179,7 @@ class ShardedCorpus:
         crowded = repeats > SHARD_BYTES.get(spark)
         for_cores = min(2 * spark.sparkContext.defaultParallelism, self.size // _SMALLEST_SHARD_BYTES)
         shards = max(-(-self.size // SHARD_BYTES.get(spark)), for_cores)
-        fan_in = max(2, FAN_IN.get(spark))
-        self.routes = Routes(shards, fan_in, reach=fan_in)
+        self.routes = Routes.among(shards, FAN_IN.get(spark))
         self._names = {
             name: "text" if name.lower() == "text" else f"column_{place}" for place, name in enumerate(docs.columns)
         }

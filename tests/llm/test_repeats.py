@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm import suffix_dedup
 from cohortwise.llm.anchors import Anchoring
-from cohortwise.llm.shards import FAN_IN, SHARD_BYTES, ShardedCorpus, unpack
+from cohortwise.llm.shards import FAN_IN, SHARD_BYTES, Routes, ShardedCorpus, unpack
 from cohortwise.llm.substring_dedup import remove_repeated_passages
 from cohortwise.llm.suffix_dedup import ANCHOR_ROWS, remove_repeated_bytes
 from cohortwise.llm.suffix_sort import BASE, SuffixSorter
@@ -99,6 +99,11 @@ def test_a_text_in_every_shard_reaches_no_group_more_often_than_the_fan_in(spark
         assert max(copies.values()) <= 4
 
 
+@pytest.mark.parametrize(("shards", "fan_in"), [(1, 2), (2_048, 2_048), (2_049, 46), (8_600, 93), (17_000_000, 258)])
+def test_exchanges_are_as_few_and_then_as_narrow_as_they_can_be(shards, fan_in):
+    assert Routes.among(shards, 2_048) == Routes(shards, fan_in, fan_in)
+
+
 def test_rows_equal_in_id_and_text_are_spread_over_the_shards(spark, set_limit):
     set_limit(SHARD_BYTES, 20_000)
     text = prose(random.Random(2), 60)
