@@ -5,12 +5,15 @@ one bit. They therefore agree on that segment once the right bit is made a wildc
 indexed under its 64 one-wildcard variants; an equality join finds the candidates to compare in full.
 
 Copies share a fingerprint and are indexed once. A crowded variant is joined tile by tile, so no task has
-an unbounded group, and its close pairs become spanning stars before they are rows.
+an unbounded group, and its close pairs become spanning stars before they are rows. Among billions of
+fingerprints every variant is crowded by chance. Tiles then grow to hold those, and are sorted on further
+bits instead of being compared pair by pair.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import combinations, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from cohortwise.llm.texts import Texts, offsets, portions, ranges
 from cohortwise.operators.groups import lookup
 from cohortwise.workspace import map_partitions, materialize
 
-# Fingerprints of one variant that are gathered into one row, on average.
+# Fingerprints of one variant that are gathered into one row, on average, unless more share it by chance.
 TILE_ROWS = Limit("spark.cohortwise.llm.tileRows", 256)
 
 SEED = 42
@@ -34,6 +37,9 @@ SEED = 42
 _FEW = 8
 _FINGERPRINTS_PER_TASK = 20_000
 _PAIRS_AT_ONCE = 2**17
+_LARGEST_TILE = 2**16
+# A tile is sorted only if that can save this many comparisons for each fingerprint in each sort.
+_SORT_COST = 32
 _BUCKET = ["wildcard", "variant"]
 
 
@@ -87,14 +93,16 @@ def _leaders(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
 
 def close_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect the same distinct fingerprints as all pairs within ``max_distance`` would."""
-    variants = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in _variant_masks(max_distance)))
-    spark = distinct.sparkSession
+    spark, masks, size = distinct.sparkSession, _variant_masks(max_distance), distinct.count()
+    variants = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks.view(np.int64).tolist()))
+    by_chance = size >> int(np.bitwise_count(masks).min())
+    tile_rows = max(TILE_ROWS.get(spark), min(2 * by_chance, _LARGEST_TILE))
     # The index has 64 rows for each fingerprint, so its tasks must each take far fewer than their bytes suggest.
-    tasks = max(spark.sparkContext.defaultParallelism, distinct.count() // _FINGERPRINTS_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, size // _FINGERPRINTS_PER_TASK)
     index = distinct.select("fingerprint").repartition(tasks, "fingerprint")
     index = index.select("fingerprint", F.posexplode(variants).alias(*_BUCKET))
     crowded = index.groupBy(_BUCKET).count().where(F.col("count") > _FEW)
-    crowded = materialize(crowded.select(*_BUCKET, F.ceil(F.col("count") / TILE_ROWS.get(spark)).alias("tiles")))
+    crowded = materialize(crowded.select(*_BUCKET, F.ceil(F.col("count") / tile_rows).alias("tiles")))
 
     sparse = lookup(index, crowded, _BUCKET, "fingerprint", "left_anti")
     pairs = sparse.toDF("node", *_BUCKET).hint("merge").join(sparse.toDF("parent", *_BUCKET), _BUCKET)
@@ -120,32 +128,85 @@ def _crowded_links(index: DataFrame, max_distance: int) -> DataFrame:
     return map_partitions(candidates, lambda batches: _verify(batches, max_distance), "node long, parent long")
 
 
-def _variant_masks(max_distance: int) -> list[int]:
+def _variant_masks(max_distance: int) -> np.ndarray:
     """For each bit, the other bits of its segment."""
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits.")
     segments = max_distance // 2 + 1
     cuts = pairwise(64 * number // segments for number in range(segments + 1))
     masks = [(1 << high) - (1 << low) - (1 << bit) for low, high in cuts for bit in range(low, high)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    return np.array(masks, np.uint64)
 
 
-def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare each row's ``members`` with its ``others``, or with each other if it has none."""
-    for batch in batches:
-        members, others = (batch[name].flatten().to_numpy() for name in ("members", "others"))
-        sizes, other_sizes = (batch[name].value_lengths().fill_null(0).to_numpy() for name in ("members", "others"))
-        row, pool = np.repeat(np.arange(len(batch)), sizes), np.concatenate([members, others])
-        alone, other_bounds = other_sizes[row] == 0, len(members) + offsets(other_sizes)
-        firsts = np.where(alone, np.arange(len(members)) + 1, other_bounds[row])
-        partners = np.where(alone, offsets(sizes)[row + 1], other_bounds[row + 1]) - firsts
-        stars = []
+def _block_masks(max_distance: int) -> np.ndarray:
+    """Every two of d + 2 blocks of bits. Fingerprints within distance d agree under one of these masks.
+
+    The blocks are interleaved, so each has its share of the bits that a variant leaves open.
+    """
+    count = max_distance + 2
+    blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
+    return np.array([one | other for one, other in combinations(blocks, 2)], np.uint64).view(np.int64)
+
+
+class _Candidates(NamedTuple):
+    """Fingerprint i of the ``pool`` meets the ``partners[i]`` that follow each other from ``firsts[i]``."""
+
+    pool: np.ndarray
+    firsts: np.ndarray
+    partners: np.ndarray
+
+    @classmethod
+    def equal_under(cls, mask: np.int64, fingerprints: np.ndarray) -> "_Candidates":
+        pool = fingerprints[np.argsort(fingerprints & mask)]
+        keys, firsts = pool & mask, np.arange(len(pool)) + 1
+        return cls(pool, firsts, np.searchsorted(keys, keys, side="right") - firsts)
+
+    def within(self, max_distance: int) -> Iterator[np.ndarray]:
+        """The close pairs, a portion at a time."""
+        pool, firsts, partners = self
         for part in portions(partners, _PAIRS_AT_ONCE):
-            left, right = np.repeat(members[part], partners[part]), pool[ranges(firsts[part], partners[part])]
+            left, right = np.repeat(pool[part], partners[part]), pool[ranges(firsts[part], partners[part])]
             close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-            stars.append(spanning_stars(left[close], right[close]))
+            yield np.stack([left[close], right[close]])
+
+
+def _candidates(tiles: pa.RecordBatch, masks: np.ndarray) -> Iterator[_Candidates]:
+    """Each row's ``members`` meet its ``others``, or each other if it has none.
+
+    In a large row only those meet that are equal under one of the ``masks``, if that makes fewer pairs.
+    """
+    members, others = (tiles[name].flatten().to_numpy() for name in ("members", "others"))
+    sizes, other_sizes = (tiles[name].value_lengths().fill_null(0).to_numpy() for name in ("members", "others"))
+    row, pool = np.repeat(np.arange(len(tiles)), sizes), np.concatenate([members, others])
+    alone, bounds, other_bounds = other_sizes[row] == 0, offsets(sizes), len(members) + offsets(other_sizes)
+    firsts = np.where(alone, np.arange(len(members)) + 1, other_bounds[row])
+    partners = np.where(alone, bounds[row + 1], other_bounds[row + 1]) - firsts
+    pairs = np.diff(offsets(partners)[bounds])
+    for large in np.flatnonzero(pairs // (_SORT_COST * len(masks)) > sizes + other_sizes):
+        own, other = (slice(*each[large : large + 2]) for each in (bounds, other_bounds))
+        narrowed = [_Candidates.equal_under(mask, np.append(pool[own], pool[other])) for mask in masks]
+        if sum(each.partners.sum() for each in narrowed) < pairs[large]:
+            partners[own] = 0
+            yield from narrowed
+    yield _Candidates(pool, firsts, partners)
+
+
+def _stars(pairs: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``spanning_stars`` of any number of pairs, in memory that follows the number of their ends."""
+    held, waiting = [np.empty((2, 0), np.int64)], 0
+    for portion in pairs:
+        held.append(portion)
+        if (waiting := waiting + portion.size) > max(_PAIRS_AT_ONCE, held[0].size):
+            held, waiting = [np.stack(spanning_stars(*np.hstack(held)))], 0
+    return spanning_stars(*np.hstack(held))
+
+
+def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    masks = _block_masks(max_distance)
+    for tiles in batches:
+        links = _stars(pairs for candidates in _candidates(tiles, masks) for pairs in candidates.within(max_distance))
         release_memory()
-        yield pa.record_batch(list(spanning_stars(*np.hstack(stars))), names=["node", "parent"])
+        yield pa.record_batch(list(links), names=["node", "parent"])
 
 
 def _fingerprints(shingle: int, texts: Texts) -> Columns:

@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cohortwise.llm.components import component_roots
+from cohortwise.llm import simhash
+from cohortwise.llm.components import component_roots, spanning_stars
 from cohortwise.llm.simhash import (
     TILE_ROWS,
     close_links,
@@ -43,7 +45,7 @@ def test_a_tied_bit_is_zero(spark):
     assert with_fingerprints(table(spark, [(1, text)])).first().fingerprint % 2**64 == halves[0] & halves[1]
 
 
-@pytest.mark.parametrize(("distance", "tile_rows"), [(4, 256), (4, 3), (1, 3), (7, 256)])
+@pytest.mark.parametrize(("distance", "tile_rows"), [(4, 256), (4, 3), (1, 3), (7, 256), (18, 3)])
 def test_links_connect_all_close_fingerprints_and_no_others(spark, set_limit, distance, tile_rows):
     set_limit(TILE_ROWS, tile_rows)
     rng = random.Random(distance)
@@ -64,6 +66,34 @@ def test_a_crowd_of_close_fingerprints_gives_no_row_per_pair(spark):
     assert close_links(table(spark, crowd, "fingerprint long"), 4).count() < 10 * len(crowd)
 
 
+def tile_rows(*rows: tuple[np.ndarray, np.ndarray | None]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(side, pa.list_(pa.int64())) for side in zip(*rows)], names=["members", "others"])
+
+
+def sharing_a_variant(rng: np.random.Generator, count: int, open_bits: int = 43) -> np.ndarray:
+    return rng.integers(2**open_bits, size=count) << 64 - open_bits
+
+
+@pytest.mark.parametrize(("distance", "open_bits"), [(4, 43), (1, 43), (6, 43), (4, 14)])
+def test_large_tiles_lose_no_close_pair(distance, open_bits):
+    rng = np.random.default_rng(distance)
+    members = sharing_a_variant(rng, 2_500, open_bits)
+    flips = [(1 << 63 - rng.choice(open_bits, distance + place % 2, replace=False)).sum() for place in range(2_500)]
+    others = members ^ flips
+    both = np.append(members, others)
+    close = [np.flatnonzero(np.bitwise_count((both ^ value).view(np.uint64)) <= distance) for value in both]
+    expected = spanning_stars(np.repeat(both, list(map(len, close))), both[np.concatenate(close)])
+    for rows in ([(both[:9], None), (both, None)], [(members, None), (members, others), (others, None)]):
+        (links,) = simhash._verify([tile_rows(*rows)], distance)
+        assert np.array_equal([links["node"], links["parent"]], expected)
+
+
+def test_few_of_those_that_share_a_variant_by_chance_are_compared():
+    crowd = sharing_a_variant(np.random.default_rng(0), 50_000)
+    candidates = simhash._candidates(tile_rows((crowd, None)), simhash._block_masks(4))
+    assert sum(each.partners.sum() for each in candidates) < 25 * len(crowd)
+
+
 def test_a_long_chain_in_random_order_is_one_component(spark):
     nodes = random.Random(1).sample(range(-100, 100), 200)
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])] + [(501, 500)]
