@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortwise.llm import jobs, jobs_sql
+from cohortwise.llm.shards import SHARD_BYTES
 from tests.llm import brute_force
 from tests.llm.corpus import RESULT_NAMES, WORKING_NAMES, bag, junk, overlapping, prose, table
 
@@ -152,3 +153,34 @@ def test_a_document_that_loses_every_word_goes(spark, odd_corpus):
     docs = table(spark, [(1, passage), (2, passage), (3, "Two words!"), (4, "")])
     assert {row.doc_id for row in corpus_pipeline.cut_repeated_passages(spark, docs, odd_corpus).collect()} == {1, 3, 4}
     assert corpus_pipeline.cut_benchmark_passages(spark, docs.offset(2), odd_corpus).collect() == [(4, "")]
+
+
+def test_the_benchmark_stage_does_not_shuffle_the_texts(spark, sample_dir):
+    kept = corpus_pipeline.cut_benchmark_passages(spark, jobs.read_documents(spark, sample_dir), sample_dir)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def lose_executor_data(spark) -> int:
+    """Forget all cached blocks and every other shuffle file, as the loss of executors would. Counts the files."""
+    context = spark.sparkContext._jsc
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    tracker, lost = context.sc().env().mapOutputTracker(), 0
+    shuffles = tracker.shuffleStatuses().valuesIterator()
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        for task, output in list(enumerate(shuffle.mapStatuses()))[::2]:
+            if output is not None:
+                shuffle.removeMapOutput(task, output.location())
+                lost += 1
+    tracker.incrementEpoch()
+    return lost
+
+
+@pytest.mark.parametrize("job", [jobs.repeated_bytes, jobs.repeated_passages, jobs.simhash_groups, jobs.packed_pieces])
+def test_work_that_is_lost_and_redone_fits_the_work_that_was_not(spark, odd_corpus, set_limit, job):
+    set_limit(SHARD_BYTES, 5_000)
+    result = job(spark, odd_corpus)
+    before = bag(result.collect())
+    assert lose_executor_data(spark) > 0
+    assert bag(result.collect()) == before
