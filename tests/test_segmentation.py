@@ -23,7 +23,7 @@ from cohortwise.plans.rosters_sql import WITH_TYPES
 from cohortwise.sources.tables import read_table
 from cohortwise.workspace import local_table
 from tests import brute_force
-from tests.odd_tables import STUDENTS, student
+from tests.odd_tables import PROTOTYPES, STUDENTS, student
 from tests.support import assert_same_rows, read_rows, run_sql, sql_of, table, write_tables
 
 
@@ -207,6 +207,15 @@ def test_refinement_resumes_and_matches_plain_iteration(spark, odd_dir, tmp_path
     assert list(refined["squared_distance"]) == pytest.approx(distances.min(axis=1))
 
 
+def test_resumed_centres_go_by_the_current_prototype_ids(spark, tmp_path):
+    students = table(STUDENTS, [student(1, g1=2), student(2, g1=18)])
+    for first in (10, 20):
+        sketches = table(PROTOTYPES, [{"prototype_id": first, "g1": 4}, {"prototype_id": first + 1, "g1": 15}])
+        data_dir = write_tables(tmp_path / str(first), students=students, prototypes=sketches)
+        refined = by_id(segmentation.kmeans_refine(spark, data_dir, str(tmp_path / "out")))
+        assert list(refined["cluster"]) == [first, first + 1]
+
+
 def test_saved_model_places_the_intake(spark, odd_dir):
     placed = by_id(segmentation.segment_new_students(spark, odd_dir))
     cohort, intake = (placed[placed["origin"] == origin] for origin in ("students", "new_students"))
