@@ -1,7 +1,7 @@
 """How block-wise NumPy code is applied to a column of texts, and how models reach it."""
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 from typing import Any
 
@@ -39,10 +39,9 @@ def per_text(kernel: Callable[..., Columns], fields: str, block_bytes: int = BLO
     schema = to_arrow_schema(struct)
 
     def apply(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
         tables = [
             as_table(kernel(Texts.of(texts[rows]), *(other[rows] for other in others)), schema)
-            for rows in portions(sizes + ROW_BYTES, block_bytes)
+            for rows in _block_rows(texts, block_bytes)
         ]
         release_memory()
         return pa.concat_tables(tables).to_struct_array().combine_chunks()
@@ -51,6 +50,17 @@ def per_text(kernel: Callable[..., Columns], fields: str, block_bytes: int = BLO
     return F.arrow_udf(apply, struct).asNondeterministic()(text_bytes(), *more)
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's rows in blocks of about ``block_bytes`` of ``text``."""
+    for batch in batches:
+        yield from (batch[rows] for rows in _block_rows(batch["text"], block_bytes))
+        release_memory()
+
+
+def _block_rows(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, block_bytes)
+
+
 def release_memory() -> None:
     """Return freed memory to the system. Workers are reused, and would each keep their greatest need for good."""
     pa.default_memory_pool().release_unused()

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 import xxhash
 
 SPANS = "array<struct<start: long, end: long>>"
+# Bytes of text that are expanded into words at once. The working arrays take about thirty times as much.
+STRETCH_BYTES = 2**20
 
 
 def byte_class(members: bytes) -> bytes:
@@ -160,6 +162,50 @@ class Texts:
         starts, ends = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
         return Words(self, starts, ends, np.searchsorted(starts, self.bounds))
 
+    def stretches(self, members: bytes = NON_SPACE, overlap: int = 0, scale: float = 1) -> Iterator["Stretch"]:
+        """All the texts, about ``scale`` times ``STRETCH_BYTES`` at a time. A longer text is cut between words.
+
+        After a cut the last ``overlap`` words are repeated, so every run of one word more than that lies
+        in exactly one stretch, and no part of a cut text is shorter than such a run.
+        """
+        size = max(int(scale * STRETCH_BYTES), 1)
+        for rows in portions(self.lengths, size):
+            bounds = self.bounds[rows.start : rows.stop + 1]
+            if bounds[-1] - bounds[-2] <= size:
+                yield self._stretch(rows.start, bounds)
+                continue
+            if len(bounds) > 2:
+                yield self._stretch(rows.start, bounds[:-1])
+            yield from self._cut(rows.stop - 1, members, overlap, size)
+
+    def _cut(self, row: int, members: bytes, overlap: int, size: int) -> Iterator["Stretch"]:
+        (start, end), reach, repeated = self.bounds[row : row + 2], size, 0
+        while start + reach < end:
+            # The last of these words may go on beyond the reach, so the cut falls before it.
+            starts = start + self._stretch(row, np.array([start, start + reach])).texts.words(members).starts
+            if len(starts) < overlap + 2:
+                reach *= 2
+                continue
+            yield self._stretch(row, np.array([start, starts[-1]]), repeated)
+            start, reach, repeated = starts[-1 - overlap], size, overlap
+        yield self._stretch(row, np.array([start, end]), repeated)
+
+    def _stretch(self, first: int, bounds: np.ndarray, repeated: int = 0) -> "Stretch":
+        texts = Texts(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
+        return Stretch(texts, slice(first, first + len(texts)), int(bounds[0]), repeated)
+
+
+class Stretch(NamedTuple):
+    """Some whole ``rows`` of a block, or a part of one, from the block's byte ``start`` on.
+
+    Its first ``repeated`` words are also the last of the stretch before it.
+    """
+
+    texts: Texts
+    rows: slice
+    start: int
+    repeated: int
+
 
 @dataclass(frozen=True)
 class Words:

@@ -1,7 +1,8 @@
 """What the corpus operators compute, one document at a time and without any index."""
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import xxhash
 
@@ -74,3 +75,74 @@ def hamming_groups(fingerprints: set[int], distance: int) -> list[set[int]]:
         near = [group for group in groups if any((value ^ other).bit_count() <= distance for other in group)]
         groups = [group for group in groups if group not in near] + [{value}.union(*near)]
     return groups
+
+
+def bm25_ranking(docs: Documents, items: Documents, top: int, k1_tenths: int = 8, b_percent: int = 90) -> list[tuple]:
+    """Rows of (item_id, rank, doc_id, score)."""
+    counted = [(doc_id, Counter(words)) for doc_id, text in docs if (words := benchmark_words(text))]
+    holders = Counter(term for _, counts in counted for term in counts)
+    length, ranking = sum(counts.total() for _, counts in counted), []
+    for item_id, item in set(items):
+        scored = []
+        for doc_id, counts in counted:
+            factor = 100 - b_percent + b_percent * counts.total() * len(counted) // length
+            score = sum(
+                math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[term] + 1)))
+                * (10**9 * counts[term] // (1000 * counts[term] + k1_tenths * factor))
+                for term in counts.keys() & benchmark_words(item)
+            )
+            scored += [(doc_id, score)] * (score > 0)
+        scored.sort(key=lambda entry: (-entry[1], entry[0] is None, entry[0] or 0))
+        ranking += [(item_id, rank, *entry) for rank, entry in enumerate(scored[:top], start=1)]
+    return ranking
+
+
+def phrase_counts(docs: list[tuple[str | None, str | None]], longest: int) -> dict[str, Counter]:
+    """From rows of (lang, text), each language's count of every tuple of words. That of () is all its words."""
+    counts = defaultdict(Counter)
+    for lang, text in docs:
+        own = counts["und" if lang is None else lang]
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower_ascii(text)):
+            words = tuple(re.findall(r"[^ \t]+", piece))
+            own[()] += len(words)
+            for size in range(1, longest + 1):
+                own.update(words[start : start + size] for start in range(len(words) - size + 1))
+    return counts
+
+
+def collocations(docs: list[tuple], min_count: int, longest: int, top: int, covered_percent: int) -> list[tuple]:
+    """Rows of (lang, rank, phrase, a, l, r, n, score)."""
+    rows = []
+    for lang, counts in phrase_counts(docs, longest).items():
+        candidates = {" ".join(words): a for words, a in counts.items() if len(words) > 1 and a >= min_count}
+        scored = []
+        for phrase, a in candidates.items():
+            holding = (count for other, count in candidates.items() if other != phrase and f" {phrase} " in f" {other} ")
+            if not any(100 * count >= covered_percent * a for count in holding):
+                words = tuple(phrase.split(" "))
+                parts = [(counts[words[:cut]], counts[words[cut:]]) for cut in range(1, len(words))]
+                scores = [1000 * a * counts[()] // (left * right) for left, right in parts]
+                scored.append((phrase, a, *parts[scores.index(min(scores))], counts[()], min(scores)))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        rows += [(lang, rank, *row) for rank, row in enumerate(scored[:top], start=1)]
+    return rows
+
+
+def without_common_lines(docs: Documents, batches: list[Documents], min_length: int, min_documents: int) -> list[tuple]:
+    """Rows of (doc_id, n_lines, dropped_lines, kept_text), by the lines that the ``batches`` hold."""
+
+    def keys_of(text: str | None) -> list[str]:
+        return [line.strip(" \t\n\v\f\r") for line in lower_ascii(text).split("\n")]
+
+    holders, keepers, rows = defaultdict(set), {}, []
+    for batch in batches:
+        for doc_id, text in sorted(batch, key=lambda row: math.inf if row[0] is None else -row[0]):
+            for key in keys_of(text):
+                holders[key].add(doc_id)
+                keepers.setdefault(key, doc_id)
+    for doc_id, text in docs:
+        keys = keys_of(text)
+        gone = [len(key) >= min_length and len(holders[key]) >= min_documents and keepers[key] != doc_id for key in keys]
+        kept = text and "\n".join(line for line, is_gone in zip(text.split("\n"), gone) if not is_gone)
+        rows.append((doc_id, len(keys), [number for number, is_gone in enumerate(gone) if is_gone], kept))
+    return rows

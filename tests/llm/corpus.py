@@ -13,7 +13,7 @@ _SYLLABLES = ["ka", "lo", "mi", "ren", "sto", "vé", "nu", "tha", "ßo", "pel",
 _FUNCTION_WORDS = ["the", "of", "and", "to", "a", "in", "is"]
 
 # Names for extra columns, which the operators use for their own purposes or for their results.
-WORKING_NAMES = ["fields", "findings", "address", "column_0", "identity", "row", "label", "bin", "count", "odd.`name"]
+WORKING_NAMES = "fields findings address column_0 identity row label bin count lines dropped salt odd.`name".split()
 RESULT_NAMES = ["n_words", "SPANS", "Score", "kept", "kept_text", "n_tokens", "fingerprint", "length", "offset"]
 
 ODD_TEXTS = [
