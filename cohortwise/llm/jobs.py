@@ -1,6 +1,6 @@
-"""Audits of a corpus: each applies one operator to all of ``documents`` and reports on every row.
+"""Audits of a corpus: each applies one operator to all of ``documents`` and gives its whole result.
 
-Each is a function of a session and a folder that holds ``documents`` (doc_id, text) and, where needed,
+Each is a function of a session and a folder that holds ``documents`` (doc_id, text, lang) and, where needed,
 ``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id, text). Where an operator gives texts or
 token ids, its audit gives their digests, so that two runs can be compared without storing a corpus.
 """
@@ -8,8 +8,11 @@ token ids, its audit gives their digests, so that two runs can be compared witho
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.llm.collocations import mine_collocations
 from cohortwise.llm.decontamination import decontaminate
 from cohortwise.llm.learning import binary_labels, in_fold
+from cohortwise.llm.lexical_search import rank_documents
+from cohortwise.llm.line_dedup import remove_common_lines
 from cohortwise.llm.packing import cut_pieces, place_pieces
 from cohortwise.llm.quality_ranker import rank_by_labels
 from cohortwise.llm.quality_rules import fit_label_model, judge_quality
@@ -108,5 +111,22 @@ def packed_pieces(
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def best_matches(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, and list the best, which may be reworded leaks."""
+    return rank_documents(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), top)
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str, min_count: int = 100, top: int = 2000) -> DataFrame:
+    """List each language's frequent phrases whose words cling together most, such as names and boilerplate."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), min_count, top=top)
+
+
+def common_lines(spark: SparkSession, data_dir: str, min_length: int = 40, min_documents: int = 5) -> DataFrame:
+    """Count each document's lines that many documents share and another keeps, and digest those that remain."""
+    cut = remove_common_lines(read_documents(spark, data_dir), min_length, min_documents)
+    digest = _sha256(F.coalesce("kept_text", F.lit(""))).alias("kept_sha256")
+    return cut.select("doc_id", "n_lines", F.size("dropped_lines").cast("long").alias("n_dropped"), digest)
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)

@@ -51,8 +51,7 @@ def tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
-@pytest.mark.parametrize("job", [jobs.benchmark_overlap, jobs.repeated_passages])
-def test_audits_match_their_sql(spark, data_dir, job):
+def assert_matches_sql(spark, data_dir, job) -> None:
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
@@ -60,6 +59,15 @@ def test_audits_match_their_sql(spark, data_dir, job):
         assert found.columns == expected.columns and bag(found.collect()) == bag(expected.fetchall())
 
 
+@pytest.mark.parametrize("job", [jobs.benchmark_overlap, jobs.repeated_passages, jobs.best_matches, jobs.common_lines])
+def test_audits_match_their_sql(spark, data_dir, job):
+    assert_matches_sql(spark, data_dir, job)
+
+
+def test_collocations_match_their_sql(spark, sample_dir):
+    assert_matches_sql(spark, os.path.join(os.path.dirname(sample_dir), "sf0.01"), jobs.strongest_collocations)
+
+
 def test_the_byte_audit_digests_what_is_left(spark, data_dir):
     encoded, expected = [(doc_id, (text or "").encode()) for doc_id, text in documents_of(data_dir)], []
     for (doc_id, data), gone in zip(encoded, brute_force.repeated_places(encoded, 50)):
@@ -177,7 +185,9 @@ def lose_executor_data(spark) -> int:
     return lost
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_bytes, jobs.repeated_passages, jobs.simhash_groups, jobs.packed_pieces])
+@pytest.mark.parametrize(
+    "job", [jobs.repeated_bytes, jobs.repeated_passages, jobs.simhash_groups, jobs.packed_pieces, jobs.best_matches]
+)
 def test_work_that_is_lost_and_redone_fits_the_work_that_was_not(spark, odd_corpus, set_limit, job):
     set_limit(SHARD_BYTES, 5_000)
     result = job(spark, odd_corpus)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.sql import identifier
 from cohortwise.llm.decontamination import decontaminate
+from cohortwise.llm.line_dedup import remove_common_lines
 from cohortwise.llm.packing import cut_pieces, place_pieces
 from cohortwise.llm.quality_ranker import rank_by_labels
 from cohortwise.llm.quality_rules import fit_label_model, judge_quality
@@ -32,6 +33,7 @@ OPERATORS = {
     "passages": remove_repeated_passages,
     "tokens": lambda docs: count_tokens(docs, "word_bpe_49k.json"),
     "packing": lambda docs: place_pieces(cut_pieces(docs, "byte_bpe_50k.json")),
+    "lines": lambda docs: remove_common_lines(docs, min_documents=2, batches=1),
 }
 
 
