@@ -137,7 +137,7 @@ def classify_quality(measured: DataFrame, ranker: Ranker, reject_share: float) -
     The quantile is taken over all rows. Documents that tie there, to within 1/64 in merit, are kept.
     Null and empty texts are scored like any others, by features of 0.
 
-    Ids play no part, and repeated rows score alike. Texts of any length are read whole, and an empty table
+    Ids play no part, and repeated rows score alike. Long texts are measured whole, and an empty table
     stays empty. Other columns are carried along, unless a result of the same name replaces them.
     """
     counts = sorted(measured.groupBy(_bin(ranker)).count().collect()) or [(0, 0)]

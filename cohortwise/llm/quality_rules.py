@@ -112,7 +112,7 @@ def judge_quality(
     than ``max_repeat_percent`` of them in repeated phrases. Any other is kept if its quality is at least
     ``threshold``. Ids play no part, and equal texts get equal results.
 
-    Texts of any length are read whole, and an empty table stays empty. Other columns are carried along,
+    Long texts are measured whole, and an empty table stays empty. Other columns are carried along,
     unless a result of the same name replaces them.
     """
     log_odds, for_good, against = model.evidence()

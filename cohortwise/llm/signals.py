@@ -1,13 +1,15 @@
 """Counts that describe how a text is written. Quality rules and the quality ranker read them."""
 
 import string
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortwise.llm.tasks import Columns, per_text, with_fields
-from cohortwise.llm.texts import Texts, Words, byte_class
+from cohortwise.llm.texts import Texts, Words, byte_class, offsets, part_of, run_starts
 
 SIGNALS = {
     "n_words": "runs of characters other than ASCII white space",
@@ -33,66 +35,106 @@ _SYMBOL = byte_class(b"#*$%&|<>")
 _CAPITAL = byte_class(string.ascii_uppercase.encode())
 _EXCLAMATION = byte_class(b"!?")
 _WITHIN_LINE = byte_class(bytes(set(range(256)) - set(b"\n")))
+# Three-word windows that are compared at once. Those of a longer text take turns by their words.
+_WINDOWS_AT_ONCE = 2**20
 
 
 def with_signals(docs: DataFrame) -> DataFrame:
-    """Add a long column for each of ``SIGNALS``. All are exact, and 0 for a null or empty text."""
+    """Add a long column for each of ``SIGNALS``. All are exact, and 0 for a null or empty text.
+
+    A long text is read a stretch at a time. Only its vocabulary and four bytes for each word are kept for the
+    counts that compare all its words.
+    """
     return with_fields(docs, per_text(measure, ", ".join(f"{name} long" for name in SIGNALS)))
 
 
 def measure(texts: Texts) -> Columns:
-    words = texts.words()
+    signals, vocabularies, ids, lines = {name: np.zeros(len(texts), np.int64) for name in SIGNALS}, [], [], []
+    for stretch in texts.stretches():
+        words = stretch.texts.words()
+        for name, counts in _word_counts(words).items():
+            signals[name][stretch.rows] += counts
+        vocabularies.append(words.vocabulary)
+        ids.append(words.ids)
+        lines.append(_line_marks(words, stretch.start))
+    bounds = offsets(signals["n_words"])
+    return signals | _repeat_counts(_shared_ids(vocabularies, ids), bounds) | _line_counts(texts, np.concatenate(lines))
+
 
-    def tally(marked: np.ndarray) -> np.ndarray:
-        return np.diff(np.searchsorted(np.flatnonzero(marked), words.bounds))
+def _tally(marked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(np.searchsorted(np.flatnonzero(marked), bounds))
 
-    lengths = words.ends - words.starts
-    last_bytes = texts.data[words.ends - 1]
+
+def _word_counts(words: Words) -> Columns:
+    """The signals that add up over the stretches of a text."""
+    texts, lengths, last_bytes = words.texts, words.ends - words.starts, words.texts.data[words.ends - 1]
     plain = _LETTER[texts.data[words.starts]] & _LETTER[last_bytes]
-    own_ids = _pair_ids(words.owners, words.ids)
-    word_bytes = np.bincount(words.owners, lengths, len(texts)).astype(np.int64)
     return {
         "n_words": words.counts,
-        "word_chars": word_bytes - texts.count(_CONTINUATION),
+        "word_chars": np.diff(offsets(lengths)[words.bounds]) - texts.count(_CONTINUATION),
         "n_symbols": texts.count(_SYMBOL),
-        "n_repeat_words": tally(_in_repeated_triples(own_ids, words.owners)),
         "n_capitals": texts.count(_CAPITAL),
         "n_exclamations": texts.count(_EXCLAMATION),
-        "n_distinct_words": tally(_first_sightings(own_ids)),
-        "n_stutters": tally(own_ids[1:] == own_ids[:-1]),
-        "n_plain_words": tally(plain),
-        "n_short_words": tally(plain & (lengths <= 3)),
-        "n_sentence_ends": tally(last_bytes == ord(".")),
-        **_line_counts(words, _CLOSING[last_bytes]),
+        "n_plain_words": _tally(plain, words.bounds),
+        "n_short_words": _tally(plain & (lengths <= 3), words.bounds),
+        "n_sentence_ends": _tally(last_bytes == ord("."), words.bounds),
     }
 
 
+def _shared_ids(vocabularies: list[pa.Array], ids: Iterable[np.ndarray]) -> np.ndarray:
+    """The words of all stretches, numbered by one vocabulary."""
+    numbered = pa.chunked_array(map(pa.DictionaryArray.from_arrays, ids, vocabularies)).unify_dictionaries()
+    return np.concatenate([stretch.indices.to_numpy() for stretch in numbered.chunks])
+
+
 def _pair_ids(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Number the distinct pairs from 0, in the order in which they first occur."""
-    return pd.factorize(left * (int(right.max(initial=0)) + 1) + right)[0]
+    return pd.factorize(left.astype(np.int64) * (int(right.max(initial=0)) + 1) + right)[0]
 
 
 def _first_sightings(pair_ids: np.ndarray) -> np.ndarray:
-    return np.diff(np.maximum.accumulate(pair_ids), prepend=-1) > 0
+    return np.diff(np.maximum.accumulate(pair_ids), prepend=pair_ids.dtype.type(-1)) > 0
+
+
+def _repeat_counts(ids: np.ndarray, bounds: np.ndarray) -> Columns:
+    """From words that are numbered in the order in which they first occur."""
+    if len(bounds) > 2:
+        # No two texts may share a number.
+        ids = _pair_ids(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), ids)
+    turns, repeated = len(ids) // _WINDOWS_AT_ONCE + 1, np.zeros(len(ids), bool)
+    turn_of = (ids[:-2] ^ ids[1:-1] ^ ids[2:]) % turns
+    across_texts = (bounds[1:-1, None] - [1, 2]).ravel()
+    turn_of[across_texts[(across_texts >= 0) & (across_texts < len(turn_of))]] = -1
+    for turn in range(turns):
+        firsts = np.flatnonzero(turn_of == turn)
+        triples = _pair_ids(_pair_ids(ids[firsts], ids[1:][firsts]), ids[2:][firsts])
+        firsts = firsts[(np.bincount(triples) > 1)[triples]]
+        repeated[firsts] = repeated[1:][firsts] = repeated[2:][firsts] = True
+    return {
+        "n_repeat_words": _tally(repeated, bounds),
+        "n_distinct_words": _tally(_first_sightings(ids), bounds),
+        "n_stutters": _tally(ids[1:] == ids[:-1], bounds),
+    }
 
 
-def _in_repeated_triples(own_ids: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    firsts = np.flatnonzero(owners[:-2] == owners[2:])
-    triples = _pair_ids(_pair_ids(own_ids[firsts], own_ids[firsts + 1]), own_ids[firsts + 2])
-    repeated = firsts[np.bincount(triples)[triples] > 1]
-    marked = np.zeros(len(own_ids), bool)
-    marked[repeated[:, None] + np.arange(3)] = True
-    return marked
+def _line_marks(words: Words, start: int) -> np.ndarray:
+    """Where in the block the last word of each line of a stretch ends."""
+    last_words = np.unique(np.searchsorted(words.starts, words.texts.words(_WITHIN_LINE).ends) - 1)
+    return start + words.ends[last_words[last_words >= 0]] - 1
 
 
-def _line_counts(words: Words, closes_sentence: np.ndarray) -> Columns:
-    lines = words.texts.words(_WITHIN_LINE)
-    words_before_end = np.searchsorted(words.starts, lines.ends)
-    worded = words_before_end > np.searchsorted(words.starts, lines.starts)
-    owners = lines.owners[worded]
+def _line_counts(texts: Texts, marks: np.ndarray) -> Columns:
+    feeds = np.flatnonzero(texts.data == ord("\n"))
+    edges = np.sort(np.concatenate([texts.bounds, feeds, feeds + 1]))
+    lines = part_of(edges, marks)
+    # A line that runs through several stretches has a mark in each, of which the last counts.
+    is_last = np.roll(run_starts(lines), -1)
+    lines, marks = lines[is_last], marks[is_last]
+    spellings = Texts(texts.data, edges).to_arrow().dictionary_encode().indices.to_numpy()[lines]
+    owners = part_of(texts.bounds, marks)
     chosen = {
         "n_lines": owners,
-        "n_dup_lines": owners[~_first_sightings(_pair_ids(owners, lines.ids[worded]))],
-        "n_closed_lines": owners[closes_sentence[words_before_end[worded] - 1]],
+        "n_dup_lines": owners[~_first_sightings(_pair_ids(owners, spellings))],
+        "n_closed_lines": owners[_CLOSING[texts.data[marks]]],
     }
-    return {name: np.bincount(texts, minlength=len(words.texts)) for name, texts in chosen.items()}
+    return {name: np.bincount(rows, minlength=len(texts)) for name, rows in chosen.items()}

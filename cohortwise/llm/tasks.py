@@ -33,7 +33,8 @@ def as_table(columns: Columns, schema: pa.Schema) -> pa.Table:
 def per_text(kernel: Callable[..., Columns], fields: str, block_bytes: int = BLOCK_BYTES, *more: Column) -> Column:
     """A struct of ``fields`` for each ``text``. Only the texts and ``more`` columns leave the JVM.
 
-    ``kernel`` gets them as ``Texts`` and Arrow arrays, in blocks of about ``block_bytes``. No text is cut.
+    ``kernel`` gets them as ``Texts`` and Arrow arrays, in blocks of about ``block_bytes``. A longer text comes
+    whole, for the kernel to walk in ``stretches``.
     """
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
@@ -58,7 +59,13 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
 
 
 def _block_rows(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, block_bytes)
+    """A text that is longer than a block has one to itself."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES
+    for rows in portions(sizes, block_bytes):
+        if rows.start < (last := rows.stop - 1) and sizes[last] > block_bytes:
+            yield from (slice(rows.start, last), slice(last, rows.stop))
+        else:
+            yield rows
 
 
 def release_memory() -> None:
@@ -71,6 +78,11 @@ def text_bytes() -> Column:
     return F.col("text").cast("string").cast("binary")
 
 
+def row_identity() -> Column:
+    """A narrow key for joining findings back to rows. Only rows of the same id and text share it."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_bytes()).alias("digest"))
+
+
 def spare_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``frame`` has."""
     taken = {name.lower() for name in frame.columns}

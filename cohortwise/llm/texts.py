@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -90,9 +91,9 @@ class Spans:
         """How many positions of each part are in a span."""
         return np.diff(offsets(self.ends - self.starts)[np.searchsorted(self.starts, self.bounds)])
 
-    def to_arrow(self) -> pa.Array:
-        """The spans of each part, counted from its beginning, as a column of type ``SPANS``."""
-        origin = self.bounds[part_of(self.bounds, self.starts)]
+    def to_arrow(self, shifts: np.ndarray | int = 0) -> pa.Array:
+        """The spans of each part, counted from ``shifts`` at its beginning, as a column of type ``SPANS``."""
+        origin = (self.bounds[:-1] - shifts)[part_of(self.bounds, self.starts)]
         spans = pa.StructArray.from_arrays([self.starts - origin, self.ends - origin], ["start", "end"])
         return pa.ListArray.from_arrays(np.searchsorted(self.starts, self.bounds), spans)
 
@@ -162,13 +163,13 @@ class Texts:
         starts, ends = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
         return Words(self, starts, ends, np.searchsorted(starts, self.bounds))
 
-    def stretches(self, members: bytes = NON_SPACE, overlap: int = 0, scale: float = 1) -> Iterator["Stretch"]:
-        """All the texts, about ``scale`` times ``STRETCH_BYTES`` at a time. A longer text is cut between words.
+    def stretches(self, members: bytes = NON_SPACE, overlap: int = 0, size: int | None = None) -> Iterator["Stretch"]:
+        """All the texts, about ``size`` or else ``STRETCH_BYTES`` at a time. A longer text is cut between words.
 
         After a cut the last ``overlap`` words are repeated, so every run of one word more than that lies
         in exactly one stretch, and no part of a cut text is shorter than such a run.
         """
-        size = max(int(scale * STRETCH_BYTES), 1)
+        size = size or STRETCH_BYTES
         for rows in portions(self.lengths, size):
             bounds = self.bounds[rows.start : rows.stop + 1]
             if bounds[-1] - bounds[-2] <= size:
@@ -178,6 +179,33 @@ class Texts:
                 yield self._stretch(rows.start, bounds[:-1])
             yield from self._cut(rows.stop - 1, members, overlap, size)
 
+    def cover(self, members: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, Spans]:
+        """Merge byte ranges of whole words wherever no word lies between them.
+
+        Gives the number of each text's words, of those in a range, and the merged ranges.
+        """
+        rough = Spans.union(starts, ends, self.bounds)
+        edges, counts = np.column_stack([rough.starts, rough.ends]).ravel(), np.zeros(len(self), np.int64)
+        words_before = np.zeros(len(edges), np.int64)
+        for stretch in self.stretches(members):
+            words = stretch.texts.words(members)
+            own = slice(*np.searchsorted(edges, [stretch.start, stretch.start + len(stretch.texts.data) + 1]))
+            words_before[own] = counts.sum() + np.searchsorted(words.starts, edges[own] - stretch.start)
+            counts[stretch.rows] += words.counts
+        in_words = Spans(words_before[::2], words_before[1::2], offsets(counts))
+        opens = run_starts(part_of(self.bounds, rough.starts))
+        opens[1:] |= in_words.starts[1:] > in_words.ends[:-1]
+        return counts, in_words.covered(), Spans(rough.starts[opens], rough.ends[np.roll(opens, -1)], self.bounds)
+
+    def remainders(self, spans: Spans) -> pa.Array:
+        """What is left of each text without its ``spans``, as binary. It is null for a text that has none."""
+        lost = spans.covered()
+        whole = np.flatnonzero((lost == 0) & (self.lengths > 0))
+        starts, ends = np.append(spans.starts, self.bounds[whole]), np.append(spans.ends, self.bounds[whole + 1])
+        left = self.without(Spans.union(starts, ends, self.bounds))
+        buffers = np.packbits(lost > 0, bitorder="little"), left.bounds.astype(np.int32), left.data
+        return pa.Array.from_buffers(pa.binary(), len(self), list(map(pa.py_buffer, buffers)))
+
     def _cut(self, row: int, members: bytes, overlap: int, size: int) -> Iterator["Stretch"]:
         (start, end), reach, repeated = self.bounds[row : row + 2], size, 0
         while start + reach < end:
@@ -252,11 +280,19 @@ class Words:
         """The place of each word in another vocabulary, or -1."""
         return pc.index_in(self.spellings, vocabulary).fill_null(-1).to_numpy()
 
-    def hashes(self) -> np.ndarray:
+    def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word that depends on its spelling alone."""
-        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
+        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False), repeat(seed))
         return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.ids]
 
+    def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
+        """So many words from each of the ``firsts``, joined by single spaces."""
+        all_words = pa.LargeListArray.from_arrays([0, len(self)], self.spellings)
+        joined = pc.binary_join(all_words, pa.scalar(b" ", pa.large_binary()))[0].as_py()
+        places = offsets(self.ends - self.starts + 1)
+        extents = zip(places[firsts].tolist(), (places[firsts + lengths] - 1).tolist())
+        return (joined[start:end] for start, end in extents)
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the length of every window. A shorter text with words is one window."""
         counts = np.where(self.counts > 0, np.maximum(self.counts - size + 1, 1), 0)
