@@ -2,12 +2,13 @@
 
 The features are the hashed words, bigrams and skip-grams that a text holds. Each is scaled by how
 unevenly it occurs in the two classes (Wang and Manning, 2012), which lets a few telling words stand out
-from a long harmless text. The L1 term leaves few weights, and only those are broadcast for scoring.
+from a long harmless text. Every feature is trained in every epoch. The L1 term alone decides which of them
+get a weight, and only those few leave a task or are broadcast.
 """
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,27 +19,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm.learning import class_sizes, sample_each_class, sigmoid
-from cohortwise.llm.tasks import Columns, PerWorker, per_text, with_fields
+from cohortwise.llm.tasks import Columns, PerWorker, per_text, release_memory, with_fields
 from cohortwise.llm.texts import Texts, byte_class, run_starts, scramble
 from cohortwise.workspace import map_partitions, materialize
 
 # Words hash to the lower half of the features and pairs to the upper, so the many pairs cannot blur a word.
 FEATURE_BITS = 22
-_FIRST_PAIR = 2 ** (FEATURE_BITS - 1)
+_FIRST_PAIR, _BIAS = 2 ** (FEATURE_BITS - 1), 2**FEATURE_BITS
 # How far apart the words of a pair lie, and the multiplier that tells bigrams from skip-grams.
 _PAIRS = {1: 3, 2: 5, 3: 5}
 _PAIR_SCALE, _BIAS_SCALE = 0.3, 3.0
 # Sightings that every feature is taken to have had, in the classes' overall proportion.
 _PRIOR_SIGHTINGS = 4
-_WORD = byte_class((string.digits + string.ascii_lowercase).encode() + bytes(range(0x80, 0x100)))
+# Features are counted in so many ranges: in harmless examples, in toxic ones, and in how many shards.
+_RANGES, _TALLIES = 64, 3
+_COUNTS = "range int, counts binary"
+_WORD = byte_class((string.digits + string.ascii_letters).encode() + bytes(range(0x80, 0x100)))
 
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the fit. The first two bound the labelled sample and the size of the model."""
+    """Settings of the fit. The first bounds the labelled sample."""
 
     most_per_class: int = 8_000
-    most_features: int = 2**17
     shard_rows: int = 2_000
     epochs: int = 4
     alpha: float = 2.0
@@ -46,10 +49,13 @@ class Training:
     l1_per_epoch: float = 0.3
     l2: float = 0.0
 
-    def weights(self, z: np.ndarray, n: np.ndarray, epoch: int) -> np.ndarray:
-        """The closed-form minimiser, from the adjusted sums of gradients ``z`` and of their squares ``n``."""
-        excess = np.maximum(np.abs(z) - self.l1_per_epoch * epoch, 0)
-        return -np.copysign(excess, z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
+    def shrunk(self, z: np.ndarray) -> np.ndarray:
+        """What one epoch's L1 term leaves of the adjusted sums of gradients."""
+        return z - z.clip(-self.l1_per_epoch, self.l1_per_epoch)
+
+    def weights(self, shrunk: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """The closed-form minimiser. The sums of squared gradients ``n`` give each coordinate its own rate."""
+        return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
 
 @dataclass(frozen=True)
@@ -64,34 +70,34 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from ``binary_labels``, taking at most ``most_per_class`` documents of each by hash.
 
-    Copies of a text with the same label count once. In each epoch every shard of the sample continues
-    from the shared state, and each coordinate then moves by the mean of the shards that met it. Without
-    any labelled document every text scores 0.5.
+    Copies of a text with the same label count once. The shared state is a table of the coordinates that have
+    a weight. In each epoch every shard of the sample continues from it, and a coordinate's new state is the mean
+    over the shards that hold it. Without any labelled document every text scores 0.5.
     """
-    labels = materialize(labels)
+    spark, labels = docs.sparkSession, materialize(labels)
     sizes = class_sizes(labels)
+    taken = [min(size, training.most_per_class) for size in sizes]
     sample = F.broadcast(sample_each_class(labels, sizes, training.most_per_class))
     texts = docs.select("doc_id", "text").join(sample, "doc_id").select("label", "text").distinct()
     features = per_text(_feature_lists, "features array<int>")["features"].alias("features")
-    examples = materialize(texts.select(F.xxhash64("text", "label").alias("lot"), "label", features))
-    chosen, scales = _choose_features(examples, training.most_features)
-    shard = F.pmod("lot", F.lit(max(1, math.ceil(examples.count() / training.shard_rows))))
-    groups = examples.withColumn("shard", shard).groupBy("shard")
-    packed = "labels array<int>, coordinates array<array<int>>"
-    shards = materialize(groups.applyInArrow(lambda rows: _pack_shard(chosen, rows), packed))
-
-    state = np.zeros((2, len(scales)))
-    for epoch in range(1, training.epochs + 1):
-        shared = docs.sparkSession.sparkContext.broadcast((scales, state))
-        run = partial(_run_epoch, training, epoch, shared)
-        moves = map_partitions(shards, run, "coordinate long, z double, n double")
-        means = moves.groupBy("coordinate").avg("z", "n").toArrow()
-        state[:, means[0].to_numpy()] += [means[1].to_numpy(), means[2].to_numpy()]
-
-    weights = training.weights(*state, training.epochs) * scales
-    kept_negative, kept_positive = (min(1.0, training.most_per_class / max(size, 1)) for size in sizes)
-    used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(float(weights[-1] + math.log(kept_negative / kept_positive)), chosen[used], weights[used])
+    examples = texts.select(F.xxhash64("text", "label").alias("lot"), "label", features)
+    count = max(1, math.ceil(sum(taken) / training.shard_rows))
+    dealt = examples.withColumn("shard", F.pmod("lot", F.lit(count)).cast("int")).repartitionById(count, F.col("shard"))
+    shards = materialize(dealt.groupBy("shard").applyInArrow(_pack_shard, "labels array<int>, features array<array<int>>"))
+    counts = map_partitions(shards, _count_features, _COUNTS).groupBy("range").applyInArrow(_add_counts, _COUNTS)
+    scaling = PerWorker(spark, _Scaling, dict(counts.collect()))
+
+    state = pa.schema({"coordinate": pa.int64(), "z": pa.float64(), "n": pa.float64()}).empty_table()
+    for _ in range(training.epochs):
+        run = partial(_run_epoch, training, scaling, spark.sparkContext.broadcast(state))
+        ends = map_partitions(shards, run, "coordinate long, share_of_z double, n double")
+        state = ends.groupBy("coordinate").agg(F.sum("share_of_z"), F.avg("n")).toArrow().sort_by("coordinate")
+
+    coordinates, z, n = (column.to_numpy() for column in state.columns)
+    weights, is_feature = training.weights(z, n) * scaling.get().scales[coordinates], coordinates != _BIAS
+    kept_negative, kept_positive = (max(rows, 1) / max(size, 1) for rows, size in zip(taken, sizes))
+    bias = weights[~is_feature].sum() + math.log(kept_negative / kept_positive)
+    return ToxicityModel(float(bias), coordinates[is_feature], weights[is_feature])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -99,8 +105,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text scores by the bias alone. Ids play no part, and equal texts get equal scores.
 
-    Texts of any length are read whole, and an empty table stays empty. Other columns are carried along,
-    unless a result of the same name replaces them.
+    Long texts are read whole, a stretch at a time, and an empty table stays empty. Other columns are carried
+    along, unless a result of the same name replaces them.
     """
     weights = PerWorker(docs.sparkSession, _dense, (model.features, model.weights))
     return with_fields(docs, per_text(partial(_score, model.bias, weights), "score double, predicted int"))
@@ -119,65 +125,99 @@ def _hashed_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return owners, features.view(np.int64)
 
 
-def _once_per_text(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(owners << FEATURE_BITS | features)
-    return np.divmod(keys[run_starts(keys)], 2**FEATURE_BITS)
+def _distinct_features(texts: Texts, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text beside each of its features once, or beside only those that have ``weights``."""
+
+    def distinct(parts: list[np.ndarray]) -> np.ndarray:
+        keys = np.sort(np.concatenate(parts))
+        return keys[run_starts(keys)]
+
+    found = []
+    for stretch in texts.stretches(_WORD, overlap=max(_PAIRS)):
+        owners, features = _hashed_features(stretch.texts)
+        wanted = slice(None) if weights is None else np.flatnonzero(weights[features] != 0)
+        found.append(stretch.rows.start + owners[wanted] << FEATURE_BITS | features[wanted])
+        if sum(map(len, found[1:])) > 2**FEATURE_BITS:
+            found = [distinct(found)]
+    return np.divmod(distinct(found), 2**FEATURE_BITS)
 
 
 def _feature_lists(texts: Texts) -> Columns:
-    owners, features = _once_per_text(*_hashed_features(texts))
+    owners, features = _distinct_features(texts)
     return {"features": pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), features)}
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 2**FEATURE_BITS), np.int32)
-    for batch in batches:
-        for label, features in zip(batch["label"].to_pylist(), batch["features"]):
-            counts[label, features.values.to_numpy()] += 1
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch([seen.astype(np.int32), *counts[:, seen]], names=["feature", "negative", "positive"])
-
-
-def _choose_features(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features seen twice or more that lean most clearly to one class, and their scales, then the bias's."""
-    counts = map_partitions(examples, _count_features, "feature int, negative int, positive int").groupBy("feature")
-    sightings = F.size("features")
-    share = examples.agg(F.try_divide(F.sum(sightings * F.col("label")) + 1, F.sum(sightings) + 2)).first()[0] or 0.5
-    positive, negative = F.sum("positive"), F.sum("negative")
-    smoothed = (positive / share + _PRIOR_SIGHTINGS) / (negative / (1 - share) + _PRIOR_SIGHTINGS)
-    leaning = counts.agg(F.abs(F.ln(smoothed)).alias("ratio"), (positive + negative).alias("seen")).where("seen > 1")
-    best = leaning.orderBy(F.desc(F.expr("ratio * sqrt(seen)")), "feature").limit(most).toArrow()
-    chosen = best["feature"].to_numpy()
-    return chosen, np.append(best["ratio"].to_numpy() * np.where(chosen < _FIRST_PAIR, 1, _PAIR_SCALE), _BIAS_SCALE)
-
-
-def _pack_shard(chosen: np.ndarray, examples: pa.Table) -> pa.Table:
-    """One row with a shard's examples in training order, each as the coordinates of its chosen features and bias."""
-    coordinate_of = np.full(2**FEATURE_BITS, -1, np.int32)
-    coordinate_of[chosen] = np.arange(len(chosen))
+def _pack_shard(examples: pa.Table) -> pa.Table:
+    """One row with a shard's examples in training order."""
     examples = examples.sort_by("lot")
-    found = (coordinate_of[features.values.to_numpy()] for features in examples["features"])
-    coordinates = [np.append(each[each >= 0], np.int32(len(chosen))) for each in found]
-    columns = {"labels": [examples["label"].to_numpy()], "coordinates": [coordinates]}
-    return pa.table(columns)
+    columns = (examples[name].combine_chunks() for name in ("label", "features"))
+    return pa.table([pa.ListArray.from_arrays([0, len(each)], each) for each in columns], ["labels", "features"])
+
+
+def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[tuple[int, np.ndarray]]]:
+    """For each shard, the label and the features of each example."""
+    for labels, features in (shard for batch in batches for shard in zip(*batch.columns)):
+        yield zip(labels.as_py(), (example.values.to_numpy() for example in features.values))
+
+
+def _compressed(counts: np.ndarray) -> bytes:
+    return pa.compress(counts.tobytes(), "zstd", asbytes=True)
+
+
+def _expanded(counts: bytes) -> np.ndarray:
+    size = np.int32().nbytes * _TALLIES * 2**FEATURE_BITS // _RANGES
+    return np.frombuffer(pa.decompress(counts, size, "zstd"), np.int32).reshape(_TALLIES, -1)
+
+
+def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in _shards(batches):
+        counts = np.zeros((_TALLIES, 2**FEATURE_BITS), np.int32)
+        for label, features in shard:
+            counts[label, features] += 1
+        counts[-1] = counts.any(axis=0)
+        ranges = [_compressed(part) for part in np.split(counts, _RANGES, axis=1)]
+        yield pa.record_batch({"range": np.arange(_RANGES, dtype=np.int32), "counts": ranges})
+
+
+def _add_counts(parts: pa.Table) -> pa.Table:
+    return pa.table({"range": parts["range"][:1], "counts": [_compressed(sum(map(_expanded, parts[1].to_pylist())))]})
+
+
+class _Scaling:
+    """Each coordinate's value in an example that has it, and the number of shards that hold it."""
+
+    def __init__(self, counts: dict[int, bytes]):
+        self.scales, self.holders = np.zeros(_BIAS + 1, np.float32), np.zeros(_BIAS + 1, np.int32)
+        negative, positive, _ = sum((_expanded(part).sum(axis=1) for part in counts.values()), np.zeros(_TALLIES))
+        share = (positive + 1) / (negative + positive + 2)
+        for number, part in counts.items():
+            own = slice(number * _BIAS // _RANGES, (number + 1) * _BIAS // _RANGES)
+            negative, positive, self.holders[own] = _expanded(part)
+            ratio = (positive / share + _PRIOR_SIGHTINGS) / (negative / (1 - share) + _PRIOR_SIGHTINGS)
+            self.scales[own] = np.abs(np.log(ratio)) * (1 if own.start < _FIRST_PAIR else _PAIR_SCALE)
+        self.scales[_BIAS], self.holders[_BIAS] = _BIAS_SCALE, self.holders.max()
 
 
 def _run_epoch(
-    training: Training, epoch: int, shared: Broadcast, batches: Iterator[pa.RecordBatch]
+    training: Training, shared: PerWorker[_Scaling], state: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One pass of FTRL-proximal over each shard. Gives how the state of each coordinate it met has moved."""
-    scales, start = shared.value
-    for labels, examples in (shard for batch in batches for shard in zip(*batch.columns)):
-        z, n = state = start.copy()
-        for label, example in zip(labels.as_py(), examples.values):
-            active = example.values.to_numpy()
-            values, squares = scales[active], n[active]
-            weights = training.weights(z[active], squares, epoch)
+    """One pass of FTRL-proximal over each shard. Gives the state of the coordinates that it leaves a weight."""
+    coordinates, *start = (column.to_numpy() for column in state.value.columns)
+    for shard in _shards(batches):
+        scaling, met, (z, n) = shared.get(), np.zeros(_BIAS + 1, bool), np.zeros((2, _BIAS + 1))
+        z[coordinates], n[coordinates] = start
+        for label, features in shard:
+            active = np.append(features, _BIAS)
+            values, sums, squares = scaling.scales[active].astype(float), z[active], n[active]
+            weights = training.weights(training.shrunk(sums), squares)
             gradient = (sigmoid(weights @ values) - label) * values
             n[active] = grown = squares + gradient**2
-            z[active] += gradient - (np.sqrt(grown) - np.sqrt(squares)) / training.alpha * weights
-        met = np.flatnonzero((state != start).any(axis=0))
-        yield pa.record_batch([met, *(state - start)[:, met]], names=["coordinate", "z", "n"])
+            z[active] = sums + gradient - (np.sqrt(grown) - np.sqrt(squares)) / training.alpha * weights
+            met[active] = True
+        kept = np.flatnonzero(met & (np.abs(z) > training.l1_per_epoch))
+        share_of_z = training.shrunk(z[kept]) / scaling.holders[kept]
+        yield pa.record_batch({"coordinate": kept, "share_of_z": share_of_z, "n": n[kept]})
+    release_memory()
 
 
 def _dense(sparse: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -188,8 +228,6 @@ def _dense(sparse: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
 
 def _score(bias: float, shared: PerWorker[np.ndarray], texts: Texts) -> Columns:
     weights = shared.get()
-    owners, features = _hashed_features(texts)
-    weighted = weights[features] != 0
-    owners, features = _once_per_text(owners[weighted], features[weighted])
+    owners, features = _distinct_features(texts, weights)
     scores = sigmoid(bias + np.bincount(owners, weights[features], len(texts)))
     return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}

@@ -16,18 +16,7 @@ import corpus_pipeline
 from cohortwise.llm import jobs, jobs_sql
 from cohortwise.llm.shards import SHARD_BYTES
 from tests.llm import brute_force
-from tests.llm.corpus import RESULT_NAMES, WORKING_NAMES, bag, junk, overlapping, prose, table
-
-
-def write_corpus(spark, folder, documents, labels, benchmark) -> str:
-    frames = {
-        "documents": table(spark, documents).withColumn("n_chars", F.length("text").cast("long")),
-        "labels": table(spark, labels, "doc_id long, quality int, toxic int"),
-        "benchmark": table(spark, benchmark, "item_id long, text string"),
-    }
-    for name, frame in frames.items():
-        pq.write_table(frame.toArrow(), folder / f"{name}.parquet")
-    return str(folder)
+from tests.llm.corpus import RESULT_NAMES, WORKING_NAMES, bag, junk, overlapping, prose, table, write_corpus
 
 
 @pytest.fixture(scope="module")
