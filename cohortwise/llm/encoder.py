@@ -1,6 +1,7 @@
 """Token ids from the ``tokenizers`` library, which is asked about each distinct word only once."""
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from cohortwise.llm.texts import Texts, Words, offsets, portions, ranges
 
 # Bytes of words and their ids that a worker remembers from one block to the next.
 _MEMO_BYTES = 64 * 2**20
+# Bytes of a long text that are cut into words at once.
+STRETCH_BYTES = 2**22
 _IDS = pa.list_(pa.uint32())
 
 
@@ -35,11 +38,24 @@ class WordwiseEncoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added tokens, and the bounds of each text's ids among them."""
-        words = self._words(texts)
-        distinct = self._ids_of(words.vocabulary)
-        bounds = distinct.offsets.to_numpy()
-        starts, lengths = bounds[words.ids], np.diff(bounds)[words.ids]
-        return distinct.values.to_numpy()[ranges(starts, lengths)], offsets(lengths)[words.bounds]
+        ids, counts = [], np.zeros(len(texts), np.int64)
+        for words in self._stretches(texts):
+            distinct = self._ids_of(words.vocabulary)
+            bounds = distinct.offsets.to_numpy()
+            starts, lengths = bounds[words.ids], np.diff(bounds)[words.ids]
+            ids.append(distinct.values.to_numpy()[ranges(starts, lengths)])
+            counts += np.diff(offsets(lengths)[words.bounds])
+        return np.concatenate(ids), offsets(counts)
+
+    def _stretches(self, texts: Texts) -> Iterator[Words]:
+        """The words within consecutive ranges of bytes. Every range has all the texts, if only as empty ones."""
+        start, reach = 0, STRETCH_BYTES
+        while start + 2 * reach < len(texts.data):
+            words = self._words(Texts(texts.data[start : start + reach], (texts.bounds - start).clip(0, reach)))
+            # The last word may go on beyond the range, so it opens the next.
+            yield Words(words.texts, words.starts[:-1], words.ends[:-1], words.bounds.clip(max=len(words) - 1))
+            start, reach = start + words.starts[-1], STRETCH_BYTES if len(words) > 1 else 2 * reach
+        yield self._words(Texts(texts.data[start:], (texts.bounds - start).clip(0)))
 
     def _words(self, texts: Texts) -> Words:
         """The byte-level split always cuts between a letter and . or , and between a non-space and a space."""

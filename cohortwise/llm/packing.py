@@ -4,6 +4,7 @@ Spark counts the pieces of each length, a plan is fitted to those counts, and ea
 place from its rank among the pieces of its length. No length, however common, is gathered in one task.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -12,15 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.errors import InputError
-from cohortwise.limits import BROADCAST_BYTES
-from cohortwise.llm.encoder import WordwiseEncoder
+from cohortwise.limits import BROADCAST_BYTES, GROUP_ROWS
+from cohortwise.llm.encoder import STRETCH_BYTES, WordwiseEncoder
 from cohortwise.llm.packing_plan import Layout, plan_sequences
-from cohortwise.llm.tasks import Columns, PerWorker, per_text, read_tokenizer, spare_name, with_fields
-from cohortwise.llm.texts import Texts, offsets, ranges
-from cohortwise.workspace import materialize
+from cohortwise.llm.tasks import PerWorker, read_tokenizer, spare_name, text_blocks, text_bytes, with_fields
+from cohortwise.llm.texts import Texts, offsets, portions, ranges
+from cohortwise.workspace import map_partitions, materialize
 
 ID_BYTES = 4
-_BLOCK_BYTES = 2**22
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -30,15 +30,16 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_i
     than ``capacity`` is cut into full pieces, of which only the first may be shorter. ``ids`` holds
     little-endian unsigned 32-bit numbers. Rows with a null or repeated id are documents like any other.
 
-    Texts of any length are read whole, an empty table stays empty, and other columns make no difference.
+    Long texts are read whole, a stretch at a time, an empty table stays empty, and other columns make no
+    difference.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
     spark = docs.sparkSession
     encoder = PerWorker(spark, WordwiseEncoder, read_tokenizer(spark, tokenizer_file))
-    fields = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
-    cut = docs.select("doc_id", per_text(partial(_cut, encoder, capacity, end_id), fields, _BLOCK_BYTES).alias("cut"))
-    return cut.select("doc_id", F.inline_outer("cut.pieces"))
+    texts = docs.select(F.col("doc_id").alias("doc_id"), text_bytes().alias("text"))
+    fields = f"{texts.select('doc_id').schema.toDDL()}, piece int, start long, length long, ids binary"
+    return map_partitions(texts, partial(_cut, encoder, capacity, end_id), fields)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -65,8 +66,16 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         shifts = F.broadcast(shifts)
     ranked = stored.join(shifts, ["length", "part"]).withColumn("rank", F.col("serial") + F.col("shift"))
 
-    slots = F.broadcast(spark.createDataFrame(_slots(plan_sequences(histogram))))
-    placed = ranked.join(slots, "length").where("rank >= first_rank AND rank < end_rank")
+    slots = _slots(plan_sequences(histogram))
+    if slots.nbytes <= BROADCAST_BYTES.get(spark):
+        placed = ranked.join(F.broadcast(spark.createDataFrame(slots)), "length")
+    else:
+        # Joining on bands of ranks as well spreads the pieces of a common length.
+        size = GROUP_ROWS.get(spark)
+        bands = f"explode(sequence(first_rank div {size}, (end_rank - 1) div {size})) AS band"
+        banded = spark.createDataFrame(slots).selectExpr("*", bands)
+        placed = ranked.selectExpr("*", f"rank div {size} AS band").join(banded, ["length", "band"])
+    placed = placed.where("rank >= first_rank AND rank < end_rank")
     place = F.struct(
         F.expr("first_sequence + (rank - first_rank) div copies").alias("sequence_id"),
         F.expr("first_offset + (rank - first_rank) % copies * length").alias("offset"),
@@ -101,13 +110,22 @@ def _slots(layouts: list[Layout]) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names=names)
 
 
-def _cut(encoder: PerWorker[WordwiseEncoder], capacity: int, end_id: int, texts: Texts) -> Columns:
-    ids, bounds = encoder.get().encode(texts)
-    ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-    counts = -(-sizes // capacity)
-    piece = ranges(np.zeros_like(counts), counts)
-    ends = np.repeat(sizes - (counts - 1) * capacity, counts) + piece * capacity
-    starts = np.maximum(ends - capacity, 0)
-    packed = Texts(ids.view(np.uint8), ID_BYTES * offsets(ends - starts)).to_arrow()
-    pieces = pa.StructArray.from_arrays([piece, starts, ends - starts, packed], ["piece", "start", "length", "ids"])
-    return {"pieces": pa.ListArray.from_arrays(offsets(counts), pieces)}
+def _cut(
+    encoder: PerWorker[WordwiseEncoder], capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, STRETCH_BYTES):
+        ids, bounds = encoder.get().encode(Texts.of(block["text"]))
+        ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+        counts = -(-sizes // capacity)
+        piece = ranges(np.zeros_like(counts), counts)
+        ends = np.repeat(sizes - (counts - 1) * capacity, counts) + piece * capacity
+        starts = np.maximum(ends - capacity, 0)
+        pieces = {
+            "doc_id": block["doc_id"].take(np.repeat(np.arange(len(block)), counts)),
+            "piece": piece.astype(np.int32),
+            "start": starts,
+            "length": ends - starts,
+        }
+        packed = Texts(ids.view(np.uint8), ID_BYTES * offsets(ends - starts)).to_arrow()
+        for some in portions(ID_BYTES * (ends - starts), STRETCH_BYTES):
+            yield pa.record_batch(pieces)[some].append_column("ids", packed[some].cast(pa.binary()))

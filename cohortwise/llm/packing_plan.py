@@ -1,16 +1,20 @@
 """Plans how pieces share sequences, from the histogram of their lengths alone (Krell et al., 2021).
 
-The size of a plan depends on the capacity of a sequence, and not on the number of pieces.
+A pattern fills a sequence exactly with up to three lengths. There are about capacity**2 / 12 of them, of which
+a good plan uses few, so they are generated as needed: every round prices all patterns against the present
+errors, and the most promising join the fit. The size of a plan does not depend on the number of pieces.
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-# The fit gets all patterns up to a capacity of about 1,700; beyond that, those with the shortest third piece.
-MOST_PATTERNS = 250_000
-_ITERATIONS = 600
+# Steps of the fit between two pricings, and patterns that may enter for each longest length.
+_STEPS, _ENTERING = 100, 4
+# The fit has settled when a round lowers the loss by less than this share, or hardly any error is left.
+_LEAST_GAIN, _LEAST_ERROR = 5e-3, 0.05
 
 
 class Layout(NamedTuple):
@@ -21,12 +25,20 @@ class Layout(NamedTuple):
 
 
 def plan_sequences(histogram: np.ndarray) -> list[Layout]:
-    """Layouts with exactly ``histogram[n]`` places of length n. The capacity is the last length."""
-    left = [0, *histogram[1:].tolist()]
-    patterns = exact_patterns(histogram)
-    # Rounding the running total keeps the many fractional repeats from all being lost.
-    rounded = np.diff(np.rint(np.cumsum(fit_repeats(patterns, histogram))), prepend=0).astype(np.int64)
-    layouts = []
+    """Layouts with exactly ``histogram[n]`` places of length n. The capacity is the last length.
+
+    The fitted repeats are rounded in three ways, the residual pieces packed, and the shortest plan is taken.
+    Rounding the running total loses the least, but among few pieces it may use up short ones that are needed.
+    """
+    patterns, repeats = fit_repeats(histogram)
+    roundings = [np.diff(np.rint(np.cumsum(repeats)), prepend=0), np.floor(repeats), np.floor(repeats) - 1]
+    plans = (_complete(histogram, patterns, rounded.astype(np.int64)) for rounded in roundings)
+    return min(plans, key=lambda layouts: sum(layout.repeats for layout in layouts))
+
+
+def _complete(histogram: np.ndarray, patterns: np.ndarray, rounded: np.ndarray) -> list[Layout]:
+    """The patterns, each as often as is wanted and the pieces allow, and the best fit of what is left."""
+    left, layouts = [0, *histogram[1:].tolist()], []
     for pattern, wanted in zip(patterns[rounded > 0].tolist(), rounded[rounded > 0].tolist()):
         contents = Counter(filter(None, pattern)).items()
         repeats = min(wanted, *(left[length] // copies for length, copies in contents))
@@ -36,36 +48,63 @@ def plan_sequences(histogram: np.ndarray) -> list[Layout]:
     return [layout for layout in layouts + best_fit(left) if layout.repeats]
 
 
-def exact_patterns(histogram: np.ndarray) -> np.ndarray:
-    """The ways to fill a sequence exactly with up to three lengths that occur, longest first; 0 is none."""
+def exact_patterns(histogram: np.ndarray) -> Iterator[np.ndarray]:
+    """All patterns of lengths that occur, one block for each longest length. They descend, and 0 is no piece."""
     capacity = len(histogram) - 1
     usable = np.append(True, histogram[1:] > 0)
-    found, count = [], 0
-    for shortest in np.flatnonzero(usable[: capacity // 3 + 1]):
-        middle = np.arange(shortest, (capacity - shortest) // 2 + 1)
-        triples = np.column_stack([capacity - shortest - middle, middle, np.full(len(middle), shortest)])
-        found.append(triples[usable[triples].all(axis=1)])
-        if (count := count + len(found[-1])) >= MOST_PATTERNS:
-            break
-    patterns = np.concatenate(found)
-    return patterns[np.argsort(-patterns[:, 0], kind="stable")]
+    for longest in np.flatnonzero(usable & (3 * np.arange(capacity + 1) >= capacity)).tolist():
+        rest = capacity - longest
+        middle = np.arange((rest + 1) // 2, min(rest, longest) + 1)
+        middle = middle[usable[middle] & usable[rest - middle]]
+        yield np.array([np.full(len(middle), longest), middle, rest - middle]).T
 
 
-def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """Non-negative repeats whose lengths match the histogram in the least-squares sense.
+def fit_repeats(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns, longest first, with non-negative repeats that match the histogram in the least-squares sense.
 
-    This is accelerated projected gradient descent. A length's squared error is divided by the number of
-    its places in patterns, which favours long pieces and makes 1/3 a safe step at any capacity.
+    A length's squared error is divided by the number of its places in all patterns, which favours long pieces.
     """
+    places = np.zeros(len(histogram))
+    for block in exact_patterns(histogram):
+        np.add.at(places, block.ravel(), 1.0)
+    weights = np.append(0, (places[1:] > 0) / places[1:].clip(min=1))
+    patterns, repeats, errors = np.empty((0, 3), np.int64), np.empty(0), -histogram.astype(float)
+    while np.abs(errors[weights > 0]).max(initial=0) > _LEAST_ERROR:
+        entering = list(_promising(histogram, weights * errors))
+        patterns, inverse = np.unique(np.concatenate([patterns, *entering]), axis=0, return_inverse=True)
+        start, loss = np.bincount(inverse[: len(repeats)], repeats, len(patterns)), weights @ errors**2
+        repeats, errors = _descend(patterns, start, weights, histogram)
+        patterns, repeats = patterns[repeats > 0], repeats[repeats > 0]
+        if weights @ errors**2 > (1 - _LEAST_GAIN) * loss:
+            break
+    return patterns[::-1], repeats[::-1]
+
+
+def _promising(histogram: np.ndarray, slopes: np.ndarray) -> Iterator[np.ndarray]:
+    """Of each block, the pattern that lowers the loss most steeply, and a few of the others that lower it."""
+    for block in exact_patterns(histogram):
+        prices = slopes[block].sum(axis=1)
+        if len(useful := np.flatnonzero(prices < 0)):
+            yield block[[prices.argmin(), *useful[:: len(useful) // _ENTERING + 1]]]
+
+
+def _descend(
+    patterns: np.ndarray, repeats: np.ndarray, weights: np.ndarray, histogram: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Accelerated projected gradient descent, with a safe step for each pattern. Gives repeats and errors."""
     places = patterns.T.copy()
-    weights = 1 / np.maximum(np.bincount(places.ravel(), minlength=len(histogram)), 1)
-    weights[0] = 0
-    repeats = ahead = np.zeros(len(patterns))
-    for iteration in range(_ITERATIONS):
-        errors = weights * (np.bincount(places.ravel(), np.tile(ahead, 3), len(histogram)) - histogram)
-        repeats, previous = np.maximum(ahead - errors[places].sum(axis=0) / 3, 0), repeats
-        ahead = repeats + iteration / (iteration + 3) * (repeats - previous)
-    return repeats
+
+    def pieces(repeats: np.ndarray) -> np.ndarray:
+        return np.bincount(places.ravel(), np.tile(repeats, 3), len(histogram))
+
+    # Patterns with a length in common share its step. Those that are used more have farther to move.
+    shares = 1 + len(repeats) * repeats / max(repeats.sum(), 1)
+    steps, ahead = shares / (weights * pieces(shares))[places].sum(axis=0), repeats
+    for step in range(_STEPS):
+        slopes = (weights * (pieces(ahead) - histogram))[places].sum(axis=0)
+        repeats, previous = np.maximum(ahead - steps * slopes, 0), repeats
+        ahead = repeats + step / (step + 3) * (repeats - previous)
+    return repeats, pieces(repeats) - histogram
 
 
 def best_fit(histogram: list[int]) -> list[Layout]:

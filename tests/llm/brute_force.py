@@ -146,3 +146,16 @@ def without_common_lines(docs: Documents, batches: list[Documents], min_length:
         kept = text and "\n".join(line for line, is_gone in zip(text.split("\n"), gone) if not is_gone)
         rows.append((doc_id, len(keys), [number for number, is_gone in enumerate(gone) if is_gone], kept))
     return rows
+
+
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """By keeping every way of filling sequences that the pieces so far allow."""
+    ways = {()}
+    for length in lengths:
+        ways = {
+            tuple(sorted([*way[:place], filled + length, *way[place + 1 :]]))
+            for way in ways
+            for place, filled in enumerate([*way, 0])
+            if filled + length <= capacity
+        }
+    return min(map(len, ways))

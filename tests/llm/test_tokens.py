@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,10 +16,11 @@ from cohortwise.errors import InputError
 from cohortwise.limits import BROADCAST_BYTES
 from cohortwise.llm.encoder import WordwiseEncoder
 from cohortwise.llm.packing import assemble_sequences, cut_pieces, place_pieces
-from cohortwise.llm.packing_plan import best_fit, plan_sequences
+from cohortwise.llm.packing_plan import best_fit, exact_patterns, plan_sequences
 from cohortwise.llm.texts import Texts
 from cohortwise.llm.token_counts import TRANSDUCER_STATES, count_tokens, token_totals
 from cohortwise.llm.transducer import Transducer
+from tests.llm import brute_force
 from tests.llm.corpus import bag, overlapping, prose, table
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -132,3 +134,32 @@ def test_fitted_patterns_fill_sequences_that_best_fit_leaves_open():
     histogram = np.bincount([40] * 1000 + [30] * 2000, minlength=101)
     assert sum(layout.repeats for layout in plan_sequences(histogram)) == 1000
     assert sum(layout.repeats for layout in best_fit(histogram.tolist())) > 1150
+
+
+def sequences_in(layouts) -> int:
+    return sum(layout.repeats for layout in layouts)
+
+
+@pytest.mark.parametrize("capacity", [2048, 4096])
+def test_the_last_patterns_can_enter_the_fit_at_large_capacities(capacity):
+    histogram = np.ones(capacity + 1, np.int64)
+    assert sum(map(len, exact_patterns(histogram))) == round((capacity + 3) ** 2 / 12)
+    short = capacity // 3 - 1
+    histogram[[capacity - 2 * short, short]] = 100_000, 200_000
+    assert sequences_in(plan_sequences(histogram)) <= 1.001 * (histogram @ np.arange(capacity + 1)) / capacity
+
+
+def test_plans_of_few_pieces_against_trying_every_packing():
+    rng, extra = random.Random(1), []
+    for _ in range(150):
+        lengths = rng.choices(range(1, 21), k=rng.randint(1, 11))
+        fewest = brute_force.fewest_sequences(lengths, 20)
+        extra.append(sequences_in(plan_sequences(np.bincount(lengths, minlength=21))) - fewest)
+    assert set(extra) <= {0, 1} and sum(extra) <= 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_plans_for_the_sample_tables_are_no_longer_than_best_fit(sample_dir, library, scale):
+    texts = pq.read_table(os.path.join(os.path.dirname(sample_dir), scale, "documents.parquet"))["text"].to_pylist()
+    histogram = np.bincount([len(library(BYTE_BPE, text)) % 1024 + 1 for text in texts], minlength=1025)
+    assert sequences_in(plan_sequences(histogram)) <= sequences_in(best_fit(histogram.tolist()))
