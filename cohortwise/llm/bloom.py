@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.limits import Limit
@@ -40,6 +40,15 @@ class BloomFilter:
         words, bits = _marks(values, len(self.words))
         return self.words[words] & bits == bits
 
+    def passes(self, spark: SparkSession, values: Column) -> Column:
+        """``may_hold`` for a long column without nulls."""
+        shared = spark.sparkContext.broadcast(self.words)
+
+        def probe(some: pa.Array) -> pa.Array:
+            return pa.array(BloomFilter(shared.value).may_hold(some.to_numpy()))
+
+        return F.arrow_udf(probe, "boolean")(values)
+
 
 def _marks(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, bits = scramble(values.view(np.uint64)), np.uint64(0)

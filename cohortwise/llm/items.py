@@ -10,7 +10,7 @@ from cohortwise.limits import Limit
 from cohortwise.llm.tasks import ROW_BYTES, text_bytes
 from cohortwise.workspace import materialize
 
-# Bytes of benchmark text that are broadcast at once. A larger benchmark takes a pass for each block.
+# Bytes of benchmark text in one block.
 BENCHMARK_BYTES = Limit("spark.cohortwise.llm.benchmarkBytes", 8 * 2**20)
 
 
@@ -21,7 +21,7 @@ class ItemBlocks:
     """
 
     def __init__(self, benchmark: DataFrame):
-        items = benchmark.select("item_id", text_bytes().alias("text")).where("text IS NOT NULL").distinct()
+        items = benchmark.select("item_id", text_bytes()).toDF("item_id", "text").where("text IS NOT NULL").distinct()
         weight = F.length("text") + F.nvl(F.octet_length(F.col("item_id").cast("string")), F.lit(0)) + ROW_BYTES
         self._items = materialize(items)
         size = self._items.agg(F.sum(weight)).first()[0] or 1

@@ -86,7 +86,7 @@ def _search(texts: DataFrame, items: pa.Table, id_type: str, top: int, bm25: Bm2
     index = PerWorker(spark, _ItemIndex, items)
     tallies = map_partitions(texts.select("text"), partial(_tally, index), "term long, holders long, uses long")
     totals = tallies.groupBy("term").sum("holders", "uses").toArrow()
-    statistics = spark.sparkContext.broadcast(_Statistics.of(totals, bm25))
+    statistics = spark.sparkContext.broadcast(tuple(_Statistics.of(totals, bm25)))
     entry = f"item long, item_id {id_type}, doc_id long, score long"
     heaps = map_partitions(texts, partial(_best_documents, index, statistics, top, bm25), entry)
     # The task's number tells the entries of repeated rows apart, so that they can be merged in different heats.
@@ -209,7 +209,7 @@ class _Heaps:
 def _best_documents(
     shared: PerWorker[_ItemIndex], statistics: Broadcast, top: int, bm25: Bm25, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    index, corpus = shared.get(), statistics.value
+    index, corpus = shared.get(), _Statistics(*statistics.value)
     heaps = _Heaps(len(index.item_ids), top)
     for block in text_blocks(batches):
         held = index.count_terms(Texts.of(block["text"]))

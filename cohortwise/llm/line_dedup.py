@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm.line_index import HASH, LineIndex
-from cohortwise.llm.skew import attach
-from cohortwise.llm.tasks import Columns, per_text, spare_name, text_bytes, with_fields
+from cohortwise.llm.skew import attach, attach_to_few
+from cohortwise.llm.tasks import Columns, per_text, row_identity, spare_name, with_fields
 from cohortwise.llm.texts import Texts
 from cohortwise.workspace import materialize, output_folder
 
@@ -78,17 +78,12 @@ def _descending_ranges(cuts: list[int]) -> list[Column]:
     return [lower & ~upper for lower, upper in pairwise(reached)][::-1]
 
 
-def _identity() -> Column:
-    """Tells rows apart, unless they lose the same lines anyway."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_bytes()).alias("digest"))
-
-
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """A stored row of (doc_id, digest, line, high, low) for each line that is long enough."""
     if min_length < 1:
         raise ValueError("A line must have at least one code point to be dropped.")
     hashed = per_text(partial(_hash_lines, min_length), "lines array<struct<line: int, high: long, low: long>>")
-    rows = docs.select(_identity().alias("identity"), hashed.alias("hashed"))
+    rows = docs.select(row_identity().alias("identity"), hashed.alias("hashed"))
     return materialize(rows.select("identity.*", F.inline("hashed.lines")))
 
 
@@ -115,7 +110,7 @@ def _drop_lines(docs: DataFrame, lines: DataFrame, totals: DataFrame, min_docume
     losses = materialize(lost.groupBy(identity).agg(F.sort_array(F.collect_set("line")).alias(dropped)))
 
     text = F.col("text").cast("string")
-    rows = attach(docs.withColumn(key, _identity()), losses, [key], like=lines.select(identity))
+    rows = attach_to_few(docs.withColumn(key, row_identity()), losses, key, like=lines.select(identity))
     rows = rows.withColumn(parts, F.split(F.coalesce(text, F.lit("")), "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), dropped)
     kept = F.array_join(F.transform(kept, lambda number: F.get(parts, number)), "\n")

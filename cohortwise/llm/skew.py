@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.limits import GROUP_ROWS
+from cohortwise.llm.bloom import BloomFilter
 from cohortwise.operators.groups import fits_broadcast
 from cohortwise.workspace import materialize
 
@@ -35,6 +36,14 @@ def attach(frame: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFr
     return frame.join(hot, keys, "left_anti").join(table, keys, "left").union(crowded)
 
 
+def attach_to_few(frame: DataFrame, table: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+    """``attach`` for wide rows of which few have a match. If they must be shuffled, a filter lets the rest go by."""
+    if fits_broadcast(table):
+        return frame.join(F.broadcast(table), key, "left")
+    may_match = BloomFilter.of(table.select(F.xxhash64(key))).passes(frame.sparkSession, F.xxhash64(key))
+    return attach(frame.where(may_match), table, [key], like or frame).unionByName(frame.where(~may_match), True)
+
+
 def top_rows(stored: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, with their ``rank`` from 1.
 
