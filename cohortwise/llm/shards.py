@@ -141,9 +141,9 @@ def _by_address(frame: DataFrame):
 class Shard:
     """The rows of one shard, in an order that is the same in every pass and after every retry."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, aliases: dict[str, str]):
         release_memory()
-        self.number = rows["address"][0].as_py()
+        self.number, self._aliases = rows["address"][0].as_py(), aliases
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.doc_ids = self.rows["doc_id"].drop_null().to_numpy()
 
@@ -152,6 +152,10 @@ class Shard:
         """All texts. Those of ``doc_ids`` come first, and those without an id after them."""
         return Texts.of(self.rows["text"])
 
+    def column(self, name: str) -> pa.ChunkedArray:
+        """One of the columns that are carried along."""
+        return self.rows[self._aliases[name]]
+
     def identified(self, bounds: np.ndarray) -> np.ndarray:
         """Of the bounds of all texts, those of the texts that have an id."""
         return bounds[: len(self.doc_ids) + 1]
@@ -194,14 +198,15 @@ class ShardedCorpus:
 
     def scan(self, visit: Callable[[Shard], pa.Table]) -> DataFrame:
         """The parcels that ``visit`` makes of each shard."""
-        return _by_address(self._rows).applyInArrow(lambda rows: visit(Shard(rows)), PARCELS)
+        aliases = self._names
+        return _by_address(self._rows).applyInArrow(lambda rows: visit(Shard(rows, aliases)), PARCELS)
 
     def deliver(
         self, mail: DataFrame, visit: Callable[[Shard, pa.Table], pa.Table], schema: StructType | str = PARCELS
     ) -> DataFrame:
         """What ``visit`` makes of each shard and the rows of ``mail`` whose ``address`` it is."""
-        together = _by_address(self._rows).cogroup(_by_address(mail))
-        return together.applyInArrow(lambda rows, received: visit(Shard(rows), received), schema)
+        together, aliases = _by_address(self._rows).cogroup(_by_address(mail)), self._names
+        return together.applyInArrow(lambda rows, received: visit(Shard(rows, aliases), received), schema)
 
     def annotate(self, mail: DataFrame, visit: Callable[[Shard, pa.Table], Columns], fields: str) -> DataFrame:
         """The documents, with the ``fields`` that ``visit`` gives for the rows of each shard."""

@@ -3,26 +3,43 @@
 1. Anchors are counted over the corpus, and the windows at recurring ones are fingerprinted.
 2. Each fingerprint learns its earliest occurrence. Where consecutive windows of a document go back to
    consecutive windows of an earlier one, they confirm one recurring passage.
-3. The wording of each passage is taken from that earlier document and sent to the shards it recurs in.
-4. Each shard compiles its passages into an automaton and streams all its documents through it.
+3. The wording of each passage is taken from that earlier document, verified, and sent to the shards it recurs in.
+4. Each shard compiles its passages into automata and streams all its documents through them.
 
-An automaton holds only what its own shard needs, so its size does not grow with the corpus and nothing
-is broadcast. Fingerprints only nominate passages; a word goes only where an automaton has matched it.
+An automaton holds only what its own shard needs, so its size does not grow with the corpus. Fingerprints only
+nominate passages. A word goes only where an automaton has matched it, and if two wordings turn out to share a
+fingerprint, all windows that have it are fingerprinted anew. No collision can therefore remove or hide anything.
 """
 
-from functools import partial
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from hashlib import blake2b
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from cohortwise.limits import Limit
 from cohortwise.llm.anchors import Anchoring, gram_hashes, recurring_anchors, recurring_runs, send_counts
-from cohortwise.llm.shards import Routes, Shard, ShardedCorpus, look_up, poll, unpack
-from cohortwise.llm.tasks import Columns, as_table
-from cohortwise.llm.texts import SPANS, Spans, Texts, part_of, ranges, run_starts, scramble
+from cohortwise.llm.bloom import BloomFilter
+from cohortwise.llm.parts import in_parts
+from cohortwise.llm.shards import SHARD_BYTES, Routes, Shard, ShardedCorpus, look_up, poll, unpack
+from cohortwise.llm.skew import attach_to_few
+from cohortwise.llm.tasks import BLOCK_BYTES, Columns, as_table, per_text, row_identity, spare_name, with_fields
+from cohortwise.llm.texts import NON_SPACE, SPANS, Spans, Texts, Words, part_of, portions, ranges, run_starts, scramble
+from cohortwise.workspace import materialize
+
+# Words of passages in one automaton, which takes about 200 bytes for each. A shard with more compiles several.
+AUTOMATON_WORDS = Limit("spark.cohortwise.llm.automatonWords", 2**19)
+# Bits of a fingerprint in the first round. Fewer only lead to more rounds.
+FINGERPRINT_BITS = Limit("spark.cohortwise.llm.fingerprintBits", 64)
 
 # A fingerprint, its earliest occurrence (document, shard and word there) and whether a later document has it.
 _SIGHTINGS = pa.schema(
@@ -35,7 +52,15 @@ _SIGHTINGS = pa.schema(
         "sender": pa.int32(),
     }
 )
-_PLACE = ["home", "position", "words", "region"]
+# A passage's place in its earliest document, and the digest of the wording that the asking shard has for it.
+_REQUEST = ["home", "position", "words", "region", "asked"]
+_FINDINGS = pa.schema(
+    {
+        "identity": pa.struct({"doc_id": pa.int64(), "digest": pa.int64()}),
+        "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "disputed": pa.list_(pa.int64()),
+    }
+)
 _SIGNS_PER_WORD = 2
 
 
@@ -48,43 +73,91 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     stay, as do those between rows of the same id. A row with a null id is neither earlier nor later
     than any other: it stays whole and causes no removal.
 
-    Texts of any length are read whole, and an empty table stays empty. Other columns are carried along,
-    unless a result of the same name replaces them.
+    Long texts are read whole, in overlapping parts that go to different shards, and an empty table stays empty.
+    Other columns are carried along, unless a result of the same name replaces them.
     """
-    corpus = ShardedCorpus(docs)
+    if window < 1:
+        raise ValueError("A window needs at least one word.")
+    key, matched = spare_name(docs, "identity"), spare_name(docs, "matched")
+    by_row = _matches(docs, window).groupBy(F.col("identity").alias(key))
+    matches = materialize(by_row.agg(F.flatten(F.collect_set("spans")).alias(matched)))
+    rows = attach_to_few(docs.withColumn(key, row_identity()), matches, key)
     fields = f"n_words long, n_removed long, spans {SPANS}, kept_text binary"
-    cut = corpus.annotate(_recurring_passages(corpus, window), _match_passages, fields)
+    cut = with_fields(rows, per_text(_cut_out, fields, BLOCK_BYTES, F.col(matched))).drop(key, matched)
     return cut.withColumn("kept_text", F.coalesce(F.col("kept_text").cast("string"), F.col("text")))
 
 
-def _recurring_passages(corpus: ShardedCorpus, window: int) -> DataFrame:
-    """Each passage, with its earliest document, addressed to every shard in which a later one has it."""
-    anchoring, routes = Anchoring(window, corpus.size), corpus.routes
+@dataclass(frozen=True)
+class _Fingerprinting:
+    """How one round hashes windows. It takes only those whose fingerprints were ``disputed`` in the round before."""
+
+    window: int
+    bits: int
+    seed: int = 0
+    earlier: "_Fingerprinting | None" = None
+    disputed: Broadcast | None = None
+
+    def again(self, disputed: DataFrame) -> "_Fingerprinting":
+        shared = disputed.sparkSession.sparkContext.broadcast(BloomFilter.of(disputed).words)
+        return _Fingerprinting(self.window, min(4 * self.bits, 64), self.seed + 1, self, shared)
+
+    def keys(self, word_hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return scramble(gram_hashes(word_hashes, self.window)[starts]) >> 64 - self.bits << 64 - self.bits
+
+    def open_among(self, words: Words, starts: np.ndarray) -> np.ndarray:
+        if self.earlier is None:
+            return starts
+        starts = self.earlier.open_among(words, starts)
+        earlier_keys = self.earlier.keys(words.hashes(self.earlier.seed), starts)
+        return starts[BloomFilter(self.disputed.value).may_hold(earlier_keys)]
+
+
+def _matches(docs: DataFrame, window: int) -> DataFrame:
+    """The ``identity`` and the byte ``spans`` of every part of a text in which an automaton finds a passage."""
+    spark, rounds = docs.sparkSession, []
+    corpus = ShardedCorpus(in_parts(docs.where("doc_id IS NOT NULL"), SHARD_BYTES.get(spark) // 6, window - 1))
+    fingerprinting = _Fingerprinting(window, FINGERPRINT_BITS.get(spark))
+    fields = from_arrow_schema(_FINDINGS)
+    while True:
+        match = partial(_match_passages, fingerprinting, AUTOMATON_WORDS.get(spark))
+        rounds.append(materialize(corpus.deliver(_recurring_passages(corpus, fingerprinting), match, fields)))
+        if (disputed := rounds[-1].select(F.explode("disputed"))).isEmpty():
+            return reduce(DataFrame.union, rounds).where("spans IS NOT NULL")
+        fingerprinting = fingerprinting.again(disputed)
+
+
+def _recurring_passages(corpus: ShardedCorpus, fingerprinting: _Fingerprinting) -> DataFrame:
+    """Each passage, with its earliest document, addressed to every shard in which a later one seems to have it."""
+    anchoring, routes = Anchoring(fingerprinting.window, corpus.size), corpus.routes
     recurring = recurring_anchors(corpus.scan(partial(_count_anchors, anchoring, routes)), routes)
-    sightings = corpus.deliver(recurring, partial(_send_sightings, anchoring, routes))
+    sightings = corpus.deliver(recurring, partial(_send_sightings, anchoring, fingerprinting, routes))
     origins = poll(sightings, routes, _SIGHTINGS, _combine_sightings, _came_earlier)
     fields = ", ".join(f"{name} long not null" for name in ("home", "position", "words", "address"))
+    fields += ", asked binary not null"
     # Both uses of the requests read this one shuffle. The region salts passages that every shard wants.
-    requests = corpus.deliver(origins, partial(_request_passages, window), fields).repartition("address")
+    requests = corpus.deliver(origins, partial(_request_passages, fingerprinting), fields).repartition("address")
     requests = requests.withColumn("region", F.expr(f"coalesce(address div {routes.fan_in}, 0)"))
-    wanted = requests.select(_PLACE).distinct().withColumn("address", F.col("home"))
-    fields = ", ".join(f"{name} long" for name in [*_PLACE, "earliest"]) + ", passage binary"
+    wanted = requests.select(_REQUEST).distinct().withColumn("address", F.col("home"))
+    fields = f"{requests.select(_REQUEST).schema.toDDL()}, earliest long, verified boolean, passage binary"
     passages = corpus.deliver(wanted, _quote_passages, fields)
-    return requests.join(passages.hint("merge"), _PLACE).select("address", "earliest", "passage")
+    return requests.join(passages.hint("merge"), _REQUEST).drop("region", "asked")
 
 
 def _count_anchors(anchoring: Anchoring, routes: Routes, shard: Shard) -> pa.Table:
     words = shard.texts.words()
-    return send_counts(routes, shard.number, anchoring.runs(words.hashes(), shard.identified(words.bounds)))
+    return send_counts(routes, shard.number, anchoring.runs(words.hashes(), words.bounds))
 
 
-def _send_sightings(anchoring: Anchoring, routes: Routes, shard: Shard, answers: pa.Table) -> pa.Table:
+def _send_sightings(
+    anchoring: Anchoring, fingerprinting: _Fingerprinting, routes: Routes, shard: Shard, answers: pa.Table
+) -> pa.Table:
     words = shard.texts.words()
     hashes = words.hashes()
-    runs, _ = recurring_runs(anchoring.runs(hashes, shard.identified(words.bounds)), answers)
-    positions = ranges(runs.first, runs.windows)
+    runs, _ = recurring_runs(anchoring.runs(hashes, words.bounds), answers)
+    positions = fingerprinting.open_among(words, ranges(runs.first, runs.windows))
     doc_ids, here = shard.doc_ids[part_of(words.bounds, positions)], np.full(len(positions), shard.number)
-    keys, recurs = scramble(gram_hashes(hashes, anchoring.window)[positions]), np.zeros(len(positions), bool)
+    keys = fingerprinting.keys(words.hashes(fingerprinting.seed) if fingerprinting.seed else hashes, positions)
+    recurs = np.zeros(len(positions), bool)
     columns = {"key": keys, "recurs": recurs, "earliest": doc_ids, "home": here, "position": positions, "sender": here}
     return routes.send(shard.number, _combine_sightings(as_table(columns, _SIGHTINGS)))
 
@@ -104,64 +177,110 @@ def _came_earlier(own: pa.Table, totals: pa.Table) -> np.ndarray:
     return own["recurs"].to_numpy() | (totals["earliest"].to_numpy() < own["earliest"].to_numpy())
 
 
-def _request_passages(window: int, shard: Shard, answers: pa.Table) -> pa.Table:
+def _request_passages(fingerprinting: _Fingerprinting, shard: Shard, answers: pa.Table) -> pa.Table:
     """Chain the windows that an earlier document has into passages, named by their place there."""
-    origins, words = unpack(answers, _SIGHTINGS), shard.texts.words()
-    bounds = shard.identified(words.bounds)
-    rows = look_up(scramble(gram_hashes(words.hashes()[: bounds[-1]], window)), origins)
-    starts = np.flatnonzero(rows >= 0)
-    text, rows = part_of(bounds, starts), rows[starts]
-    later = (starts + window <= bounds[text + 1]) & (origins["earliest"].to_numpy()[rows] < shard.doc_ids[text])
+    origins, words, window = unpack(answers, _SIGHTINGS), shard.texts.words(), fingerprinting.window
+    starts = fingerprinting.open_among(words, ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0)))
+    rows = look_up(fingerprinting.keys(words.hashes(fingerprinting.seed), starts), origins)
+    starts, rows = starts[rows >= 0], rows[rows >= 0]
+    text = part_of(words.bounds, starts)
+    later = origins["earliest"].to_numpy()[rows] < shard.doc_ids[text]
     earliest, home, position = (origins[name].to_numpy()[rows[later]] for name in ("earliest", "home", "position"))
     steps = np.arange(len(position))
     constant = (text[later], earliest, home, starts[later] - steps, position - steps)
     firsts = np.flatnonzero(np.logical_or.reduce([run_starts(values) for values in constant]))
     lengths = np.diff(firsts, append=len(steps)) + window - 1
-    places = np.unique([home[firsts], position[firsts], lengths, np.full(len(firsts), shard.number)], axis=1)
-    return pa.table(list(places), names=["home", "position", "words", "address"])
+    requests = {
+        "home": home[firsts].astype(np.int64),
+        "position": position[firsts].astype(np.int64),
+        "words": lengths,
+        "address": np.full(len(firsts), shard.number),
+        "asked": _digests(words.phrases(starts[later][firsts], lengths)),
+    }
+    return pa.table(requests).group_by(list(requests), use_threads=False).aggregate([])
+
+
+def _digests(wordings: Iterable[bytes]) -> pa.Array:
+    return pa.array([blake2b(wording, digest_size=20).digest() for wording in wordings], pa.binary())
 
 
 def _quote_passages(shard: Shard, wanted: pa.Table) -> pa.Table:
-    words = shard.texts.words()
-    first, length = wanted["position"].to_numpy(), wanted["words"].to_numpy()
-    passages = shard.texts.excerpts(words.starts[first], words.ends[first + length - 1] - words.starts[first])
-    quoted = wanted.select(_PLACE).append_column("earliest", pa.array(shard.doc_ids[part_of(words.bounds, first)]))
-    return quoted.append_column("passage", passages.to_arrow().cast(pa.binary()))
-
-
-def _match_passages(shard: Shard, passages: pa.Table) -> Columns:
-    words, quoted = shard.texts.words(), Texts.of(passages["passage"]).words()
-    automaton = _compile(_as_signs(quoted.ids), quoted.bounds, passages["earliest"].to_numpy())
-    stream = _as_signs(words.ids_in(quoted.vocabulary))
-    bounds = words.bounds.tolist()
-    matches = [
-        (first + last_sign // _SIGNS_PER_WORD + 1, length)
-        for doc_id, first, end in zip(shard.doc_ids.tolist() if len(automaton) else [], bounds, bounds[1:])
-        for last_sign, (earliest, length) in automaton.iter(stream[_SIGNS_PER_WORD * first : _SIGNS_PER_WORD * end])
-        if earliest < doc_id
-    ]
-    ends, lengths = np.array(matches, np.int64).reshape(-1, 2).T
-    removed = Spans.union(ends - lengths, ends, words.bounds)
-    spans = words.in_bytes(removed)
-    changed = pa.array(np.arange(len(shard.texts)), mask=removed.covered() == 0)
-    return {
-        "n_words": words.counts,
-        "n_removed": removed.covered(),
-        "spans": spans.to_arrow(),
-        "kept_text": shard.texts.without(spans).to_arrow().take(changed),
+    words, first = shard.texts.words(), wanted["position"].to_numpy()
+    passages = pa.array(words.phrases(first, wanted["words"].to_numpy()), pa.binary(), size=len(wanted))
+    quoted = {
+        "earliest": shard.doc_ids[part_of(words.bounds, first)],
+        "verified": pc.equal(_digests(passage.as_buffer() for passage in passages), wanted["asked"]),
+        "passage": passages,
     }
+    return pa.table({name: wanted[name] for name in _REQUEST} | quoted)
+
+
+def _match_passages(fingerprinting: _Fingerprinting, most_words: int, shard: Shard, passages: pa.Table) -> pa.Table:
+    """A row for each text that holds a verified passage, and one with the fingerprints of the other passages."""
+    words, verified = shard.texts.words(), passages.filter(passages["verified"])
+    quoted = Texts.of(verified["passage"]).words()
+    signs, stream = _as_signs(quoted.ids), _as_signs(words.ids_in(quoted.vocabulary))
+    pieces = _disjoint_pieces(verified, quoted.bounds, fingerprinting.window)
+    removed = Spans.union(*np.empty((2, 0), np.int64), words.bounds)
+    for some in portions(pieces[:, 1], most_words):
+        found = _stream(_compile(signs, pieces[some]), stream, words.bounds.tolist(), shard.doc_ids.tolist())
+        starts, ends = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
+        removed = Spans.union(np.append(removed.starts, starts), np.append(removed.ends, ends), words.bounds)
+    spans = words.in_bytes(removed).to_arrow(shard.column("offset").to_numpy())
+    matched = pa.table({"identity": shard.column("identity"), "spans": spans}).filter(removed.covered() > 0)
 
+    mistaken = Texts.of(passages["passage"].filter(pc.invert(passages["verified"]))).words()
+    keys = fingerprinting.keys(mistaken.hashes(fingerprinting.seed), mistaken.windows(fingerprinting.window)[0])
+    disputed = pa.table({"disputed": [np.unique(keys).view(np.int64)]})
+    return pa.concat_tables([matched, disputed], promote_options="default").cast(_FINDINGS)
 
-def _compile(signs: str, bounds: np.ndarray, earliest: np.ndarray) -> ahocorasick.Automaton:
-    """An automaton that gives the earliest document and the length of each passage it meets."""
+
+def _disjoint_pieces(passages: pa.Table, bounds: np.ndarray, window: int) -> np.ndarray:
+    """Cut passages wherever another of the same origin begins or ends, so that no window is in two pieces.
+
+    At most one piece then ends at any word of a text, however the passages nest. Gives each piece's first word
+    among those between ``bounds``, its length and its earliest document.
+    """
+    first = passages["home"].to_numpy() << 32 | passages["position"].to_numpy()
+    order = np.argsort(first)
+    first, end = first[order], (first + np.diff(bounds) - window + 1)[order]
+    # Of the passages begun so far, the one that goes on the farthest.
+    farthest = np.maximum.accumulate(np.arange(len(end)) * (end == np.maximum.accumulate(end)))
+    cuts = np.unique([first, end])
+    source = farthest[part_of(first, cuts[:-1])]
+    starts, earliest = bounds[order[source]] + cuts[:-1] - first[source], passages["earliest"].to_numpy()[order[source]]
+    return np.column_stack([starts, np.diff(cuts) + window - 1, earliest])[cuts[:-1] < end[source]]
+
+
+def _compile(signs: str, pieces: np.ndarray) -> ahocorasick.Automaton:
+    """An automaton that gives the earliest document and the length of each piece it meets."""
     automaton = ahocorasick.Automaton()
-    # Of equal passages, the one added last prevails.
-    for doc_id, first, end in sorted(zip(earliest.tolist(), bounds.tolist(), bounds[1:].tolist()), reverse=True):
-        automaton.add_word(signs[_SIGNS_PER_WORD * first : _SIGNS_PER_WORD * end], (doc_id, end - first))
+    for first, length, earliest in pieces.tolist():
+        automaton.add_word(signs[_SIGNS_PER_WORD * first : _SIGNS_PER_WORD * (first + length)], (earliest, length))
     automaton.make_automaton()
     return automaton
 
 
+def _stream(automaton: ahocorasick.Automaton, signs: str, bounds: list[int], doc_ids: list[int]) -> Iterator[tuple]:
+    """The ranges of words that match a piece of an earlier document, merged as the matches arrive."""
+    for doc_id, first, end in zip(doc_ids, bounds, bounds[1:]):
+        merged = []
+        for last_sign, (earliest, length) in automaton.iter(signs[_SIGNS_PER_WORD * first : _SIGNS_PER_WORD * end]):
+            if earliest < doc_id:
+                stop = first + last_sign // _SIGNS_PER_WORD + 1
+                start = stop - length
+                while merged and merged[-1][1] >= start:
+                    start = min(start, merged.pop()[0])
+                merged.append((start, stop))
+        yield from merged
+
+
+def _cut_out(texts: Texts, matched: pa.Array) -> Columns:
+    found = Spans.of(matched, texts.bounds)
+    words, removed, spans = texts.cover(NON_SPACE, found.starts, found.ends)
+    return {"n_words": words, "n_removed": removed, "spans": spans.to_arrow(), "kept_text": texts.remainders(spans)}
+
+
 def _as_signs(word_ids: np.ndarray) -> str:
     """Spell each word id, or -1, as two characters from separate ranges.
 

@@ -8,10 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortwise.llm import suffix_dedup
+from cohortwise.llm import substring_dedup, suffix_dedup
 from cohortwise.llm.anchors import Anchoring
 from cohortwise.llm.shards import FAN_IN, SHARD_BYTES, Routes, ShardedCorpus, unpack
-from cohortwise.llm.substring_dedup import remove_repeated_passages
+from cohortwise.llm.substring_dedup import AUTOMATON_WORDS, FINGERPRINT_BITS, remove_repeated_passages
 from cohortwise.llm.suffix_dedup import ANCHOR_ROWS, remove_repeated_bytes
 from cohortwise.llm.suffix_sort import BASE, SuffixSorter
 from tests.llm import brute_force
@@ -83,6 +83,35 @@ def test_a_repeat_at_the_end_of_a_very_long_text_is_found(spark, set_limit):
     assert_words_removed(spark, rows, 50)
 
 
+def test_colliding_fingerprints_lose_no_window(spark, set_limit, monkeypatch):
+    set_limit(SHARD_BYTES, 20_000)
+    set_limit(FINGERPRINT_BITS, 3)
+    rounds, passages = [], substring_dedup._recurring_passages
+    monkeypatch.setattr(substring_dedup, "_recurring_passages", lambda *given: rounds.append(given) or passages(*given))
+    assert_words_removed(spark, overlapping(), 50)
+    assert len(rounds) == 3
+
+
+def test_nested_excerpts_of_a_much_copied_text(spark, set_limit):
+    set_limit(AUTOMATON_WORDS, 2_000)
+    rng = random.Random(7)
+    words = prose(rng, 200).split()
+    excerpts = [words[start : start + rng.randint(50, 99)] for start in rng.choices(range(100), k=150)]
+    texts = [" ".join(each) for each in [words] * 100 + excerpts * 2]
+    assert_words_removed(spark, list(zip(rng.sample(range(400), 400), texts)), 50)
+
+
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 30), st.integers(5, 20))))
+def test_every_window_of_nested_passages_is_in_exactly_one_piece(places):
+    homes, positions, lengths = np.array(places, np.int64).reshape(-1, 3).T
+    passages = pa.table({"home": homes, "position": positions, "earliest": homes})
+    origins = [(home, position + step) for home, position, length in places for step in range(length)]
+    pieces = substring_dedup._disjoint_pieces(passages, np.cumsum([0, *lengths]), 5).tolist()
+    windows = [origins[first + step] for first, length, _ in pieces for step in range(length - 4)]
+    assert sorted(windows) == sorted({(home, at + step) for home, at, length in places for step in range(length - 4)})
+    assert all(origins[first + length - 1] == (home, origins[first][1] + length - 1) for first, length, home in pieces)
+
+
 def test_a_text_in_every_shard_reaches_no_group_more_often_than_the_fan_in(spark, set_limit, monkeypatch):
     set_limit(SHARD_BYTES, 1_000)
     set_limit(FAN_IN, 4)
@@ -117,11 +146,13 @@ def test_rows_equal_in_id_and_text_are_spread_over_the_shards(spark, set_limit):
 
 
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_passages])
-def test_all_passes_share_one_shuffle_of_the_documents(spark, tmp_path, operator):
+def test_all_passes_share_one_shuffle_of_the_documents(spark, tmp_path, monkeypatch, operator):
+    passes, deliver = [], ShardedCorpus.deliver
+    monkeypatch.setattr(ShardedCorpus, "deliver", lambda *given: passes.append(deliver(*given)) or passes[-1])
     table(spark, overlapping()).write.parquet(str(tmp_path / "docs"))
-    result = operator(spark.read.parquet(str(tmp_path / "docs")))
-    result.collect()
-    final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    operator(spark.read.parquet(str(tmp_path / "docs")))
+    passes[-1].collect()
+    final_plan = passes[-1]._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final_plan.count("FileScan parquet") == 1
 
 
