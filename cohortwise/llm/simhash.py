@@ -4,43 +4,41 @@ Cut into d // 2 + 1 segments, two fingerprints within distance d have a segment
 one bit. They therefore agree on that segment once the right bit is made a wildcard. Each fingerprint is
 indexed under its 64 one-wildcard variants; an equality join finds the candidates to compare in full.
 
-Copies share a fingerprint and are indexed once. A crowded variant is joined tile by tile, so no task has
-an unbounded group, and its close pairs become spanning stars before they are rows. Among billions of
-fingerprints every variant is crowded by chance. Tiles then grow to hold those, and are sorted on further
-bits instead of being compared pair by pair.
+Copies share a fingerprint and are indexed once. A crowded variant, such as one of pages made from a template,
+is first linked within small tiles, in linear time. That connects most of its fingerprints, and the second round
+looks only at pairs that are still apart. Close pairs become spanning stars before they are rows.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations, pairwise
-from typing import NamedTuple
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.limits import Limit
-from cohortwise.llm.components import component_roots, spanning_stars
+from cohortwise.llm.components import component_roots
+from cohortwise.llm.hamming import Crowds, Linker
+from cohortwise.llm.skew import attach, attach_to_few
 from cohortwise.llm.tasks import Columns, per_text, release_memory, spare_name, with_fields
-from cohortwise.llm.texts import Texts, offsets, portions, ranges
+from cohortwise.llm.texts import Texts, portions
 from cohortwise.operators.groups import lookup
 from cohortwise.workspace import map_partitions, materialize
 
-# Fingerprints of one variant that are gathered into one row, on average, unless more share it by chance.
+# Fingerprints of one variant that are gathered into one row, on average, in the first round.
 TILE_ROWS = Limit("spark.cohortwise.llm.tileRows", 256)
 
 SEED = 42
 # A variant that more fingerprints than this share is crowded.
 _FEW = 8
 _FINGERPRINTS_PER_TASK = 20_000
-_PAIRS_AT_ONCE = 2**17
-_LARGEST_TILE = 2**16
-# A tile is sorted only if that can save this many comparisons for each fingerprint in each sort.
-_SORT_COST = 32
+_MEMBERS_AT_ONCE = 2**18
 _BUCKET = ["wildcard", "variant"]
+_MEMBER = pa.struct({"fingerprint": pa.int64(), "label": pa.int64()})
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
@@ -61,168 +59,153 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int =
     least id that links lead to. Texts without words are linked like any others. A row with a null id
     links others but names no component, so ``component_id`` is null only if all its ids are.
 
-    Repeated rows each get their row. Texts of any length are read whole, an empty table stays empty, and
-    other columns make no difference.
+    Repeated rows each get their row. Long texts are read whole, a stretch at a time, an empty table stays
+    empty, and other columns make no difference.
     """
     prints = materialize(with_fingerprints(docs, shingle).select("doc_id", "fingerprint"))
-    leaders = _leaders(prints, F.col("doc_id"), max_distance)
-    return prints.join(leaders, "fingerprint").select("doc_id", "fingerprint", F.col("leader").alias("component_id"))
+    shared = _leaders(prints, F.col("doc_id"), max_distance)
+    component = F.coalesce("leader", "doc_id").alias("component_id")
+    return attach(prints, shared, ["fingerprint"]).select("doc_id", "fingerprint", component)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
     It is the one with the least id, null ids last. Between rows of the same id a hash of the text
-    decides, and of rows with the same id and text any one stays.
+    decides, and of rows with the same id and text any one stays. Only such repeated rows are sure to be shuffled.
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
     prints = materialize(with_fingerprints(docs, shingle).select(identity.alias("identity"), "fingerprint"))
-    key = spare_name(docs, "identity")
-    leaders = _leaders(prints, F.col("identity"), max_distance).where("leader = own").select(F.col("own").alias(key))
-    return docs.withColumn(key, identity).dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
+    key, fate = spare_name(docs, "identity"), spare_name(docs, "fate")
+    led = attach(prints, _leaders(prints, F.col("identity"), max_distance), ["fingerprint"]).where("leader IS NOT NULL")
+    fates = F.expr("CASE WHEN any(identity != leader) THEN 'goes' WHEN count(*) > 1 THEN 'repeats' END").alias(fate)
+    fates = materialize(led.groupBy(F.col("identity").alias(key)).agg(fates).dropna())
+    rows = attach_to_few(docs.withColumn(key, identity), fates, key, like=prints.select(F.col("identity").alias(key)))
+    kept = rows.where(F.isnull(fate))
+    if not (repeated := fates.where(F.col(fate) == "repeats")).isEmpty():
+        copies = attach_to_few(docs.withColumn(key, identity), repeated, key).where(F.isnotnull(fate))
+        kept = kept.union(copies.dropDuplicates([key]))
+    return kept.drop(key, fate)
 
 
 def _leaders(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
-    """For each distinct fingerprint, the least ``rank`` of its ``own`` rows and of its whole component."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("own")))
+    """The least ``rank`` in the component of each fingerprint, leaving out those of rows that are alone."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("own"), F.count("*").alias("rows")))
     roots = component_roots(close_links(distinct, max_distance)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = materialize(rooted.groupBy("root").agg(F.min("own").alias("leader")))
-    return rooted.join(leaders, "root")
+    roots = roots.union(roots.select("root", "root").distinct())
+    shared = distinct.join(roots, "fingerprint", "left").where("rows > 1 OR root IS NOT NULL")
+    shared = materialize(shared.withColumn("root", F.coalesce("root", "fingerprint")))
+    leaders = materialize(shared.groupBy("root").agg(F.min("own").alias("leader")))
+    return materialize(attach(shared, leaders, ["root"]).select("fingerprint", "leader"))
 
 
-def close_links(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Links that connect the same distinct fingerprints as all pairs within ``max_distance`` would."""
-    spark, masks, size = distinct.sparkSession, _variant_masks(max_distance), distinct.count()
-    variants = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks.view(np.int64).tolist()))
-    by_chance = size >> int(np.bitwise_count(masks).min())
-    tile_rows = max(TILE_ROWS.get(spark), min(2 * by_chance, _LARGEST_TILE))
+def close_links(distinct: DataFrame, max_distance: int, comparisons: Accumulator | None = None) -> DataFrame:
+    """Links that connect the same distinct fingerprints as all pairs within ``max_distance`` would.
+
+    The ``comparisons`` that crowded variants take are added to that accumulator.
+    """
+    spark, tile_rows = distinct.sparkSession, TILE_ROWS.get(distinct.sparkSession)
+    masks = _variant_masks(max_distance).view(np.int64).tolist()
+    variants = F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))).alias(*_BUCKET)
     # The index has 64 rows for each fingerprint, so its tasks must each take far fewer than their bytes suggest.
-    tasks = max(spark.sparkContext.defaultParallelism, size // _FINGERPRINTS_PER_TASK)
-    index = distinct.select("fingerprint").repartition(tasks, "fingerprint")
-    index = index.select("fingerprint", F.posexplode(variants).alias(*_BUCKET))
+    tasks = max(spark.sparkContext.defaultParallelism, distinct.count() // _FINGERPRINTS_PER_TASK)
+    prints = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    index = prints.select("fingerprint", variants)
     crowded = index.groupBy(_BUCKET).count().where(F.col("count") > _FEW)
     crowded = materialize(crowded.select(*_BUCKET, F.ceil(F.col("count") / tile_rows).alias("tiles")))
 
+    def link(meetings: DataFrame) -> DataFrame:
+        return map_partitions(meetings, partial(_verify, max_distance, comparisons), "node long, parent long")
+
     sparse = lookup(index, crowded, _BUCKET, "fingerprint", "left_anti")
     pairs = sparse.toDF("node", *_BUCKET).hint("merge").join(sparse.toDF("parent", *_BUCKET), _BUCKET)
     close = pairs.where(f"node > parent AND bit_count(node ^ parent) <= {max_distance}").select("node", "parent")
-    return close.union(_crowded_links(lookup(index, crowded, _BUCKET, "fingerprint", "inner"), max_distance))
+    members = lookup(index, crowded, _BUCKET, "fingerprint", "inner").withColumn("label", F.col("fingerprint"))
+    links = close.union(link(_gather(members, _BUCKET).selectExpr("members", "slice(members, 1, 0) AS others")))
+    if (divided := crowded.where("tiles > 1").select(_BUCKET)).isEmpty():
+        return links
 
+    roots = component_roots(links).toDF("node", "parent")
+    labelled = prints.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    labelled = labelled.select("fingerprint", F.coalesce("root", "fingerprint").alias("label"), variants)
+    members = materialize(lookup(labelled, divided, _BUCKET, "fingerprint", "inner"))
+    return roots.union(link(_remaining_meetings(members, tile_rows**2, max_distance).repartition(tasks)))
 
-def _crowded_links(index: DataFrame, max_distance: int) -> DataFrame:
-    members = index.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
+
+def _gather(members: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal the fingerprints of each key into its ``tiles``, and give each tile a row."""
+    members = members.withColumn("tile", F.pmod(F.xxhash64("fingerprint", *keys), "tiles"))
     # Spark would otherwise keep a variant's tiles in the partition that the join put them in.
-    members = members.withColumn("spread", F.xxhash64(*_BUCKET, "tile")).repartition("spread")
-    tiles = members.groupBy("spread", *_BUCKET, "tiles", "tile").agg(F.collect_list("fingerprint").alias("members"))
-    tiles = materialize(tiles.drop("spread"))
+    members = members.withColumn("spread", F.xxhash64(*keys, "tile")).repartition("spread")
+    gathered = F.collect_list(F.struct("fingerprint", "label")).alias("members")
+    return members.groupBy("spread", *keys, "tile").agg(gathered).drop("spread")
+
 
-    earlier = tiles.where("tile < tiles - 1").selectExpr(
-        *_BUCKET, "tile AS low", "explode(sequence(tile + 1, tiles - 1)) AS high", "members"
-    )
-    later = tiles.where("tile > 0").selectExpr(
-        *_BUCKET, "explode(sequence(0L, tile - 1)) AS low", "tile AS high", "members AS others"
-    )
-    across = earlier.join(later, [*_BUCKET, "low", "high"]).select("members", "others")
-    candidates = across.unionByName(tiles.select("members"), allowMissingColumns=True)
-    return map_partitions(candidates, lambda batches: _verify(batches, max_distance), "node long, parent long")
+def _remaining_meetings(members: DataFrame, tile_rows: int, max_distance: int) -> DataFrame:
+    """The tiles of ``members`` that must meet ``others``, or each other, for no link between labels to be missed.
+
+    Fingerprints with a variant's commonest label need not meet each other. Nor need those that agree on its
+    wildcard bit, unless it is the first of its segment, for they share all variants of that segment.
+    """
+    sizes = members.groupBy(*_BUCKET, "label").count().groupBy(_BUCKET)
+    mixed = sizes.agg(F.max(F.struct("count", "label")).label.alias("commonest"), F.count("*").alias("labels"))
+    members = lookup(members, materialize(mixed.where("labels > 1")), _BUCKET, "fingerprint", "inner")
+    members = members.selectExpr("*", "getbit(fingerprint, wildcard) AS side", "label = commonest AS joined")
+    kind = [*_BUCKET, "side", "joined"]
+    kinds = materialize(members.groupBy(kind).agg(F.ceil(F.count("*") / tile_rows).alias("tiles")))
+    name = F.struct(*kind, "tile").alias("name")
+    tiles = materialize(_gather(lookup(members, kinds, kind, "fingerprint", "inner"), kind).select(name, "members"))
+
+    names = kinds.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))")).select(*_BUCKET, name)
+    meetings = names.toDF(*_BUCKET, "one").join(names.toDF(*_BUCKET, "other"), _BUCKET)
+    is_first = F.col("wildcard").isin(_segment_bounds(max_distance))
+    meetings = meetings.where("one <= other AND NOT (one.joined AND other.joined)")
+    meetings = meetings.where(is_first | (F.col("one.side") != F.col("other.side")))
+    meetings = meetings.join(tiles.toDF("one", "members"), "one").join(tiles.toDF("other", "others"), "other")
+    return meetings.selectExpr("members", "if(one = other, array(), others) AS others")
+
+
+def _segment_bounds(max_distance: int) -> list[int]:
+    segments = max_distance // 2 + 1
+    return [64 * number // segments for number in range(segments + 1)]
 
 
 def _variant_masks(max_distance: int) -> np.ndarray:
     """For each bit, the other bits of its segment."""
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits.")
-    segments = max_distance // 2 + 1
-    cuts = pairwise(64 * number // segments for number in range(segments + 1))
+    cuts = pairwise(_segment_bounds(max_distance))
     masks = [(1 << high) - (1 << low) - (1 << bit) for low, high in cuts for bit in range(low, high)]
     return np.array(masks, np.uint64)
 
 
-def _block_masks(max_distance: int) -> np.ndarray:
-    """Every two of d + 2 blocks of bits. Fingerprints within distance d agree under one of these masks.
-
-    The blocks are interleaved, so each has its share of the bits that a variant leaves open.
-    """
-    count = max_distance + 2
-    blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
-    return np.array([one | other for one, other in combinations(blocks, 2)], np.uint64).view(np.int64)
-
-
-class _Candidates(NamedTuple):
-    """Fingerprint i of the ``pool`` meets the ``partners[i]`` that follow each other from ``firsts[i]``."""
-
-    pool: np.ndarray
-    firsts: np.ndarray
-    partners: np.ndarray
-
-    @classmethod
-    def equal_under(cls, mask: np.int64, fingerprints: np.ndarray) -> "_Candidates":
-        pool = fingerprints[np.argsort(fingerprints & mask)]
-        keys, firsts = pool & mask, np.arange(len(pool)) + 1
-        return cls(pool, firsts, np.searchsorted(keys, keys, side="right") - firsts)
-
-    def within(self, max_distance: int) -> Iterator[np.ndarray]:
-        """The close pairs, a portion at a time."""
-        pool, firsts, partners = self
-        for part in portions(partners, _PAIRS_AT_ONCE):
-            left, right = np.repeat(pool[part], partners[part]), pool[ranges(firsts[part], partners[part])]
-            close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-            yield np.stack([left[close], right[close]])
-
-
-def _candidates(tiles: pa.RecordBatch, masks: np.ndarray) -> Iterator[_Candidates]:
-    """Each row's ``members`` meet its ``others``, or each other if it has none.
-
-    In a large row only those meet that are equal under one of the ``masks``, if that makes fewer pairs.
-    """
-    members, others = (tiles[name].flatten().to_numpy() for name in ("members", "others"))
-    sizes, other_sizes = (tiles[name].value_lengths().fill_null(0).to_numpy() for name in ("members", "others"))
-    row, pool = np.repeat(np.arange(len(tiles)), sizes), np.concatenate([members, others])
-    alone, bounds, other_bounds = other_sizes[row] == 0, offsets(sizes), len(members) + offsets(other_sizes)
-    firsts = np.where(alone, np.arange(len(members)) + 1, other_bounds[row])
-    partners = np.where(alone, bounds[row + 1], other_bounds[row + 1]) - firsts
-    pairs = np.diff(offsets(partners)[bounds])
-    for large in np.flatnonzero(pairs // (_SORT_COST * len(masks)) > sizes + other_sizes):
-        own, other = (slice(*each[large : large + 2]) for each in (bounds, other_bounds))
-        narrowed = [_Candidates.equal_under(mask, np.append(pool[own], pool[other])) for mask in masks]
-        if sum(each.partners.sum() for each in narrowed) < pairs[large]:
-            partners[own] = 0
-            yield from narrowed
-    yield _Candidates(pool, firsts, partners)
-
-
-def _stars(pairs: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The ``spanning_stars`` of any number of pairs, in memory that follows the number of their ends."""
-    held, waiting = [np.empty((2, 0), np.int64)], 0
-    for portion in pairs:
-        held.append(portion)
-        if (waiting := waiting + portion.size) > max(_PAIRS_AT_ONCE, held[0].size):
-            held, waiting = [np.stack(spanning_stars(*np.hstack(held)))], 0
-    return spanning_stars(*np.hstack(held))
-
-
-def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    masks = _block_masks(max_distance)
-    for tiles in batches:
-        links = _stars(pairs for candidates in _candidates(tiles, masks) for pairs in candidates.within(max_distance))
+def _verify(
+    max_distance: int, comparisons: Accumulator | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Links between labels, from rows whose ``members`` meet their ``others``, or each other if there are none."""
+    for batch in batches:
+        sizes = np.array([column.value_lengths().to_numpy() for column in batch.columns])
+        for some in portions(sizes.sum(axis=0), _MEMBERS_AT_ONCE):
+            own, other = (np.repeat(np.arange(len(side)), side) for side in sizes[:, some])
+            sides = np.append(2 * (sizes[1, some] > 0)[own], np.full(len(other), 3))
+            everyone = pa.concat_arrays([column[some].flatten().cast(_MEMBER) for column in batch.columns])
+            linker = Linker(*(field.to_numpy() for field in everyone.flatten()), max_distance)
+            linker.connect(Crowds(np.arange(len(everyone)), np.append(own, other), sides))
+            if comparisons is not None:
+                comparisons.add(linker.comparisons)
+            yield pa.record_batch(list(linker.links()), names=["node", "parent"])
         release_memory()
-        yield pa.record_batch(list(links), names=["node", "parent"])
 
 
 def _fingerprints(shingle: int, texts: Texts) -> Columns:
-    words = texts.lower().words()
-    all_words = pa.LargeListArray.from_arrays([0, len(words)], words.spellings)
-    joined = pc.binary_join(all_words, pa.scalar(b" ", pa.large_binary()))[0].as_py()
-    places = offsets(words.ends - words.starts + 1)
-    firsts, lengths = words.windows(shingle)
-    extents = zip(places[firsts].tolist(), (places[firsts + lengths] - 1).tolist())
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[start:end], SEED) for start, end in extents], np.uint64)
-
-    bounds = np.searchsorted(firsts, words.bounds)
-    worded = words.counts > 0
-    fingerprints = np.zeros(len(texts), np.uint64)
-    for bit in range(64):
-        votes = np.add.reduceat(hashes >> bit & 1, bounds[:-1][worded])
-        fingerprints[worded] |= (2 * votes > np.diff(bounds)[worded]).astype(np.uint64) << bit
-    return {"fingerprint": fingerprints.view(np.int64)}
+    votes, shingles = np.zeros((64, len(texts)), np.uint64), np.zeros(len(texts), np.int64)
+    for stretch in texts.stretches(overlap=shingle - 1):
+        words = stretch.texts.lower().words()
+        firsts, lengths = words.windows(shingle)
+        hashes = map(xxhash.xxh64_intdigest, words.phrases(firsts, lengths), repeat(SEED))
+        hashes, bounds = np.fromiter(hashes, np.uint64, len(firsts)), np.searchsorted(firsts, words.bounds)
+        worded = np.flatnonzero(words.counts)
+        shingles[stretch.rows] += np.diff(bounds)
+        for bit in range(64):
+            votes[bit, stretch.rows.start + worded] += np.add.reduceat(hashes >> bit & 1, bounds[worded])
+    return {"fingerprint": np.packbits(2 * votes > shingles, axis=0, bitorder="little").T.copy().view("<i8").ravel()}

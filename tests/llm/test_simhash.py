@@ -6,6 +6,7 @@ import pytest
 
 from cohortwise.llm import simhash
 from cohortwise.llm.components import component_roots, spanning_stars
+from cohortwise.llm.hamming import Crowds, Linker
 from cohortwise.llm.simhash import (
     TILE_ROWS,
     close_links,
@@ -13,12 +14,17 @@ from cohortwise.llm.simhash import (
     near_duplicate_groups,
     with_fingerprints,
 )
+from cohortwise.llm.texts import Texts
 from tests.llm import brute_force
 from tests.llm.corpus import bag, overlapping, prose, table
 
 
-def test_groups_match_brute_force(spark):
+@pytest.mark.parametrize("large", [False, True], ids=["broadcast", "shuffled"])
+def test_groups_match_brute_force(spark, request, large):
     rows = [*overlapping(), (None, "a text whose only row has no id")]
+    if large:
+        request.getfixturevalue("as_if_large")
+        rows += [(-99, "")] * 40
     prints = [brute_force.fingerprint(text) for _, text in rows]
     least = {}
     for group in brute_force.hamming_groups(set(prints), 4):
@@ -67,7 +73,8 @@ def test_a_crowd_of_close_fingerprints_gives_no_row_per_pair(spark):
 
 
 def tile_rows(*rows: tuple[np.ndarray, np.ndarray | None]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(side, pa.list_(pa.int64())) for side in zip(*rows)], names=["members", "others"])
+    sides = ([[(value, value) for value in ([] if tile is None else tile)] for tile in side] for side in zip(*rows))
+    return pa.record_batch([pa.array(side, pa.list_(simhash._MEMBER)) for side in sides], names=["members", "others"])
 
 
 def sharing_a_variant(rng: np.random.Generator, count: int, open_bits: int = 43) -> np.ndarray:
@@ -84,14 +91,35 @@ def test_large_tiles_lose_no_close_pair(distance, open_bits):
     close = [np.flatnonzero(np.bitwise_count((both ^ value).view(np.uint64)) <= distance) for value in both]
     expected = spanning_stars(np.repeat(both, list(map(len, close))), both[np.concatenate(close)])
     for rows in ([(both[:9], None), (both, None)], [(members, None), (members, others), (others, None)]):
-        (links,) = simhash._verify([tile_rows(*rows)], distance)
+        (links,) = simhash._verify(distance, None, [tile_rows(*rows)])
         assert np.array_equal([links["node"], links["parent"]], expected)
 
 
 def test_few_of_those_that_share_a_variant_by_chance_are_compared():
     crowd = sharing_a_variant(np.random.default_rng(0), 50_000)
-    candidates = simhash._candidates(tile_rows((crowd, None)), simhash._block_masks(4))
-    assert sum(each.partners.sum() for each in candidates) < 25 * len(crowd)
+    linker, zeros = Linker(crowd, crowd, 4), np.zeros(len(crowd), np.int64)
+    linker.connect(Crowds(np.arange(len(crowd)), zeros, zeros))
+    assert linker.comparisons < 25 * len(crowd)
+
+
+def test_templated_pages_are_connected_in_far_fewer_comparisons_than_the_square(spark):
+    template, counts = prose(random.Random(2), 60), []
+    for pages in (4_000, 16_000):
+        texts = [template + "".join(f" p{page}w{word}" for word in range(8)) for page in range(pages)]
+        prints = np.unique(simhash._fingerprints(4, Texts.of(pa.array(texts)))["fingerprint"])
+        comparisons = spark.sparkContext.accumulator(0)
+        links = close_links(table(spark, zip(prints), "fingerprint long"), 4, comparisons).toArrow()
+        close = [prints[np.bitwise_count((prints ^ value).view(np.uint64)) <= 4] for value in prints]
+        expected = spanning_stars(np.repeat(prints, list(map(len, close))), np.concatenate(close))
+        assert np.array_equal(spanning_stars(*(column.to_numpy() for column in links.columns)), expected)
+        counts.append(comparisons.value)
+    assert 0 < counts[1] < 6 * counts[0]
+
+
+def test_dropping_near_copies_shuffles_no_text(spark):
+    rows = list(dict(overlapping()).items())
+    plan = drop_near_duplicates(table(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
 
 
 def test_a_long_chain_in_random_order_is_one_component(spark):
