@@ -1,32 +1,37 @@
 """Finds benchmark passages in training documents and cuts them out.
 
-Each task builds an FM-index over a shard of its documents and searches every benchmark window in it.
-The corpus is read once and never shuffled. Matching is exact, and uses no hashes.
+Each task builds an FM-index over a shard of its documents, once, and searches every benchmark window in it.
+The corpus is neither shuffled nor copied. Matching is exact, and uses no hashes.
 """
 
 import string
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.limits import Limit
 from cohortwise.llm.fm_index import FMIndex
-from cohortwise.llm.tasks import ROW_BYTES, Columns, PerWorker, per_text, spare_name, text_bytes, with_fields
-from cohortwise.llm.texts import SPANS, Spans, Texts, Words, byte_class, offsets, part_of, ranges
+from cohortwise.llm.items import ItemBlocks
+from cohortwise.llm.skew import attach_to_few
+from cohortwise.llm.tasks import Columns, PerWorker, per_text, row_identity, spare_name, with_fields
+from cohortwise.llm.texts import SPANS, Spans, Texts, byte_class, offsets, part_of, ranges
 from cohortwise.workspace import materialize
 
-# Bytes of benchmark text that are broadcast at once. A larger benchmark takes a pass for each block.
-BENCHMARK_BYTES = Limit("spark.cohortwise.llm.benchmarkBytes", 8 * 2**20)
 # Bytes of documents under one index.
 INDEX_BYTES = Limit("spark.cohortwise.llm.indexBytes", 2 * 2**20)
+# Blocks of the benchmark that are searched in the same index. More take further passes, which store only their hits.
+BLOCKS_PER_PASS = 4
 
-_WORD = byte_class((string.digits + string.ascii_lowercase).encode() + bytes(range(0x80, 0x100)))
+_WORD = byte_class((string.digits + string.ascii_letters).encode() + bytes(range(0x80, 0x100)))
 _END_OF_DOCUMENT, _FIRST_WORD = 1, 2
-_FINDINGS = f"n_words long, n_hit long, item_ids array<string>, hits {SPANS}, spans {SPANS}, cut binary"
+_FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {SPANS}, cut binary"
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -40,48 +45,76 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     without them; null stays null). An item with a null id is removed like any other, but not listed.
     Every row is judged by its own text, so null or repeated document ids make no difference.
 
-    Texts of any length are read whole, and an empty table stays empty. Other columns are carried along,
-    unless a result of the same name replaces them.
+    Long texts are read whole, under one index for each stretch, and an empty table stays empty. Other columns
+    are carried along, unless a result of the same name replaces them.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    spark = docs.sparkSession
-    name = spare_name(docs, "findings")
-    found = F.col(name)
-    docs = docs.withColumn(name, F.lit(None).cast(f"struct<hits: {SPANS}, item_ids: array<string>>"))
-    for number, block in enumerate(_blocks(benchmark)):
-        phrases = PerWorker(spark, partial(_Phrases, window=window), block.toArrow())
-        search = per_text(partial(_search, phrases), _FINDINGS, INDEX_BYTES.get(spark), found.hits, found.item_ids)
-        # Finishing the earlier pass first leaves each worker with one block of the benchmark at a time.
-        docs = (materialize(docs) if number else docs).withColumn(name, search)
+    spark, key, name = docs.sparkSession, spare_name(docs, "identity"), spare_name(docs, "findings")
+    nothing, found = F.lit(None).cast(f"struct<spans: {SPANS}, item_ids: array<string>>"), F.col(name)
+
+    def search(blocks: Sequence[pa.Table], earlier: Column) -> Column:
+        phrases = PerWorker(spark, lambda tables: [_Phrases(items, window) for items in tables], blocks)
+        size = INDEX_BYTES.get(spark)
+        return per_text(partial(_search, phrases, window, size), _FINDINGS, size, earlier.spans, earlier.item_ids)
+
+    blocks = ItemBlocks(benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text"))
+    passes, hits = batched(blocks, BLOCKS_PER_PASS), []
+    for _ in range((len(blocks) - 1) // BLOCKS_PER_PASS):
+        searched = docs.select(row_identity().alias(key), search(next(passes), nothing).alias(name))
+        hits.append(materialize(searched.where(found.n_hit > 0).select(key, f"{name}.spans", f"{name}.item_ids")))
+    if hits:
+        gathered = F.struct(*(F.flatten(F.collect_set(each)).alias(each) for each in ("spans", "item_ids")))
+        earlier = materialize(reduce(DataFrame.union, hits).groupBy(key).agg(gathered.alias(name)))
+        docs = attach_to_few(docs.withColumn(key, row_identity()), earlier, key).drop(key)
+    docs = docs.withColumn(name, search(next(passes), found if hits else nothing))
     results = [found[field].alias(field) for field in ("n_words", "n_hit", "item_ids", "spans")]
     clean_text = F.coalesce(found.cut.cast("string"), F.col("text")).alias("clean_text")
     return with_fields(docs, F.struct(*results, clean_text)).drop(name)
 
 
-def _blocks(benchmark: DataFrame) -> list[DataFrame]:
-    """The distinct items, dealt by hash into as many blocks as their measured size calls for."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes()).toDF("item_id", "text").distinct()
-    size = items.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 1
-    count = -(-size // BENCHMARK_BYTES.get(benchmark.sparkSession))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    return [items.where(F.col("text").isNotNull() & (block == number)) for number in range(count)]
+def scrub(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """``decontaminate`` until no window is left, since the words around a cut may form one.
+
+    Adds ``clean_text`` and ``words_left``, which is null for a text that lost nothing. Only the texts that
+    changed are stored and searched again. Odd rows and other columns fare as in ``decontaminate``.
+    """
+    rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"), F.col("text").cast("string"))
+    texts, rounds = rows, []
+    while not rounds or not texts.isEmpty():
+        cut = decontaminate(texts, benchmark, window).where("true" if rounds else "n_hit > 0")
+        columns = ["identity", "row", "clean_text AS text", "n_words - n_hit AS words_left", "n_hit > 0 AS changed"]
+        rounds.append(materialize(cut.selectExpr(*columns).hint("rebalance")))
+        texts = rounds[-1].where("changed")
+    unchanged = attach_to_few(rows, materialize(rounds[0].select("identity", "changed").distinct()), "identity")
+    finished = reduce(DataFrame.union, rounds).where("NOT changed")
+    both = unchanged.where("changed IS NULL").unionByName(finished, allowMissingColumns=True)
+    name = spare_name(docs, "result")
+    result = F.struct(F.col("text").alias("clean_text"), "words_left").alias(name)
+    return with_fields(both.select("row.*", result), F.col(name)).drop(name)
 
 
 class _Phrases:
     """The distinct windows of a block of items, and which items hold each."""
 
     def __init__(self, items: pa.Table, window: int):
-        self.words = Texts.of(items["text"]).lower().words(_WORD)
-        starts, lengths = self.words.windows(window)
-        spelt = Texts(self.words.ids.view(np.uint8), 4 * self.words.bounds).excerpts(4 * starts, 4 * lengths)
+        words = Texts.of(items["text"]).lower().words(_WORD)
+        starts, lengths = words.windows(window)
+        spelt = Texts(words.ids.view(np.uint8), 4 * words.bounds).excerpts(4 * starts, 4 * lengths)
         phrases = spelt.to_arrow().dictionary_encode().indices.to_numpy()
         _, firsts, counts = np.unique(phrases, return_index=True, return_counts=True)
-        self.starts, self.lengths = starts[firsts], lengths[firsts]
-        self._holders = self.words.owners[starts[np.argsort(phrases)]]
-        self._holder_bounds = offsets(counts)
+        self._vocabulary, self._word_ids = words.vocabulary, words.ids
+        self._starts, self._lengths = starts[firsts].astype(np.int32), lengths[firsts].astype(np.int32)
+        self._holders = words.owners[starts[np.argsort(phrases)]].astype(np.int32)
+        self._holder_bounds = offsets(counts).astype(np.int32)
         self._item_ids = items["item_id"].to_numpy()
 
+    def find(self, index: FMIndex, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The phrase, position and length of every occurrence in an index over words of that ``vocabulary``."""
+        symbols = pc.add(pc.index_in(self._vocabulary, vocabulary), _FIRST_WORD).fill_null(-1).to_numpy()
+        found, positions = index.find(symbols.astype(np.int32)[self._word_ids], self._starts, self._lengths)
+        return found, positions, self._lengths[found]
+
     def items(self, documents: np.ndarray, phrases: np.ndarray) -> pd.DataFrame:
         """The items behind the phrases that were found in each document."""
         documents, phrases = _distinct_pairs(documents, phrases)
@@ -95,36 +128,37 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return np.divmod(np.unique(left << 32 | right), 2**32)
 
 
-def _search(shared: PerWorker[_Phrases], texts: Texts, earlier_hits: pa.Array, earlier_items: pa.Array) -> Columns:
-    """Index one shard, and add the occurrences of one block of phrases to those of earlier blocks."""
-    phrases = shared.get()
-    words = texts.lower().words(_WORD)
-    found, documents, starts = _occurrences(words, phrases)
-    earlier = Spans.of(earlier_hits, words.bounds)
-    ends = starts + phrases.lengths[found]
-    hits = Spans.union(np.append(starts, earlier.starts), np.append(ends, earlier.ends), words.bounds)
-    spans = words.in_bytes(hits)
-    changed = pa.array(np.arange(len(texts)), mask=hits.covered() == 0)
+def _search(
+    shared: PerWorker[list[_Phrases]],
+    window: int,
+    index_bytes: int,
+    texts: Texts,
+    earlier_spans: pa.Array,
+    earlier_items: pa.Array,
+) -> Columns:
+    """Index one shard, and add the occurrences of all phrases to those that earlier passes found."""
+    earlier = Spans.of(earlier_spans, texts.bounds)
+    hits, items = [np.array([earlier.starts, earlier.ends])], []
+    for stretch in texts.stretches(_WORD, window - 1, index_bytes):
+        words = stretch.texts.lower().words(_WORD)
+        index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _END_OF_DOCUMENT))
+        for phrases in shared.get():
+            found, positions, lengths = phrases.find(index, words.vocabulary)
+            # The index has one symbol more than the words for each document that has ended.
+            documents = part_of(words.bounds + np.arange(len(words.bounds)), positions)
+            spans = words.in_bytes(Spans.union(positions - documents, positions - documents + lengths, words.bounds))
+            hits.append(stretch.start + np.array([spans.starts, spans.ends]))
+            items.append(phrases.items(stretch.rows.start + documents, found))
+    counts, hit_counts, spans = texts.cover(_WORD, *np.hstack(hits))
     return {
-        "n_words": words.counts,
-        "n_hit": hits.covered(),
-        "item_ids": _item_lists(phrases.items(documents, found), earlier_items),
-        "hits": hits.to_arrow(),
+        "n_words": counts,
+        "n_hit": hit_counts,
+        "item_ids": _item_lists(pd.concat(items), earlier_items),
         "spans": spans.to_arrow(),
-        "cut": texts.without(spans).to_arrow().take(changed),
+        "cut": texts.remainders(spans),
     }
 
 
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The phrase, the document and the first word of every occurrence."""
-    index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _END_OF_DOCUMENT))
-    known = phrases.words.ids_in(words.vocabulary)
-    found, positions = index.find(np.where(known < 0, -1, known + _FIRST_WORD), phrases.starts, phrases.lengths)
-    # The index has one symbol more than the words for each document that has ended.
-    documents = part_of(words.bounds + np.arange(len(words.bounds)), positions)
-    return found, documents, positions - documents
-
-
 def _item_lists(found: pd.DataFrame, earlier: pa.Array) -> pa.Array:
     known = pa.table({"document": earlier.value_parent_indices(), "item_id": earlier.flatten()}).to_pandas()
     pairs = pd.concat([found, known]).dropna().drop_duplicates().sort_values(["document", "item_id"])

@@ -9,6 +9,8 @@ from cohortwise.llm.texts import offsets, ranges, run_starts
 
 # One text position in this many is stored. Locating a match takes fewer steps than that.
 SAMPLE_RATE = 16
+# Rounds in which only some phrases are searched, to rule out their neighbours. Then the rest are searched at once.
+_PROBING_ROUNDS = 3
 
 
 class RankedBits:
@@ -52,7 +54,10 @@ class WaveletTree:
 
 
 class FMIndex:
-    """The Burrows-Wheeler transform of positive ``symbols``, with a sample of suffix positions."""
+    """The Burrows-Wheeler transform of positive ``symbols``, with a sample of suffix positions.
+
+    ``steps`` counts the backward steps that searches have taken through the wavelet tree.
+    """
 
     def __init__(self, symbols: np.ndarray):
         symbols = np.append(symbols, 0).astype(np.int32)
@@ -62,27 +67,44 @@ class FMIndex:
         self._transform = WaveletTree(symbols[suffixes - 1])
         self._sampled = RankedBits(sampled)
         self._samples = suffixes[sampled]
+        self._symbol_rows = offsets(np.bincount(symbols))
+        self.steps = 0
 
     def find(self, source: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Phrase number and position of every occurrence of the phrases that are ranges of ``source``.
 
-        A negative symbol in ``source`` stands for one that the index lacks.
-        """
-        low, high = self._backward_search(source, starts + lengths, lengths)
-        return np.repeat(np.arange(len(starts)), high - low), self._locate(ranges(low, high - low))
+        A negative symbol in ``source`` stands for one that the index lacks. Neither the starts nor the ends of
+        the phrases may descend.
 
-    def _backward_search(self, source: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each phrase, the range of sorted suffixes that begin with it."""
-        rows = np.repeat([[0], [self._size]], len(ends), axis=1)
-        active, matched = np.arange(len(ends)), 0
+        Overlapping phrases share their searches. One that fails has found the longest match that ends there,
+        and one symbol more rules out every phrase that holds it. Most phrases are never searched themselves.
+        """
+        ends, lacking = starts + lengths, offsets(source < 0)
+        waiting, found, rows = np.flatnonzero(lacking[starts] == lacking[ends]), [], []
+        for attempt in range(_PROBING_ROUNDS + 1):
+            stride = int(lengths[waiting].max(initial=1))
+            probed = run_starts(starts[waiting] // stride) | (attempt == _PROBING_ROUNDS)
+            probes, waiting = waiting[probed], waiting[~probed]
+            (low, high), read = self._backward_search(source, ends[probes], lengths[probes])
+            found.append(np.repeat(probes, high - low))
+            rows.append(ranges(low, high - low))
+            absent_ends = ends[probes[low == high]]
+            latest_starts = np.maximum.accumulate(np.append(-1, absent_ends - read[low == high]))
+            waiting = waiting[latest_starts[np.searchsorted(absent_ends, ends[waiting], "right")] < starts[waiting]]
+        return np.concatenate(found), self._locate(np.concatenate(rows))
+
+    def _backward_search(
+        self, source: np.ndarray, ends: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each phrase, the range of sorted suffixes that begin with it, and how many symbols were read."""
+        rows, read = self._symbol_rows[source[ends - 1] + [[0], [1]]], np.ones(len(ends), np.int64)
+        active = np.flatnonzero(lengths > 1)
         while active.size:
-            matched += 1
-            symbols = source[ends[active] - matched]
-            rows[:, active[symbols < 0]] = 0
-            active, symbols = active[symbols >= 0], symbols[symbols >= 0]
-            rows[:, active] = self._transform.sorted_rank(rows[:, active], symbols)
-            active = active[(rows[0, active] < rows[1, active]) & (lengths[active] > matched)]
-        return rows
+            self.steps += active.size
+            read[active] += 1
+            rows[:, active] = self._transform.sorted_rank(rows[:, active], source[ends[active] - read[active]])
+            active = active[(rows[0, active] < rows[1, active]) & (lengths[active] > read[active])]
+        return rows, read
 
     def _locate(self, rows: np.ndarray) -> np.ndarray:
         """Walk back through the text from each sorted suffix to one whose position is stored."""

@@ -5,18 +5,22 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortwise.llm.decontamination import BENCHMARK_BYTES, INDEX_BYTES, decontaminate
+from cohortwise.llm import decontamination
+from cohortwise.llm.decontamination import INDEX_BYTES, decontaminate, scrub
 from cohortwise.llm.fm_index import FMIndex
+from cohortwise.llm.items import BENCHMARK_BYTES
 from tests.llm import brute_force
 from tests.llm.corpus import bag, overlapping, prose, table
 
 ITEMS = "item_id long, text string"
 
 
-@pytest.mark.parametrize("in_blocks", [False, True])
-def test_hits_items_and_clean_texts_match_brute_force(spark, set_limit, in_blocks):
-    if in_blocks:
-        set_limit(BENCHMARK_BYTES, 900)
+@pytest.mark.parametrize("block_bytes", [None, 900, 200], ids=["whole", "in blocks", "in passes"])
+def test_hits_items_and_clean_texts_match_brute_force(spark, set_limit, monkeypatch, block_bytes):
+    stored, materialize = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda frame: stored.extend(frame.columns) or materialize(frame))
+    if block_bytes:
+        set_limit(BENCHMARK_BYTES, block_bytes)
         set_limit(INDEX_BYTES, 3_000)
     rows = overlapping()
     quoted = [" - ".join(text.split()[3:20]).encode().upper().decode() for _, text in rows[:6]]
@@ -30,6 +34,7 @@ def test_hits_items_and_clean_texts_match_brute_force(spark, set_limit, in_block
     found = decontaminate(table(spark, rows), table(spark, items, ITEMS)).collect()
     assert bag((*row[:5], brute_force.benchmark_words(row.clean_text)) for row in found) == bag(expected)
     assert all(row.clean_text == row.text for row in found if not row.n_hit)
+    assert set(stored) == ({"identity", "spans", "item_ids", "findings"} if block_bytes == 200 else set())
 
 
 def test_spans_are_merged_and_never_cross_documents(spark):
@@ -59,3 +64,29 @@ def test_the_index_locates_every_occurrence(text, source):
     found = FMIndex(np.array(text, int)).find(np.array(source), starts, len(source) - starts)
     expected = [(s, at) for s in starts for at in range(len(text)) if text[at : at + len(source) - s] == source[s:]]
     assert sorted(zip(*found)) == expected
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(1, 4), max_size=80), st.integers(1, 7))
+def test_overlapping_windows_that_share_their_searches_are_all_found(text, source, window):
+    source = [symbol if symbol in text else -1 for symbol in source]
+    starts = np.arange(len(source) - window + 1)
+    found = FMIndex(np.array(text, int)).find(np.array(source, int), starts, np.full(len(starts), window))
+    expected = [(s, at) for s in starts for at in range(len(text)) if text[at : at + window] == source[s : s + window]]
+    assert sorted(zip(*found)) == expected
+
+
+def test_absent_windows_take_less_than_a_step_each():
+    text, source = np.random.default_rng(1).integers(1, 300, (2, 50_000))
+    index, starts = FMIndex(text), np.arange(len(source) - 9)
+    assert not index.find(source, starts, np.full(len(starts), 10))[0].size and index.steps < len(starts) / 3
+
+
+def test_scrubbing_removes_the_windows_that_its_own_cuts_make(spark):
+    first, second = "a b c d e f g h i j", "k l m n o p q r s t"
+    nested = f"x k l m a b c d e {second} f g h i j n o p q r s t y"
+    rows = [(1, nested, "own"), (1, nested, "own"), (None, first, "own"), (3, "a b", "own"), (4, None, "own")]
+    docs = table(spark, rows, "doc_id long, text string, changed string")
+    found = scrub(docs, table(spark, enumerate([first, second]), ITEMS)).drop("text").collect()
+    cleaned = [(1, "own", "x  y", 2)] * 2 + [(None, "own", "", 0), (3, "own", "a b", None), (4, "own", None, None)]
+    assert bag(found) == bag(cleaned)
