@@ -1,13 +1,15 @@
 """Judges each capture of a URL by the block and allow lists as they stood when it was fetched.
 
-Everything here is a Spark SQL expression. Lists that prove small are broadcast, and captures are then
-never grouped by host. With larger ones, a host that has a large share of all captures or entries is cut
-into slices along time by ``OrderedGroups``. The verdicts are the same either way.
+Everything here is a Spark SQL expression. Lists that prove small are broadcast, and each capture is then
+judged where it lies, without any shuffle. With larger ones, a host that has a large share of all captures or
+entries is cut into slices along time by ``OrderedGroups``. The verdicts are the same either way.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.sql import extend
+from cohortwise.llm.skew import attach
 from cohortwise.llm.tasks import spare_name, with_fields
 from cohortwise.operators.groups import OrderedGroups, fits_broadcast, lookup
 from cohortwise.workspace import materialize
@@ -18,6 +20,12 @@ ACTIONS = ("remove", "allow", "block")
 # An optional scheme and user, the host, an optional port, and the path up to a query or fragment.
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::[0-9]*)?([^?#\s]*)"
 _HISTORY = ["list_name", "pattern"]
+# Broadcast lists are probed once for each shape of pattern: its numbers of labels and of path segments.
+_MOST_SHAPES = 32
+# An entry in force, in a form whose greatest value is the deciding one.
+_RANKED = """struct(width, depth, {latest}.action = 'block' AS blocks, struct({list_name} AS list_name, pattern,
+    {latest}.action AS action, {latest}.valid_from AS valid_from, {latest}.valid_to AS valid_to) AS entry)"""
+_IN_FORCE = "{0}.action IS NOT NULL AND coalesce(fetched_at < {0}.valid_to, true)"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -57,31 +65,60 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     ``valid_from`` and ``valid_to``. A capture that no entry covers is not blocked and has nulls there, as
     does one whose URL or time is null. Repeated captures each get their row.
 
-    URLs may have any length. Without entries nothing is blocked, and without captures there are no rows.
+    Long URLs are read whole. Without entries nothing is blocked, and without captures there are no rows.
     Other columns are carried along, unless a result of the same name replaces them.
     """
     intervals = materialize(validity_intervals(entries))
-    visits = captures.select("url", "fetched_at").dropna().distinct()
-    as_of = _as_of_by_search if fits_broadcast(intervals) else _as_of_by_timeline
-    met = as_of(_with_covering_patterns(visits, intervals), intervals)
-    active = met.where("latest IS NOT NULL AND coalesce(fetched_at < latest.valid_to, true)")
     labels, segments = _parts(F.col("pattern"))
-    entry = F.struct(*_HISTORY, "action", "valid_from", "valid_to")
-    rank = F.struct(F.size(labels), F.size(segments), F.col("action") == "block", "list_name")
-    verdicts = active.select("url", "fetched_at", *_HISTORY, "latest.*").groupBy("url", "fetched_at")
-    verdicts = materialize(verdicts.agg(F.count("*").alias("active"), F.max_by(entry, rank).alias("entry")))
-
+    shapes = sorted(intervals.select(F.size(labels), F.size(segments)).distinct().take(_MOST_SHAPES + 1))
     rows = captures.select(F.struct("*").alias("row"), "url", "fetched_at")
-    judged = rows.join(verdicts, ["url", "fetched_at"], "left")
+    if len(shapes) <= _MOST_SHAPES and fits_broadcast(intervals):
+        judged = _judge_in_place(rows, intervals, shapes or [(1, 0)])
+    else:
+        judged = _judge_on_timelines(rows, intervals)
     result = F.struct(
-        F.col("entry.action").eqNullSafe("block").alias("blocked"),
-        F.coalesce("active", F.lit(0)).alias("active_entries"),
-        "entry.*",
+        F.col("deciding.blocks").eqNullSafe(True).alias("blocked"),
+        F.coalesce("active", F.lit(0)).cast("long").alias("active_entries"),
+        "deciding.entry.*",
     )
     name = spare_name(captures, "verdict")
     return with_fields(judged.select("row.*", result.alias(name)), F.col(name)).drop(name)
 
 
+def _judge_in_place(rows: DataFrame, intervals: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
+    """Add the ``deciding`` entry and the number of ``active`` ones, by bisecting the histories of broadcast lists."""
+    history = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "action"))).alias("history")
+    lists = F.collect_list(F.struct("list_name", "history")).alias("lists")
+    listed = F.broadcast(materialize(intervals.groupBy(_HISTORY).agg(history).groupBy("pattern").agg(lists)))
+    steps = ", ".join(str(2**bit) for bit in range(intervals.count().bit_length(), -1, -1))
+    advance = "(begun, step) -> begun + if(get(list.history, begun + step - 1).valid_from <= fetched_at, step, 0)"
+    ranked = _RANKED.format(latest="get(list.history, begun - 1)", list_name="list.list_name")
+    latest = f"transform(lists, list -> aggregate(array({steps}), 0, {advance}, begun -> {ranked}))"
+    in_force = f"coalesce(filter({latest}, each -> {_IN_FORCE.format('each.entry')}), array())"
+
+    rows = rows.withColumns(dict(zip(["labels", "segments"], _parts(F.col("url")))) | {"met": F.array()})
+    for width, depth in shapes:
+        probing = extend(rows, width=str(width), depth=str(depth)).withColumn("pattern", _covering_pattern())
+        rows = extend(probing.join(listed, "pattern", "left"), met=f"concat(met, {in_force})").drop("lists")
+    return extend(rows, deciding="array_max(met)", active="size(met)")
+
+
+def _judge_on_timelines(rows: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The same for lists of any size. Each distinct URL and time is judged once, and null ones not at all."""
+    visit = F.struct("url", "fetched_at").alias("visit")
+    visits = rows.select("url", "fetched_at").dropna().distinct()
+    met = _as_of_by_timeline(_with_covering_patterns(visits, intervals), intervals).where(_IN_FORCE.format("latest"))
+    deciding = F.max(F.expr(_RANKED.format(latest="latest", list_name="list_name"))).alias("deciding")
+    verdicts = materialize(met.groupBy(visit).agg(F.count("*").alias("active"), deciding))
+    return attach(rows.select("row", visit), verdicts, ["visit"])
+
+
+def _covering_pattern() -> Column:
+    """The pattern of ``width`` labels and ``depth`` segments that would cover a parsed URL, if there is one."""
+    pattern = _pattern(F.expr("slice(labels, -width, width)"), F.expr("slice(segments, 1, depth)"))
+    return F.when(F.expr("size(labels) >= width AND size(segments) >= depth"), pattern)
+
+
 def _with_covering_patterns(visits: DataFrame, listed: DataFrame) -> DataFrame:
     """A row for each ``pattern`` that would cover the URL and is no deeper than the deepest one listed."""
     deepest = listed.agg(*(F.max(F.size(parts)) for parts in _parts(F.col("pattern")))).first()
@@ -90,23 +127,11 @@ def _with_covering_patterns(visits: DataFrame, listed: DataFrame) -> DataFrame:
     parsed = visits.withColumns({"labels": labels, "segments": segments}).where("size(labels) > 0")
     domains = parsed.withColumn("width", F.expr(f"explode(sequence(1, least(size(labels), {max(most_labels, 1)})))"))
     paths = domains.withColumn("depth", F.expr(f"explode(sequence(0, least(size(segments), {most_segments})))"))
-    pattern = _pattern(F.expr("slice(labels, -width, width)"), F.expr("slice(segments, 1, depth)"))
-    return paths.select("url", "fetched_at", pattern.alias("pattern"))
-
-
-def _as_of_by_search(candidates: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Add the ``latest`` interval to begin in each list that has the pattern, by bisecting its history."""
-    history = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "action"))).alias("history")
-    histories = F.broadcast(intervals.groupBy(_HISTORY).agg(history))
-    steps = ", ".join(str(2**bit) for bit in range(intervals.count().bit_length(), -1, -1))
-    advance = "(begun, step) -> begun + if(get(history, begun + step - 1).valid_from <= fetched_at, step, 0)"
-    latest = F.expr(f"get(history, aggregate(array({steps}), 0, {advance}) - 1)")
-    # A generator keeps Spark from repeating the search wherever its result is read.
-    return candidates.join(histories, "pattern").withColumn("latest", F.explode(F.array(latest)))
+    return paths.select("url", "fetched_at", "width", "depth", _covering_pattern().alias("pattern"))
 
 
 def _as_of_by_timeline(candidates: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The same by sorting captures and intervals together, and carrying each interval forward."""
+    """Add the ``latest`` interval to begin in each list that has the pattern, by sorting both along time."""
     listed = materialize(intervals.select(_HISTORY).distinct())
     questions = lookup(candidates, listed, ["pattern"], "hash(url, fetched_at)", "inner")
     interval = F.struct("action", "valid_from", "valid_to").alias("interval")

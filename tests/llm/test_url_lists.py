@@ -1,10 +1,12 @@
 """All hosts, users and lists here are made up for the tests."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
+from cohortwise import limits
 from cohortwise.llm.url_lists import ACTIONS, filter_captures, validity_intervals
 from tests.llm.corpus import bag, table
 
@@ -59,7 +61,8 @@ def test_what_a_pattern_covers_and_when(spark):
     ]
     judged = filter_captures(table(spark, [row[:2] for row in expected], CAPTURES), table(spark, entries, ENTRIES))
     assert bag(judged.select("url", "fetched_at", "blocked").collect()) == bag(expected)
-    assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Exchange" not in plan.replace("BroadcastExchange", "")
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -96,3 +99,20 @@ def test_empty_tables_and_clashing_columns(spark):
     judged = filter_captures(captures, table(spark, [], ENTRIES)).collect()
     assert judged == [("a.test", day(1), False, 1, 2, 3, 4, 0, None, None, None, None, None)]
     assert filter_captures(captures.limit(0), table(spark, [("x", "a.test", "block", day(0), None)], ENTRIES)).isEmpty()
+
+
+def test_captures_without_a_url_stay_spread_when_the_lists_are_large(spark):
+    session = spark.newSession()
+    settings = {
+        limits.BROADCAST_BYTES.setting: 0,
+        limits.GROUP_ROWS.setting: 1_000,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    columns = ["if(id % 10 = 0, 'a.test/' || id, NULL) AS url", "TIMESTAMP_NTZ '2025-02-01' AS fetched_at"]
+    entries = table(session, [("x", "a.test", "block", day(0), None)], ENTRIES)
+    judged = filter_captures(session.range(0, 4_000, 1, 8).selectExpr(*columns), entries)
+    tasks, blocked = zip(*judged.selectExpr("spark_partition_id()", "blocked").collect())
+    assert (len(blocked), sum(blocked)) == (4_000, 400) and max(Counter(tasks).values()) <= 500
