@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.bloom import BloomFilter
 from cohortwise.llm.misra_gries import SUMMARIES, FrequentKeys
+from cohortwise.llm.shards import PARCELS, pack, unpack
 from cohortwise.llm.skew import attach, top_rows
-from cohortwise.llm.tasks import BLOCK_BYTES, text_blocks, text_bytes
+from cohortwise.llm.tasks import text_blocks, text_bytes
 from cohortwise.llm.texts import Stretch, Texts, byte_class, scramble
 from cohortwise.workspace import map_partitions, materialize
 
@@ -29,8 +30,9 @@ UNKNOWN_LANGUAGE = "und"
 _STOPS = b".,;:!?\n\v\f\r"
 _STOP = byte_class(_STOPS)
 _WORD = byte_class(bytes(set(range(256)) - set(_STOPS + b" \t")))
-# Larger blocks than usual combine more occurrences of a phrase before it is spelt out.
-_BLOCK_SCALE = 4
+_COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.binary(), "words": pa.int32(), "uses": pa.int64()})
+# Bytes of counts that a task holds before it combines them, and after that before it sends them on.
+_HELD_BYTES = 32 * 2**20
 _EXPECTED_WORD_BYTES = 6
 _KEY = ["lang", "phrase"]
 
@@ -86,9 +88,10 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) ->
     search = FrequentKeys.planned(spark, min_count, longest * size // _EXPECTED_WORD_BYTES)
 
     summaries = map_partitions(texts.drop("lang"), partial(_summarize, search, longest), SUMMARIES)
-    survivors = spark.sparkContext.broadcast(BloomFilter.of(materialize(search.survivors(summaries))))
-    fields = "lang string, phrase binary, words int, uses long"
-    spelt = map_partitions(texts, partial(_count_survivors, search, survivors, longest), fields)
+    survivors = spark.sparkContext.broadcast(BloomFilter.of(materialize(search.survivors(summaries))).words)
+    parcels = map_partitions(texts, partial(_send_counts, search, survivors, longest), PARCELS)
+    parcels = parcels.repartition(search.partitions, "address")
+    spelt = map_partitions(parcels, _receive_counts, "lang string, phrase binary, words int, uses long")
     totals = spelt.groupBy(*_KEY, "words").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count)
     return totals.withColumn("phrase", F.col("phrase").cast("string"))
 
@@ -149,26 +152,60 @@ def _summarize(search: FrequentKeys, longest: int, batches: Iterable[pa.RecordBa
     return search.summarize(slots())
 
 
-def _count_survivors(
+def _send_counts(
     search: FrequentKeys, survivors: Broadcast, longest: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def rows(langs: pa.Array, phrases: pa.Array, words: int, uses: np.ndarray) -> pa.RecordBatch:
-        lengths = np.full(len(uses), words, np.int32)
-        return pa.record_batch({"lang": langs, "phrase": phrases, "words": lengths, "uses": uses})
+    """A task's exact counts, combined, and compressed into a parcel for each hash partition."""
+    for counts in _combined(_count_survivors(search, BloomFilter(survivors.value), longest, batches)):
+        yield from pack(counts.select(_COUNTS.names), counts["partition"].to_numpy()).to_batches()
+
+
+def _receive_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for counts in _combined(unpack(batch[row : row + 1], _COUNTS) for batch in batches for row in range(len(batch))):
+        yield from counts.to_batches()
+
+
+def _combined(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """Add up the ``uses`` of rows that are otherwise equal, as far as a bounded memory allows."""
 
-    for block in text_blocks(batches, _BLOCK_SCALE * BLOCK_BYTES):
-        for stretch in Texts.of(block["text"]).stretches(_WORD, longest - 1, _BLOCK_SCALE):
+    def combine() -> pa.Table:
+        names = held[0].column_names
+        groups = pa.concat_tables(held).group_by(names[:-1], use_threads=False)
+        return groups.aggregate([("uses", "sum")]).rename_columns(names)
+
+    held, size = [], 0
+    for table in filter(len, tables):
+        held.append(table)
+        if (size := size + table.nbytes) > _HELD_BYTES:
+            held = [combine()]
+            if 2 * (size := held[0].nbytes) > _HELD_BYTES:
+                yield held.pop()
+                size = 0
+    if held:
+        yield combine()
+
+
+def _count_survivors(
+    search: FrequentKeys, survivors: BloomFilter, longest: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.Table]:
+    def rows(hashes: np.ndarray, langs: pa.Array, phrases: pa.Array, words: int, uses: np.ndarray) -> pa.Table:
+        counts = pa.table([langs, phrases, np.full(len(uses), words, np.int32), uses], schema=_COUNTS)
+        return counts.add_column(0, "partition", pa.array((search.slots(hashes) >> 32).astype(np.int32)))
+
+    for block in text_blocks(batches):
+        for stretch in Texts.of(block["text"]).stretches(_WORD, longest - 1):
             grams, langs = _Grams(stretch, block["salt"].to_numpy()), block["lang"][stretch.rows].dictionary_encode()
             words, names = grams.words, langs.dictionary
             # N-grams get equal ids only if their language and all their words are equal, whatever their hashes.
             ids = lang_ids = langs.indices.to_numpy().astype(np.int64)[words.owners]
-            yield rows(names, pa.repeat(b"", len(names)), 0, np.bincount(ids[grams.unseen], minlength=len(names)))
+            uses = np.bincount(ids[grams.unseen], minlength=len(names))
+            yield rows(np.zeros(len(names), np.uint64), names, pa.repeat(b"", len(names)), 0, uses)
             while len(ids) and grams.length <= longest:
-                passed = np.flatnonzero(survivors.value.may_hold(search.slots(grams.hashes)))
+                passed = np.flatnonzero(survivors.may_hold(search.slots(grams.hashes)))
                 grams.keep(passed)
                 ids, distinct = pd.factorize(ids[passed] * len(words) + words.ids[grams.starts + grams.length - 1])
                 examples = np.empty(len(distinct), np.int64)
-                examples[ids] = grams.starts
-                uses = np.bincount(ids[grams.unseen], minlength=len(distinct))
-                yield rows(names.take(lang_ids[examples]), grams.spell(examples), grams.length, uses)
+                examples[ids] = np.arange(len(ids))
+                starts, uses = grams.starts[examples], np.bincount(ids[grams.unseen], minlength=len(distinct))
+                yield rows(grams.hashes[examples], names.take(lang_ids[starts]), grams.spell(starts), grams.length, uses)
                 ids = ids[grams.grow()]
