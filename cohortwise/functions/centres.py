@@ -2,56 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from cohortwise.functions.vectors import Block, Feature, Piece
+from cohortwise.functions.sums import Sums
+from cohortwise.functions.vectors import ROUNDING_NOISE, Block, Piece, as_targets
 
-CELL = pa.schema({"id": pa.int64(), "source": pa.int32(), "category": pa.string(), "value": pa.float64()})
-
-
-class Sums(NamedTuple):
-    """Sums of rows, by ascending id and by feature. Whatever is not listed is 0."""
-
-    ids: np.ndarray = np.empty(0, np.int64)
-    features: Sequence[Feature] = ()
-    values: np.ndarray = np.empty((0, 0))
-
-    @classmethod
-    def of(cls, cells: pa.Table) -> Sums:
-        ids, rows = np.unique(cells["id"].to_numpy(), return_inverse=True)
-        categories = cells["category"].combine_chunks().dictionary_encode(null_encoding="encode")
-        pairs = categories.indices.to_numpy().astype(np.int64) * 2**32 + cells["source"].to_numpy()
-        _, firsts, columns = np.unique(pairs, return_index=True, return_inverse=True)
-        values = np.zeros((len(ids), len(firsts)))
-        values[rows, columns] = cells["value"].to_numpy()
-        return cls(ids, list(zip(*cells.select(["source", "category"]).take(firsts).to_pydict().values())), values)
-
-    def cells(self) -> pa.Table:
-        """The values other than 0, as rows of ``CELL``."""
-        rows, columns = np.nonzero(self.values)
-        sources = pa.array([source for source, _ in self.features], pa.int32())
-        categories = pa.array([category for _, category in self.features], pa.string())
-        cells = [self.ids[rows], sources.take(columns), categories.take(columns), self.values[rows, columns]]
-        return pa.table(cells, schema=CELL)
-
-    def at(self, ids: np.ndarray, features: Sequence[Feature]) -> np.ndarray:
-        found = np.isin(ids, self.ids)
-        chosen = np.zeros((len(ids), len(self.features) + 1))
-        chosen[found, :-1] = self.values[np.searchsorted(self.ids, ids[found])]
-        if features == self.features:
-            return chosen[:, :-1]
-        column_of = {feature: column for column, feature in enumerate(self.features)}
-        return chosen.take(np.array([column_of.get(feature, -1) for feature in features], int), axis=1)
-
-    def plus(self, other: Sums, ids: np.ndarray) -> Sums:
-        """Both added up, for the given ids only."""
-        features = list(dict.fromkeys([*self.features, *other.features]))
-        return Sums(ids, features, self.at(ids, features) + other.at(ids, features))
+_REPORTS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -86,18 +47,17 @@ class Centres:
         merged.ids[places], merged.scales[places], merged.norms[places] = others.ids, others.scales, others.norms
         return merged
 
-    def matrix(self, block: Block, sums: Sums) -> np.ndarray:
+    def targets(self, block: Block, sums: Sums) -> np.ndarray:
         dense = sums.at(self.ids, block.features) * self.scales[:, None]
         if (at_point := self.ids < 0).any():
-            dense[at_point] = block.spread(self.points[-1 - self.ids[at_point]])
-        return dense
+            dense[at_point] = block.spread(self.points)[-1 - self.ids[at_point]]
+        return as_targets(dense, self.norms)
 
 
 class Assigned(NamedTuple):
-    """A piece's (centre, row) squared distances and memberships, and its (set, row) least distances."""
+    """A piece's (centre, row) memberships, and its (set, row) least squared distances."""
 
     piece: Piece
-    squared: np.ndarray
     members: np.ndarray
     nearest: np.ndarray
 
@@ -107,66 +67,92 @@ def set_starts(ks: np.ndarray) -> np.ndarray:
     return np.cumsum(ks) - ks
 
 
-def assign(block: Block, sums: Sums, centres: Centres, ks: np.ndarray) -> Iterator[Assigned]:
-    """Assign the rows under several sets of centres at once; a tie goes to the first centre."""
-    matrix, starts = centres.matrix(block, sums), set_starts(ks)
-    padded = starts + np.minimum(np.arange(ks.max())[:, None], ks - 1)
-    for piece in block.pieces():
-        squared = piece.distances(matrix, centres.norms)
-        nearest = squared[starts]
-        for alternatives in padded[1:]:
-            np.minimum(nearest, squared[alternatives], out=nearest)
-        members = squared <= np.repeat(nearest + piece.noise, ks, axis=0)
+def assign(block: Block, centres: np.ndarray, ks: np.ndarray) -> Iterator[Assigned]:
+    """Assign the rows under several sets of centres at once, given ``as_targets``. A tie goes to the first centre."""
+    starts = set_starts(ks)
+    # Neighbouring sets of one size are treated as one array.
+    firsts = np.flatnonzero(np.diff(ks, prepend=0)).tolist()
+    alike = [
+        (slice(first, end), slice(starts[first], starts[end - 1] + ks[first]), (end - first, ks[first], -1))
+        for first, end in zip(firsts, [*firsts[1:], len(ks)])
+    ]
+    for piece in block.pieces(len(centres)):
+        squared, noise = centres @ piece.extended.T, piece.noise
+        members, nearest = np.empty(squared.shape, bool), np.empty((len(ks), len(noise)))
+        for sets, own, shape in alike:
+            squared[own].reshape(shape).min(axis=1, out=nearest[sets])
+            np.less_equal(squared[own].reshape(shape), nearest[sets, None] + noise, out=members[own].reshape(shape))
         if np.count_nonzero(members) > nearest.size:
             before = members.cumsum(axis=0, dtype=np.int32) - members
             members &= before == np.repeat(before[starts], ks, axis=0)
-        yield Assigned(piece, squared, members, nearest)
+        nearest[nearest < noise] = 0.0
+        yield Assigned(piece, members, nearest)
+
+
+def member_totals(block: Block, centres: np.ndarray, ks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per centre, the sum of its members, and their total weight, squared distance and squared norm."""
+    totals = np.zeros(centres.shape)
+    for piece, members, _ in assign(block, centres, ks):
+        totals += (members * block.weights[piece.rows]) @ piece.extended
+    sizes, norms, costs = totals[:, -2], totals[:, -1], np.einsum("cf,cf->c", centres, totals)
+    costs[costs < ROUNDING_NOISE * (sizes + norms)] = 0.0
+    return totals[:, :-2], np.array([sizes, costs, norms])
 
 
 class Contest:
     """Finds, for each of several lots, the row of a block with the highest claim."""
 
     def __init__(self, block: Block):
-        self._block, self._claims, self._rows = block, -np.inf, 0
+        self._block, self.claims, self.rows = block, -np.inf, 0
 
     def offer(self, piece: Piece, claims: np.ndarray) -> None:
         best = claims.max(axis=-1)
-        self._rows = np.where(best > self._claims, piece.rows.start + claims.argmax(axis=-1), self._rows)
-        self._claims = np.maximum(best, self._claims)
+        self.rows = np.where(best > self.claims, piece.rows.start + claims.argmax(axis=-1), self.rows)
+        self.claims = np.maximum(best, self.claims)
 
     def winners(self) -> np.ndarray:
         """The rows as points, with the claim as their one note."""
-        return self._block.points(self._rows, self._claims[..., None])
+        return self._block.points(self.rows, self.claims[..., None])
+
+
+def farthest_rows(block: Block, centres: np.ndarray, ks: np.ndarray) -> Contest:
+    """For each set, the row that lies farthest from all its centres. Among those equally far, the key decides."""
+    contest = Contest(block)
+    for piece, _, nearest in assign(block, centres, ks):
+        contest.offer(piece, nearest * (1 + 1e-3 * block.draws(piece.rows, np.zeros(1))))
+    return contest
 
 
 class Report(NamedTuple):
     """What a pass learns from some blocks. Reports are merged in any order."""
 
     totals: np.ndarray | float = 0.0
-    sums: Sums = Sums()
+    sums: Sums = Sums.zeros()
     winners: np.ndarray | None = None
     drawn: tuple[np.ndarray, ...] = ()
 
-    def merge(self, other: Report) -> Report:
-        winners = self.winners
-        if winners is not None:
-            winners, beaten = winners.copy(), other.winners["notes"][..., 0] > winners["notes"][..., 0]
-            winners[beaten] = other.winners[beaten]
-        sums = self.sums.plus(other.sums, self.sums.ids)
-        return Report(self.totals + other.totals, sums, winners, self.drawn + other.drawn)
+    @classmethod
+    def merged(cls, reports: Iterable[Report]) -> Report:
+        """One report for all, which has winners only if each of them has."""
+        so_far = []
+        for some in batched(reports, _REPORTS_AT_ONCE):
+            so_far = [cls._merge([*so_far, *some])]
+        return so_far[0]
 
+    @classmethod
+    def _merge(cls, reports: Sequence[Report]) -> Report:
+        if len(reports) == 1:
+            return reports[0]
+        (totals, sums, rivals, drawn), winners = zip(*reports), None
+        if all(each is not None for each in rivals):
+            rivals = np.stack(rivals)
+            winners = np.take_along_axis(rivals, rivals["notes"][..., 0].argmax(axis=0)[None], axis=0)[0]
+        return cls(sum(totals), Sums.total(sums, sums[0].ids), winners, tuple(chain.from_iterable(drawn)))
 
-def tally(block: Block, sums: Sums, centres: Centres, ks: np.ndarray) -> Report:
-    """Per centre, the sum of its members and their total weight, squared distance and squared norm.
 
-    The winner for each set is the row that lies farthest from all its centres.
-    """
-    totals, added = np.zeros((3, len(centres))), np.zeros((len(centres), len(block.features)))
-    farthest = Contest(block)
-    for piece, squared, members, nearest in assign(block, sums, centres, ks):
-        weights = members * block.weights[piece.rows]
-        added[:, piece.columns] += weights @ piece.matrix
-        totals += weights.sum(axis=1), np.einsum("ij,ij->i", weights, squared), weights @ piece.norms
-        # Among rows that are equally far, the key decides.
-        farthest.offer(piece, nearest * (1 + 1e-3 * block.draws(piece.rows, np.zeros(1))))
-    return Report(totals, Sums(np.arange(len(centres)), block.features, added), farthest.winners())
+def tally(block: Block, sums: Sums, centres: Centres, ks: np.ndarray) -> Report:
+    """The ``member_totals``. If a centre has no member here, and so maybe none at all, the ``farthest_rows`` win."""
+    targets = centres.targets(block, sums)
+    added, totals = member_totals(block, targets, ks)
+    winners = None if totals[0].all() else farthest_rows(block, targets, ks).winners()
+    return Report(totals, Sums.of_matrix(np.arange(len(centres)), block.features, added), winners)

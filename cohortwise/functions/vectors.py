@@ -4,44 +4,49 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# Up to this many features a piece is expanded over all of them; above it, only over those it uses.
+# Up to this many features, rows and centres are expanded over all of them.
 DENSE_WIDTH = 512
 # Squared distances that differ by less than this, relative to a row's norm, count as equal.
 ROUNDING_NOISE = 1e-12
-_PIECE_ROWS = 256
+# A piece's distances should fit in the processor's cache, and its rows lie between these bounds.
+_PIECE_DISTANCES, _FEWEST_ROWS, _MOST_ROWS = 2**16, 256, 1024
 
 # A column's index among the numbers and None, or its index among the texts and one category.
 Feature = tuple[int, str | None]
 
 
 class Piece(NamedTuple):
-    """Consecutive rows of a block as a dense matrix over some of its features."""
+    """Consecutive rows of a block as a dense matrix. Each row's features are followed by 1 and its squared norm."""
 
     rows: slice
-    columns: slice | np.ndarray
-    matrix: np.ndarray
-    norms: np.ndarray
+    extended: np.ndarray
 
     @property
     def noise(self) -> np.ndarray:
-        return ROUNDING_NOISE * (1 + self.norms)
+        return ROUNDING_NOISE * (1 + self.extended[:, -1])
 
-    def distances(self, others: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        """The (other, row) squared distances. ``norms`` include the features that the block lacks."""
-        squared = others[:, self.columns] @ (-2 * self.matrix.T)
-        squared += norms[:, None]
-        squared += self.norms
+    def distances(self, targets: np.ndarray) -> np.ndarray:
+        """The (target, row) squared distances."""
+        squared = targets @ self.extended.T
         squared[squared < self.noise] = 0.0
         return squared
 
 
+def as_targets(points: np.ndarray, norms: np.ndarray | None = None) -> np.ndarray:
+    """Points in the form whose product with an extended row is their squared distance from it.
+
+    ``norms`` are needed if the points have further features, which the rows lack.
+    """
+    return np.column_stack([-2 * points, squared_norms(points) if norms is None else norms, np.ones(len(points))])
+
+
 @dataclass(frozen=True)
 class Block:
     """Weighted rows over ``features``: scaled ``numbers`` first, then a 1 at each of the ``slots``.
@@ -82,18 +87,37 @@ class Block:
         keys, values, codes, slots, features = pickle.loads(packed)
         return cls(keys, values.take(codes[:, 0]), values.take(codes[:, 1:]), slots, features)
 
-    def pieces(self) -> Iterator[Piece]:
-        numeric = self.numbers.shape[1]
-        for start in range(0, len(self.keys), _PIECE_ROWS):
-            rows = slice(start, start + _PIECE_ROWS)
-            numbers, slots, columns, width = self.numbers[rows], self.slots[rows], slice(None), len(self.features)
-            if width > DENSE_WIDTH:
-                columns = np.union1d(np.arange(numeric), slots)
-                slots, width = np.searchsorted(columns, slots), len(columns)
-            matrix = np.zeros((len(numbers), width))
-            matrix[:, :numeric] = numbers
-            np.put_along_axis(matrix, slots, 1.0, axis=1)
-            yield Piece(rows, columns, matrix, squared_norms(numbers) + slots.shape[1])
+    def over(self, features: list[Feature]) -> Block:
+        """The same rows over a longer list of features, which begins with the same numbers."""
+        slot_of = {feature: slot for slot, feature in enumerate(features)}
+        moved = np.array([slot_of[feature] for feature in self.features], np.min_scalar_type(len(features)))
+        return replace(self, slots=moved[self.slots], features=features)
+
+    def sections(self) -> Iterator[Block]:
+        """The block itself if it is narrow, and otherwise a few rows at a time, over only their own features."""
+        if len(self.features) <= DENSE_WIDTH:
+            yield self
+            return
+        for start in range(0, len(self.keys), _FEWEST_ROWS):
+            rows = slice(start, start + _FEWEST_ROWS)
+            used = np.union1d(np.arange(self.numbers.shape[1]), self.slots[rows])
+            slots, features = np.searchsorted(used, self.slots[rows]), self._feature_array[used].tolist()
+            yield Block(self.keys[rows], self.weights[rows], self.numbers[rows], slots, features)
+
+    def pieces(self, targets: int) -> Iterator[Piece]:
+        """All rows, in pieces of a good size for being measured against so many targets."""
+        step = min(max(_PIECE_DISTANCES // max(targets, 1), _FEWEST_ROWS), _MOST_ROWS)
+        for start in range(0, len(self.keys), step):
+            yield Piece(rows := slice(start, start + step), self.extended(rows))
+
+    def extended(self, rows: slice | np.ndarray) -> np.ndarray:
+        """Some rows in the form of a ``Piece``."""
+        numbers, slots, width = self.numbers[rows], self.slots[rows], len(self.features) + 2
+        matrix = np.zeros((len(numbers), width))
+        matrix[:, : numbers.shape[1]] = numbers
+        matrix.ravel()[slots + width * np.arange(len(slots))[:, None]] = matrix[:, -2] = 1.0
+        matrix[:, -1] = squared_norms(numbers) + slots.shape[1]
+        return matrix
 
     def draws(self, rows: slice, lots: np.ndarray) -> np.ndarray:
         """A uniform number in (0, 1) for each of the ``lots`` and each row, by the SplitMix64 finalizer."""

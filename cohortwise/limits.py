@@ -26,8 +26,12 @@ SUMMARY_ROWS = Limit("spark.cohortwise.summaryRows", 50_000)
 BROADCAST_BYTES = Limit("spark.cohortwise.broadcastBytes", 32 * 2**20)
 # Rows, or features if those are more, in one of the blocks that a cohort is clustered in.
 BLOCK_ROWS = Limit("spark.cohortwise.blockRows", 25_000)
+# Bytes that the centres of all starts may take for them to be broadcast; larger ones are joined.
+CENTRE_BYTES = Limit("spark.cohortwise.centreBytes", 128 * 2**20)
 # Rows of configuration that every task needs in full: prototypes, rules, fuzzy sets.
 MODEL_ROWS = Limit("spark.cohortwise.modelRows", 1_000_000)
+# Up to this many keys of a batch are pushed into the scan of a stored table; more read their whole buckets.
+LOOKUP_KEYS = Limit("spark.cohortwise.lookupKeys", 10_000)
 # Files that a stream takes into one micro-batch.
 FILES_PER_BATCH = Limit("spark.cohortwise.filesPerBatch", 1_000)
 # Seconds between micro-batches of a stream that keeps running; 0 ends it once it has caught up.

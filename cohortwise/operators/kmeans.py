@@ -10,8 +10,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from cohortwise.functions.centres import Centres, Contest, Report, Sums, set_starts, tally
-from cohortwise.functions.vectors import ROUNDING_NOISE, Block
+from cohortwise.functions.centres import Centres, Contest, Report, set_starts, tally
+from cohortwise.functions.sums import Sums
+from cohortwise.functions.vectors import ROUNDING_NOISE, Block, as_targets
 from cohortwise.operators.passes import Outcome, Step
 from cohortwise.operators.silhouette import Scoring
 
@@ -21,6 +22,8 @@ MAX_ITERATIONS = 300
 MOVEMENT_TOLERANCE = 1e-4
 # Rows tried as each further seed; the one that lowers the inertia most is taken.
 SEED_CANDIDATES = 4
+# Inertias within this factor of each other differ only by rounding, and the first of them counts as the least.
+EQUAL_INERTIA = 1 + 1e-9
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,11 @@ class Search:
     def most_centres(self, k: int | None) -> int:
         return self.starts * (k or sum(range(2, MAX_K + 1)))
 
+    def lots(self, seeds: int) -> np.ndarray:
+        """The (start, candidate) lots by which rows are drawn once each start has so many ``seeds``."""
+        shape = (self.starts, SEED_CANDIDATES if seeds else 1)
+        return np.random.default_rng([self.seed, seeds]).integers(2**62, size=shape)
+
     def begin(self, k: int | None, size: int, width: int) -> Step:
         """Fit ``k`` centres, or without it every candidate number, of which the silhouette picks one.
 
@@ -53,7 +61,7 @@ def candidate_ks(rows: int) -> range:
 
 def _first_least(inertias: np.ndarray) -> np.ndarray:
     """Per row, the first of the least values, counting those as equal that differ only by rounding."""
-    return (inertias <= inertias.min(axis=1, keepdims=True) * (1 + 1e-9)).argmax(axis=1)
+    return (inertias <= inertias.min(axis=1, keepdims=True) * EQUAL_INERTIA).argmax(axis=1)
 
 
 def _gains(report: Report, means: Centres) -> np.ndarray:
@@ -81,15 +89,15 @@ class _Seeding:
 
     def visit(self, block: Block, sums: Sums) -> Report:
         starts, contest, inertias = self.search.starts, Contest(block), 0.0
-        turn, draws = (0, 1) if self.seeds is None else (self.seeds.shape[1] + 1, SEED_CANDIDATES)
-        lots = np.random.default_rng([self.search.seed, turn]).integers(2**62, size=(starts, 1, draws))
+        turn, targets = 0 if self.seeds is None else self.seeds.shape[1] + 1, ()
+        lots = self.search.lots(turn)[:, None]
         if turn:
             points = np.hstack([self.seeds, self.candidates]).ravel()
-            matrix = block.spread(points)
-        for piece in block.pieces():
+            targets = as_targets(block.spread(points), points["norm"])
+        for piece in block.pieces(len(targets)):
             chances = block.weights[None, None, piece.rows]
             if turn:
-                squared = piece.distances(matrix, points["norm"]).reshape(starts, -1, len(piece.norms))
+                squared = piece.distances(targets).reshape(starts, -1, len(piece.extended))
                 to_seeds = squared[:, : turn - 1].min(axis=1, keepdims=True, initial=np.inf)
                 chances = chances * np.minimum(squared[:, turn - 1 :], to_seeds)
                 inertias = inertias + chances.sum(axis=2)
@@ -148,10 +156,11 @@ class _Iterating:
             counts = np.add.reduceat(occupied, set_starts(self.ks), dtype=int)[leads]
             return Scoring(best, counts, self.ks[leads]) if self.comparing else Outcome(best)
 
-        # One centre without members moves onto the row that lies farthest from the others.
-        vacant = np.flatnonzero(~occupied)
-        first_vacant = vacant[np.searchsorted(vacant, set_starts(self.ks)[has_vacancy])]
-        centres = centres.replacing(first_vacant, Centres.at_points(report.winners[has_vacancy[self.moving]]))
+        if has_vacancy.any():
+            # One centre without members moves onto the row that lies farthest from the others.
+            vacant = np.flatnonzero(~occupied)
+            first_vacant = vacant[np.searchsorted(vacant, set_starts(self.ks)[has_vacancy])]
+            centres = centres.replacing(first_vacant, Centres.at_points(report.winners[has_vacancy[self.moving]]))
         inertias[~(moving | leads)] = np.inf
         return _Iterating(search, self.comparing, self.ks, centres, occupied, inertias, moving, self.iterations + 1)
 

@@ -1,12 +1,9 @@
-"""Repeated passes over the vectors of any number of cohorts, all cohorts sharing each pass.
+"""Repeated passes over the vectors of a few cohorts of any size and width, all cohorts sharing each pass.
 
 In a pass, every block of rows is measured against its cohort's centres, and the blocks' reports are added
-up to decide what the next pass does. Sizes decide only how the centres reach the blocks:
-
-- A cohort that is a single block needs no exchange, so its task goes straight on to the next pass.
-- The centres of the other cohorts are broadcast if, by their numbers of features, they are small enough.
-- Otherwise they stay a table of (cohort, id, source, category, value), and each block is joined with the
-  cells of the features that it holds.
+up to decide what the next pass does. The centres are broadcast if, by their numbers of common and rare
+features, they are small enough. Otherwise they stay a table of (cohort, id, source, category, value), and each
+block is joined with the cells of the features that it holds.
 """
 
 from __future__ import annotations
@@ -15,9 +12,10 @@ import json
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import count
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import count, groupby
+from operator import itemgetter
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
@@ -25,18 +23,25 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortwise.functions.centres import CELL, Centres, Report, Sums
+from cohortwise.functions.centres import Centres, Report
 from cohortwise.functions.sql import extend, named
-from cohortwise.functions.vectors import Block, squared_norms
-from cohortwise.limits import BLOCK_ROWS, BROADCAST_BYTES
+from cohortwise.functions.sums import CELL, RARE_ROWS, Sums
+from cohortwise.functions.vectors import Block
+from cohortwise.limits import BLOCK_ROWS, CENTRE_BYTES
 from cohortwise.operators.groups import lookup
-from cohortwise.workspace import map_partitions, materialize, materialize_afresh
+from cohortwise.shipping import Shipper, unpack
+from cohortwise.workspace import cached, map_partitions, materialize, materialize_afresh
 
-# Reports that are merged in one place; more are merged in several stages.
+# Reports that are merged in one place, unless they are large; more are merged in several stages.
 DIRECT_PARTIALS = 32
+BLOCKS_PER_TASK = 32
 
-_BLOCKS_PER_TASK = 32
+# The reports that are merged in one place may take this many times ``CENTRE_BYTES``.
+_REPORT_ALLOWANCE = 3
+# To occupy all cores, a small cohort is cut into blocks down to this share of ``BLOCK_ROWS``.
+_SMALLEST_BLOCK = 0.1
 _IDS_PER_PASS = 2**32
 # What a centre takes besides its features, in the same unit of eight bytes.
 _CENTRE_OVERHEAD = 64
@@ -100,68 +105,62 @@ class Cohorts:
     def run(self, begin: Beginning, most_centres: int, stored: DataFrame | None = None) -> Fitted:
         """Take every cohort to its outcome. ``stored`` centres start as the sums whose ids are their clusters."""
         spark = self.vectors.sparkSession
-        parts = f"ceil(greatest(size, width) / {BLOCK_ROWS.get(spark)})"
-        model_bytes = f"{8 * most_centres}D * (width + {_CENTRE_OVERHEAD})"
-        totals = named(
-            rows="sum(size)",
-            whole=f"count_if({parts} = 1)",
-            split=f"sum({parts}) FILTER (WHERE {parts} > 1)",
-            shipped=f"sum({model_bytes}) FILTER (WHERE {parts} > 1 OR {stored is not None})",
-        )
-        rows, whole, split, shipped = (value or 0 for value in self.shapes.agg(*totals).first())
-        vectors = extend(self.vectors, parts=parts)
+        cores, allowed = spark.sparkContext.defaultParallelism, CENTRE_BYTES.get(spark)
+        full = f"greatest(size, width) / {BLOCK_ROWS.get(spark)}"
+        parts = f"greatest(ceil({full}), least(floor({full} / {_SMALLEST_BLOCK}), {cores}))"
+        totals = named(cohorts="count(*)", blocks=f"sum({parts})", features="sum(width)")
+        cohorts, block_count, features = (value or 0 for value in self.shapes.agg(*totals).first())
+        model_bytes = 8 * most_centres * (features + cohorts * _CENTRE_OVERHEAD)
         if stored is not None:
             stored = stored.selectExpr("cohort", "bigint(cluster) AS id", "source", "category", "value")
-        if shipped > BROADCAST_BYTES.get(spark) and stored is not None:
-            return _run_joined(_blocks(vectors, whole + split), whole + split, begin, stored)
+        elif model_bytes * DIRECT_PARTIALS > allowed * _REPORT_ALLOWANCE:
+            model_bytes -= 7 * most_centres * self._rare_categories()
+
+        with cached(_blocks(extend(self.vectors, parts=parts), block_count)) as blocks:
+            if model_bytes > allowed:
+                return _run_joined(blocks, block_count, begin, stored)
+            given = {} if stored is None else _sums_by_cohort(stored.toArrow())
+            fan_in = min(allowed * _REPORT_ALLOWANCE // model_bytes, DIRECT_PARTIALS)
+            return _run_broadcast(blocks, begin, given, fan_in)
 
-        given = {} if stored is None else _sums_by_cohort(stored.toArrow())
-        results = []
-        if whole or not split:
-            tasks = min(whole, max(3 * spark.sparkContext.defaultParallelism, rows // BLOCK_ROWS.get(spark)))
-            results.append(_run_in_place(vectors.where("parts = 1"), max(tasks, 1), begin, given))
-        if split:
-            blocks = _blocks(vectors.where("parts > 1"), split)
-            joined = shipped > BROADCAST_BYTES.get(spark)
-            results.append(_run_joined(blocks, split, begin, None) if joined else _run_broadcast(blocks, begin, given))
-        return Fitted(*(reduce(DataFrame.unionByName, frames) for frames in zip(*results)))
+    def _rare_categories(self) -> int:
+        """How many features are sure to take one byte in a centre instead of eight."""
+        cells = self.vectors.selectExpr("cohort", "weight", "posexplode(texts) AS (source, category)").dropna()
+        is_rare = f"count(*) <= {RARE_ROWS} AND every(weight = 1)"
+        return cells.groupBy(*_FEATURE).agg(*named(is_rare=is_rare)).where("is_rare").count()
 
 
 def _sums_by_cohort(cells: pa.Table) -> dict[str, Sums]:
     cohorts = cells["cohort"].to_numpy()
-    return {cohort: Sums.of(cells.filter(cohorts == cohort)) for cohort in set(cohorts)}
+    return {cohort: Sums.of_cells(cells.filter(cohorts == cohort)) for cohort in set(cohorts)}
 
 
-def _per_block(vectors: DataFrame, tasks: int, function: Callable[[dict, Block], pa.Table], schema: str) -> DataFrame:
-    """Deal each cohort's rows into its blocks by key, and the blocks in turn to ``tasks`` tasks."""
+def _blocks(vectors: DataFrame, blocks: int) -> DataFrame:
+    """Deal each cohort's rows into packed blocks by key, and store those for every pass and any retried task."""
 
-    def apply(rows: pa.Table) -> pa.Table:
-        (shape,) = rows.select(["cohort", "part", "size", "width"])[:1].to_pylist()
-        return function(shape, Block.of(rows.sort_by("key")))
+    def pack(rows: pa.Table) -> pa.Table:
+        block = Block.of(rows.sort_by("key")).to_bytes()
+        return rows.select(["cohort", "part", "size", "width"])[:1].append_column("block", [[block]])
 
+    tasks = min(blocks, max(vectors.sparkSession.sparkContext.defaultParallelism, blocks // BLOCKS_PER_TASK))
     columns = ["cohort", "size", "width", "key", "weight", "numbers", "texts"]
     dealt = vectors.selectExpr(*columns, "pmod(key, parts) AS part")
     dealt = extend(dealt, task=f"int(pmod(hash(cohort) + part, {tasks}))")
     # The number is explicit because Spark sizes partitions by bytes, and these are slow per byte.
-    return dealt.repartitionById(tasks, F.col("task")).groupBy("task", "cohort", "part").applyInArrow(apply, schema)
-
-
-def _blocks(vectors: DataFrame, blocks: int) -> DataFrame:
-    """Packed blocks in the shared folder, from which every pass, and any retried task, reads them."""
+    groups = dealt.repartitionById(tasks, F.col("task")).groupBy("task", "cohort", "part")
+    return materialize(groups.applyInArrow(pack, "cohort string, part bigint, size bigint, width bigint, block binary"))
 
-    def pack(shape: dict, block: Block) -> pa.Table:
-        return pa.Table.from_pylist([shape | {"block": block.to_bytes()}])
 
-    tasks = min(blocks, max(vectors.sparkSession.sparkContext.defaultParallelism, blocks // _BLOCKS_PER_TASK))
-    schema = "cohort string, part bigint, size bigint, width bigint, block binary"
-    return materialize(_per_block(vectors, tasks, pack, schema))
+def _visit(step: Step, sums: Sums, blocks: Iterable[bytes]) -> Report:
+    return Report.merged(step.visit(section, sums) for each in blocks for section in Block.from_bytes(each).sections())
 
 
 def _advance(step: Step, sums: Sums, report: Report, number: int) -> tuple[Step | Outcome, Sums]:
     """Conclude pass ``number``: file its sums under new ids, and keep those that are still needed."""
-    added = report.sums._replace(ids=report.sums.ids + number * _IDS_PER_PASS)
-    step = step.advance(report, Centres(added.ids, np.ones(len(added.ids)), squared_norms(added.values)))
-    return step, sums.plus(added, np.unique(step.needs[step.needs >= 0]))
+    added = replace(report.sums, ids=report.sums.ids + number * _IDS_PER_PASS)
+    step = step.advance(report, Centres(added.ids, np.ones(len(added.ids)), added.squared_norms()))
+    needs = np.unique(step.needs[step.needs >= 0])
+    return step, Sums.total([part for part in (sums, added) if np.isin(part.ids, needs).any()], needs)
 
 
 def _nested(cells: pa.Table) -> pa.Array:
@@ -172,7 +171,8 @@ def _nested(cells: pa.Table) -> pa.Array:
 
 def _outcome_row(cohort: str, outcome: Outcome, sums: Sums) -> pa.Table:
     centres = outcome.centres
-    means = Sums(np.arange(len(centres)), sums.features, sums.at(centres.ids, sums.features) * centres.scales[:, None])
+    values = sums.at(centres.ids, sums.features) * centres.scales[:, None]
+    means = Sums.of_matrix(np.arange(len(centres)), sums.features, values)
     columns = [[cohort], [json.dumps(outcome.facts)], pa.array([len(centres)], pa.int32()), _nested(means.cells())]
     return pa.table(columns, names=["cohort", "facts", "k", "cells"])
 
@@ -184,66 +184,53 @@ def _fitted(facts: DataFrame, cells: DataFrame | None = None) -> Fitted:
     return Fitted(centres, facts.select("cohort", "k", "facts"))
 
 
-def _run_in_place(vectors: DataFrame, tasks: int, begin: Beginning, given: dict[str, Sums]) -> Fitted:
-    def finish(shape: dict, block: Block) -> pa.Table:
-        step, sums = begin(shape["size"], shape["width"]), given.get(shape["cohort"], Sums())
-        for number in count(1):
-            step, sums = _advance(step, sums, step.visit(block, sums), number)
-            if isinstance(step, Outcome):
-                return _outcome_row(shape["cohort"], step, sums)
-
-    return _fitted(materialize(_per_block(vectors, tasks, finish, _OUTCOMES)))
-
-
 def _packed(report: Report) -> bytes:
-    return pickle.dumps(tuple(report._replace(sums=tuple(report.sums))))
+    return pickle.dumps(tuple(report._replace(sums=report.sums.sparse())))
 
 
 def _merged(packed: Iterable[bytes]) -> Report:
-    reports = (Report(totals, Sums(*sums), *rest) for totals, sums, *rest in map(pickle.loads, packed))
-    return reduce(Report.merge, reports)
+    reports = (Report(totals, Sums.of_sparse(sums), *rest) for totals, sums, *rest in map(pickle.loads, packed))
+    return Report.merged(reports)
 
 
-def _merge_reports(reports: DataFrame, parts: int, down_to: int) -> DataFrame:
+def _merge_reports(reports: DataFrame, parts: int, fan_in: int, down_to: int) -> DataFrame:
     """Merge the reports of parts numbered below ``parts`` until a cohort has at most ``down_to`` of them."""
 
     def merge(group: pa.Table) -> pa.Table:
-        merged = _packed(_merged(group["report"].to_pylist()))
+        merged = _packed(_merged(group.sort_by("part")["report"].to_pylist()))
         return group.select(["cohort", "part"])[:1].append_column("report", [[merged]])
 
     while parts > down_to:
-        parts = math.ceil(parts / DIRECT_PARTIALS)
-        groups = extend(reports, part=f"part div {DIRECT_PARTIALS}").groupBy("cohort", "part")
-        reports = groups.applyInArrow(merge, _REPORTS)
+        parts = math.ceil(parts / fan_in)
+        reports = extend(reports, part=f"part div {fan_in}").groupBy("cohort", "part").applyInArrow(merge, _REPORTS)
     return reports
 
 
-def _run_broadcast(blocks: DataFrame, begin: Beginning, given: dict[str, Sums]) -> Fitted:
+def _visit_cohorts(current: dict[str, tuple], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (cohort, task), own in groupby(rows, itemgetter(0, 1)):
+        if cohort in current:
+            step, sparse = current[cohort]
+            report = _visit(step, Sums.of_sparse(sparse), map(itemgetter(2), own))
+            yield pa.record_batch({"cohort": [cohort], "part": [task], "report": [_packed(report)]})
+
+
+def _run_broadcast(blocks: DataFrame, begin: Beginning, given: dict[str, Sums], fan_in: int) -> Fitted:
     spark, tasks = blocks.sparkSession, blocks.rdd.getNumPartitions()
     shapes = blocks.select("cohort", "size", "width").distinct().collect()
-    states = {cohort: (begin(size, width), given.get(cohort, Sums())) for cohort, size, width in shapes}
-    outcomes = []
-
-    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, reports = cloudpickle.loads(shared.value), {}
-        for batch in batches:
-            for cohort, block in zip(batch["cohort"].to_pylist(), batch["block"]):
-                if cohort in current:
-                    step, sums = current[cohort]
-                    report = step.visit(Block.from_bytes(block.as_buffer()), sums)
-                    reports[cohort] = reports[cohort].merge(report) if cohort in reports else report
-        for cohort, report in reports.items():
-            yield pa.record_batch({"cohort": [cohort], "report": [_packed(report)]})
-
+    states = {cohort: (begin(size, width), given.get(cohort, Sums.zeros())) for cohort, size, width in shapes}
+    packed, schema = blocks.selectExpr("cohort", "spark_partition_id()", "block"), StructType.fromDDL(_REPORTS)
+    shipper, outcomes = Shipper(begin, _visit_cohorts), []
     for number in count(1):
-        shared = spark.sparkContext.broadcast(cloudpickle.dumps(states))
-        partials = map_partitions(blocks, visit, "cohort string, report binary")
-        partials, received = partials.withColumn("part", F.spark_partition_id()), {cohort: [] for cohort in states}
-        for row in _merge_reports(partials, tasks, DIRECT_PARTIALS).collect():
+        sent = {cohort: (step, sums.sparse()) for cohort, (step, sums) in states.items()}
+        shared = spark.sparkContext.broadcast(shipper.pack(partial(_visit_cohorts, sent)))
+        partials = map_partitions(packed, lambda batches: unpack(shared.value)(batches), schema)
+        received = {cohort: [] for cohort in states}
+        for row in _merge_reports(partials, tasks, fan_in, fan_in).collect():
             received[row.cohort].append(row.report)
         shared.destroy()
-        for cohort, packed in received.items():
-            states[cohort] = _advance(*states[cohort], _merged(packed), number)
+        for cohort, reports in received.items():
+            states[cohort] = _advance(*states[cohort], _merged(reports), number)
             if isinstance(states[cohort][0], Outcome):
                 outcomes.append(_outcome_row(cohort, *states.pop(cohort)))
         if not states:
@@ -274,15 +261,15 @@ def _each_row(frame: DataFrame, function: Callable[..., pa.RecordBatch], schema:
 def _run_joined(blocks: DataFrame, parts: int, begin: Beginning, cells: DataFrame | None) -> Fitted:
     def features_of(cohort: str, part: int, block: bytes) -> pa.RecordBatch:
         features = Block.from_bytes(block).features
-        ones = Sums(np.zeros(1, np.int64), features, np.ones((1, len(features))))
+        ones = Sums.of_matrix(np.zeros(1, np.int64), features, np.ones((1, len(features))))
         return pa.record_batch({"cohort": [cohort], "part": [part], "cells": _nested(ones.cells())})
 
     def visit(work: pa.Table, own_cells: pa.Table) -> pa.Table:
         (row,) = work.to_pylist()
-        report = cloudpickle.loads(row["step"]).visit(Block.from_bytes(row["block"]), Sums.of(own_cells))
+        report = _visit(cloudpickle.loads(row["step"]), Sums.of_cells(own_cells), [row["block"]])
         ids = report.sums.ids + number * _IDS_PER_PASS
-        brief = _packed(report._replace(sums=Sums(ids, [], np.empty((len(ids), 0)))))
-        added = _nested(report.sums._replace(ids=ids).cells())
+        brief = _packed(report._replace(sums=Sums.zeros(ids)))
+        added = _nested(replace(report.sums, ids=ids).cells())
         return work.select(["cohort", "part"]).append_column("report", [[brief]]).append_column("cells", added)
 
     def advance(cohort: str, step: bytes, report: bytes, norms: list | None) -> pa.RecordBatch:
@@ -308,7 +295,7 @@ def _run_joined(blocks: DataFrame, parts: int, begin: Beginning, cells: DataFram
         added = materialize(added)
         norms = added.groupBy("cohort", "id").agg(*named(norm="sum(value * value)")).groupBy("cohort")
         norms = norms.agg(*named(norms="map_from_entries(collect_list(struct(id, norm)))"))
-        reports = _merge_reports(visited.drop("cells"), parts, 1).drop("part")
+        reports = _merge_reports(visited.drop("cells"), parts, DIRECT_PARTIALS, 1).drop("part")
         advanced = _each_row(steps.join(reports, "cohort").join(norms, "cohort", "left"), advance, _STATES)
         states = materialize_afresh(states.where("step IS NULL").union(advanced).hint("rebalance"))
         needs = states.selectExpr("cohort", "explode(needs) AS id")

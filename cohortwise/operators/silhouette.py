@@ -13,8 +13,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from cohortwise.functions.centres import Centres, Report, Sums, assign, set_starts, tally
-from cohortwise.functions.vectors import Block
+from cohortwise.functions.centres import Centres, Report, assign, set_starts, tally
+from cohortwise.functions.sums import Sums
+from cohortwise.functions.vectors import Block, as_targets
 from cohortwise.operators.passes import Outcome, Step
 
 # The first batch: this many anchors in all, and at least this many of them from each cluster.
@@ -30,6 +31,16 @@ _ANCHOR_STEP = 256
 SCORES_SCHEMA = "k int, occupied int, inertia double, silhouette_score double, chosen boolean"
 
 
+def distances_to_members(block: Block, centres: np.ndarray, ks: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """The (centre, anchor) sums of unsquared distances from an anchor to the centre's members in the block."""
+    totals = np.zeros((len(centres), len(anchors)))
+    for piece, members, _ in assign(block, centres, ks):
+        for start in range(0, len(anchors), _ANCHOR_STEP):
+            some = slice(start, start + _ANCHOR_STEP)
+            totals[:, some] += members.astype(float) @ np.sqrt(piece.distances(anchors[some])).T
+    return totals
+
+
 @dataclass(frozen=True)
 class Scoring:
     """Scores sets of ``counts`` centres, known by their ``ks``. The outcome has the best set's occupied centres.
@@ -125,10 +136,10 @@ class _Drawing:
 
     def visit(self, block: Block, sums: Sums) -> Report:
         clusters = self.clusters
-        means, rough_sums, rows, notes = clusters.means.matrix(block, sums), 0.0, [], []
+        means, rough_sums, rows, notes = clusters.means.targets(block, sums), 0.0, [], []
         quota = max(ANCHORS_PER_CLUSTER, ANCHORS / clusters.counts[-1])
-        for piece, _, members, _ in assign(block, sums, clusters.centres, clusters.counts):
-            squares = piece.distances(means, clusters.means.norms) * clusters.sizes[:, None]
+        for piece, members, _ in assign(block, clusters.centres.targets(block, sums), clusters.counts):
+            squares = piece.distances(means) * clusters.sizes[:, None]
             squares += clusters.scatters[:, None]
             rough = clusters.scores(np.sqrt(squares / clusters.partners(members)), members)
             rough_sums = rough_sums + rough @ members[clusters.strata].T
@@ -158,14 +169,8 @@ class _Correcting:
 
     def visit(self, block: Block, sums: Sums) -> Report:
         clusters = self.drawing.clusters
-        memberships = [assigned.members for assigned in assign(block, sums, clusters.centres, clusters.counts)]
-        totals = np.zeros((len(clusters.sizes), len(self.anchors)))
-        for start in range(0, len(self.anchors), _ANCHOR_STEP):
-            some = slice(start, start + _ANCHOR_STEP)
-            matrix, norms = block.spread(self.anchors[some]), self.anchors["norm"][some]
-            for piece, members in zip(block.pieces(), memberships):
-                totals[:, some] += members @ np.sqrt(piece.distances(matrix, norms)).T
-        return Report(totals)
+        anchors = as_targets(block.spread(self.anchors), self.anchors["norm"])
+        return Report(distances_to_members(block, clusters.centres.targets(block, sums), clusters.counts, anchors))
 
     def advance(self, report: Report, fresh: Centres) -> Step | Outcome:
         clusters, (_, reached) = self.drawing.clusters, self.drawing.batch

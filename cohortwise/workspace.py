@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -56,6 +57,15 @@ def materialize_afresh(frame: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
 
 
+@contextmanager
+def cached(stored: DataFrame) -> Iterator[DataFrame]:
+    """Keep a stored table on the executors while a loop reads it. What an executor loses is read again."""
+    try:
+        yield stored.persist()
+    finally:
+        stored.unpersist()
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Passed through Arrow, they are read without a Python worker."""
     struct = StructType.fromDDL(schema)

@@ -58,4 +58,5 @@ def as_if_large(set_limit) -> None:
     set_limit(limits.GROUP_ROWS, 25)
     set_limit(limits.SUMMARY_ROWS, 5)
     set_limit(limits.BROADCAST_BYTES, 0)
+    set_limit(limits.CENTRE_BYTES, 0)
     set_limit(limits.BLOCK_ROWS, 50)

@@ -6,7 +6,9 @@ import pyarrow as pa
 import pytest
 
 from cohortwise import limits
+from cohortwise.operators import passes
 from cohortwise.operators.preparation import Preparation
+from cohortwise.operators.segmentation import PreparedCohort
 from cohortwise.plans import segmentation, silhouettes
 from cohortwise.plans.profiles_sql import TEXT_COLUMNS
 from cohortwise.sources.tables import STREAM_SCHEMAS, read_table
@@ -46,6 +48,18 @@ def test_six_students_who_differ_only_in_text_get_their_cluster(spark, tmp_path,
     assert segmentation.k_sweep(spark, data_dir).where("k = 4").first().inertia <= allowed
 
 
+def test_a_sweep_over_fifty_thousand_categories_keeps_its_centres_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(passes, "_run_joined")
+    ids = np.arange(SIZE)
+    g1, g2 = np.array([(3, 3), (10, 18), (18, 10)])[ids % 3].T
+    students = pd.DataFrame(ORDINARY | {"student_id": ids, "g1": g1, "g2": g2, "reason": (ids % 50_000).astype(str)})
+    cohort = PreparedCohort.fit(read_table(spark, write_tables(tmp_path, students=pa.table(students)), "students"))
+    fitted = cohort.segment()
+    labelled = fitted.label(cohort.vectors()).selectExpr("student_id % 3", "cluster").distinct()
+    assert fitted.k == labelled.count() == 3
+    assert fitted.scores[1]["inertia"] == pytest.approx(inertia_of(students, ids % 3))
+
+
 @pytest.fixture(scope="module")
 def free_text_dir(tmp_path_factory) -> str:
     """Equal students, each with a reason of their own. The last two also differ in four other columns."""

@@ -233,6 +233,7 @@ def test_given_centres_fare_alike_when_they_are_joined(spark, odd_dir, set_limit
     usual = job(spark, odd_dir).toArrow()
     set_limit(limits.BLOCK_ROWS, 50)
     set_limit(limits.BROADCAST_BYTES, 0)
+    set_limit(limits.CENTRE_BYTES, 0)
     assert_same_rows(job(spark, odd_dir).toArrow(), usual)
 
 
