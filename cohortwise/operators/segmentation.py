@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from cohortwise.errors import EmptyCohortError, InputError, TooFewStudentsError
 from cohortwise.functions.centres import Centres
 from cohortwise.functions.sql import double, extend, named, text, total
+from cohortwise.functions.vectors import DENSE_WIDTH
 from cohortwise.limits import collect_model
 from cohortwise.operators import kmeans
+from cohortwise.operators.grouped_kmeans import fit_cohorts
 from cohortwise.operators.groups import lookup
 from cohortwise.operators.kmeans import Search
 from cohortwise.operators.labels import cluster_sums, nearest_centres
@@ -163,7 +165,7 @@ def _segment(cohort: Cohorts, k: int | None, search: Search) -> Segmentation:
 def segment_groups(
     records: DataFrame, group: str, row_id: str, k: int | None = None, search: Search = Search()
 ) -> DataFrame:
-    """Prepare and cluster every ``group`` of ``records`` as a cohort of its own, all in the same passes.
+    """Prepare and cluster every ``group`` of ``records`` as a cohort of its own, all in the same rounds.
 
     ``records`` holds the arrays ``numbers`` and ``texts``; its other columns come back with
     ``cluster`` and ``squared_distance``. Without ``k``, each group gets its best number of
@@ -173,10 +175,20 @@ def segment_groups(
     kept = [name for name in records.columns if name not in ("numbers", "texts")]
     records = extend(records, cohort=f"coalesce('=' || string({group}), '')", key=f"xxhash64({row_id})", weight="1D")
     vectors, shapes = (frame.where(f"size >= {1 if k else 3}") for frame in prepare_groups(records))
-    fitted = Cohorts(vectors, shapes).run(partial(search.begin, k), search.most_centres(k))
-    labelled = nearest_centres(vectors, fitted.centres, k or kmeans.MAX_K)
+    is_narrow = f"width <= {DENSE_WIDTH}"
+    fits = [fit_cohorts(vectors.where(is_narrow), k, search)]
+    if not (wide := shapes.where(f"NOT {is_narrow}")).isEmpty():
+        fits.append(_fit_wide(Cohorts(vectors.where(f"NOT {is_narrow}"), wide), k, search))
+    centres, scores = zip(*fits)
+    labelled = nearest_centres(vectors, reduce(DataFrame.unionByName, centres), k or kmeans.MAX_K)
     if k:
         return labelled.select(*kept, "cluster", "squared_distance")
-    scores = f"from_json(facts, 'scores array<struct<{SCORES_SCHEMA}>>').scores AS scores"
-    scored = lookup(labelled, fitted.facts.selectExpr("cohort", scores), ["cohort"], "key", like=vectors)
+    scored = lookup(labelled, reduce(DataFrame.unionByName, scores), ["cohort"], "key", like=vectors)
     return scored.selectExpr(*kept, "cluster", "squared_distance", "int(width) AS feature_count", "scores")
+
+
+def _fit_wide(cohorts: Cohorts, k: int | None, search: Search) -> tuple[DataFrame, DataFrame]:
+    """``fit_cohorts`` for those with too many categories for a centre to be a dense array."""
+    fitted = cohorts.run(partial(search.begin, k), search.most_centres(k))
+    scores = f"from_json(facts, 'scores array<struct<{SCORES_SCHEMA}>>').scores AS scores"
+    return fitted.centres, fitted.facts.selectExpr("cohort", scores)
