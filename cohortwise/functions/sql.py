@@ -42,12 +42,19 @@ def first_match(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> st
 
 
 def total(terms: Iterable[str]) -> str:
-    """The sum of ``terms``, bracketed as a balanced tree so that long sums stay shallow."""
-    terms = list(terms)
-    if len(terms) < 2:
-        return terms[0] if terms else "0"
+    return _balanced("+", list(terms) or ["0"])
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return _balanced("OR", list(conditions) or ["false"])
+
+
+def _balanced(operator: str, terms: Sequence[str]) -> str:
+    """The ``terms`` joined by ``operator``, bracketed as a balanced tree so that long ones stay shallow."""
+    if len(terms) == 1:
+        return terms[0]
     middle = len(terms) // 2
-    return f"({total(terms[:middle])} + {total(terms[middle:])})"
+    return f"({_balanced(operator, terms[:middle])} {operator} {_balanced(operator, terms[middle:])})"
 
 
 def count_true(conditions: Iterable[str]) -> str:

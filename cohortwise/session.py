@@ -4,12 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The JVM only interprets methods above 8000 bytes, which rule chains and distances easily reach.
-# With this limit Spark splits such code into small methods instead; results are the same.
-CODEGEN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+IN_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+
+# These change plans, but no result.
+PLAN_SETTINGS = {
+    # The JVM only interprets methods above 8000 bytes, which rule chains and distances easily reach.
+    # With this limit Spark splits such code into small methods instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Parquet skips pages by each value of an IN list up to this long, and by only the ends of a longer one.
+    IN_LIST_SETTING: "128",
+}
 
 RECOMMENDED_SETTINGS = {
-    **CODEGEN_SETTINGS,
+    **PLAN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -36,8 +43,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def adopt(spark: SparkSession) -> SparkSession:
-    """Give a session that was built elsewhere the ``CODEGEN_SETTINGS``, unless it has its own."""
-    for name, value in CODEGEN_SETTINGS.items():
+    """Give a session that was built elsewhere the ``PLAN_SETTINGS``, unless it has its own."""
+    for name, value in PLAN_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

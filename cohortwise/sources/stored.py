@@ -6,18 +6,26 @@ is harmless. Nothing is ever deleted, and each table expects one writer at a tim
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortwise.functions.sql import extend
+from cohortwise.functions.sql import any_of, extend
+from cohortwise.limits import LOOKUP_KEYS, collect_if_small
 from cohortwise.operators.groups import join_null_safe
+from cohortwise.session import IN_LIST_SETTING
 from cohortwise.sources.files import NumberedDocuments
 
 # A keyed table is written again whole once its changes come to this share of its rows.
 REWRITE_SHARE = 0.25
 
-_BUCKET = "bucket"
+# Rows in a Parquet page of a bucketed log, which is the least that looking up a key reads.
+PAGE_ROWS = 100
+
+_BUCKET, _LOCATOR = "bucket", "_locator"
+# Small row groups keep the page index that a lookup has to read small as well.
+_SMALL_PAGES = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.block.size": 8 * 2**20}
 
 
 class BatchLog:
@@ -33,9 +41,9 @@ class BatchLog:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
-    def append(self, batch: int, frame: DataFrame, folders_by: str | None = None) -> None:
+    def append(self, batch: int, frame: DataFrame, folders_by: str | None = None, **options: int) -> None:
         if batch not in self.batches():
-            frame.write.parquet(self._folder(batch), mode="overwrite", partitionBy=folders_by)
+            frame.write.options(**options).parquet(self._folder(batch), mode="overwrite", partitionBy=folders_by)
             self._markers.add(batch, frame.schema.jsonValue())
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -50,7 +58,10 @@ class BatchLog:
 
 
 class BucketedLog:
-    """Batches numbered from 1, filed by a hash of ``key`` so that a few keys are found in a few files.
+    """Batches numbered from 1, filed by a hash of ``key`` so that looking keys up reads only their own pages.
+
+    Rows are sorted by a locator, which is their bucket followed by more of the hash. Parquet's statistics of
+    that column then rule out all row groups and pages but those of the keys asked for.
 
     Every ``merge_every`` batches are compacted into one run, as many runs into a longer one, and so on.
     The files that hold a bucket thus grow only as the logarithm of the number of batches. The table has
@@ -62,10 +73,12 @@ class BucketedLog:
         layout = NumberedDocuments(spark, f"{path}/_layout")
         if not layout.numbers():
             layout.add(0, {"buckets": int(spark.conf.get("spark.sql.shuffle.partitions"))})
-        self._bucket = f"int(pmod(xxhash64(string({key})), {layout.read(0)['buckets']}))"
+        digest = f"xxhash64(string({key}))"
+        self._bucket = f"int(pmod({digest}, {layout.read(0)['buckets']}))"
+        self._locator = f"shiftleft(bigint({self._bucket}), 40) + shiftrightunsigned({digest}, 24)"
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        self._write(1, batch, extend(rows, **{_BUCKET: self._bucket}))
+        self._write(1, batch, extend(rows, **{_LOCATOR: self._locator, _BUCKET: self._bucket}))
         length = 1
         while batch % (length * self.merge_every) == 0:
             shorter = self._runs(length).read(range(batch, batch - length * self.merge_every, -length))
@@ -73,8 +86,15 @@ class BucketedLog:
             self._write(length, batch, shorter.drop("batch"))
 
     def around(self, keys: DataFrame, through: int) -> DataFrame:
-        """Of the batches up to ``through``, the rows in the buckets of ``keys``. No other file is read."""
-        buckets = [bucket for (bucket,) in keys.selectExpr(self._bucket).distinct().collect()]
+        """Of the batches up to ``through``, all rows of ``keys``. Rows of other keys may come along.
+
+        More keys than ``LOOKUP_KEYS`` bring their whole buckets. No file of another bucket is ever opened.
+        """
+        if (places := collect_if_small(keys.selectExpr(self._bucket, self._locator).distinct(), LOOKUP_KEYS)) is None:
+            places, wanted = keys.selectExpr(self._bucket).distinct().collect(), "true"
+        else:
+            lists = batched((f"{locator}L" for _, locator in places), int(self.spark.conf.get(IN_LIST_SETTING)) or 1)
+            wanted = any_of(f"{_LOCATOR} IN ({', '.join(locators)})" for locators in lists)
         parts, length = [], 1
         while through:
             before = through - through % (length * self.merge_every)
@@ -82,7 +102,8 @@ class BucketedLog:
                 parts.append(self._runs(length).read(range(through, before, -length)))
             through, length = before, length * self.merge_every
         rows = reduce(DataFrame.unionByName, parts)
-        return rows.where(rows[_BUCKET].isin(buckets)).drop(_BUCKET, "batch")
+        in_buckets = rows.where(rows[_BUCKET].isin({place[0] for place in places}))
+        return in_buckets.where(wanted).drop(_BUCKET, _LOCATOR, "batch")
 
     def _runs(self, length: int) -> BatchLog:
         """The runs of ``length`` batches, each numbered as its last."""
@@ -90,8 +111,8 @@ class BucketedLog:
 
     def _write(self, length: int, last: int, rows: DataFrame) -> None:
         # Rebalancing splits the bucket of a hot key over several tasks.
-        ordered = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, self.key)
-        self._runs(length).append(last, ordered, folders_by=_BUCKET)
+        ordered = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, _LOCATOR)
+        self._runs(length).append(last, ordered, folders_by=_BUCKET, **_SMALL_PAGES)
 
 
 class KeyedTable:

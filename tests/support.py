@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from cohortwise.catalog import Job
 
@@ -43,6 +44,12 @@ def read_rows(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """The rows that the readers handed to a plan without a shuffle, before its filters."""
+    scans = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
 def sql_of(job: Job) -> str | None:
     """The SQL that stands beside a job, if it has any."""
     module = f"{job.__module__}_sql"

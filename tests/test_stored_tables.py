@@ -2,13 +2,14 @@
 
 import pytest
 
+from cohortwise import limits
 from cohortwise.plans.changes import advice_refresh, students_upsert
 from cohortwise.plans.rosters import roster_incremental_load
 from cohortwise.sources.files import NumberedDocuments
-from cohortwise.sources.stored import BatchLog, BucketedLog, KeyedTable
+from cohortwise.sources.stored import PAGE_ROWS, BatchLog, BucketedLog, KeyedTable
 from cohortwise.workspace import local_table
 from tests import odd_tables
-from tests.support import assert_same_rows, run_sql, sql_of, write_tables
+from tests.support import assert_same_rows, rows_scanned, run_sql, sql_of, write_tables
 
 
 @pytest.fixture
@@ -69,6 +70,28 @@ def test_compacted_buckets_give_back_every_row_of_a_key_despite_a_stop(spark, tm
         assert len({row.file for row in found}) == runs and len({row.id for row in found}) < 20
 
 
+def test_a_thousand_keys_read_about_as_many_rows_from_a_table_ten_times_larger(spark, tmp_path):
+    keys, scanned = spark.range(0, 300_000, 300), []
+    for size in (300_000, 3_000_000):
+        log = BucketedLog(spark, f"{tmp_path}/{size}", "id")
+        log.append(1, spark.range(size).selectExpr("id", "int(id % 7) AS grade"))
+        found = log.around(keys, 1)
+        assert sorted(found.collect()) == [(key, key % 7) for key in range(0, 300_000, 300)]
+        scanned.append(rows_scanned(found))
+    assert 1_000 <= scanned[1] <= min(1_000 * PAGE_ROWS, 1.25 * scanned[0])
+
+
+@pytest.mark.parametrize("most_keys", [10_000, 1], ids=["by page", "by bucket"])
+def test_lookups_find_hot_null_and_absent_keys(spark, tmp_path, set_limit, most_keys):
+    set_limit(limits.LOOKUP_KEYS, most_keys)
+    log = BucketedLog(spark, str(tmp_path), "key")
+    log.append(1, spark.range(30_000).selectExpr("array('hot', NULL, string(id))[id % 3] AS key", "id"))
+    keys = local_table(spark, zip(["hot", None, "absent", *map(str, range(9_990))]), "key string")
+    found = {row.id for row in log.around(keys, 1).collect()}
+    assert found >= {number for number in range(30_000) if number % 3 < 2 or number < 9_990}
+    assert log.around(keys.limit(0), 1).collect() == []
+
+
 def test_upsert_in_any_order_with_a_stop(spark, tmp_path, stop_before_commit):
     tables = odd_tables.build()
     updates = tables["student_updates"].sort_by([("changed_at", "descending")])

@@ -12,12 +12,13 @@ import pytest
 from cohortwise import limits
 from cohortwise.catalog import all_jobs
 from cohortwise.plans.rosters_sql import ROSTER_ADVISE
+from cohortwise.sources.stored import BucketedLog
 from cohortwise.streaming.advice import stream_advise_updates, stream_answer_requests, stream_escalations
 from cohortwise.streaming.evidence import stream_evidence
 from cohortwise.streaming.inbox import Inbox
 from cohortwise.streaming.intake import stream_kmeans_update
 from tests import brute_force, odd_tables
-from tests.support import assert_same_rows, run_sql, sql_of, table, write_tables
+from tests.support import assert_same_rows, rows_scanned, run_sql, sql_of, table, write_tables
 
 FEEDS = {
     "stream_advise_updates": "student_updates",
@@ -130,6 +131,19 @@ def test_a_batch_of_one_key_reads_only_its_bucket(spark, tmp_path, name, key, va
     assert_same_rows(job(spark, data_dir, f"{tmp_path}/out").toArrow(), run_sql(sql_of(job), data_dir))
 
 
+@pytest.mark.parametrize("job", [stream_answer_requests, stream_escalations])
+def test_a_batch_reads_only_its_own_pages_of_a_large_cohort(spark, tmp_path, monkeypatch, job):
+    lookups, around = [], BucketedLog.around
+    monkeypatch.setattr(BucketedLog, "around", lambda *arguments: lookups.append(around(*arguments)) or lookups[-1])
+    tables = odd_tables.build()
+    others = tables["students"].take(np.zeros(200_000, int)).set_column(0, "student_id", [10**6 + np.arange(200_000)])
+    data_dir = write_tables(tmp_path, **tables | {"students": pa.concat_tables([tables["students"], others])})
+
+    assert_same_rows(job(spark, data_dir).toArrow(), run_sql(sql_of(job), data_dir))
+    (students,) = lookups
+    assert 0 < len(students.collect()) <= rows_scanned(students) < 20_000
+
+
 def test_a_student_who_joins_the_cohort_is_found_after_a_restart(spark, tmp_path):
     data_dir, rest = deliver_half(tmp_path / "in", "advice_requests")
     stream_answer_requests(spark, data_dir, f"{tmp_path}/out")
