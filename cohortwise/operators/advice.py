@@ -57,15 +57,24 @@ def apply_standard_rules(inputs: DataFrame, factors: Mapping[str, str] | None =
     A tie is urgent, even when no rule fires and both certainties are 0. ``has_evidence`` and the
     three-way ``outcome`` tell such students from those whom a rule marks as urgent.
     """
-    degrees = {each.name: each.degree(INPUTS[each.input_name]) for each in standard.FUZZY_SETS}
-    chain = Inference(standard.RULE_BASE, {name: name for name in degrees}, factors)
-    scored = forward_chain(extend(inputs, **degrees), chain)
+    chain = Inference(standard.RULE_BASE, {name: name for name in standard.MEMBERSHIPS}, factors)
+    scored = forward_chain(with_degrees(inputs), chain)
     concluded = extend(
         scored,
         **{fv_column(rule): chain.fv[rule.rule_id] for rule in chain.base.rules},
         **{cv_column(rule): chain.cv(rule) for rule in chain.base.rules},
         **{column: chain.value(name) for name, column in CONCLUSION_COLUMNS.items()},
     ).drop(*chain.fv.values())
+    return with_decision(concluded)
+
+
+def with_degrees(inputs: DataFrame) -> DataFrame:
+    """From normalized inputs, add the degree in each standard fuzzy set."""
+    return extend(inputs, **{each.name: each.degree(INPUTS[each.input_name]) for each in standard.FUZZY_SETS})
+
+
+def with_decision(concluded: DataFrame) -> DataFrame:
+    """From ``urgent_cv`` and ``normal_cv``, add their aggregations, the decision and the outcome."""
     strongest = fuzzy_or("urgent_cv", "normal_cv")
     urgent, normal = text(standard.URGENT_DECISION), text(standard.NORMAL_DECISION)
     return extend(

@@ -6,6 +6,7 @@ def _finite(value: str) -> str:
 
 
 _GPA = _finite("(g1::DOUBLE + g2 + g3) / 3 / 5")
+EARLY_GPA = _finite("(g1::DOUBLE + g2) / 2 / 5")
 _ATTENDANCE = _finite("100 - absences / m * 60")
 
 
@@ -23,10 +24,10 @@ def _peaks(x: str, a: float, b: float, c: float) -> str:
     return f"least({_rises(x, a, b)}, {_falls(x, b, c)})"
 
 
-def statistics(source: str = "students", by: str = "0") -> str:
+def statistics(source: str = "students", by: str = "0", gpa: str = _GPA) -> str:
     """A subquery for the greatest absences ``m`` and the three medians of each ``cohort``."""
     return f"""(
-        SELECT cohort, max(m) AS m, median({_GPA}) AS median_gpa,
+        SELECT cohort, max(m) AS m, median({gpa}) AS median_gpa,
                median({_ATTENDANCE}) AS median_attendance,
                median(studytime::DOUBLE) AS median_workload
         FROM (SELECT *, {by} AS cohort,
@@ -35,7 +36,7 @@ def statistics(source: str = "students", by: str = "0") -> str:
         GROUP BY cohort)"""
 
 
-def advised(source: str = "students", fitted: str = f", {statistics()}", factor: str = "1") -> str:
+def advised(source: str = "students", fitted: str = f", {statistics()}", factor: str = "1", gpa: str = _GPA) -> str:
     """A subquery with the advice for ``source``, which ``fitted`` joins to its statistics.
 
     ``factor`` scales the certainty factors; ``{rule}`` in it stands for the rule's id.
@@ -57,7 +58,7 @@ def advised(source: str = "students", fitted: str = f", {statistics()}", factor:
     ]
     return f"""(
         WITH features AS (
-            SELECT *, coalesce({_GPA}, median_gpa) AS gpa,
+            SELECT *, coalesce({gpa}, median_gpa) AS gpa,
                    coalesce({_ATTENDANCE}, median_attendance) AS attendance,
                    coalesce(studytime::DOUBLE, median_workload) AS workload
             FROM {source} {fitted}

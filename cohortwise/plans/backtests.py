@@ -5,13 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.operators.advice import apply_standard_rules
 from cohortwise.operators.backtest import grade_by_group
 from cohortwise.operators.features import SCORING_COLUMNS, fit_statistics, with_features
+from cohortwise.operators.rule_learning import EARLY_GRADES, PASS_MARK
 from cohortwise.plans.inputs import cohort_and_centres
 from cohortwise.plans.segmentation import settle
 from cohortwise.workspace import output_folder, run_together
 
-EARLY_GRADES = ("g1", "g2")
-PASS_MARK = 10.0
-
 
 def final_grade_backtest(spark: SparkSession, data_dir: str, pass_mark: float = PASS_MARK) -> DataFrame:
     """Advise and segment without the final grade, then measure how well each foresees it and who fails.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.functions.sql import extend, first_match, text
 from cohortwise.operators.features import CohortStatistics
 from cohortwise.operators.preparation import Preparation
+from cohortwise.operators.rule_learning import LearnedRule, RuleModel
 from cohortwise.operators.segmentation import Segmentation, single_cohort
 from cohortwise.sources.exports import replace_table
 from cohortwise.sources.files import NumberedDocuments
@@ -37,6 +38,16 @@ def load_statistics(spark: SparkSession, path: str) -> CohortStatistics:
     return CohortStatistics(**_load_latest(spark, path))
 
 
+def save_rule_model(spark: SparkSession, model: RuleModel, path: str) -> None:
+    """Add a version at ``path``. It is one document, so rules never meet the statistics of another cohort."""
+    _save_version(spark, path, {"statistics": vars(model.statistics), "rules": [r._asdict() for r in model.rules]})
+
+
+def load_rule_model(spark: SparkSession, path: str) -> RuleModel:
+    saved = _load_latest(spark, path)
+    return RuleModel(CohortStatistics(**saved["statistics"]), [LearnedRule(**rule) for rule in saved["rules"]])
+
+
 def save_preparation(preparation: Preparation, path: str) -> DataFrame:
     """Write the preparation's table of positions, and return it as read back."""
     return replace_table(preparation.positions.hint("rebalance"), path)
