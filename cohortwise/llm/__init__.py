@@ -6,5 +6,6 @@ Nothing else in the library imports this subpackage. Unless an operator says oth
 - A null text counts as an empty one, and an empty table gives an empty table of the same columns.
 - Other columns are carried along. One that has the name of a result column, in either case, is
   replaced by it; no other name is reserved.
-- Texts are processed whole. A task holds a few megabytes of them at a time, or one longer text.
+- Texts are processed whole. A task expands a few megabytes of them at a time, and walks a longer text in
+  stretches of that size.
 """

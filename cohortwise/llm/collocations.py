@@ -207,5 +207,6 @@ def _count_survivors(
                 examples = np.empty(len(distinct), np.int64)
                 examples[ids] = np.arange(len(ids))
                 starts, uses = grams.starts[examples], np.bincount(ids[grams.unseen], minlength=len(distinct))
-                yield rows(grams.hashes[examples], names.take(lang_ids[starts]), grams.spell(starts), grams.length, uses)
+                phrases = grams.spell(starts)
+                yield rows(grams.hashes[examples], names.take(lang_ids[starts]), phrases, grams.length, uses)
                 ids = ids[grams.grow()]

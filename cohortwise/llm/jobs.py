@@ -5,6 +5,8 @@ Each is a function of a session and a folder that holds ``documents`` (doc_id, t
 token ids, its audit gives their digests, so that two runs can be compared without storing a corpus.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from cohortwise.llm.signals import with_signals
 from cohortwise.llm.simhash import near_duplicate_groups
 from cohortwise.llm.substring_dedup import remove_repeated_passages
 from cohortwise.llm.suffix_dedup import remove_repeated_bytes
+from cohortwise.llm.tasks import Columns, per_text, with_fields
+from cohortwise.llm.texts import Texts
 from cohortwise.llm.token_counts import count_tokens
 from cohortwise.llm.toxicity import fit_toxicity, score_toxicity
 from cohortwise.sources.tables import read_table
@@ -90,9 +94,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """Count each document's words that repeat an earlier document, and digest those that remain."""
     cut = remove_repeated_passages(read_documents(spark, data_dir), window)
-    unusual_gap = r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+"
-    single_spaced = F.regexp_replace(F.coalesce("kept_text", F.lit("")), unusual_gap, " ")
-    return cut.select("doc_id", "n_words", "n_removed", _sha256(F.trim(single_spaced)).alias("kept_sha256"))
+    digest = per_text(_digest_words, "kept_sha256 string")
+    return with_fields(cut.selectExpr("doc_id", "n_words", "n_removed", "kept_text AS text"), digest).drop("text")
+
+
+def _digest_words(texts: Texts) -> Columns:
+    """The SHA-256 of each text's words, joined by single spaces."""
+    digests, gaps = [hashlib.sha256() for _ in range(len(texts))], [b""] * len(texts)
+    for stretch in texts.stretches():
+        for row, part in enumerate(stretch.texts.to_arrow().to_pylist(), stretch.rows.start):
+            if words := part.split():
+                digests[row].update(gaps[row] + b" ".join(words))
+                gaps[row] = b" "
+    return {"kept_sha256": [digest.hexdigest() for digest in digests]}
 
 
 def token_counts(

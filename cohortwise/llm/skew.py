@@ -41,7 +41,8 @@ def attach_to_few(frame: DataFrame, table: DataFrame, key: str, like: DataFrame
     if fits_broadcast(table):
         return frame.join(F.broadcast(table), key, "left")
     may_match = BloomFilter.of(table.select(F.xxhash64(key))).passes(frame.sparkSession, F.xxhash64(key))
-    return attach(frame.where(may_match), table, [key], like or frame).unionByName(frame.where(~may_match), True)
+    joined = attach(frame.where(may_match), table, [key], frame if like is None else like)
+    return joined.unionByName(frame.where(~may_match), allowMissingColumns=True)
 
 
 def top_rows(stored: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

@@ -49,8 +49,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     documents. Repeats within one document stay, as do those between rows of the same id. A row with a
     null id is neither earlier nor later than any other: it stays whole and causes no removal.
 
-    Texts of any length are read whole, and an empty table stays empty. Other columns are carried along,
-    unless a result of the same name replaces them.
+    Texts are read whole, each by one task, which needs about thirty times its size in memory. An empty table
+    stays empty. Other columns are carried along, unless a result of the same name replaces them.
     """
     corpus = ShardedCorpus(docs)
     anchoring, routes = Anchoring(window, corpus.size), corpus.routes

@@ -15,7 +15,7 @@ from tokenizers import normalizers
 
 from cohortwise.limits import Limit
 from cohortwise.llm.tasks import Columns, PerWorker, per_text, read_tokenizer, with_fields
-from cohortwise.llm.texts import Texts, offsets
+from cohortwise.llm.texts import Texts, byte_class, offsets
 from cohortwise.llm.transducer import START, Transducer
 
 # Compiled states that a worker keeps from one block to the next, at about 2 KB each.
@@ -34,8 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     No tokens are added, and a special string within a text is one token. A null or empty text has no
     bytes and no tokens. Bytes that are not UTF-8 count as replacement characters.
 
-    Ids play no part, and repeated rows each get their count. Texts of any length are read whole, and an
-    empty table stays empty. Other columns are carried along, unless a result of the same name replaces
+    Ids play no part, and repeated rows each get their count. Long texts are read whole, a stretch at a time,
+    and an empty table stays empty. Other columns are carried along, unless a result of the same name replaces
     them.
     """
     spark = docs.sparkSession
@@ -46,10 +46,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _count(shared: PerWorker[Transducer], most_states: int, texts: Texts) -> Columns:
-    transducer = shared.get()
-    if len(transducer) > most_states:
-        transducer.forget()
-    return {"n_bytes": texts.lengths, "n_tokens": token_totals(transducer, texts)}
+    transducer, tokens = shared.get(), np.zeros(len(texts), np.int64)
+    # No token reaches across white space, unless a special string holds it.
+    separators = set(b" \t\n") - set("".join(transducer.special_strings).encode())
+    for stretch in texts.stretches(byte_class(bytes(set(range(256)) - separators))):
+        if len(transducer) > most_states:
+            transducer.forget()
+        tokens[stretch.rows] += token_totals(transducer, stretch.texts)
+    return {"n_bytes": texts.lengths, "n_tokens": tokens}
 
 
 def token_totals(transducer: Transducer, texts: Texts) -> np.ndarray:

@@ -33,6 +33,7 @@ _PAIR_SCALE, _BIAS_SCALE = 0.3, 3.0
 _PRIOR_SIGHTINGS = 4
 # Features are counted in so many ranges: in harmless examples, in toxic ones, and in how many shards.
 _RANGES, _TALLIES = 64, 3
+_SHARDS = "labels array<int>, features array<array<int>>"
 _COUNTS = "range int, counts binary"
 _WORD = byte_class((string.digits + string.ascii_letters).encode() + bytes(range(0x80, 0x100)))
 
@@ -83,7 +84,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     examples = texts.select(F.xxhash64("text", "label").alias("lot"), "label", features)
     count = max(1, math.ceil(sum(taken) / training.shard_rows))
     dealt = examples.withColumn("shard", F.pmod("lot", F.lit(count)).cast("int")).repartitionById(count, F.col("shard"))
-    shards = materialize(dealt.groupBy("shard").applyInArrow(_pack_shard, "labels array<int>, features array<array<int>>"))
+    shards = materialize(dealt.groupBy("shard").applyInArrow(_pack_shard, _SHARDS))
     counts = map_partitions(shards, _count_features, _COUNTS).groupBy("range").applyInArrow(_add_counts, _COUNTS)
     scaling = PerWorker(spark, _Scaling, dict(counts.collect()))
 

@@ -117,7 +117,7 @@ def collocations(docs: list[tuple], min_count: int, longest: int, top: int, cove
         candidates = {" ".join(words): a for words, a in counts.items() if len(words) > 1 and a >= min_count}
         scored = []
         for phrase, a in candidates.items():
-            holding = (count for other, count in candidates.items() if other != phrase and f" {phrase} " in f" {other} ")
+            holding = (uses for other, uses in candidates.items() if other != phrase and f" {phrase} " in f" {other} ")
             if not any(100 * count >= covered_percent * a for count in holding):
                 words = tuple(phrase.split(" "))
                 parts = [(counts[words[:cut]], counts[words[cut:]]) for cut in range(1, len(words))]
@@ -142,7 +142,8 @@ def without_common_lines(docs: Documents, batches: list[Documents], min_length:
                 keepers.setdefault(key, doc_id)
     for doc_id, text in docs:
         keys = keys_of(text)
-        gone = [len(key) >= min_length and len(holders[key]) >= min_documents and keepers[key] != doc_id for key in keys]
+        common = {key for key in keys if len(key) >= min_length and len(holders[key]) >= min_documents}
+        gone = [key in common and keepers[key] != doc_id for key in keys]
         kept = text and "\n".join(line for line, is_gone in zip(text.split("\n"), gone) if not is_gone)
         rows.append((doc_id, len(keys), [number for number, is_gone in enumerate(gone) if is_gone], kept))
     return rows

@@ -18,7 +18,7 @@ ITEMS = "item_id long, text string"
 @pytest.mark.parametrize("block_bytes", [None, 900, 200], ids=["whole", "in blocks", "in passes"])
 def test_hits_items_and_clean_texts_match_brute_force(spark, set_limit, monkeypatch, block_bytes):
     stored, materialize = [], decontamination.materialize
-    monkeypatch.setattr(decontamination, "materialize", lambda frame: stored.extend(frame.columns) or materialize(frame))
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
     if block_bytes:
         set_limit(BENCHMARK_BYTES, block_bytes)
         set_limit(INDEX_BYTES, 3_000)

@@ -84,7 +84,8 @@ def test_a_text_has_one_feature_for_each_word_bigram_and_skip_gram():
 
 def plain_ftrl(shards: list[list[tuple[int, list[int]]]], training: Training) -> dict:
     """What each feature, and the "bias", adds to the log odds."""
-    seen = [Counter(f for shard in shards for own, features in shard if own == label for f in features) for label in (0, 1)]
+    examples = [example for shard in shards for example in shard]
+    seen = [Counter(f for own, features in examples if own == label for f in features) for label in (0, 1)]
     share, value = (seen[1].total() + 1) / (seen[0].total() + seen[1].total() + 2), {"bias": 3.0}
     for feature in seen[0] + seen[1]:
         ratio = (seen[1][feature] / share + 4) / (seen[0][feature] / (1 - share) + 4)
@@ -121,16 +122,17 @@ def test_toxicity_scores_match_a_plain_ftrl_loop(spark, shard_count):
     rng, training = random.Random(6), Training(shard_rows=60 // shard_count, l1_per_epoch=0.1, l2=0.5)
     texts = [prose(rng, 25) + " you grubwit" * (number % 3 == 0) for number in range(80)]
     docs = table(spark, enumerate(texts + ODD_TEXTS)).selectExpr("*", "int(doc_id % 3 = 0) AS label")
-    shards = [[] for _ in range(shard_count)]
-    for lot, label, text in sorted(docs.where("doc_id < 60").select(F.xxhash64("text", "label"), "label", "text").collect()):
+    shards, learned = [[] for _ in range(shard_count)], docs.where("doc_id < 60")
+    for lot, label, text in sorted(learned.select(F.xxhash64("text", "label"), "label", "text").collect()):
         shards[lot % shard_count].append((label, features_of(text)))
     weights = plain_ftrl(shards, training)
 
-    model = fit_toxicity(docs, docs.where("doc_id < 60").drop("text"), training)
+    model = fit_toxicity(docs, learned.drop("text"), training)
     sightings = Counter(feature for shard in shards for _, features in shard for feature in features)
     assert set(model.features) == weights.keys() - {"bias"} and 1 in map(sightings.get, model.features)
     expected = [logistic(sum(weights.get(f, 0) for f in [*features_of(text), "bias"])) for text in texts + ODD_TEXTS]
-    assert [row.score for row in score_toxicity(docs, model).orderBy("doc_id").collect()] == pytest.approx(expected, 1e-5)
+    scored = score_toxicity(docs, model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-5)
 
 
 @pytest.mark.parametrize(("job", "folds", "fold"), [(jobs.ranked_quality, 3, 1), (jobs.toxicity_scores, 5, 0)])

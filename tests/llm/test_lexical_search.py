@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from cohortwise import limits
 from cohortwise.llm.items import BENCHMARK_BYTES
@@ -18,8 +19,8 @@ def test_rankings_of_odd_rows_beside_clashing_columns(spark):
     docs = overlapping()
     items = [*enumerate([docs[0][1], docs[5][1][:80], "THE the The", "absent", *ODD_TEXTS]), (None, docs[-2][1])]
     items += [items[0], (0, "same line")]
-    extra = [f"0 AS `{name.replace('`', '``')}`" for name in [*WORKING_NAMES, *RESULT_NAMES, "rank", "item"]]
-    found = rank_documents(table(spark, docs).selectExpr("*", *extra), table(spark, items, ITEMS).selectExpr("*", *extra))
+    extra = {name: F.lit(0) for name in [*WORKING_NAMES, *RESULT_NAMES, "rank", "item"]}
+    found = rank_documents(table(spark, docs).withColumns(extra), table(spark, items, ITEMS).withColumns(extra))
     assert found.dtypes == [("item_id", "bigint"), ("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")]
     assert bag(found.collect()) == bag(brute_force.bm25_ranking(docs, items, 10))
 

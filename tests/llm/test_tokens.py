@@ -3,6 +3,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from cohortwise.errors import InputError
 from cohortwise.limits import BROADCAST_BYTES
+from cohortwise.llm import token_counts
 from cohortwise.llm.encoder import WordwiseEncoder
 from cohortwise.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from cohortwise.llm.packing_plan import best_fit, exact_patterns, plan_sequences
@@ -92,6 +94,18 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, library, te
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [library(BYTE_BPE, text) for text in texts]
 
 
+@settings(max_examples=200, deadline=None)
+@given(texts=AWKWARD_TEXTS, size=st.integers(1, 12))
+def test_cutting_texts_into_stretches_changes_no_id_and_no_count(encoder, transducer, library, texts, size):
+    with pytest.MonkeyPatch.context() as patched:
+        for module in ("encoder", "texts"):
+            patched.setattr(f"cohortwise.llm.{module}.STRETCH_BYTES", size)
+        ids, bounds = encoder.encode(Texts.of(pa.array(texts)))
+        counted = token_counts._count(SimpleNamespace(get=lambda: transducer), 10**6, Texts.of(pa.array(texts)))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [library(BYTE_BPE, text) for text in texts]
+    assert counted["n_tokens"].tolist() == [len(library(WORD_BPE, text)) for text in texts]
+
+
 @pytest.mark.parametrize(("capacity", "broadcast_bytes"), [(1024, 2**20), (64, 0)])
 def test_sequences_give_back_every_document(spark, set_limit, library, capacity, broadcast_bytes):
     set_limit(BROADCAST_BYTES, broadcast_bytes)
