@@ -137,7 +137,8 @@ def _clusterings(blocks: CohortBlocks, runs: DataFrame) -> DataFrame:
         sizes="array_remove(sizes, 0D)",
         inertia=f"least(inertia, greatest(aggregate({explained}, norms, (rest, share) -> rest - share), 0D))",
     )
-    return materialize(members.join(runs.selectExpr("cohort", "k", means), ["cohort", "k"]).select("cohort", "k", *columns))
+    both = members.join(runs.selectExpr("cohort", "k", means), ["cohort", "k"])
+    return materialize(both.select("cohort", "k", *columns))
 
 
 def _best_by_silhouette(blocks: CohortBlocks, clusterings: DataFrame) -> DataFrame:

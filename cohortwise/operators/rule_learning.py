@@ -68,8 +68,8 @@ class RuleModel:
         values = (f"CAST({fuzzy_and(*_fuzzy_sets(premise))} AS DECIMAL(25, 24))" for premise in PREMISES)
         sums = ", ".join(f"sum({value} * CAST(count AS DECIMAL(12)))" for value in values)
         support = dict(with_degrees(kinds).groupBy("fails").agg(*named(sums=f"array({sums})")).collect())
-        rules = []
-        for premise, failing, passing in zip(PREMISES, *(support.get(key, [0] * len(PREMISES)) for key in (True, False))):
+        rules, none = [], [0] * len(PREMISES)
+        for premise, failing, passing in zip(PREMISES, support.get(True, none), support.get(False, none)):
             if failing + passing > 0:
                 conclusion = standard.URGENT if failing >= passing else standard.NORMAL
                 numbers = abs(failing - passing) / (failing + passing), failing, passing
@@ -87,5 +87,5 @@ class RuleModel:
         scored = forward_chain(with_degrees(with_features(ungraded, self.statistics, EARLY_GRADES)), chain)
         scored = extend(scored, urgent_cv=chain.value(standard.URGENT), normal_cv=chain.value(standard.NORMAL))
         strongest = comparable("maximum_method")
-        top_rule = first_match((f"{comparable(chain.cv(rule))} = {strongest}", text(rule.rule_id)) for rule in base.rules)
-        return extend(with_decision(scored), top_rule=f"if(has_evidence, string({top_rule}), NULL)")
+        cases = ((f"{comparable(chain.cv(rule))} = {strongest}", text(rule.rule_id)) for rule in base.rules)
+        return extend(with_decision(scored), top_rule=f"if(has_evidence, string({first_match(cases)}), NULL)")

@@ -6,7 +6,8 @@ from cohortwise.plans.advice_sql import EARLY_GPA, advised, statistics
 def _premise_values(source: str) -> str:
     """A subquery with one row per student and premise."""
     return f"""(
-        SELECT student_id, g3, concat_ws(',', terms[cell // 9 + 1], terms[cell // 3 % 3 + 1], terms[cell % 3 + 1]) AS premise,
+        SELECT student_id, g3,
+               concat_ws(',', terms[cell // 9 + 1], terms[cell // 3 % 3 + 1], terms[cell % 3 + 1]) AS premise,
                least([gpa_low, gpa_medium, gpa_high][cell // 9 + 1],
                      [attendance_low, attendance_medium, attendance_high][cell // 3 % 3 + 1],
                      [workload_low, workload_medium, workload_high][cell % 3 + 1]) AS value

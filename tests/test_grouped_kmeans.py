@@ -41,7 +41,8 @@ def test_rounds_match_plain_iteration_and_shuffle_no_block(spark, set_limit, mon
         centres = np.vstack([brute_force.cluster_means(own, first.argmin(axis=1)), own[first.min(axis=1).argmax()]])
         second = brute_force.squared_distances(own, centres)
         assert (run.earlier_inertia, run.inertia) == pytest.approx((first.min(axis=1).sum(), second.min(axis=1).sum()))
-        assert np.divide(run.sums, np.c_[run.sizes]) == pytest.approx(brute_force.cluster_means(own, second.argmin(axis=1)))
+        means = brute_force.cluster_means(own, second.argmin(axis=1))
+        assert np.divide(run.sums, np.c_[run.sizes]) == pytest.approx(means)
 
 
 def test_awkward_wide_and_large_cohorts_side_by_side(spark, set_limit, monkeypatch):
@@ -58,7 +59,7 @@ def test_awkward_wide_and_large_cohorts_side_by_side(spark, set_limit, monkeypat
         "wide": [(number % 2 * 9.0, str(number)) for number in range(20)],
         "large": [(number % 3 * 6 + rng.normal(), "a") for number in range(3_000)],
     }
-    rows = [(name, place, [number], [text]) for name, own in cohorts.items() for place, (number, text) in enumerate(own)]
+    rows = [(name, key, [number], [text]) for name, own in cohorts.items() for key, (number, text) in enumerate(own)]
     labelled = segment_groups(local_table(spark, rows, RECORDS), "school", "student_id", search=Search(starts=2))
     labelled, found = labelled.toArrow().sort_by("student_id"), {}
     for name in set(labelled["school"].to_pylist()):

@@ -43,8 +43,9 @@ def test_a_cohort_without_final_grades_teaches_nothing(spark):
 
 
 def test_learned_rules_cover_the_intake_and_foresee_who_fails(spark, sample_dir):
-    model, intake = RuleModel.fit(read_table(spark, sample_dir, "students")), read_table(spark, sample_dir, "new_students")
-    shares = ["avg(int(has_evidence))", "avg(int((urgent_cv >= normal_cv) = (g3 < 10)))"]
-    learned, usual = (each.selectExpr(*shares).first() for each in (model.advise(intake), advise(intake, model.statistics)))
+    students, intake = (read_table(spark, sample_dir, name) for name in ("students", "new_students"))
+    model, shares = RuleModel.fit(students), ["avg(int(has_evidence))", "avg(int((outcome != 'normal') = (g3 < 10)))"]
+    learned = model.advise(intake).selectExpr(*shares).first()
+    usual = advise(intake, model.statistics).selectExpr(*shares).first()
     assert learned[0] > 0.95 > usual[0] and learned[1] > max(usual[1], 0.75)
     assert "Exchange" not in model.advise(intake)._jdf.queryExecution().executedPlan().toString()
