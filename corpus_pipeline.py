@@ -2,21 +2,26 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder that
 holds ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever their
-names. Every stage reads texts of any length whole and leaves an empty table empty. Repeated rows fare
-alike, except that the second stage keeps one of them.
+names. Every stage reads long texts whole, a stretch at a time, and leaves an empty table empty. Repeated
+rows fare alike, except that the second stage keeps one of them.
 """
 
+import hashlib
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm.decontamination import decontaminate
+from cohortwise.llm.decontamination import scrub
 from cohortwise.llm.learning import binary_labels, in_fold
 from cohortwise.llm.packing import cut_pieces, place_pieces
 from cohortwise.llm.quality_ranker import rank_by_labels
 from cohortwise.llm.signals import with_signals
 from cohortwise.llm.simhash import drop_near_duplicates
+from cohortwise.llm.skew import attach_to_few
 from cohortwise.llm.substring_dedup import remove_repeated_passages
-from cohortwise.sources.tables import read_table
+from cohortwise.sources.files import Folder
+from cohortwise.sources.tables import read_table, table_version
 from cohortwise.workspace import materialize, output_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -30,11 +35,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     empty ones included, whatever their ids. If no document is labelled bad, all stay.
     """
     labels = binary_labels(read_table(spark, sf_dir, "labels").where(~in_fold(3, 1)), "quality")
-    identity = F.struct("doc_id", F.xxhash64("text").alias("digest"))
-    rows = _wrapped(docs).withColumn("identity", identity)
-    ranked = rank_by_labels(materialize(with_signals(rows).drop("text", "row")), labels)
-    rejected = ranked.where("predicted = 0").select("identity")
-    return rows.select("identity", "row").join(rejected, "identity", "left_anti").select("row.*")
+    digest = F.xxhash64("text").alias("digest")
+    ranked = rank_by_labels(materialize(with_signals(docs.select("doc_id", digest, "text")).drop("text")), labels)
+    identity = F.struct("doc_id", "digest").alias("identity")
+    rejected = materialize(ranked.where("predicted = 0").select(identity, "predicted").distinct())
+    rows = docs.select(F.struct("doc_id", digest).alias("identity"), F.struct("*").alias("row"))
+    return attach_to_few(rows, rejected, "identity", ranked.select(identity)).where("predicted IS NULL").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,17 +53,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. Null and empty texts, and rows with a null id, stay as they are.
     """
-    cut = remove_repeated_passages(_wrapped(docs, text=F.lit("")), window=50)
+    cut = remove_repeated_passages(_wrapped(docs), window=50)
     return _with_text(cut.where("n_removed = 0 OR n_removed < n_words"), F.col("kept_text"), F.col("n_removed") > 0)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 10 words that follow each other in a benchmark item.
+    """Cut out every 10 words that follow each other in a benchmark item, until none are left.
 
     A document that loses all its words goes. Null and empty texts stay, and ids play no part.
     """
-    cut = decontaminate(_wrapped(docs, text=F.lit("")), read_table(spark, sf_dir, "benchmark"), window=10)
-    return _with_text(cut.where("n_hit = 0 OR n_hit < n_words"), F.col("clean_text"), F.col("n_hit") > 0)
+    cut = scrub(_wrapped(docs), read_table(spark, sf_dir, "benchmark"), window=10)
+    return _with_text(cut.where("NOT words_left <=> 0"), F.col("clean_text"), F.isnotnull("words_left"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,22 +82,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet, under its name, and read by the next.
+    """Apply the stages to ``documents``, and give the last of the ``stage_tables``."""
+    return stage_tables(spark, sf_dir, output_dir)[STAGES[-1][0]]
+
+
+def stage_tables(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> dict[str, DataFrame]:
+    """Each stage's result, written as Parquet in a new folder under the stage's name, and read by the next.
 
-    Without an ``output_dir``, the tables go to a new folder under ``spark.checkpoint.dir``.
+    A stage that has been completed in the same ``output_dir`` for the same input files is not run again, so a
+    stopped run resumes. Nothing is overwritten. Without an ``output_dir``, the tables go to a new folder under
+    ``spark.checkpoint.dir``.
     """
-    folder = output_folder(spark, output_dir)
+    folder, tables = output_folder(spark, output_dir), {}
     docs = read_table(spark, sf_dir, "documents")
+    source = [table_version(spark, sf_dir, name) for name in ("documents", "labels", "benchmark") if output_dir]
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
-
-
-def _wrapped(docs: DataFrame, text: Column | None = None) -> DataFrame:
-    """The id, the text and the whole ``row``, whose columns no operator's results can then replace."""
-    row = F.struct("*")
-    return docs.select("doc_id", "text", (row if text is None else row.withField("text", text)).alias("row"))
+        completed = Folder(spark, f"{folder}/{name}/_completed")
+        marker = hashlib.sha256(repr([source, TOKENIZER_FILE, SEQUENCE_TOKENS]).encode()).hexdigest()
+        if marker not in completed.names():
+            attempt = uuid.uuid4().hex
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}/{attempt}")
+            completed.add(marker, attempt)
+        source = completed.read(marker)
+        docs = tables[name] = spark.read.parquet(f"{folder}/{name}/{source}")
+    return tables
+
+
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """The id, the text and the rest of the ``row``, whose columns no operator's results can then replace."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
 def _with_text(wrapped: DataFrame, text: Column, changed: Column) -> DataFrame:
