@@ -99,7 +99,7 @@ def test_filters_get_both_classes_right_on_unseen_labels(spark, sample_dir, job,
     assert min(right[0], right[1]) >= least
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+def test_each_stage_of_the_pipeline_takes_effect_across_a_stop(spark, tmp_path, monkeypatch):
     rng = random.Random(8)
     texts = {number: (prose if number % 5 else junk)(rng, rng.randint(150, 400)) for number in range(150)}
     shared, question, original = prose(rng, 60), prose(rng, 20), prose(rng, 3_000)
@@ -109,8 +109,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     labels = [(number, int(number % 5 > 0), 0) for number in range(100)]
     data_dir = write_corpus(spark, tmp_path, texts.items(), labels, [(1, question)])
 
-    packed = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")).collect()
-    stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(corpus_pipeline, "scrub", stop)
+        corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
+    # From here on the first stage would stop again, if it were not skipped as complete.
+    monkeypatch.setattr(corpus_pipeline, "rank_by_labels", stop)
+    packed = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out").collect()
+    *stages, _ = corpus_pipeline.stage_tables(spark, data_dir, f"{tmp_path}/out").values()
     assert all(stage.dtypes == [("doc_id", "bigint"), ("text", "string"), ("n_chars", "bigint")] for stage in stages)
     assert stages[-1].where("n_chars != length(text)").isEmpty()
     good, single, unrepeated, clean = (dict(stage.select("doc_id", "text").collect()) for stage in stages)
@@ -124,6 +132,25 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     decoder = tokenizer(corpus_pipeline.TOKENIZER_FILE)
     assert {number: decoder.decode(tokens[:-1]) for number, tokens in ids.items()} == clean
 
+    write_corpus(spark, tmp_path, [(1, "other documents")], labels, [])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
+
+
+def test_the_quality_stage_tells_odd_and_long_rows_apart_without_shuffling_them(spark, tmp_path):
+    rng = random.Random(10)
+    graded = [(number, (prose if number % 5 else junk)(rng, rng.randint(150, 400))) for number in range(100)]
+    good = [(None, graded[1][1]), graded[2], (5_000, graded[3][1]), (5_001, prose(rng, 200_000))]
+    bad = [(None, graded[0][1]), graded[5], (5_000, graded[10][1]), (5_002, f"{graded[15][1]} " * 600)]
+    bad += [(100, None), (105, "")]
+    labels = [(number, int(number % 5 > 0), 0) for number in range(106)]
+    docs = table(spark, graded + good + bad).withColumns({name: F.lit(0) for name in WORKING_NAMES + RESULT_NAMES})
+
+    kept = corpus_pipeline.keep_good_documents(spark, docs, write_corpus(spark, tmp_path, [], labels, []))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
+    assert kept.dtypes == docs.dtypes
+    assert bag(row[:2] for row in kept.collect()) == bag([row for row in graded if row[0] % 5] + good)
+
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, odd_corpus, name):
@@ -154,7 +181,7 @@ def test_a_document_that_loses_every_word_goes(spark, odd_corpus):
 
 def test_the_benchmark_stage_does_not_shuffle_the_texts(spark, sample_dir):
     kept = corpus_pipeline.cut_benchmark_passages(spark, jobs.read_documents(spark, sample_dir), sample_dir)
-    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
 
 
 def lose_executor_data(spark) -> int:
