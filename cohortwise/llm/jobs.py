@@ -26,6 +26,7 @@ from cohortwise.llm.tasks import Columns, per_text, with_fields
 from cohortwise.llm.texts import Texts
 from cohortwise.llm.token_counts import count_tokens
 from cohortwise.llm.toxicity import fit_toxicity, score_toxicity
+from cohortwise.llm.url_lists import filter_captures
 from cohortwise.sources.tables import read_table
 from cohortwise.workspace import materialize
 
@@ -83,6 +84,11 @@ def ranked_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_by_labels(measured, labels).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def listed_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all ``captures`` (url, fetched_at) by the dated ``url_entries`` that were in force at the time."""
+    return filter_captures(read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "url_entries"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, learning from the labels of all but a held-out fifth."""
     held_out, docs = in_fold(5, 0), read_documents(spark, data_dir)

@@ -128,3 +128,32 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY row_id, doc_id
 """
+
+
+def _place(url: str) -> str:
+    """A URL's host in lower case and its path, each without empty parts."""
+    pattern = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::[0-9]*)?([^?#\s]*)"
+    host, path = (f"regexp_extract({url}, '{pattern}', {group})" for group in (1, 2))
+    return f"""array_to_string(regexp_extract_all(lower({host}), '[^.]+'), '.') AS host,
+        coalesce(array_to_string(regexp_extract_all({path}, '/[^/]+'), ''), '') AS path"""
+
+
+LISTED_CAPTURES = f"""
+WITH intervals AS (
+    SELECT list_name, host || path AS pattern, action, listed_at AS valid_from, host AS domain, path AS prefix,
+        least(expires_at, lead(listed_at) OVER (PARTITION BY list_name, host, path
+            ORDER BY listed_at, list_position(['remove', 'allow', 'block'], action), expires_at NULLS LAST)) AS valid_to
+    FROM (SELECT DISTINCT list_name, action, listed_at, expires_at, {_place("pattern")} FROM url_entries)
+    WHERE listed_at IS NOT NULL AND host <> '' AND action IN ('remove', 'allow', 'block')),
+verdicts AS (
+    SELECT url, fetched_at, count(*) AS active, arg_max(
+        struct_pack(list_name, pattern, action, valid_from, valid_to),
+        (len(split(domain, '.')), len(split(prefix, '/')), action = 'block', list_name IS NOT NULL, list_name)) AS entry
+    FROM (SELECT DISTINCT url, fetched_at, {_place("url")} FROM captures) JOIN intervals
+        ON action <> 'remove' AND ends_with('.' || host, '.' || domain) AND starts_with(path || '/', prefix || '/')
+        AND valid_from <= fetched_at AND coalesce(fetched_at < valid_to, true)
+    GROUP BY ALL)
+SELECT captures.*, coalesce(entry.action = 'block', false) AS blocked, coalesce(active, 0) AS active_entries,
+    entry.list_name, entry.pattern, entry.action, entry.valid_from, entry.valid_to
+FROM captures LEFT JOIN verdicts USING (url, fetched_at)
+"""

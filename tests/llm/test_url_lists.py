@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from cohortwise import limits
+from cohortwise.llm import jobs, jobs_sql
 from cohortwise.llm.url_lists import ACTIONS, filter_captures, validity_intervals
 from tests.llm.corpus import bag, table
+from tests.support import assert_same_rows, run_sql, write_tables
 
 ENTRIES = "list_name string, pattern string, action string, listed_at timestamp_ntz, expires_at timestamp_ntz"
 CAPTURES = "url string, fetched_at timestamp_ntz"
@@ -93,6 +95,17 @@ def test_verdicts_match_a_replay_of_the_lists(spark, request, large):
     assert bag(found.collect()) == bag(expected)
 
 
+def test_the_job_matches_its_sql(spark, tmp_path):
+    rng = random.Random(2)
+    urls = [None, "", "test", "A.test.", "https://someone@w.a.test:80//p/?q", "a.test/p/q#r", "//b.test/pq", "a.test/p"]
+    times = [None, *map(day, range(12))]
+    entries = [tuple(map(rng.choice, (["x", "y", None], urls, [*ACTIONS, None], times, times))) for _ in range(150)]
+    captures = [(url, time) for url in urls for time in times] * 2
+    tables = {"captures": table(spark, captures, CAPTURES), "url_entries": table(spark, entries, ENTRIES)}
+    data_dir = write_tables(tmp_path, **{name: rows.toArrow() for name, rows in tables.items()})
+    assert_same_rows(jobs.listed_captures(spark, data_dir).toArrow(), run_sql(jobs_sql.LISTED_CAPTURES, data_dir))
+
+
 def test_empty_tables_and_clashing_columns(spark):
     schema = f"{CAPTURES}, Blocked string, row int, verdict int, entry int, _slice int"
     captures = table(spark, [("a.test", day(1), "replaced", 1, 2, 3, 4)], schema)
