@@ -121,7 +121,7 @@ def close_links(distinct: DataFrame, max_distance: int, comparisons: Accumulator
     pairs = sparse.toDF("node", *_BUCKET).hint("merge").join(sparse.toDF("parent", *_BUCKET), _BUCKET)
     close = pairs.where(f"node > parent AND bit_count(node ^ parent) <= {max_distance}").select("node", "parent")
     members = lookup(index, crowded, _BUCKET, "fingerprint", "inner").withColumn("label", F.col("fingerprint"))
-    links = close.union(link(_gather(members, _BUCKET).selectExpr("members", "slice(members, 1, 0) AS others")))
+    links = close.union(link(_first_meetings(members, max_distance)))
     if (divided := crowded.where("tiles > 1").select(_BUCKET)).isEmpty():
         return links
 
@@ -141,12 +141,21 @@ def _gather(members: DataFrame, keys: list[str]) -> DataFrame:
     return members.groupBy("spread", *keys, "tile").agg(gathered).drop("spread")
 
 
-def _remaining_meetings(members: DataFrame, tile_rows: int, max_distance: int) -> DataFrame:
-    """The tiles of ``members`` that must meet ``others``, or each other, for no link between labels to be missed.
+def _opens_segment(max_distance: int) -> Column:
+    """Fingerprints that agree on a wildcard bit share all variants of its segment, and meet only under the first."""
+    return F.col("wildcard").isin(_segment_bounds(max_distance))
 
-    Fingerprints with a variant's commonest label need not meet each other. Nor need those that agree on its
-    wildcard bit, unless it is the first of its segment, for they share all variants of that segment.
-    """
+
+def _first_meetings(members: DataFrame, max_distance: int) -> DataFrame:
+    """Within each tile, the ``members`` that must meet ``others``, or each other where that is null."""
+    opens = _opens_segment(max_distance)
+    zeros, ones = (F.expr(f"filter(members, each -> getbit(each.fingerprint, wildcard) = {bit})") for bit in (0, 1))
+    sides = F.when(opens, F.col("members")).otherwise(zeros).alias("members"), F.when(~opens, ones).alias("others")
+    return _gather(members, _BUCKET).select(*sides)
+
+
+def _remaining_meetings(members: DataFrame, tile_rows: int, max_distance: int) -> DataFrame:
+    """The same for all pairs of different labels. Tiles of a variant's commonest label need not meet each other."""
     sizes = members.groupBy(*_BUCKET, "label").count().groupBy(_BUCKET)
     mixed = sizes.agg(F.max(F.struct("count", "label")).label.alias("commonest"), F.count("*").alias("labels"))
     members = lookup(members, materialize(mixed.where("labels > 1")), _BUCKET, "fingerprint", "inner")
@@ -158,11 +167,10 @@ def _remaining_meetings(members: DataFrame, tile_rows: int, max_distance: int) -
 
     names = kinds.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))")).select(*_BUCKET, name)
     meetings = names.toDF(*_BUCKET, "one").join(names.toDF(*_BUCKET, "other"), _BUCKET)
-    is_first = F.col("wildcard").isin(_segment_bounds(max_distance))
     meetings = meetings.where("one <= other AND NOT (one.joined AND other.joined)")
-    meetings = meetings.where(is_first | (F.col("one.side") != F.col("other.side")))
+    meetings = meetings.where(_opens_segment(max_distance) | (F.col("one.side") != F.col("other.side")))
     meetings = meetings.join(tiles.toDF("one", "members"), "one").join(tiles.toDF("other", "others"), "other")
-    return meetings.selectExpr("members", "if(one = other, array(), others) AS others")
+    return meetings.selectExpr("members", "if(one = other, NULL, others) AS others")
 
 
 def _segment_bounds(max_distance: int) -> list[int]:
@@ -182,12 +190,13 @@ def _variant_masks(max_distance: int) -> np.ndarray:
 def _verify(
     max_distance: int, comparisons: Accumulator | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Links between labels, from rows whose ``members`` meet their ``others``, or each other if there are none."""
+    """Links between labels, from rows whose ``members`` meet their ``others``, or each other where that is null."""
     for batch in batches:
-        sizes = np.array([column.value_lengths().to_numpy() for column in batch.columns])
+        sizes = np.array([column.value_lengths().fill_null(0).to_numpy() for column in batch.columns])
+        crossing = batch["others"].is_valid().to_numpy(zero_copy_only=False)
         for some in portions(sizes.sum(axis=0), _MEMBERS_AT_ONCE):
             own, other = (np.repeat(np.arange(len(side)), side) for side in sizes[:, some])
-            sides = np.append(2 * (sizes[1, some] > 0)[own], np.full(len(other), 3))
+            sides = np.append(2 * crossing[some][own], np.full(len(other), 3))
             everyone = pa.concat_arrays([column[some].flatten().cast(_MEMBER) for column in batch.columns])
             linker = Linker(*(field.to_numpy() for field in everyone.flatten()), max_distance)
             linker.connect(Crowds(np.arange(len(everyone)), np.append(own, other), sides))
