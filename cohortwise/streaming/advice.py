@@ -109,7 +109,7 @@ def stream_escalations(
     """Raise an alert when a change makes a student urgent, and correct it if an earlier one comes.
 
     A student's history can be of any length, so it is kept in a table and not in one state entry.
-    Each batch reads only the buckets of its own students, and writes only the alerts it may affect.
+    Each batch reads only the pages of its own students, and writes only the alerts it may affect.
     """
     folder = output_folder(spark, output_dir)
     statistics = _frozen_statistics(read_table(spark, data_dir, "students"), folder)
