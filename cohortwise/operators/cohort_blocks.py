@@ -100,13 +100,15 @@ class CohortBlocks:
         """The ``fields`` that ``kernel`` makes of each block and the rows sent to it, which it gets in ``order``."""
         struct = StructType.fromDDL(f"cohort string, part int, parts int, {fields}")
         schema, sorting = to_arrow_schema(struct), [(name, "ascending") for name in order]
-        code = _pickled(kernel)
+        code, loaded = _pickled(kernel), None
 
         def apply(block: pa.Table, rows: pa.Table) -> pa.Table:
+            nonlocal loaded
             if not len(block) or not len(rows):
                 return schema.empty_table()
+            loaded = loaded or pickle.loads(code)
             (received,) = rows.sort_by(sorting).combine_chunks().to_batches()
-            made = pa.table(pickle.loads(code)(block["block"][0].as_buffer(), received))
+            made = pa.table(loaded(block["block"][0].as_buffer(), received))
             place = [pa.repeat(block[name][0], len(made)) for name in BLOCK]
             return pa.table([*place, *made.select(schema.names[len(BLOCK) :]).columns], schema=schema)
 

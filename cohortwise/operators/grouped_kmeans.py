@@ -2,7 +2,7 @@
 
 All state is a table with one row per (cohort, k, start). In a round, each block assigns its rows to the centres
 of its cohort's runs, and Spark adds the partial sums up by run. Window functions then decide which runs lead
-and which go on. Nothing is collected or broadcast, and cohorts that have settled leave the rounds.
+and which go on. Only counts are collected, and cohorts that have settled leave the rounds.
 """
 
 from contextlib import ExitStack
