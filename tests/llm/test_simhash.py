@@ -73,7 +73,7 @@ def test_a_crowd_of_close_fingerprints_gives_no_row_per_pair(spark):
 
 
 def tile_rows(*rows: tuple[np.ndarray, np.ndarray | None]) -> pa.RecordBatch:
-    sides = ([[(value, value) for value in ([] if tile is None else tile)] for tile in side] for side in zip(*rows))
+    sides = ([None if tile is None else list(zip(tile, tile)) for tile in side] for side in zip(*rows))
     return pa.record_batch([pa.array(side, pa.list_(simhash._MEMBER)) for side in sides], names=["members", "others"])
 
 
