@@ -123,6 +123,26 @@ def farthest_rows(block: Block, centres: np.ndarray, ks: np.ndarray) -> Contest:
     return contest
 
 
+def weigh_and_draw(block: Block, targets: np.ndarray, seeds: int, lots: np.ndarray) -> tuple[np.ndarray, Contest]:
+    """A turn of greedy k-means++ (Arthur and Vassilvitskii, 2007) for all starts at once.
+
+    ``targets`` holds for each start so many ``seeds`` and then its candidates, or at first nothing. Gives the
+    (start, candidate) inertias and, for whichever candidate will be taken, a draw by each of the start's ``lots``.
+    To draw a row in proportion to its squared distance, that is divided by an exponential variate and the
+    greatest quotient wins.
+    """
+    contest, inertias = Contest(block), 0.0
+    for piece in block.pieces(len(targets)):
+        chances = np.tile(block.weights[piece.rows], (len(lots), 1, 1))
+        if len(targets):
+            squared = piece.distances(targets).reshape(len(lots), -1, len(piece.extended))
+            to_seeds = squared[:, :seeds].min(axis=1, keepdims=True, initial=np.inf)
+            chances = chances * np.minimum(squared[:, seeds:], to_seeds)
+        inertias = inertias + chances.sum(axis=2)
+        contest.offer(piece, chances[:, :, None] / -np.log(block.draws(piece.rows, lots[:, None])))
+    return inertias, contest
+
+
 class Report(NamedTuple):
     """What a pass learns from some blocks. Reports are merged in any order."""
 

@@ -148,6 +148,23 @@ class Block:
         np.put_along_axis(dense, slots.reshape(points["features"].shape), 1.0, axis=1)
         return dense[:, :-1]
 
+    def records(self, rows: np.ndarray) -> pa.BinaryArray:
+        """Some rows in a compact form, which any block over the same ``features`` can ``expand``."""
+        records = np.empty(len(rows), self._record)
+        records["key"], records["numbers"], records["slots"] = self.keys[rows], self.numbers[rows], self.slots[rows]
+        buffers = [None, pa.py_buffer(records.tobytes())]
+        return pa.Array.from_buffers(pa.binary(records.itemsize), len(rows), buffers).cast(pa.binary())
+
+    def expand(self, records: pa.BinaryArray) -> np.ndarray:
+        """``records`` as a dense matrix."""
+        rows = np.frombuffer(b"".join(records.to_numpy(zero_copy_only=False)), self._record)
+        return replace(self, numbers=rows["numbers"], slots=rows["slots"]).extended(slice(None))[:, :-2]
+
+    @cached_property
+    def _record(self) -> np.dtype:
+        fields = {"key": self.keys, "numbers": self.numbers, "slots": self.slots}
+        return np.dtype([(name, held.dtype, held.shape[1:]) for name, held in fields.items()])
+
     @cached_property
     def _feature_array(self) -> np.ndarray:
         return np.fromiter(self.features, object, len(self.features))

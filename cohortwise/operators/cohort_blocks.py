@@ -1,4 +1,8 @@
-"""The rows of very many cohorts in packed blocks, which stay in place while small tables are sent to them."""
+"""The rows of very many cohorts in packed blocks, which stay in place while small tables are sent to them.
+
+Blocks are visited in bundles that hold about as much work as one full block, so that small cohorts share the
+cost of a call into Python.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +12,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,13 +31,15 @@ from cohortwise.workspace import cached, materialize
 
 # A block, and how many its cohort has. Every table that is sent to blocks has ``cohort`` and ``parts``.
 BLOCK = ["cohort", "part", "parts"]
+# Rows that were sent to blocks can be grouped by these columns without a shuffle.
+PLACE = ["bundle", *BLOCK]
 # Partial results of one key that meet in one group. A cohort with more blocks adds them up in stages.
 FAN_IN = 32
 
 # Up to this many partial results go straight to every block of their cohort, which saves a shuffle.
 _DIRECT_PARTS = 4
 # What visiting a block costs apart from its rows, counted in rows.
-_BLOCK_OVERHEAD = 500
+_BLOCK_OVERHEAD = 1_000
 
 Kernel = Callable[[Block, pa.RecordBatch], pa.Table | Mapping[str, Any]]
 
@@ -58,25 +67,35 @@ def pack_blocks(vectors: DataFrame, cohorts: DataFrame) -> DataFrame:
 
     dealt = extend(vectors, parts=f"int(ceil(size / {BLOCK_ROWS.get(vectors.sparkSession)}))")
     dealt = extend(dealt, part="int(pmod(key, parts))").select(*BLOCK, "size", "key", "weight", "numbers", "texts")
-    together = _by_block(dealt).cogroup(_by_block(_for_every_part(cohorts)))
+    together = _grouped(dealt, *BLOCK).cogroup(_grouped(_for_every_part(cohorts), *BLOCK))
     return materialize(together.applyInArrow(pack, "cohort string, part int, parts int, size bigint, block binary"))
 
 
 def vector_sum(column: str, depth: int = 1) -> str:
     """The SQL aggregate that adds up a few arrays, nested so deep, in an order that is always the same."""
-    add = "(left0, right0) -> left0 + right0"
+    return _elementwise(column, depth, "left0 + right0")
+
+
+def vector_max(column: str) -> str:
+    """The SQL aggregate that gives the greatest element at each place of a few arrays."""
+    return _elementwise(column, 1, "greatest(left0, right0)")
+
+
+def _elementwise(column: str, depth: int, combination: str) -> str:
+    combine = f"(left0, right0) -> {combination}"
     for level in range(1, depth + 1):
-        add = f"(left{level}, right{level}) -> zip_with(left{level}, right{level}, {add})"
+        combine = f"(left{level}, right{level}) -> zip_with(left{level}, right{level}, {combine})"
     arrays = f"sort_array(collect_list({column}))"
-    return f"aggregate(slice({arrays}, 2, {2**30}), {arrays}[0], {add})"
+    return f"aggregate(slice({arrays}, 2, {2**30}), {arrays}[0], {combine})"
 
 
 @dataclass(frozen=True)
 class CohortBlocks:
-    """Cached ``blocks``, partitioned into ``tasks``. Many small cohorts share a task, and a large one has many."""
+    """Cached ``blocks`` in ``bundles``, dealt evenly to ``tasks``. Small cohorts share a bundle; a large one has many."""
 
     blocks: DataFrame
     count: int
+    bundles: int
     tasks: int
     most_parts: int
 
@@ -84,35 +103,41 @@ class CohortBlocks:
     @contextmanager
     def holding(cls, stored: DataFrame) -> Iterator[CohortBlocks]:
         spark = stored.sparkSession
-        work = f"sum(size / parts + {_BLOCK_OVERHEAD}) / {BLOCKS_PER_TASK * (BLOCK_ROWS.get(spark) + _BLOCK_OVERHEAD)}"
-        count, tasks, most_parts = stored.selectExpr("count(*)", f"ceil({work})", "max(parts)").first()
-        tasks = max(tasks or 1, min(count, spark.sparkContext.defaultParallelism))
-        with cached(stored.repartition(tasks, *BLOCK).sortWithinPartitions(*BLOCK)) as blocks:
+        work = f"sum(size / parts + {_BLOCK_OVERHEAD}) / {BLOCK_ROWS.get(spark) + _BLOCK_OVERHEAD}"
+        count, full, most_parts = stored.selectExpr("count(*)", f"nvl(ceil({work}), 1)", "nvl(max(parts), 1)").first()
+        tasks = max(math.ceil(full / BLOCKS_PER_TASK), min(count, spark.sparkContext.defaultParallelism))
+        bundles = tasks * math.ceil(full / tasks)
+        with cached(_bundled(stored, bundles, tasks).sortWithinPartitions("bundle")) as blocks:
             # Spark relies on the partitioning of a cache only once that is filled.
             blocks.count()
-            yield cls(blocks, count, tasks, most_parts or 1)
+            yield cls(blocks, count, bundles, tasks, most_parts)
 
     def send(self, table: DataFrame) -> DataFrame:
         """A copy of each row for every block of its cohort, in that block's task."""
-        return _for_every_part(table).repartition(self.tasks, *BLOCK)
+        return _bundled(_for_every_part(table), self.bundles, self.tasks)
 
     def visit(self, sent: DataFrame, kernel: Kernel, fields: str, order: Sequence[str]) -> DataFrame:
         """The ``fields`` that ``kernel`` makes of each block and the rows sent to it, which it gets in ``order``."""
         struct = StructType.fromDDL(f"cohort string, part int, parts int, {fields}")
-        schema, sorting = to_arrow_schema(struct), [(name, "ascending") for name in order]
+        schema, sorting = to_arrow_schema(struct), [(name, "ascending") for name in ("cohort", "part", *order)]
         code, loaded = _pickled(kernel), None
 
-        def apply(block: pa.Table, rows: pa.Table) -> pa.Table:
+        def apply(bundle: pa.Table, rows: pa.Table) -> pa.Table:
             nonlocal loaded
-            if not len(block) or not len(rows):
+            if not len(rows):
                 return schema.empty_table()
-            loaded = loaded or pickle.loads(code)
-            (received,) = rows.sort_by(sorting).combine_chunks().to_batches()
-            made = pa.table(loaded(block["block"][0].as_buffer(), received))
-            place = [pa.repeat(block[name][0], len(made)) for name in BLOCK]
-            return pa.table([*place, *made.select(schema.names[len(BLOCK) :]).columns], schema=schema)
-
-        return _by_block(self.blocks).cogroup(_by_block(sent)).applyInArrow(apply, struct)
+            loaded, packed = loaded or pickle.loads(code), dict(zip(_addresses(bundle), bundle["block"]))
+            (waiting,), made, owners = rows.sort_by(sorting).combine_chunks().to_batches(), [], []
+            places = waiting.select(BLOCK)
+            for address, own in groupby(_addresses(waiting)):
+                size = len(list(own))
+                made.append(pa.table(loaded(packed[address].as_buffer(), waiting[:size])))
+                owners.append(np.full(len(made[-1]), len(places) - len(waiting)))
+                waiting = waiting[size:]
+            results = pa.concat_tables(made).select(schema.names[len(BLOCK) :]).combine_chunks()
+            return pa.table([*places.take(np.concatenate(owners)).columns, *results.columns], schema=schema)
+
+        return _grouped(self.blocks, "bundle").cogroup(_grouped(sent, "bundle")).applyInArrow(apply, struct)
 
     def total(self, partials: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
         """Aggregate what the blocks found by cohort and ``keys``, and ``send`` the totals back to them.
@@ -123,7 +148,7 @@ class CohortBlocks:
         while parts > _DIRECT_PARTS:
             parts = math.ceil(parts / FAN_IN)
             partials = extend(partials, part=f"part div {FAN_IN}").groupBy(*BLOCK, *keys).agg(*named(**aggregates))
-        return self.send(partials).groupBy(*BLOCK, *keys).agg(*named(**aggregates))
+        return self.send(partials).groupBy(*PLACE, *keys).agg(*named(**aggregates))
 
 
 @lru_cache(maxsize=4)
@@ -136,6 +161,16 @@ def _for_every_part(table: DataFrame) -> DataFrame:
     return table.drop("part").selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
 
 
-def _by_block(frame: DataFrame) -> GroupedData:
+def _bundled(table: DataFrame, bundles: int, tasks: int) -> DataFrame:
+    """The blocks of a cohort take consecutive bundles, and those consecutive tasks."""
+    placed = extend(table, bundle=f"int(pmod(bigint(hash(cohort)) + part, {bundles}))")
+    return placed.repartitionById(tasks, F.col("bundle"))
+
+
+def _addresses(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, int]]:
+    return zip(*(rows[name].to_numpy(zero_copy_only=False).tolist() for name in ("cohort", "part")))
+
+
+def _grouped(frame: DataFrame, *keys: str) -> GroupedData:
     """Group a renamed copy, whose columns Spark can tell from those of frames derived from the original."""
-    return frame.toDF(*frame.columns).groupBy(*BLOCK)
+    return frame.toDF(*frame.columns).groupBy(*keys)

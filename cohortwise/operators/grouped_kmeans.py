@@ -1,8 +1,8 @@
 """k-means with restarts for any number of narrow cohorts at once, as rounds of grouped aggregates.
 
 All state is a table with one row per (cohort, k, start). In a round, each block assigns its rows to the centres
-of its cohort's runs, and Spark adds the partial sums up by run. Window functions then decide which runs lead
-and which go on. Only counts are collected, and cohorts that have settled leave the rounds.
+of its cohort's runs, and Spark adds the partial sums up by run. A window then finds the leading runs, and drops
+those that have settled behind them. Only counts are collected, and cohorts that have settled leave the rounds.
 """
 
 from contextlib import ExitStack
@@ -12,31 +12,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.centres import Contest, farthest_rows, member_totals, set_starts
+from cohortwise.functions.centres import Contest, farthest_rows, member_totals, set_starts, weigh_and_draw
 from cohortwise.functions.lists import as_lists, as_matrix, as_vectors
 from cohortwise.functions.sql import double, extend, named
-from cohortwise.functions.vectors import Block, as_targets, squared_norms
-from cohortwise.operators.cohort_blocks import BLOCK, CohortBlocks, list_features, pack_blocks, vector_sum
+from cohortwise.functions.vectors import ROUNDING_NOISE, Block, as_targets, squared_norms
+from cohortwise.operators.cohort_blocks import PLACE, CohortBlocks, list_features, pack_blocks, vector_max, vector_sum
 from cohortwise.operators.grouped_silhouette import mean_silhouettes
 from cohortwise.operators.kmeans import EQUAL_INERTIA, MAX_K, Search
 from cohortwise.workspace import materialize, materialize_afresh
 
-# Rounds between two checkpoints. Runs are judged at each, so all take a multiple of this many.
+# Rounds between two checkpoints. A cohort can leave the rounds only at one of those.
 ROUNDS_PER_CHECKPOINT = 4
 
-_POINTS = "array<array<double>>"
-_CLAIM = "struct<claim: double, point: array<double>>"
-# A run's centres are its sums divided by its sizes. The inertias are those of the last two assignments.
-_RUN = f"""k int, start int, sizes array<double>, sums {_POINTS}, farthest {_CLAIM},
-    inertia double, earlier_inertia double, norms double"""
+# A row, as one of ``Block.records``, and the strength of its claim to be chosen.
+_CLAIM = "struct<claim: double, point: binary>"
+_START = f"start int, seeds array<binary>, candidates array<binary>, inertias array<double>, draws array<{_CLAIM}>"
+# A run's next centres are its sums divided by its sizes. The inertia is measured to the centres before those.
+_RUN = f"""k int, start int, sizes array<double>, sums array<array<double>>, farthest {_CLAIM},
+    inertia double, norms double"""
+# All blocks of a cohort judge their own copy of these, so every copy must be added up in the same order.
 _RUN_TOTALS = {
     "sizes": vector_sum("sizes"),
     "sums": vector_sum("sums", depth=2),
     "farthest": "max(farthest)",
-    "inertia": "sum(inertia)",
-    "earlier_inertia": "max(earlier_inertia)",
-    "norms": "sum(norms)",
+    "inertia": vector_sum("inertia", depth=0),
+    "norms": vector_sum("norms", depth=0),
 }
+_INERTIA_ABOUT_MEANS = """aggregate(
+    zip_with(sums, sizes, (sum, size) -> try_divide(aggregate(sum, 0D, (total, value) -> total + value * value), size)),
+    norms, (rest, explained) -> rest - coalesce(explained, 0D))"""
+_RIVALS = f"PARTITION BY {', '.join(PLACE)}, k"
 _OUT_OF_REACH = 1e300
 
 
@@ -51,14 +56,7 @@ def fit_cohorts(vectors: DataFrame, k: int | None, search: Search) -> tuple[Data
     ks = f"array({k})" if k else f"sequence(2, int(least({MAX_K}, size - 1)))"
     with CohortBlocks.holding(stored) as blocks:
         seeds = _seed(blocks, cohorts, k or MAX_K, search).join(cohorts.selectExpr("cohort", f"{ks} AS ks"), "cohort")
-        runs = extend(
-            seeds.selectExpr("cohort", "parts", "start", "seeds", "explode(ks) AS k"),
-            sizes="array_repeat(1D, k)",
-            sums="slice(seeds, 1, k)",
-            farthest=f"CAST(NULL AS {_CLAIM})",
-            inertia=double(np.inf),
-        )
-        best = _clusterings(blocks, _iterate(blocks, stored, runs.drop("seeds"), search))
+        best = _clusterings(blocks, _iterate(blocks, stored, seeds, search))
         if not k:
             best = _best_by_silhouette(blocks, best)
     return _cells(best.join(cohorts, "cohort")), None if k else best.select("cohort", "scores")
@@ -66,63 +64,56 @@ def fit_cohorts(vectors: DataFrame, k: int | None, search: Search) -> tuple[Data
 
 def _seed(blocks: CohortBlocks, cohorts: DataFrame, count: int, search: Search) -> DataFrame:
     """``count`` ``seeds`` for each start of each cohort, by greedy k-means++. The first k serve for k clusters."""
-    start, no_seeds = f"explode(sequence(0, {search.starts - 1})) AS start", f"CAST(array() AS {_POINTS}) AS seeds"
-    sent = blocks.send(cohorts.selectExpr("cohort", "parts", start, no_seeds))
-    for seeds in range(count):
-        lots = search.lots(seeds)
-        draws = [f"draw{number}" for number in range(lots.shape[1])]
-        fields = f"start int, seeds {_POINTS}, " + ", ".join(f"{draw} {_CLAIM}" for draw in draws)
-        drawn = blocks.visit(sent, partial(_draw, lots), fields, ["start"])
-        sent = blocks.total(drawn, ["start"], seeds="first(seeds)", **{draw: f"max({draw})" for draw in draws})
-        sent = extend(sent, candidates=f"array({', '.join(draws)}).point", inertias="array(0D)").drop(*draws)
-        if len(draws) > 1:
-            fields = f"start int, seeds {_POINTS}, candidates {_POINTS}, inertias array<double>"
-            measured = blocks.visit(sent, _measure, fields, ["start"])
-            carried = {name: f"first({name})" for name in ("seeds", "candidates")}
-            sent = blocks.total(measured, ["start"], **carried, inertias=vector_sum("inertias"))
-        is_least = f"transform(inertias, each -> each <= array_min(inertias) * {double(EQUAL_INERTIA)})"
-        chosen = f"element_at(candidates, int(array_position({is_least}, true)))"
-        sent = sent.selectExpr(*BLOCK, "start", f"concat(seeds, array({chosen})) AS seeds")
-        # Each seed takes two rounds.
-        if 2 * (count - 1 - seeds) % ROUNDS_PER_CHECKPOINT == 0:
-            sent = blocks.send(seeded := materialize_afresh(sent.where("part = 0")))
-    return seeded
-
-
-def _iterate(blocks: CohortBlocks, stored: DataFrame, moving: DataFrame, search: Search) -> DataFrame:
+    nothing = [f"CAST(array() AS array<binary>) AS {name}" for name in ("seeds", "candidates")]
+    starts = cohorts.selectExpr("cohort", "parts", f"explode(sequence(0, {search.starts - 1})) AS start", *nothing)
+    carried, sent = {name: f"first({name})" for name in ("seeds", "candidates")}, blocks.send(starts)
+    is_least = f"transform(inertias, each -> each <= array_min(inertias) * {double(EQUAL_INERTIA)})"
+    best = f"int(array_position({is_least}, true))"
+    for turn in range(count + 1):
+        lots = search.lots(turn, count)
+        shares = blocks.visit(sent, partial(_seeding_turn, lots), _START, ["start"])
+        totals = blocks.total(shares, ["start"], **carried, inertias=vector_sum("inertias"), draws=vector_max("draws"))
+        drawn = f"slice(draws.point, 1 + ({best} - 1) * {lots.shape[1]}, {lots.shape[1]}) AS candidates"
+        sent = totals.selectExpr(*PLACE, "start", f"concat(seeds, slice(candidates, {best}, 1)) AS seeds", drawn)
+        if turn and (count - turn) % ROUNDS_PER_CHECKPOINT == 0:
+            sent = blocks.send(starts := materialize_afresh(sent.where("part = 0")))
+    return starts.select("cohort", "parts", "start", "seeds")
+
+
+def _iterate(blocks: CohortBlocks, stored: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
     """Lloyd's rounds, until every run has settled. Gives the run with the least inertia for each cohort and k."""
-    finished, waiting = [], []
+    finished, runs = [], seeds
     with ExitStack() as narrowed:
         for done in range(0, search.max_iterations, ROUNDS_PER_CHECKPOINT):
-            sent, left = blocks.send(moving), search.max_iterations - done
-            for _ in range(min(ROUNDS_PER_CHECKPOINT, left) - 1):
-                sent = _lloyd_round(blocks, sent)
-            judged = _judge(_lloyd_round(blocks, sent, *waiting), search, may_go_on=left > ROUNDS_PER_CHECKPOINT)
-            finished.append(judged.where("NOT contested"))
-            moving, waiting = judged.where("moving"), [judged.where("contested AND NOT moving")]
-            unsettled = moving.select("cohort", "parts").distinct()
+            sent, left = blocks.send(runs), search.max_iterations - done
+            for _ in range(min(ROUNDS_PER_CHECKPOINT, left)):
+                sent = _judge(_lloyd_round(blocks, sent), search)
+            contested = f"{left > ROUNDS_PER_CHECKPOINT} AND bool_or(moving) OVER ({_RIVALS})"
+            judged = materialize_afresh(extend(sent.where("part = 0"), contested=contested))
+            finished.append(judged.where("leads AND NOT contested"))
+            unsettled = (runs := judged.where("contested")).select("cohort", "parts").distinct()
             if not (needed := unsettled.selectExpr("sum(parts)").first()[0]):
                 break
-            if blocks.count > 2 * max(needed, blocks.tasks):
+            if blocks.count > 2 * needed and blocks.bundles > 2 * blocks.tasks:
                 blocks = narrowed.enter_context(CohortBlocks.holding(stored.join(unsettled, "cohort", "left_semi")))
     return materialize(reduce(DataFrame.union, finished).hint("rebalance"))
 
 
-def _lloyd_round(blocks: CohortBlocks, sent: DataFrame, *unchanged: DataFrame) -> DataFrame:
-    partials = blocks.visit(sent, _assign, _RUN, ["k", "start"])
-    partials = reduce(DataFrame.union, (runs.select(partials.columns) for runs in unchanged), partials)
-    return blocks.total(partials, ["k", "start"], **_RUN_TOTALS)
+def _lloyd_round(blocks: CohortBlocks, sent: DataFrame) -> DataFrame:
+    """The runs after one more assignment. In the first round, each start is sent once for all its ``ks``."""
+    kernel, order = (_assign_to_seeds, ["start"]) if "seeds" in sent.columns else (_assign_to_means, ["k", "start"])
+    return blocks.total(blocks.visit(sent, kernel, _RUN, order), ["k", "start"], **_RUN_TOTALS)
 
 
-def _judge(sent: DataFrame, search: Search, may_go_on: bool) -> DataFrame:
-    """The runs that are ``moving`` or lead for their k. That k is ``contested`` while any of its runs moves."""
-    rivals = f"OVER (PARTITION BY {', '.join(BLOCK)}, k)"
-    runs = extend(sent.where("part = 0"), is_least=f"inertia <= min(inertia) {rivals} * {double(EQUAL_INERTIA)}")
-    runs = extend(runs, leads=f"start = min(if(is_least, start, NULL)) {rivals}")
-    least_gain = f"if(leads, {double(search.least_leading_gain)}, {double(search.least_gain)}) * inertia"
-    unsettled = f"earlier_inertia - inertia > {least_gain} OR inertia > 0 AND array_contains(sizes, 0D)"
-    runs = extend(runs, moving=f"{may_go_on} AND ({unsettled})")
-    return materialize_afresh(extend(runs, contested=f"bool_or(moving) {rivals}").where("moving OR leads"))
+def _judge(sent: DataFrame, search: Search) -> DataFrame:
+    """Keep the runs that are ``moving``, and the one that ``leads`` for each k."""
+    # In single precision, inertias that differ only by rounding are equal.
+    rank = f"row_number() OVER ({_RIVALS} ORDER BY float(inertia), start)"
+    runs = sent.selectExpr("*", f"inertia - {_INERTIA_ABOUT_MEANS} AS gain", f"{rank} = 1 AS leads")
+    share = f"if(leads, {double(search.least_leading_gain)}, {double(search.least_gain)})"
+    gaining = f"gain > {share} * inertia + {double(ROUNDING_NOISE)} * (1 + norms)"
+    runs = runs.selectExpr("*", f"{gaining} OR inertia > 0 AND array_contains(sizes, 0D) AS moving")
+    return runs.where("moving OR leads")
 
 
 def _clusterings(blocks: CohortBlocks, runs: DataFrame) -> DataFrame:
@@ -130,12 +121,10 @@ def _clusterings(blocks: CohortBlocks, runs: DataFrame) -> DataFrame:
     runs = extend(runs, farthest=f"CAST(NULL AS {_CLAIM})")
     means = "zip_with(sums, sizes, (sum, size) -> transform(sum, value -> try_divide(value, size))) AS means"
     members = _lloyd_round(blocks, blocks.send(runs)).where("part = 0")
-    squares = "aggregate(sum, 0D, (total, value) -> total + value * value)"
-    explained = f"zip_with(sums, sizes, (sum, size) -> coalesce(try_divide({squares}, size), 0D))"
     columns = named(
         centres="filter(means, (mean, cluster) -> sizes[cluster] > 0)",
         sizes="array_remove(sizes, 0D)",
-        inertia=f"least(inertia, greatest(aggregate({explained}, norms, (rest, share) -> rest - share), 0D))",
+        inertia=f"least(inertia, greatest({_INERTIA_ABOUT_MEANS}, 0D))",
     )
     both = members.join(runs.selectExpr("cohort", "k", means), ["cohort", "k"])
     return materialize(both.select("cohort", "k", *columns))
@@ -159,64 +148,64 @@ def _cells(fitted: DataFrame) -> DataFrame:
     return clusters.selectExpr("cohort", "cluster", f"inline({cells})")
 
 
-def _targets(points: pa.ListArray, block: Block) -> np.ndarray:
-    return as_targets(as_matrix(points.flatten(), len(block.features)))
+def _claims(block: Block, contest: Contest) -> pa.StructArray:
+    return pa.StructArray.from_arrays([contest.claims.ravel(), block.records(contest.rows.ravel())], ["claim", "point"])
 
 
-def _claims(block: Block, claims: np.ndarray, rows: np.ndarray) -> pa.StructArray:
-    return pa.StructArray.from_arrays([claims, as_vectors(block.extended(rows)[:, :-2])], ["claim", "point"])
+def _seeding_turn(lots: np.ndarray, block: Block, starts: pa.RecordBatch) -> dict:
+    """A block's share of the inertia that each candidate would leave, and its best claims in the draws after each."""
+    carried = {name: starts[name] for name in ("seeds", "candidates")}
+    seeds, candidates = (_points(block, lists) for lists in carried.values())
+    targets = as_targets(np.vstack(np.hstack([seeds, candidates])))
+    inertias, contest = weigh_and_draw(block, targets, seeds.shape[1], lots)
+    draws = as_lists(_claims(block, contest), np.full(len(starts), contest.rows[0].size))
+    return {"start": starts["start"], **carried, "inertias": as_vectors(inertias), "draws": draws}
 
 
-def _draw(lots: np.ndarray, block: Block, starts: pa.RecordBatch) -> dict:
-    """A block's best claim in each draw. A row's chance to win follows its squared distance from the seeds."""
-    seeds, contest = _targets(starts["seeds"], block), Contest(block)
-    for piece in block.pieces(lots.size):
-        chances = block.weights[None, piece.rows]
-        if len(seeds):
-            chances = chances * piece.distances(seeds).reshape(len(starts), -1, chances.size).min(axis=1)
-        contest.offer(piece, chances[:, None] / -np.log(block.draws(piece.rows, lots)))
-    draws = enumerate(zip(contest.claims.T, contest.rows.T))
-    return {"start": starts["start"], "seeds": starts["seeds"]} | {f"draw{n}": _claims(block, *won) for n, won in draws}
+def _points(block: Block, lists: pa.ListArray) -> np.ndarray:
+    """Equally long lists of records as a dense (list, place, feature) array."""
+    return block.expand(lists.flatten()).reshape(len(lists), len(lists[0]), len(block.features))
 
 
-def _measure(block: Block, starts: pa.RecordBatch) -> dict:
-    """A block's share of the inertia that each candidate would leave as the next seed."""
-    targets, inertias = [_targets(starts[name], block) for name in ("seeds", "candidates")], 0.0
-    for piece in block.pieces(sum(map(len, targets))):
-        seeds, candidates = (piece.distances(each).reshape(len(starts), -1, len(piece.extended)) for each in targets)
-        inertias = inertias + np.minimum(candidates, seeds.min(axis=1, keepdims=True)) @ block.weights[piece.rows]
-    return {name: starts[name] for name in ("start", "seeds", "candidates")} | {"inertias": as_vectors(inertias)}
+def _assign_to_seeds(block: Block, starts: pa.RecordBatch) -> dict:
+    seeds, ks = _points(block, starts["seeds"]), starts["ks"][0].values.to_numpy()
+    places = np.arange(len(seeds) * seeds.shape[1]).reshape(len(seeds), -1)
+    centres = as_targets(np.vstack(seeds))[np.concatenate([places[:, :k].ravel() for k in ks])]
+    return _assign(block, centres, np.repeat(ks, len(starts)), np.tile(starts["start"].to_numpy(), len(ks)))
 
 
-def _assign(block: Block, runs: pa.RecordBatch) -> dict:
+def _assign_to_means(block: Block, runs: pa.RecordBatch) -> dict:
+    return _assign(block, _centres(block, runs), runs["k"].to_numpy(), runs["start"].to_numpy())
+
+
+def _assign(block: Block, centres: np.ndarray, ks: np.ndarray, starts: np.ndarray) -> dict:
     """A block's share of each run's next sums. Where a centre gets no member, it also names its farthest row."""
-    ks = runs["k"].to_numpy()
-    centres, firsts = _centres(runs, len(block.features)), set_starts(ks)
     sums, (sizes, costs, norms) = member_totals(block, centres, ks)
-    farthest, all_occupied = pa.nulls(len(runs), runs["farthest"].type), np.logical_and.reduceat(sizes > 0, firsts)
-    if not all_occupied.all():
-        contest = farthest_rows(block, centres, ks)
-        farthest = _claims(block, contest.claims, contest.rows).take(pa.array(np.arange(len(ks)), mask=all_occupied))
+    firsts = set_starts(ks)
+    has_vacancy = np.logical_or.reduceat(sizes == 0, firsts)
+    farthest = pa.nulls(len(ks), pa.struct({"claim": pa.float64(), "point": pa.binary()}))
+    if has_vacancy.any():
+        contest = farthest_rows(block, centres[np.repeat(has_vacancy, ks)], ks[has_vacancy])
+        farthest = _claims(block, contest).take(pa.array(has_vacancy.cumsum() - 1, mask=~has_vacancy))
     return {
-        "k": runs["k"],
-        "start": runs["start"],
+        "k": ks,
+        "start": starts,
         "sizes": as_lists(sizes, ks),
         "sums": as_lists(as_vectors(sums), ks),
         "farthest": farthest,
         "inertia": np.add.reduceat(costs, firsts),
-        "earlier_inertia": runs["inertia"],
         "norms": np.add.reduceat(norms, firsts),
     }
 
 
-def _centres(runs: pa.RecordBatch, width: int) -> np.ndarray:
+def _centres(block: Block, runs: pa.RecordBatch) -> np.ndarray:
     """The means. A run's first centre without members moves onto its farthest row, and any others wait their turn."""
     sizes = runs["sizes"].flatten().to_numpy()
     placed = sizes > 0
-    means = as_matrix(runs["sums"].flatten(), width) / np.where(placed, sizes, 1)[:, None]
+    means = as_matrix(runs["sums"].flatten(), len(block.features)) / np.where(placed, sizes, 1)[:, None]
     vacant = np.flatnonzero(~placed)
     owners, firsts = np.unique(runs["sizes"].value_parent_indices().to_numpy()[vacant], return_index=True)
     _, points = runs["farthest"].take(owners).flatten()
     moved = vacant[firsts][points.is_valid().to_numpy(zero_copy_only=False)]
-    means[moved], placed[moved] = as_matrix(points.drop_null(), width), True
+    means[moved], placed[moved] = block.expand(points.drop_null()), True
     return as_targets(means, np.where(placed, squared_norms(means), _OUT_OF_REACH))

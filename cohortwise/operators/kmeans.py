@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from cohortwise.functions.centres import Centres, Contest, Report, set_starts, tally
+from cohortwise.functions.centres import Centres, Report, set_starts, tally, weigh_and_draw
 from cohortwise.functions.sums import Sums
 from cohortwise.functions.vectors import ROUNDING_NOISE, Block, as_targets
 from cohortwise.operators.passes import Outcome, Step
@@ -41,9 +41,9 @@ class Search:
     def most_centres(self, k: int | None) -> int:
         return self.starts * (k or sum(range(2, MAX_K + 1)))
 
-    def lots(self, seeds: int) -> np.ndarray:
-        """The (start, candidate) lots by which rows are drawn once each start has so many ``seeds``."""
-        shape = (self.starts, SEED_CANDIDATES if seeds else 1)
+    def lots(self, seeds: int, wanted: int) -> np.ndarray:
+        """The (start, candidate) lots by which rows are drawn once each start has so many of the ``wanted`` seeds."""
+        shape = (self.starts, 0 if seeds == wanted else SEED_CANDIDATES if seeds else 1)
         return np.random.default_rng([self.seed, seeds]).integers(2**62, size=shape)
 
     def begin(self, k: int | None, size: int, width: int) -> Step:
@@ -73,12 +73,7 @@ def _gains(report: Report, means: Centres) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Seeding:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), with one pass for each seed of all starts.
-
-    A pass measures the ``candidates`` and, for whichever of them will be taken, draws the next ones. To
-    draw a row in proportion to its squared distance, that is divided by an exponential variate and the
-    greatest quotient wins. A start's first k seeds are its seeding for k clusters.
-    """
+    """Greedy k-means++, with one pass for each seed of all starts. A start's first k seeds serve for k clusters."""
 
     search: Search
     ks: np.ndarray
@@ -88,20 +83,11 @@ class _Seeding:
     needs = np.empty(0, np.int64)
 
     def visit(self, block: Block, sums: Sums) -> Report:
-        starts, contest, inertias = self.search.starts, Contest(block), 0.0
-        turn, targets = 0 if self.seeds is None else self.seeds.shape[1] + 1, ()
-        lots = self.search.lots(turn)[:, None]
+        turn, targets = 0 if self.seeds is None else self.seeds.shape[1] + 1, np.empty(0)
         if turn:
             points = np.hstack([self.seeds, self.candidates]).ravel()
             targets = as_targets(block.spread(points), points["norm"])
-        for piece in block.pieces(len(targets)):
-            chances = block.weights[None, None, piece.rows]
-            if turn:
-                squared = piece.distances(targets).reshape(starts, -1, len(piece.extended))
-                to_seeds = squared[:, : turn - 1].min(axis=1, keepdims=True, initial=np.inf)
-                chances = chances * np.minimum(squared[:, turn - 1 :], to_seeds)
-                inertias = inertias + chances.sum(axis=2)
-            contest.offer(piece, chances[:, :, None] / -np.log(block.draws(piece.rows, lots)))
+        inertias, contest = weigh_and_draw(block, targets, turn - 1, self.search.lots(turn, self.ks.max()))
         return Report(inertias, winners=contest.winners())
 
     def advance(self, report: Report, fresh: Centres) -> Step:

@@ -1,11 +1,14 @@
 """Many cohorts in shared rounds: against plain iteration, on awkward cohorts, and in the shape of their plan."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
 from cohortwise import limits
+from cohortwise.functions.vectors import Block
 from cohortwise.operators import cohort_blocks, grouped_kmeans, grouped_silhouette, segmentation
 from cohortwise.operators.cohort_blocks import CohortBlocks, list_features, pack_blocks
 from cohortwise.operators.kmeans import Search
@@ -17,21 +20,62 @@ RECORDS = "school string, student_id bigint, numbers array<double>, texts array<
 RUNS = "cohort string, parts int, k int, start int, sizes array<double>, sums array<array<double>>, inertia double"
 
 
+def as_vectors(spark, points: dict[str, np.ndarray]):
+    rows = [(name, key, len(own), point) for name, own in points.items() for key, point in enumerate(own.tolist())]
+    vectors = local_table(spark, rows, "cohort string, key bigint, size bigint, numbers array<double>")
+    return vectors.selectExpr("*", "1D AS weight", "CAST(array() AS array<string>) AS texts")
+
+
+def plain_seeds(points: np.ndarray, count: int, search: Search, start: int) -> np.ndarray:
+    """Greedy k-means++ for one start, by the same lots."""
+    keyed, seeds = Block(np.arange(len(points)), None, None, None, []), []
+    for turn in range(count):
+        chances = brute_force.squared_distances(points, points[seeds]).min(axis=1) if seeds else 1
+        drawn = (chances / -np.log(keyed.draws(slice(None), search.lots(turn, count)[start]))).argmax(axis=1)
+        inertias = [brute_force.squared_distances(points, points[[*seeds, row]]).min(axis=1).sum() for row in drawn]
+        seeds.append(drawn[np.argmin(np.round(inertias, 9))])
+    return points[seeds]
+
+
+def test_seeds_match_a_plain_draw_and_settled_runs_leave_at_once(spark, set_limit):
+    set_limit(limits.BLOCK_ROWS, 40)
+    rng, search = np.random.default_rng(3), Search(starts=4)
+    points = {str(size): rng.normal(size=(size, 2)) for size in (*range(8, 20), 100)}
+    cohorts = list_features(vectors := as_vectors(spark, points))
+    with CohortBlocks.holding(pack_blocks(vectors, cohorts)) as blocks:
+        sent = blocks.send(grouped_kmeans._seed(blocks, cohorts, 3, search).selectExpr("*", "array(2, 3) AS ks"))
+        moved = grouped_kmeans._lloyd_round(blocks, grouped_kmeans._lloyd_round(blocks, sent))
+        kept = grouped_kmeans._judge(moved, search).collect()
+
+    expected = {}
+    for (name, own), k in product(points.items(), (2, 3)):
+        runs = []
+        for start in range(search.starts):
+            centres = plain_seeds(own, 3, search, start)[:k]
+            for _ in range(2):
+                squared = brute_force.squared_distances(own, centres)
+                centres = brute_force.cluster_means(own, labels := squared.argmin(axis=1))
+            runs.append((round(squared.min(axis=1).sum(), 9), start, ((own - centres[labels]) ** 2).sum()))
+        for inertia, start, after in runs:
+            if start == min(runs)[1] or inertia - after > search.least_gain * inertia:
+                expected |= {(name, part, k, start): inertia for part in range(-(-len(own) // 40))}
+    assert {(run.cohort, run.part, run.k, run.start): run.inertia for run in kept} == pytest.approx(expected)
+    assert len(kept) < 0.75 * blocks.count * 2 * search.starts
+
+
 def test_rounds_match_plain_iteration_and_shuffle_no_block(spark, set_limit, monkeypatch):
     set_limit(limits.BLOCK_ROWS, 20)
     monkeypatch.setattr(cohort_blocks, "FAN_IN", 2)
     rng = np.random.default_rng(1)
-    points = {"hot": rng.normal(size=(400, 2)), "small": rng.normal(size=(9, 2))}
-    rows = [(name, key, len(own), point) for name, own in points.items() for key, point in enumerate(own.tolist())]
-    vectors = local_table(spark, rows, "cohort string, key bigint, size bigint, numbers array<double>")
-    vectors = vectors.selectExpr("*", "1D AS weight", "CAST(array() AS array<string>) AS texts")
+    vectors = as_vectors(spark, points := {"hot": rng.normal(size=(400, 2)), "small": rng.normal(size=(9, 2))})
     # The third centre gets no member, and so has to move onto the row that is farthest from the other two.
     starts = {name: np.vstack([own[:2], [99, 99]]) for name, own in points.items()}
     runs = [(name, -(-len(points[name]) // 20), 3, 0, [1] * 3, own.tolist(), np.inf) for name, own in starts.items()]
     runs = local_table(spark, runs, RUNS).selectExpr("*", f"CAST(NULL AS {grouped_kmeans._CLAIM}) AS farthest")
 
     with CohortBlocks.holding(pack_blocks(vectors, list_features(vectors))) as blocks:
-        moved = grouped_kmeans._lloyd_round(blocks, grouped_kmeans._lloyd_round(blocks, blocks.send(runs)))
+        once = grouped_kmeans._judge(grouped_kmeans._lloyd_round(blocks, blocks.send(runs)), Search())
+        moved, earlier = grouped_kmeans._lloyd_round(blocks, once), dict(once.select("cohort", "inertia").collect())
         copies, plan = moved.collect(), moved._jdf.queryExecution().executedPlan().toString()
     assert "ENSURE_REQUIREMENTS" not in "".join(line for line in plan.splitlines() if "start#" not in line)
     assert len(copies) == 21
@@ -40,7 +84,8 @@ def test_rounds_match_plain_iteration_and_shuffle_no_block(spark, set_limit, mon
         first = brute_force.squared_distances(own, centres)
         centres = np.vstack([brute_force.cluster_means(own, first.argmin(axis=1)), own[first.min(axis=1).argmax()]])
         second = brute_force.squared_distances(own, centres)
-        assert (run.earlier_inertia, run.inertia) == pytest.approx((first.min(axis=1).sum(), second.min(axis=1).sum()))
+        assert earlier[run.cohort] == pytest.approx(first.min(axis=1).sum())
+        assert run.inertia == pytest.approx(second.min(axis=1).sum())
         means = brute_force.cluster_means(own, second.argmin(axis=1))
         assert np.divide(run.sums, np.c_[run.sizes]) == pytest.approx(means)
 
