@@ -1,10 +1,11 @@
 """Removes the lines that many documents share, such as menus, notices and licences, from all but one of them.
 
-Lines are known by 128-bit hashes, which a ``LineIndex`` gathers batch by batch. Only hashes and line numbers
-are joined with the index; the texts then meet the numbers of the lines that they lose.
+Lines are known by 128-bit hashes, which a ``LineIndex`` gathers batch by batch. Only hashes and the places of
+lines are joined with the index. The texts then meet the byte ranges that they lose, and are never split into lines.
 """
 
 import io
+from array import array
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -22,6 +23,7 @@ from cohortwise.llm.texts import Texts
 from cohortwise.workspace import materialize, output_folder
 
 _LINES_PER_BUCKET = 2**22
+_PLACE = ["line", "start", "size"]
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
@@ -79,44 +81,57 @@ def _descending_ranges(cuts: list[int]) -> list[Column]:
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
-    """A stored row of (doc_id, digest, line, high, low) for each line that is long enough."""
+    """A stored row of (doc_id, digest, line, start, size, high, low) for each line that is long enough.
+
+    ``start`` and ``size`` are in bytes, and the size includes one line feed even for a text's last line.
+    """
     if min_length < 1:
         raise ValueError("A line must have at least one code point to be dropped.")
-    hashed = per_text(partial(_hash_lines, min_length), "lines array<struct<line: int, high: long, low: long>>")
+    fields = "lines array<struct<line: int, start: int, size: int, high: long, low: long>>"
+    hashed = per_text(partial(_hash_lines, min_length), fields)
     rows = docs.select(row_identity().alias("identity"), hashed.alias("hashed"))
     return materialize(rows.select("identity.*", F.inline("hashed.lines")))
 
 
 def _hash_lines(min_length: int, texts: Texts) -> Columns:
-    numbers, digests, bounds = [], bytearray(), [0]
+    places, digests, bounds = array("i"), bytearray(), [0]
     for start, end in pairwise(texts.bounds.tolist()):
-        for number, line in enumerate(io.BytesIO(texts.data[start:end])):
+        for number, line in enumerate(reader := io.BytesIO(texts.data[start:end])):
+            if len(line) < min_length:
+                continue
             key = line.strip()
             # A code point has at most four bytes, so most lines are long enough without being counted.
             if len(key) >= 4 * min_length or len(key.translate(None, _CONTINUATION_BYTES)) >= min_length:
-                numbers.append(number)
+                places.extend((number, reader.tell() - len(line), len(line) + (not line.endswith(b"\n"))))
                 digests += xxhash.xxh3_128_digest(key.lower())
-        bounds.append(len(numbers))
+        bounds.append(len(places) // len(_PLACE))
     halves = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-    lines = pa.StructArray.from_arrays([np.array(numbers, np.int32), *halves], ["line", *HASH])
+    lines = pa.StructArray.from_arrays([*np.asarray(places).reshape(-1, len(_PLACE)).T, *halves], [*_PLACE, *HASH])
     return {"lines": pa.ListArray.from_arrays(bounds, lines)}
 
 
 def _drop_lines(docs: DataFrame, lines: DataFrame, totals: DataFrame, min_documents: int) -> DataFrame:
     common = materialize(totals.where(F.col("documents") >= min_documents))
     lost = attach(lines, common, HASH).where("documents IS NOT NULL AND NOT doc_id <=> keeper")
-    key, dropped, parts = (spare_name(docs, name) for name in ("identity", "dropped", "lines"))
+    key, dropped, led = (spare_name(docs, name) for name in ("identity", "dropped", "lines"))
     identity = F.struct("doc_id", "digest").alias(key)
-    losses = materialize(lost.groupBy(identity).agg(F.sort_array(F.collect_set("line")).alias(dropped)))
+    losses = materialize(lost.groupBy(identity).agg(F.sort_array(F.collect_set(F.struct(_PLACE))).alias(dropped)))
 
     text = F.col("text").cast("string")
     rows = attach_to_few(docs.withColumn(key, row_identity()), losses, key, like=lines.select(identity))
-    rows = rows.withColumn(parts, F.split(F.coalesce(text, F.lit("")), "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), dropped)
-    kept = F.array_join(F.transform(kept, lambda number: F.get(parts, number)), "\n")
+    rows = rows.withColumn(led, F.when(F.isnotnull(dropped), F.concat(F.lit("\n"), text).cast("binary")))
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     results = F.struct(
-        F.size(parts).cast("long").alias("n_lines"),
-        F.coalesce(dropped, F.array().cast("array<int>")).alias("dropped_lines"),
-        F.when(F.isnull(dropped), text).otherwise(kept).alias("kept_text"),
+        (F.coalesce(line_feeds, F.lit(0)).cast("long") + 1).alias("n_lines"),
+        F.coalesce(F.col(dropped)["line"], F.array().cast("array<int>")).alias("dropped_lines"),
+        F.when(F.isnull(dropped), text).otherwise(_without(F.col(led), F.col(dropped))).alias("kept_text"),
     )
-    return with_fields(rows, results).drop(key, dropped, parts)
+    return with_fields(rows, results).drop(key, dropped, led)
+
+
+def _without(led: Column, places: Column) -> Column:
+    """What lies between some lines of a text that is ``led`` by an added line feed, so that each line follows one."""
+    starts = F.array_prepend(F.transform(places, lambda place: place["start"] + place["size"]), 0)
+    ends = F.array_append(places["start"], F.length(led))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(led, start + 1, end - start).cast("string"))
+    return F.substr(F.array_join(gaps, "").cast("binary"), F.lit(2)).cast("string")

@@ -1,6 +1,7 @@
 """Removing common lines against a dictionary of all lines, and the levelled runs behind it."""
 
 import random
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,6 +29,9 @@ def test_common_lines_stay_only_in_the_greatest_id(spark, request, large):
         request.getfixturevalue("as_if_large")
     docs = [*pages(1, [*range(-5, 35), 7, 34, None, None]), *enumerate(ODD_TEXTS, start=40)]
     docs += [(3, f"{NOTICE}\nrepeated row")] * 40 + [(4, "\n".join([NOTICE, "short"] * 30_000))]
+    # Every arrangement of dropped, empty and other lines at the two ends of a text.
+    arrangements = [lines for count in (1, 2, 3) for lines in product([NOTICE, "", "é"], repeat=count)]
+    docs += enumerate(map("\n".join, arrangements), start=-100)
     found = remove_common_lines(table(spark, docs), batches=2 if large else 3).select(RESULT).collect()
     assert bag(found) == bag(brute_force.without_common_lines(docs, [docs], 40, 5))
 
