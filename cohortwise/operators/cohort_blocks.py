@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from cohortwise.functions.sql import extend, named
 from cohortwise.functions.vectors import Block
 from cohortwise.limits import BLOCK_ROWS
+from cohortwise.operators.groups import lookup
 from cohortwise.operators.passes import BLOCKS_PER_TASK
 from cohortwise.workspace import cached, materialize
 
@@ -44,17 +45,15 @@ _BLOCK_OVERHEAD = 1_000
 Kernel = Callable[[Block, pa.RecordBatch], pa.Table | Mapping[str, Any]]
 
 
-def list_features(vectors: DataFrame) -> DataFrame:
-    """Each cohort's ``size``, number of ``parts`` and ``features``: its numbers, then its sorted categories.
+def list_features(shapes: DataFrame, features: DataFrame) -> DataFrame:
+    """Each cohort of ``shapes`` with its number of ``parts`` and its ``features``: numbers, then sorted categories.
 
-    The list is one value, so the cohorts must be known to be narrow.
+    The list is one value, so those cohorts must be known to be narrow.
     """
-    numbers = "transform(numbers, (value, source) -> struct(false AS is_text, source, string(NULL) AS category))"
-    texts = "transform(texts, (category, source) -> struct(true AS is_text, source, category))"
-    held = f"explode_outer(concat({numbers}, filter({texts}, cell -> cell.category IS NOT NULL))) AS feature"
-    cohorts = vectors.selectExpr("cohort", "size", held).distinct().groupBy("cohort", "size")
-    listed = cohorts.agg(*named(features="sort_array(collect_list(feature))"))
-    return materialize(extend(listed, parts=f"int(ceil(size / {BLOCK_ROWS.get(vectors.sparkSession)}))"))
+    own = lookup(features, shapes.select("cohort"), ["cohort"], "hash(source, category)", "left_semi")
+    lists = own.groupBy("cohort").agg(*named(features="sort_array(collect_list(struct(is_text, source, category)))"))
+    listed = extend(shapes.join(lists, "cohort", "left"), features="coalesce(features, array())")
+    return materialize(extend(listed, parts=f"int(ceil(size / {BLOCK_ROWS.get(shapes.sparkSession)}))"))
 
 
 def pack_blocks(vectors: DataFrame, cohorts: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def _elementwise(column: str, depth: int, combination: str) -> str:
 
 @dataclass(frozen=True)
 class CohortBlocks:
-    """Cached ``blocks`` in ``bundles``, dealt evenly to ``tasks``. Small cohorts share a bundle; a large one has many."""
+    """Cached ``blocks`` in ``bundles``, dealt evenly to ``tasks``. Small cohorts share one; a large one has many."""
 
     blocks: DataFrame
     count: int

@@ -16,7 +16,7 @@ from cohortwise.functions.centres import Contest, farthest_rows, member_totals,
 from cohortwise.functions.lists import as_lists, as_matrix, as_vectors
 from cohortwise.functions.sql import double, extend, named
 from cohortwise.functions.vectors import ROUNDING_NOISE, Block, as_targets, squared_norms
-from cohortwise.operators.cohort_blocks import PLACE, CohortBlocks, list_features, pack_blocks, vector_max, vector_sum
+from cohortwise.operators.cohort_blocks import PLACE, CohortBlocks, pack_blocks, vector_max, vector_sum
 from cohortwise.operators.grouped_silhouette import mean_silhouettes
 from cohortwise.operators.kmeans import EQUAL_INERTIA, MAX_K, Search
 from cohortwise.workspace import materialize, materialize_afresh
@@ -45,13 +45,14 @@ _RIVALS = f"PARTITION BY {', '.join(PLACE)}, k"
 _OUT_OF_REACH = 1e300
 
 
-def fit_cohorts(vectors: DataFrame, k: int | None, search: Search) -> tuple[DataFrame, DataFrame | None]:
+def fit_cohorts(
+    vectors: DataFrame, cohorts: DataFrame, k: int | None, search: Search
+) -> tuple[DataFrame, DataFrame | None]:
     """Fit ``k`` centres to each cohort of prepared ``vectors``, or without it the number with the best silhouette.
 
-    Gives the centres as rows of (cohort, cluster, source, category, value) and, if numbers were compared, each
-    cohort's ``scores``. A cohort with fewer distinct vectors than k gets fewer centres.
+    ``cohorts`` are their ``list_features``. Gives the centres as rows of (cohort, cluster, source, category, value)
+    and, if numbers were compared, each cohort's ``scores``. A cohort with fewer distinct vectors than k gets fewer.
     """
-    cohorts = list_features(vectors)
     stored = pack_blocks(vectors, cohorts)
     ks = f"array({k})" if k else f"sequence(2, int(least({MAX_K}, size - 1)))"
     with CohortBlocks.holding(stored) as blocks:

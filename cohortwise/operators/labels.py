@@ -5,14 +5,18 @@ Centres are rows of (cohort, cluster, source, category, value), where a null cat
 
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.sql import double, extend, named
+from cohortwise.functions.sql import count_true, double, extend, first_match, named, total
 from cohortwise.functions.vectors import ROUNDING_NOISE
 from cohortwise.operators.groups import lookup
 from cohortwise.operators.preparation import INLINE_CATEGORIES
 from cohortwise.workspace import materialize
 
 CELL_KEY = ["cohort", "cluster", "source", "category"]
+# Up to this many (column, cluster) terms are written out, and so compiled. Spark interprets the loop over more.
+WRITTEN_TERMS = 512
+
 _COLUMN = ["cohort", "is_text", "source"]
+_LOOPED_NORM = "aggregate(numbers, double(size(array_compact(texts))), (sum, number) -> sum + number * number)"
 
 
 def nearest_centres(vectors: DataFrame, centres: DataFrame, most_clusters: int) -> DataFrame:
@@ -28,45 +32,68 @@ def nearest_centres(vectors: DataFrame, centres: DataFrame, most_clusters: int)
     features = centres.groupBy("cohort", "source", "category")
     features = features.agg(*named(means=per_cluster("sum(value) FILTER (WHERE cluster = {0})")))
     features = inlined = materialize(extend(features, is_text="isnotnull(category)"))
-    wide = features.groupBy(*_COLUMN).count().where(f"count > {INLINE_CATEGORIES}").drop("count")
+    counts, is_wide = features.groupBy(*_COLUMN).count(), f"count > {INLINE_CATEGORIES}"
+    sources = [f"nvl(max(source + 1) FILTER (WHERE {kind}), 0)" for kind in ("NOT is_text", "is_text")]
+    numbers, texts, has_wide = counts.selectExpr(*sources, f"bool_or({is_wide})").first()
+    # The norm of a centre that a cohort lacks is null, and so is every distance from it.
     models = features.groupBy("cohort").agg(*named(norms=per_cluster("sum(means[{0}] * means[{0}])")))
-    if has_wide := not wide.isEmpty():
-        inlined = lookup(features, materialize(wide), _COLUMN, "category", "left_anti")
-    columns = inlined.groupBy(*_COLUMN).agg(*named(means=_map_of("coalesce(category, '')", "means")))
+    if has_wide:
+        inlined = lookup(features, materialize(counts.where(is_wide).drop("count")), _COLUMN, "category", "left_anti")
+    by_category = _map_of("coalesce(category, '')", per_cluster("coalesce(means[{0}], 0D)"))
+    columns = inlined.groupBy(*_COLUMN).agg(*named(means=by_category))
     maps = named(by_number=_map_of("source", "means['']", "NOT is_text"), by_text=_map_of("source", "means", "is_text"))
     models = materialize(models.join(columns.groupBy("cohort").agg(*maps), "cohort"))
 
     rows = lookup(vectors, models, ["cohort"], "key", "inner")
-    terms = [
-        "transform(numbers, (number, source) -> transform(by_number[source], mean -> mean * number))",
-        "transform(texts, (text, source) -> by_text[source][text])",
-    ]
+    zeros = fetched = f"array_repeat(0D, {most_clusters})"
     if has_wide:
         rows = extend(rows, joined="transform(texts, (text, source) -> if(by_text[source] IS NULL, text, NULL))")
         cells = rows.select("cohort", "joined").distinct().selectExpr("*", "posexplode(joined) AS (source, category)")
         cells = materialize(cells.where("category IS NOT NULL"))
         found = lookup(cells, features, ["cohort", "source", "category"], "hash(joined)", "inner")
-        found = found.groupBy("cohort", "joined").agg(*named(fetched=per_cluster("sum(means[{0}])")))
+        found = found.groupBy("cohort", "joined").agg(*named(fetched=per_cluster("coalesce(sum(means[{0}]), 0D)")))
         rows = lookup(rows, materialize(found), ["cohort", "joined"], "key")
-        terms.append("array(fetched)")
+        fetched = f"coalesce(fetched, {zeros})"
 
-    add = "(sums, term) -> if(term IS NULL, sums, zip_with(sums, term, (sum, more) -> sum + coalesce(more, 0D)))"
-    rows = extend(
-        rows,
-        products=f"aggregate(concat({', '.join(terms)}), array_repeat(0D, {most_clusters}), {add})",
-        norm="aggregate(numbers, double(size(array_compact(texts))), (sum, number) -> sum + number * number)",
-    )
+    if (numbers + texts) * most_clusters <= WRITTEN_TERMS:
+        rows = _with_written_products(rows, fetched, numbers, texts, most_clusters)
+    else:
+        rows = _with_looped_products(rows, fetched)
     noise = f"{double(ROUNDING_NOISE)} * (1 + norm)"
-    rows = extend(rows, distances="zip_with(norms, products, (own, product) -> norm + own - 2 * product)")
+    rows = extend(rows, distances=per_cluster("norm + norms[{0}] - 2 * products[{0}]"))
     rows = extend(
-        rows,
-        cluster=f"int(array_position(transform(distances, each -> each <= array_min(distances) + {noise}), true)) - 1",
-        squared_distance=f"if(array_min(distances) < {noise}, 0D, array_min(distances))",
+        extend(rows, _least="array_min(distances)"),
+        cluster=first_match((f"distances[{each}] <= _least + {noise}", str(each)) for each in range(most_clusters)),
+        squared_distance=f"if(_least < {noise}, 0D, _least)",
     )
-    working = ["norms", "by_number", "by_text", "joined", "fetched", "products", "norm", "distances"]
+    working = ["norms", "by_number", "by_text", "joined", "fetched", "products", "norm", "distances", "_least"]
     return rows.drop(*working)
 
 
+def _with_written_products(rows: DataFrame, fetched: str, numbers: int, texts: int, clusters: int) -> DataFrame:
+    """Add each vector's squared ``norm``, and its ``products`` with the centres, of which a share is ``fetched``."""
+    means = {f"_number{source}": f"by_number[{source}]" for source in range(numbers)}
+    means |= {f"_text{source}": f"by_text[{source}][get(texts, {source})]" for source in range(texts)}
+    means = {name: f"coalesce({found}, array_repeat(0D, {clusters}))" for name, found in means.items()}
+    values = {f"_value{source}": f"coalesce(get(numbers, {source}), 0D)" for source in range(numbers)}
+    terms = [f"{value} * {mean}" for value, mean in zip(values, means)] + [*means][numbers:] + [fetched]
+    products = ", ".join(total(f"{term}[{cluster}]" for term in terms) for cluster in range(clusters))
+    held = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in (means | values).items()))
+    present = count_true(f"isnotnull(get(texts, {source}))" for source in range(texts))
+    norm = total([f"double({present})", *(f"{value} * {value}" for value in values)])
+    # A vector may go on in columns in which every centre is 0.
+    norm = f"if(size(numbers) <= {numbers} AND size(texts) <= {texts}, {norm}, {_LOOPED_NORM})"
+    return extend(held, norm=norm, products=f"array({products})").drop(*means, *values)
+
+
+def _with_looped_products(rows: DataFrame, fetched: str) -> DataFrame:
+    """The same by expressions whose size does not grow with the columns."""
+    numbers = "transform(numbers, (number, source) -> transform(by_number[source], mean -> mean * number))"
+    texts = "transform(texts, (text, source) -> by_text[source][text])"
+    add = "(sums, term) -> if(term IS NULL, sums, zip_with(sums, term, (sum, more) -> sum + more))"
+    return extend(rows, norm=_LOOPED_NORM, products=f"aggregate(concat({numbers}, {texts}), {fetched}, {add})")
+
+
 def _map_of(key: str, value: str, condition: str = "true") -> str:
     return f"map_from_entries(collect_list(struct({key}, {value})) FILTER (WHERE {condition}))"
 

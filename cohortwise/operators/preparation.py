@@ -68,27 +68,37 @@ def position_table(counts: DataFrame) -> DataFrame:
     return extend(numbered.rows(), feature_no="int(no - 1)").select(*Position._fields)
 
 
-def prepare_groups(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prepare_groups(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fill and scale the ``numbers`` and ``texts`` of each ``cohort`` by its own statistics.
 
-    Returns the records with their cohort's ``size`` and ``width``, and a table of just those.
+    Returns the records with their cohort's ``size`` and ``width``, a table of just those, and one with a row of
+    (cohort, is_text, source, category) for each feature.
     """
-    columns = _column_table(materialize(value_counts(records, ["cohort"])), ["cohort"]).groupBy("cohort")
+    counts = materialize(value_counts(records, ["cohort"]))
+    features = counts.where("NOT is_text OR text IS NOT NULL").withColumnRenamed("text", "category")
+    features = features.select("cohort", "is_text", "source", "category").distinct()
+    columns = _column_table(counts, ["cohort"]).groupBy("cohort")
     scale = "struct(source, struct(fill_number, mean, deviation))"
     fitted = named(
         width="sum(if(is_text, distinct_values, 1))",
         scales=f"map_from_entries(collect_list({scale}) FILTER (WHERE NOT is_text))",
         fills="map_from_entries(collect_list(struct(source, top)) FILTER (WHERE is_text))",
     )
-    cohorts = records.groupBy("cohort").agg(*named(size="count(*)")).join(columns.agg(*fitted), "cohort", "left")
-    cohorts = materialize(cohorts.fillna({"width": 0}))
-    scaled = _standardized("coalesce(number, scales[at].fill_number)", "scales[at].mean", "scales[at].deviation")
+    shapes = named(size="count(*)", number_count="max(size(numbers))", text_count="max(size(texts))")
+    cohorts = extend(
+        records.groupBy("cohort").agg(*shapes).join(columns.agg(*fitted), "cohort", "left"),
+        width="coalesce(width, 0)",
+        scales="transform(array_repeat(0, number_count), (unused, source) -> scales[source])",
+        fills="transform(array_repeat(0, text_count), (unused, source) -> fills[source])",
+    )
+    cohorts = materialize(cohorts.drop("number_count", "text_count"))
+    scaled = _standardized("coalesce(number, scale.fill_number)", "scale.mean", "scale.deviation")
     prepared = extend(
         lookup(records, cohorts, ["cohort"], "key", "inner"),
-        numbers=f"transform(numbers, (number, at) -> coalesce({scaled}, 0D))",
-        texts="transform(texts, (text, at) -> coalesce(text, fills[at]))",
+        numbers=f"zip_with(numbers, scales, (number, scale) -> coalesce({scaled}, 0D))",
+        texts="zip_with(texts, fills, (text, fill) -> coalesce(text, fill))",
     )
-    return prepared.drop("scales", "fills"), cohorts.select("cohort", "size", "width")
+    return prepared.drop("scales", "fills"), cohorts.select("cohort", "size", "width"), features
 
 
 @dataclass(frozen=True)

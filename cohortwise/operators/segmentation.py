@@ -15,6 +15,7 @@ from cohortwise.functions.sql import double, extend, named, text, total
 from cohortwise.functions.vectors import DENSE_WIDTH
 from cohortwise.limits import collect_model
 from cohortwise.operators import kmeans
+from cohortwise.operators.cohort_blocks import list_features
 from cohortwise.operators.grouped_kmeans import fit_cohorts
 from cohortwise.operators.groups import lookup
 from cohortwise.operators.kmeans import Search
@@ -174,9 +175,10 @@ def segment_groups(
     """
     kept = [name for name in records.columns if name not in ("numbers", "texts")]
     records = extend(records, cohort=f"coalesce('=' || string({group}), '')", key=f"xxhash64({row_id})", weight="1D")
-    vectors, shapes = (frame.where(f"size >= {1 if k else 3}") for frame in prepare_groups(records))
+    *prepared, features = prepare_groups(records)
+    vectors, shapes = (frame.where(f"size >= {1 if k else 3}") for frame in prepared)
     is_narrow = f"width <= {DENSE_WIDTH}"
-    fits = [fit_cohorts(vectors.where(is_narrow), k, search)]
+    fits = [fit_cohorts(vectors.where(is_narrow), list_features(shapes.where(is_narrow), features), k, search)]
     if not (wide := shapes.where(f"NOT {is_narrow}")).isEmpty():
         fits.append(_fit_wide(Cohorts(vectors.where(f"NOT {is_narrow}"), wide), k, search))
     centres, scores = zip(*fits)

@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from cohortwise import limits
+from cohortwise.functions.sql import extend
 from cohortwise.functions.vectors import Block
 from cohortwise.operators import cohort_blocks, grouped_kmeans, grouped_silhouette, segmentation
 from cohortwise.operators.cohort_blocks import CohortBlocks, list_features, pack_blocks
@@ -17,13 +19,16 @@ from cohortwise.workspace import local_table
 from tests import brute_force
 
 RECORDS = "school string, student_id bigint, numbers array<double>, texts array<string>"
+FEATURES = "cohort string, is_text boolean, source int, category string"
 RUNS = "cohort string, parts int, k int, start int, sizes array<double>, sums array<array<double>>, inertia double"
 
 
-def as_vectors(spark, points: dict[str, np.ndarray]):
+def vectors_and_cohorts(spark, points: dict[str, np.ndarray]) -> tuple[DataFrame, DataFrame]:
     rows = [(name, key, len(own), point) for name, own in points.items() for key, point in enumerate(own.tolist())]
     vectors = local_table(spark, rows, "cohort string, key bigint, size bigint, numbers array<double>")
-    return vectors.selectExpr("*", "1D AS weight", "CAST(array() AS array<string>) AS texts")
+    shapes = local_table(spark, zip(points, map(len, points.values())), "cohort string, size bigint")
+    features = local_table(spark, product(points, [False], range(2), [None]), FEATURES)
+    return extend(vectors, weight="1D", texts="CAST(array() AS array<string>)"), list_features(shapes, features)
 
 
 def plain_seeds(points: np.ndarray, count: int, search: Search, start: int) -> np.ndarray:
@@ -41,7 +46,7 @@ def test_seeds_match_a_plain_draw_and_settled_runs_leave_at_once(spark, set_limi
     set_limit(limits.BLOCK_ROWS, 40)
     rng, search = np.random.default_rng(3), Search(starts=4)
     points = {str(size): rng.normal(size=(size, 2)) for size in (*range(8, 20), 100)}
-    cohorts = list_features(vectors := as_vectors(spark, points))
+    vectors, cohorts = vectors_and_cohorts(spark, points)
     with CohortBlocks.holding(pack_blocks(vectors, cohorts)) as blocks:
         sent = blocks.send(grouped_kmeans._seed(blocks, cohorts, 3, search).selectExpr("*", "array(2, 3) AS ks"))
         moved = grouped_kmeans._lloyd_round(blocks, grouped_kmeans._lloyd_round(blocks, sent))
@@ -67,13 +72,13 @@ def test_rounds_match_plain_iteration_and_shuffle_no_block(spark, set_limit, mon
     set_limit(limits.BLOCK_ROWS, 20)
     monkeypatch.setattr(cohort_blocks, "FAN_IN", 2)
     rng = np.random.default_rng(1)
-    vectors = as_vectors(spark, points := {"hot": rng.normal(size=(400, 2)), "small": rng.normal(size=(9, 2))})
+    points = {"hot": rng.normal(size=(400, 2)), "small": rng.normal(size=(9, 2))}
     # The third centre gets no member, and so has to move onto the row that is farthest from the other two.
     starts = {name: np.vstack([own[:2], [99, 99]]) for name, own in points.items()}
     runs = [(name, -(-len(points[name]) // 20), 3, 0, [1] * 3, own.tolist(), np.inf) for name, own in starts.items()]
     runs = local_table(spark, runs, RUNS).selectExpr("*", f"CAST(NULL AS {grouped_kmeans._CLAIM}) AS farthest")
 
-    with CohortBlocks.holding(pack_blocks(vectors, list_features(vectors))) as blocks:
+    with CohortBlocks.holding(pack_blocks(*vectors_and_cohorts(spark, points))) as blocks:
         once = grouped_kmeans._judge(grouped_kmeans._lloyd_round(blocks, blocks.send(runs)), Search())
         moved, earlier = grouped_kmeans._lloyd_round(blocks, once), dict(once.select("cohort", "inertia").collect())
         copies, plan = moved.collect(), moved._jdf.queryExecution().executedPlan().toString()
