@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from cohortwise.errors import InputError
+from cohortwise.operators import segmentation
 from cohortwise.operators.changes import merged_cohort
 from cohortwise.plans.changes import segment_refresh
 from cohortwise.plans.changes_sql import STUDENTS_UPSERT
@@ -109,3 +110,13 @@ def test_a_wholly_new_cohort_is_refused(spark, tmp_path):
     data_dir = three_segments(tmp_path, *((number, number, None) for number in range(6)), (9, 9, WEAK))
     with pytest.raises(InputError, match="No student of the earlier segments remains"):
         segment_refresh(spark, data_dir)
+
+
+def test_neither_students_nor_their_labels_are_broadcast(spark, tmp_path, monkeypatch):
+    students, stored = read_table(spark, three_segments(tmp_path), "students"), []
+    cohort = segmentation.PreparedCohort.fit(students)
+    monkeypatch.setattr(segmentation, "materialize", lambda frame: stored.append(frame) or frame)
+    start = cohort.around_members(students.selectExpr("student_id", "student_id div 2 AS cluster"))
+    assert start.ids == [0, 1, 2]
+    plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [student_id" in plan and "BroadcastHashJoin [student_id" not in plan
