@@ -17,6 +17,7 @@ from cohortwise.operators.kmeans import Search
 from cohortwise.operators.segmentation import segment_groups
 from cohortwise.workspace import local_table
 from tests import brute_force
+from tests.support import assert_same_rows
 
 RECORDS = "school string, student_id bigint, numbers array<double>, texts array<string>"
 FEATURES = "cohort string, is_text boolean, source int, category string"
@@ -128,3 +129,22 @@ def test_awkward_wide_and_large_cohorts_side_by_side(spark, set_limit, monkeypat
 
 def test_no_rows_give_no_labels(spark):
     assert segment_groups(local_table(spark, [], RECORDS), "school", "student_id", 2).collect() == []
+
+
+@pytest.mark.parametrize("k", [None, 4])
+def test_small_cohorts_get_the_same_fit_without_shuffling_their_runs(spark, monkeypatch, k):
+    rng, search = np.random.default_rng(5), Search(starts=3)
+    points = {str(size): rng.normal(size=(size, 2)) for size in (3, 5, 30, 45)}
+    points["copies"] = np.repeat(rng.normal(size=(3, 2)), 4, axis=0)
+    vectors, cohorts = vectors_and_cohorts(spark, points)
+
+    def fitted() -> list[pa.Table]:
+        centres, scores = grouped_kmeans.fit_cohorts(vectors, cohorts, k, search)
+        return [centres.toArrow(), *([] if k else [scores.selectExpr("cohort", "inline(scores)").toArrow()])]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CohortBlocks, "total", lambda *_, **__: pytest.fail("Runs were shuffled."))
+        in_place = fitted()
+    monkeypatch.setattr(grouped_kmeans, "SMALL_COHORT_ROWS", 0)
+    for actual, expected in zip(in_place, fitted(), strict=True):
+        assert_same_rows(actual, expected)
