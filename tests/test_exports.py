@@ -1,6 +1,7 @@
 """The CSV tables of a large cohort: compressed, whole, and read back without a broadcast."""
 
 import pandas as pd
+import pytest
 
 from cohortwise import limits
 from cohortwise.plans import exports
@@ -18,3 +19,13 @@ def test_a_full_run_of_many_students_is_compressed(spark, odd_dir, tmp_path, set
     overview = run.overview()
     assert len(overview.collect()) == students
     assert "Broadcast" not in overview._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [exports.advice_export, exports.knowledge_export])
+def test_compressed_tables_replace_plain_ones_and_lose_nothing(spark, odd_dir, tmp_path, set_limit, job):
+    plain = sorted(job(spark, odd_dir, str(tmp_path)).collect())
+    plain_bytes = sum(part.stat().st_size for part in tmp_path.glob("*/*.csv"))
+    set_limit(limits.PLAIN_CSV_STUDENTS, 1)
+    assert sorted(job(spark, odd_dir, str(tmp_path)).collect()) == plain
+    assert not list(tmp_path.glob("*/*.csv"))
+    assert 0 < sum(part.stat().st_size for part in tmp_path.glob("*/*.csv.gz")) < plain_bytes / 2
