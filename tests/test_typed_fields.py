@@ -2,6 +2,7 @@
 
 import pytest
 
+from cohortwise.functions.numbers import lossless_type
 from cohortwise.plans.rosters import roster_typed_fields
 from tests.odd_tables import roster_lines
 from tests.support import write_tables
@@ -41,3 +42,10 @@ def test_the_callers_words_replace_the_usual_ones(spark, class_file):
     fields = roster_typed_fields(spark, class_file, missing_words=["Absent"])
     types = dict(fields.select("column_name", "data_type").collect())
     assert [types[name] for name in ("note", "absences", "G1", "G3")] == ["integer", "string", "string", "string"]
+
+
+def test_types_are_found_without_casts_that_fail(spark):
+    """A failing ``try_cast`` costs an exception per field. Made strict, it would end the query."""
+    fields = spark.range(3).selectExpr("'school ' || id AS a", "id || '.5' AS b", "' +' || id AS c")
+    strict = (lossless_type(name).replace("try_cast", "cast") for name in fields.columns)
+    assert fields.selectExpr(*strict).first() == ("string", "double", "integer")
