@@ -18,6 +18,27 @@ def block_of(rows: int, copies: int = 1) -> Block:
     return Block.of(pa.table({"key": keys, "weight": np.ones(len(keys)), "numbers": numbers, "texts": texts}))
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_only_rows_near_a_tie_are_assigned_in_double_precision(monkeypatch, copies):
+    block, ks = block_of(2_500, copies), np.repeat([2, 5], 10)
+    points, rng = block.extended(slice(None))[:, :-2], np.random.default_rng(2)
+    means = points[rng.integers(len(points), size=(ks.sum(), 4))].mean(axis=1)
+    # The first row is nearer to the second centre, by less than single precision can tell.
+    offset = rng.normal(size=points.shape[1])
+    means[:2] = points[0] + offset * (1 + 1e-9), points[0] - offset
+    assign, assigned = centres.assign, []
+    monkeypatch.setattr(centres, "assign", lambda rest, *given: assigned.append(len(rest.keys)) or assign(rest, *given))
+
+    sums, (sizes, costs, _) = centres.member_totals(block, as_targets(means), ks)
+    assert 0 < sum(assigned) < 250
+    for first, k in zip(centres.set_starts(ks), ks):
+        squared = brute_force.squared_distances(points, means[first : first + k])
+        members = squared.argmin(axis=1) == np.arange(k)[:, None]
+        assert sizes[first : first + k].tolist() == members.sum(axis=1).tolist()
+        assert sums[first : first + k] == pytest.approx(members @ points, abs=1e-9)
+        assert costs[first : first + k] == pytest.approx(members @ squared.min(axis=1), rel=1e-11)
+
+
 def test_draws_over_many_pieces_are_those_of_one_contest():
     block, lots = block_of(6_000), np.arange(8).reshape(2, 4)
     points, chosen = block.extended(slice(None))[:, :-2], np.arange(10).reshape(2, 5) * 500
