@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from cohortwise import limits
-from cohortwise.plans import exports
+from cohortwise.plans import exports, segmentation
 from tests.support import assert_same_rows, read_rows, run_sql, sql_of
 
 
@@ -29,3 +29,10 @@ def test_compressed_tables_replace_plain_ones_and_lose_nothing(spark, odd_dir, t
     assert sorted(job(spark, odd_dir, str(tmp_path)).collect()) == plain
     assert not list(tmp_path.glob("*/*.csv"))
     assert 0 < sum(part.stat().st_size for part in tmp_path.glob("*/*.csv.gz")) < plain_bytes / 2
+
+
+def test_the_labels_of_many_students_are_compressed(spark, odd_dir, tmp_path, set_limit):
+    set_limit(limits.PLAIN_CSV_STUDENTS, 1)
+    labels = segmentation.segment_cohort(spark, odd_dir, str(tmp_path)).select("student_id", "cluster")
+    written = pd.concat(map(pd.read_csv, tmp_path.glob("students_with_clusters/*.csv.gz")))
+    assert sorted(zip(written["student_id"], written["cluster"])) == sorted(labels.collect())
