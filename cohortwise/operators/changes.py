@@ -58,9 +58,10 @@ def upserted_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The new rows for those students whose last update is newer than what is stored.
 
     A withdrawn student keeps a row, marked ``withdrawn``, so an older update cannot revive them.
+    Of the ``stored`` rows, only those that pass a ``key_filter`` of the updates are needed.
     """
     last = with_scoring_numbers(last_updates(updates, ["student_id"], RESTATED_COLUMNS))
-    current = stored.drop("withdrawn", *RESTATED_COLUMNS).transform(key_filter(updates, "student_id"))
+    current = stored.drop("withdrawn", *RESTATED_COLUMNS)
     newer = """last_update_id IS NULL OR named_struct('at', changed_at, 'id', update_id)
         > named_struct('at', last_changed_at, 'id', last_update_id)"""
     changed = last.join(current, "student_id", "left").where(newer)

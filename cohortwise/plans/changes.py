@@ -7,6 +7,7 @@ from cohortwise.operators import changes
 from cohortwise.operators.advice import ADVICE, advise
 from cohortwise.operators.changes import RESTATED_COLUMNS
 from cohortwise.operators.features import SCORING_COLUMNS, fit_statistics, with_scoring_numbers
+from cohortwise.operators.groups import key_filter
 from cohortwise.operators.segmentation import PreparedCohort, Segmentation
 from cohortwise.operators.segments import segment_moves
 from cohortwise.plans.inputs import advised_cohort, cohort_and_centres
@@ -47,7 +48,8 @@ def students_upsert(
         lambda: changes.arrival_batches(updates, batches),
     )
     for batch in pending:
-        table.upsert(table.version() + 1, changes.upserted_rows(table.read(), batch))
+        concerned = table.read(only=key_filter(batch, "student_id"))
+        table.upsert(table.version() + 1, changes.upserted_rows(concerned, batch))
     columns = ["student_id", *RESTATED_COLUMNS, "age", "last_update_id"]
     return table.read().where("NOT withdrawn").select(*columns)
 

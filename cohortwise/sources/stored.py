@@ -4,7 +4,7 @@ Each write goes to a numbered folder and counts only once its marker exists, so
 is harmless. Nothing is ever deleted, and each table expects one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import batched
 
@@ -149,13 +149,20 @@ class KeyedTable:
         else:
             self._snapshots.append(upserts[-1], self.read())
 
-    def read(self, schema_if_new: StructType | str | None = None) -> DataFrame:
-        """The current rows. A table that has never been written to needs to be told its schema."""
+    def read(
+        self,
+        schema_if_new: StructType | str | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows. A table that has never been written to needs to be told its schema.
+
+        ``only`` is a filter on the keys, such as a ``key_filter``. It is applied ahead of any shuffle.
+        """
         snapshot, merged, upserts = self._current_batches()
-        stored = self._snapshots.read(snapshot).drop("batch") if snapshot else None
+        stored = only(self._snapshots.read(snapshot).drop("batch")) if snapshot else None
         if not merged and not upserts:
             return self.spark.createDataFrame([], schema_if_new) if stored is None else stored
-        changes = self._changes(merged, upserts)
+        changes = only(self._changes(merged, upserts))
         changed = self._latest(changes) if len(merged + upserts) > 1 else changes.drop("batch")
         if stored is None:
             return changed

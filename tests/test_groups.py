@@ -53,3 +53,12 @@ def test_a_key_filter_broadcasts_only_a_batch_that_proves_small(spark, skewed, s
     assert_same_rows(key_filter(batch, "key")(skewed).toArrow(), skewed.where("key < 2").toArrow())
     set_limit(limits.BROADCAST_BYTES, 50)
     assert key_filter(batch, "key")(skewed) is skewed
+
+
+def test_a_batch_too_large_to_broadcast_still_keeps_most_other_rows_out(spark, set_limit):
+    set_limit(limits.BROADCAST_BYTES, 4_000)
+    only = key_filter(spark.range(0, 20_000, 20).toDF("key"), "key")
+    passed = {key for (key,) in only(spark.range(20_000).selectExpr("int(id) AS key")).collect()}
+    assert passed >= set(range(0, 20_000, 20)) and len(passed) < 1_500
+    of_another_type = spark.range(5).selectExpr("double(id) AS key")
+    assert only(of_another_type) is of_another_type

@@ -127,3 +127,11 @@ def test_a_second_refresh_changes_nothing(spark, odd_dir, tmp_path):
     remaining = run_sql(f"SELECT student_id FROM ({sql_of(students_upsert)})", odd_dir)
     assert stored.version() == 1
     assert_same_rows(stored.read().where("NOT removed").select("student_id").toArrow(), remaining)
+
+
+def test_a_keyed_table_is_filtered_before_its_changes_are_overlaid(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.create(spark.range(6).selectExpr("id", "'old' AS state"))
+    table.upsert(1, spark.range(3, 8).selectExpr("id", "'new' AS state"))
+    even = table.read(only=lambda rows: rows.where("id % 2 = 0"))
+    assert sorted(even.collect()) == [(0, "old"), (2, "old"), (4, "new"), (6, "new")]
