@@ -6,6 +6,7 @@ and the task for a tile reduces it at once to a few sums for each point on eithe
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -75,17 +76,19 @@ def _tile_sums(merged: DataFrame, sized: DataFrame) -> DataFrame:
 
 def _reduce_tile(tile: pa.Table) -> pa.Table:
     """Each point's share of its mean distance to the labels on the other side, from one set of distances."""
-    tile = tile.sort_by("group_id")
-    block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
-    near, far = tile.filter(block <= partner), tile.filter(block >= partner)
-    if not near.num_rows or not far.num_rows:
+    # Only row numbers are sorted and divided, because each copy of the coordinates is as large as the tile.
+    order = np.argsort(tile["group_id"].to_numpy(), kind="stable")
+    block, partner = tile["block"].to_numpy()[order], tile["partner"].to_numpy()[order]
+    near, far = order[block <= partner], order[block >= partner]
+    if not len(near) or not len(far):
         return _SUMS.empty_table()
-    near, far, two_sided = _Side(near), _Side(far), block[0] != partner[0]
-    distances_to, carried = _Distances(far.coordinates), 0.0
+    near, far, two_sided = _Side(tile, near), _Side(tile, far), block[0] != partner[0]
+    coordinates = _Coordinates(tile["point"])
+    distances_to, carried = _Distances(coordinates, far.rows), 0.0
     step = max(16, _DISTANCES_AT_ONCE // len(far.ids))
     for start in range(0, len(near.ids), step):
         some = slice(start, start + step)
-        distances = distances_to(near.coordinates[some])
+        distances = distances_to(coordinates[near.rows[some]])
         near.add(some, far, far.starts, np.add.reduceat(distances * far.weights, far.starts, axis=1))
         if two_sided:
             starts = np.unique(near.groups[some], return_index=True)[1]
@@ -94,17 +97,18 @@ def _reduce_tile(tile: pa.Table) -> pa.Table:
             # The last label of this step may go on in the next.
             done = len(starts) - (near.groups[some][-1] in near.groups[some.stop : some.stop + 1])
             carried = sums[done:].sum(axis=0)
-            far.add(slice(None), near, start + starts[:done], sums[:done].T)
+            if done:
+                far.add(slice(None), near, start + starts[:done], sums[:done].T)
     return pa.Table.from_batches([*near.results(far), *far.results(near)], _SUMS).combine_chunks()
 
 
 class _Side:
     """The points of one block in the order of their labels, and what is found out about them."""
 
-    def __init__(self, rows: pa.Table):
-        names = ("point_id", "group_id", "weight", "members", "is_whole")
-        self.ids, self.groups, self.weights, self.members, self.is_whole = (rows[name].to_numpy() for name in names)
-        self.block, self.coordinates = rows["block"][0].as_py(), _coordinates(rows["point"])
+    def __init__(self, tile: pa.Table, rows: np.ndarray):
+        columns = (tile[name].to_numpy()[rows] for name in ("point_id", "group_id", "weight", "members", "is_whole"))
+        self.ids, self.groups, self.weights, self.members, self.is_whole = columns
+        self.block, self.rows = tile["block"][rows[0]].as_py(), rows
         self.starts = np.unique(self.groups, return_index=True)[1]
         self._nearest, self._parts = np.full(len(rows), np.inf), []
 
@@ -130,25 +134,48 @@ class _Side:
         return [*self._parts, pa.record_batch(columns, schema=_SUMS)]
 
 
-def _coordinates(points: pa.ChunkedArray) -> np.ndarray:
-    return points.combine_chunks().flatten().to_numpy().reshape(len(points), -1)
+class _Coordinates:
+    """The points of a tile, read by row number from the batches that they arrived in."""
+
+    def __init__(self, points: pa.ChunkedArray):
+        self._batches = [chunk.flatten().to_numpy().reshape(len(chunk), -1) for chunk in points.chunks if len(chunk)]
+        self._starts = np.cumsum([0, *map(len, self._batches)])
+        self.length = self._batches[0].shape[1]
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        found, homes = np.empty((len(rows), self.length)), self._starts.searchsorted(rows, "right") - 1
+        for home in np.unique(homes):
+            found[homes == home] = self._batches[home][rows[homes == home] - self._starts[home]]
+        return found
+
+    def stretches(self, count: int) -> Iterator[slice]:
+        """So many rows, a bounded number of coordinates at a time."""
+        step = max(1, _DISTANCES_AT_ONCE // max(self.length, 1))
+        return (slice(start, start + step) for start in range(0, count, step))
 
 
 class _Distances:
     """Distances to fixed targets by one matrix product, repaired where it would lose digits."""
 
-    def __init__(self, targets: np.ndarray):
-        self.targets, self.origin = targets, np.median(targets, axis=0)
-        centred = targets - self.origin
-        self.factors = np.vstack([-2 * centred.T, np.ones(len(targets)), squared_norms(centred)])
+    def __init__(self, coordinates: _Coordinates, targets: np.ndarray):
+        self.coordinates, self.targets = coordinates, targets
+        self.factors = np.ones((coordinates.length + 2, len(targets)))
+        centred = self.factors[:-2]
+        for some in coordinates.stretches(len(targets)):
+            centred[:, some] = coordinates[targets[some]].T
+        self.origin = np.array([np.median(values) for values in centred])
+        centred -= self.origin[:, None]
+        self.factors[-1] = squared_norms(centred.T)
+        centred *= -2
 
     def __call__(self, sources: np.ndarray) -> np.ndarray:
         centred = sources - self.origin
         norms = squared_norms(centred)[:, None]
         squared = np.hstack([centred, norms, np.ones_like(norms)]) @ self.factors
         close = np.flatnonzero(squared <= _CANCELLATION * norms)
-        rows, columns = np.divmod(close, len(self.targets))
-        squared[rows, columns] = squared_norms(sources[rows] - self.targets[columns])
+        for some in self.coordinates.stretches(len(close)):
+            rows, columns = np.divmod(close[some], len(self.targets))
+            squared[rows, columns] = squared_norms(sources[rows] - self.coordinates[self.targets[columns]])
         return np.sqrt(squared, out=squared)
 
 
